@@ -35,6 +35,11 @@ def month_index(day: Column) -> Column:
     return F.year(day) * 12 + F.month(day) - 1
 
 
+def month_at(index: Column) -> Column:
+    """The first day of the month with this ``month_index``."""
+    return month_start(F.floor(index / 12).cast("int"), F.pmod(index, 12) + 1)
+
+
 def month_label(day: Column) -> Column:
     """Text such as ``2023-01``."""
     return F.date_format(day, "yyyy-MM")

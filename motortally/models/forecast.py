@@ -12,6 +12,7 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from motortally.functions.evaluation import computed_once
 from motortally.operators.growth import previous_period
 from motortally.operators.joins import join_lookup
 from motortally.operators.rollups import year_rows
@@ -86,7 +87,7 @@ def _with_levels(years: DataFrame) -> DataFrame:
     known = F.array_compact("logs")
     level = F.try_divide(F.aggregate(known, F.lit(0.0), lambda a, b: a + b), F.size(known))
     return (
-        years.withColumn("logs", logs)
+        years.select("*", computed_once(logs=logs))
         .withColumns({"known_months": F.size(known), "level": level})
         .where(F.col("known_months") >= MIN_MONTHS)
     )

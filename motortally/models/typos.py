@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motortally.operators.rollups import complete_facts
-from motortally.schemas import series_key
+from motortally.schemas import finest_first, series_key
 from motortally.session import materialize
 
 # A slipped digit changes a count tenfold; half of that leaves room for ordinary noise.
@@ -33,7 +33,7 @@ def flag_mistyped_counts(
     ``ratio`` is the count over ``expected_registrations``, and ``score`` the signed distance in
     standard deviations. Only offices whose highest or lowest count is suspect are looked up again.
     """
-    keys = series_key(facts)
+    keys = finest_first(series_key(facts))
     series_month, office_series = [*keys, "month_start"], ["office_id", *keys]
     counts = complete_facts(facts).where("registrations > 0")
     movements = materialize(_movements(counts, keys))
@@ -63,7 +63,8 @@ def flag_mistyped_counts(
         .where(is_suspect(adjusted))
         .select(
             "file_id",
-            *office_series,
+            "office_id",
+            *series_key(facts),
             "month_start",
             "registrations",
             (F.col("registrations") / F.exp(gap)).alias("expected_registrations"),

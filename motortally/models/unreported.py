@@ -1,7 +1,8 @@
 """Estimates for the months in which a series has no rows, in place of reading them as zero.
 
 A total is modelled as the series' level times a factor for its vehicle type and month. Levels
-and factors are fitted to the known (positive) totals by iterative proportional fitting.
+and factors are fitted to the known (positive) totals by iterative proportional fitting. Months
+are handled as whole numbers (see ``periods.month_index``) so that they can index arrays.
 """
 
 from __future__ import annotations
@@ -9,90 +10,107 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from motortally.functions.periods import month_at, month_index
 from motortally.operators.joins import join_lookup
 from motortally.operators.rollups import month_rows, year_rows
 from motortally.schemas import series_key
 from motortally.session import materialize
 
 SWEEPS = 10
+SWEEPS_PER_CHECKPOINT = 3
 
-# Up to this many factors, of 24 bytes each with their month's total, are broadcast.
-MAX_BROADCAST_FACTORS = 200_000
+# The factors are broadcast if all types together span no more months than this, at 16 bytes each.
+MAX_BROADCAST_MONTHS = 200_000
 
-_MARKET_MONTH = ["vehicle_type", "month_start"]
+_MARKET_MONTH = ["vehicle_type", "month"]
 
 
-def estimate_unreported_months(facts: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
+def estimate_unreported_months(
+    facts: DataFrame, sweeps: int = SWEEPS, max_broadcast_months: int = MAX_BROADCAST_MONTHS
+) -> DataFrame:
     """Level times factor for each absent month between a series' first and last known month.
 
     Each series is one row that lists its months, so a sweep is a single pass that shuffles only
     sums per type and month.
     """
-    series = materialize(_series_rows(facts)).withColumn("months", F.col("known.month_start"))
-    month_totals = materialize(
-        series.select("vehicle_type", F.inline("known"))
-        .groupBy(*_MARKET_MONTH)
-        .agg(F.sum("registrations").alias("month_total"))
-    )
-    small = month_totals.count() <= MAX_BROADCAST_FACTORS
+    keys = series_key(facts)
+    series = materialize(_series_rows(facts))
     # Series with the same known months share a divisor, so their volumes can be fitted as one.
     patterns = materialize(
-        series.groupBy("vehicle_type", "months").agg(F.sum("volume").alias("volume"))
+        series.groupBy("vehicle_type", "known").agg(F.sum("volume").alias("volume"))
+    )
+    factors = materialize(
+        series.select("vehicle_type", F.inline(F.arrays_zip("known", "totals")))
+        .groupBy("vehicle_type", F.col("known").alias("month"))
+        .agg(F.sum("totals").alias("month_total"), F.lit(1.0).alias("factor"))
     )
-    factors = month_totals.withColumn("factor", F.lit(1.0))
-    for _ in range(sweeps - 1):
+    spans = factors.groupBy("vehicle_type").agg((F.max("month") - F.min("month") + 1).alias("span"))
+    small = spans.agg(F.zeroifnull(F.sum("span"))).first()[0] <= max_broadcast_months
+
+    for sweep in range(1, sweeps):
         factors = _refitted(_with_levels(patterns, factors, small))
+        if sweep % SWEEPS_PER_CHECKPOINT == 0:
+            factors = materialize(factors)
 
     # The last sweep keeps the levels as well as the factors that follow from them.
-    factors = materialize(factors)
     levels = _with_levels(series.where(F.size("absent") > 0), factors, small)
-    gaps = levels.select(*series_key(facts), "level", F.explode("absent").alias("month_start"))
+    gaps = levels.select(*keys, "level", F.explode("absent").alias("month"))
     last_factors = _refitted(_with_levels(patterns, factors, small))
     return join_lookup(gaps, last_factors, _MARKET_MONTH, small=small).select(
-        *series_key(facts),
-        "month_start",
+        *keys,
+        month_at(F.col("month")).alias("month_start"),
         (F.col("level") * F.col("factor")).alias("estimated_registrations"),
     )
 
 
+def _series_rows(facts: DataFrame) -> DataFrame:
+    """Per series with known months: those, their totals and sum, and the absent ones among them."""
+    keys = series_key(facts)
+    month, total = month_index(F.col("month_start")).alias("month"), F.col("registrations")
+    known_cell = F.when(total > 0, F.struct(month, total))
+    span = F.sequence(F.array_min("cells.month"), F.array_max("cells.month"))
+    return (
+        month_rows(year_rows(facts).repartition(*keys))
+        .groupBy(*keys)
+        .agg(
+            F.sort_array(F.collect_list(known_cell)).alias("cells"),
+            F.collect_list(month).alias("present"),
+            F.sum(F.when(total > 0, total)).alias("volume"),
+        )
+        .where("volume > 0")
+        .select(
+            *keys,
+            "volume",
+            F.col("cells.month").alias("known"),
+            F.col("cells.registrations").alias("totals"),
+            F.array_except(span, "present").alias("absent"),
+        )
+    )
+
+
 def _with_levels(series: DataFrame, factors: DataFrame, small: bool) -> DataFrame:
     """Add ``level``: the series' volume over the sum of the factors of its known months."""
-    markets = factors.groupBy("vehicle_type").agg(
-        _by_month("month_total").alias("month_totals"), _by_month("factor").alias("factors")
+    markets = (factors.coalesce(1) if small else factors).groupBy("vehicle_type").agg(
+        F.min("month").alias("first_month"),
+        _from_first_month("month_total").alias("month_totals"),
+        _from_first_month("factor").alias("factors"),
     )
-    weight = F.aggregate("months", F.lit(0.0), lambda sum_, month: sum_ + F.col("factors")[month])
+    weight = F.expr("aggregate(known, 0D, (sum, month) -> sum + factors[month - first_month])")
     joined = join_lookup(series, markets, "vehicle_type", small=small)
     return joined.withColumn("level", F.col("volume") / weight)
 
 
 def _refitted(levels: DataFrame) -> DataFrame:
     """New factors: each month's total over the sum of the levels of the series known in it."""
-    month_total = F.first(F.col("month_totals")[F.col("month_start")])
+    month_total = F.expr("first(month_totals[month - first_month])")
     return (
-        levels.withColumn("month_start", F.explode("months"))
+        levels.withColumn("month", F.explode("known"))
         .groupBy(*_MARKET_MONTH)
         .agg(month_total.alias("month_total"), (month_total / F.sum("level")).alias("factor"))
     )
 
 
-def _series_rows(facts: DataFrame) -> DataFrame:
-    """Per series with known totals: those totals, their sum, and the absent months among them."""
-    keys = series_key(facts)
-    is_known = F.col("registrations") > 0
-    known_month = F.when(is_known, F.col("month_start"))
-    span = F.sequence(F.min(known_month), F.max(known_month), F.expr("INTERVAL 1 MONTH"))
-    cells = F.collect_list(F.when(is_known, F.struct("month_start", "registrations")))
-    return (
-        month_rows(year_rows(facts).repartition(*keys))
-        .groupBy(*keys)
-        .agg(
-            F.sort_array(cells).alias("known"),
-            F.sum(F.when(is_known, F.col("registrations"))).alias("volume"),
-            F.array_except(span, F.collect_list("month_start")).alias("absent"),
-        )
-        .where("volume > 0")
-    )
-
-
-def _by_month(value: str) -> Column:
-    return F.map_from_entries(F.collect_list(F.struct("month_start", value)))
+def _from_first_month(value: str) -> Column:
+    """An aggregate: the values by month from the group's first month on, null where absent."""
+    by_month = f"map_from_entries(collect_list(struct(month, {value})))"
+    return F.expr(f"transform(sequence(min(month), max(month)), each -> {by_month}[each])")

@@ -9,6 +9,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from motortally.functions.evaluation import computed_once
 from motortally.functions.numbers import is_number, parse_number, to_count
 from motortally.functions.text import is_blank, named, trimmed
 from motortally.operators.columns import ColumnRoles
@@ -28,22 +29,15 @@ def clean_rows(table: DataFrame, roles: ColumnRoles, thousands: str | None = Non
     The maker becomes the trimmed ``manufacturer`` and the count the whole ``registrations``.
     The serial is dropped; other columns pass through, and repeated rows stay.
     """
-    tests = _row_tests(roles, thousands)
-    # A positive count is a number, so that test would only parse each cell once more.
-    tests.pop("bad_count", None)
-    standard = {}
-    if roles.maker:
-        standard[roles.maker] = ("manufacturer", trimmed(named(roles.maker)))
+    if roles.serial:
+        table = table.where(is_number(named(roles.serial))).drop(named(roles.serial))
     if roles.count:
-        standard[roles.count] = ("registrations", to_count(named(roles.count), thousands))
-    taken = {name for name, _ in standard.values()}
-    columns = []
-    for name in table.columns:
-        if name in standard:
-            columns.append(standard[name][1].alias(standard[name][0]))
-        elif name != roles.serial:
-            columns.append(named(name).alias(f"raw_{name}" if name.lower() in taken else name))
-    return table.where(reduce(and_, tests.values(), F.lit(True))).select(columns)
+        count = to_count(named(roles.count), thousands)
+        table = _replaced(table, roles.count, "registrations", count).where("registrations > 0")
+    if roles.maker:
+        maker = trimmed(named(roles.maker))
+        table = _replaced(table, roles.maker, "manufacturer", maker).where("manufacturer != ''")
+    return table
 
 
 def clean_and_pivot(
@@ -122,8 +116,18 @@ def thousands_separator_loss(
     )
 
 
+def _replaced(table: DataFrame, old: str, new: str, value: Column) -> DataFrame:
+    """Put ``value`` in the place of column ``old`` as ``new``; a namesake is prefixed ``raw_``."""
+
+    def kept(name: str) -> Column:
+        return named(name).alias(f"raw_{name}") if name.lower() == new else named(name)
+
+    columns = [F.col("_cleaned").alias(new) if n == old else kept(n) for n in table.columns]
+    return table.select("*", computed_once(_cleaned=value)).select(columns)
+
+
 def _row_tests(roles: ColumnRoles, thousands: str | None) -> dict[str, Column]:
-    """The conditions that a row must meet, in order, by the reason given if it does not."""
+    """The conditions of ``clean_rows`` in order, by the reason given if a row fails one."""
     tests = {}
     if roles.serial:
         tests["bad_serial"] = is_number(named(roles.serial))

@@ -21,20 +21,18 @@ from motortally.operators.rollups import (
     year_rows,
     year_rows_of_reported_cells,
 )
-from motortally.schemas import series_key
-
-YOY_COLUMNS = ("registrations_last_year", "yoy_growth_pct")
-QOQ_COLUMNS = ("registrations_last_quarter", "qoq_growth_pct")
-MONTHLY_COLUMNS = (
-    "month_start", "year", "month", "quarter", "year_quarter", "registrations",
-    *YOY_COLUMNS, *QOQ_COLUMNS,
+from motortally.schemas import (
+    MONTHLY_COLUMNS,
+    QUARTERLY_COLUMNS,
+    YOY_COLUMNS,
+    finest_first,
+    series_key,
 )
-QUARTERLY_COLUMNS = ("year", "quarter", "year_quarter", "registrations", *QOQ_COLUMNS)
 
 
 def previous_period(value: str, keys: Sequence[str], period: Column) -> Column:
     """``value`` in the row of the same keys whose ``period`` is exactly one less, else null."""
-    in_order = Window.partitionBy(*keys).orderBy(period)
+    in_order = Window.partitionBy(finest_first(keys)).orderBy(period)
     return F.when(F.lag(period).over(in_order) == period - 1, F.lag(value).over(in_order))
 
 
@@ -79,12 +77,33 @@ def growth_of_reported_months(wide: DataFrame) -> DataFrame:
     )
 
 
-def series_gaps(facts: DataFrame) -> DataFrame:
+def year_to_date_growth(years: DataFrame) -> DataFrame:
+    """Per series and month present, the year so far against the same months a year before.
+
+    The change keeps its sign, and is null if none of those earlier months has data.
+    """
+
+    def so_far(totals: str) -> Column:
+        present = F.array_compact(F.slice(totals, 1, F.col("month")))
+        return F.aggregate(F.slice(present, 2, 11), F.get(present, 0), lambda a, b: a + b)
+
+    keys = series_key(years)
+    sums = month_rows(with_last_year(years, keys)).select(
+        *keys,
+        "month_start",
+        so_far("totals").alias("registrations_to_date"),
+        so_far("totals_last_year").alias("to_date_last_year"),
+    )
+    change = growth_pct(F.col("registrations_to_date"), F.col("to_date_last_year"), signed=True)
+    return sums.withColumn("change_pct", change)
+
+
+def series_gaps(facts: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     """Each run of absent months between two present months of a series."""
-    keys = series_key(facts)
+    keys = keys or series_key(facts)
     # Year rows are brought together first, so that the window shuffles no monthly rows.
-    months = month_rows(year_rows(facts).repartition(*keys))
-    before = F.lag("month_start").over(Window.partitionBy(*keys).orderBy("month_start"))
+    months = month_rows(year_rows(facts, keys).repartition(*keys))
+    before = F.lag("month_start").over(Window.partitionBy(finest_first(keys)).orderBy("month_start"))
     absent = month_index(F.col("month_start")) - month_index(F.col("before")) - 1
     return (
         months.select(*keys, "month_start", before.alias("before"))

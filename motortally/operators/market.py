@@ -1,4 +1,4 @@
-"""Manufacturers and offices set against their whole market."""
+"""Manufacturers set against their whole market."""
 
 from __future__ import annotations
 
@@ -8,16 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from motortally.functions.numbers import growth_pct, share_pct
-from motortally.operators.growth import monthly_growth, previous_period, with_last_year
+from motortally.functions.periods import quarter_label
+from motortally.operators.growth import previous_period
 from motortally.operators.joins import join_lookup
-from motortally.operators.rollups import (
-    complete_facts,
-    merge_year_rows,
-    quarterly_rollup,
-    year_rows,
-)
+from motortally.operators.rollups import complete_facts, quarterly_rollup
 from motortally.operators.tallies import mean_growth, tally
-from motortally.schemas import series_key
 
 MAKER_IN_MARKET = ("vehicle_type", "manufacturer")
 
@@ -86,21 +81,33 @@ def growth_by_type(monthly: DataFrame) -> DataFrame:
     )
 
 
-def office_growth_against_market(facts: DataFrame) -> DataFrame:
-    """Each office's total and YoY per series and month, beside those of all offices together."""
-    keys = series_key(facts)
-    office_keys = ["office_id", *keys]
-    offices = year_rows(facts, office_keys)
-    market = with_last_year(merge_year_rows(offices, keys), keys).withColumnsRenamed(
-        {"totals": "market", "totals_last_year": "market_last_year"}
+def growth_contributions(facts: DataFrame) -> DataFrame:
+    """Split each type's change against the same quarter a year before among its manufacturers.
+
+    ``contribution_points`` add up to the signed ``market_change_pct``. Manufacturers that have
+    entered or left count from or to zero. Unlike a growth rate, this cannot be won with a tiny
+    base. Quarters whose market has no positive total a year before are left out.
+    """
+    market = ["vehicle_type", "year", "quarter"]
+    # Each total is used twice: in its own year, and as the base of the next.
+    uses = quarterly_rollup(complete_facts(facts), MAKER_IN_MARKET).selectExpr(
+        *MAKER_IN_MARKET,
+        "quarter",
+        "stack(2, year, registrations, NULL, year + 1, NULL, registrations) AS (year, now, base)",
     )
-    months = monthly_growth(join_lookup(offices, market, [*keys, "year"]), office_keys)
-    total, earlier = F.expr("market[month - 1]"), F.expr("market_last_year[month - 1]")
-    return months.select(
-        *office_keys,
-        "month_start",
-        "registrations",
-        "yoy_growth_pct",
-        total.alias("market_registrations"),
-        growth_pct(total, earlier).alias("market_yoy_pct"),
+    makers = uses.groupBy(*market, "manufacturer").agg(
+        F.sum("now").alias("now"), F.sum("base").alias("base")
+    )
+    markets = makers.groupBy(*market).agg(
+        F.sum("now").alias("market_now"), F.sum("base").alias("market_base")
+    )
+    now, base, market_base = F.zeroifnull("now"), F.zeroifnull("base"), F.col("market_base")
+    comparable = markets.where(F.col("market_now").isNotNull() & (market_base > 0))
+    return join_lookup(makers, comparable, market).select(
+        *MAKER_IN_MARKET,
+        quarter_label(F.col("year"), F.col("quarter")).alias("year_quarter"),
+        now.alias("registrations"),
+        base.alias("registrations_last_year"),
+        share_pct(now - base, market_base).alias("contribution_points"),
+        growth_pct(F.col("market_now"), market_base, signed=True).alias("market_change_pct"),
     )

@@ -10,6 +10,8 @@ from pyspark.sql.types import StringType
 from motortally.functions.text import WHITE_SPACE, trimmed
 from motortally.operators.components import connected_components
 from motortally.operators.joins import join_lookup
+from motortally.operators.market import with_share
+from motortally.operators.rollups import complete_facts
 from motortally.session import materialize
 
 
@@ -48,6 +50,23 @@ def group_spellings(facts: DataFrame) -> DataFrame:
     )
 
 
+def share_by_standard_name(facts: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Yearly market shares per type, with all spellings of ``group_spellings`` counted as one.
+
+    The facts are summed per spelling first, so names are looked up per sum and not per row.
+    """
+    market = ["vehicle_type", "year"]
+    total = F.zeroifnull(F.sum("registrations")).alias("registrations")
+    dated = complete_facts(facts).withColumn("year", F.year("month_start"))
+    spelled = dated.groupBy(*market, "manufacturer").agg(total)
+    makers = (
+        spelled.join(spellings.select("manufacturer", "standard_name"), "manufacturer")
+        .groupBy(*market, "standard_name")
+        .agg(F.count("*").alias("spellings"), total)
+    )
+    return with_share(materialize(makers), market)
+
+
 def one_edit_links(forms: DataFrame) -> DataFrame:
     """Links (``high``, ``low``) that connect all distinct ``plain`` texts one edit apart.
 

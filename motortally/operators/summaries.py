@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from motortally.functions.numbers import rounded_ratio
 from motortally.functions.periods import month_start
-from motortally.operators.growth import QOQ_COLUMNS, YOY_COLUMNS
 from motortally.operators.numbering import first_rows
 from motortally.operators.reshape import month_columns, with_calendar_year
 from motortally.operators.tallies import mean_growth, rounded_mean_growth, tally
-from motortally.schemas import series_key
+from motortally.schemas import QOQ_COLUMNS, YOY_COLUMNS, series_key
 
 TOP_MAKERS = 10
 SAMPLE_ROWS = 10

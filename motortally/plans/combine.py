@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame
 
 from motortally.functions.file_tags import TAG_COLUMNS
 from motortally.operators.numbering import number_rows
-from motortally.operators.stacking import tag_blocks, tagged_rows, union_by_name, widen, with_names
+from motortally.operators.stacking import (
+    sheet_table,
+    tag_blocks,
+    tagged_rows,
+    union_by_name,
+    widen,
+    with_names,
+)
 from motortally.plans.reporting import count_rows, log, report, report_rows
 from motortally.session import materialize
 from motortally.sinks.table import Table
@@ -73,6 +80,16 @@ def run_combine(files: DataFrame, output: str) -> CombineRun:
     return combine_unpacked(require_input(unpack_workbooks(files, output)), output)
 
 
+def read_sheet_table(files: DataFrame, sheet: int | str = FIRST_SHEET) -> DataFrame:
+    """Load a table that is kept in workbooks, such as a combined or cleaned one. All must open."""
+    blocks = materialize(read_blocks(files.select("file_path", "file_bytes"), sheet))
+    if broken := unreadable_files(blocks).first():
+        raise ValueError(f"cannot load {broken.file_path}: {broken.problem}")
+    if sheet_headers(blocks).isEmpty():
+        raise NoInputFiles(f"no workbook has the sheet {sheet!r}")
+    return sheet_table(blocks)
+
+
 def run_sheet_union(sheet_files: DataFrame, sheet_rows: DataFrame, output: str) -> Table:
     """Store ``sheet_union``: sheets that arrived already split into cells, aligned by name."""
     files = with_names(sheet_files)

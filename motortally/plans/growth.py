@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,7 @@ from motortally.operators.selections import MONTHLY, QUARTERLY, VIEWS
 from motortally.operators.summaries import growth_profile, top_makers, type_summary
 from motortally.plans.reporting import count_rows, report, report_rows
 from motortally.schemas import series_key
-from motortally.session import materialize
+from motortally.session import materialize, run_together
 from motortally.sinks.table import Table
 
 
@@ -49,7 +50,7 @@ def run_growth(
     ``month_1``…``month_12``. ``vehicle_category`` is part of the series if it is there.
     """
     wide = standard_wide(wide)
-    keys = series_key(wide)
+    spark, keys = wide.sparkSession, series_key(wide)
     years = year_rows_of_wide(wide)
     if len(views) > 1:
         years = materialize(years)
@@ -57,13 +58,13 @@ def run_growth(
         MONTHLY: (monthly_growth, ["year", "month_start", *keys]),
         QUARTERLY: (quarterly_growth, [*keys, "year", "quarter"]),
     }
-    tables = {}
-    for view in views:
+
+    def store(view: str) -> DataFrame:
         build, order = recipes[view]
         rows = build(years, signed=signed).orderBy(*order)
-        table = growth_table(wide.sparkSession, output, view)
-        tables[view] = table.replace(rows, run_id=run_id).read()
+        return growth_table(spark, output, view).replace(rows, run_id=run_id).read()
 
+    tables = dict(zip(views, run_together(spark, [partial(store, view) for view in views])))
     counts = count_rows(
         wide_rows=wide,
         long_rows=with_calendar_year(wide).where("year IS NOT NULL"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from motortally.operators.growth import monthly_growth
 from motortally.operators.rollups import complete_facts, year_rows
 from motortally.operators.versions import settle_versions
-from motortally.schemas import series_key
+from motortally.schemas import finest_first, series_key
 from motortally.session import materialize
 from motortally.sinks.table import Table
 
@@ -48,19 +48,18 @@ def refresh_growth(table: Table, loaded: DataFrame, resent: DataFrame) -> DataFr
 
     Only the series that gain or lose rows are computed again.
     """
-    keys = series_key(loaded)
+    keys = finest_first(series_key(loaded))
     settlement = settle_versions(loaded, resent)
-    moved = complete_facts(settlement.retracted.unionByName(settlement.accepted))
+    moved = complete_facts(settlement.retracted.unionByName(resent))
     touched = materialize(moved.select(*keys, F.year("month_start").alias("year")).distinct())
     revised, needed = years_to_revise(years_in(touched, F.col("year")))
 
-    facts = settlement.merged.where(F.year("month_start").isin(needed))
+    facts = settlement.merged.where(_in_years("month_start", needed))
     recomputed = monthly_growth(year_rows(facts).join(touched, keys, "left_semi"))
     in_revised = F.col("year").isin(revised)
     before = table.read().where(in_revised)
-    table.replace_partitions(
-        revised, before.join(touched, keys, "left_anti").unionByName(recomputed.where(in_revised))
-    )
+    untouched = before.join(touched, keys, "left_anti")
+    table.replace_partitions(revised, untouched.unionByName(recomputed.where(in_revised)))
     after = table.read().where(in_revised)
     return growth_changes(*[rows.join(touched, keys, "left_semi") for rows in (before, after)])
 
@@ -75,7 +74,8 @@ def growth_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         .when(F.col("new").isNull(), "removed")
         .otherwise("changed")
     )
-    differing = old.join(new, key, "full").where(~F.col("old").eqNullSafe(F.col("new")))
+    paired = old.join(new, [*finest_first(series_key(before)), "month_start"], "full")
+    differing = paired.where(~F.col("old").eqNullSafe(F.col("new")))
     return differing.select(*key, kind.alias("change_kind"), "new.*")
 
 
@@ -90,5 +90,11 @@ def years_to_revise(changed: Iterable[int]) -> tuple[list[int], list[int]]:
     return sorted(revised), sorted(revised | {year - 1 for year in revised})
 
 
+def _in_years(day: str, years: list[int]) -> Column:
+    """Stated as date ranges, which a Parquet scan can use to skip row groups."""
+    spans = [f"{day} BETWEEN make_date({y}, 1, 1) AND make_date({y}, 12, 31)" for y in years]
+    return F.expr(" OR ".join(spans) or "false")
+
+
 def _with_arrival_year(counts: DataFrame) -> DataFrame:
     return counts.withColumn(_ARRIVAL_YEAR, F.year("received_at"))

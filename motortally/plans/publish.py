@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from motortally.operators.growth import monthly_growth, quarterly_growth
 from motortally.operators.rollups import year_rows_of_wide
 from motortally.plans.growth import standard_wide
-from motortally.session import materialize
+from motortally.session import materialize, run_together
 from motortally.sinks.table import Table
 from motortally.sinks.workbooks import write_workbooks
 from motortally.sources.drop_folder import read_drop_folder
@@ -44,11 +44,13 @@ def publish_growth(
     """
     spark = next(iter(sheets.values())).sparkSession
     edition = f"workbooks/{uuid.uuid4().hex}"
-    entries = []
-    for name, rows in sheets.items():
+
+    def publish(name: str) -> DataFrame:
         folder = f"{output}/{edition}/{name}"
-        write_workbooks(rows, folder, name, SPLIT_BY, rows_per_workbook)
-        entries.append(_manifest(load_growth_sheet(read_drop_folder(spark, folder), name), name))
+        write_workbooks(sheets[name], folder, name, SPLIT_BY, rows_per_workbook)
+        return _manifest(load_growth_sheet(read_drop_folder(spark, folder), name), name)
+
+    entries = run_together(spark, [partial(publish, name) for name in sheets])
     manifest = reduce(lambda left, right: left.unionByName(right), entries)
     return _manifest_table(spark, output).replace(manifest, edition=edition).read()
 

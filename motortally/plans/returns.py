@@ -1,11 +1,15 @@
 """End to end: from a drop folder of monthly or yearly returns to both growth tables.
 
 A run reads the whole folder and replaces every table, so running again picks up late files.
+Rows without a ``vehicle_category`` are dropped; pass ``by_category=False`` for returns that have
+none, or to add all categories up.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +28,9 @@ from motortally.operators.selections import MONTHLY
 from motortally.operators.stacking import has_filled_cell, tag_blocks
 from motortally.plans.clean import CLEANED, run_cleaning
 from motortally.plans.combine import Unpacked, combine_unpacked, require_input, unpack_workbooks
-from motortally.plans.growth import growth_reports, run_growth
+from motortally.plans.growth import GrowthRun, growth_reports, run_growth
 from motortally.plans.reporting import report
-from motortally.session import materialize
+from motortally.session import materialize, run_together
 from motortally.sinks.table import Table
 from motortally.sources.drop_folder import read_drop_folder
 from motortally.sources.workbooks import sheet_headers, sheet_rows
@@ -46,6 +50,7 @@ def run_monthly_returns(
     drop_folder: str,
     output: str,
     signed: bool = False,
+    by_category: bool = True,
     thousands: str | None = None,
 ) -> ReturnsRun:
     """Process the returns that have one count column and their month in the file name.
@@ -53,9 +58,40 @@ def run_monthly_returns(
     Stores ``unreadable_files``, ``combined``, ``unusable_files`` (those without a maker or a
     count column), ``cleaned``, ``monthly_growth`` and ``quarterly_growth`` under ``output``.
     """
+    grow = partial(_monthly, signed=signed, by_category=by_category, thousands=thousands)
+    return _run(spark, drop_folder, output, grow)
+
+
+def run_yearly_returns(
+    spark: SparkSession,
+    drop_folder: str,
+    output: str,
+    signed: bool = False,
+    by_category: bool = True,
+) -> ReturnsRun:
+    """Process the returns that have a column per month.
+
+    Stores ``unreadable_files``, ``combined``, ``cleaned`` (the rows with a maker and a proper
+    serial), ``monthly_growth`` and ``quarterly_growth`` under ``output``.
+    """
+    grow = partial(_yearly, signed=signed, by_category=by_category)
+    return _run(spark, drop_folder, output, grow)
+
+
+def _run(
+    spark: SparkSession, drop_folder: str, output: str, grow: Callable[[Unpacked, str], ReturnsRun]
+) -> ReturnsRun:
+    # Cleaning needs each file's order of columns, which the combined table does not keep. Both
+    # therefore start from the unpacked sheets, and can run side by side.
     unpacked = require_input(unpack_workbooks(read_drop_folder(spark, drop_folder), output))
-    combined = combine_unpacked(unpacked, output)
+    steps = [partial(step, unpacked, output) for step in (combine_unpacked, grow)]
+    combined, grown = run_together(spark, steps)
+    return replace(grown, counts={**combined.counts, **grown.counts})
 
+
+def _monthly(
+    unpacked: Unpacked, output: str, signed: bool, by_category: bool, thousands: str | None
+) -> ReturnsRun:
     files, rows = _sheets(unpacked, yearly=False)
     lacks = F.concat_ws(
         " and ",
@@ -63,35 +99,30 @@ def run_monthly_returns(
         F.when(F.col("count_col").isNull(), "count"),
     )
     layouts = materialize(with_count_column(header_layouts(files), rows).withColumn("lacks", lacks))
-    unusable = layouts.where("lacks != ''").select(F.col("file_id").alias("file_path"), "lacks")
-    Table(spark, f"{output}/unusable_files").replace(unusable)
+    typed_in = materialize(monthly_return_rows(layouts.where("lacks = ''"), rows, by_category))
 
-    typed_in = materialize(monthly_return_rows(layouts.where("lacks = ''"), rows))
-    stages = stage_counts(typed_in, find_roles(typed_in), thousands).first().asDict()
-    cleaned = run_cleaning(typed_in, output, thousands=thousands)
-    growth = run_growth(with_all_months(cleaned.table.read()), output, signed=signed)
-    counts = {**combined.counts, **report("cleaning", stages), **cleaned.counts, **growth.counts}
-    return ReturnsRun(growth.tables, counts)
+    def account() -> dict[str, int]:
+        unusable = layouts.where("lacks != ''").select(F.col("file_id").alias("file_path"), "lacks")
+        Table(files.sparkSession, f"{output}/unusable_files").replace(unusable)
+        stages = stage_counts(typed_in, find_roles(typed_in), thousands).first()
+        dropped = stages.loaded_rows - stages.after_keys
+        return report("cleaning", {**stages.asDict(), "dropped_rows": dropped})
 
+    def grow() -> GrowthRun:
+        cleaned = run_cleaning(typed_in, output, thousands=thousands).table.read()
+        return run_growth(with_all_months(cleaned), output, signed=signed)
 
-def run_yearly_returns(
-    spark: SparkSession, drop_folder: str, output: str, signed: bool = False
-) -> ReturnsRun:
-    """Process the returns that have a column per month.
+    stages, growth = run_together(files.sparkSession, [account, grow])
+    return ReturnsRun(growth.tables, {**stages, **growth.counts})
 
-    Stores ``unreadable_files``, ``combined``, ``cleaned`` (the rows with a maker and a proper
-    serial), ``monthly_growth`` and ``quarterly_growth`` under ``output``.
-    """
-    unpacked = require_input(unpack_workbooks(read_drop_folder(spark, drop_folder), output))
-    combined = combine_unpacked(unpacked, output)
 
+def _yearly(unpacked: Unpacked, output: str, signed: bool, by_category: bool) -> ReturnsRun:
     files, rows = _sheets(unpacked, yearly=True)
     roles = ColumnRoles(serial="s_no", maker="manufacturer", count=None)
-    kept = clean_rows(yearly_return_rows(header_layouts(files), rows), roles)
-    wide = Table(spark, f"{output}/{CLEANED}").replace(kept).read()
+    kept = clean_rows(yearly_return_rows(header_layouts(files), rows, by_category), roles)
+    wide = Table(files.sparkSession, f"{output}/{CLEANED}").replace(kept).read()
     growth = run_growth(wide, output, signed=signed)
-    reports = growth_reports(wide, growth.tables[MONTHLY])
-    return ReturnsRun(growth.tables, {**combined.counts, **growth.counts}, reports)
+    return ReturnsRun(growth.tables, growth.counts, growth_reports(wide, growth.tables[MONTHLY]))
 
 
 def _sheets(unpacked: Unpacked, yearly: bool) -> tuple[DataFrame, DataFrame]:

@@ -1,6 +1,6 @@
 """The results of ``queries.cleaning`` in DuckDB SQL."""
 
-from motortally.queries.common_sql import SERIES, count, number, trimmed
+from motortally.queries.common_sql import SERIES, count, growth_tables, number, trimmed
 
 _JUDGED = f"""
     judged AS (
@@ -81,3 +81,14 @@ THOUSANDS_SEPARATOR_LOSS = f"""
         sum(as_typed)::BIGINT AS strict_total, sum(ungrouped)::BIGINT AS lenient_total
     FROM counted GROUP BY ALL HAVING affected_rows > 0
 """
+
+RESUME_STOPPED_RUN = f"""
+    WITH {_JUDGED},
+    zero_filled AS (
+        SELECT {SERIES}, make_date(year, slot, 1) AS month_start,
+            CASE WHEN slot = month THEN registrations ELSE 0 END AS registrations
+        FROM (SELECT *, unnest(range(1, 13)) AS slot FROM judged WHERE stopped_at = 6)
+    ),
+    {growth_tables("zero_filled")}
+    SELECT {SERIES}, month_start, registrations, yoy_growth_pct, qoq_growth_pct FROM monthly
+"""

@@ -7,7 +7,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from motortally.models import file_types, forecast, seasons, trends, typos, unreported
-from motortally.operators.spellings import group_spellings
+from motortally.operators.spellings import group_spellings, share_by_standard_name
 from motortally.plans.reporting import report_rows
 from motortally.schemas import SERIES_KEY
 from motortally.session import materialize
@@ -23,6 +23,12 @@ def group_maker_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_spellings(_counts(spark, data_dir))
 
 
+def market_share_by_standard_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly market shares per type, with each manufacturer's spellings counted as one."""
+    counts = _counts(spark, data_dir)
+    return share_by_standard_name(counts, group_spellings(counts))
+
+
 def estimate_unreported_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates for absent months, from the series' level and its market's movement."""
     return unreported.estimate_unreported_months(_counts(spark, data_dir))

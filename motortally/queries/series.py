@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motortally.operators import growth, market, rollups, sketches
-from motortally.operators.growth import QOQ_COLUMNS, YOY_COLUMNS
-from motortally.schemas import SERIES_KEY
+from motortally.operators import growth, market, offices, rollups, sketches
+from motortally.schemas import QOQ_COLUMNS, SERIES_KEY, YOY_COLUMNS
 from motortally.sources.inputs import read_input
 
 
@@ -51,6 +50,11 @@ def signed_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def year_to_date_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' year so far against the same months a year before."""
+    return growth.year_to_date_growth(_years(spark, data_dir))
+
+
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of absent months that leave growth undefined."""
     return growth.series_gaps(_counts(spark, data_dir))
@@ -66,9 +70,24 @@ def market_growth_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.growth_by_type(growth.monthly_growth(_years(spark, data_dir)))
 
 
+def growth_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points that each manufacturer adds to its vehicle type's YoY change, per quarter."""
+    return market.growth_contributions(_counts(spark, data_dir))
+
+
 def office_growth_against_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each office's growth in a series beside that series' growth over all offices."""
-    return market.office_growth_against_market(_counts(spark, data_dir))
+    return offices.growth_against_market(_counts(spark, data_dir))
+
+
+def like_for_like_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each type's monthly YoY change over only the offices that reported in both years."""
+    return offices.like_for_like_growth(_counts(spark, data_dir))
+
+
+def missing_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of months for which an office's return of a vehicle type has not come in."""
+    return offices.missing_returns(_counts(spark, data_dir))
 
 
 def approx_distinct_makers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,28 @@
 """The exact results of ``queries.series`` in DuckDB SQL."""
 
-from motortally.queries.common_sql import COUNT_GROWTH, SERIES, change, growth_tables, mean
+from motortally.queries.common_sql import (
+    COMPLETE,
+    COUNT_GROWTH,
+    SERIES,
+    change,
+    growth_tables,
+    mean,
+)
+
+
+def _gaps(facts: str, series: str) -> str:
+    return f"""
+        WITH {growth_tables(facts, series)},
+        steps AS (
+            SELECT {series}, this.month_start AS present, min(later.month_start) AS next_present
+            FROM months this JOIN months later USING ({series})
+            WHERE later.month_start > this.month_start GROUP BY ALL
+        )
+        SELECT {series}, (present + INTERVAL 1 MONTH)::DATE AS gap_start,
+            (next_present - INTERVAL 1 MONTH)::DATE AS gap_end,
+            (date_diff('month', present, next_present) - 1)::INT AS months_absent
+        FROM steps WHERE months_absent > 0"""
+
 
 MONTHLY_ROLLUP = f"""
     WITH {COUNT_GROWTH} SELECT {SERIES}, month_start, year, month, registrations FROM months
@@ -29,19 +51,25 @@ SIGNED_GROWTH = f"""
     FROM monthly m JOIN quarterly q USING ({SERIES}, year_quarter)
 """
 
-SERIES_GAPS = f"""
+YEAR_TO_DATE_GROWTH = f"""
     WITH {COUNT_GROWTH},
-    steps AS (
-        SELECT {SERIES}, this.month_start AS present, min(later.month_start) AS next_present
-        FROM months this JOIN months later USING ({SERIES})
-        WHERE later.month_start > this.month_start GROUP BY ALL
+    sums AS (
+        SELECT {SERIES}, now.month_start,
+            (sum(upto.registrations) FILTER (upto.year = now.year))::BIGINT
+                AS registrations_to_date,
+            (sum(upto.registrations) FILTER (upto.year = now.year - 1))::BIGINT AS to_date_last_year
+        FROM months now JOIN months upto USING ({SERIES})
+        WHERE upto.month <= now.month GROUP BY ALL
     )
-    SELECT {SERIES}, (present + INTERVAL 1 MONTH)::DATE AS gap_start,
-        (next_present - INTERVAL 1 MONTH)::DATE AS gap_end,
-        (date_diff('month', present, next_present) - 1)::INT AS months_absent
-    FROM steps WHERE months_absent > 0
+    SELECT *, {change("registrations_to_date", "to_date_last_year")} AS change_pct FROM sums
 """
 
+SERIES_GAPS = _gaps("monthly_counts", SERIES)
+
+MISSING_RETURNS = _gaps(
+    "(SELECT * FROM monthly_counts WHERE vehicle_type <> 'Unknown')", "vehicle_type, office_id"
+)
+
 MARKET_SHARE_BY_QUARTER = f"""
     WITH {COUNT_GROWTH},
     makers AS (
@@ -82,3 +110,36 @@ OFFICE_GROWTH_AGAINST_MARKET = f"""
         market.registrations AS market_registrations, market.yoy_growth_pct AS market_yoy_pct
     FROM offices JOIN market USING ({SERIES}, month_start)
 """
+
+LIKE_FOR_LIKE_GROWTH = f"""
+    WITH complete AS (SELECT * FROM monthly_counts WHERE {COMPLETE}),
+    {growth_tables("complete", "vehicle_type, office_id")},
+    compared AS (
+        SELECT vehicle_type, month_start, count(*) AS offices_compared,
+            sum(registrations)::BIGINT AS registrations,
+            sum(registrations_last_year)::BIGINT AS registrations_last_year
+        FROM monthly WHERE monthly.registrations_last_year IS NOT NULL GROUP BY ALL
+    )
+    SELECT *, {change("registrations", "registrations_last_year")} AS change_pct FROM compared
+"""
+
+GROWTH_CONTRIBUTIONS = f"""
+    WITH {COUNT_GROWTH},
+    makers AS (
+        SELECT vehicle_type, manufacturer, year, quarter, sum(registrations)::BIGINT AS total
+        FROM quarters GROUP BY ALL
+    ),
+    bases AS (SELECT * REPLACE (year + 1 AS year) FROM makers),
+    paired AS (
+        SELECT vehicle_type, manufacturer, year || '-Q' || quarter AS year_quarter,
+            coalesce(makers.total, 0) AS registrations,
+            coalesce(bases.total, 0) AS registrations_last_year,
+            sum(makers.total) OVER market AS market_now, sum(bases.total) OVER market AS market_base
+        FROM makers FULL JOIN bases USING (vehicle_type, manufacturer, year, quarter)
+        WINDOW market AS (PARTITION BY vehicle_type, year, quarter)
+    )
+    SELECT * EXCLUDE (market_now, market_base),
+        100 * (registrations - registrations_last_year) / market_base AS contribution_points,
+        {change("market_now", "market_base")} AS market_change_pct
+    FROM paired WHERE market_now IS NOT NULL AND market_base > 0
+"""

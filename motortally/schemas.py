@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 CATEGORY = "vehicle_category"
 SERIES_KEY = ("vehicle_type", CATEGORY, "manufacturer")
 
+# The columns of the growth tables that follow the series key.
+YOY_COLUMNS = ("registrations_last_year", "yoy_growth_pct")
+QOQ_COLUMNS = ("registrations_last_quarter", "qoq_growth_pct")
+MONTHLY_COLUMNS = (
+    "month_start", "year", "month", "quarter", "year_quarter", "registrations",
+    *YOY_COLUMNS, *QOQ_COLUMNS,
+)
+QUARTERLY_COLUMNS = ("year", "quarter", "year_quarter", "registrations", *QOQ_COLUMNS)
+
 _COUNTS = """
     file_id BIGINT, office_id BIGINT, vehicle_type STRING, vehicle_category STRING,
     manufacturer STRING, month_start DATE, registrations BIGINT, received_at TIMESTAMP_NTZ
@@ -41,3 +52,12 @@ INPUT_SCHEMAS = {
 def series_key(table: DataFrame) -> list[str]:
     """The columns that name a series: type, category if the table has one, and manufacturer."""
     return [name for name in SERIES_KEY if name != CATEGORY or name in table.columns]
+
+
+def finest_first(keys: Sequence[str]) -> list[str]:
+    """Keys that run from coarse to fine, turned round for a window or a join.
+
+    Spark sorts by a short prefix of the first key before it compares whole rows, which saves work
+    only if that key has many values.
+    """
+    return list(reversed(keys))

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -16,6 +18,13 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Returns compress well and a year row becomes twelve rows, so few bytes are much work.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Tables have a handful of year partitions, which can be written without sorting first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # A whole job has more stages than the default cache holds; streams repeat them every batch.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -60,3 +69,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = new_folder(spark, "scratch")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def run_together(spark: SparkSession, steps: Iterable[Callable[[], object]]) -> list:
+    """Submit independent steps at once, so that one's last tasks do not leave the cluster idle."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

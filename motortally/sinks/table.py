@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +36,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether a write has finished. Folders left by a stopped write do not count."""
-        return bool(self._commit_names())
+        return self._latest_version() > 0
 
     def notes(self) -> dict:
         """The notes of the latest write; empty if there is none."""
@@ -55,9 +55,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change what the returned DataFrame holds."""
-        latest = self._latest()
-        if not latest["version"]:
-            raise FileNotFoundError(f"no finished table at {self.path}")
+        latest = self._finished()
         schema = StructType.fromJson(latest["schema"])
         if not latest["folders"]:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
@@ -76,27 +74,32 @@ class Table:
 
     def replace(self, rows: DataFrame, **notes) -> Table:
         """Make ``rows`` the whole table."""
-        return self._write(rows, lambda folder: False, notes)
+        return self._write(rows, self._latest_version(), [], notes)
 
     def append(self, rows: DataFrame, **notes) -> Table:
-        return self._write(rows, lambda folder: True, notes)
+        return self.replace_partitions([], rows, **notes)
 
     def replace_partitions(self, values: Iterable[int], rows: DataFrame, **notes) -> Table:
         """Drop the partitions with these values and add ``rows``; other files are not touched."""
+        latest = self._finished()
+        stored = StructType.fromJson(latest["schema"])
+        columns = {field.name: field.dataType.simpleString() for field in stored}
+        if dict(rows.dtypes) != columns or latest["partition_by"] != self.partition_by:
+            raise ValueError(f"the rows do not have the columns or partitions of {self.path}")
         dropped = tuple(f"/{self.partition_by}={value}" for value in values)
-        return self._write(rows, lambda folder: not folder.endswith(dropped), notes)
-
-    def _write(self, rows: DataFrame, keeps: Callable[[str], bool], notes: dict) -> Table:
-        before = self._latest()
-        kept = [folder for folder in before["folders"] if keeps(folder)]
-        if kept:
-            stored = StructType.fromJson(before["schema"]).simpleString()
-            if (stored, before["partition_by"]) != (rows.schema.simpleString(), self.partition_by):
-                raise ValueError(f"the rows do not have the columns or partitions of {self.path}")
+        kept = [folder for folder in latest["folders"] if not folder.endswith(dropped)]
+        return self._write(rows.select(*map(named, columns)), latest["version"], kept, notes)
+
+    def compact(self) -> Table:
+        """Rewrite the rows of many small appends into one folder of well-sized files."""
+        by = [self.partition_by] if self.partition_by else []
+        return self.replace(self.read().hint("rebalance", *by), **self.notes())
+
+    def _write(self, rows: DataFrame, version: int, kept: list[str], notes: dict) -> Table:
         write = _WRITE_PREFIX + uuid.uuid4().hex
         rows.write.parquet(f"{self.path}/{write}", partitionBy=self.partition_by)
         folders = kept + self._written(write, self.partition_by)
-        self._commit(before["version"] + 1, rows.schema, folders, notes)
+        self._commit(version + 1, rows.schema, folders, notes)
         return self
 
     def _written(self, write: str, partition_by: str | None) -> list[str]:
@@ -115,14 +118,29 @@ class Table:
         }
         draft = Location(self.spark, f"{self.path}/_commits/{uuid.uuid4().hex}.draft")
         draft.write_text(json.dumps(commit))
-        draft.move_to(f"{self.path}/_commits/{version:012d}.json")
+        draft.move_to(self._commit_path(version))
 
-    def _commit_names(self) -> list[str]:
-        names = Location(self.spark, f"{self.path}/_commits").names()
-        return [name for name in names if name.endswith(".json")]
+    def _commit_path(self, version: int) -> str:
+        return f"{self.path}/_commits/{version:012d}.json"
+
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last without listing a long history."""
+        version, stride = 0, 1
+        while stride:
+            if Location(self.spark, self._commit_path(version + stride)).exists():
+                version, stride = version + stride, stride * 2
+            else:
+                stride //= 2
+        return version
 
     def _latest(self) -> dict:
-        names = self._commit_names()
-        if not names:
+        version = self._latest_version()
+        if not version:
             return {"version": 0, "partition_by": self.partition_by, "folders": [], "notes": {}}
-        return json.loads(Location(self.spark, f"{self.path}/_commits/{names[-1]}").read_text())
+        return json.loads(Location(self.spark, self._commit_path(version)).read_text())
+
+    def _finished(self) -> dict:
+        latest = self._latest()
+        if not latest["version"]:
+            raise FileNotFoundError(f"no finished table at {self.path}")
+        return latest

@@ -22,6 +22,7 @@ from motortally.functions.text import named
 from motortally.sinks.xlsx import (
     EMPTY_CELL,
     NUMBER_CELL,
+    SPACED_TEXT_CELL,
     TEXT_CELL,
     UNSAFE_CHARACTERS,
     escape_unsafe,
@@ -97,9 +98,11 @@ def _cell_xml(rows: DataFrame, name: str, null_text: Column | None) -> Column:
 
 
 def _text_cell(text: Column) -> Column:
+    """The short form of a text cell, unless a reader could lose its padding or take it as empty."""
+    is_plain = (text != "") & (F.btrim(text, F.lit(" \t\n")) == text)
     for character, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")):
         text = F.replace(text, F.lit(character), F.lit(entity))
-    return _wrapped(text, TEXT_CELL)
+    return F.when(is_plain, _wrapped(text, TEXT_CELL)).otherwise(_wrapped(text, SPACED_TEXT_CELL))
 
 
 def _wrapped(value: Column, tags: tuple[str, str]) -> Column:

@@ -8,7 +8,8 @@ import zipfile
 from collections.abc import Iterable, Mapping
 from xml.sax.saxutils import escape, quoteattr
 
-TEXT_CELL = ('<c t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>")
+TEXT_CELL = ('<c t="str"><v>', "</v></c>")
+SPACED_TEXT_CELL = ('<c t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>")
 NUMBER_CELL = ("<c><v>", "</v></c>")
 EMPTY_CELL = "<c/>"
 
@@ -30,7 +31,7 @@ def escape_unsafe(row_xml: str) -> str:
 
 
 def text_row(texts: Iterable[str]) -> str:
-    cells = "".join(escape(text).join(TEXT_CELL) for text in texts)
+    cells = "".join(escape(text).join(SPACED_TEXT_CELL) for text in texts)
     return escape_unsafe(f"<row>{cells}</row>")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +23,11 @@ def is_input_file(file_path: Column) -> Column:
 def read_drop_folder(spark: SparkSession, location: str, all_files: bool = False) -> DataFrame:
     """``file_path`` (below the folder), ``modified_at`` and ``file_bytes`` of each workbook.
 
-    ``location`` is a folder, or a ``.parquet`` table with those columns into which a folder was
-    packed; millions of small files are far cheaper to scan that way. ``all_files`` adds the files
-    that jobs ignore: those with other extensions and those in subfolders.
+    ``location`` is a folder, a single workbook, or a ``.parquet`` table with those columns into
+    which a folder was packed; millions of small files are far cheaper to scan that way.
+    ``all_files`` adds the files that jobs ignore: other extensions, and those in subfolders.
+
+    Spark does not see a file that is empty or whose name begins with ``.`` or ``_``.
     """
     if location.rstrip("/").endswith(".parquet"):
         files = spark.read.schema(INPUT_SCHEMAS["workbooks"]).parquet(location)
@@ -47,7 +51,8 @@ def _load(spark: SparkSession, reader, folder: str, name_pattern: str) -> DataFr
     root = Location(spark, folder)
     if not root.exists():
         raise FileNotFoundError(f"the folder {folder} does not exist")
-    prefix = root.qualified().rstrip("/") + "/"
+    base = root.qualified().rstrip("/")
+    prefix = (posixpath.dirname(base) if root.is_file() else base) + "/"
     # Recursive lookup also stops Spark from taking a subfolder named "a=b" for a partition.
     files = reader.load(
         folder,

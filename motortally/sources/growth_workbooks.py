@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from motortally.functions.numbers import finite_or_null, parse_number
 from motortally.functions.periods import month_label
-from motortally.operators.growth import MONTHLY_COLUMNS, QUARTERLY_COLUMNS
-from motortally.schemas import SERIES_KEY
+from motortally.schemas import MONTHLY_COLUMNS, QUARTERLY_COLUMNS, SERIES_KEY
 from motortally.sources.workbooks import read_blocks, sheet_rows
 
 MONTHLY_SHEET = "Monthly_with_Growth"

@@ -19,7 +19,7 @@ from xml.parsers import expat
 MAX_ROWS = 1_048_576
 MAX_COLUMNS = 16_384
 
-_CHUNK_BYTES = 32_768
+_CHUNK_BYTES = 8192
 _ESCAPED_CHARACTER = re.compile("_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 _DAMAGE = (
     zipfile.BadZipFile, zlib.error, ElementTree.ParseError, expat.ExpatError,

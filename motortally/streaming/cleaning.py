@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import astuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from motortally.operators.cleaning import clean_rows, pivot_key
+from motortally.functions.text import named
+from motortally.operators.cleaning import clean_and_pivot, pivot_key
 from motortally.operators.columns import find_roles
-from motortally.operators.reshape import PIVOT_COLUMNS, pivot_months
+from motortally.operators.reshape import PIVOT_COLUMNS
 from motortally.plans.late_files import years_in
-from motortally.session import materialize
 from motortally.sinks.table import Table
 from motortally.streaming.upkeep import has_batch, start_upkeep
 
@@ -23,20 +25,18 @@ def start_cleaning(
     combined: DataFrame, output: str, thousands: str | None = None, interval: str | None = None
 ) -> StreamingQuery:
     """Clean and pivot each batch, and add it to the stored rows of the years it touches."""
-    keys = pivot_key(combined)
-    cleaned = clean_rows(combined, find_roles(combined), thousands)
-    counts = cleaned.select(*keys, "month", "registrations")
+    keys, roles = pivot_key(combined), find_roles(combined)
+    needed = combined.select(*map(named, astuple(roles)), *keys[1:], "month")
     sums = [F.sum(name).alias(name) for name in PIVOT_COLUMNS]
     table = live_cleaned_table(combined.sparkSession, output)
-    table.create_if_absent(pivot_months(counts, keys).schema)
+    table.create_if_absent(clean_and_pivot(needed, roles).schema)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         if has_batch(table, batch_id):
             return
-        added = materialize(pivot_months(batch, keys))
-        years = years_in(added, F.col("year"))
+        years = years_in(batch, F.col("year"))
         stored = table.read().where(F.col("year").isin(years))
-        merged = stored.unionByName(added).groupBy(*keys).agg(*sums)
-        table.replace_partitions(years, merged, batch_id=batch_id)
+        merged = stored.unionByName(clean_and_pivot(batch, roles, thousands))
+        table.replace_partitions(years, merged.groupBy(*keys).agg(*sums), batch_id=batch_id)
 
-    return start_upkeep(counts, table, apply_batch, interval)
+    return start_upkeep(needed, table, apply_batch, interval)

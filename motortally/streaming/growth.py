@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from motortally.operators.growth import monthly_growth
-from motortally.operators.rollups import month_rows, year_rows
+from motortally.operators.rollups import year_rows
 from motortally.plans.late_files import years_in, years_to_revise
 from motortally.schemas import series_key
-from motortally.session import materialize
 from motortally.sinks.table import Table
 from motortally.streaming.upkeep import has_batch, start_upkeep
 
@@ -34,10 +33,9 @@ def start_monthly_growth(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         if has_batch(table, batch_id):
             return
-        added = materialize(year_rows(batch))
-        revised, needed = years_to_revise(years_in(added, F.col("year")))
+        revised, needed = years_to_revise(years_in(batch, F.year("month_start")))
         stored = table.read().where(F.col("year").isin(needed)).select(columns)
-        growth = monthly_growth(year_rows(stored.unionByName(month_rows(added).select(columns))))
+        growth = monthly_growth(year_rows(stored.unionByName(batch)))
         table.replace_partitions(
             revised, growth.where(F.col("year").isin(revised)), batch_id=batch_id
         )

@@ -31,23 +31,19 @@ def start_market_share(
         F.coalesce("registrations", F.lit(0)).alias("registrations"),
         F.col("received_at").alias("last_received_at"),
     )
+    totals = [
+        F.sum("registrations").alias("registrations"),
+        F.max("last_received_at").alias("last_received_at"),
+    ]
     table = live_share_table(counts.sparkSession, output)
     table.create_if_absent(volumes.withColumn("share_pct", F.lit(0.0)).schema)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         if has_batch(table, batch_id):
             return
-        added = materialize(_per_maker(batch))
-        years = years_in(added, F.col("year"))
+        years = years_in(batch, F.col("year"))
         stored = table.read().where(F.col("year").isin(years)).drop("share_pct")
-        makers = materialize(_per_maker(stored.unionByName(added)))
-        table.replace_partitions(years, with_share(makers, MARKET), batch_id=batch_id)
+        makers = stored.unionByName(batch).groupBy(*MARKET, "manufacturer").agg(*totals)
+        table.replace_partitions(years, with_share(materialize(makers), MARKET), batch_id=batch_id)
 
     return start_upkeep(volumes, table, apply_batch, interval)
-
-
-def _per_maker(volumes: DataFrame) -> DataFrame:
-    return volumes.groupBy(*MARKET, "manufacturer").agg(
-        F.sum("registrations").alias("registrations"),
-        F.max("last_received_at").alias("last_received_at"),
-    )

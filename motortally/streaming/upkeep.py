@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from motortally.sinks.table import Table
 
@@ -20,17 +20,16 @@ def has_batch(table: Table, batch_id: int) -> bool:
     return table.notes().get("batch_id", -1) >= batch_id
 
 
-def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
-    """Run a batch every ``interval``; without one, work through what has arrived and stop."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-
-
 def start_upkeep(
     rows: DataFrame,
     table: Table,
     apply_batch: Callable[[DataFrame, int], None],
     interval: str | None,
 ) -> StreamingQuery:
-    """Feed batches to ``apply_batch``. Batch ids belong to the table, so the offsets lie in it."""
-    return start(rows.writeStream.foreachBatch(apply_batch), f"{table.path}/_stream", interval)
+    """Call ``apply_batch`` every ``interval``; without one, work through what is there and stop.
+
+    The stream's offsets are kept inside the table, since batch ids mean nothing without them.
+    """
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = rows.writeStream.foreachBatch(apply_batch).trigger(**trigger)
+    return writer.option("checkpointLocation", f"{table.path}/_stream").start()
