@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 import os
 from collections.abc import Iterable, Sequence
@@ -33,6 +35,13 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected)
 
 
+def plan_of(frame: DataFrame, mode: str = "formatted") -> str:
+    """The physical plan as text; the final adaptive plan if the frame has been collected."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
 def sql_rows(data_dir: str, sql: str) -> list[tuple]:
     with _connect(data_dir) as connection:
         return connection.sql(sql).fetchall()
