@@ -1,8 +1,8 @@
 """Finding counts with a slipped digit, before they dominate the growth rankings.
 
 On a log scale, a count is the office's usual level for the series plus that month's movement of
-the series over all offices. Each count is judged against the office's *other* counts, so that an
-error cannot hide by raising its own expectation.
+its manufacturer over all offices. Each count is judged against the office's *other* counts, so
+that an error cannot hide by raising its own expectation.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ MIN_HISTORY = 6
 # A month's movement is shrunk as if this many more offices had reported no change.
 PRIOR_OFFICES = 5
 
+_MAKER_MONTH = ["manufacturer", "month_start"]
+
 
 def flag_mistyped_counts(
     facts: DataFrame, min_ratio: float = MIN_RATIO, min_score: float = MIN_SCORE
@@ -34,7 +36,7 @@ def flag_mistyped_counts(
     standard deviations. Only offices whose highest or lowest count is suspect are looked up again.
     """
     keys = finest_first(series_key(facts))
-    series_month, office_series = [*keys, "month_start"], ["office_id", *keys]
+    office_series = ["office_id", *keys]
     counts = complete_facts(facts).where("registrations > 0")
     movements = materialize(_movements(counts, keys))
     adjusted = F.log("registrations") - F.col("movement")
@@ -44,7 +46,7 @@ def flag_mistyped_counts(
         return (F.abs(gap) >= math.log(min_ratio)) & (F.abs(score) >= min_score)
 
     habits = materialize(
-        counts.join(movements, series_month)
+        counts.join(movements, _MAKER_MONTH)
         .groupBy(*office_series)
         .agg(
             (F.count("*") - 1).alias("other_counts"),
@@ -59,7 +61,7 @@ def flag_mistyped_counts(
     gap, score = _gap_and_score(adjusted)
     return (
         counts.join(habits, office_series)
-        .join(movements, series_month)
+        .join(movements, _MAKER_MONTH)
         .where(is_suspect(adjusted))
         .select(
             "file_id",
@@ -76,14 +78,17 @@ def flag_mistyped_counts(
 
 
 def _movements(counts: DataFrame, keys: list[str]) -> DataFrame:
-    """Per series and month, how far the offices' log counts lie above the series' mean."""
+    """Per manufacturer and month, how far the log counts lie above the means of their series."""
     months = counts.groupBy(*keys, "month_start").agg(
         F.sum(F.log("registrations")).alias("logs"), F.count("*").alias("reports")
     )
     series = Window.partitionBy(*keys)
     mean = F.sum("logs").over(series) / F.sum("reports").over(series)
-    movement = (F.col("logs") - F.col("reports") * mean) / (F.col("reports") + PRIOR_OFFICES)
-    return months.select(*keys, "month_start", movement.alias("movement"))
+    return (
+        months.withColumn("excess", F.col("logs") - F.col("reports") * mean)
+        .groupBy(*_MAKER_MONTH)
+        .agg((F.sum("excess") / (F.sum("reports") + PRIOR_OFFICES)).alias("movement"))
+    )
 
 
 def _gap_and_score(value: Column) -> tuple[Column, Column]:
@@ -93,6 +98,7 @@ def _gap_and_score(value: Column) -> tuple[Column, Column]:
     inflation = F.try_divide(others + 1, others)
     gap = offset * inflation
     variance = (F.col("variance") - F.try_divide(offset * offset, others)) * inflation
-    # Even a steady office has counting noise: about 1 / n on the log scale, for counts near n.
-    counting_noise = F.exp(gap - value)
+    # Even at a steady office, the log of a count n has a variance of about 1 / n. Taking the
+    # smaller of the count and its expectation keeps a chance 1 from looking like an error.
+    counting_noise = F.exp(-F.least(value, value - gap))
     return gap, gap / F.sqrt(F.greatest(variance, counting_noise))
