@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from motortally.operators.audit import audit_files
 from motortally.operators.selections import MONTHLY, QUARTERLY, VIEWS, Selection
-from motortally.plans.clean import run_cleaning
+from motortally.plans.clean import run_cleaning, run_quarantine
 from motortally.plans.combine import read_sheet_table, run_combine
 from motortally.plans.dashboard import answer_selection
 from motortally.plans.growth import growth_reports, growth_table, run_growth
@@ -40,8 +40,10 @@ def combine(spark: SparkSession, drop_folder: str, output: str) -> None:
 def clean(
     spark: SparkSession, table: str, output: str, count_column: str | None, thousands: str | None
 ) -> None:
-    """Clean a combined table and pivot its months."""
-    run_cleaning(_read_table(spark, table), output, count_column, thousands)
+    """Clean a combined table and pivot its months; dropped rows go to a quarantine table."""
+    combined = _read_table(spark, table)
+    run_cleaning(combined, output, count_column, thousands)
+    run_quarantine(combined, output, count_column, thousands)
 
 
 def growth(spark: SparkSession, table: str, output: str, signed: bool) -> None:

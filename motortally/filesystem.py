@@ -52,3 +52,18 @@ class Location:
         destination = Location(self._spark, target)
         if destination.exists() or not self._fs.rename(self._path, destination._path):
             raise FileExistsError(f"cannot move {self.qualified()} to {target}")
+
+
+class ScratchFolder(Location):
+    """A folder that this object creates, and that is gone when the application ends."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        if self.exists():
+            raise FileExistsError(f"{path} is not new, so it cannot be used as scratch space")
+        self.make_folder()
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.cancelDeleteOnExit(self._path)
+        self._fs.delete(self._path, True)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 # English month abbreviations, as they appear in headers and file names.
 MONTH_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 MONTHS = tuple(range(1, 13))
-QUARTERS = tuple(range(1, 5))
 
 
 def month_number(name: Column) -> Column:
@@ -26,6 +25,12 @@ def calendar_year(number: Column) -> Column:
     return F.when(year.between(1, 9999), year)
 
 
+def calendar_month(number: Column) -> Column:
+    """The number as a whole month from 1 to 12, else null."""
+    month = number.try_cast("int")
+    return F.when(month.between(1, 12), month)
+
+
 def month_start(year: Column, month: Column) -> Column:
     return F.make_date(year, month, F.lit(1))
 

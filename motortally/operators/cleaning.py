@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motortally.functions.evaluation import computed_once
-from motortally.functions.numbers import is_number, parse_number, to_count
+from motortally.functions.numbers import is_number, numeric_column, parse_number, to_count
+from motortally.functions.periods import calendar_month, calendar_year
 from motortally.functions.text import is_blank, named, trimmed
 from motortally.operators.columns import ColumnRoles
 from motortally.operators.reshape import pivot_months
@@ -23,6 +24,10 @@ def pivot_key(table: DataFrame) -> list[str]:
     return ["manufacturer", "year", *series_key(table)[:-1]]
 
 
+def can_pivot(table: DataFrame, roles: ColumnRoles) -> bool:
+    return "month" in table.columns and None not in (roles.maker, roles.count)
+
+
 def clean_rows(table: DataFrame, roles: ColumnRoles, thousands: str | None = None) -> DataFrame:
     """Keep rows with a numeric serial, a maker and a positive count, testing the roles that exist.
 
@@ -44,7 +49,8 @@ def clean_and_pivot(
     table: DataFrame, roles: ColumnRoles, thousands: str | None = None
 ) -> DataFrame:
     """Cleaned counts with one row per maker, year, type and category and a column per month."""
-    return pivot_months(clean_rows(table, roles, thousands), pivot_key(table))
+    cleaned = clean_rows(table.withColumns(_calendar_keys(table)), roles, thousands)
+    return pivot_months(cleaned, pivot_key(table))
 
 
 def merge_duplicates(cleaned: DataFrame) -> DataFrame:
@@ -62,8 +68,10 @@ def merge_duplicates(cleaned: DataFrame) -> DataFrame:
 
 
 def rejected_rows(table: DataFrame, roles: ColumnRoles, thousands: str | None = None) -> DataFrame:
-    """The untouched rows that never reach the pivoted table, with the first test they fail."""
-    tests = {**_row_tests(roles, thousands), "null_key": _has_keys(table)}
+    """The untouched rows that never reach the cleaned table, with the first test they fail."""
+    tests = _row_tests(roles, thousands)
+    if can_pivot(table, roles):
+        tests["null_key"] = _has_keys(table)
     reason = F.coalesce(*[F.when(~passes, name) for name, passes in tests.items()])
     return table.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
@@ -141,4 +149,13 @@ def _row_tests(roles: ColumnRoles, thousands: str | None) -> dict[str, Column]:
 
 
 def _has_keys(table: DataFrame) -> Column:
-    return reduce(and_, [F.col(name).isNotNull() for name in [*pivot_key(table)[1:], "month"]])
+    keys = [*map(F.col, series_key(table)[:-1]), *_calendar_keys(table).values()]
+    return reduce(and_, [key.isNotNull() for key in keys])
+
+
+def _calendar_keys(table: DataFrame) -> dict[str, Column]:
+    """Year and month as integers, whatever their type; null where the calendar has no such one."""
+    return {
+        "year": calendar_year(numeric_column(table, "year")),
+        "month": calendar_month(numeric_column(table, "month")),
+    }

@@ -103,10 +103,10 @@ def series_gaps(facts: DataFrame, keys: Sequence[str] | None = None) -> DataFram
     keys = keys or series_key(facts)
     # Year rows are brought together first, so that the window shuffles no monthly rows.
     months = month_rows(year_rows(facts, keys).repartition(*keys))
-    before = F.lag("month_start").over(Window.partitionBy(finest_first(keys)).orderBy("month_start"))
+    in_order = Window.partitionBy(finest_first(keys)).orderBy("month_start")
     absent = month_index(F.col("month_start")) - month_index(F.col("before")) - 1
     return (
-        months.select(*keys, "month_start", before.alias("before"))
+        months.select(*keys, "month_start", F.lag("month_start").over(in_order).alias("before"))
         .select(
             *keys,
             F.add_months("before", 1).alias("gap_start"),

@@ -14,6 +14,9 @@ def join_lookup(
     The lookup is broadcast only if the caller has measured it to be ``small``, or Spark finds it
     so. Otherwise adaptive execution splits a hot key's rows over several tasks. It can split only
     a join that reads straight from two shuffles, whereas an aggregate would bring its own
-    partitioning along; the rebalance makes Spark forget that partitioning.
+    partitioning along. The lookup is therefore first dealt out by a hash of its key.
     """
-    return rows.join(F.broadcast(lookup) if small else lookup.hint("rebalance"), on, how)
+    if small:
+        return rows.join(F.broadcast(lookup), on, how)
+    keys = [on] if isinstance(on, str) else on
+    return rows.join(lookup.repartition(F.xxhash64(*keys)), on, how)

@@ -40,12 +40,6 @@ def with_calendar_year(wide: DataFrame) -> DataFrame:
     return wide.withColumn("year", calendar_year(numeric_column(wide, "year")))
 
 
-def with_calendar_month(long: DataFrame) -> DataFrame:
-    """Make ``year`` and ``month`` integers, null where they hold none of the calendar."""
-    month = numeric_column(long, "month").try_cast("int")
-    return with_calendar_year(long).withColumn("month", F.when(month.between(1, 12), month))
-
-
 def with_calendar_columns(rows: DataFrame) -> DataFrame:
     """Derive ``month_start``, ``quarter`` and ``year_quarter`` from ``year`` and ``month``."""
     year, month = F.col("year"), F.col("month")

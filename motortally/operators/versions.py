@@ -17,11 +17,16 @@ from motortally.session import materialize
 
 @dataclass(frozen=True)
 class Settlement:
-    """The loaded rows that stay or go, and the re-sent rows that come in."""
+    """The loaded rows that stay or go, and the re-sent rows that come in.
+
+    ``retracted_years`` has a ``year`` for each arrival year that may hold retracted rows. It is
+    known without another pass over the loaded rows.
+    """
 
     kept: DataFrame
     retracted: DataFrame
     accepted: DataFrame
+    retracted_years: DataFrame
 
     @property
     def merged(self) -> DataFrame:
@@ -45,7 +50,7 @@ def settle_versions(loaded: DataFrame, resent: DataFrame) -> Settlement:
     resent_wins = F.col("resent_at").eqNullSafe(F.greatest("loaded_at", "resent_at"))
     contested = materialize(
         files.where("resent_at IS NOT NULL OR first_loaded_at < loaded_at").select(
-            "contested_id",
+            "*",
             F.greatest("loaded_at", "resent_at").alias("latest_at"),
             resent_wins.alias("resent_wins"),
         )
@@ -53,10 +58,13 @@ def settle_versions(loaded: DataFrame, resent: DataFrame) -> Settlement:
     same_file = F.col("file_id") == F.col("contested_id")
     is_latest = F.col("received_at") == F.col("latest_at")
     loses = same_file & (F.col("resent_wins") | ~is_latest)
+    losing_files = contested.where("resent_wins OR first_loaded_at < loaded_at")
+    years = F.explode(F.sequence(F.year("first_loaded_at"), F.year("loaded_at")))
     return Settlement(
         kept=loaded.join(contested, loses, "left_anti"),
         retracted=loaded.join(contested, loses, "left_semi"),
         accepted=resent.join(contested, same_file & F.col("resent_wins") & is_latest, "left_semi"),
+        retracted_years=losing_files.select(years.alias("year")),
     )
 
 

@@ -6,10 +6,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from motortally.operators.cleaning import clean_and_pivot, clean_rows, pivot_key, rejected_rows
+from motortally.operators.cleaning import (
+    can_pivot,
+    clean_and_pivot,
+    clean_rows,
+    pivot_key,
+    rejected_rows,
+)
 from motortally.operators.columns import find_roles, trim_headers
 from motortally.operators.numbering import number_rows
-from motortally.operators.reshape import with_calendar_month, without_empty_months
+from motortally.operators.reshape import without_empty_months
 from motortally.plans.reporting import report
 from motortally.sinks.table import Table
 
@@ -41,8 +47,8 @@ def run_cleaning(
     if not by_month:
         combined = combined.drop("month")
     roles = find_roles(combined, count_column)
-    if "month" in combined.columns and roles.maker and roles.count:
-        pivoted = clean_and_pivot(with_calendar_month(combined), roles, thousands)
+    if can_pivot(combined, roles):
+        pivoted = clean_and_pivot(combined, roles, thousands)
         cleaned = without_empty_months(number_rows(pivoted, pivot_key(combined)))
     else:
         cleaned = clean_rows(combined, roles, thousands)

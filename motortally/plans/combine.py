@@ -47,22 +47,18 @@ class CombineRun:
 
 
 def unpack_workbooks(
-    files: DataFrame, output: str, sheet: int | str | None = FIRST_SHEET
+    files: DataFrame, output: str, sheet: int | str | None = FIRST_SHEET, required: bool = False
 ) -> Unpacked:
     """Unpack the workbooks once for all later steps, and store ``unreadable_files``."""
     blocks = materialize(read_blocks(files.select("file_path", "file_bytes"), sheet))
+    if required and blocks.isEmpty():
+        raise NoInputFiles("no .xlsx file lies directly in the drop folder")
     listing = Table(files.sparkSession, f"{output}/unreadable_files")
     listing.replace(unreadable_files(blocks))
     log.info("unreadable files, if any, are listed in %s", listing.path)
     return Unpacked(blocks, listing.read())
 
 
-def require_input(unpacked: Unpacked) -> Unpacked:
-    if unpacked.blocks.isEmpty():
-        raise NoInputFiles("no .xlsx file lies directly in the drop folder")
-    return unpacked
-
-
 def combine_unpacked(unpacked: Unpacked, output: str) -> CombineRun:
     """Store ``combined``: the rows of all first sheets, numbered by file path and row."""
     sheets = tag_blocks(sheet_headers(unpacked.blocks))
@@ -77,7 +73,7 @@ def combine_unpacked(unpacked: Unpacked, output: str) -> CombineRun:
 
 def run_combine(files: DataFrame, output: str) -> CombineRun:
     """Combine the workbooks among ``files`` (see ``read_drop_folder``) under ``output``."""
-    return combine_unpacked(require_input(unpack_workbooks(files, output)), output)
+    return combine_unpacked(unpack_workbooks(files, output, required=True), output)
 
 
 def read_sheet_table(files: DataFrame, sheet: int | str = FIRST_SHEET) -> DataFrame:

@@ -38,7 +38,7 @@ def read_facts(table: Table) -> DataFrame:
 def upsert_files(table: Table, resent: DataFrame) -> Table:
     """Let each delivered file replace its older version whole, or join the table if it is new."""
     settlement = settle_versions(table.read(), _with_arrival_year(resent))
-    years = years_in(settlement.retracted, F.col(_ARRIVAL_YEAR))
+    years = years_in(settlement.retracted_years, F.col("year"))
     rewritten = settlement.kept.where(F.col(_ARRIVAL_YEAR).isin(years))
     return table.replace_partitions(years, rewritten.unionByName(settlement.accepted))
 

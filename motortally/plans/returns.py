@@ -27,7 +27,7 @@ from motortally.operators.reshape import with_all_months
 from motortally.operators.selections import MONTHLY
 from motortally.operators.stacking import has_filled_cell, tag_blocks
 from motortally.plans.clean import CLEANED, run_cleaning
-from motortally.plans.combine import Unpacked, combine_unpacked, require_input, unpack_workbooks
+from motortally.plans.combine import Unpacked, combine_unpacked, unpack_workbooks
 from motortally.plans.growth import GrowthRun, growth_reports, run_growth
 from motortally.plans.reporting import report
 from motortally.session import materialize, run_together
@@ -83,7 +83,7 @@ def _run(
 ) -> ReturnsRun:
     # Cleaning needs each file's order of columns, which the combined table does not keep. Both
     # therefore start from the unpacked sheets, and can run side by side.
-    unpacked = require_input(unpack_workbooks(read_drop_folder(spark, drop_folder), output))
+    unpacked = unpack_workbooks(read_drop_folder(spark, drop_folder), output, required=True)
     steps = [partial(step, unpacked, output) for step in (combine_unpacked, grow)]
     combined, grown = run_together(spark, steps)
     return replace(grown, counts={**combined.counts, **grown.counts})

@@ -1,6 +1,6 @@
 """The results of ``queries.dashboard`` in DuckDB SQL."""
 
-from motortally.queries.common_sql import COUNT_GROWTH, SERIES, mean, rounded_mean
+from motortally.queries.common_sql import COUNT_GROWTH, mean, rounded_mean
 
 _IN_LISTS = """(vehicle_types IS NULL OR list_contains(vehicle_types, vehicle_type))
     AND (manufacturers IS NULL OR list_contains(manufacturers, manufacturer))"""

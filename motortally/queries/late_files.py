@@ -1,4 +1,4 @@
-"""Queries that apply the deliveries in ``resent_counts`` to tables built from ``monthly_counts``."""
+"""Queries that apply ``resent_counts`` to the tables built from ``monthly_counts``."""
 
 from __future__ import annotations
 

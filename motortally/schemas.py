@@ -55,7 +55,7 @@ def series_key(table: DataFrame) -> list[str]:
 
 
 def finest_first(keys: Sequence[str]) -> list[str]:
-    """Keys that run from coarse to fine, turned round for a window or a join.
+    """Keys that run from coarse to fine, reversed for a window or a join.
 
     Spark sorts by a short prefix of the first key before it compares whole rows, which saves work
     only if that key has many values.

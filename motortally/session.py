@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from motortally.filesystem import ScratchFolder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 RECOMMENDED_SETTINGS = {
@@ -21,6 +25,8 @@ RECOMMENDED_SETTINGS = {
     # Returns compress well and a year row becomes twelve rows, so few bytes are much work.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # For the same reason, a table to broadcast counts as ten times the size of its files.
+    "spark.sql.sources.fileCompressionFactor": "10",
     # Tables have a handful of year partitions, which can be written without sorting first.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # A whole job has more stages than the default cache holds; streams repeat them every batch.
@@ -28,6 +34,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scoped_scratch: ContextVar[list[ScratchFolder]] = ContextVar("scoped_scratch")
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -63,14 +71,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, and return them without their lineage.
 
     A written table outlives any executor, can be read column by column, and tells the planner
-    its true size when a join strategy is chosen.
+    its true size when a join strategy is chosen. It is removed when the application ends, or the
+    enclosing ``scratch_scope``.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
+    _scoped_scratch.get([]).append(ScratchFolder(spark, folder))
+    rows.write.parquet(folder, mode="append")
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free what is materialized inside the block at its end, as an endless stream must."""
+    folders = []
+    token = _scoped_scratch.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], object]]) -> list:
     """Submit independent steps at once, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +15,17 @@ from motortally.sources.workbooks import read_blocks, sheet_rows
 MONTHLY_SHEET = "Monthly_with_Growth"
 QUARTERLY_SHEET = "Quarterly_Growth"
 
+# Headers that growth workbooks made by hand or with pandas commonly have instead of ours.
+OTHER_HEADERS = {
+    "Maker": "manufacturer",
+    "date": "month_start",
+    "YoY_growth_%": "yoy_growth_pct",
+    "QoQ_growth_%": "qoq_growth_pct",
+}
+# A cell formatted as a date holds the number of days since this one.
+DAY_ZERO = datetime.date(1899, 12, 30)
+
 _SHEET_COLUMNS = {MONTHLY_SHEET: MONTHLY_COLUMNS, QUARTERLY_SHEET: QUARTERLY_COLUMNS}
-_CALENDAR_TYPES = {"month_start": "date", "year": "int", "month": "int", "quarter": "int"}
 
 
 def load_growth_sheet(files: DataFrame, sheet_name: str) -> DataFrame:
@@ -28,7 +39,9 @@ def load_growth_sheet(files: DataFrame, sheet_name: str) -> DataFrame:
     problem = F.coalesce("problem", F.lit(f"it has no sheet named '{sheet_name}'"))
     complaint = F.format_string("cannot load %s: %s", "file_path", problem)
     rows = F.when(F.col("sheet_no").isNull(), F.raise_error(complaint)).otherwise(F.col("rows"))
-    offsets = F.transform(F.lit(columns), lambda name: F.array_position("headers", name) - 1)
+    renamed = F.create_map([F.lit(text) for pair in OTHER_HEADERS.items() for text in pair])
+    headers = F.transform("headers", lambda header: F.coalesce(renamed[header], header))
+    offsets = F.transform(F.lit(columns), lambda name: F.array_position(headers, name) - 1)
     blocks = read_blocks(files.select("file_path", "file_bytes"), sheet_name).select(
         "file_path", offsets.cast("array<int>").alias("offsets"), rows.alias("rows")
     )
@@ -61,4 +74,7 @@ def _typed(cell: Column, name: str) -> Column:
         return parse_number(cell)
     if name.startswith("registrations"):
         return finite_or_null(cell.try_cast("double"))
-    return cell.try_cast(_CALENDAR_TYPES.get(name, "string"))
+    if name == "month_start":
+        days = cell.try_cast("double").try_cast("int")
+        return F.when(cell.contains("-"), cell.try_cast("date")).otherwise(F.lit(DAY_ZERO) + days)
+    return cell if name in (*SERIES_KEY, "year_quarter") else cell.try_cast("int")

@@ -6,7 +6,7 @@ done once per block, and rows meet their header without a join.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from motortally.functions.text import is_missing
 from motortally.sources.drop_folder import is_input_file
-from motortally.sources.xlsx import UnreadableWorkbook, read_sheets
+from motortally.sources.xlsx import Row, UnreadableWorkbook, read_sheets
 
 FIRST_SHEET = 1
 ROWS_PER_BLOCK = 512
@@ -122,14 +122,26 @@ def _file_blocks(content: bytes, wanted: int | str | None) -> Iterator[dict]:
     if not read:
         yield {"sheet_count": len(sheets), "block_no": 0}
     for sheet_no, sheet in read:
-        headers = next((cells for row_no, cells in sheet.rows if row_no == 1), [])
-        body = [row for row in sheet.rows if row[0] > 1]
-        for block_no, start in enumerate(range(0, max(len(body), 1), ROWS_PER_BLOCK)):
+        for block_no, (headers, rows) in enumerate(_runs(sheet.rows)):
             yield {
                 "sheet_count": len(sheets),
                 "sheet_no": sheet_no,
                 "sheet_name": sheet.name,
                 "block_no": block_no,
                 "headers": headers,
-                "rows": body[start : start + ROWS_PER_BLOCK],
+                "rows": rows,
             }
+
+
+def _runs(rows: Iterable[Row]) -> Iterator[tuple[list, list[Row]]]:
+    """The header with each run of the rows below it; there is always at least one run."""
+    headers, run = [], []
+    for row_no, cells in rows:
+        if len(run) == ROWS_PER_BLOCK:
+            yield headers, run
+            run = []
+        if row_no == 1:
+            headers = cells
+        else:
+            run.append((row_no, cells))
+    yield headers, run

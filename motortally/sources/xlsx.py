@@ -10,7 +10,7 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import IO, NamedTuple
 from xml.etree import ElementTree
 from xml.parsers import expat
@@ -19,6 +19,9 @@ from xml.parsers import expat
 MAX_ROWS = 1_048_576
 MAX_COLUMNS = 16_384
 
+# A sheet with more XML than this is not held in memory: it is checked first, and then streamed.
+MAX_HELD_BYTES = 64 * 2**20
+
 _CHUNK_BYTES = 8192
 _ESCAPED_CHARACTER = re.compile("_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 _DAMAGE = (
@@ -37,7 +40,7 @@ class Sheet(NamedTuple):
     """A tab's name and its (row number, cell texts); ``rows`` is None if it was not asked for."""
 
     name: str
-    rows: list[Row] | None
+    rows: Iterable[Row] | None
 
 
 def read_sheets(content: bytes, wanted: int | str | None) -> list[Sheet]:
@@ -62,11 +65,11 @@ def _sheets(archive: zipfile.ZipFile, wanted: int | str | None) -> list[Sheet]:
     tabs = ElementTree.fromstring(archive.read(book)).findall("{*}sheets/{*}sheet")
     for position, tab in enumerate(tabs, start=1):
         attributes = {key.rpartition("}")[2]: value for key, value in tab.items()}
-        name, part = attributes["name"], archive.open(links[attributes["id"]][1])
+        name, part = attributes["name"], links[attributes["id"]][1]
         if wanted in (None, position, name):
-            sheets.append(Sheet(name, list(_rows(part, strings))))
+            sheets.append(Sheet(name, _checked_rows(archive, part, strings)))
         else:
-            expat.ParserCreate().ParseFile(part)
+            expat.ParserCreate().ParseFile(archive.open(part))
             sheets.append(Sheet(name, None))
     if not sheets:
         raise ValueError("the workbook has no sheet")
@@ -100,12 +103,21 @@ def _children(part: IO[bytes], parent_path: str) -> Iterator[ElementTree.Element
     yield from document.findall(f"{parent_path}/*")
 
 
+def _checked_rows(archive: zipfile.ZipFile, part: str, strings: list[str]) -> Iterable[Row]:
+    rows = _rows(archive.open(part), strings)
+    if archive.getinfo(part).file_size <= MAX_HELD_BYTES:
+        return list(rows)
+    for _ in rows:
+        pass
+    return _rows(archive.open(part), strings)
+
+
 def _rows(part: IO[bytes], strings: list[str]) -> Iterator[Row]:
     row_no = 0
     for row in _children(part, "*/{*}sheetData"):
-        row_no = int(row.get("r") or row_no + 1)
-        if not 1 <= row_no <= MAX_ROWS:
-            raise ValueError(f"row {row_no} is outside the sheet")
+        row_before, row_no = row_no, int(row.get("r") or row_no + 1)
+        if not row_before < row_no <= MAX_ROWS:
+            raise ValueError(f"row {row_no} is out of place")
         namespace = row.tag.removesuffix("row")
         value_tag = namespace + "v"
         texts = []

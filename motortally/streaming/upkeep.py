@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from motortally.session import scratch_scope
 from motortally.sinks.table import Table
 
 
@@ -31,5 +32,5 @@ def start_upkeep(
     The stream's offsets are kept inside the table, since batch ids mean nothing without them.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = rows.writeStream.foreachBatch(apply_batch).trigger(**trigger)
+    writer = rows.writeStream.foreachBatch(scratch_scope()(apply_batch)).trigger(**trigger)
     return writer.option("checkpointLocation", f"{table.path}/_stream").start()

@@ -17,7 +17,8 @@ from tests.books import workbook
 MAKERS = [
     "ALPHA", "ALPHA", "ALPHA", "BETA", "BETA", " ALPHA\t", "alpha", "ALPHAS", "A & <B>", "N/A", "",
     "\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}BETA\n", "CAF\N{LATIN CAPITAL LETTER E WITH ACUTE}",
-    "CAFE\N{COMBINING ACUTE ACCENT}", "\N{AUTOMOBILE}", "\N{FULLWIDTH LATIN CAPITAL LETTER Z}", None,
+    "CAFE\N{COMBINING ACUTE ACCENT}", "\N{AUTOMOBILE}", "\N{FULLWIDTH LATIN CAPITAL LETTER Z}",
+    None,
 ]
 CATEGORIES = ["PRIVATE", "PRIVATE", "PRIVATE", "GOODS", "", None]
 TYPES = ["2W", "2W", "4W", "Unknown"]
@@ -138,7 +139,7 @@ def odd_tables(seed: int = 5) -> dict[str, list[tuple]]:
     lists = [None, None, [], ["ALPHA", "ALPHA", "beta", None], ["", "BETA", "\N{AUTOMOBILE}"]]
     dates = [None, None, day(2022, 1, 15), day(2023, 4), day(2024, 12, 31)]
     return {
-        "workbooks": [(path, moment(2024, n % 12 + 1), data) for n, (path, data) in enumerate(books)],
+        "workbooks": [(path, moment(2000 + n), data) for n, (path, data) in enumerate(books)],
         "sheet_files": [
             (file_id, name.split(" (")[0], moment(2024), headers)
             for file_id, (name, headers, _) in enumerate(sheets)

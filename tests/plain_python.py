@@ -73,7 +73,8 @@ def growth_tables(cells: list[tuple]) -> tuple[list[tuple], list[tuple]]:
             quarters[series, year, (each + 2) // 3] += amount * (each == month)
 
     def quarter_figures(series: tuple, year: int, quarter: int) -> tuple:
-        earlier = quarters.get((series, year, quarter - 1) if quarter > 1 else (series, year - 1, 4))
+        before = (year, quarter - 1) if quarter > 1 else (year - 1, 4)
+        earlier = quarters.get((series, *before))
         return earlier, growth(quarters[series, year, quarter], earlier)
 
     monthly, quarterly = [], []

@@ -9,8 +9,9 @@ from tests.compare import rows_of
 def test_the_jobs_chain_from_a_folder_to_the_dashboard(spark, tmp_path, output, capsys):
     drop = tmp_path / "drop"
     drop.mkdir()
+    header = ["S No", "Maker", "Region", "Total Reg"]
     for year, count in ((2022, 32), (2023, 3)):
-        sheet = [["S No", "Maker", "Region", "Total Reg"], [1, "ALPHA", "N", count], ["Total", "ALL"]]
+        sheet = [header, [1, "ALPHA", "N", count], ["Total", "ALL", None, count]]
         (drop / f"2W_{year}_Apr.xlsx").write_bytes(workbook({"Data": sheet}))
 
     main(["audit", str(drop), output])
@@ -30,7 +31,10 @@ def test_the_jobs_chain_from_a_folder_to_the_dashboard(spark, tmp_path, output,
 
 def test_a_stage_can_start_from_a_workbook(spark, tmp_path, output):
     header = ["Sr", "Maker", "Units", "vehicle_type", "year", "month"]
-    rows = [[1, "A", 5, "2W", "2023.0", 2], [2, "A", 6, "2W", 2023, "2.0"], [3, "A", 7, "2W", 2023, 13]]
+    periods = [("2023.0", 2), (2023, "2.0"), (2023, 13)]
+    rows = [[number, "A", 4 + number, "2W", *period] for number, period in enumerate(periods, 1)]
     (tmp_path / "combined.xlsx").write_bytes(workbook({"Data": [header, *rows]}))
     main(["clean", str(tmp_path / "combined.xlsx"), output])
     assert rows_of(Table(spark, f"{output}/cleaned").read()) == [("A", 2023, "2W", 11, 1)]
+    quarantine = Table(spark, f"{output}/quarantine").read()
+    assert rows_of(quarantine, "month", "reason") == [("13", "null_key")]

@@ -108,7 +108,8 @@ def test_a_prediction_follows_the_contents_not_the_label(spark):
         return [count_row(None, 1, m, file_id, moment(year), vehicle_type=kind) for m in makers]
 
     rows = file(1, "2W", 2023, "BIKE", "BIKE", None) + file(2, "4W", 2023, "CAR", "CAR")
-    rows += file(3, "2W", 2024, "CAR") + file(4, "Unknown", 2020, "CAR") + file(5, "3W", 2024, "NEW")
+    rows += file(3, "2W", 2024, "CAR") + file(4, "Unknown", 2020, "CAR")
+    rows += file(5, "3W", 2024, "NEW")
     found = rows_of(file_types.classify_files(frame(spark, "monthly_counts", rows), day(2024, 1)))
     assert [(row[0], row[3]) for row in found] == [(3, "4W"), (4, "4W"), (5, "2W")]
     assert found[0][4] == found[1][4]

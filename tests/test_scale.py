@@ -6,14 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from motortally.operators.joins import join_lookup
+from motortally.operators.layouts import clean_sheets
 from motortally.operators.numbering import number_rows
 from motortally.operators.versions import settle_versions
 from motortally.queries import cleaning, dashboard, dashboard_sql, series, sheets, yearly
+from motortally.sinks.workbooks import write_workbooks
 from tests.compare import assert_matches_sql, plan_of, rows_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SMALL_SKEW_LIMITS = {
     **NO_BROADCAST,
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     "spark.sql.shuffle.partitions": "64",
@@ -62,7 +65,8 @@ def test_plans_stay_in_the_jvm_and_force_no_broadcast(spark, odd_dir, configure,
     ],
 )
 def test_branching_plans_scan_the_counts_once(spark, odd_dir, query):
-    assert len(re.findall(r"FileScan parquet \[[^]]*month_start", final_plan(query(spark, odd_dir)))) == 1
+    scans = re.findall(r"FileScan parquet \[[^]]*month_start", final_plan(query(spark, odd_dir)))
+    assert len(scans) == 1
 
 
 def test_scans_read_only_what_they_need(spark, odd_dir):
@@ -98,6 +102,18 @@ def test_a_hot_file_is_split_when_versions_are_settled(skewed, configure):
     assert "skew=true" in final_plan(settle_versions(skewed, skewed.where("file_id < 900")).kept)
 
 
+def test_a_long_sheet_is_split_in_both_of_its_joins(spark, skewed, configure):
+    configure(SMALL_SKEW_LIMITS)
+    files = spark.range(2000).selectExpr("id AS file_id", "array('s no', 'units', 'note') AS names")
+    rows = skewed.selectExpr("file_id", "2 AS row_no", "array('1', '5', payload) AS cells")
+    assert final_plan(clean_sheets(files, materialize(rows))).count("skew=true") == 2
+
+
+def test_a_large_group_of_workbook_rows_is_shared_among_tasks(skewed, configure, tmp_path):
+    configure(SMALL_SKEW_LIMITS)
+    assert write_workbooks(skewed.where("file_id = 0"), str(tmp_path), "Rows", ["file_id"]) > 1
+
+
 def test_serials_have_no_gaps_across_many_ranges(skewed, configure):
     configure({**SMALL_SKEW_LIMITS, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     numbered = number_rows(skewed, ["file_id", "payload"])

@@ -2,7 +2,14 @@ from unittest import mock
 
 import pytest
 
-from motortally.session import CHECKPOINT_SETTING, materialize, run_together, shared_folder
+from motortally.filesystem import Location, ScratchFolder
+from motortally.session import (
+    CHECKPOINT_SETTING,
+    materialize,
+    run_together,
+    scratch_scope,
+    shared_folder,
+)
 
 
 def session_stub(master: str, setting: str | None) -> mock.Mock:
@@ -37,6 +44,19 @@ def test_materialized_rows_are_read_from_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_a_scope_frees_only_its_own_scratch(spark):
+    outside = materialize(spark.range(5))
+    with scratch_scope():
+        inside = Location(spark, materialize(outside).inputFiles()[0])
+        assert inside.exists()
+    assert not inside.exists() and outside.count() == 5
+
+
+def test_an_existing_folder_is_never_taken_as_scratch(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        ScratchFolder(spark, str(tmp_path))
+
+
 def test_steps_run_together_keep_their_order_and_their_errors(spark):
     assert run_together(spark, [spark.range(3).count, spark.range(1).count]) == [3, 1]
     with pytest.raises(ZeroDivisionError):

@@ -1,4 +1,4 @@
-"""Each stream is fed odd rows in three deliveries, stopped in mid-batch, and held to a batch job."""
+"""Each stream gets odd rows in three deliveries, is stopped mid-batch, and must equal a batch."""
 
 import pytest
 from pyspark.errors import StreamingQueryException

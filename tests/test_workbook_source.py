@@ -7,7 +7,7 @@ from motortally.sources.drop_folder import read_drop_folder
 from motortally.sources.workbooks import ROWS_PER_BLOCK, read_blocks, sheet_cells
 from motortally.sources.xlsx import UnreadableWorkbook, read_sheets
 from tests import plain_python
-from tests.books import open_workbook, workbook
+from tests.books import workbook
 from tests.compare import assert_same_rows, rows_of
 from tests.odd_tables import frame
 
@@ -47,6 +47,7 @@ DAMAGED = {
     "broken other tab": workbook({"Data": [["a"]], "Notes": "<row>"}),
     "unknown string": workbook({"Data": '<row><c t="s"><v>4</v></c></row>'}),
     "row out of range": workbook({"Data": '<row r="99999999999"/>'}),
+    "row twice": workbook({"Data": '<row r="2"/><row r="2"/>'}),
     "column out of range": workbook({"Data": '<row><c r="ZZZZZZZ1"/></row>'}),
 }
 
@@ -57,6 +58,14 @@ def test_damaged_files_are_refused_whole(content):
         read_sheets(content, 1)
 
 
+def test_a_sheet_too_large_to_hold_is_checked_and_then_streamed(monkeypatch):
+    monkeypatch.setattr("motortally.sources.xlsx.MAX_HELD_BYTES", 10)
+    (sheet,) = read_sheets(workbook({"Data": [[number] for number in range(5000)]}), 1)
+    assert next(sheet.rows) == (1, ["0"]) and len(list(sheet.rows)) == 4999
+    with pytest.raises(UnreadableWorkbook):
+        read_sheets(DAMAGED["broken late"], 1)
+
+
 def test_no_damaged_byte_raises_anything_else():
     content = workbook({"Data": [["Maker", 1]]}, ("<si><t>a</t></si>",))
     refused = 0
@@ -65,9 +74,11 @@ def test_no_damaged_byte_raises_anything_else():
             damaged = bytearray(content)
             damaged[position] ^= flip
             try:
-                assert read_sheets(bytes(damaged), 1) == [("Data", [(1, ["Maker", "1"])])]
+                (sheet,) = read_sheets(bytes(damaged), 1)
             except UnreadableWorkbook:
                 refused += 1
+            else:
+                assert (sheet.name, list(sheet.rows)) == ("Data", [(1, ["Maker", "1"])])
     assert refused > len(content)
 
 
