@@ -85,7 +85,7 @@ _YEAR = {"type": int, "help": "quarterly view"}
 _ARGUMENTS = {
     "drop_folder": {"help": "a folder of .xlsx files, or a .parquet table of packed files"},
     "table": {"help": "a stored table, a Parquet table or an .xlsx workbook"},
-    "output": {"help": "the folder below which tables are stored"},
+    "output": {"type": lambda path: path.rstrip("/"), "help": "the folder for stored tables"},
     "--signed": {"action": "store_true", "help": "keep the sign of growth"},
     "--no-category": {
         "action": "store_false",

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motortally.functions.file_tags import VEHICLE_TYPES
+from motortally.operators.joins import split_by_match
 from motortally.session import materialize
 
 # Added to every count, so that a line never seen with a type does not rule that type out.
@@ -27,30 +28,22 @@ def classify_files(facts: DataFrame, train_before: datetime.date) -> DataFrame:
     ``confidence`` is the model's probability of ``predicted_type``. A file with only unseen lines
     gets the most common type.
     """
-    is_held_out = F.max(F.to_date("received_at")) >= F.lit(train_before)
-    scored = materialize(
-        facts.groupBy(*_FILE)
-        .agg(is_held_out.alias("held_out"))
-        .where(F.col("held_out") | ~F.col("vehicle_type").isin(*VEHICLE_TYPES))
-    )
-    lines = facts.select(*_FILE, F.xxhash64("manufacturer", "vehicle_category").alias("line"))
-    model = materialize(
-        lines.join(scored, _FILE, "left_anti")
-        .groupBy("line")
-        .agg(*[F.count_if(F.col("vehicle_type") == label).alias(label) for label in VEHICLE_TYPES])
-    )
+    training, scored = _split_lines(facts, train_before)
+    uses = [F.count_if(F.col("vehicle_type") == label).alias(label) for label in VEHICLE_TYPES]
+    model = materialize(training.groupBy("line").agg(*uses))
     vocabulary, *sizes = model.agg(F.count("*"), *map(F.sum, VEHICLE_TYPES)).first()
 
     scores = []
     for label, size in zip(VEHICLE_TYPES, sizes):
         log_size = math.log((size or 0) + SMOOTHING * (vocabulary + 1))
-        evidence = F.sum(F.log(F.col(label) + SMOOTHING) - log_size)
+        evidence = F.sum(F.col("count") * (F.log(F.col(label) + SMOOTHING) - log_size))
         scores.append(log_size + F.zeroifnull(evidence))
     files = (
-        lines.join(scored, _FILE, "left_semi")
+        scored.groupBy(*_FILE, "line")
+        .count()
         .join(model, "line", "left")
         .groupBy(*_FILE)
-        .agg(F.count("*").alias("row_count"), F.array(*scores).alias("scores"))
+        .agg(F.sum("count").alias("row_count"), F.array(*scores).alias("scores"))
     )
     best = F.array_max("scores")
     winner = F.array_position("scores", best).cast("int")
@@ -69,3 +62,22 @@ def held_out_accuracy(predictions: DataFrame) -> DataFrame:
     return predictions.where(F.col("vehicle_type").isin(*VEHICLE_TYPES)).agg(
         F.count("*").alias("held_out_files"), F.avg(right).alias("accuracy")
     )
+
+
+def _split_lines(facts: DataFrame, train_before: datetime.date) -> tuple[DataFrame, DataFrame]:
+    """The lines of the training files and those of all other files.
+
+    A row can tell its own side, unless its file has rows from both before and after the day.
+    Only those few files take a join.
+    """
+    is_early = F.to_date("received_at") < F.lit(train_before)
+    lines = facts.select(
+        *_FILE,
+        F.xxhash64("manufacturer", "vehicle_category").alias("line"),
+        (is_early & F.col("vehicle_type").isin(*VEHICLE_TYPES)).alias("trains"),
+    )
+    sides = lines.groupBy(*_FILE).agg((F.min("trains") < F.max("trains")).alias("mixed"))
+    mixed = materialize(sides.where("mixed").drop("mixed").toDF("mixed_id", "mixed_type"))
+    same_type = F.col("vehicle_type") == F.col("mixed_type")
+    moved, training = split_by_match(lines.where("trains"), mixed, "file_id", "mixed_id", same_type)
+    return training, lines.where("NOT trains").unionByName(moved)

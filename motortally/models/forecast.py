@@ -17,6 +17,7 @@ from motortally.operators.growth import previous_period
 from motortally.operators.joins import join_lookup
 from motortally.operators.rollups import year_rows
 from motortally.schemas import series_key
+from motortally.session import materialize
 
 HORIZON = 6
 # A year teaches the model only if it has this many positive months.
@@ -41,18 +42,17 @@ def forecast_series(
     year = F.col("year")
     # Shift the calendar so that every year ends in the month that the history ends in.
     shifted = facts.withColumn("month_start", F.add_months("month_start", 12 - last_month.month))
-    history = _with_levels(
-        year_rows(shifted)
-        .withColumn("actuals", previous_period("totals", keys, -year))
-        .where(year <= last_month.year)
+    years = year_rows(shifted).withColumn("actuals", previous_period("totals", keys, -year))
+    step = F.col("level") - previous_period("level", keys, year)
+    history = materialize(
+        _with_levels(years.where(year <= last_month.year)).withColumn("step", step)
     )
-    stepped = history.withColumn("step", F.col("level") - previous_period("level", keys, year))
     swings = [F.col("logs")[ahead] - F.col("level") for ahead in range(horizon)]
     drift, *seasons = [
         F.zeroifnull(F.sum(value)) / (F.count(value) + PRIOR_YEARS)
         for value in [F.col("step"), *swings]
     ]
-    makers = stepped.groupBy("manufacturer").agg(
+    makers = history.groupBy("manufacturer").agg(
         drift.alias("drift"), F.array(*seasons).alias("seasons")
     )
 

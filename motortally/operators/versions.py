@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motortally.operators.joins import join_lookup
+from motortally.operators.joins import join_lookup, split_by_match
+from motortally.schemas import series_key
 from motortally.session import materialize
 
 
@@ -47,25 +48,19 @@ def settle_versions(loaded: DataFrame, resent: DataFrame) -> Settlement:
         F.max("loaded_at").alias("loaded_at"),
         F.max("resent_at").alias("resent_at"),
     )
-    resent_wins = F.col("resent_at").eqNullSafe(F.greatest("loaded_at", "resent_at"))
+    latest = F.greatest("loaded_at", "resent_at")
     contested = materialize(
-        files.where("resent_at IS NOT NULL OR first_loaded_at < loaded_at").select(
-            "*",
-            F.greatest("loaded_at", "resent_at").alias("latest_at"),
-            resent_wins.alias("resent_wins"),
+        files.where("resent_at IS NOT NULL OR first_loaded_at < loaded_at").withColumns(
+            {"latest_at": latest, "resent_wins": F.col("resent_at").eqNullSafe(latest)}
         )
     )
-    same_file = F.col("file_id") == F.col("contested_id")
-    is_latest = F.col("received_at") == F.col("latest_at")
-    loses = same_file & (F.col("resent_wins") | ~is_latest)
+    is_latest, resent_wins = F.col("received_at") == F.col("latest_at"), F.col("resent_wins")
+    on = (contested, "file_id", "contested_id")
+    retracted, kept = split_by_match(loaded, *on, resent_wins | ~is_latest)
+    accepted, _ = split_by_match(resent, *on, resent_wins & is_latest)
     losing_files = contested.where("resent_wins OR first_loaded_at < loaded_at")
     years = F.explode(F.sequence(F.year("first_loaded_at"), F.year("loaded_at")))
-    return Settlement(
-        kept=loaded.join(contested, loses, "left_anti"),
-        retracted=loaded.join(contested, loses, "left_semi"),
-        accepted=resent.join(contested, same_file & F.col("resent_wins") & is_latest, "left_semi"),
-        retracted_years=losing_files.select(years.alias("year")),
-    )
+    return Settlement(kept, retracted, accepted, losing_files.select(years.alias("year")))
 
 
 def latest_versions(loaded: DataFrame) -> DataFrame:
@@ -74,29 +69,37 @@ def latest_versions(loaded: DataFrame) -> DataFrame:
 
 
 def version_changes(loaded: DataFrame, earlier: DataFrame, arriving: DataFrame) -> DataFrame:
-    """The rows that start (``sign`` 1) or stop (``sign`` -1) counting when ``arriving`` comes in.
+    """What ``arriving`` adds to series and months: signed ``registrations`` and ``source_rows``.
 
-    ``earlier`` holds the re-sent rows seen so far. Arriving rows of the standing re-sent version
-    complete it, so a version may come in several parts.
+    Both are negative for a version that stops counting. ``earlier`` holds the re-sent rows seen
+    so far. Arriving rows of the standing re-sent version complete it, so a version may come in
+    several parts.
     """
 
     def marked(rows: DataFrame, resent: bool, new: bool) -> DataFrame:
-        version = F.struct("received_at", F.lit(resent).alias("resent"))
-        return rows.withColumns({"version": version, "new": F.lit(new)})
+        return rows.withColumns({"resent": F.lit(resent), "new": F.lit(new)})
 
-    files = arriving.select("file_id").distinct()
+    files = materialize(arriving.select(F.col("file_id").alias("arriving_id")).distinct())
     known = marked(loaded, False, False).unionByName(marked(earlier, True, False))
-    rows = materialize(
-        join_lookup(known, files, "file_id", "left_semi").unionByName(marked(arriving, True, True))
+    concerned, _ = split_by_match(known, files, "file_id", "arriving_id")
+    cell = [*series_key(arriving), "month_start"]
+    sums = materialize(
+        concerned.unionByName(marked(arriving, True, True))
+        .groupBy("file_id", "received_at", "resent", "new", *cell)
+        .agg(F.zeroifnull(F.sum("registrations")).alias("total"), F.count("*").alias("rows"))
     )
-    version, old = F.col("version"), ~F.col("new")
-    versions = rows.select("file_id", "version", "new").distinct()
-    standing = versions.groupBy("file_id").agg(
+    version, old = F.struct("received_at", "resent"), ~F.col("new")
+    standing = sums.groupBy("file_id").agg(
         F.max(F.when(old, version)).alias("before"), F.max(version).alias("after")
     )
     counted, counts = old & version.eqNullSafe(F.col("before")), version == F.col("after")
+    sign = counts.cast("int") - counted.cast("int")
     return (
-        join_lookup(rows, standing, "file_id")
-        .where(counted != counts)
-        .select(*arriving.columns, F.when(counts, 1).otherwise(-1).alias("sign"))
+        join_lookup(sums, standing, "file_id")
+        .where(sign != 0)
+        .select(
+            *cell,
+            (sign * F.col("total")).alias("registrations"),
+            (sign * F.col("rows")).alias("source_rows"),
+        )
     )

@@ -33,7 +33,7 @@ def start_resent_files(
     spark = loaded.sparkSession
     quarters = live_quarterly_table(spark, output)
     if not quarters.exists():
-        standing = latest_versions(loaded).withColumn("sign", F.lit(1))
+        standing = latest_versions(loaded).withColumn("source_rows", F.lit(1))
         quarters.replace(_with_growth(_summed(_by_quarter(standing))))
     deliveries = Table(spark, f"{output}/resent_rows")
     deliveries.create_if_absent(resent.schema)
@@ -60,14 +60,14 @@ def start_resent_files(
     return start_upkeep(resent, quarters, apply_batch, interval)
 
 
-def _by_quarter(signed_facts: DataFrame) -> DataFrame:
+def _by_quarter(counts: DataFrame) -> DataFrame:
     """What each row adds to its quarter. ``source_rows`` tells an emptied quarter from a zero."""
-    return complete_facts(signed_facts).select(
-        *series_key(signed_facts),
+    return complete_facts(counts).select(
+        *series_key(counts),
         F.year("month_start").alias("year"),
         F.quarter("month_start").alias("quarter"),
-        (F.col("sign") * F.coalesce("registrations", F.lit(0))).alias("registrations"),
-        F.col("sign").alias("source_rows"),
+        F.zeroifnull("registrations").alias("registrations"),
+        "source_rows",
     )
 
 

@@ -1,15 +1,25 @@
 """Properties of the plans that decide whether a query still works on a thousand times the data."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from motortally.operators.joins import join_lookup
+from motortally.operators import joins
 from motortally.operators.layouts import clean_sheets
 from motortally.operators.numbering import number_rows
 from motortally.operators.versions import settle_versions
-from motortally.queries import cleaning, dashboard, dashboard_sql, series, sheets, yearly
+from motortally.queries import (
+    cleaning,
+    dashboard,
+    dashboard_sql,
+    late_files,
+    late_files_sql,
+    series,
+    sheets,
+    yearly,
+)
 from motortally.session import materialize
 from motortally.sinks.workbooks import write_workbooks
 from tests.compare import assert_matches_sql, plan_of, rows_of
@@ -94,15 +104,33 @@ def test_selections_match_the_same_rows_through_a_shuffle(spark, odd_dir, config
 
 def test_a_hot_key_is_split_when_joined_to_its_own_totals(skewed, configure):
     configure(SMALL_SKEW_LIMITS)
-    joined = join_lookup(skewed, skewed.groupBy("file_id").count(), "file_id")
+    joined = joins.join_lookup(skewed, skewed.groupBy("file_id").count(), "file_id")
     assert "skew=true" in final_plan(joined)
 
 
-def test_a_hot_file_is_split_when_versions_are_settled(skewed, configure):
+def test_a_hot_file_is_split_when_versions_are_settled(skewed, configure, monkeypatch):
     configure(SMALL_SKEW_LIMITS)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     assert "skew=true" in final_plan(settle_versions(skewed, skewed.where("file_id < 900")).kept)
 
 
+@pytest.mark.parametrize("filter_words", [1, 2**21])
+def test_a_bloom_filter_never_changes_the_result(spark, data_dir, monkeypatch, filter_words):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "MAX_FILTER_WORDS", filter_words)
+    merged = late_files.upsert_resent_files(spark, data_dir)
+    assert_matches_sql(merged, data_dir, late_files_sql.UPSERT_RESENT_FILES)
+
+
+def test_most_rows_bypass_the_shuffle_of_a_selective_join(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    with mock.patch.object(joins, "_split", wraps=joins._split) as split:
+        wanted = spark.range(0, 100_000, 50).toDF("wanted")
+        matching, others = joins.split_by_match(spark.range(100_000), wanted, "id", "wanted")
+    assert (matching.count(), others.count()) == (2000, 98_000)
+    assert split.call_args.args[0].count() < 8000
+
+
 def test_a_long_sheet_is_split_in_both_of_its_joins(spark, skewed, configure):
     configure(SMALL_SKEW_LIMITS)
     files = spark.range(2000).selectExpr("id AS file_id", "array('s no', 'units', 'note') AS names")
