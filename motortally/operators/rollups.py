@@ -29,6 +29,11 @@ def complete_facts(facts: DataFrame) -> DataFrame:
     return require_values(facts, [*series_key(facts), "month_start"])
 
 
+def years_in(rows: DataFrame) -> list[int]:
+    """The distinct values of ``year``, a list that the calendar keeps short."""
+    return sorted(rows.agg(F.collect_set("year")).first()[0])
+
+
 def year_rows(
     facts: DataFrame, keys: Sequence[str] | None = None, measure: str = "registrations"
 ) -> DataFrame:

@@ -55,9 +55,10 @@ def settle_versions(loaded: DataFrame, resent: DataFrame) -> Settlement:
         )
     )
     is_latest, resent_wins = F.col("received_at") == F.col("latest_at"), F.col("resent_wins")
-    on = (contested, "file_id", "contested_id")
-    retracted, kept = split_by_match(loaded, *on, resent_wins | ~is_latest)
-    accepted, _ = split_by_match(resent, *on, resent_wins & is_latest)
+    loses = resent_wins | ~is_latest
+    retracted, kept = split_by_match(loaded, contested, "file_id", "contested_id", loses)
+    wins = (F.col("file_id") == F.col("contested_id")) & resent_wins & is_latest
+    accepted = resent.join(contested, wins, "left_semi")
     losing_files = contested.where("resent_wins OR first_loaded_at < loaded_at")
     years = F.explode(F.sequence(F.year("first_loaded_at"), F.year("loaded_at")))
     return Settlement(kept, retracted, accepted, losing_files.select(years.alias("year")))

@@ -5,13 +5,11 @@ Both jobs rewrite only the years that change, commit in one step, and can be run
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motortally.operators.growth import monthly_growth
-from motortally.operators.rollups import complete_facts, year_rows
+from motortally.operators.growth import monthly_growth, years_to_revise
+from motortally.operators.rollups import complete_facts, year_rows, years_in
 from motortally.operators.versions import settle_versions
 from motortally.schemas import finest_first, series_key
 from motortally.session import materialize
@@ -38,7 +36,7 @@ def read_facts(table: Table) -> DataFrame:
 def upsert_files(table: Table, resent: DataFrame) -> Table:
     """Let each delivered file replace its older version whole, or join the table if it is new."""
     settlement = settle_versions(table.read(), _with_arrival_year(resent))
-    years = years_in(settlement.retracted_years, F.col("year"))
+    years = years_in(settlement.retracted_years)
     rewritten = settlement.kept.where(F.col(_ARRIVAL_YEAR).isin(years))
     return table.replace_partitions(years, rewritten.unionByName(settlement.accepted))
 
@@ -52,7 +50,7 @@ def refresh_growth(table: Table, loaded: DataFrame, resent: DataFrame) -> DataFr
     settlement = settle_versions(loaded, resent)
     moved = complete_facts(settlement.retracted.unionByName(resent))
     touched = materialize(moved.select(*keys, F.year("month_start").alias("year")).distinct())
-    revised, needed = years_to_revise(years_in(touched, F.col("year")))
+    revised, needed = years_to_revise(years_in(touched))
 
     facts = settlement.merged.where(_in_years("month_start", needed))
     recomputed = monthly_growth(year_rows(facts).join(touched, keys, "left_semi"))
@@ -79,17 +77,6 @@ def growth_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return differing.select(*key, kind.alias("change_kind"), "new.*")
 
 
-def years_in(rows: DataFrame, year: Column) -> list[int]:
-    """The distinct years of some rows, a list that the calendar keeps short."""
-    return sorted(rows.agg(F.collect_set(year)).first()[0])
-
-
-def years_to_revise(changed: Iterable[int]) -> tuple[list[int], list[int]]:
-    """The years whose growth depends on the changed years, and the years needed to compute it."""
-    revised = {year + later for year in changed for later in (0, 1)}
-    return sorted(revised), sorted(revised | {year - 1 for year in revised})
-
-
 def _in_years(day: str, years: list[int]) -> Column:
     """Stated as date ranges, which a Parquet scan can use to skip row groups."""
     spans = [f"{day} BETWEEN make_date({y}, 1, 1) AND make_date({y}, 12, 31)" for y in years]

@@ -12,9 +12,9 @@ from motortally.functions.text import named
 from motortally.operators.cleaning import clean_and_pivot, pivot_key
 from motortally.operators.columns import find_roles
 from motortally.operators.reshape import PIVOT_COLUMNS
-from motortally.plans.late_files import years_in
+from motortally.session import materialize
 from motortally.sinks.table import Table
-from motortally.streaming.upkeep import has_batch, start_upkeep
+from motortally.streaming.upkeep import has_batch, revise_series, start_upkeep
 
 
 def live_cleaned_table(spark: SparkSession, output: str) -> Table:
@@ -24,7 +24,7 @@ def live_cleaned_table(spark: SparkSession, output: str) -> Table:
 def start_cleaning(
     combined: DataFrame, output: str, thousands: str | None = None, interval: str | None = None
 ) -> StreamingQuery:
-    """Clean and pivot each batch, and add it to the stored rows of the years it touches."""
+    """Clean and pivot each batch, and add it to the stored rows of the same makers."""
     keys, roles = pivot_key(combined), find_roles(combined)
     needed = combined.select(*map(named, astuple(roles)), *keys[1:], "month")
     sums = [F.sum(name).alias(name) for name in PIVOT_COLUMNS]
@@ -34,9 +34,11 @@ def start_cleaning(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         if has_batch(table, batch_id):
             return
-        years = years_in(batch, F.col("year"))
-        stored = table.read().where(F.col("year").isin(years))
-        merged = stored.unionByName(clean_and_pivot(batch, roles, thousands))
-        table.replace_partitions(years, merged.groupBy(*keys).agg(*sums), batch_id=batch_id)
+        added = materialize(clean_and_pivot(batch, roles, thousands))
+
+        def rebuild(stored: DataFrame) -> DataFrame:
+            return stored.unionByName(added).groupBy(*keys).agg(*sums)
+
+        revise_series(table, added, rebuild, batch_id, compares_years=False)
 
     return start_upkeep(needed, table, apply_batch, interval)

@@ -8,10 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from motortally.operators.growth import monthly_growth
 from motortally.operators.rollups import year_rows
-from motortally.plans.late_files import years_in, years_to_revise
 from motortally.schemas import series_key
 from motortally.sinks.table import Table
-from motortally.streaming.upkeep import has_batch, start_upkeep
+from motortally.streaming.upkeep import has_batch, revise_series, start_upkeep
 
 
 def live_growth_table(spark: SparkSession, output: str) -> Table:
@@ -31,13 +30,10 @@ def start_monthly_growth(
     table.create_if_absent(monthly_growth(year_rows(counts)).schema)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        if has_batch(table, batch_id):
-            return
-        revised, needed = years_to_revise(years_in(batch, F.year("month_start")))
-        stored = table.read().where(F.col("year").isin(needed)).select(columns)
-        growth = monthly_growth(year_rows(stored.unionByName(batch)))
-        table.replace_partitions(
-            revised, growth.where(F.col("year").isin(revised)), batch_id=batch_id
-        )
+        def rebuild(stored: DataFrame) -> DataFrame:
+            return monthly_growth(year_rows(stored.select(columns).unionByName(batch)))
+
+        if not has_batch(table, batch_id):
+            revise_series(table, batch.withColumn("year", F.year("month_start")), rebuild, batch_id)
 
     return start_upkeep(counts.select(columns), table, apply_batch, interval)

@@ -11,11 +11,10 @@ from motortally.functions.periods import quarter_label
 from motortally.operators.growth import previous_period
 from motortally.operators.rollups import complete_facts
 from motortally.operators.versions import latest_versions, version_changes
-from motortally.plans.late_files import years_in, years_to_revise
 from motortally.schemas import series_key
 from motortally.session import materialize
 from motortally.sinks.table import Table
-from motortally.streaming.upkeep import has_batch, start_upkeep
+from motortally.streaming.upkeep import has_batch, revise_series, start_upkeep
 
 
 def live_quarterly_table(spark: SparkSession, output: str) -> Table:
@@ -43,12 +42,12 @@ def start_resent_files(
         nearby = F.col("file_id").between(*batch.agg(F.min("file_id"), F.max("file_id")).first())
         moved = version_changes(loaded.where(nearby), deliveries.read().where(nearby), batch)
         changes = materialize(_summed(_by_quarter(moved)))
-        revised, needed = years_to_revise(years_in(changes, F.col("year")))
-        stored = quarters.read().where(F.col("year").isin(needed)).select(changes.columns)
-        growth = _with_growth(_summed(stored.unionByName(changes)).where("source_rows > 0"))
-        quarters.replace_partitions(
-            revised, growth.where(F.col("year").isin(revised)), batch_id=batch_id
-        )
+
+        def rebuild(stored: DataFrame) -> DataFrame:
+            totals = _summed(stored.select(changes.columns).unionByName(changes))
+            return _with_growth(totals.where("source_rows > 0"))
+
+        revise_series(quarters, changes, rebuild, batch_id)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         # The quarters go first: they are worked out from the deliveries before this batch.
