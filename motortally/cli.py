@@ -17,7 +17,7 @@ from motortally.plans.dashboard import answer_selection
 from motortally.plans.growth import growth_reports, growth_table, run_growth
 from motortally.plans.publish import publish_growth, published_folder
 from motortally.plans.reporting import log
-from motortally.plans.returns import run_monthly_returns, run_yearly_returns
+from motortally.plans.returns import Rules, run_monthly_returns, run_yearly_returns
 from motortally.session import build_session, materialize
 from motortally.sinks.table import Table
 from motortally.sources.drop_folder import WORKBOOK_SUFFIX, read_drop_folder, stream_drop_folder
@@ -25,6 +25,16 @@ from motortally.sources.growth_workbooks import MONTHLY_SHEET, QUARTERLY_SHEET
 from motortally.streaming.workbooks import start_workbook_ingest
 
 
+def monthly(spark: SparkSession, drop_folder: str, output: str, **rules) -> None:
+    """Compute both growth tables from returns with one count column and a month in their name."""
+    run_monthly_returns(spark, drop_folder, output, Rules(**rules))
+
+
+def yearly(spark: SparkSession, drop_folder: str, output: str, **rules) -> None:
+    """Compute both growth tables from returns with a column per month."""
+    run_yearly_returns(spark, drop_folder, output, Rules(**rules))
+
+
 def audit(spark: SparkSession, drop_folder: str, output: str) -> None:
     """Check which files would load, which are broken and which would count twice."""
     files = read_drop_folder(spark, drop_folder, all_files=True)
@@ -46,10 +56,10 @@ def clean(
     run_quarantine(combined, output, count_column, thousands)
 
 
-def growth(spark: SparkSession, table: str, output: str, signed: bool) -> None:
+def growth(spark: SparkSession, table: str, output: str, **options) -> None:
     """Compute both growth tables from a table with month columns."""
     wide = _read_table(spark, table)
-    growth_reports(wide, run_growth(wide, output, signed=signed).tables[MONTHLY])
+    growth_reports(wide, run_growth(wide, output, **options).tables[MONTHLY])
 
 
 def publish(spark: SparkSession, output: str) -> None:
@@ -106,12 +116,12 @@ _ARGUMENTS = {
 }
 _FILTERS = "--view --vehicle-types --manufacturers --start-date --end-date --start-year --end-year"
 _JOBS = {
-    "monthly": (run_monthly_returns, "drop_folder output --signed --no-category --thousands"),
-    "yearly": (run_yearly_returns, "drop_folder output --signed --no-category"),
+    "monthly": (monthly, "drop_folder output --signed --no-category --thousands"),
+    "yearly": (yearly, "drop_folder output --signed --no-category --thousands"),
     "audit": (audit, "drop_folder output"),
     "combine": (combine, "drop_folder output"),
     "clean": (clean, "table output --count-column --thousands"),
-    "growth": (growth, "table output --signed"),
+    "growth": (growth, "table output --signed --thousands"),
     "publish": (publish, "output"),
     "dashboard": (dashboard, f"output {_FILTERS} --rows"),
     "watch": (watch, "drop_folder output --interval"),

@@ -23,11 +23,13 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.getFileStatus(self._path).isFile()
 
-    def names(self) -> list[str]:
-        """Sorted names of a folder's entries; none if the folder does not exist."""
+    def names(self, pattern: str = "*") -> list[str]:
+        """Sorted names of the folder's entries that match a glob; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+        matching = getattr(self._spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        entries = self._fs.listStatus(self._path, matching)
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)

@@ -54,14 +54,14 @@ def finite_or_null(value: Column) -> Column:
     return F.when(F.abs(value) < math.inf, value)
 
 
-def numeric_column(table: DataFrame, name: str) -> Column:
+def numeric_column(table: DataFrame, name: str, thousands: str | None = None) -> Column:
     """A column of any type as numbers: integers stay whole, the rest is finite or null."""
     data_type = table.schema[name].dataType
     if isinstance(data_type, IntegralType):
         return named(name).cast("bigint")
     if isinstance(data_type, NumericType):
         return finite_or_null(named(name).cast("double"))
-    return parse_number(named(name))
+    return parse_number(named(name), thousands)
 
 
 def hundredths(value: Column) -> Column:

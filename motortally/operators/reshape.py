@@ -79,7 +79,7 @@ def with_all_months(pivoted: DataFrame) -> DataFrame:
     return pivoted.withColumns({name: F.lit(0).cast("bigint") for name in absent})
 
 
-def unpivot_months(wide: DataFrame) -> DataFrame:
+def unpivot_months(wide: DataFrame, thousands: str | None = None) -> DataFrame:
     """One row per month column and input row that has a year, with calendar columns.
 
     ``registrations`` is 0 where the cell holds no number; fractions and negatives stay.
@@ -96,6 +96,6 @@ def unpivot_months(wide: DataFrame) -> DataFrame:
     )
     parsed = {
         "month": F.lit(list(columns))[F.col("month")],
-        "registrations": F.coalesce(numeric_column(long, "registrations"), F.lit(0)),
+        "registrations": F.coalesce(numeric_column(long, "registrations", thousands), F.lit(0)),
     }
     return with_calendar_columns(long.withColumns(parsed))

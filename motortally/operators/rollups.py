@@ -49,14 +49,16 @@ def year_rows(
     return dated.groupBy(*keys, "year").agg(F.expr(f"array({sums})").alias("totals"))
 
 
-def year_rows_of_wide(wide: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+def year_rows_of_wide(
+    wide: DataFrame, keys: Sequence[str] | None = None, thousands: str | None = None
+) -> DataFrame:
     """Year rows of a table with month columns. A cell without a number counts as 0.
 
     Null keys drop a row, and a month for which the table has no column stays absent.
     """
     zero = F.lit(0)
     sums = {
-        month: F.coalesce(F.sum(numeric_column(wide, name)), zero)
+        month: F.coalesce(F.sum(numeric_column(wide, name, thousands)), zero)
         for month, name in month_columns(wide).items()
     }
     return _per_series_and_year(wide, keys, _by_month(sums).alias("totals"))

@@ -42,16 +42,18 @@ def run_growth(
     output: str,
     views: Sequence[str] = VIEWS,
     signed: bool = False,
+    thousands: str | None = None,
     run_id: str | None = None,
 ) -> GrowthRun:
     """Store ``monthly_growth`` and ``quarterly_growth``, or just those of ``views``.
 
     ``wide`` needs a maker, ``vehicle_type``, ``year`` and some of ``JAN``…``DEC`` or
     ``month_1``…``month_12``. ``vehicle_category`` is part of the series if it is there.
+    ``thousands`` names a digit separator to accept.
     """
     wide = standard_wide(wide)
     spark, keys = wide.sparkSession, series_key(wide)
-    years = year_rows_of_wide(wide)
+    years = year_rows_of_wide(wide, thousands=thousands)
     if len(views) > 1:
         years = materialize(years)
     recipes = {

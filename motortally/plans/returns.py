@@ -1,8 +1,6 @@
 """End to end: from a drop folder of monthly or yearly returns to both growth tables.
 
 A run reads the whole folder and replaces every table, so running again picks up late files.
-Rows without a ``vehicle_category`` are dropped; pass ``by_category=False`` for returns that have
-none, or to add all categories up.
 """
 
 from __future__ import annotations
@@ -36,6 +34,20 @@ from motortally.sources.drop_folder import read_drop_folder
 from motortally.sources.workbooks import sheet_headers, sheet_rows
 
 
+@dataclass(frozen=True)
+class Rules:
+    """How a run reads counts and states growth.
+
+    ``signed`` keeps the sign of growth, and ``thousands`` names a digit separator to accept. With
+    ``by_category``, rows without a ``vehicle_category`` are dropped; turn it off for returns that
+    have none, or to add all categories up.
+    """
+
+    signed: bool = False
+    by_category: bool = True
+    thousands: str | None = None
+
+
 @dataclass(frozen=True)
 class ReturnsRun:
     """The stored growth tables by view, the size of every stage, and any further reports."""
@@ -46,52 +58,37 @@ class ReturnsRun:
 
 
 def run_monthly_returns(
-    spark: SparkSession,
-    drop_folder: str,
-    output: str,
-    signed: bool = False,
-    by_category: bool = True,
-    thousands: str | None = None,
+    spark: SparkSession, drop_folder: str, output: str, rules: Rules = Rules()
 ) -> ReturnsRun:
     """Process the returns that have one count column and their month in the file name.
 
     Stores ``unreadable_files``, ``combined``, ``unusable_files`` (those without a maker or a
     count column), ``cleaned``, ``monthly_growth`` and ``quarterly_growth`` under ``output``.
     """
-    grow = partial(_monthly, signed=signed, by_category=by_category, thousands=thousands)
-    return _run(spark, drop_folder, output, grow)
+    return _run(read_drop_folder(spark, drop_folder), output, partial(_monthly, rules=rules))
 
 
 def run_yearly_returns(
-    spark: SparkSession,
-    drop_folder: str,
-    output: str,
-    signed: bool = False,
-    by_category: bool = True,
+    spark: SparkSession, drop_folder: str, output: str, rules: Rules = Rules()
 ) -> ReturnsRun:
     """Process the returns that have a column per month.
 
     Stores ``unreadable_files``, ``combined``, ``cleaned`` (the rows with a maker and a proper
     serial), ``monthly_growth`` and ``quarterly_growth`` under ``output``.
     """
-    grow = partial(_yearly, signed=signed, by_category=by_category)
-    return _run(spark, drop_folder, output, grow)
+    return _run(read_drop_folder(spark, drop_folder), output, partial(_yearly, rules=rules))
 
 
-def _run(
-    spark: SparkSession, drop_folder: str, output: str, grow: Callable[[Unpacked, str], ReturnsRun]
-) -> ReturnsRun:
+def _run(files: DataFrame, output: str, grow: Callable[[Unpacked, str], ReturnsRun]) -> ReturnsRun:
     # Cleaning needs each file's order of columns, which the combined table does not keep. Both
     # therefore start from the unpacked sheets, and can run side by side.
-    unpacked = unpack_workbooks(read_drop_folder(spark, drop_folder), output, required=True)
+    unpacked = unpack_workbooks(files, output, required=True)
     steps = [partial(step, unpacked, output) for step in (combine_unpacked, grow)]
-    combined, grown = run_together(spark, steps)
+    combined, grown = run_together(files.sparkSession, steps)
     return replace(grown, counts={**combined.counts, **grown.counts})
 
 
-def _monthly(
-    unpacked: Unpacked, output: str, signed: bool, by_category: bool, thousands: str | None
-) -> ReturnsRun:
+def _monthly(unpacked: Unpacked, output: str, rules: Rules) -> ReturnsRun:
     files, rows = _sheets(unpacked, yearly=False)
     lacks = F.concat_ws(
         " and ",
@@ -99,29 +96,30 @@ def _monthly(
         F.when(F.col("count_col").isNull(), "count"),
     )
     layouts = materialize(with_count_column(header_layouts(files), rows).withColumn("lacks", lacks))
-    typed_in = materialize(monthly_return_rows(layouts.where("lacks = ''"), rows, by_category))
+    usable = layouts.where("lacks = ''")
+    typed_in = materialize(monthly_return_rows(usable, rows, rules.by_category))
 
     def account() -> dict[str, int]:
         unusable = layouts.where("lacks != ''").select(F.col("file_id").alias("file_path"), "lacks")
         Table(files.sparkSession, f"{output}/unusable_files").replace(unusable)
-        stages = stage_counts(typed_in, find_roles(typed_in), thousands).first()
+        stages = stage_counts(typed_in, find_roles(typed_in), rules.thousands).first()
         dropped = stages.loaded_rows - stages.after_keys
         return report("cleaning", {**stages.asDict(), "dropped_rows": dropped})
 
     def grow() -> GrowthRun:
-        cleaned = run_cleaning(typed_in, output, thousands=thousands).table.read()
-        return run_growth(with_all_months(cleaned), output, signed=signed)
+        cleaned = run_cleaning(typed_in, output, thousands=rules.thousands).table.read()
+        return run_growth(with_all_months(cleaned), output, signed=rules.signed)
 
     stages, growth = run_together(files.sparkSession, [account, grow])
     return ReturnsRun(growth.tables, {**stages, **growth.counts})
 
 
-def _yearly(unpacked: Unpacked, output: str, signed: bool, by_category: bool) -> ReturnsRun:
+def _yearly(unpacked: Unpacked, output: str, rules: Rules) -> ReturnsRun:
     files, rows = _sheets(unpacked, yearly=True)
     roles = ColumnRoles(serial="s_no", maker="manufacturer", count=None)
-    kept = clean_rows(yearly_return_rows(header_layouts(files), rows, by_category), roles)
+    kept = clean_rows(yearly_return_rows(header_layouts(files), rows, rules.by_category), roles)
     wide = Table(files.sparkSession, f"{output}/{CLEANED}").replace(kept).read()
-    growth = run_growth(wide, output, signed=signed)
+    growth = run_growth(wide, output, signed=rules.signed, thousands=rules.thousands)
     return ReturnsRun(growth.tables, growth.counts, growth_reports(wide, growth.tables[MONTHLY]))
 
 

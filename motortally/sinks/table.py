@@ -48,7 +48,7 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, which may go once no job is running."""
-        writes = [n for n in Location(self.spark, self.path).names() if n.startswith(_WRITE_PREFIX)]
+        writes = Location(self.spark, self.path).names(f"{_WRITE_PREFIX}*")
         latest = self._latest()
         found = {name for write in writes for name in self._written(write, latest["partition_by"])}
         return [f"{self.path}/{folder}" for folder in sorted(found - set(latest["folders"]))]
@@ -105,8 +105,8 @@ class Table:
     def _written(self, write: str, partition_by: str | None) -> list[str]:
         if not partition_by:
             return [write]
-        names = Location(self.spark, f"{self.path}/{write}").names()
-        return [f"{write}/{name}" for name in names if name.startswith(f"{partition_by}=")]
+        names = Location(self.spark, f"{self.path}/{write}").names(f"{partition_by}=*")
+        return [f"{write}/{name}" for name in names]
 
     def _commit(self, version: int, schema: StructType, folders: list[str], notes: dict) -> None:
         commit = {

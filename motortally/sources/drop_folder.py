@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import warnings
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +52,8 @@ def _load(spark: SparkSession, reader, folder: str, name_pattern: str) -> DataFr
     root = Location(spark, folder)
     if not root.exists():
         raise FileNotFoundError(f"the folder {folder} does not exist")
+    if hidden := root.names(f"_*{WORKBOOK_SUFFIX}"):
+        warnings.warn(f"rename these workbooks, which Spark takes for hidden files: {hidden}")
     base = root.qualified().rstrip("/")
     prefix = (posixpath.dirname(base) if root.is_file() else base) + "/"
     # Recursive lookup also stops Spark from taking a subfolder named "a=b" for a partition.

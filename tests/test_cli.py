@@ -1,3 +1,5 @@
+import pytest
+
 from motortally.cli import main
 from motortally.plans.publish import load_published
 from motortally.sinks.table import Table
@@ -38,3 +40,14 @@ def test_a_stage_can_start_from_a_workbook(spark, tmp_path, output):
     assert rows_of(Table(spark, f"{output}/cleaned").read()) == [("A", 2023, "2W", 11, 1)]
     quarantine = Table(spark, f"{output}/quarantine").read()
     assert rows_of(quarantine, "month", "reason") == [("13", "null_key")]
+
+
+@pytest.mark.parametrize(("job", "column"), [("monthly", "Total Reg"), ("yearly", "JAN")])
+def test_whole_runs_take_their_rules_from_flags(spark, tmp_path, job, column):
+    for year, count in ((2022, "2,000"), (2023, "1,500")):
+        sheet = [["Maker", column], ["A", count]]
+        (tmp_path / f"2W_{year}_Jan.xlsx").write_bytes(workbook({"Data": sheet}))
+    output = str(tmp_path / "out")
+    main([job, str(tmp_path), output, "--signed", "--no-category", "--thousands", ","])
+    january = Table(spark, f"{output}/monthly_growth").read().where("month = 1")
+    assert rows_of(january, "registrations", "yoy_growth_pct") == [(1500, -25.0), (2000, None)]

@@ -60,8 +60,10 @@ def test_reports(spark, run):
         (QUARTERLY, ["vehicle_type", "vehicle_category", "manufacturer", "year", "quarter"]),
     ],
 )
-def test_stored_files_hold_the_rows_in_order(spark, odd_dir, output, configure, view, order):
+@pytest.mark.parametrize("writers", ["0", "16"])
+def test_stored_files_are_in_order(spark, odd_dir, output, configure, view, order, writers):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({"spark.sql.maxConcurrentOutputFileWriters": writers})
     run_growth(spark.read.parquet(f"{odd_dir}/maker_years.parquet"), output, [view])
     stored = spark.read.parquet(f"{output}/{view.lower()}_growth")
     placed = rows_of(stored, "_metadata.file_path", "_metadata.row_index", *order)

@@ -5,7 +5,7 @@ import pytest
 from motortally.operators import stacking
 from motortally.operators.selections import MONTHLY, QUARTERLY
 from motortally.plans.combine import NoInputFiles, run_combine
-from motortally.plans.returns import run_monthly_returns, run_yearly_returns
+from motortally.plans.returns import Rules, run_monthly_returns, run_yearly_returns
 from motortally.queries import workbooks
 from motortally.sinks.table import Table
 from motortally.sources.drop_folder import read_drop_folder
@@ -136,7 +136,7 @@ def test_returns_without_categories_can_be_processed_too(spark, drop, output):
     for year, count in ((2022, 100), (2023, 150)):
         sheet = [["S No", "Maker", "JAN"], [1, " A ", count]]
         (drop / f"4W_{year}.xlsx").write_bytes(workbook({"Data": sheet}))
-    run = run_yearly_returns(spark, str(drop), output, by_category=False)
+    run = run_yearly_returns(spark, str(drop), output, Rules(by_category=False))
     assert "vehicle_category" not in run.tables[MONTHLY].columns
     assert run.reports["top_makers"] == [
         {"manufacturer": "A", "place": 1, "yoy_mean": 50.0, "registrations": 150.0}

@@ -103,6 +103,12 @@ def test_a_real_folder_keeps_its_file_names(spark, tmp_path):
     assert rows_of(audit, "file_path", "status") == expected
 
 
+def test_a_workbook_that_spark_would_skip_draws_a_warning(spark, tmp_path):
+    (tmp_path / "_2W_2023.xlsx").write_bytes(workbook({"Data": []}))
+    with pytest.warns(UserWarning, match="_2W_2023.xlsx"):
+        read_drop_folder(spark, str(tmp_path))
+
+
 def test_a_folder_that_is_not_there_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nowhere"):
         read_drop_folder(spark, str(tmp_path / "nowhere"))
