@@ -12,7 +12,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from motortally.operators.rollups import complete_facts
+from motortally.operators.joins import split_by_match
+from motortally.operators.rollups import complete_facts, monthly_sums
 from motortally.schemas import finest_first, series_key
 from motortally.session import materialize
 
@@ -23,8 +24,10 @@ MIN_SCORE = 4.0
 MIN_HISTORY = 6
 # A month's movement is shrunk as if this many more offices had reported no change.
 PRIOR_OFFICES = 5
+# Fewer counts in a year would mostly echo the count under test, so they give no movement.
+MIN_POOLED_COUNTS = 36
 
-_MAKER_MONTH = ["manufacturer", "month_start"]
+_MAKER_YEAR = ["manufacturer", "year"]
 
 
 def flag_mistyped_counts(
@@ -37,16 +40,17 @@ def flag_mistyped_counts(
     """
     keys = finest_first(series_key(facts))
     office_series = ["office_id", *keys]
-    counts = complete_facts(facts).where("registrations > 0")
+    calendar = {"year": F.year("month_start"), "month": F.month("month_start")}
+    counts = complete_facts(facts).where("registrations > 0").withColumns(calendar)
     movements = materialize(_movements(counts, keys))
-    adjusted = F.log("registrations") - F.col("movement")
+    adjusted = F.log("registrations") - F.zeroifnull(F.expr("movements[month - 1]"))
 
     def is_suspect(value: Column) -> Column:
         gap, score = _gap_and_score(value)
         return (F.abs(gap) >= math.log(min_ratio)) & (F.abs(score) >= min_score)
 
     habits = materialize(
-        counts.join(movements, _MAKER_MONTH)
+        counts.join(movements, _MAKER_YEAR, "left")
         .groupBy(*office_series)
         .agg(
             (F.count("*") - 1).alias("other_counts"),
@@ -58,10 +62,14 @@ def flag_mistyped_counts(
         .where(F.col("other_counts") >= MIN_HISTORY)
         .where(is_suspect(F.col("lowest")) | is_suspect(F.col("highest")))
     )
+    habit = F.xxhash64(*office_series)
+    suspects, _ = split_by_match(
+        counts.withColumn("habit", habit), habits.select(habit.alias("odd")), "habit", "odd"
+    )
     gap, score = _gap_and_score(adjusted)
     return (
-        counts.join(habits, office_series)
-        .join(movements, _MAKER_MONTH)
+        suspects.join(habits, office_series)
+        .join(movements, _MAKER_YEAR, "left")
         .where(is_suspect(adjusted))
         .select(
             "file_id",
@@ -78,16 +86,31 @@ def flag_mistyped_counts(
 
 
 def _movements(counts: DataFrame, keys: list[str]) -> DataFrame:
-    """Per manufacturer and month, how far the log counts lie above the means of their series."""
-    months = counts.groupBy(*keys, "month_start").agg(
-        F.sum(F.log("registrations")).alias("logs"), F.count("*").alias("reports")
+    """Per manufacturer and year, how far each month's log counts lie above their series' means.
+
+    Only widely reported manufacturers get a row, which keeps the table far smaller than the facts.
+    """
+
+    def whole_year(by_month: str) -> Column:
+        return F.expr(" + ".join(f"coalesce({by_month}[{slot}], 0)" for slot in range(12)))
+
+    years = (
+        counts.withColumn("log", F.log("registrations"))
+        .groupBy(*keys, "year")
+        .agg(monthly_sums("log").alias("logs"), monthly_sums("1").alias("reports"))
     )
     series = Window.partitionBy(*keys)
-    mean = F.sum("logs").over(series) / F.sum("reports").over(series)
+    mean = F.sum(whole_year("logs")).over(series) / F.sum(whole_year("reports")).over(series)
+    movements = ", ".join(
+        f"sum(logs[{slot}] - reports[{slot}] * mean) / (sum(reports[{slot}]) + {PRIOR_OFFICES})"
+        for slot in range(12)
+    )
     return (
-        months.withColumn("excess", F.col("logs") - F.col("reports") * mean)
-        .groupBy(*_MAKER_MONTH)
-        .agg((F.sum("excess") / (F.sum("reports") + PRIOR_OFFICES)).alias("movement"))
+        years.withColumn("mean", mean)
+        .groupBy(*_MAKER_YEAR)
+        .agg(F.expr(f"array({movements}) AS movements"), F.sum(whole_year("reports")).alias("pool"))
+        .where(F.col("pool") >= MIN_POOLED_COUNTS)
+        .drop("pool")
     )
 
 

@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motortally.functions.periods import month_at, month_index
+from motortally.functions.periods import month_at
 from motortally.operators.joins import join_lookup
-from motortally.operators.rollups import month_rows, year_rows
-from motortally.schemas import series_key
+from motortally.operators.rollups import year_rows
+from motortally.schemas import finest_first, series_key
 from motortally.session import materialize
 
 SWEEPS = 10
@@ -66,23 +66,31 @@ def estimate_unreported_months(
 def _series_rows(facts: DataFrame) -> DataFrame:
     """Per series with known months: those, their totals and sum, and the absent ones among them."""
     keys = series_key(facts)
-    month, total = month_index(F.col("month_start")).alias("month"), F.col("registrations")
-    known_cell = F.when(total > 0, F.struct(month, total))
-    span = F.sequence(F.array_min("cells.month"), F.array_max("cells.month"))
+
+    def months_where(test: str) -> str:
+        return f"filter(sequence(year * 12, year * 12 + 11), (month, slot) -> totals[slot] {test})"
+
+    lists = {
+        "known": months_where("> 0"),
+        "present": months_where("IS NOT NULL"),
+        "totals": "filter(totals, total -> total > 0)",
+    }
+    year = F.struct("year", *[F.expr(value).alias(name) for name, value in lists.items()])
+    span = F.sequence(F.array_min("known"), F.array_max("known"))
     return (
-        month_rows(year_rows(facts).repartition(*keys))
-        .groupBy(*keys)
+        year_rows(facts)
+        .groupBy(*finest_first(keys))
         .agg(
-            F.sort_array(F.collect_list(known_cell)).alias("cells"),
-            F.collect_list(month).alias("present"),
-            F.sum(F.when(total > 0, total)).alias("volume"),
+            F.sort_array(F.collect_list(year)).alias("years"),
+            F.max(F.array_max("totals")).alias("highest"),
         )
-        .where("volume > 0")
+        .where("highest > 0")
+        .select(*keys, *[F.flatten(f"years.{name}").alias(name) for name in lists])
         .select(
             *keys,
-            "volume",
-            F.col("cells.month").alias("known"),
-            F.col("cells.registrations").alias("totals"),
+            F.aggregate("totals", F.lit(0.0), lambda a, b: a + b).alias("volume"),
+            "known",
+            "totals",
             F.array_except(span, "present").alias("absent"),
         )
     )

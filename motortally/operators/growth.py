@@ -12,8 +12,10 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from motortally.functions.evaluation import computed_once
 from motortally.functions.numbers import growth_pct
 from motortally.functions.periods import month_index
+from motortally.operators.reshape import with_calendar_columns
 from motortally.operators.rollups import (
     month_rows,
     quarter_rows,
@@ -48,21 +50,22 @@ def monthly_growth(
 
     Growth is the size of the change unless ``signed``. Further columns of ``years`` are kept.
     """
-    compared = _with_quarters_before(years, keys).withColumn("quarters", quarter_totals("totals"))
-    last_year = F.expr("totals_last_year[month - 1]")
-    yoy = {
-        "registrations_last_year": last_year,
-        "yoy_growth_pct": growth_pct(F.col("registrations"), last_year, signed),
-    }
-    months = month_rows(compared).withColumns({**yoy, **_qoq(signed)})
-    return months.select(*_kept_columns(years), *MONTHLY_COLUMNS)
+    return compare_months(with_last_year(years, keys or series_key(years)), signed)
+
+
+def compare_months(years: DataFrame, signed: bool = False) -> DataFrame:
+    """``monthly_growth`` of year rows that already have ``totals_last_year``; takes no shuffle."""
+    months = month_rows(years.withColumns(_quarter_sums()))
+    compared = months.withColumns({**_yoy(signed), **_qoq(signed)})
+    return compared.select(*_kept_columns(years), *MONTHLY_COLUMNS)
 
 
 def quarterly_growth(
     years: DataFrame, keys: Sequence[str] | None = None, signed: bool = False
 ) -> DataFrame:
     """One row per series and quarter present, with its QoQ. Partial quarters count as they are."""
-    quarters = quarter_rows(_with_quarters_before(years, keys)).withColumns(_qoq(signed))
+    compared = with_last_year(years, keys or series_key(years)).withColumns(_quarter_sums())
+    quarters = quarter_rows(compared).withColumns(_qoq(signed))
     return quarters.select(*_kept_columns(years), *QUARTERLY_COLUMNS)
 
 
@@ -72,6 +75,52 @@ def years_to_revise(changed: Iterable[int]) -> tuple[list[int], list[int]]:
     return sorted(revised), sorted(revised | {year - 1 for year in revised})
 
 
+def beside_old_totals(years: DataFrame, old_years: DataFrame, replaced: Sequence[int]) -> DataFrame:
+    """Year rows before and after ``years`` take the place of the ``replaced`` calendar years.
+
+    Each edition has its totals and last year's; the older one's names begin with ``old_``.
+    ``revised`` marks the rows in which the two differ.
+    """
+    keys = series_key(years)
+    carried = F.when(~F.col("year").isin(list(replaced)), F.col("totals"))
+    old_years = old_years.withColumns({"old_totals": F.col("totals"), "totals": carried})
+    editions = ("totals", "old_totals")
+    last_years = {f"{n}_last_year": previous_period(n, keys, F.col("year")) for n in editions}
+    same = F.expr("totals <=> old_totals AND totals_last_year <=> old_totals_last_year")
+    return (
+        years.unionByName(old_years, allowMissingColumns=True)
+        .repartition(*keys)
+        .groupBy(*finest_first(keys), "year")
+        .agg(*[F.first(name, ignorenulls=True).alias(name) for name in editions])
+        .withColumns(last_years)
+        .withColumn("revised", ~same)
+    )
+
+
+def growth_changes(editions: DataFrame) -> DataFrame:
+    """From ``beside_old_totals``, the months added, removed or changed, with their new figures."""
+
+    def figures(edition: str) -> Column:
+        total = F.expr(f"{edition}totals[month - 1]")
+        growth = {**_yoy(False, edition), **_qoq(False, edition)}
+        rates = [growth[name].alias(name) for name in ("yoy_growth_pct", "qoq_growth_pct")]
+        return F.when(total.isNotNull(), F.struct(total.alias("registrations"), *rates))
+
+    months = with_calendar_columns(
+        editions.where("revised")
+        .withColumns({**_quarter_sums(), **_quarter_sums("old_")})
+        .withColumn("month", F.expr("explode(sequence(1, 12))"))
+    )
+    key = [*series_key(editions), "month_start"]
+    old, new = F.col("old"), F.col("new")
+    kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
+    return (
+        months.select(*key, computed_once(old=figures("old_"), new=figures("")))
+        .where(~old.eqNullSafe(new))
+        .select(*key, kind.alias("change_kind"), "new.*")
+    )
+
+
 def growth_of_reported_months(wide: DataFrame) -> DataFrame:
     """YoY that skips blank months, which as zeros would show a false fall of 100%."""
     return monthly_growth(year_rows_of_reported_cells(wide)).select(
@@ -123,18 +172,29 @@ def series_gaps(facts: DataFrame, keys: Sequence[str] | None = None) -> DataFram
     )
 
 
-def _with_quarters_before(years: DataFrame, keys: Sequence[str] | None) -> DataFrame:
-    compared = with_last_year(years, keys or series_key(years))
-    return compared.withColumn("last_fourth_quarter", quarter_totals("totals_last_year")[3])
+def _quarter_sums(edition: str = "") -> dict[str, Column]:
+    return {
+        f"{edition}quarters": quarter_totals(f"{edition}totals"),
+        f"{edition}last_fourth_quarter": quarter_totals(f"{edition}totals_last_year")[3],
+    }
+
+
+def _yoy(signed: bool, edition: str = "") -> dict[str, Column]:
+    earlier = F.expr(f"{edition}totals_last_year[month - 1]")
+    return {
+        "registrations_last_year": earlier,
+        "yoy_growth_pct": growth_pct(F.expr(f"{edition}totals[month - 1]"), earlier, signed),
+    }
 
 
-def _qoq(signed: bool) -> dict[str, Column]:
-    earlier = F.expr("if(quarter = 1, last_fourth_quarter, get(quarters, quarter - 2))")
+def _qoq(signed: bool, edition: str = "") -> dict[str, Column]:
+    quarters = f"{edition}quarters"
+    earlier = F.expr(f"if(quarter = 1, {edition}last_fourth_quarter, get({quarters}, quarter - 2))")
     return {
         "registrations_last_quarter": earlier,
-        "qoq_growth_pct": growth_pct(F.expr("quarters[quarter - 1]"), earlier, signed),
+        "qoq_growth_pct": growth_pct(F.expr(f"{quarters}[quarter - 1]"), earlier, signed),
     }
 
 
 def _kept_columns(years: DataFrame) -> list[str]:
-    return [name for name in years.columns if name not in ("year", "totals")]
+    return [name for name in years.columns if name not in ("year", "totals", "totals_last_year")]

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 500_000
 # The largest Bloom filter, in 64-bit words: enough for about 16 million keys.
 MAX_FILTER_WORDS = 2**21
+# Up to this many keys are handed to a Parquet scan one by one; of more, only their range.
+MAX_LISTED_KEYS = 500
 
 
 def join_lookup(
@@ -32,16 +34,24 @@ def split_by_match(
 ) -> tuple[DataFrame, DataFrame]:
     """The rows that match a row of the narrow ``table`` on key and ``condition``, and the rest.
 
-    Meant for a table that concerns few of the rows. It is counted, and broadcast if it is small.
-    Otherwise a Bloom filter of bounded size is broadcast in its place, and only the rows that pass
-    the filter are shuffled for the exact join.
+    Meant for a table of integer keys that concerns few of the rows. It is counted, and broadcast
+    if it is small. Otherwise a Bloom filter of bounded size is broadcast in its place, and only
+    the rows that pass the filter are shuffled for the exact join. Either way, the scan for the
+    matching rows skips row groups that cannot hold one of the keys.
     """
     matches = F.col(key) == F.col(table_key)
     if condition is not None:
         matches &= condition
-    size = table.count()
+    size, low, high = table.agg(F.count(table_key), F.min(table_key), F.max(table_key)).first()
+    if not size:
+        return rows.limit(0), rows
+    nearby = F.col(key).between(low, high)
+    if size <= MAX_LISTED_KEYS:
+        listed = [f"{value}L" for (value,) in table.select(table_key).dropna().collect()]
+        nearby = F.expr(f"`{key}` IN ({', '.join(listed)})")
     if size <= MAX_BROADCAST_ROWS:
-        return _split(rows, F.broadcast(table), matches)
+        matching, others = _split(rows, F.broadcast(table), matches)
+        return matching.where(nearby), others
 
     words = min(size // 8 + 1, MAX_FILTER_WORDS)
     word, bits = _filter_bits(table_key, words)
@@ -50,7 +60,7 @@ def split_by_match(
     passes = (word == F.col("filter_word")) & (F.col("filter_bits").bitwiseAND(bits) == bits)
     candidates, bystanders = _split(rows, F.broadcast(bloom), passes)
     matching, mistaken = _split(candidates, table, matches)
-    return matching, bystanders.unionByName(mistaken)
+    return matching.where(nearby), bystanders.unionByName(mistaken)
 
 
 def _split(rows: DataFrame, table: DataFrame, matches: Column) -> tuple[DataFrame, DataFrame]:

@@ -16,12 +16,17 @@ _INDEX_BITS = 33
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str = "s_no") -> DataFrame:
-    """Add a serial that runs from 1 without gaps along ``order``, which must identify a row.
+    """Add a serial that runs from 1 without gaps along ``order``, which must identify a row."""
+    return number_sorted_rows(rows.orderBy(*order), name)
 
-    The rows are sorted into ranges and stored with their index in their range, so a lost
-    executor cannot renumber them. Only one count per range is collected, to shift the indexes.
+
+def number_sorted_rows(rows: DataFrame, name: str = "s_no") -> DataFrame:
+    """Number rows that come from an ``orderBy`` and have passed through no shuffle since.
+
+    They are stored with their index in their sorted range, so a lost executor cannot renumber
+    them. Only one count per range is collected, to shift the indexes.
     """
-    indexed = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    indexed = materialize(rows.withColumn(name, F.monotonically_increasing_id()))
     range_no = F.shiftright(name, _INDEX_BITS).cast("int")
     sizes = dict(indexed.groupBy(range_no).count().collect())
     firsts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)

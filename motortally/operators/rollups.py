@@ -45,8 +45,13 @@ def year_rows(
         F.month("month_start").alias("month"),
         F.coalesce(measure, F.lit(0)).alias("amount"),
     )
-    sums = ", ".join(f"sum(if(month = {month}, amount, NULL))" for month in MONTHS)
-    return dated.groupBy(*keys, "year").agg(F.expr(f"array({sums})").alias("totals"))
+    return dated.groupBy(*keys, "year").agg(monthly_sums("amount").alias("totals"))
+
+
+def monthly_sums(amount: str) -> Column:
+    """An aggregate: the twelve sums of ``amount`` by ``month``, null for a month without rows."""
+    sums = ", ".join(f"sum(if(month = {month}, {amount}, NULL))" for month in MONTHS)
+    return F.expr(f"array({sums})")
 
 
 def year_rows_of_wide(

@@ -11,8 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motortally.operators.joins import join_lookup, split_by_match
-from motortally.schemas import series_key
+from motortally.operators.joins import split_by_match
 from motortally.session import materialize
 
 
@@ -64,43 +63,55 @@ def settle_versions(loaded: DataFrame, resent: DataFrame) -> Settlement:
     return Settlement(kept, retracted, accepted, losing_files.select(years.alias("year")))
 
 
-def latest_versions(loaded: DataFrame) -> DataFrame:
-    """The rows of each file's latest version within one table."""
-    return settle_versions(loaded, loaded.limit(0)).kept
+def file_versions(loaded: DataFrame) -> DataFrame:
+    """One row per file: when its latest version came, and whether it ``has_older`` ones."""
+    latest = F.max("received_at")
+    return loaded.groupBy("file_id").agg(
+        latest.alias("received_at"), (F.min("received_at") < latest).alias("has_older")
+    )
+
 
+def latest_versions(loaded: DataFrame, versions: DataFrame) -> DataFrame:
+    """The rows of each file's latest version, given the table's ``file_versions``."""
+    repeated = versions.where("has_older").selectExpr("file_id AS id", "received_at AS latest_at")
+    is_older = F.col("received_at") < F.col("latest_at")
+    return split_by_match(loaded, repeated, "file_id", "id", is_older)[1]
 
-def version_changes(loaded: DataFrame, earlier: DataFrame, arriving: DataFrame) -> DataFrame:
-    """What ``arriving`` adds to series and months: signed ``registrations`` and ``source_rows``.
 
-    Both are negative for a version that stops counting. ``earlier`` holds the re-sent rows seen
-    so far. Arriving rows of the standing re-sent version complete it, so a version may come in
-    several parts.
+def version_changes(
+    loaded: DataFrame, versions: DataFrame, earlier: DataFrame, arriving: DataFrame
+) -> DataFrame:
+    """The rows that start or stop counting because of ``arriving``, with a ``sign`` of 1 or -1.
+
+    ``versions`` are the ``file_versions`` of ``loaded``, and ``earlier`` holds the re-sent rows
+    seen so far. Arriving rows of the standing re-sent version complete it, so a version may come
+    in several parts. Winners are found from arrival times alone; ``loaded`` is searched only for
+    the files that are replaced for the first time.
     """
 
-    def marked(rows: DataFrame, resent: bool, new: bool) -> DataFrame:
-        return rows.withColumns({"resent": F.lit(resent), "new": F.lit(new)})
-
-    files = materialize(arriving.select(F.col("file_id").alias("arriving_id")).distinct())
-    known = marked(loaded, False, False).unionByName(marked(earlier, True, False))
-    concerned, _ = split_by_match(known, files, "file_id", "arriving_id")
-    cell = [*series_key(arriving), "month_start"]
-    sums = materialize(
-        concerned.unionByName(marked(arriving, True, True))
-        .groupBy("file_id", "received_at", "resent", "new", *cell)
-        .agg(F.zeroifnull(F.sum("registrations")).alias("total"), F.count("*").alias("rows"))
+    def times(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(F.col("file_id").alias("id"), F.col("received_at").alias(name))
+
+    arrivals = times(file_versions(arriving), "arriving_at")
+    winners = materialize(
+        times(versions, "loaded_at")
+        .unionByName(times(file_versions(earlier), "earlier_at"), allowMissingColumns=True)
+        .join(arrivals, "id", "left_semi")
+        .unionByName(arrivals, allowMissingColumns=True)
+        .groupBy("id")
+        .agg(*[F.max(name).alias(name) for name in ("loaded_at", "earlier_at", "arriving_at")])
+        .where("arriving_at = greatest(loaded_at, earlier_at, arriving_at)")
     )
-    version, old = F.struct("received_at", "resent"), ~F.col("new")
-    standing = sums.groupBy("file_id").agg(
-        F.max(F.when(old, version)).alias("before"), F.max(version).alias("after")
-    )
-    counted, counts = old & version.eqNullSafe(F.col("before")), version == F.col("after")
-    sign = counts.cast("int") - counted.cast("int")
-    return (
-        join_lookup(sums, standing, "file_id")
-        .where(sign != 0)
-        .select(
-            *cell,
-            (sign * F.col("total")).alias("registrations"),
-            (sign * F.col("rows")).alias("source_rows"),
-        )
+    was_resent = F.expr("earlier_at <=> greatest(loaded_at, earlier_at)")
+    from_loaded, _ = split_by_match(
+        loaded, winners.where(~was_resent), "file_id", "id", F.expr("received_at = loaded_at")
     )
+    overtaken = winners.where(was_resent).where("earlier_at < arriving_at")
+    from_earlier = _rows_of_version(earlier, overtaken, "earlier_at")
+    retracted = from_loaded.unionByName(from_earlier).withColumn("sign", F.lit(-1))
+    accepted = _rows_of_version(arriving, winners, "arriving_at").withColumn("sign", F.lit(1))
+    return retracted.unionByName(accepted)
+
+
+def _rows_of_version(rows: DataFrame, files: DataFrame, time: str) -> DataFrame:
+    return rows.join(files, F.expr(f"file_id = id AND received_at = {time}"), "left_semi")

@@ -5,9 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from motortally.functions.file_tags import TAG_COLUMNS
-from motortally.operators.numbering import number_rows
+from motortally.operators.numbering import number_sorted_rows
 from motortally.operators.stacking import (
     sheet_table,
     tag_blocks,
@@ -62,13 +63,20 @@ def unpack_workbooks(
 def combine_unpacked(unpacked: Unpacked, output: str) -> CombineRun:
     """Store ``combined``: the rows of all first sheets, numbered by file path and row."""
     sheets = tag_blocks(sheet_headers(unpacked.blocks))
-    rows = number_rows(tagged_rows(unpacked.blocks), ["file_path", "row_no"]).select(
+    # Sorting blocks before they are taken apart moves far fewer records than sorting their rows.
+    in_order = tagged_rows(unpacked.blocks.orderBy("file_path", "block_no"))
+    rows = number_sorted_rows(in_order).select(
         "file_path", "row_no", "s_no", *TAG_COLUMNS, "column_names", "cells"
     )
-    table = Table(rows.sparkSession, f"{output}/combined").replace(widen(rows, sheets))
-    counts = count_rows(files=sheets, unreadable_files=unpacked.unreadable, combined_rows=rows)
-    preview = rows.select("s_no", *TAG_COLUMNS).orderBy("s_no").limit(PREVIEW_ROWS)
-    return CombineRun(rows, table, report("combined", counts), report_rows("preview", preview))
+    table = Table(rows.sparkSession, f"{output}/combined")
+    first = rows.where(F.col("s_no") <= PREVIEW_ROWS).select("s_no", *TAG_COLUMNS)
+    steps = [
+        lambda: table.replace(widen(rows, sheets)),
+        lambda: count_rows(files=sheets, unreadable_files=unpacked.unreadable, combined_rows=rows),
+        lambda: report_rows("preview", first.orderBy("s_no").limit(PREVIEW_ROWS)),
+    ]
+    _, counts, preview = run_together(rows.sparkSession, steps)
+    return CombineRun(rows, table, report("combined", counts), preview)
 
 
 def run_combine(files: DataFrame, output: str) -> CombineRun:

@@ -8,15 +8,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motortally.operators.growth import monthly_growth, years_to_revise
-from motortally.operators.rollups import complete_facts, year_rows, years_in
+from motortally.operators.growth import (
+    beside_old_totals,
+    compare_months,
+    growth_changes,
+    years_to_revise,
+)
+from motortally.operators.rollups import year_rows, years_in
 from motortally.operators.versions import settle_versions
-from motortally.schemas import finest_first, series_key
+from motortally.schemas import series_key
 from motortally.session import materialize
 from motortally.sinks.table import Table
 
-CHANGED_FIGURES = ("registrations", "yoy_growth_pct", "qoq_growth_pct")
-
 _ARRIVAL_YEAR = "received_year"
 
 
@@ -44,37 +47,23 @@ def upsert_files(table: Table, resent: DataFrame) -> Table:
 def refresh_growth(table: Table, loaded: DataFrame, resent: DataFrame) -> DataFrame:
     """Update the monthly growth table of ``loaded`` for ``resent``, and list what changed.
 
-    Only the series that gain or lose rows are computed again.
+    Only the years that gain or lose rows are summed again. The years around them, which growth
+    compares with, come from the stored table. Old and new totals meet as year rows, so no monthly
+    row is shuffled, and a year in which nothing differs is not rewritten.
     """
-    keys = finest_first(series_key(loaded))
     settlement = settle_versions(loaded, resent)
-    moved = complete_facts(settlement.retracted.unionByName(resent))
-    touched = materialize(moved.select(*keys, F.year("month_start").alias("year")).distinct())
-    revised, needed = years_to_revise(years_in(touched))
-
-    facts = settlement.merged.where(_in_years("month_start", needed))
-    recomputed = monthly_growth(year_rows(facts).join(touched, keys, "left_semi"))
-    in_revised = F.col("year").isin(revised)
-    before = table.read().where(in_revised)
-    untouched = before.join(touched, keys, "left_anti")
-    table.replace_partitions(revised, untouched.unionByName(recomputed.where(in_revised)))
-    after = table.read().where(in_revised)
-    return growth_changes(*[rows.join(touched, keys, "left_semi") for rows in (before, after)])
-
-
-def growth_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The monthly rows that were added, removed or changed, with their new figures."""
-    key = [*series_key(before), "month_start"]
-    old = before.select(*key, F.struct(*CHANGED_FIGURES).alias("old"))
-    new = after.select(*key, F.struct(*CHANGED_FIGURES).alias("new"))
-    kind = (
-        F.when(F.col("old").isNull(), "added")
-        .when(F.col("new").isNull(), "removed")
-        .otherwise("changed")
-    )
-    paired = old.join(new, [*finest_first(series_key(before)), "month_start"], "full")
-    differing = paired.where(~F.col("old").eqNullSafe(F.col("new")))
-    return differing.select(*key, kind.alias("change_kind"), "new.*")
+    moved = settlement.retracted.unionByName(settlement.accepted)
+    changed = years_in(moved.select(F.year("month_start").alias("year")))
+    dependent, needed = years_to_revise(changed)
+
+    year = F.col("year")
+    stored = year_rows(table.read().where(year.isin(needed)))
+    summed = year_rows(settlement.merged.where(_in_years("month_start", changed)))
+    editions = materialize(beside_old_totals(summed, stored, changed).where(year.isin(dependent)))
+    revised = years_in(editions.where("revised"))
+    current = editions.select(*series_key(loaded), "year", "totals", "totals_last_year")
+    table.replace_partitions(revised, compare_months(current.where(year.isin(revised))))
+    return growth_changes(editions)
 
 
 def _in_years(day: str, years: list[int]) -> Column:

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from motortally.operators.growth import monthly_growth
-from motortally.operators.rollups import year_rows
+from motortally.operators.rollups import merge_year_rows, year_rows
 from motortally.schemas import series_key
+from motortally.session import materialize
 from motortally.sinks.table import Table
 from motortally.streaming.upkeep import has_batch, revise_series, start_upkeep
 
@@ -25,15 +25,21 @@ def start_monthly_growth(
     A late count changes its own month, its quarter, the next quarter and the month a year later,
     so a batch rewrites the years it touches and the year after each.
     """
-    columns = [*series_key(counts), "month_start", "registrations"]
+    keys = series_key(counts)
+    needed = counts.select(*keys, "month_start", "registrations")
     table = live_growth_table(counts.sparkSession, output)
     table.create_if_absent(monthly_growth(year_rows(counts)).schema)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        if has_batch(table, batch_id):
+            return
+        added = materialize(year_rows(batch))
+
         def rebuild(stored: DataFrame) -> DataFrame:
-            return monthly_growth(year_rows(stored.select(columns).unionByName(batch)))
+            # A series has at most two rows per year here, and one shuffle serves sum and window.
+            parts = year_rows(stored).unionByName(added).repartition(*keys)
+            return monthly_growth(merge_year_rows(parts, keys))
 
-        if not has_batch(table, batch_id):
-            revise_series(table, batch.withColumn("year", F.year("month_start")), rebuild, batch_id)
+        revise_series(table, added, rebuild, batch_id)
 
-    return start_upkeep(counts.select(columns), table, apply_batch, interval)
+    return start_upkeep(needed, table, apply_batch, interval)

@@ -10,7 +10,7 @@ from motortally.functions.numbers import growth_pct
 from motortally.functions.periods import quarter_label
 from motortally.operators.growth import previous_period
 from motortally.operators.rollups import complete_facts
-from motortally.operators.versions import latest_versions, version_changes
+from motortally.operators.versions import file_versions, latest_versions, version_changes
 from motortally.schemas import series_key
 from motortally.session import materialize
 from motortally.sinks.table import Table
@@ -31,20 +31,23 @@ def start_resent_files(
     """
     spark = loaded.sparkSession
     quarters = live_quarterly_table(spark, output)
+    versions = Table(spark, f"{output}/loaded_versions")
     if not quarters.exists():
-        standing = latest_versions(loaded).withColumn("source_rows", F.lit(1))
+        versions.replace(file_versions(loaded))
+        standing = latest_versions(loaded, versions.read()).withColumn("sign", F.lit(1))
         quarters.replace(_with_growth(_summed(_by_quarter(standing))))
     deliveries = Table(spark, f"{output}/resent_rows")
     deliveries.create_if_absent(resent.schema)
 
     def revise_quarters(batch: DataFrame, batch_id: int) -> None:
-        # The batch's range of ids lets the scans skip row groups of other files.
-        nearby = F.col("file_id").between(*batch.agg(F.min("file_id"), F.max("file_id")).first())
-        moved = version_changes(loaded.where(nearby), deliveries.read().where(nearby), batch)
-        changes = materialize(_summed(_by_quarter(moved)))
+        moved = version_changes(loaded, versions.read(), deliveries.read(), batch)
+        # Most lines of a re-sent file repeat the version that it replaces, and cancel out here.
+        net = _summed(_by_quarter(moved)).where("registrations != 0 OR source_rows != 0")
+        changes = materialize(net)
 
         def rebuild(stored: DataFrame) -> DataFrame:
-            totals = _summed(stored.select(changes.columns).unionByName(changes))
+            parts = stored.select(changes.columns).unionByName(changes)
+            totals = _summed(parts.repartition(*series_key(parts)))
             return _with_growth(totals.where("source_rows > 0"))
 
         revise_series(quarters, changes, rebuild, batch_id)
@@ -65,8 +68,8 @@ def _by_quarter(counts: DataFrame) -> DataFrame:
         *series_key(counts),
         F.year("month_start").alias("year"),
         F.quarter("month_start").alias("quarter"),
-        F.zeroifnull("registrations").alias("registrations"),
-        "source_rows",
+        (F.col("sign") * F.zeroifnull("registrations")).alias("registrations"),
+        F.col("sign").alias("source_rows"),
     )
 
 

@@ -17,7 +17,7 @@ from motortally.operators.growth import years_to_revise
 from motortally.operators.joins import split_by_match
 from motortally.operators.rollups import years_in
 from motortally.schemas import series_key
-from motortally.session import materialize, scratch_scope
+from motortally.session import scratch_scope
 from motortally.sinks.table import Table
 
 
@@ -35,14 +35,14 @@ def revise_series(
 ) -> None:
     """Rebuild the series that ``changes`` names, in the years that depend on its ``year`` values.
 
-    ``rebuild`` gets those series' stored rows, with the year before if the table
-    ``compares_years``, and returns them with the changes applied. Other series in the same
-    partitions are copied without a shuffle. Series are told apart by a hash; one that is picked
-    up by chance is simply rebuilt as it was.
+    ``changes`` should be materialized. ``rebuild`` gets those series' stored rows, with the year
+    before if the table ``compares_years``, and returns them with the changes applied. Other series
+    in the same partitions are copied without a shuffle. Series are told apart by a hash; one that
+    is picked up by chance is simply rebuilt as it was.
     """
     series_hash = F.xxhash64(*series_key(changes))
-    touched = materialize(changes.select(series_hash.alias("touched"), "year").distinct())
-    years = years_in(touched)
+    touched = changes.select(series_hash.alias("touched"))
+    years = years_in(changes)
     revised, needed = years_to_revise(years) if compares_years else (years, years)
     stored = table.read().where(F.col("year").isin(needed)).withColumn("series", series_hash)
     concerned, others = split_by_match(stored, touched, "series", "touched")
