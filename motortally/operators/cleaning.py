@@ -73,7 +73,8 @@ def rejected_rows(table: DataFrame, roles: ColumnRoles, thousands: str | None =
     if can_pivot(table, roles):
         tests["null_key"] = _has_keys(table)
     reason = F.coalesce(*[F.when(~passes, name) for name, passes in tests.items()])
-    return table.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    kept = [_beside(name, "reason") for name in table.columns]
+    return table.select(*kept, computed_once(reason=reason)).where("reason IS NOT NULL")
 
 
 def stage_counts(table: DataFrame, roles: ColumnRoles, thousands: str | None = None) -> DataFrame:
@@ -125,13 +126,15 @@ def thousands_separator_loss(
 
 
 def _replaced(table: DataFrame, old: str, new: str, value: Column) -> DataFrame:
-    """Put ``value`` in the place of column ``old`` as ``new``; a namesake is prefixed ``raw_``."""
+    """Put ``value`` in the place of column ``old``, under the name ``new``."""
+    cleaned = F.col("_cleaned").alias(new)
+    columns = [cleaned if name == old else _beside(name, new) for name in table.columns]
+    return table.select("*", computed_once(_cleaned=value)).select(columns)
 
-    def kept(name: str) -> Column:
-        return named(name).alias(f"raw_{name}") if name.lower() == new else named(name)
 
-    columns = [F.col("_cleaned").alias(new) if n == old else kept(n) for n in table.columns]
-    return table.select("*", computed_once(_cleaned=value)).select(columns)
+def _beside(name: str, new: str) -> Column:
+    """A column that stays next to the column ``new``; a namesake is prefixed with ``raw_``."""
+    return named(name).alias(f"raw_{name}") if name.lower() == new else named(name)
 
 
 def _row_tests(roles: ColumnRoles, thousands: str | None) -> dict[str, Column]:

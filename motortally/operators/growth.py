@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from motortally.functions.evaluation import computed_once
 from motortally.functions.numbers import growth_pct
-from motortally.functions.periods import month_index
-from motortally.operators.reshape import with_calendar_columns
+from motortally.functions.periods import month_index, month_start
 from motortally.operators.rollups import (
     month_rows,
     quarter_rows,
@@ -78,8 +77,8 @@ def years_to_revise(changed: Iterable[int]) -> tuple[list[int], list[int]]:
 def beside_old_totals(years: DataFrame, old_years: DataFrame, replaced: Sequence[int]) -> DataFrame:
     """Year rows before and after ``years`` take the place of the ``replaced`` calendar years.
 
-    Each edition has its totals and last year's; the older one's names begin with ``old_``.
-    ``revised`` marks the rows in which the two differ.
+    Each edition has all the totals that its growth depends on, and the older one's names begin
+    with ``old_``. ``revised`` marks the rows in which the two differ.
     """
     keys = series_key(years)
     carried = F.when(~F.col("year").isin(list(replaced)), F.col("totals"))
@@ -93,7 +92,7 @@ def beside_old_totals(years: DataFrame, old_years: DataFrame, replaced: Sequence
         .groupBy(*finest_first(keys), "year")
         .agg(*[F.first(name, ignorenulls=True).alias(name) for name in editions])
         .withColumns(last_years)
-        .withColumn("revised", ~same)
+        .withColumns({**_quarter_sums(), **_quarter_sums("old_"), "revised": ~same})
     )
 
 
@@ -106,18 +105,14 @@ def growth_changes(editions: DataFrame) -> DataFrame:
         rates = [growth[name].alias(name) for name in ("yoy_growth_pct", "qoq_growth_pct")]
         return F.when(total.isNotNull(), F.struct(total.alias("registrations"), *rates))
 
-    months = with_calendar_columns(
-        editions.where("revised")
-        .withColumns({**_quarter_sums(), **_quarter_sums("old_")})
-        .withColumn("month", F.expr("explode(sequence(1, 12))"))
-    )
-    key = [*series_key(editions), "month_start"]
+    months = editions.where("revised").withColumn("month", F.expr("explode(sequence(1, 12))"))
+    keys, day = series_key(editions), month_start(F.col("year"), F.col("month"))
     old, new = F.col("old"), F.col("new")
     kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     return (
-        months.select(*key, computed_once(old=figures("old_"), new=figures("")))
+        months.select(*keys, "year", "month", computed_once(old=figures("old_"), new=figures("")))
         .where(~old.eqNullSafe(new))
-        .select(*key, kind.alias("change_kind"), "new.*")
+        .select(*keys, day.alias("month_start"), kind.alias("change_kind"), "new.*")
     )
 
 
