@@ -10,20 +10,48 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from motortally.operators.audit import audit_files
-from motortally.operators.selections import MONTHLY, QUARTERLY, VIEWS, Selection
+from motortally.operators.selections import (
+    MONTHLY,
+    QUARTERLY,
+    VIEWS,
+    Selection,
+    filter_options,
+    period_bounds,
+)
 from motortally.plans.clean import run_cleaning, run_quarantine
 from motortally.plans.combine import read_sheet_table, run_combine
-from motortally.plans.dashboard import answer_selection
+from motortally.plans.dashboard import (
+    answer_selection,
+    selection_details,
+    selection_tiles,
+    view_table,
+)
 from motortally.plans.growth import growth_reports, growth_table, run_growth
+from motortally.plans.late_files import apply_late_files, load_counts
 from motortally.plans.publish import publish_growth, published_folder
 from motortally.plans.reporting import log
+from motortally.plans.resumable import run_stages
 from motortally.plans.returns import Rules, run_monthly_returns, run_yearly_returns
+from motortally.queries.catalog import all_queries
 from motortally.session import build_session, materialize
 from motortally.sinks.table import Table
+from motortally.sinks.workbooks import write_workbooks
 from motortally.sources.drop_folder import WORKBOOK_SUFFIX, read_drop_folder, stream_drop_folder
-from motortally.sources.growth_workbooks import MONTHLY_SHEET, QUARTERLY_SHEET
+from motortally.sources.growth_workbooks import MONTHLY_SHEET, QUARTERLY_SHEET, load_growth_sheet
+from motortally.sources.inputs import stream_input
+from motortally.streaming.cleaning import start_cleaning
+from motortally.streaming.growth import start_monthly_growth
+from motortally.streaming.shares import start_market_share
 from motortally.streaming.workbooks import start_workbook_ingest
 
+_SHEETS = {MONTHLY: MONTHLY_SHEET, QUARTERLY: QUARTERLY_SHEET}
+# What each stream starts, and the input table that its deliveries are shaped like.
+_STREAMS = {
+    "cleaned": (start_cleaning, "combined_rows"),
+    "growth": (start_monthly_growth, "monthly_counts"),
+    "shares": (start_market_share, "monthly_counts"),
+}
+
 
 def monthly(spark: SparkSession, drop_folder: str, output: str, **rules) -> None:
     """Compute both growth tables from returns with one count column and a month in their name."""
@@ -62,26 +90,71 @@ def growth(spark: SparkSession, table: str, output: str, **options) -> None:
     growth_reports(wide, run_growth(wide, output, **options).tables[MONTHLY])
 
 
+def resume(spark: SparkSession, table: str, output: str, run_id: str) -> None:
+    """Clean a combined table and compute its growth, skipping what this run has finished."""
+    run_stages(_read_table(spark, table), output, run_id)
+
+
 def publish(spark: SparkSession, output: str) -> None:
     """Write the stored growth tables as workbooks."""
-    views = {MONTHLY_SHEET: MONTHLY, QUARTERLY_SHEET: QUARTERLY}
-    sheets = {name: growth_table(spark, output, view).read() for name, view in views.items()}
+    sheets = {name: growth_table(spark, output, view).read() for view, name in _SHEETS.items()}
     publish_growth(sheets, output).groupBy("sheet_name").sum("workbook_count", "data_rows").show()
     for name in sheets:
         log.info("%s is published in %s", name, published_folder(spark, output, name))
 
 
-def dashboard(spark: SparkSession, output: str, rows: int, **choices) -> None:
-    """Print the dashboard's panels for one selection of the stored growth tables."""
+def export(spark: SparkSession, table: str, folder: str, sheet: str, split_by: list[str]) -> None:
+    """Write any table, such as the combined or the cleaned one, as workbooks."""
+    written = write_workbooks(_read_table(spark, table), folder, sheet, split_by)
+    log.info("workbooks written to %s: %d", folder, written)
+
+
+def options(spark: SparkSession, results: str, rows: int) -> None:
+    """Print the periods, vehicle types and manufacturers that a selection can name."""
+    stored = _read_growth(spark, results, MONTHLY)
+    period_bounds(stored).show()
+    choices = filter_options(stored)
+    first_choices = choices.where(choices.place <= rows).orderBy("filter_name", "place")
+    first_choices.show(2 * rows, truncate=60)
+
+
+def dashboard(spark: SparkSession, results: str, rows: int, **choices) -> None:
+    """Print the dashboard's tiles, panels and detail rows for one selection."""
     selection = Selection(**choices)
-    stored = growth_table(spark, output, selection.view).read()
+    stored = _read_growth(spark, results, selection.view)
+    tiles = selection_tiles(stored, selection)
+    tiles.select([name for name in tiles.columns if name.endswith("_text")]).show()
     figures = materialize(answer_selection(stored, selection))
     panel, label, figure = figures.panel, figures.label, figures.figure
-    figures.where(panel.isin("total", "avg_yoy", "avg_qoq")).show()
     figures.where(panel == "trend").orderBy(label).show(rows)
     for name in ("top_yoy", "top_qoq", "share"):
         if name != "top_yoy" or selection.view == MONTHLY:
             figures.where(panel == name).orderBy(figure.desc(), label).show(rows, truncate=60)
+    selection_details(stored, selection).show(rows)
+
+
+def load(spark: SparkSession, table: str, output: str) -> None:
+    """Store long counts and their monthly growth, ready for late and re-sent returns."""
+    load_counts(_read_table(spark, table), output)
+
+
+def resend(spark: SparkSession, table: str, output: str) -> None:
+    """Apply late and re-sent counts to the tables that ``load`` stored."""
+    apply_late_files(_read_table(spark, table), output).groupBy("change_kind").count().show()
+
+
+def query(spark: SparkSession, name: str, data_dir: str, output: str, rows: int) -> None:
+    """Run a ready-made query and store the result under its name."""
+    result = all_queries()[name](spark, data_dir)
+    Table(spark, f"{output}/{name}").replace(result).read().show(rows)
+
+
+def follow(
+    spark: SparkSession, stream: str, landing: str, output: str, interval: str | None
+) -> None:
+    """Keep the cleaned table, monthly growth or market shares current as Parquet files land."""
+    start, shape = _STREAMS[stream]
+    start(stream_input(spark, landing, shape), output, interval=interval).awaitTermination()
 
 
 def watch(spark: SparkSession, drop_folder: str, output: str, interval: str | None) -> None:
@@ -96,6 +169,15 @@ _ARGUMENTS = {
     "drop_folder": {"help": "a folder of .xlsx files, or a .parquet table of packed files"},
     "table": {"help": "a stored table, a Parquet table or an .xlsx workbook"},
     "output": {"type": lambda path: path.rstrip("/"), "help": "the folder for stored tables"},
+    "results": {"help": "a job's output folder, a growth workbook, or a folder of such workbooks"},
+    "folder": {"help": "a new folder for the workbooks"},
+    "landing": {"help": "the folder in which Parquet files arrive"},
+    "stream": {"choices": list(_STREAMS)},
+    "name": {"choices": list(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
+    "data_dir": {"help": "the folder of Parquet input tables"},
+    "run_id": {"help": "the same id resumes a stopped run; a new one starts over"},
+    "--sheet": {"default": "Sheet1", "help": "the name of the sheet"},
+    "--split-by": {"nargs": "*", "default": [], "help": "columns whose values get own workbooks"},
     "--signed": {"action": "store_true", "help": "keep the sign of growth"},
     "--no-category": {
         "action": "store_false",
@@ -112,7 +194,7 @@ _ARGUMENTS = {
     "--end-date": _DAY,
     "--start-year": _YEAR,
     "--end-year": _YEAR,
-    "--rows": {"type": int, "default": 50, "help": "lines to print per panel"},
+    "--rows": {"type": int, "default": 50, "help": "lines to print per table"},
 }
 _FILTERS = "--view --vehicle-types --manufacturers --start-date --end-date --start-year --end-year"
 _JOBS = {
@@ -122,9 +204,16 @@ _JOBS = {
     "combine": (combine, "drop_folder output"),
     "clean": (clean, "table output --count-column --thousands"),
     "growth": (growth, "table output --signed --thousands"),
+    "resume": (resume, "table output run_id"),
     "publish": (publish, "output"),
-    "dashboard": (dashboard, f"output {_FILTERS} --rows"),
+    "export": (export, "table folder --sheet --split-by"),
+    "options": (options, "results --rows"),
+    "dashboard": (dashboard, f"results {_FILTERS} --rows"),
+    "load": (load, "table output"),
+    "resend": (resend, "table output"),
+    "query": (query, "name data_dir output --rows"),
     "watch": (watch, "drop_folder output --interval"),
+    "follow": (follow, "stream landing output --interval"),
 }
 
 
@@ -136,11 +225,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         command.set_defaults(job=job)
         for argument in arguments.split():
             command.add_argument(argument, **_ARGUMENTS[argument])
-    options = vars(parser.parse_args(argv))
+    given = vars(parser.parse_args(argv))
 
     logging.basicConfig(format="%(message)s")
     log.setLevel(logging.INFO)
-    options.pop("job")(SparkSession.getActiveSession() or build_session(), **options)
+    given.pop("job")(SparkSession.getActiveSession() or build_session(), **given)
 
 
 def _read_table(spark: SparkSession, location: str) -> DataFrame:
@@ -148,3 +237,14 @@ def _read_table(spark: SparkSession, location: str) -> DataFrame:
         return read_sheet_table(read_drop_folder(spark, location))
     stored = Table(spark, location)
     return stored.read() if stored.exists() else spark.read.parquet(location)
+
+
+def _read_growth(spark: SparkSession, location: str, view: str) -> DataFrame:
+    if not location.endswith(WORKBOOK_SUFFIX):
+        for stored in (growth_table(spark, location, view), view_table(spark, location, view)):
+            if stored.exists():
+                return stored.read()
+    workbooks = read_drop_folder(spark, location)
+    if workbooks.isEmpty():
+        raise FileNotFoundError(f"{location} holds no {view.lower()} growth table and no workbook")
+    return materialize(load_growth_sheet(workbooks, _SHEETS[view]).drop("file_path"))

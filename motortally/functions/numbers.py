@@ -1,6 +1,7 @@
 """Parsing typed-in numbers, and computing, rounding and displaying percentages.
 
-Every expression here gives null instead of raising, with ANSI mode on or off.
+Every expression here gives null instead of raising, with ANSI mode on or off. Operands are given
+their types outright, since each nested implicit cast costs the analyzer a pass over the plan.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ def parse_number(cell: Column, thousands: str | None = None) -> Column:
     )
     core = trimmed(text)
     value = core.try_cast("double")
-    return F.when(bare_digits, text.try_cast("bigint")).when(
+    return F.when(bare_digits, text.try_cast("bigint").cast("double")).when(
         core.rlike(NUMBER_PATTERN) & (F.abs(value) < 10.0**MAX_DIGITS), value
     )
 
@@ -66,7 +67,7 @@ def numeric_column(table: DataFrame, name: str, thousands: str | None = None) ->
 
 def hundredths(value: Column) -> Column:
     """The value in whole hundredths, with ties going to the even one."""
-    return F.rint(value * 100)
+    return F.rint(value * 100.0)
 
 
 def growth_pct(total: Column, earlier: Column, signed: bool = False) -> Column:
@@ -74,10 +75,11 @@ def growth_pct(total: Column, earlier: Column, signed: bool = False) -> Column:
 
     By default this is the size of the change, so a fall from 100 to 50 gives 50.
     """
-    change = F.try_divide(total.cast("double") - earlier, earlier) * 100
+    base = earlier.cast("double")
+    change = F.try_divide(total.cast("double") - base, base) * 100.0
     # Adding zero turns the -0.0 of a tiny fall into 0.0.
-    rounded = hundredths(change) / 100 + 0.0 if signed else hundredths(F.abs(change)) / 100
-    return F.when(earlier > 0, finite_or_null(rounded))
+    rounded = hundredths(change) / 100.0 + 0.0 if signed else hundredths(F.abs(change)) / 100.0
+    return F.when(base > 0.0, finite_or_null(rounded))
 
 
 def share_pct(part: Column, whole: Column) -> Column:

@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from motortally.operators.joins import split_by_match
+from motortally.operators.joins import join_lookup, split_by_match
 from motortally.operators.rollups import complete_facts, monthly_sums
 from motortally.schemas import finest_first, series_key
 from motortally.session import materialize
@@ -26,8 +26,10 @@ MIN_HISTORY = 6
 PRIOR_OFFICES = 5
 # Fewer counts in a year would mostly echo the count under test, so they give no movement.
 MIN_POOLED_COUNTS = 36
+# Movements take about 150 bytes per manufacturer and year, and are broadcast up to this many.
+MAX_BROADCAST_MOVEMENTS = 200_000
 
-_MAKER_YEAR = ["manufacturer", "year"]
+_MAKER_YEAR = ["maker_hash", "year"]
 
 
 def flag_mistyped_counts(
@@ -40,9 +42,15 @@ def flag_mistyped_counts(
     """
     keys = finest_first(series_key(facts))
     office_series = ["office_id", *keys]
-    calendar = {"year": F.year("month_start"), "month": F.month("month_start")}
-    counts = complete_facts(facts).where("registrations > 0").withColumns(calendar)
-    movements = materialize(_movements(counts, keys))
+    counts = complete_facts(facts).where("registrations > 0").withColumns(
+        {
+            "maker_hash": F.xxhash64("manufacturer"),
+            "year": F.year("month_start"),
+            "month": F.month("month_start"),
+        }
+    )
+    movements = materialize(_movements(counts, ["maker_hash", *keys[1:]]))
+    small = movements.count() <= MAX_BROADCAST_MOVEMENTS
     adjusted = F.log("registrations") - F.zeroifnull(F.expr("movements[month - 1]"))
 
     def is_suspect(value: Column) -> Column:
@@ -50,7 +58,7 @@ def flag_mistyped_counts(
         return (F.abs(gap) >= math.log(min_ratio)) & (F.abs(score) >= min_score)
 
     habits = materialize(
-        counts.join(movements, _MAKER_YEAR, "left")
+        join_lookup(counts, movements, _MAKER_YEAR, "left", small)
         .groupBy(*office_series)
         .agg(
             (F.count("*") - 1).alias("other_counts"),
@@ -68,8 +76,7 @@ def flag_mistyped_counts(
     )
     gap, score = _gap_and_score(adjusted)
     return (
-        suspects.join(habits, office_series)
-        .join(movements, _MAKER_YEAR, "left")
+        join_lookup(suspects.join(habits, office_series), movements, _MAKER_YEAR, "left", small)
         .where(is_suspect(adjusted))
         .select(
             "file_id",

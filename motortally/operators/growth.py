@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from motortally.functions.evaluation import computed_once
 from motortally.functions.numbers import growth_pct
-from motortally.functions.periods import month_index, month_start
+from motortally.functions.periods import month_index, month_start, quarter_of
 from motortally.operators.rollups import (
     month_rows,
     quarter_rows,
@@ -105,14 +105,15 @@ def growth_changes(editions: DataFrame) -> DataFrame:
         rates = [growth[name].alias(name) for name in ("yoy_growth_pct", "qoq_growth_pct")]
         return F.when(total.isNotNull(), F.struct(total.alias("registrations"), *rates))
 
-    months = editions.where("revised").withColumn("month", F.expr("explode(sequence(1, 12))"))
-    keys, day = series_key(editions), month_start(F.col("year"), F.col("month"))
-    old, new = F.col("old"), F.col("new")
+    old, new, day = F.col("old"), F.col("new"), month_start(F.col("year"), F.col("month"))
     kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     return (
-        months.select(*keys, "year", "month", computed_once(old=figures("old_"), new=figures("")))
+        editions.where("revised")
+        .withColumn("month", F.expr("explode(sequence(1, 12))"))
+        .withColumn("quarter", quarter_of(F.col("month")))
+        .select("*", computed_once(old=figures("old_"), new=figures("")))
         .where(~old.eqNullSafe(new))
-        .select(*keys, day.alias("month_start"), kind.alias("change_kind"), "new.*")
+        .select(*series_key(editions), day.alias("month_start"), kind.alias("change_kind"), "new.*")
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from motortally.operators.joins import join_lookup
 from motortally.operators.numbering import number_rows
+from motortally.schemas import series_key
 
 MONTHLY = "Monthly"
 QUARTERLY = "Quarterly"
@@ -46,6 +47,12 @@ class Selection:
             raise ValueError(f"view must be one of {VIEWS}, not {self.view!r}")
 
 
+def view_order(rows: DataFrame, view: str) -> list[str]:
+    """The sort columns of a view's table: monthly rows go by date, quarterly rows by series."""
+    keys = series_key(rows)
+    return ["year", "month_start", *keys] if view == MONTHLY else [*keys, "year", "quarter"]
+
+
 def apply_selection(growth: DataFrame, selection: Selection) -> DataFrame:
     """The rows of one selection, by literal tests that skip partitions and row groups."""
     ranges = {"year": (selection.start_year, selection.end_year)}

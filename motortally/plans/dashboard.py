@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motortally.functions.periods import month_label
@@ -18,8 +18,9 @@ from motortally.operators.selections import (
     apply_selection,
     match_selections,
     of_views,
+    view_order,
 )
-from motortally.operators.tallies import metrics_of
+from motortally.operators.tallies import metrics_of, tally
 from motortally.session import materialize
 from motortally.sinks.table import Table
 
@@ -29,10 +30,13 @@ def view_growth(facts: DataFrame, view: str) -> DataFrame:
     return {MONTHLY: monthly_growth, QUARTERLY: quarterly_growth}[view](year_rows(facts))
 
 
+def view_table(spark: SparkSession, output: str, view: str) -> Table:
+    """``monthly_view`` or ``quarterly_view``, partitioned by year."""
+    return Table(spark, f"{output}/{view.lower()}_view", partition_by="year")
+
+
 def store_view(facts: DataFrame, output: str, view: str) -> Table:
-    """Store ``monthly_view`` or ``quarterly_view``, partitioned by year."""
-    table = Table(facts.sparkSession, f"{output}/{view.lower()}_view", partition_by="year")
-    return table.replace(view_growth(facts, view))
+    return view_table(facts.sparkSession, output, view).replace(view_growth(facts, view))
 
 
 def store_kpi_cube(facts: DataFrame, output: str) -> Table:
@@ -54,9 +58,24 @@ def answer_selections(growth: DataFrame, selections: DataFrame, view: str) -> Da
 
 def answer_selection(growth: DataFrame, selection: Selection) -> DataFrame:
     """The same panels for one interactive selection, reading only the years that it covers."""
+    return _all_panels(*_alone(growth, selection), selection.view).drop("selection_id")
+
+
+def selection_tiles(growth: DataFrame, selection: Selection) -> DataFrame:
+    """One row: the total and mean growth of one selection, as numbers and as display text."""
+    matched, only = _alone(growth, selection)
+    return panels.kpis(tally(matched, "selection_id"), only).drop("selection_id")
+
+
+def selection_details(growth: DataFrame, selection: Selection) -> DataFrame:
+    """The growth rows of one selection, in the order of their view's table."""
+    return apply_selection(growth, selection).orderBy(*view_order(growth, selection.view))
+
+
+def _alone(growth: DataFrame, selection: Selection) -> tuple[DataFrame, DataFrame]:
+    """The matched rows and the selections table for a single selection."""
     matched = apply_selection(growth, selection).withColumn("selection_id", F.lit(0).cast("bigint"))
-    only = growth.sparkSession.range(1).toDF("selection_id")
-    return _all_panels(matched, only, selection.view).drop("selection_id")
+    return matched, growth.sparkSession.range(1).toDF("selection_id")
 
 
 def _all_panels(matched: DataFrame, selections: DataFrame, view: str) -> DataFrame:
@@ -76,13 +95,14 @@ def _all_panels(matched: DataFrame, selections: DataFrame, view: str) -> DataFra
     ]
     for name in metrics:
         parts.append(_figures(panels.ranking(makers, name), maker, {f"top_{name}": f"{name}_mean"}))
-    return reduce(lambda left, right: left.unionByName(right), parts)
+    return reduce(lambda left, right: left.union(right), parts)
 
 
 def _figures(rows: DataFrame, label: Column, columns_by_panel: dict[str, str]) -> DataFrame:
-    figures = [F.col(name).cast("double").alias(panel) for panel, name in columns_by_panel.items()]
-    return (
-        rows.select("selection_id", label.alias("label"), *figures)
-        .unpivot(["selection_id", "label"], list(columns_by_panel), "panel", "figure")
-        .select("selection_id", "panel", "label", "figure")
-    )
+    cells = [
+        cell
+        for panel, name in columns_by_panel.items()
+        for cell in (F.lit(panel), label, F.expr(f"double({name})"))
+    ]
+    stacked = F.stack(F.lit(len(columns_by_panel)), *cells)
+    return rows.select("selection_id", stacked.alias("panel", "label", "figure"))

@@ -7,15 +7,21 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from motortally.operators.columns import trim_headers, with_manufacturer
 from motortally.operators.growth import monthly_growth, quarterly_growth
 from motortally.operators.reshape import month_columns, with_calendar_year
 from motortally.operators.rollups import year_rows_of_wide
-from motortally.operators.selections import MONTHLY, QUARTERLY, VIEWS
-from motortally.operators.summaries import growth_profile, top_makers, type_summary
-from motortally.plans.reporting import count_rows, report, report_rows
-from motortally.schemas import series_key
+from motortally.operators.selections import MONTHLY, QUARTERLY, VIEWS, view_order
+from motortally.operators.summaries import (
+    growth_profile,
+    qoq_sample,
+    top_makers,
+    type_summary,
+    yoy_sample,
+)
+from motortally.plans.reporting import count_rows, report
 from motortally.session import materialize, run_together
 from motortally.sinks.table import Table
 
@@ -52,38 +58,39 @@ def run_growth(
     ``thousands`` names a digit separator to accept.
     """
     wide = standard_wide(wide)
-    spark, keys = wide.sparkSession, series_key(wide)
+    spark = wide.sparkSession
     years = year_rows_of_wide(wide, thousands=thousands)
     if len(views) > 1:
         years = materialize(years)
-    recipes = {
-        MONTHLY: (monthly_growth, ["year", "month_start", *keys]),
-        QUARTERLY: (quarterly_growth, [*keys, "year", "quarter"]),
-    }
 
     def store(view: str) -> DataFrame:
-        build, order = recipes[view]
-        rows = build(years, signed=signed).orderBy(*order)
+        build = {MONTHLY: monthly_growth, QUARTERLY: quarterly_growth}[view]
+        rows = build(years, signed=signed).orderBy(*view_order(years, view))
         return growth_table(spark, output, view).replace(rows, run_id=run_id).read()
 
-    tables = dict(zip(views, run_together(spark, [partial(store, view) for view in views])))
-    counts = count_rows(
-        wide_rows=wide,
-        long_rows=with_calendar_year(wide).where("year IS NOT NULL"),
-        **{f"{view.lower()}_rows": rows for view, rows in tables.items()},
-    )
-    counts["long_rows"] *= len(month_columns(wide))
+    def count_inputs() -> dict[str, int]:
+        loaded, dated = with_calendar_year(wide).agg(F.count("*"), F.count("year")).first()
+        return {"wide_rows": loaded, "long_rows": dated * len(month_columns(wide))}
+
+    counts, *stored = run_together(spark, [count_inputs, *[partial(store, view) for view in views]])
+    tables = dict(zip(views, stored))
+    counts |= count_rows(**{f"{view.lower()}_rows": rows for view, rows in tables.items()})
     return GrowthRun(tables, report("growth", counts))
 
 
 def growth_reports(wide: DataFrame, monthly: DataFrame) -> dict[str, list[dict]]:
-    """Log and return a run's profile, its summary per vehicle type and its top ten makers."""
+    """Log and return a run's profile, spot checks, summary per vehicle type and top ten makers."""
     reports = {
         "profile": growth_profile(standard_wide(wide)),
+        "yoy_sample": yoy_sample(monthly),
+        "qoq_sample": qoq_sample(monthly),
         "type_summary": type_summary(monthly).orderBy("vehicle_type"),
         "top_makers": top_makers(monthly),
     }
-    return {title: report_rows(title, rows) for title, rows in reports.items()}
+    found = run_together(wide.sparkSession, [rows.collect for rows in reports.values()])
+    return {
+        title: [report(title, row.asDict()) for row in rows] for title, rows in zip(reports, found)
+    }
 
 
 def standard_wide(wide: DataFrame) -> DataFrame:

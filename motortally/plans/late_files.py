@@ -1,6 +1,6 @@
 """Applying late and re-sent returns to the stored facts and the stored growth table.
 
-Both jobs rewrite only the years that change, commit in one step, and can be run again safely.
+The jobs rewrite only the years that change, commit in one step, and can be run again safely.
 """
 
 from __future__ import annotations
@@ -15,7 +15,9 @@ from motortally.operators.growth import (
     years_to_revise,
 )
 from motortally.operators.rollups import year_rows, years_in
-from motortally.operators.versions import settle_versions
+from motortally.operators.selections import MONTHLY
+from motortally.operators.versions import file_versions, latest_versions, settle_versions
+from motortally.plans.dashboard import store_view, view_table
 from motortally.schemas import series_key
 from motortally.session import materialize
 from motortally.sinks.table import Table
@@ -66,6 +68,25 @@ def refresh_growth(table: Table, loaded: DataFrame, resent: DataFrame) -> DataFr
     return growth_changes(editions)
 
 
+def load_counts(counts: DataFrame, output: str) -> None:
+    """Store ``facts`` and ``monthly_view``, the tables that ``apply_late_files`` keeps current."""
+    latest = latest_versions(counts, materialize(file_versions(counts).where("has_older")))
+    store_view(read_facts(store_facts(latest, output)), output, MONTHLY)
+
+
+def apply_late_files(resent: DataFrame, output: str) -> DataFrame:
+    """Apply one delivery to both tables of ``load_counts``, and list the months that changed.
+
+    Growth goes first, because it is worked out from the facts as they were before the delivery.
+    After a stop, run the job again with the same delivery.
+    """
+    spark = resent.sparkSession
+    facts = facts_table(spark, output)
+    changes = refresh_growth(view_table(spark, output, MONTHLY), read_facts(facts), resent)
+    upsert_files(facts, resent)
+    return changes
+
+
 def _in_years(day: str, years: list[int]) -> Column:
     """Stated as date ranges, which a Parquet scan can use to skip row groups."""
     spans = [f"{day} BETWEEN make_date({y}, 1, 1) AND make_date({y}, 12, 31)" for y in years]

@@ -31,6 +31,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # A whole job has more stages than the default cache holds; streams repeat them every batch.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # The JVM never compiles a longer method, so a wide stage runs faster operator by operator.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

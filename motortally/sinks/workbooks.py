@@ -14,7 +14,7 @@ from pyarrow import compute, fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import MapType, NumericType
 
 from motortally.filesystem import Location
 from motortally.functions.numbers import numeric_column
@@ -39,7 +39,7 @@ def write_workbooks(
     rows: DataFrame,
     folder: str,
     sheet_name: str,
-    split_by: Sequence[str],
+    split_by: Sequence[str] = (),
     max_rows: int = MAX_ROWS - 1,
     null_text: Mapping[str, Column] | None = None,
     cover_note: str | None = None,
@@ -76,17 +76,20 @@ def write_workbooks(
                 yield pa.record_batch({"file_name": [name]})
 
     cells = [_cell_xml(rows, name, (null_text or {}).get(name)) for name in rows.columns]
-    rendered = (
-        rows.hint("rebalance", *split_by)
-        .sortWithinPartitions(*split_by, *map(named, rows.columns))
-        .select(
-            F.to_json(F.struct(*split_by)).alias("group"),
-            F.concat(F.lit("<row>"), *cells, F.lit("</row>")).alias("xml"),
-        )
+    rendered = _sorted(rows, split_by).select(
+        F.to_json(F.struct(*split_by)).alias("group"),
+        F.concat(F.lit("<row>"), *cells, F.lit("</row>")).alias("xml"),
     )
     return rendered.mapInArrow(pack, "file_name STRING").count()
 
 
+def _sorted(rows: DataFrame, split_by: Sequence[str]) -> DataFrame:
+    order = [named(field.name) for field in rows.schema if not isinstance(field.dataType, MapType)]
+    if not split_by:
+        return rows.orderBy(*order)
+    return rows.hint("rebalance", *split_by).sortWithinPartitions(*split_by, *order)
+
+
 def _cell_xml(rows: DataFrame, name: str, null_text: Column | None) -> Column:
     if isinstance(rows.schema[name].dataType, NumericType):
         choices = [_wrapped(numeric_column(rows, name).cast("string"), NUMBER_CELL)]

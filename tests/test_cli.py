@@ -1,11 +1,14 @@
 import pytest
+from pyspark.sql import functions as F
 
 from motortally.cli import main
+from motortally.functions.text import is_missing
 from motortally.plans.publish import load_published
 from motortally.sinks.table import Table
 from motortally.sources.growth_workbooks import MONTHLY_SHEET
 from tests.books import workbook
 from tests.compare import rows_of
+from tests.odd_tables import count_row, day, frame
 
 
 def test_the_jobs_chain_from_a_folder_to_the_dashboard(spark, tmp_path, output, capsys):
@@ -51,3 +54,52 @@ def test_whole_runs_take_their_rules_from_flags(spark, tmp_path, job, column):
     main([job, str(tmp_path), output, "--signed", "--no-category", "--thousands", ","])
     january = Table(spark, f"{output}/monthly_growth").read().where("month = 1")
     assert rows_of(january, "registrations", "yoy_growth_pct") == [(1500, -25.0), (2000, None)]
+
+
+def test_the_dashboard_can_read_growth_from_a_workbook(spark, tmp_path, capsys):
+    header = ["vehicle_type", "Maker", "date", "year", "registrations", "YoY_growth_%"]
+    rows = [["2W", "A", "2023-01-01", 2023, 1200, 12.5], ["4W", "B", "2022-06-01", 2022, 34, "N/A"]]
+    book = tmp_path / "growth.xlsx"
+    book.write_bytes(workbook({MONTHLY_SHEET: [header, *rows]}))
+    main(["options", str(book)])
+    main(["dashboard", str(book)])
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert "|2022-06-01|2023-01-01|2022|2023|" in printed and "|manufacturer|B|2|" in printed
+    assert "|1,234|12.50%|NULL|" in printed and "|4W|NULL|B|2022-06-01|" in printed
+
+
+def test_a_folder_without_results_is_not_shown_as_an_empty_dashboard(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no monthly growth table"):
+        main(["dashboard", str(tmp_path)])
+
+
+def test_an_exported_stage_can_feed_the_next(spark, tmp_path, odd_dir, output):
+    main(["resume", f"{odd_dir}/combined_rows.parquet", output, "monday"])
+    main(["growth", f"{output}/cleaned", output])
+    main(["export", f"{output}/cleaned", str(tmp_path / "books")])
+    (book,) = (tmp_path / "books").glob("*.xlsx")
+    main(["growth", str(book), str(tmp_path / "again")])
+    # A sheet cannot tell a missing name from one such as "N/A", so those series do not return.
+    named = ~is_missing(F.col("manufacturer")) & ~is_missing(F.col("vehicle_category"))
+    expected = rows_of(Table(spark, f"{output}/monthly_growth").read().where(named))
+    assert expected
+    assert rows_of(Table(spark, f"{tmp_path}/again/monthly_growth").read()) == expected
+
+
+def test_long_counts_can_be_queried_streamed_and_corrected(spark, tmp_path, output, capsys):
+    counts, resent = str(tmp_path / "monthly_counts.parquet"), str(tmp_path / "resent.parquet")
+    first = [count_row(day(2022, 4), 32, file_id=1), count_row(day(2023, 4), 3, file_id=2)]
+    frame(spark, "monthly_counts", first).write.parquet(counts)
+    frame(spark, "resent_counts", [count_row(day(2023, 4), 48, file_id=2)]).write.parquet(resent)
+
+    main(["query", "yoy_growth", str(tmp_path), output])
+    main(["follow", "growth", counts, output])
+    for name in ("yoy_growth", "live_monthly_growth"):
+        stored = Table(spark, f"{output}/{name}").read()
+        assert rows_of(stored, "yoy_growth_pct") == [(None,), (90.62,)]
+
+    main(["load", counts, output])
+    main(["resend", resent, output])
+    main(["dashboard", output])
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert "|changed|1|" in printed and "|80|50.00%|NULL|" in printed

@@ -51,6 +51,8 @@ def test_reports(spark, run):
         ("4W", 195, 24.38, None, 90.62),
     ]
     assert figures["top_makers"] == [("ALPHA", 1, 80.21, 153)]
+    assert figures["yoy_sample"][0] == (1, "2W", "ALPHA", day(2023, 1), 150, 100, 50.0)
+    assert figures["qoq_sample"][0] == (1, "4W", "BETA", "2021-Q2", 20, 80, 75.0)
 
 
 @pytest.mark.parametrize(

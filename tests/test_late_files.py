@@ -2,8 +2,16 @@ import pytest
 
 from motortally.operators.selections import MONTHLY
 from motortally.operators.versions import settle_versions
-from motortally.plans.dashboard import store_view, view_growth
-from motortally.plans.late_files import read_facts, refresh_growth, store_facts, upsert_files
+from motortally.plans.dashboard import store_view, view_growth, view_table
+from motortally.plans.late_files import (
+    apply_late_files,
+    facts_table,
+    load_counts,
+    read_facts,
+    refresh_growth,
+    store_facts,
+    upsert_files,
+)
 from motortally.sources.inputs import read_input
 from tests.compare import in_order, rows_of
 from tests.odd_tables import count_row, day, frame, moment
@@ -54,3 +62,28 @@ def test_a_change_reaches_later_comparisons_but_rewrites_no_other_year(spark, ou
         (day(2021, 12), "changed", 50.0, None),
     ]
     assert [folder[-4:] for folder in table.unused_folders()] == ["2020", "2021"]
+
+
+def test_a_delivery_that_changes_nothing_rewrites_nothing(spark, output):
+    loaded = frame(spark, "monthly_counts", version(1, 2020, A=1, B=2))
+    table = store_view(loaded, output, MONTHLY)
+    resent = frame(spark, "resent_counts", version(1, 2021, B=2, A=1))
+    assert refresh_growth(table, loaded, resent).isEmpty()
+    assert table.unused_folders() == []
+
+
+def test_successive_deliveries_keep_facts_and_growth_in_step(spark, output):
+    loaded = version(1, 2019, X=9) + version(1, 2020, A=1)
+    load_counts(frame(spark, "monthly_counts", loaded), output)
+    first = frame(spark, "resent_counts", version(1, 2022, B=2) + version(2, 2021, A=3))
+    with stop_before_commit("facts"), pytest.raises(Stopped):
+        apply_late_files(first, output)
+    apply_late_files(first, output)
+    second = frame(spark, "resent_counts", version(1, 2021, C=4) + version(2, 2023, D=5))
+    changes = apply_late_files(second, output)
+
+    assert rows_of(changes, "manufacturer", "change_kind") == [("A", "removed"), ("D", "added")]
+    facts = read_facts(facts_table(spark, output))
+    assert rows_of(facts) == in_order(version(1, 2022, B=2) + version(2, 2023, D=5))
+    stored = view_table(spark, output, MONTHLY).read()
+    assert rows_of(stored) == rows_of(view_growth(facts, MONTHLY))

@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from motortally.operators import joins
+from motortally.operators.cleaning import rejected_rows
+from motortally.operators.columns import find_roles
 from motortally.operators.layouts import clean_sheets
 from motortally.operators.numbering import number_rows
-from motortally.operators.versions import settle_versions
+from motortally.operators.versions import file_versions, settle_versions, version_changes
 from motortally.queries import (
     cleaning,
     dashboard,
@@ -22,7 +24,9 @@ from motortally.queries import (
 )
 from motortally.session import materialize
 from motortally.sinks.workbooks import write_workbooks
+from motortally.sources.inputs import read_input
 from tests.compare import assert_matches_sql, plan_of, rows_of
+from tests.odd_tables import count_row, day, frame, moment
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SMALL_SKEW_LIMITS = {
@@ -131,6 +135,35 @@ def test_most_rows_bypass_the_shuffle_of_a_selective_join(spark, monkeypatch):
     assert split.call_args.args[0].count() < 8000
 
 
+@pytest.mark.parametrize(
+    ("listed", "pushed"), [(3, "In(id, [10,20,30])"), (2, "GreaterThanOrEqual(id,10)")]
+)
+def test_a_selective_join_tells_the_scan_its_keys(spark, monkeypatch, listed, pushed):
+    monkeypatch.setattr(joins, "MAX_LISTED_KEYS", listed)
+    rows, wanted = materialize(spark.range(100)), spark.range(10, 31, 10).toDF("wanted")
+    matching, others = joins.split_by_match(rows, wanted, "id", "wanted")
+    assert pushed in plan_of(matching)
+    assert (rows_of(matching), others.count()) == ([(10,), (20,), (30,)], 97)
+
+
+def test_a_file_sent_a_third_time_needs_no_look_at_the_loaded_facts(spark):
+    loaded, second, third = (
+        materialize(frame(spark, "monthly_counts", [count_row(day(2020, 1), n, "A", 1, moment(n))]))
+        for n in (2021, 2022, 2023)
+    )
+    moved = version_changes(loaded, file_versions(loaded), second, third)
+    assert rows_of(moved, "registrations", "sign") == [(2022, -1), (2023, 1)]
+    assert not set(moved.inputFiles()) & set(loaded.inputFiles())
+
+
+def test_row_tests_stay_small_enough_for_the_jit_compiler(spark, odd_dir, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    combined = read_input(spark, odd_dir, "combined_rows")
+    for rows in (rejected_rows(combined, find_roles(combined)), yearly.top_makers(spark, odd_dir)):
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen"))
+        assert max(map(int, sizes)) < 8000
+
+
 def test_a_long_sheet_is_split_in_both_of_its_joins(spark, skewed, configure):
     configure(SMALL_SKEW_LIMITS)
     files = spark.range(2000).selectExpr("id AS file_id", "array('s no', 'units', 'note') AS names")
