@@ -18,6 +18,9 @@ from motortally.operators.reshape import pivot_months
 from motortally.operators.rollups import require_values
 from motortally.schemas import series_key
 
+# What the serial or maker cell of a sheet's own total line says, in lower case.
+TOTAL_LABELS = ("total", "grand total", "all")
+
 
 def pivot_key(table: DataFrame) -> list[str]:
     """The columns that name a row of the cleaned table, in the order of its serial."""
@@ -125,6 +128,34 @@ def thousands_separator_loss(
     )
 
 
+def reconcile_totals(table: DataFrame, roles: ColumnRoles) -> DataFrame:
+    """Per file with a total line: the total that it states, against the counts that are kept.
+
+    A negative ``difference`` points to counts lost in the ``dropped_rows``, a positive one to lines
+    entered twice. Of several total lines the last counts, and its digits may be grouped by commas.
+    """
+    tests = _row_tests(roles, None)
+    serial, maker = (F.lower(trimmed(named(role))) for role in (roles.serial, roles.maker))
+    is_total = ~tests["bad_serial"] & (serial.isin(*TOTAL_LABELS) | maker.isin(*TOTAL_LABELS))
+    parsed = computed_once(
+        stated=F.when(is_total, parse_number(named(roles.count), ",").cast("bigint")),
+        kept=F.when(tests["bad_serial"] & tests["blank_maker"], to_count(named(roles.count))),
+    )
+    stated, kept = F.col("stated"), F.greatest("kept", F.lit(0))
+    return (
+        table.select("file_id", "row_no", parsed)
+        .groupBy("file_id")
+        .agg(
+            F.max_by(stated, F.when(stated.isNotNull(), F.col("row_no"))).alias("stated_total"),
+            F.sum(kept).alias("kept_total"),
+            F.count_if(kept > 0).alias("kept_rows"),
+            F.count_if((kept == 0) & stated.isNull()).alias("dropped_rows"),
+        )
+        .where("stated_total IS NOT NULL")
+        .withColumn("difference", F.col("kept_total") - F.col("stated_total"))
+    )
+
+
 def _replaced(table: DataFrame, old: str, new: str, value: Column) -> DataFrame:
     """Put ``value`` in the place of column ``old``, under the name ``new``."""
     cleaned = F.col("_cleaned").alias(new)

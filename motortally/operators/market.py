@@ -65,6 +65,28 @@ def share_by_quarter(facts: DataFrame) -> DataFrame:
     )
 
 
+def concentration(facts: DataFrame) -> DataFrame:
+    """How few manufacturers hold each type's market, per quarter; only positive totals count.
+
+    ``hhi`` is the Herfindahl-Hirschman index, the sum of the squared percentage shares. A market
+    of ``effective_makers`` equally large manufacturers would have the same index.
+    """
+    total = F.col("registrations").cast("double")
+    effective = F.sum(total) ** 2 / F.sum(total * total)
+    return (
+        quarterly_rollup(complete_facts(facts), MAKER_IN_MARKET)
+        .where("registrations > 0")
+        .groupBy("vehicle_type", "year_quarter")
+        .agg(
+            F.sum("registrations").alias("registrations"),
+            F.count("*").alias("maker_count"),
+            share_pct(F.max(total), F.sum(total)).alias("leader_share_pct"),
+            (100.0**2 / effective).alias("hhi"),
+            effective.alias("effective_makers"),
+        )
+    )
+
+
 def growth_by_type(monthly: DataFrame) -> DataFrame:
     """Per type and month, the whole market's YoY beside the unweighted mean of its series' YoY."""
     markets = tally(monthly, "vehicle_type", "month_start", "year", "month").withColumn(

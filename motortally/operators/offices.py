@@ -1,12 +1,13 @@
-"""Growth by office, and how returns that never came distort it."""
+"""Growth by office, and how late and missing returns distort it."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from motortally.functions.file_tags import UNKNOWN_TYPE
-from motortally.functions.numbers import growth_pct
+from motortally.functions.numbers import growth_pct, share_pct
+from motortally.functions.periods import month_index
 from motortally.operators.growth import monthly_growth, series_gaps, with_last_year
 from motortally.operators.joins import join_lookup
 from motortally.operators.rollups import complete_facts, merge_year_rows, year_rows
@@ -60,3 +61,23 @@ def like_for_like_growth(facts: DataFrame) -> DataFrame:
 def missing_returns(facts: DataFrame) -> DataFrame:
     """Each run of months without a return, between two of an office's returns of that type."""
     return series_gaps(facts.where(F.col("vehicle_type") != UNKNOWN_TYPE), RETURN_KEY)
+
+
+def arrival_completeness(facts: DataFrame) -> DataFrame:
+    """Per type, the share of registrations that has arrived so many months after their month.
+
+    It tells how far the newest totals, and so their growth, still fall short. Recent months have
+    not had time to be late, so the shares err on the high side. Only positive counts are used.
+    """
+    delay = month_index(F.col("received_at")) - month_index(F.col("month_start"))
+    delays = (
+        complete_facts(facts)
+        .where("registrations > 0")
+        .groupBy("vehicle_type", delay.alias("months_after"))
+        .agg(F.sum("registrations").alias("registrations"))
+    )
+    # A type has one row per length of delay here, which the calendar keeps few.
+    whole = Window.partitionBy("vehicle_type")
+    total = F.sum("registrations")
+    arrived = share_pct(total.over(whole.orderBy("months_after")), total.over(whole))
+    return delays.withColumn("arrived_pct", arrived)

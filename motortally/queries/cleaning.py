@@ -61,6 +61,12 @@ def thousands_separator_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.thousands_separator_loss(combined, find_roles(combined))
 
 
+def reconcile_sheet_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sheet's own total line against the counts that cleaning keeps of that sheet."""
+    combined = _combined(spark, data_dir)
+    return cleaning.reconcile_totals(combined, find_roles(combined))
+
+
 def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly growth table of a run that stops once cleaning is saved, and is resumed."""
     combined, output = _combined(spark, data_dir), new_folder(spark, "stages")

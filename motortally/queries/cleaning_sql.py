@@ -92,3 +92,21 @@ RESUME_STOPPED_RUN = f"""
     {growth_tables("zero_filled")}
     SELECT {SERIES}, month_start, registrations, yoy_growth_pct, qoq_growth_pct FROM monthly
 """
+
+RECONCILE_SHEET_TOTALS = f"""
+    WITH lines AS (
+        SELECT file_id, row_no,
+            CASE WHEN {number("s_no")} IS NULL AND list_has_any(
+                    [lower({trimmed("s_no")}), lower({trimmed("maker_name")})],
+                    ['total', 'grand total', 'all'])
+                THEN trunc({number("replace(total_reg, ',', '')")})::BIGINT END AS stated,
+            CASE WHEN {number("s_no")} IS NOT NULL AND {trimmed("maker_name")} != ''
+                AND {count("total_reg")} > 0 THEN {count("total_reg")} END AS kept
+        FROM combined_rows
+    )
+    SELECT file_id, last(stated ORDER BY row_no) FILTER (stated IS NOT NULL) AS stated_total,
+        coalesce(sum(kept), 0)::BIGINT AS kept_total, count(kept) AS kept_rows,
+        count(*) - count(kept) - count(stated) AS dropped_rows,
+        kept_total - stated_total AS difference
+    FROM lines GROUP BY file_id HAVING count(stated) > 0
+"""

@@ -65,6 +65,11 @@ def market_share_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.share_by_quarter(_counts(spark, data_dir))
 
 
+def market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each type's market a few manufacturers hold, quarter by quarter."""
+    return market.concentration(_counts(spark, data_dir))
+
+
 def market_growth_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each type's whole-market growth beside the mean growth of its series, month by month."""
     return market.growth_by_type(growth.monthly_growth(_years(spark, data_dir)))
@@ -90,6 +95,11 @@ def missing_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return offices.missing_returns(_counts(spark, data_dir))
 
 
+def arrival_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete a month's registrations usually are one, two or more months later."""
+    return offices.arrival_completeness(_counts(spark, data_dir))
+
+
 def approx_distinct_makers(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many manufacturers are active, and in how many offices, per type and quarter."""
     return sketches.distinct_makers(_counts(spark, data_dir))

@@ -143,3 +143,30 @@ GROWTH_CONTRIBUTIONS = f"""
         {change("market_now", "market_base")} AS market_change_pct
     FROM paired WHERE market_now IS NOT NULL AND market_base > 0
 """
+
+MARKET_CONCENTRATION = f"""
+    WITH {COUNT_GROWTH},
+    makers AS (
+        SELECT vehicle_type, year_quarter, manufacturer, sum(registrations) AS total
+        FROM quarters GROUP BY ALL HAVING total > 0
+    ),
+    shares AS (
+        SELECT *, 100 * total / sum(total) OVER (PARTITION BY vehicle_type, year_quarter) AS pct
+        FROM makers
+    )
+    SELECT vehicle_type, year_quarter, sum(total)::BIGINT AS registrations, count(*) AS maker_count,
+        max(pct) AS leader_share_pct, sum(pct * pct) AS hhi, 10000 / hhi AS effective_makers
+    FROM shares GROUP BY vehicle_type, year_quarter
+"""
+
+ARRIVAL_COMPLETENESS = f"""
+    WITH delays AS (
+        SELECT vehicle_type, date_diff('month', month_start, received_at)::INT AS months_after,
+            sum(registrations)::BIGINT AS total
+        FROM monthly_counts WHERE {COMPLETE} AND registrations > 0 GROUP BY ALL
+    )
+    SELECT vehicle_type, now.months_after, now.total AS registrations,
+        100 * sum(other.total) FILTER (other.months_after <= now.months_after) / sum(other.total)
+            AS arrived_pct
+    FROM delays now JOIN delays other USING (vehicle_type) GROUP BY ALL
+"""

@@ -11,7 +11,11 @@ from tests.odd_tables import odd_tables, write_tables
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
+    }
     # A second attempt per task, as on a cluster, lets tests check that retries are safe.
     session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
