@@ -139,7 +139,7 @@ def load(spark: SparkSession, table: str, output: str) -> None:
 
 
 def resend(spark: SparkSession, table: str, output: str) -> None:
-    """Apply late and re-sent counts to the tables that ``load`` stored."""
+    """Apply late and re-sent counts to the tables of the load job."""
     apply_late_files(_read_table(spark, table), output).groupBy("change_kind").count().show()
 
 

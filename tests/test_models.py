@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from motortally.models import file_types, forecast, seasons, typos, unreported
+from motortally.operators import joins
 from motortally.queries import models
 from motortally.queries.common_sql import COUNT_GROWTH, SERIES
 from motortally.queries.models_sql import ESTIMATE_UNREPORTED_MONTHS
@@ -188,3 +189,12 @@ def test_most_slips_hidden_in_the_sample_are_found(spark, sample_dir):
     hidden = set(rows_of(slipped.where("slip"), *key))
     assert len(flagged & hidden) > 0.7 * len(hidden)
     assert len(flagged - hidden) < 0.002 * facts.count()
+
+
+def test_the_same_counts_are_flagged_without_a_broadcast(spark, sample_dir, configure, monkeypatch):
+    expected = rows_of(models.flag_mistyped_counts(spark, sample_dir))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(typos, "MAX_BROADCAST_MOVEMENTS", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    assert expected
+    assert_same_rows(rows_of(models.flag_mistyped_counts(spark, sample_dir)), expected)

@@ -156,10 +156,14 @@ def test_a_file_sent_a_third_time_needs_no_look_at_the_loaded_facts(spark):
     assert not set(moved.inputFiles()) & set(loaded.inputFiles())
 
 
-def test_row_tests_stay_small_enough_for_the_jit_compiler(spark, odd_dir, configure):
+def test_wide_stages_stay_small_enough_for_the_jit_compiler(spark, odd_dir, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
     combined = read_input(spark, odd_dir, "combined_rows")
-    for rows in (rejected_rows(combined, find_roles(combined)), yearly.top_makers(spark, odd_dir)):
+    for rows in (
+        rejected_rows(combined, find_roles(combined)),
+        yearly.top_makers(spark, odd_dir),
+        late_files.refresh_growth_after_late_files(spark, odd_dir),
+    ):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen"))
         assert max(map(int, sizes)) < 8000
 
