@@ -92,7 +92,7 @@ def beside_old_totals(years: DataFrame, old_years: DataFrame, replaced: Sequence
         .groupBy(*finest_first(keys), "year")
         .agg(*[F.first(name, ignorenulls=True).alias(name) for name in editions])
         .withColumns(last_years)
-        .withColumns({**_quarter_sums(), **_quarter_sums("old_"), "revised": ~same})
+        .withColumns({**_quarter_sums("old_"), "revised": ~same})
     )
 
 
@@ -107,8 +107,10 @@ def growth_changes(editions: DataFrame) -> DataFrame:
 
     old, new, day = F.col("old"), F.col("new"), month_start(F.col("year"), F.col("month"))
     kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
+    # The old edition comes with its quarters: summing both in one stage would outgrow the JIT.
     return (
         editions.where("revised")
+        .withColumns(_quarter_sums())
         .withColumn("month", F.expr("explode(sequence(1, 12))"))
         .withColumn("quarter", quarter_of(F.col("month")))
         .select("*", computed_once(old=figures("old_"), new=figures("")))
