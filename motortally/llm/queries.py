@@ -5,13 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motortally.llm.corpus import id_and_text, read_table
+from motortally.llm.corpus import id_and_text, in_fold, read_table
 from motortally.llm.decontamination import flag_contaminated
+from motortally.llm.language_model import score_documents, train_language_model
+from motortally.llm.packing import cut_pieces, pack_pieces
+from motortally.llm.repeats import cut_repeats
 from motortally.llm.sharding import add_shard, assign_shards, locate, regular_tree
 from motortally.llm.simhash import near_duplicate_groups
+from motortally.llm.style_tree import extract_main_text
+from motortally.llm.toxicity import score_toxicity, train_toxicity_model
 from motortally.llm.url_filter import ALLOW, BLOCK, host_word_rules, judge_urls, site_rules
 
 SHARD_COUNT = 40
+# The fifth of the documents that each model does not learn from, so that it can be judged on them.
+LANGUAGE_TEST_FOLD, TOXICITY_TEST_FOLD = 1, 0
 # The crawl policy, as (verdict, host, path prefix).
 SITE_POLICY = (
     (ALLOW, "org", "/"),
@@ -22,12 +29,67 @@ SITE_POLICY = (
 )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a hidden Markov model and under word frequencies."""
+    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(LANGUAGE_TEST_FOLD)
+    model = train_language_model(documents.where(~held_out))
+    return score_documents(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, by a lexicon learned from the labelled ones."""
+    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(TOXICITY_TEST_FOLD)
+    model = train_toxicity_model(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "n_hits",
+        "n_misspelt",
+        "n_quoted",
+    )
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, in hex, and the smallest id in its group of near duplicates."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1024 tokens, with its checksum."""
+    pieces = cut_pieces(read_table(spark, data_dir, "documents"))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats an earlier one, and a digest of what is left."""
+    cut = cut_repeats(id_and_text(read_table(spark, data_dir, "documents")))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article, without the template and the furniture around it."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot among 40 shards, and its shard once there are 41."""
     shards = regular_tree(SHARD_COUNT)
