@@ -44,6 +44,8 @@ def output(tmp_path) -> str:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
