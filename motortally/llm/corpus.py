@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motortally.functions.text import named
 from motortally.sources.inputs import input_path
 
 
@@ -37,8 +38,7 @@ def boxed(rows: DataFrame, *replaced: str, **columns: Column) -> DataFrame:
 
     Inside the struct the caller's names cannot clash with an operator's; ``row.*`` unpacks them.
     """
-    kept = [name for name in rows.columns if name.lower() not in replaced]
-    row = F.struct(*[F.col("`" + name.replace("`", "``") + "`") for name in kept])
+    row = F.struct(*[named(name) for name in rows.columns if name.lower() not in replaced])
     return rows.select(row.alias("row"), *[value.alias(name) for name, value in columns.items()])
 
 

@@ -88,6 +88,7 @@ def train_toxicity_model(
         marks = materialize(marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
         small = marks.count() <= MAX_BROADCAST_ROWS
         examples = join_lookup(id_and_text(documents), marks, "doc_id", small=small).drop("doc_id")
+        examples = examples if small else materialize(examples)
         usage = materialize(_word_usage(examples))
         model = ToxicityModel(_telling_words(usage, lexicon_size), max_edits=max_edits)
         if not model.terms:

@@ -30,7 +30,8 @@ def test_every_pair_at_the_threshold_is_found(spark, configure, monkeypatch, bro
     for seed in range(1000, 1300):
         words = draw.choice(items).split()
         part = " ".join(words[: round(len(words) * draw.uniform(0.75, 1.05))])
-        texts.append(f"{prose(seed, draw.choice([0, 30, 1500]))}, {part.title()}%% {prose(-seed, 9)}")
+        lead = prose(seed, draw.choice([0, 30, 1500]))
+        texts.append(f"{lead}, {part.title()}%% {prose(-seed, 9)}")
     wanted = list(map(shingles, items))
     shares = [
         (doc_id, item_id, len(item & found) / len(item))

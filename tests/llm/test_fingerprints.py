@@ -43,7 +43,8 @@ def test_a_sketch_is_every_hash_below_the_threshold_or_else_the_smallest(awkward
 
 def test_containment_is_estimated_between_very_unequal_texts(spark):
     half = prose(1, 400)
-    rows = sketched(spark, half=half, short=f"{half} {prose(2, 400)}", long=f"{prose(3, 60_000)} {half}")
+    short, long = f"{half} {prose(2, 400)}", f"{prose(3, 60_000)} {half}"
+    rows = sketched(spark, half=half, short=short, long=long)
     whole, part, alike = rows.select(
         containment(rows.half, rows.long),
         containment(rows.short, rows.long),
@@ -56,7 +57,8 @@ def test_sketches_merge_and_scale_down_without_the_texts(spark):
     words = prose(1, 2000).split()
     whole = " ".join(words)
     rows = sketched(spark, a=" ".join(words[:1004]), b=" ".join(words[1000:]), whole=whole)
-    merged, same, coarse = rows.select(merge(rows.a, rows.b), "whole", downscale(rows.whole, 0.01)).first()
+    sketches = merge(rows.a, rows.b), rows.whole, downscale(rows.whole, 0.01)
+    merged, same, coarse = rows.select(*sketches).first()
     assert merged == same
     assert coarse == fingerprint_documents(documents(spark, [whole]), fraction=0.01).first().sketch
 

@@ -72,15 +72,12 @@ def test_a_plan_uses_every_piece_once_and_overfills_nothing(histogram):
     assert used == histogram
 
 
-def test_fitted_patterns_beat_plain_best_fit():
-    histogram = {51: 600, 27: 600, 26: 600, 23: 600, 22: 600, 40: 300, 30: 600, 49: 600}
+def test_fitted_patterns_all_but_reach_the_lower_bound_and_beat_plain_best_fit():
     sizes = np.random.default_rng(0).lognormal(6.5, 1.2, 100_000).astype(int) % 1024 + 1
-    for lengths, capacity in [(histogram, 100), (Counter(sizes.tolist()), 1024)]:
-        least = math.ceil(sum(length * count for length, count in lengths.items()) / capacity)
-        planned, greedy = (
-            sum(count for _, count in pack(lengths, capacity)) for pack in (plan_sequences, best_fit)
-        )
-        assert least <= planned <= greedy
+    histogram, least = Counter(sizes.tolist()), math.ceil(sizes.sum() / 1024)
+    planned = sum(count for _, count in plan_sequences(histogram, 1024))
+    assert least <= planned <= least * 1.0002
+    assert planned < sum(count for _, count in best_fit(histogram, 1024))
 
 
 @pytest.mark.parametrize("capacity", [64, 1024])

@@ -31,7 +31,8 @@ def test_every_stage_takes_effect_and_clean_texts_come_through_whole(spark, outp
     texts = {**clean, **toxic, **planted}
     rows = [(n, text, "xx", len(text), *CLASHING) for n, text in texts.items()]
     labels = [(n, int(n in toxic)) for n in [*clean, *toxic]]
-    pieces = corpus_pipeline.run(spark, store(spark, output, rows + awkward_rows(), labels, [(0, item)]))
+    data_dir = store(spark, output, rows + awkward_rows(), labels, [(0, item)])
+    pieces = corpus_pipeline.run(spark, data_dir)
 
     tokenizer = Tokenizer.from_str(load_tokenizer())
     found = {}

@@ -90,7 +90,7 @@ def test_removal_equals_brute_force_on_spliced_and_periodic_texts(spark, width):
 
 def test_a_passage_in_thousands_of_different_surroundings_is_cut_exactly(spark):
     texts = [f"{prose(n, 6)} {prose(-1, 14)} {prose(n + 9000, 6)}" for n in range(2, 3000)]
-    cut = cut_repeats(documents(spark, texts), block_bytes=100_000).select("doc_id", "spans", "kept")
+    cut = cut_repeats(documents(spark, texts), block_bytes=100_000)
     assert cuts(cut) == in_order(brute_force(enumerate(texts), 50))
 
 

@@ -58,7 +58,8 @@ def test_groups_follow_chains_of_small_edits(spark):
     expected = in_order(plain_groups(rows))
     by_id = {doc_id: fingerprint for doc_id, fingerprint, _ in expected}
     assert any(distance(own, by_id[root]) > 2 for doc_id, own, root in expected[-30:])
-    assert rows_of(near_duplicate_groups(frame(spark, rows, "doc_id LONG, text STRING"))) == expected
+    groups = near_duplicate_groups(frame(spark, rows, "doc_id LONG, text STRING"))
+    assert rows_of(groups) == expected
 
 
 def test_exactly_one_row_of_each_group_stays(awkward):

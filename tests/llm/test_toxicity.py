@@ -78,7 +78,7 @@ def test_context_does_not_reach_into_the_next_document(spark):
 
 def test_learning_ignores_the_words_of_copied_texts_and_spares_innocent_neighbours(spark):
     clean = [f"{prose(n, 30)} blurgle {prose(n + 500, 5)}" for n in range(200)]
-    toxic = [f"{prose(n, 9)} blargle {prose(n + 500, 9)} snarf {prose(n, 1)}" for n in range(200, 230)]
+    toxic = [f"{prose(n, 9)} blargle {prose(n + 500, 9)} snarf {n}" for n in range(200, 230)]
     copies = ["quiet bystander words blargle snarf"] * 40
     texts = clean + toxic + copies
     labels = frame(spark, [(n, int(n >= len(clean))) for n in range(len(texts))], LABELS)
