@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motortally.functions.file_tags import VEHICLE_TYPES
-from motortally.operators.joins import split_by_match
 from motortally.session import materialize
 
 # Added to every count, so that a line never seen with a type does not rule that type out.
@@ -77,7 +76,6 @@ def _split_lines(facts: DataFrame, train_before: datetime.date) -> tuple[DataFra
         (is_early & F.col("vehicle_type").isin(*VEHICLE_TYPES)).alias("trains"),
     )
     sides = lines.groupBy(*_FILE).agg((F.min("trains") < F.max("trains")).alias("mixed"))
-    mixed = materialize(sides.where("mixed").drop("mixed").toDF("mixed_id", "mixed_type"))
-    same_type = F.col("vehicle_type") == F.col("mixed_type")
-    moved, training = split_by_match(lines.where("trains"), mixed, "file_id", "mixed_id", same_type)
-    return training, lines.where("NOT trains").unionByName(moved)
+    mixed, early = materialize(sides.where("mixed").drop("mixed")), lines.where("trains")
+    scored = lines.where("NOT trains").unionByName(early.join(mixed, _FILE, "left_semi"))
+    return early.join(mixed, _FILE, "left_anti"), scored

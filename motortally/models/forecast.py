@@ -2,14 +2,15 @@
 
 On the scale ln(1 + total), a forecast is the series' level over the last twelve months, plus its
 manufacturer's yearly drift, plus its manufacturer's usual swing in that month. One series is too
-noisy to show a season, so swing and drift are pooled over a manufacturer's series and years.
+noisy to show a season, so swing and drift are pooled over a manufacturer's series and years. A
+year weighs in with the share of its months that have a positive total.
 """
 
 from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motortally.functions.evaluation import computed_once
@@ -20,8 +21,6 @@ from motortally.schemas import series_key
 from motortally.session import materialize
 
 HORIZON = 6
-# A year teaches the model only if it has this many positive months.
-MIN_MONTHS = 9
 # Swing and drift are shrunk toward zero as if this many flat years had been seen as well.
 PRIOR_YEARS = 3
 
@@ -44,14 +43,12 @@ def forecast_series(
     shifted = facts.withColumn("month_start", F.add_months("month_start", 12 - last_month.month))
     years = year_rows(shifted).withColumn("actuals", previous_period("totals", keys, -year))
     step = F.col("level") - previous_period("level", keys, year)
-    history = materialize(
-        _with_levels(years.where(year <= last_month.year)).withColumn("step", step)
-    )
+    step_weight = F.col("weight") * previous_period("weight", keys, year)
+    levels = _with_levels(years.where(year <= last_month.year))
+    history = materialize(levels.withColumns({"step": step, "step_weight": step_weight}))
     swings = [F.col("logs")[ahead] - F.col("level") for ahead in range(horizon)]
-    drift, *seasons = [
-        F.zeroifnull(F.sum(value)) / (F.count(value) + PRIOR_YEARS)
-        for value in [F.col("step"), *swings]
-    ]
+    seasons = [_shrunk_mean(swing, F.col("weight")) for swing in swings]
+    drift = _shrunk_mean(F.col("step"), F.col("step_weight"))
     makers = history.groupBy("manufacturer").agg(
         drift.alias("drift"), F.array(*seasons).alias("seasons")
     )
@@ -81,13 +78,18 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
     return forecasts.where("actual > 0").agg(F.count("*").alias("scored_rows"), *errors)
 
 
+def _shrunk_mean(value: Column, weight: Column) -> Column:
+    seen = F.zeroifnull(F.sum(F.when(value.isNotNull(), weight)))
+    return F.zeroifnull(F.sum(value * weight)) / (seen + PRIOR_YEARS)
+
+
 def _with_levels(years: DataFrame) -> DataFrame:
-    """The well-filled year rows, with the logs of their positive totals and the logs' mean."""
+    """The year rows with the logs of their positive totals, the logs' mean and their weight."""
     logs = F.transform("totals", lambda total: F.when(total > 0, F.log1p(total)))
     known = F.array_compact("logs")
     level = F.try_divide(F.aggregate(known, F.lit(0.0), lambda a, b: a + b), F.size(known))
     return (
         years.select("*", computed_once(logs=logs))
         .withColumns({"known_months": F.size(known), "level": level})
-        .where(F.col("known_months") >= MIN_MONTHS)
+        .withColumn("weight", F.col("known_months") / 12)
     )

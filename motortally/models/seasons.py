@@ -1,15 +1,17 @@
 """Grouping series by the shape of their year, to tell seasonal swings from real change.
 
-The clustering is k-means, with each pass one Spark aggregation over all profiles. One start can
-end in a poor split, and many starts on the full data are dear, so the starting centres are the
-best of many tries on a small weighted sample.
+The clustering is k-means on all profiles. One start can end in a poor split, so many are seeded and
+advanced together: each pass is one Spark aggregation that serves every start still improving.
 """
 
 from __future__ import annotations
 
+import json
+import math
+from collections.abc import Sequence
+from itertools import groupby
 from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,20 +20,19 @@ from motortally.schemas import series_key
 from motortally.session import materialize
 
 CLUSTERS = 4
-SAMPLE_SIZE = 512
 STARTS = 30
-MAX_PASSES = 20
-# Passes stop once one lowers the sum of squared distances by less than this share.
+# A start has settled once a pass lowers its sum of squared distances by less than this share.
 TOLERANCE = 0.002
 
 _SLOTS = range(12)
+_Centres = list[list[float]]
 
 
 class _Split(NamedTuple):
     """Profiles assigned to the nearest of ``centres``; ``cost`` is measured from ``means``."""
 
-    centres: np.ndarray
-    means: np.ndarray
+    centres: _Centres
+    means: _Centres
     cost: float
 
 
@@ -52,101 +53,79 @@ def seasonal_profiles(facts: DataFrame) -> DataFrame:
 def cluster_profiles(profiles: DataFrame, clusters: int = CLUSTERS, seed: int = 0) -> DataFrame:
     """Add ``cluster_id`` and the ``squared_distance`` to that cluster's mean profile."""
     profiles = materialize(profiles)
-    points, weights = _weighted_sample(profiles)
-    if not len(points):
+    splits = [_Split(centres, centres, math.inf) for centres in _seeds(profiles, clusters, seed)]
+    if not splits:
         return profiles.withColumns({"cluster_id": F.lit(0), "squared_distance": F.lit(0.0)})
 
-    random = np.random.default_rng(seed)
-    tries = [_fit_sample(points, weights, clusters, random) for _ in range(STARTS)]
-    best = _split(profiles, min(tries, key=lambda split: split.cost).centres)
-    for _ in range(MAX_PASSES):
-        following = _split(profiles, best.means)
-        lost_cluster = len(following.means) < len(best.means)
-        if lost_cluster or following.cost >= best.cost * (1 - TOLERANCE):
-            break
-        best = following
-    own_mean = _literal(best.means)[F.col("cluster_id")]
-    return _assigned(profiles, best.centres).select(
-        *profiles.columns, "cluster_id", _squared_distance(own_mean).alias("squared_distance")
-    )
-
-
-def _split(profiles: DataFrame, centres: np.ndarray) -> _Split:
-    """One pass over all profiles. Centres that attract none are left out."""
-    clusters = _assigned(profiles, centres).groupBy("cluster_id").agg(*_mean_and_cost())
-    found = sorted(clusters.collect())
-    return _Split(
-        centres[[cluster.cluster_id for cluster in found]],
-        np.array([cluster.mean for cluster in found]),
-        sum(cluster.cost for cluster in found),
+    settled = []
+    while splits:
+        passes, splits = zip(splits, _advance(profiles, [split.means for split in splits])), []
+        for before, after in passes:
+            if len(after.means) < len(before.means):
+                settled.append(before)
+            elif after.cost >= before.cost * (1 - TOLERANCE):
+                settled.append(after)
+            else:
+                splits.append(after)
+
+    best = min(settled, key=lambda split: split.cost)
+    return (
+        _with_distances(profiles, [best.centres])
+        .withColumn("own_mean", _literal([best.means])[0][F.col("cluster_id")])
+        .withColumn("squared_distance", F.expr(_squared_distance("own_mean")))
+        .select(*profiles.columns, "cluster_id", "squared_distance")
     )
 
 
-def _weighted_sample(profiles: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``SAMPLE_SIZE`` distinct profiles, each with the number of series it stands for.
+def _seeds(profiles: DataFrame, clusters: int, seed: int) -> list[_Centres]:
+    """k-means++ for all starts: a profile is drawn in proportion to its distance from those taken.
 
-    Outlying profiles weigh most on the cost, so they are the likeliest to be drawn (Bachem et al.,
-    "Scalable k-Means Clustering via Lightweight Coresets", 2018).
+    The largest of weight over an exponential variable is such a draw, and needs only a maximum.
     """
-    overall = profiles.agg(F.count("*").alias("series"), *_mean_and_cost()).first()
-    importance = F.col("count")
-    if overall.cost:
-        remoteness = _squared_distance(F.lit(overall.mean)) * (overall.series / overall.cost)
-        importance = importance * (1 + remoteness)
-    chance = (F.pmod(F.xxhash64("profile"), F.lit(2**32)) + 1) / 2**32
-    drawn = (
-        profiles.groupBy("profile")
-        .count()
-        .withColumns({"importance": importance, "priority": importance / chance})
-        .orderBy(F.desc("priority"))
-        .head(SAMPLE_SIZE + 1)
+    starts = [[] for _ in range(STARTS)]
+    for taken in range(clusters):
+        bits = F.xxhash64(*profiles.columns, "start", F.lit(taken), F.lit(seed))
+        waiting = -F.log((F.shiftrightunsigned(bits, 12) + 0.5) / float(2**52))
+        priority = F.coalesce(F.array_min("distances"), F.lit(1.0)) / waiting
+        drawn = (
+            _with_distances(profiles, starts)
+            .groupBy("start")
+            .agg(F.max(priority).alias("priority"), F.max_by("profile", priority).alias("profile"))
+            .where("priority > 0")
+            .collect()
+        )
+        for row in drawn:
+            starts[row.start].append(row.profile)
+    return [centres for centres in starts if centres]
+
+
+def _advance(profiles: DataFrame, starts: Sequence[_Centres]) -> list[_Split]:
+    """One pass over all profiles for every start. Centres that attract none are left out."""
+    means = ", ".join(f"avg(profile[{slot}])" for slot in _SLOTS)
+    variance = " + ".join(f"var_pop(profile[{slot}])" for slot in _SLOTS)
+    found = _with_distances(profiles, starts).groupBy("start", "cluster_id").agg(
+        F.expr(f"array({means}) AS mean"), F.expr(f"count(*) * ({variance}) AS cost")
     )
-    threshold = drawn.pop().priority if len(drawn) > SAMPLE_SIZE else 0.0
-    weights = [row["count"] * max(1.0, threshold / row.importance) for row in drawn]
-    return np.array([row.profile for row in drawn]), np.array(weights)
-
-
-def _fit_sample(
-    points: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
-) -> _Split:
-    """One k-means++ start on the sample, run until it settles or would lose a cluster."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    chosen, pull = [], weights
-    while len(chosen) < clusters and pull.any():
-        chosen.append(random.choice(len(points), p=pull / pull.sum()))
-        pull = weights * distances(points[chosen]).min(axis=1)
-    split = _Split(points[chosen], points[chosen], np.inf)
-    while True:
-        members = np.eye(len(chosen))[distances(split.means).argmin(axis=1)] * weights[:, None]
-        if not members.any(axis=0).all():
-            return split
-        means = members.T @ points / members.sum(axis=0)[:, None]
-        cost = (members * distances(means)).sum()
-        if cost >= split.cost:
-            return split
-        split = _Split(split.means, means, cost)
-
-
-def _assigned(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
-    nearest = F.array_position("distances", F.array_min("distances")) - 1
-    distances = F.transform(_literal(centres), _squared_distance)
-    return profiles.withColumn("distances", distances).withColumn("cluster_id", nearest.cast("int"))
+    splits = []
+    for start, rows in groupby(sorted(found.collect()), key=lambda row: row.start):
+        _, numbers, means, costs = zip(*rows)
+        splits.append(_Split([starts[start][n] for n in numbers], list(means), sum(costs)))
+    return splits
 
 
-def _mean_and_cost() -> list[Column]:
-    means = ", ".join(f"avg(profile[{slot}])" for slot in _SLOTS)
-    variance = " + ".join(f"var_pop(profile[{slot}])" for slot in _SLOTS)
-    return [F.expr(f"array({means}) AS mean"), F.expr(f"count(*) * ({variance}) AS cost")]
+def _with_distances(profiles: DataFrame, starts: Sequence[_Centres]) -> DataFrame:
+    """Each profile once per ``start``, with its ``distances`` and its nearest ``cluster_id``."""
+    nearest = F.array_position("distances", F.array_min("distances")) - 1
+    return (
+        profiles.select("*", F.posexplode(_literal(starts)).alias("start", "centres"))
+        .withColumn("distances", F.expr(f"transform(centres, c -> {_squared_distance('c')})"))
+        .withColumn("cluster_id", nearest.cast("int"))
+    )
 
 
-def _squared_distance(centre: Column) -> Column:
-    squares = F.zip_with("profile", centre, lambda a, b: (a - b) * (a - b))
-    return F.aggregate(squares, F.lit(0.0), lambda a, b: a + b)
+def _squared_distance(centre: str) -> str:
+    return " + ".join(f"pow(profile[{slot}] - {centre}[{slot}], 2)" for slot in _SLOTS)
 
 
-def _literal(centres: np.ndarray) -> Column:
-    rows = [", ".join(f"{value!r}D" for value in centre) for centre in centres.tolist()]
-    return F.expr("array(" + ", ".join(f"array({row})" for row in rows) + ")")
+def _literal(starts: Sequence[_Centres]) -> Column:
+    return F.from_json(F.lit(json.dumps(starts)), "ARRAY<ARRAY<ARRAY<DOUBLE>>>")

@@ -1,8 +1,9 @@
 """Finding counts with a slipped digit, before they dominate the growth rankings.
 
 On a log scale, a count is the office's usual level for the series plus that month's movement of
-its manufacturer over all offices. Each count is judged against the office's *other* counts, so
-that an error cannot hide by raising its own expectation.
+its manufacturer over all offices. Both are taken from the *other* counts, so that an error cannot
+hide by raising its own expectation. One model serves every manufacturer and history: few offices
+give little movement, and a short history makes its level less certain.
 """
 
 from __future__ import annotations
@@ -12,24 +13,24 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from motortally.operators.joins import join_lookup, split_by_match
+from motortally.operators.joins import join_lookup
 from motortally.operators.rollups import complete_facts, monthly_sums
+from motortally.plans.reporting import report
 from motortally.schemas import finest_first, series_key
 from motortally.session import materialize
 
 # A slipped digit changes a count tenfold; half of that leaves room for ordinary noise.
 MIN_RATIO = 5.0
 MIN_SCORE = 4.0
-# An office needs this many other counts of a series to have a usual level.
-MIN_HISTORY = 6
+# A level from n other counts has this variance over n squared added to its doubt. Of just two
+# counts, either could be the wrong one.
+SHORT_HISTORY_VARIANCE = 4.0
 # A month's movement is shrunk as if this many more offices had reported no change.
 PRIOR_OFFICES = 5
-# Fewer counts in a year would mostly echo the count under test, so they give no movement.
-MIN_POOLED_COUNTS = 36
-# Movements take about 150 bytes per manufacturer and year, and are broadcast up to this many.
-MAX_BROADCAST_MOVEMENTS = 200_000
+# Movements take about 300 bytes per series and year, and are broadcast up to this many.
+MAX_BROADCAST_MOVEMENTS = 100_000
 
-_MAKER_YEAR = ["maker_hash", "year"]
+_SERIES_YEAR = ["series_hash", "year"]
 
 
 def flag_mistyped_counts(
@@ -39,26 +40,35 @@ def flag_mistyped_counts(
 
     ``ratio`` is the count over ``expected_registrations``, and ``score`` the signed distance in
     standard deviations. Only offices whose highest or lowest count is suspect are looked up again.
+    An office's only count of a series has nothing to be compared with; their number is logged.
     """
     keys = finest_first(series_key(facts))
     office_series = ["office_id", *keys]
     counts = complete_facts(facts).where("registrations > 0").withColumns(
         {
+            "series_hash": F.xxhash64(*keys),
             "maker_hash": F.xxhash64("manufacturer"),
             "year": F.year("month_start"),
             "month": F.month("month_start"),
         }
     )
-    movements = materialize(_movements(counts, ["maker_hash", *keys[1:]]))
+    movements = materialize(_movements(counts))
     small = movements.count() <= MAX_BROADCAST_MOVEMENTS
-    adjusted = F.log("registrations") - F.zeroifnull(F.expr("movements[month - 1]"))
+    others_excess = F.expr("excess[month - 1] - (log(registrations) - mean)")
+    movement = others_excess / (F.expr("reports[month - 1]") - 1 + PRIOR_OFFICES)
+    adjusted = F.col("adjusted")
+
+    def with_adjusted(rows: DataFrame) -> DataFrame:
+        joined = join_lookup(rows, movements, _SERIES_YEAR, "left", small)
+        return joined.withColumn("adjusted", F.log("registrations") - movement)
 
     def is_suspect(value: Column) -> Column:
         gap, score = _gap_and_score(value)
         return (F.abs(gap) >= math.log(min_ratio)) & (F.abs(score) >= min_score)
 
+    is_lone = F.col("other_counts") == 0
     habits = materialize(
-        join_lookup(counts, movements, _MAKER_YEAR, "left", small)
+        with_adjusted(counts)
         .groupBy(*office_series)
         .agg(
             (F.count("*") - 1).alias("other_counts"),
@@ -67,16 +77,12 @@ def flag_mistyped_counts(
             F.min(adjusted).alias("lowest"),
             F.max(adjusted).alias("highest"),
         )
-        .where(F.col("other_counts") >= MIN_HISTORY)
-        .where(is_suspect(F.col("lowest")) | is_suspect(F.col("highest")))
-    )
-    habit = F.xxhash64(*office_series)
-    suspects, _ = split_by_match(
-        counts.withColumn("habit", habit), habits.select(habit.alias("odd")), "habit", "odd"
+        .where(is_lone | is_suspect(F.col("lowest")) | is_suspect(F.col("highest")))
     )
+    report("typing errors", {"counts_without_history": habits.where(is_lone).count()})
     gap, score = _gap_and_score(adjusted)
     return (
-        join_lookup(suspects.join(habits, office_series), movements, _MAKER_YEAR, "left", small)
+        with_adjusted(counts.join(habits.where(~is_lone), office_series))
         .where(is_suspect(adjusted))
         .select(
             "file_id",
@@ -92,33 +98,32 @@ def flag_mistyped_counts(
     )
 
 
-def _movements(counts: DataFrame, keys: list[str]) -> DataFrame:
-    """Per manufacturer and year, how far each month's log counts lie above their series' means.
+def _movements(counts: DataFrame) -> DataFrame:
+    """Per series and year: the series' ``mean`` log count, and its manufacturer's months.
 
-    Only widely reported manufacturers get a row, which keeps the table far smaller than the facts.
+    ``excess`` sums how far the logs of a month's ``reports`` lie above their series' means.
     """
 
     def whole_year(by_month: str) -> Column:
         return F.expr(" + ".join(f"coalesce({by_month}[{slot}], 0)" for slot in range(12)))
 
+    def by_month(value: str) -> Column:
+        return F.array(*[F.expr(f"sum({value.format(slot)})") for slot in range(12)])
+
     years = (
         counts.withColumn("log", F.log("registrations"))
-        .groupBy(*keys, "year")
-        .agg(monthly_sums("log").alias("logs"), monthly_sums("1").alias("reports"))
+        .groupBy(*_SERIES_YEAR, "maker_hash")
+        .agg(monthly_sums("log").alias("logs"), monthly_sums("1").alias("counts"))
     )
-    series = Window.partitionBy(*keys)
-    mean = F.sum(whole_year("logs")).over(series) / F.sum(whole_year("reports")).over(series)
-    movements = ", ".join(
-        f"sum(logs[{slot}] - reports[{slot}] * mean) / (sum(reports[{slot}]) + {PRIOR_OFFICES})"
-        for slot in range(12)
-    )
-    return (
-        years.withColumn("mean", mean)
-        .groupBy(*_MAKER_YEAR)
-        .agg(F.expr(f"array({movements}) AS movements"), F.sum(whole_year("reports")).alias("pool"))
-        .where(F.col("pool") >= MIN_POOLED_COUNTS)
-        .drop("pool")
+    series = Window.partitionBy("series_hash")
+    mean = F.sum(whole_year("logs")).over(series) / F.sum(whole_year("counts")).over(series)
+    years = materialize(years.withColumn("mean", mean))
+    makers = years.groupBy("maker_hash", "year").agg(
+        by_month("logs[{0}] - counts[{0}] * mean").alias("excess"),
+        by_month("counts[{0}]").alias("reports"),
     )
+    joined = join_lookup(years, makers, ["maker_hash", "year"])
+    return joined.select(*_SERIES_YEAR, "mean", "excess", "reports")
 
 
 def _gap_and_score(value: Column) -> tuple[Column, Column]:
@@ -131,4 +136,5 @@ def _gap_and_score(value: Column) -> tuple[Column, Column]:
     # Even at a steady office, the log of a count n has a variance of about 1 / n. Taking the
     # smaller of the count and its expectation keeps a chance 1 from looking like an error.
     counting_noise = F.exp(-F.least(value, value - gap))
-    return gap, gap / F.sqrt(F.greatest(variance, counting_noise))
+    doubt = F.try_divide(F.lit(SHORT_HISTORY_VARIANCE), F.pow(others, 2))
+    return gap, gap / F.sqrt(F.greatest(variance, counting_noise) + doubt)

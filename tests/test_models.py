@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from motortally.models import file_types, forecast, seasons, typos, unreported
-from motortally.operators import joins
 from motortally.queries import models
 from motortally.queries.common_sql import COUNT_GROWTH, SERIES
 from motortally.queries.models_sql import ESTIMATE_UNREPORTED_MONTHS
@@ -86,6 +85,15 @@ def test_later_months_never_influence_a_forecast(spark, sample_dir):
     assert_same_rows(with_later, without)
 
 
+def test_a_year_with_few_months_still_teaches_the_season(spark):
+    flat = [count_row(day(2023, month), 100) for month in range(1, 13)]
+    sparse = [count_row(day(2020, 1), 400), count_row(day(2020, 2), 25)]
+    facts = frame(spark, "monthly_counts", flat + sparse)
+    forecasts = forecast.forecast_series(facts, day(2023, 12))
+    january, february, march = [row[1] for row in rows_of(forecasts, "month_start", "forecast")][:3]
+    assert january > 101 and february < 99 and march == pytest.approx(100)
+
+
 def test_every_file_outside_training_gets_a_type(spark, data_dir):
     scored = """
         SELECT file_id, vehicle_type, count(*) FROM monthly_counts GROUP BY ALL
@@ -177,6 +185,15 @@ def test_slipped_digits_are_flagged_but_seasons_and_large_offices_are_not(spark)
     assert ratios == pytest.approx(slips, rel=0.4)
 
 
+def test_short_histories_are_scored_and_lone_counts_are_reported(spark, caplog):
+    counts = {"SHORT": [50, 52, 49, 5100], "LONE": [9000]}
+    rows = [count_row(day(2023, m), n, k) for k, ns in counts.items() for m, n in enumerate(ns, 1)]
+    with caplog.at_level("INFO", "motortally"):
+        flagged = typos.flag_mistyped_counts(frame(spark, "monthly_counts", rows))
+    assert rows_of(flagged, "registrations", "other_counts") == [(5100, 3)]
+    assert "counts_without_history=1" in caplog.text
+
+
 def test_most_slips_hidden_in_the_sample_are_found(spark, sample_dir):
     facts = read_input(spark, sample_dir, "monthly_counts").dropna()
     # Made-up typing errors: one in two hundred sizeable counts gains a zero.
@@ -195,6 +212,5 @@ def test_the_same_counts_are_flagged_without_a_broadcast(spark, sample_dir, conf
     expected = rows_of(models.flag_mistyped_counts(spark, sample_dir))
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(typos, "MAX_BROADCAST_MOVEMENTS", 0)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     assert expected
     assert_same_rows(rows_of(models.flag_mistyped_counts(spark, sample_dir)), expected)
