@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import re
+import uuid
+from collections import defaultdict
+from collections.abc import Iterable
+from urllib.parse import quote
+
 from pyspark.sql import SparkSession
 
 
@@ -17,6 +23,10 @@ class Location:
         """The absolute path with its scheme, which means the same on every machine."""
         return self._fs.makeQualified(self._path).toString()
 
+    def uri(self) -> str:
+        """The same as a URI for ``pyarrow.fs``, through which Python tasks reach files."""
+        return quote(re.sub("^s3[an]:", "s3:", self.qualified()), safe=":/@")
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -69,3 +79,49 @@ class ScratchFolder(Location):
     def remove(self) -> None:
         self._fs.cancelDeleteOnExit(self._path)
         self._fs.delete(self._path, True)
+
+
+class VersionFolders:
+    """The subfolders that hold successive versions of something below ``parent``.
+
+    This run remembers the folders that it has made, and removes no others. Their names are no
+    partition names, so a plain read of ``parent`` never mixes two versions.
+    """
+
+    _PREFIX = "version-"
+    # Per parent, the versions made by this process and those of their parts that still exist.
+    _made: dict[str, dict[str, set[str]]] = defaultdict(dict)
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self._spark, self._parent = spark, parent
+
+    def names(self) -> list[str]:
+        """All versions there, whoever made them."""
+        return Location(self._spark, self._parent).names(f"{self._PREFIX}*")
+
+    def start(self) -> str:
+        """Make an empty version and return its name."""
+        name = self._PREFIX + uuid.uuid4().hex
+        self._below(name).make_folder()
+        self._made[self._parent][name] = {name}
+        return name
+
+    def note_parts(self, name: str, parts: Iterable[str]) -> None:
+        """Name the folders just written into a version, so that they can go one by one."""
+        own = self._made[self._parent][name]
+        own.clear()
+        own.update(part for part in parts if part.partition("/")[0] == name)
+
+    def retain(self, in_use: Iterable[str]) -> None:
+        """Remove what this run has made there, other than these versions or parts."""
+        made, in_use = self._made[self._parent], set(in_use)
+        for name, parts in list(made.items()):
+            for unused in parts - in_use if parts & in_use else [name]:
+                folder = self._below(unused)
+                folder._fs.delete(folder._path, True)
+            parts &= in_use
+            if not parts:
+                del made[name]
+
+    def _below(self, name: str) -> Location:
+        return Location(self._spark, f"{self._parent}/{name}")

@@ -16,6 +16,7 @@ from motortally.functions.evaluation import computed_once
 from motortally.functions.numbers import growth_pct
 from motortally.functions.periods import month_index, month_start, quarter_of
 from motortally.operators.rollups import (
+    SOURCE_ROWS,
     month_rows,
     quarter_rows,
     quarter_totals,
@@ -74,23 +75,29 @@ def years_to_revise(changed: Iterable[int]) -> tuple[list[int], list[int]]:
     return sorted(revised), sorted(revised | {year - 1 for year in revised})
 
 
-def beside_old_totals(years: DataFrame, old_years: DataFrame, replaced: Sequence[int]) -> DataFrame:
-    """Year rows before and after ``years`` take the place of the ``replaced`` calendar years.
+def beside_old_totals(old_years: DataFrame, difference: DataFrame) -> DataFrame:
+    """``counted_year_rows`` before and after those of a signed ``difference`` are added to them.
 
     Each edition has all the totals that its growth depends on, and the older one's names begin
     with ``old_``. ``revised`` marks the rows in which the two differ.
     """
-    keys = series_key(years)
-    carried = F.when(~F.col("year").isin(list(replaced)), F.col("totals"))
-    old_years = old_years.withColumns({"old_totals": F.col("totals"), "totals": carried})
+    keys = series_key(old_years)
+    old = {"old_totals": F.col("totals"), "old_rows": F.col(SOURCE_ROWS)}
+
+    def added(name: str) -> Column:
+        sums = (f"if(sum({SOURCE_ROWS}[{n}]) > 0, sum({name}[{n}]), NULL)" for n in range(12))
+        return F.expr(f"array({', '.join(sums)})").alias(name)
+
     editions = ("totals", "old_totals")
     last_years = {f"{n}_last_year": previous_period(n, keys, F.col("year")) for n in editions}
     same = F.expr("totals <=> old_totals AND totals_last_year <=> old_totals_last_year")
+    same &= F.col(SOURCE_ROWS).eqNullSafe(F.col("old_rows"))
     return (
-        years.unionByName(old_years, allowMissingColumns=True)
+        old_years.withColumns(old)
+        .unionByName(difference, allowMissingColumns=True)
         .repartition(*keys)
         .groupBy(*finest_first(keys), "year")
-        .agg(*[F.first(name, ignorenulls=True).alias(name) for name in editions])
+        .agg(added("totals"), added(SOURCE_ROWS), *[F.first(n, True).alias(n) for n in old])
         .withColumns(last_years)
         .withColumns({**_quarter_sums("old_"), "revised": ~same})
     )

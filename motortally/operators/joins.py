@@ -1,16 +1,12 @@
-"""Joins of many rows to per-key tables that neither overload a task nor shuffle without need."""
+"""Joining many rows to a per-key table without overloading the task of a hot key."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A table of ids and timestamps with this many rows takes some 20 MB.
+# A table of a few numbers per row with this many rows takes some 20 MB.
 MAX_BROADCAST_ROWS = 500_000
-# The largest Bloom filter, in 64-bit words: enough for about 16 million keys.
-MAX_FILTER_WORDS = 2**21
-# Up to this many keys are handed to a Parquet scan one by one; of more, only their range.
-MAX_LISTED_KEYS = 500
 
 
 def join_lookup(
@@ -27,47 +23,3 @@ def join_lookup(
         return rows.join(F.broadcast(lookup), on, how)
     keys = [on] if isinstance(on, str) else on
     return rows.join(lookup.repartition(F.xxhash64(*keys)), on, how)
-
-
-def split_by_match(
-    rows: DataFrame, table: DataFrame, key: str, table_key: str, condition: Column | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """The rows that match a row of the narrow ``table`` on key and ``condition``, and the rest.
-
-    Meant for a table of integer keys that concerns few of the rows. It is counted, and broadcast
-    if it is small. Otherwise a Bloom filter of bounded size is broadcast in its place, and only
-    the rows that pass the filter are shuffled for the exact join. Either way, the scan for the
-    matching rows skips row groups that cannot hold one of the keys.
-    """
-    matches = F.col(key) == F.col(table_key)
-    if condition is not None:
-        matches &= condition
-    size, low, high = table.agg(F.count(table_key), F.min(table_key), F.max(table_key)).first()
-    if not size:
-        return rows.limit(0), rows
-    nearby = F.col(key).between(low, high)
-    if size <= MAX_LISTED_KEYS:
-        listed = [f"{value}L" for (value,) in table.select(table_key).dropna().collect()]
-        nearby = F.expr(f"`{key}` IN ({', '.join(listed)})")
-    if size <= MAX_BROADCAST_ROWS:
-        matching, others = _split(rows, F.broadcast(table), matches)
-        return matching.where(nearby), others
-
-    words = min(size // 8 + 1, MAX_FILTER_WORDS)
-    word, bits = _filter_bits(table_key, words)
-    bloom = table.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
-    word, bits = _filter_bits(key, words)
-    passes = (word == F.col("filter_word")) & (F.col("filter_bits").bitwiseAND(bits) == bits)
-    candidates, bystanders = _split(rows, F.broadcast(bloom), passes)
-    matching, mistaken = _split(candidates, table, matches)
-    return matching.where(nearby), bystanders.unionByName(mistaken)
-
-
-def _split(rows: DataFrame, table: DataFrame, matches: Column) -> tuple[DataFrame, DataFrame]:
-    return rows.join(table, matches, "left_semi"), rows.join(table, matches, "left_anti")
-
-
-def _filter_bits(key: str, words: int) -> tuple[Column, Column]:
-    """The word of a Bloom filter that a key belongs to, and the three bits that it sets there."""
-    bits = " | ".join(f"shiftleft(1L, hash({seed}, `{key}`) & 63)" for seed in range(3))
-    return F.pmod(F.xxhash64(key), words), F.expr(bits)

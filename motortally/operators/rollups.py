@@ -18,6 +18,9 @@ from motortally.functions.periods import MONTHS, quarter_label
 from motortally.operators.reshape import month_columns, with_calendar_columns, with_calendar_year
 from motortally.schemas import series_key
 
+# The number of rows behind a total, which tells a month that has lost them all from a total of 0.
+SOURCE_ROWS = "source_rows"
+
 
 def require_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Drop rows with a null in any of the columns, by tests that reach the Parquet scan."""
@@ -48,6 +51,17 @@ def year_rows(
     return dated.groupBy(*keys, "year").agg(monthly_sums("amount").alias("totals"))
 
 
+def counted_year_rows(facts: DataFrame) -> DataFrame:
+    """Year rows in which the column ``source_rows`` is summed by month as well."""
+    dated = complete_facts(facts).withColumns(
+        {"year": F.year("month_start"), "month": F.month("month_start")}
+    )
+    return dated.groupBy(*series_key(facts), "year").agg(
+        monthly_sums("coalesce(registrations, 0)").alias("totals"),
+        monthly_sums(SOURCE_ROWS).alias(SOURCE_ROWS),
+    )
+
+
 def monthly_sums(amount: str) -> Column:
     """An aggregate: the twelve sums of ``amount`` by ``month``, null for a month without rows."""
     sums = ", ".join(f"sum(if(month = {month}, {amount}, NULL))" for month in MONTHS)

@@ -11,27 +11,28 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motortally.operators.joins import split_by_match
+from motortally.operators.joins import join_lookup
 from motortally.session import materialize
 
 
 @dataclass(frozen=True)
 class Settlement:
-    """The loaded rows that stay or go, and the re-sent rows that come in.
-
-    ``retracted_years`` has a ``year`` for each arrival year that may hold retracted rows. It is
-    known without another pass over the loaded rows.
-    """
+    """The loaded rows that stay or go, and the re-sent rows that come in."""
 
     kept: DataFrame
     retracted: DataFrame
     accepted: DataFrame
-    retracted_years: DataFrame
 
     @property
     def merged(self) -> DataFrame:
         return self.kept.unionByName(self.accepted)
 
+    @property
+    def difference(self) -> DataFrame:
+        """The rows that start or stop counting, with a ``sign`` of 1 or -1."""
+        going = self.retracted.withColumn("sign", F.lit(-1))
+        return going.unionByName(self.accepted.withColumn("sign", F.lit(1)))
+
 
 def settle_versions(loaded: DataFrame, resent: DataFrame) -> Settlement:
     """Split both tables by whether a row belongs to its file's standing version.
@@ -49,69 +50,49 @@ def settle_versions(loaded: DataFrame, resent: DataFrame) -> Settlement:
     )
     latest = F.greatest("loaded_at", "resent_at")
     contested = materialize(
-        files.where("resent_at IS NOT NULL OR first_loaded_at < loaded_at").withColumns(
-            {"latest_at": latest, "resent_wins": F.col("resent_at").eqNullSafe(latest)}
+        files.where("resent_at IS NOT NULL OR first_loaded_at < loaded_at").select(
+            "contested_id",
+            latest.alias("latest_at"),
+            F.col("resent_at").eqNullSafe(latest).alias("resent_wins"),
         )
     )
+    same_file = F.col("file_id") == F.col("contested_id")
     is_latest, resent_wins = F.col("received_at") == F.col("latest_at"), F.col("resent_wins")
-    loses = resent_wins | ~is_latest
-    retracted, kept = split_by_match(loaded, contested, "file_id", "contested_id", loses)
-    wins = (F.col("file_id") == F.col("contested_id")) & resent_wins & is_latest
-    accepted = resent.join(contested, wins, "left_semi")
-    losing_files = contested.where("resent_wins OR first_loaded_at < loaded_at")
-    years = F.explode(F.sequence(F.year("first_loaded_at"), F.year("loaded_at")))
-    return Settlement(kept, retracted, accepted, losing_files.select(years.alias("year")))
-
-
-def file_versions(loaded: DataFrame) -> DataFrame:
-    """One row per file: when its latest version came, and whether it ``has_older`` ones."""
-    latest = F.max("received_at")
-    return loaded.groupBy("file_id").agg(
-        latest.alias("received_at"), (F.min("received_at") < latest).alias("has_older")
+    loses = same_file & (resent_wins | ~is_latest)
+    return Settlement(
+        kept=loaded.join(contested, loses, "left_anti"),
+        retracted=loaded.join(contested, loses, "left_semi"),
+        accepted=resent.join(contested, same_file & resent_wins & is_latest, "left_semi"),
     )
 
 
-def latest_versions(loaded: DataFrame, versions: DataFrame) -> DataFrame:
-    """The rows of each file's latest version, given the table's ``file_versions``."""
-    repeated = versions.where("has_older").selectExpr("file_id AS id", "received_at AS latest_at")
-    is_older = F.col("received_at") < F.col("latest_at")
-    return split_by_match(loaded, repeated, "file_id", "id", is_older)[1]
+def latest_versions(loaded: DataFrame) -> DataFrame:
+    """The rows of each file's latest version."""
+    return settle_versions(loaded, loaded.limit(0)).kept
 
 
-def version_changes(
-    loaded: DataFrame, versions: DataFrame, earlier: DataFrame, arriving: DataFrame
-) -> DataFrame:
-    """The rows that start or stop counting because of ``arriving``, with a ``sign`` of 1 or -1.
+def version_changes(loaded: DataFrame, earlier: DataFrame, arriving: DataFrame) -> DataFrame:
+    """All rows of the files that ``arriving`` names, and what that delivery does to them.
 
-    ``versions`` are the ``file_versions`` of ``loaded``, and ``earlier`` holds the re-sent rows
-    seen so far. Arriving rows of the standing re-sent version complete it, so a version may come
-    in several parts. Winners are found from arrival times alone; ``loaded`` is searched only for
-    the files that are replaced for the first time.
+    ``earlier`` holds re-sent rows from before. ``stands`` tells whether a row counts now, ``sign``
+    is 1 or -1 if it starts or stops counting and else 0, and ``resent`` is false for loaded rows.
+    Arriving rows of the standing re-sent version complete it, so a version may come in parts.
     """
 
-    def times(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(F.col("file_id").alias("id"), F.col("received_at").alias(name))
-
-    arrivals = times(file_versions(arriving), "arriving_at")
-    winners = materialize(
-        times(versions, "loaded_at")
-        .unionByName(times(file_versions(earlier), "earlier_at"), allowMissingColumns=True)
-        .join(arrivals, "id", "left_semi")
-        .unionByName(arrivals, allowMissingColumns=True)
-        .groupBy("id")
-        .agg(*[F.max(name).alias(name) for name in ("loaded_at", "earlier_at", "arriving_at")])
-        .where("arriving_at = greatest(loaded_at, earlier_at, arriving_at)")
+    def marked(rows: DataFrame, resent: bool, known: bool) -> DataFrame:
+        return rows.withColumns({"resent": F.lit(resent), "known": F.lit(known)})
+
+    known = marked(loaded, False, True).unionByName(marked(earlier, True, True))
+    concerned = known.join(arriving.select("file_id").distinct(), "file_id", "left_semi")
+    rows = materialize(concerned.unionByName(marked(arriving, True, False)))
+    version = F.struct("received_at", "resent")
+    files = rows.groupBy("file_id").agg(
+        F.max(F.when(F.col("known"), version)).alias("before"), F.max(version).alias("after")
     )
-    was_resent = F.expr("earlier_at <=> greatest(loaded_at, earlier_at)")
-    from_loaded, _ = split_by_match(
-        loaded, winners.where(~was_resent), "file_id", "id", F.expr("received_at = loaded_at")
+    stood, stands = F.col("known") & version.eqNullSafe(F.col("before")), version == F.col("after")
+    return join_lookup(rows, files, "file_id").select(
+        *arriving.columns,
+        "resent",
+        stands.alias("stands"),
+        (stands.cast("int") - stood.cast("int")).alias("sign"),
     )
-    overtaken = winners.where(was_resent).where("earlier_at < arriving_at")
-    from_earlier = _rows_of_version(earlier, overtaken, "earlier_at")
-    retracted = from_loaded.unionByName(from_earlier).withColumn("sign", F.lit(-1))
-    accepted = _rows_of_version(arriving, winners, "arriving_at").withColumn("sign", F.lit(1))
-    return retracted.unionByName(accepted)
-
-
-def _rows_of_version(rows: DataFrame, files: DataFrame, time: str) -> DataFrame:
-    return rows.join(files, F.expr(f"file_id = id AND received_at = {time}"), "left_semi")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,7 +33,7 @@ def view_growth(facts: DataFrame, view: str) -> DataFrame:
 
 def view_table(spark: SparkSession, output: str, view: str) -> Table:
     """``monthly_view`` or ``quarterly_view``, partitioned by year."""
-    return Table(spark, f"{output}/{view.lower()}_view", partition_by="year")
+    return Table(spark, f"{output}/{view.lower()}_view", "year")
 
 
 def store_view(facts: DataFrame, output: str, view: str) -> Table:
@@ -56,6 +57,12 @@ def answer_selections(growth: DataFrame, selections: DataFrame, view: str) -> Da
     return _all_panels(match_selections(growth, selections), selections, view)
 
 
+def answer_views(growth: Mapping[str, DataFrame], selections: DataFrame) -> DataFrame:
+    """``answer_selections`` for each of the growth tables, which are given by view."""
+    answers = [answer_selections(rows, selections, view) for view, rows in growth.items()]
+    return reduce(lambda left, right: left.union(right), answers)
+
+
 def answer_selection(growth: DataFrame, selection: Selection) -> DataFrame:
     """The same panels for one interactive selection, reading only the years that it covers."""
     return _all_panels(*_alone(growth, selection), selection.view).drop("selection_id")

@@ -40,7 +40,8 @@ def growth_table(spark: SparkSession, output: str, view: str) -> Table:
     The monthly table is sorted by date, so it can be partitioned by year. The quarterly table is
     sorted by series, and its row groups are skipped by type and name instead.
     """
-    return Table(spark, f"{output}/{view.lower()}_growth", "year" if view == MONTHLY else None)
+    partition_by = ["year"] if view == MONTHLY else []
+    return Table(spark, f"{output}/{view.lower()}_growth", *partition_by)
 
 
 def run_growth(

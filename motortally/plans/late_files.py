@@ -1,77 +1,102 @@
 """Applying late and re-sent returns to the stored facts and the stored growth table.
 
-The jobs rewrite only the years that change, commit in one step, and can be run again safely.
+The jobs read and rewrite only the partitions that a delivery concerns, commit in one step, and can
+be run again safely.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motortally.operators.growth import (
     beside_old_totals,
     compare_months,
     growth_changes,
+    monthly_growth,
     years_to_revise,
 )
-from motortally.operators.rollups import year_rows, years_in
+from motortally.operators.revisions import revision_history
+from motortally.operators.rollups import SOURCE_ROWS, counted_year_rows, years_in
 from motortally.operators.selections import MONTHLY
-from motortally.operators.versions import file_versions, latest_versions, settle_versions
-from motortally.plans.dashboard import store_view, view_table
+from motortally.operators.versions import latest_versions, settle_versions
+from motortally.plans.dashboard import view_table
 from motortally.schemas import series_key
 from motortally.session import materialize
-from motortally.sinks.table import Table
+from motortally.sinks.table import BUCKET, Table, bucket_of
+
+# Files are spread over so many buckets that one holds about this many rows, and at least these.
+ROWS_PER_BUCKET = 50_000_000
+MIN_BUCKETS = 4
 
 _ARRIVAL_YEAR = "received_year"
 
 
+def file_buckets(counts: DataFrame) -> int:
+    return max(MIN_BUCKETS, counts.count() // ROWS_PER_BUCKET)
+
+
 def facts_table(spark: SparkSession, output: str) -> Table:
-    """The stored counts, partitioned by year of arrival so that a version lies in one partition."""
-    return Table(spark, f"{output}/facts", partition_by=_ARRIVAL_YEAR)
+    """The stored counts. A file has one bucket, and a version of it one year of arrival."""
+    return Table(spark, f"{output}/facts", BUCKET, _ARRIVAL_YEAR)
 
 
-def store_facts(counts: DataFrame, output: str) -> Table:
-    return facts_table(counts.sparkSession, output).replace(_with_arrival_year(counts))
+def store_facts(counts: DataFrame, output: str, buckets: int | None = None) -> Table:
+    """Store each file's latest version, so that a delivery concerns only the files it names."""
+    buckets = buckets or file_buckets(counts)
+    table = facts_table(counts.sparkSession, output)
+    rows = _placed(latest_versions(counts), buckets)
+    return table.replace(rows.hint("rebalance", *table.partition_by), buckets=buckets)
 
 
 def read_facts(table: Table) -> DataFrame:
-    return table.read().drop(_ARRIVAL_YEAR)
+    return table.read().drop(*table.partition_by)
 
 
 def upsert_files(table: Table, resent: DataFrame) -> Table:
     """Let each delivered file replace its older version whole, or join the table if it is new."""
-    settlement = settle_versions(table.read(), _with_arrival_year(resent))
-    years = years_in(settlement.retracted_years)
-    rewritten = settlement.kept.where(F.col(_ARRIVAL_YEAR).isin(years))
-    return table.replace_partitions(years, rewritten.unionByName(settlement.accepted))
+    settlement = settle_versions(*_beside_stored(table, resent))
+    partitions = table.partitions_of(settlement.difference)
+    place = F.concat_ws("/", *table.partition_by)
+    rows = settlement.merged.where(place.isin([f"{bucket}/{year}" for bucket, year in partitions]))
+    return table.replace_partitions(partitions, rows.hint("rebalance", *table.partition_by))
+
+
+def store_growth(counts: DataFrame, output: str) -> Table:
+    """Store ``monthly_view`` with each month's ``source_rows``, as ``refresh_growth`` needs it."""
+    years = counted_year_rows(counts.withColumn(SOURCE_ROWS, F.lit(1)))
+    return view_table(counts.sparkSession, output, MONTHLY).replace(_counted(monthly_growth(years)))
 
 
 def refresh_growth(table: Table, loaded: DataFrame, resent: DataFrame) -> DataFrame:
-    """Update the monthly growth table of ``loaded`` for ``resent``, and list what changed.
+    """Update the table of ``store_growth`` for ``resent``, and list what changed.
 
-    Only the years that gain or lose rows are summed again. The years around them, which growth
-    compares with, come from the stored table. Old and new totals meet as year rows, so no monthly
-    row is shuffled, and a year in which nothing differs is not rewritten.
+    Only the rows that start or stop counting are summed, and added to the stored totals, so
+    ``loaded`` need hold no more than the files that ``resent`` names. A year in which nothing
+    differs is not rewritten. The difference is committed with a digest, and not applied twice.
     """
-    settlement = settle_versions(loaded, resent)
-    moved = settlement.retracted.unionByName(settlement.accepted)
-    changed = years_in(moved.select(F.year("month_start").alias("year")))
+    moved = materialize(settle_versions(loaded, resent).difference)
+    digest = F.sum(F.xxhash64(*moved.columns).cast("decimal(38, 0)")).cast("string")
+    delivery, changed = moved.agg(digest, F.collect_set(F.year("month_start"))).first()
+    if table.notes().get("delivery") == delivery:
+        changed = []
     dependent, needed = years_to_revise(changed)
 
-    year = F.col("year")
-    stored = year_rows(table.read().where(year.isin(needed)))
-    summed = year_rows(settlement.merged.where(_in_years("month_start", changed)))
-    editions = materialize(beside_old_totals(summed, stored, changed).where(year.isin(dependent)))
-    revised = years_in(editions.where("revised"))
-    current = editions.select(*series_key(loaded), "year", "totals", "totals_last_year")
-    table.replace_partitions(revised, compare_months(current.where(year.isin(revised))))
+    year, sign = F.col("year"), F.col("sign")
+    signed = moved.withColumns({"registrations": sign * F.col("registrations"), SOURCE_ROWS: sign})
+    stored = counted_year_rows(table.read(zip(needed)))
+    editions = beside_old_totals(stored, counted_year_rows(signed))
+    editions = materialize(editions.where(year.isin(dependent)))
+    if revised := years_in(editions.where("revised")):
+        columns = [*series_key(loaded), SOURCE_ROWS, "year", "totals", "totals_last_year"]
+        months = compare_months(editions.select(columns).where(year.isin(revised)))
+        table.replace_partitions(zip(revised), _counted(months), delivery=delivery)
     return growth_changes(editions)
 
 
 def load_counts(counts: DataFrame, output: str) -> None:
     """Store ``facts`` and ``monthly_view``, the tables that ``apply_late_files`` keeps current."""
-    latest = latest_versions(counts, materialize(file_versions(counts).where("has_older")))
-    store_view(read_facts(store_facts(latest, output)), output, MONTHLY)
+    store_growth(read_facts(store_facts(counts, output)), output)
 
 
 def apply_late_files(resent: DataFrame, output: str) -> DataFrame:
@@ -82,16 +107,30 @@ def apply_late_files(resent: DataFrame, output: str) -> DataFrame:
     """
     spark = resent.sparkSession
     facts = facts_table(spark, output)
-    changes = refresh_growth(view_table(spark, output, MONTHLY), read_facts(facts), resent)
+    changes = refresh_growth(view_table(spark, output, MONTHLY), *_beside_stored(facts, resent))
     upsert_files(facts, resent)
     return changes
 
 
-def _in_years(day: str, years: list[int]) -> Column:
-    """Stated as date ranges, which a Parquet scan can use to skip row groups."""
-    spans = [f"{day} BETWEEN make_date({y}, 1, 1) AND make_date({y}, 12, 31)" for y in years]
-    return F.expr(" OR ".join(spans) or "false")
+def history_table(spark: SparkSession, output: str) -> Table:
+    return Table(spark, f"{output}/growth_history")
+
+
+def store_history(loaded: DataFrame, resent: DataFrame, output: str) -> Table:
+    """Store ``growth_history``, from which ``figures_as_of`` restores what was shown at a time."""
+    return history_table(loaded.sparkSession, output).replace(revision_history(loaded, resent))
+
+
+def _beside_stored(table: Table, resent: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored buckets that hold the delivery's files, and the delivery in the same shape."""
+    resent = _placed(resent, table.notes()["buckets"])
+    return table.read(table.partitions_of(resent.select(BUCKET))), resent
+
+
+def _placed(counts: DataFrame, buckets: int) -> DataFrame:
+    arrival_year = F.year("received_at").alias(_ARRIVAL_YEAR)
+    return counts.select("*", bucket_of(["file_id"], buckets), arrival_year)
 
 
-def _with_arrival_year(counts: DataFrame) -> DataFrame:
-    return counts.withColumn(_ARRIVAL_YEAR, F.year("received_at"))
+def _counted(months: DataFrame) -> DataFrame:
+    return months.withColumn(SOURCE_ROWS, F.expr(f"{SOURCE_ROWS}[month - 1]"))

@@ -4,9 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from motortally.operators.selections import MONTHLY
-from motortally.plans.dashboard import store_view
-from motortally.plans.late_files import read_facts, refresh_growth, store_facts, upsert_files
+from motortally.plans.late_files import (
+    read_facts,
+    refresh_growth,
+    store_facts,
+    store_growth,
+    store_history,
+    upsert_files,
+)
 from motortally.session import new_folder
 from motortally.sources.inputs import read_input
 
@@ -20,5 +25,11 @@ def upsert_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_growth_after_late_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the stored monthly growth table up to date, and list the rows that changed."""
     loaded = read_input(spark, data_dir, "monthly_counts")
-    table = store_view(loaded, new_folder(spark, "refresh"), MONTHLY)
+    table = store_growth(loaded, new_folder(spark, "refresh"))
     return refresh_growth(table, loaded, read_input(spark, data_dir, "resent_counts"))
+
+
+def growth_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state that each monthly total and its YoY growth went through, and when it held."""
+    loaded, resent = (read_input(spark, data_dir, n) for n in ("monthly_counts", "resent_counts"))
+    return store_history(loaded, resent, new_folder(spark, "history")).read()

@@ -1,6 +1,6 @@
 """The results of ``queries.late_files`` in DuckDB SQL."""
 
-from motortally.queries.common_sql import COUNT_GROWTH, SERIES, growth_tables
+from motortally.queries.common_sql import COMPLETE, COUNT_GROWTH, SERIES, change, growth_tables
 
 UPSERT_RESENT_FILES = """
     SELECT * EXCLUDE (resent)
@@ -20,3 +20,50 @@ REFRESH_GROWTH_AFTER_LATE_FILES = f"""
         OR stale.yoy_growth_pct IS DISTINCT FROM fresh.yoy_growth_pct
         OR stale.qoq_growth_pct IS DISTINCT FROM fresh.qoq_growth_pct
 """
+
+GROWTH_REVISION_HISTORY = f"""
+    WITH counted AS (
+        SELECT * FROM (
+            SELECT *, false AS resent FROM monthly_counts
+            UNION ALL SELECT *, true FROM resent_counts)
+        QUALIFY rank() OVER (PARTITION BY file_id, received_at ORDER BY resent DESC) = 1
+    ),
+    versions AS (SELECT DISTINCT file_id, received_at FROM counted),
+    lives AS (
+        SELECT *, (
+            SELECT min(later.received_at) FROM versions later
+            WHERE later.file_id = counted.file_id AND later.received_at > counted.received_at
+        ) AS replaced_at
+        FROM counted WHERE {COMPLETE}
+    ),
+    uses AS (
+        SELECT *, true AS own FROM lives
+        UNION ALL
+        SELECT * REPLACE ((month_start + INTERVAL 1 YEAR)::DATE AS month_start), false FROM lives
+    ),
+    moments AS (
+        SELECT DISTINCT {SERIES}, month_start, unnest([received_at, replaced_at]) AS valid_from
+        FROM uses
+    ),
+    states AS (
+        SELECT {SERIES}, month_start, valid_from,
+            (sum(coalesce(registrations, 0)) FILTER (stands AND own))::BIGINT AS total,
+            (sum(coalesce(registrations, 0)) FILTER (stands AND NOT own))::BIGINT AS earlier
+        FROM (
+            SELECT *,
+                received_at <= valid_from AND coalesce(replaced_at > valid_from, true) AS stands
+            FROM moments JOIN uses USING ({SERIES}, month_start) WHERE valid_from IS NOT NULL)
+        GROUP BY ALL
+    ),
+    changes AS (
+        SELECT * FROM states
+        WINDOW in_time AS (PARTITION BY {SERIES}, month_start ORDER BY valid_from)
+        QUALIFY total IS DISTINCT FROM lag(total) OVER in_time
+            OR earlier IS DISTINCT FROM lag(earlier) OVER in_time
+    )
+    SELECT {SERIES}, month_start, valid_from,
+        lead(valid_from) OVER (PARTITION BY {SERIES}, month_start ORDER BY valid_from) AS valid_to,
+        total AS registrations, earlier AS registrations_last_year,
+        abs({change("total", "earlier")}) AS yoy_growth_pct
+    FROM changes QUALIFY total IS NOT NULL
+"""

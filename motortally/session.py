@@ -65,8 +65,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark).rstrip('/')}/motortally/{purpose}-{uuid.uuid4().hex}"
+    """A new folder in the shared one, which is removed when the application ends."""
+    return _scratch_folder(spark, purpose).qualified()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -77,8 +77,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     enclosing ``scratch_scope``.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    _scoped_scratch.get([]).append(ScratchFolder(spark, folder))
+    scratch = _scratch_folder(spark, "scratch")
+    _scoped_scratch.get([]).append(scratch)
+    folder = scratch.qualified()
     rows.write.parquet(folder, mode="append")
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -101,3 +102,8 @@ def run_together(spark: SparkSession, steps: Iterable[Callable[[], object]]) ->
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+
+
+def _scratch_folder(spark: SparkSession, purpose: str) -> ScratchFolder:
+    parent = f"{shared_folder(spark).rstrip('/')}/motortally"
+    return ScratchFolder(spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")

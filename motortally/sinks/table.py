@@ -11,35 +11,47 @@ import json
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from motortally.filesystem import Location
+from motortally.filesystem import Location, VersionFolders
 from motortally.functions.text import named
 
-_WRITE_PREFIX = "write=w"
+BUCKET = "bucket"
+# Appended folders are merged whenever there are this many of the same generation.
+MERGE_FAN_IN = 4
+
+Partition = tuple[int, ...]
+
+
+def bucket_of(keys: Iterable[str], buckets: int) -> Column:
+    """A partition column that spreads keys evenly, so that a change to one rewrites few others."""
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int").alias(BUCKET)
 
 
 class Table:
     """A stored table with one writer at a time and any number of readers.
 
-    ``partition_by`` names a non-null integer column. Every write method accepts ``notes``,
-    which are committed with the rows; jobs use them to recognise work they have already done.
-    Nothing is ever deleted: see ``unused_folders``.
+    ``partition_by`` names non-null integer columns. Every write method accepts ``notes``, which
+    are committed with the rows; jobs use them to recognise work they have already done.
+
+    Replaced rows stay readable for one more commit. After that they are removed if this run wrote
+    them. What earlier runs wrote is never removed: see ``unused_folders``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, *partition_by: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.partition_by = partition_by
+        self.partition_by = list(partition_by)
+        self._writes = VersionFolders(spark, self.path)
 
     def exists(self) -> bool:
         """Whether a write has finished. Folders left by a stopped write do not count."""
         return self._latest_version() > 0
 
     def notes(self) -> dict:
-        """The notes of the latest write; empty if there is none."""
+        """The notes given since the table was last replaced whole; empty if there are none."""
         return self._latest()["notes"]
 
     def folders(self) -> list[str]:
@@ -48,65 +60,99 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, which may go once no job is running."""
-        writes = Location(self.spark, self.path).names(f"{_WRITE_PREFIX}*")
         latest = self._latest()
-        found = {name for write in writes for name in self._written(write, latest["partition_by"])}
+        found = {
+            name
+            for write in self._writes.names()
+            for name in self._written(write, latest["partition_by"])
+        }
         return [f"{self.path}/{folder}" for folder in sorted(found - set(latest["folders"]))]
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not change what the returned DataFrame holds."""
+    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+        """The current rows, or those of some partitions, named by their leading values."""
         latest = self._finished()
-        schema = StructType.fromJson(latest["schema"])
-        if not latest["folders"]:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(1).select(nulls).limit(0)
-        reader = self.spark.read.schema(schema)
-        folders = [f"{self.path}/{folder}" for folder in latest["folders"]]
-        if not latest["partition_by"]:
-            return reader.parquet(*folders)
-        rows = reader.option("basePath", self.path).parquet(*folders)
-        return rows.select([named(name) for name in schema.names])
+        if partitions is None:
+            return self._scan(latest, latest["folders"])
+        return self._scan(latest, _folders_of(partitions, latest["folders"]))
+
+    def partitions_of(self, rows: DataFrame) -> list[Partition]:
+        """The partitions that ``rows`` fall into, by as many partition columns as they have."""
+        present = [name for name in self.partition_by if name in rows.columns]
+        return sorted(map(tuple, rows.select(present).distinct().collect()))
 
-    def create_if_absent(self, schema: StructType) -> None:
+    def create_if_absent(self, schema: StructType, **notes) -> None:
         """Start the table without rows, unless it exists."""
         if not self.exists():
-            self._commit(1, schema, [], {})
+            self._commit(1, schema, [], notes)
 
     def replace(self, rows: DataFrame, **notes) -> Table:
         """Make ``rows`` the whole table."""
-        return self._write(rows, self._latest_version(), [], notes)
+        return self._write(rows, self._latest(), [], notes)
 
     def append(self, rows: DataFrame, **notes) -> Table:
-        return self.replace_partitions([], rows, **notes)
+        """Add ``rows``. Now and then they take the newest folders in, like a counter that carries.
 
-    def replace_partitions(self, values: Iterable[int], rows: DataFrame, **notes) -> Table:
-        """Drop the partitions with these values and add ``rows``; other files are not touched."""
+        After n appends there are O(log n) folders, and a row has been rewritten O(log n) times.
+        """
         latest = self._finished()
+        merged, version = 0, latest["version"]
+        while version % MERGE_FAN_IN == 0:
+            merged, version = merged + MERGE_FAN_IN - 1, version // MERGE_FAN_IN
+        if newest := latest["folders"][::-1][:merged]:
+            rows = self._scan(latest, newest).unionByName(rows).hint("rebalance")
+        return self._amend(latest, newest, rows, notes)
+
+    def replace_partitions(
+        self, partitions: Iterable[Partition], rows: DataFrame, **notes
+    ) -> Table:
+        """Drop these partitions and add ``rows``; other files are not touched."""
+        latest = self._finished()
+        return self._amend(latest, _folders_of(partitions, latest["folders"]), rows, notes)
+
+    def compact(self) -> Table:
+        """Rewrite the rows of many small appends into one folder of well-sized files."""
+        return self.replace(self.read().hint("rebalance", *self.partition_by), **self.notes())
+
+    def _scan(self, commit: dict, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(commit["schema"])
+        if not folders:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            return self.spark.range(1).select(nulls).limit(0)
+        reader = self.spark.read.schema(schema)
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        if not commit["partition_by"]:
+            return reader.parquet(*paths)
+        # The partitions lie below different writes, which Spark accepts only if told to.
+        reader = reader.options(basePath=self.path, ignoreInvalidPartitionPaths=True)
+        return reader.parquet(*paths).select([named(name) for name in schema.names])
+
+    def _amend(self, latest: dict, dropped: list[str], rows: DataFrame, notes: dict) -> Table:
         stored = StructType.fromJson(latest["schema"])
         columns = {field.name: field.dataType.simpleString() for field in stored}
         if dict(rows.dtypes) != columns or latest["partition_by"] != self.partition_by:
             raise ValueError(f"the rows do not have the columns or partitions of {self.path}")
-        dropped = tuple(f"/{self.partition_by}={value}" for value in values)
-        kept = [folder for folder in latest["folders"] if not folder.endswith(dropped)]
-        return self._write(rows.select(*map(named, columns)), latest["version"], kept, notes)
-
-    def compact(self) -> Table:
-        """Rewrite the rows of many small appends into one folder of well-sized files."""
-        by = [self.partition_by] if self.partition_by else []
-        return self.replace(self.read().hint("rebalance", *by), **self.notes())
-
-    def _write(self, rows: DataFrame, version: int, kept: list[str], notes: dict) -> Table:
-        write = _WRITE_PREFIX + uuid.uuid4().hex
-        rows.write.parquet(f"{self.path}/{write}", partitionBy=self.partition_by)
-        folders = kept + self._written(write, self.partition_by)
-        self._commit(version + 1, rows.schema, folders, notes)
+        gone = set(dropped)
+        kept = [folder for folder in latest["folders"] if folder not in gone]
+        return self._write(rows.select(*map(named, columns)), latest, kept, latest["notes"] | notes)
+
+    def _write(self, rows: DataFrame, latest: dict, kept: list[str], notes: dict) -> Table:
+        write = self._writes.start()
+        rows.write.parquet(f"{self.path}/{write}", mode="append", partitionBy=self.partition_by)
+        written = self._written(write, self.partition_by)
+        self._writes.note_parts(write, written)
+        self._commit(latest["version"] + 1, rows.schema, kept + written, notes)
+        self._writes.retain([*latest["folders"], *written])
         return self
 
-    def _written(self, write: str, partition_by: str | None) -> list[str]:
-        if not partition_by:
-            return [write]
-        names = Location(self.spark, f"{self.path}/{write}").names(f"{partition_by}=*")
-        return [f"{write}/{name}" for name in names]
+    def _written(self, write: str, partition_by: list[str]) -> list[str]:
+        folders = [write]
+        for column in partition_by:
+            folders = [
+                f"{folder}/{name}"
+                for folder in folders
+                for name in Location(self.spark, f"{self.path}/{folder}").names(f"{column}=*")
+            ]
+        return folders
 
     def _commit(self, version: int, schema: StructType, folders: list[str], notes: dict) -> None:
         commit = {
@@ -144,3 +190,13 @@ class Table:
         if not latest["version"]:
             raise FileNotFoundError(f"no finished table at {self.path}")
         return latest
+
+
+def _folders_of(partitions: Iterable[Partition], folders: list[str]) -> list[str]:
+    wanted = set(partitions)
+
+    def is_wanted(folder: str) -> bool:
+        values = tuple(int(level.partition("=")[2]) for level in folder.split("/")[1:])
+        return any(values[: depth + 1] in wanted for depth in range(len(values)))
+
+    return list(filter(is_wanted, folders))

@@ -14,22 +14,34 @@ from motortally.operators.columns import find_roles
 from motortally.operators.reshape import PIVOT_COLUMNS
 from motortally.session import materialize
 from motortally.sinks.table import Table
-from motortally.streaming.upkeep import has_batch, revise_series, start_upkeep
+from motortally.streaming.upkeep import (
+    SERIES_BUCKETS,
+    has_batch,
+    revise_series,
+    series_table,
+    start_upkeep,
+    with_bucket,
+)
 
 
 def live_cleaned_table(spark: SparkSession, output: str) -> Table:
-    return Table(spark, f"{output}/live_cleaned", partition_by="year")
+    return series_table(spark, f"{output}/live_cleaned")
 
 
 def start_cleaning(
-    combined: DataFrame, output: str, thousands: str | None = None, interval: str | None = None
+    combined: DataFrame,
+    output: str,
+    thousands: str | None = None,
+    interval: str | None = None,
+    buckets: int = SERIES_BUCKETS,
 ) -> StreamingQuery:
     """Clean and pivot each batch, and add it to the stored rows of the same makers."""
     keys, roles = pivot_key(combined), find_roles(combined)
     needed = combined.select(*map(named, astuple(roles)), *keys[1:], "month")
     sums = [F.sum(name).alias(name) for name in PIVOT_COLUMNS]
     table = live_cleaned_table(combined.sparkSession, output)
-    table.create_if_absent(clean_and_pivot(needed, roles).schema)
+    shape = with_bucket(clean_and_pivot(needed, roles), buckets)
+    table.create_if_absent(shape.schema, buckets=buckets)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         if has_batch(table, batch_id):

@@ -10,25 +10,33 @@ from motortally.operators.rollups import merge_year_rows, year_rows
 from motortally.schemas import series_key
 from motortally.session import materialize
 from motortally.sinks.table import Table
-from motortally.streaming.upkeep import has_batch, revise_series, start_upkeep
+from motortally.streaming.upkeep import (
+    SERIES_BUCKETS,
+    has_batch,
+    revise_series,
+    series_table,
+    start_upkeep,
+    with_bucket,
+)
 
 
 def live_growth_table(spark: SparkSession, output: str) -> Table:
-    return Table(spark, f"{output}/live_monthly_growth", partition_by="year")
+    return series_table(spark, f"{output}/live_monthly_growth")
 
 
 def start_monthly_growth(
-    counts: DataFrame, output: str, interval: str | None = None
+    counts: DataFrame, output: str, interval: str | None = None, buckets: int = SERIES_BUCKETS
 ) -> StreamingQuery:
     """Add each batch to the stored totals and revise every figure that compares with them.
 
     A late count changes its own month, its quarter, the next quarter and the month a year later,
-    so a batch rewrites the years it touches and the year after each.
+    so it rewrites its series' bucket in its own year and the next.
     """
     keys = series_key(counts)
     needed = counts.select(*keys, "month_start", "registrations")
     table = live_growth_table(counts.sparkSession, output)
-    table.create_if_absent(monthly_growth(year_rows(counts)).schema)
+    shape = with_bucket(monthly_growth(year_rows(counts)), buckets)
+    table.create_if_absent(shape.schema, buckets=buckets)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         if has_batch(table, batch_id):

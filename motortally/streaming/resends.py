@@ -9,41 +9,58 @@ from pyspark.sql.streaming import StreamingQuery
 from motortally.functions.numbers import growth_pct
 from motortally.functions.periods import quarter_label
 from motortally.operators.growth import previous_period
-from motortally.operators.rollups import complete_facts
-from motortally.operators.versions import file_versions, latest_versions, version_changes
+from motortally.operators.rollups import SOURCE_ROWS, require_values
+from motortally.operators.versions import latest_versions, version_changes
+from motortally.plans.late_files import file_buckets
 from motortally.schemas import series_key
 from motortally.session import materialize
-from motortally.sinks.table import Table
-from motortally.streaming.upkeep import has_batch, revise_series, start_upkeep
+from motortally.sinks.table import BUCKET, Table, bucket_of
+from motortally.streaming.upkeep import (
+    SERIES_BUCKETS,
+    has_batch,
+    revise_series,
+    series_table,
+    start_upkeep,
+    with_bucket,
+)
+
+_MEASURES = ("registrations", SOURCE_ROWS)
 
 
 def live_quarterly_table(spark: SparkSession, output: str) -> Table:
-    return Table(spark, f"{output}/live_quarterly_growth", partition_by="year")
+    return series_table(spark, f"{output}/live_quarterly_growth")
 
 
 def start_resent_files(
-    loaded: DataFrame, resent: DataFrame, output: str, interval: str | None = None
+    loaded: DataFrame,
+    resent: DataFrame,
+    output: str,
+    interval: str | None = None,
+    buckets: int = SERIES_BUCKETS,
 ) -> StreamingQuery:
     """Store the quarterly table of ``loaded``, then let each re-sent file replace what it follows.
 
-    A batch subtracts the rows it retracts and adds those it brings, so the facts are never summed
-    or written again. ``loaded`` must hold the same rows whenever the stream is restarted.
+    What each file adds to its quarters is kept in buckets of files: ``loaded_files`` is written
+    once, and ``resent_files`` has only the re-sent versions that still stand. A batch reads the
+    buckets of its own files, subtracts what it retracts and adds what it brings. ``loaded`` is read
+    only at the first start.
     """
     spark = loaded.sparkSession
     quarters = live_quarterly_table(spark, output)
-    versions = Table(spark, f"{output}/loaded_versions")
+    originals = Table(spark, f"{output}/loaded_files", BUCKET)
+    standing = Table(spark, f"{output}/resent_files", BUCKET)
     if not quarters.exists():
-        versions.replace(file_versions(loaded))
-        standing = latest_versions(loaded, versions.read()).withColumn("sign", F.lit(1))
-        quarters.replace(_with_growth(_summed(_by_quarter(standing))))
-    deliveries = Table(spark, f"{output}/resent_rows")
-    deliveries.create_if_absent(resent.schema)
-
-    def revise_quarters(batch: DataFrame, batch_id: int) -> None:
-        moved = version_changes(loaded, versions.read(), deliveries.read(), batch)
+        count = file_buckets(loaded)
+        originals.replace(_by_file(_contributions(latest_versions(loaded), count)), buckets=count)
+        first = with_bucket(_with_growth(_summed(originals.read())), buckets)
+        quarters.replace(first, buckets=buckets)
+    arriving = _contributions(resent, originals.notes()["buckets"])
+    standing.create_if_absent(arriving.schema)
+
+    def revise_quarters(moved: DataFrame, batch_id: int) -> None:
+        signed = moved.withColumns({name: F.col("sign") * F.col(name) for name in _MEASURES})
         # Most lines of a re-sent file repeat the version that it replaces, and cancel out here.
-        net = _summed(_by_quarter(moved)).where("registrations != 0 OR source_rows != 0")
-        changes = materialize(net)
+        changes = materialize(_summed(signed).where("registrations != 0 OR source_rows != 0"))
 
         def rebuild(stored: DataFrame) -> DataFrame:
             parts = stored.select(changes.columns).unionByName(changes)
@@ -53,30 +70,44 @@ def start_resent_files(
         revise_series(quarters, changes, rebuild, batch_id)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        # The quarters go first: they are worked out from the deliveries before this batch.
+        if has_batch(standing, batch_id):
+            return
+        touched = standing.partitions_of(batch)
+        earlier = standing.read(touched)
+        moved = version_changes(originals.read(touched), earlier, batch)
+        # The quarters go first: they are worked out from the versions that stood before this batch.
         if not has_batch(quarters, batch_id):
-            revise_quarters(batch, batch_id)
-        if not has_batch(deliveries, batch_id):
-            deliveries.append(batch, batch_id=batch_id)
+            revise_quarters(moved, batch_id)
+        others = earlier.join(batch.select("file_id").distinct(), "file_id", "left_anti")
+        rows = moved.where("resent AND stands").select(batch.columns).unionByName(others)
+        standing.replace_partitions(touched, _by_file(rows), batch_id=batch_id)
 
-    return start_upkeep(resent, quarters, apply_batch, interval)
+    return start_upkeep(arriving, quarters, apply_batch, interval)
 
 
-def _by_quarter(counts: DataFrame) -> DataFrame:
-    """What each row adds to its quarter. ``source_rows`` tells an emptied quarter from a zero."""
-    return complete_facts(counts).select(
+def _contributions(counts: DataFrame, buckets: int) -> DataFrame:
+    """What each row adds to its quarter. Rows without a series stay, as they mark a version."""
+    return counts.select(
+        "file_id",
+        "received_at",
         *series_key(counts),
         F.year("month_start").alias("year"),
         F.quarter("month_start").alias("quarter"),
-        (F.col("sign") * F.zeroifnull("registrations")).alias("registrations"),
-        F.col("sign").alias("source_rows"),
+        F.zeroifnull("registrations").alias("registrations"),
+        F.lit(1).alias(SOURCE_ROWS),
+        bucket_of(["file_id"], buckets),
     )
 
 
-def _summed(quarters: DataFrame) -> DataFrame:
-    return quarters.groupBy(*series_key(quarters), "year", "quarter").agg(
-        F.sum("registrations").alias("registrations"), F.sum("source_rows").alias("source_rows")
-    )
+def _by_file(rows: DataFrame) -> DataFrame:
+    return rows.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, "file_id")
+
+
+def _summed(rows: DataFrame) -> DataFrame:
+    """Sums per series and quarter. ``source_rows`` tells an emptied quarter from a zero."""
+    keys = [*series_key(rows), "year", "quarter"]
+    sums = [F.sum(name).alias(name) for name in _MEASURES]
+    return require_values(rows, keys).groupBy(keys).agg(*sums)
 
 
 def _with_growth(quarters: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from motortally.operators.market import with_share
-from motortally.operators.rollups import complete_facts, years_in
+from motortally.operators.rollups import complete_facts
 from motortally.session import materialize
 from motortally.sinks.table import Table
 from motortally.streaming.upkeep import has_batch, start_upkeep
@@ -16,7 +16,7 @@ MARKET = ("vehicle_type", "year")
 
 
 def live_share_table(spark: SparkSession, output: str) -> Table:
-    return Table(spark, f"{output}/live_market_share", partition_by="year")
+    return Table(spark, f"{output}/live_market_share", "year")
 
 
 def start_market_share(
@@ -40,8 +40,8 @@ def start_market_share(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         if has_batch(table, batch_id):
             return
-        years = years_in(batch)
-        stored = table.read().where(F.col("year").isin(years)).drop("share_pct")
+        years = table.partitions_of(batch)
+        stored = table.read(years).drop("share_pct")
         makers = stored.unionByName(batch).groupBy(*MARKET, "manufacturer").agg(*totals)
         table.replace_partitions(years, with_share(materialize(makers), MARKET), batch_id=batch_id)
 

@@ -9,16 +9,26 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from motortally.operators.growth import years_to_revise
-from motortally.operators.joins import split_by_match
-from motortally.operators.rollups import years_in
 from motortally.schemas import series_key
 from motortally.session import scratch_scope
-from motortally.sinks.table import Table
+from motortally.sinks.table import BUCKET, Table, bucket_of
+
+# The default number of buckets that a year's series are spread over. A table keeps the number it
+# was created with; choose it so that one year of a bucket is quick to rewrite.
+SERIES_BUCKETS = 4
+
+
+def series_table(spark: SparkSession, path: str) -> Table:
+    """A table for ``revise_series``, partitioned by a ``bucket`` of series and by year."""
+    return Table(spark, path, BUCKET, "year")
+
+
+def with_bucket(rows: DataFrame, buckets: int) -> DataFrame:
+    return rows.select("*", bucket_of(series_key(rows), buckets))
 
 
 def has_batch(table: Table, batch_id: int) -> bool:
@@ -33,21 +43,18 @@ def revise_series(
     batch_id: int,
     compares_years: bool = True,
 ) -> None:
-    """Rebuild the series that ``changes`` names, in the years that depend on its ``year`` values.
+    """Rebuild the partitions of a ``series_table`` that depend on the series and years changed.
 
-    ``changes`` should be materialized. ``rebuild`` gets those series' stored rows, with the year
-    before if the table ``compares_years``, and returns them with the changes applied. Other series
-    in the same partitions are copied without a shuffle. Series are told apart by a hash; one that
-    is picked up by chance is simply rebuilt as it was.
+    ``changes`` should be materialized. ``rebuild`` gets those partitions' rows, with the year
+    before if the table ``compares_years``, and returns them with the changes applied.
     """
-    series_hash = F.xxhash64(*series_key(changes))
-    touched = changes.select(series_hash.alias("touched"))
-    years = years_in(changes)
-    revised, needed = years_to_revise(years) if compares_years else (years, years)
-    stored = table.read().where(F.col("year").isin(needed)).withColumn("series", series_hash)
-    concerned, others = split_by_match(stored, touched, "series", "touched")
-    rows = rebuild(concerned.drop("series")).unionByName(others.drop("series"))
-    table.replace_partitions(revised, rows.where(F.col("year").isin(revised)), batch_id=batch_id)
+    buckets, reach = table.notes()["buckets"], (0, 1) if compares_years else (0,)
+    touched = table.partitions_of(with_bucket(changes, buckets))
+    revised = {(bucket, year + later) for bucket, year in touched for later in reach}
+    needed = {(bucket, year - earlier) for bucket, year in revised for earlier in reach}
+    rows = with_bucket(rebuild(table.read(needed).drop(BUCKET)), buckets)
+    is_revised = F.concat_ws("/", BUCKET, "year").isin([f"{b}/{year}" for b, year in revised])
+    table.replace_partitions(revised, rows.where(is_revised), batch_id=batch_id)
 
 
 def start_upkeep(

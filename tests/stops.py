@@ -2,6 +2,7 @@
 
 from unittest import mock
 
+from motortally.filesystem import VersionFolders
 from motortally.sinks.table import Table
 
 
@@ -9,6 +10,11 @@ class Stopped(Exception):
     pass
 
 
+def another_run():
+    """What is written inside the block counts as the work of an earlier process."""
+    return mock.patch.dict(VersionFolders._made, clear=True)
+
+
 def stop_before_commit(table_name: str):
     return _stop_at(table_name, committed=False)
 

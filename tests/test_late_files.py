@@ -1,8 +1,10 @@
 import pytest
 
+from motortally.operators.revisions import figures_as_of
+from motortally.operators.rollups import SOURCE_ROWS
 from motortally.operators.selections import MONTHLY
 from motortally.operators.versions import settle_versions
-from motortally.plans.dashboard import store_view, view_growth, view_table
+from motortally.plans.dashboard import view_growth, view_table
 from motortally.plans.late_files import (
     apply_late_files,
     facts_table,
@@ -10,6 +12,8 @@ from motortally.plans.late_files import (
     read_facts,
     refresh_growth,
     store_facts,
+    store_growth,
+    store_history,
     upsert_files,
 )
 from motortally.sources.inputs import read_input
@@ -29,7 +33,7 @@ def test_a_stopped_merge_loses_nothing_and_can_be_repeated(spark, output):
     resent = frame(spark, "resent_counts", winners + version(2, 2022, A=0) + version(3, 2024, B=0))
 
     table = store_facts(frame(spark, "monthly_counts", loaded), output)
-    oldest_folder = table.folders()[0]
+    (oldest_folder,) = [folder for folder in table.folders() if folder.endswith("=2020")]
     with stop_before_commit("facts"), pytest.raises(Stopped):
         upsert_files(table, resent)
     assert rows_of(read_facts(table)) == in_order(loaded)
@@ -42,10 +46,10 @@ def test_a_stopped_merge_loses_nothing_and_can_be_repeated(spark, output):
 def test_a_refreshed_table_equals_a_full_recomputation(spark, data_dir, output):
     loaded = read_input(spark, data_dir, "monthly_counts")
     resent = read_input(spark, data_dir, "resent_counts")
-    table = store_view(loaded, output, MONTHLY)
+    table = store_growth(loaded, output)
     assert not refresh_growth(table, loaded, resent).isEmpty()
     recomputed = view_growth(settle_versions(loaded, resent).merged, MONTHLY)
-    assert rows_of(table.read()) == rows_of(recomputed)
+    assert rows_of(table.read().drop(SOURCE_ROWS)) == rows_of(recomputed)
     assert refresh_growth(table, loaded, resent).isEmpty()
 
 
@@ -53,7 +57,7 @@ def test_a_change_reaches_later_comparisons_but_rewrites_no_other_year(spark, ou
     months = [day(2019, 12), day(2020, 12), day(2021, 1), day(2021, 12), day(2022, 12)]
     rows = [count_row(month, 10, file_id=number) for number, month in enumerate(months)]
     loaded = frame(spark, "monthly_counts", rows)
-    table = store_view(loaded, output, MONTHLY)
+    table = store_growth(loaded, output)
     resent = frame(spark, "resent_counts", [count_row(day(2020, 12), 20, file_id=1)])
     changes = refresh_growth(table, loaded, resent)
     assert rows_of(changes, "month_start", "change_kind", "yoy_growth_pct", "qoq_growth_pct") == [
@@ -66,7 +70,7 @@ def test_a_change_reaches_later_comparisons_but_rewrites_no_other_year(spark, ou
 
 def test_a_delivery_that_changes_nothing_rewrites_nothing(spark, output):
     loaded = frame(spark, "monthly_counts", version(1, 2020, A=1, B=2))
-    table = store_view(loaded, output, MONTHLY)
+    table = store_growth(loaded, output)
     resent = frame(spark, "resent_counts", version(1, 2021, B=2, A=1))
     assert refresh_growth(table, loaded, resent).isEmpty()
     assert table.unused_folders() == []
@@ -85,5 +89,43 @@ def test_successive_deliveries_keep_facts_and_growth_in_step(spark, output):
     assert rows_of(changes, "manufacturer", "change_kind") == [("A", "removed"), ("D", "added")]
     facts = read_facts(facts_table(spark, output))
     assert rows_of(facts) == in_order(version(1, 2022, B=2) + version(2, 2023, D=5))
-    stored = view_table(spark, output, MONTHLY).read()
+    stored = view_table(spark, output, MONTHLY).read().drop(SOURCE_ROWS)
     assert rows_of(stored) == rows_of(view_growth(facts, MONTHLY))
+
+
+def test_one_resent_file_rewrites_a_small_part_of_its_year(spark, output):
+    loaded = [row for file_id in range(160) for row in version(file_id, 2020, A=1)]
+    table = store_facts(frame(spark, "monthly_counts", loaded), output, buckets=16)
+    upsert_files(table, frame(spark, "resent_counts", version(7, 2020, A=2)))
+    (replaced,) = table.unused_folders()
+    assert spark.read.parquet(replaced).count() < 20
+    assert rows_of(read_facts(table)) == in_order(loaded[:7] + version(7, 2020, A=2) + loaded[8:])
+
+
+def test_a_refresh_needs_none_of_the_unchanged_facts(spark, output):
+    others, replaced = version(1, 2020, A=100, B=0), version(2, 2020, A=10, B=5, C=0)
+    table = store_growth(frame(spark, "monthly_counts", others + replaced), output)
+    resent = frame(spark, "resent_counts", version(2, 2021, A=11))
+    changes = refresh_growth(table, frame(spark, "monthly_counts", replaced), resent)
+    assert rows_of(changes, "manufacturer", "change_kind", "registrations") == [
+        ("A", "changed", 111),
+        ("B", "changed", 0),
+        ("C", "removed", None),
+    ]
+
+
+def test_the_history_restores_the_figures_of_any_moment(spark, output):
+    def sent(file_id, year, arrival, count):
+        return count_row(day(year, 1), count, "A", file_id, moment(arrival))
+
+    loaded = frame(spark, "monthly_counts", [sent(1, 2019, 2021, 40), sent(2, 2020, 2020, 50)])
+    again = [sent(2, 2020, 2022, 50), sent(2, 2018, 2023, 0), sent(2, 2020, 2024, 30)]
+    history = store_history(loaded, frame(spark, "resent_counts", again), output).read()
+    columns = ("valid_from", "valid_to", "registrations", "yoy_growth_pct")
+    assert rows_of(history.where("month_start = '2020-01-01'"), *columns) == [
+        (moment(2020), moment(2021), 50, None),
+        (moment(2021), moment(2023), 50, 25.0),
+        (moment(2024), None, 30, 25.0),
+    ]
+    shown = rows_of(figures_as_of(history, moment(2023)), "month_start", "registrations")
+    assert shown == [(day(2018, 1), 0), (day(2019, 1), 40)]

@@ -1,7 +1,6 @@
 """Properties of the plans that decide whether a query still works on a thousand times the data."""
 
 import re
-from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,13 +10,14 @@ from motortally.operators.cleaning import rejected_rows
 from motortally.operators.columns import find_roles
 from motortally.operators.layouts import clean_sheets
 from motortally.operators.numbering import number_rows
-from motortally.operators.versions import file_versions, settle_versions, version_changes
+from motortally.operators.versions import settle_versions
 from motortally.queries import (
     cleaning,
     dashboard,
     dashboard_sql,
     late_files,
     late_files_sql,
+    models,
     series,
     sheets,
     yearly,
@@ -25,8 +25,7 @@ from motortally.queries import (
 from motortally.session import materialize
 from motortally.sinks.workbooks import write_workbooks
 from motortally.sources.inputs import read_input
-from tests.compare import assert_matches_sql, plan_of, rows_of
-from tests.odd_tables import count_row, day, frame, moment
+from tests.compare import assert_matches_sql, assert_same_rows, plan_of, rows_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SMALL_SKEW_LIMITS = {
@@ -41,7 +40,7 @@ LAZY_QUERIES = [
     for module in (series, dashboard)
     for name, query in vars(module).items()
     if getattr(query, "__module__", None) == module.__name__
-    and not name.startswith(("_", "dashboard_", "filter_options", "kpi_cube"))
+    and not name.startswith(("_", "dashboard_", "filter_options", "kpi_cube", "export_"))
 ]
 
 
@@ -112,48 +111,22 @@ def test_a_hot_key_is_split_when_joined_to_its_own_totals(skewed, configure):
     assert "skew=true" in final_plan(joined)
 
 
-def test_a_hot_file_is_split_when_versions_are_settled(skewed, configure, monkeypatch):
+def test_a_hot_file_is_split_when_versions_are_settled(skewed, configure):
     configure(SMALL_SKEW_LIMITS)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     assert "skew=true" in final_plan(settle_versions(skewed, skewed.where("file_id < 900")).kept)
 
 
-@pytest.mark.parametrize("filter_words", [1, 2**21])
-def test_a_bloom_filter_never_changes_the_result(spark, data_dir, monkeypatch, filter_words):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
-    monkeypatch.setattr(joins, "MAX_FILTER_WORDS", filter_words)
-    merged = late_files.upsert_resent_files(spark, data_dir)
-    assert_matches_sql(merged, data_dir, late_files_sql.UPSERT_RESENT_FILES)
-
-
-def test_most_rows_bypass_the_shuffle_of_a_selective_join(spark, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
-    with mock.patch.object(joins, "_split", wraps=joins._split) as split:
-        wanted = spark.range(0, 100_000, 50).toDF("wanted")
-        matching, others = joins.split_by_match(spark.range(100_000), wanted, "id", "wanted")
-    assert (matching.count(), others.count()) == (2000, 98_000)
-    assert split.call_args.args[0].count() < 8000
+@pytest.mark.parametrize("name", ["upsert_resent_files", "refresh_growth_after_late_files"])
+def test_late_files_give_the_same_rows_through_a_shuffle(spark, data_dir, configure, name):
+    configure(NO_BROADCAST)
+    result = getattr(late_files, name)(spark, data_dir)
+    assert_matches_sql(result, data_dir, getattr(late_files_sql, name.upper()))
 
 
-@pytest.mark.parametrize(
-    ("listed", "pushed"), [(3, "In(id, [10,20,30])"), (2, "GreaterThanOrEqual(id,10)")]
-)
-def test_a_selective_join_tells_the_scan_its_keys(spark, monkeypatch, listed, pushed):
-    monkeypatch.setattr(joins, "MAX_LISTED_KEYS", listed)
-    rows, wanted = materialize(spark.range(100)), spark.range(10, 31, 10).toDF("wanted")
-    matching, others = joins.split_by_match(rows, wanted, "id", "wanted")
-    assert pushed in plan_of(matching)
-    assert (rows_of(matching), others.count()) == ([(10,), (20,), (30,)], 97)
-
-
-def test_a_file_sent_a_third_time_needs_no_look_at_the_loaded_facts(spark):
-    loaded, second, third = (
-        materialize(frame(spark, "monthly_counts", [count_row(day(2020, 1), n, "A", 1, moment(n))]))
-        for n in (2021, 2022, 2023)
-    )
-    moved = version_changes(loaded, file_versions(loaded), second, third)
-    assert rows_of(moved, "registrations", "sign") == [(2022, -1), (2023, 1)]
-    assert not set(moved.inputFiles()) & set(loaded.inputFiles())
+def test_files_get_the_same_types_through_a_shuffle(spark, odd_dir, configure):
+    expected = rows_of(models.classify_unknown_files(spark, odd_dir))
+    configure(NO_BROADCAST)
+    assert_same_rows(rows_of(models.classify_unknown_files(spark, odd_dir)), expected)
 
 
 def test_wide_stages_stay_small_enough_for_the_jit_compiler(spark, odd_dir, configure):

@@ -1,10 +1,12 @@
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from motortally.sinks.table import Table
 from tests.compare import rows_of
 from tests.odd_tables import frame
-from tests.stops import Stopped, stop_before_commit
+from tests.stops import Stopped, another_run, stop_before_commit
 
 
 @pytest.fixture
@@ -12,33 +14,51 @@ def rows(spark):
     return lambda *values: frame(spark, "year INT, name STRING", list(values))
 
 
-@pytest.mark.parametrize("partition_by", [None, "year"])
+@pytest.mark.parametrize("partition_by", [[], ["year"]])
 def test_replacing_leaves_earlier_readers_their_rows(spark, output, rows, partition_by):
-    table = Table(spark, output, partition_by)
+    table = Table(spark, output, *partition_by)
     earlier = table.replace(rows((2022, "a"))).read()
     earlier_folders = table.folders()
     table.replace(rows((2023, "b")))
     assert rows_of(Table(spark, output).read()) == [(2023, "b")]
     assert rows_of(earlier) == [(2022, "a")]
     assert table.unused_folders() == earlier_folders
+    with pytest.raises(Exception, match="UNABLE_TO_INFER_SCHEMA|CONFLICTING_DIRECTORY"):
+        spark.read.parquet(output)
+
+
+def test_a_run_removes_its_own_old_writes_and_nothing_else(spark, output, rows):
+    table = Table(spark, output, "year")
+    with another_run():
+        inherited = table.replace(rows((2022, "a"))).folders()
+    note = Path(output, "version-notes.txt")
+    note.write_text("a user's own file")
+    table.replace(rows((2022, "b"), (2023, "c")))
+    for name in "defg":
+        previous = table.folders()[-1:]
+        table.replace_partitions([(2023,)], rows((2023, name)))
+    assert sorted(table.unused_folders()) == sorted(inherited + previous) and note.exists()
+    assert rows_of(table.read()) == [(2022, "b"), (2023, "g")]
+    assert rows_of(table.read([(2022,)])) == [(2022, "b")]
 
 
 def test_only_the_named_partitions_are_replaced(spark, output, rows):
     table = Table(spark, output, "year").replace(rows((202, "a"), (2022, "b"), (2023, "c")))
     untouched = [folder for folder in table.folders() if folder.endswith("=2022")]
-    table.replace_partitions([202, 2023], rows((2023, "d")))
+    table.replace_partitions([(202,), (2023,)], rows((2023, "d")))
     assert rows_of(table.read()) == [(2022, "b"), (2023, "d")]
     assert table.folders()[:1] == untouched
 
 
-def test_appends_add_up_and_can_be_compacted(spark, output, rows):
+def test_appends_add_up_in_few_folders_and_can_be_compacted(spark, output, rows):
     table = Table(spark, output)
     table.create_if_absent(rows().schema)
-    for batch_id in range(6):
+    for batch_id in range(20):
         table.append(rows((batch_id, "a")), batch_id=batch_id)
+        assert len(table.folders() + table.unused_folders()) <= 7
     table.compact()
-    assert (len(table.folders()), table.notes()) == (1, {"batch_id": 5})
-    assert rows_of(table.read()) == [(number, "a") for number in range(6)]
+    assert (len(table.folders()), table.notes()) == (1, {"batch_id": 19})
+    assert rows_of(table.read()) == [(number, "a") for number in range(20)]
 
 
 def test_a_write_that_was_not_committed_does_not_count(spark, output, rows):
