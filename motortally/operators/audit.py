@@ -20,25 +20,17 @@ def audit_files(files: DataFrame) -> DataFrame:
     """
     digest = F.sha2("file_bytes", 256).alias("digest")
     blocks = read_blocks(files.select("file_path", "file_bytes", digest))
-    inputs = materialize(
-        blocks.groupBy("file_path", "digest", "sheet_count").agg(
-            F.sum(F.array_size(F.filter("rows", _holds_data))).alias("data_rows")
-        )
-    )
+    per_file = blocks.groupBy("file_path", "digest", "sheet_count")
+    inputs = materialize(per_file.agg(count_data_rows()))
     originals = (
         inputs.where("data_rows > 0")
         .groupBy("digest")
         .agg(F.min("file_path").alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    status = (
-        F.when(F.col("sheet_count").isNull(), "unreadable")
-        .when(F.col("data_rows") == 0, "empty")
-        .otherwise("loaded")
-    )
     audited = join_lookup(inputs, originals, "digest", "left").select(
         "file_path",
-        status.alias("status"),
+        file_status().alias("status"),
         "sheet_count",
         "data_rows",
         F.nullif("original", "file_path").alias("copy_of"),
@@ -49,5 +41,19 @@ def audit_files(files: DataFrame) -> DataFrame:
     )
 
 
+def count_data_rows() -> Column:
+    """An aggregate over a file's blocks: its ``data_rows`` with a cell that is not missing."""
+    return F.sum(F.array_size(F.filter("rows", _holds_data))).alias("data_rows")
+
+
+def file_status() -> Column:
+    """Unreadable, empty or loaded, from a file's ``sheet_count`` and ``data_rows``."""
+    return (
+        F.when(F.col("sheet_count").isNull(), "unreadable")
+        .when(F.col("data_rows") == 0, "empty")
+        .otherwise("loaded")
+    )
+
+
 def _holds_data(row: Column) -> Column:
     return F.exists(row["cells"], lambda cell: ~is_missing(cell))

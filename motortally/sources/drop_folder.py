@@ -1,10 +1,17 @@
-"""The folder into which offices drop their returns, as a table with one row per file."""
+"""The folder into which offices drop their returns, as a table with one row per file.
+
+Spark's file sources pass over empty files and names that begin with ``_`` or ``.``, and take
+brackets in a path for a pattern. An office may send any of these, so the folder is listed as it
+is, and executors fetch the listed files.
+"""
 
 from __future__ import annotations
 
 import posixpath
-import warnings
+import re
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +19,8 @@ from motortally.filesystem import Location
 from motortally.schemas import INPUT_SCHEMAS
 
 WORKBOOK_SUFFIX = ".xlsx"
+# What one task fetches. A workbook unpacks to some ten times its size, which takes a while.
+BYTES_PER_TASK = 16 << 20
 
 _BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
@@ -21,51 +30,93 @@ def is_input_file(file_path: Column) -> Column:
     return file_path.endswith(WORKBOOK_SUFFIX) & ~file_path.contains("/")
 
 
+def is_hidden_from_streams(file_path: Column) -> Column:
+    return file_path.rlike("^[._]")
+
+
 def read_drop_folder(spark: SparkSession, location: str, all_files: bool = False) -> DataFrame:
     """``file_path`` (below the folder), ``modified_at`` and ``file_bytes`` of each workbook.
 
     ``location`` is a folder, a single workbook, or a ``.parquet`` table with those columns into
     which a folder was packed; millions of small files are far cheaper to scan that way.
     ``all_files`` adds the files that jobs ignore: other extensions, and those in subfolders.
-
-    Spark does not see a file that is empty or whose name begins with ``.`` or ``_``.
     """
-    if location.rstrip("/").endswith(".parquet"):
-        files = spark.read.schema(INPUT_SCHEMAS["workbooks"]).parquet(location)
-    else:
-        files = _load(spark, spark.read, location, "*" if all_files else f"*{WORKBOOK_SUFFIX}")
+    if not location.rstrip("/").endswith(".parquet"):
+        return with_file_bytes(list_drop_folder(spark, location, all_files), location).drop("size")
+    files = spark.read.schema(INPUT_SCHEMAS["workbooks"]).parquet(location)
     return files if all_files else files.where(is_input_file(F.col("file_path")))
 
 
+def list_drop_folder(spark: SparkSession, location: str, all_files: bool = False) -> DataFrame:
+    """``file_path``, ``modified_at`` (in UTC) and ``size`` of the files, without opening any."""
+    store, path = fs.FileSystem.from_uri(_existing(spark, location).uri())
+    entries = [store.get_file_info(path)]
+    folder = posixpath.dirname(path) if entries[0].is_file else path
+    if not entries[0].is_file:
+        entries = store.get_file_info(fs.FileSelector(path, recursive=all_files))
+    files, skipped = [entry for entry in entries if entry.is_file], len(folder.rstrip("/")) + 1
+    listing = pa.table(
+        {
+            "file_path": pa.array([file.path[skipped:] for file in files], pa.string()),
+            "modified_at": pa.array([file.mtime_ns // 1000 for file in files], pa.timestamp("us")),
+            "size": pa.array([file.size for file in files], pa.int64()),
+        }
+    )
+    rows = spark.createDataFrame(listing, "file_path STRING, modified_at TIMESTAMP_NTZ, size LONG")
+    return rows if all_files else rows.where(is_input_file(F.col("file_path")))
+
+
+def with_file_bytes(listing: DataFrame, location: str) -> DataFrame:
+    """Add ``file_bytes`` to rows of ``list_drop_folder``. A plan that drops it opens no file."""
+    root = Location(listing.sparkSession, location)
+    folder_uri = posixpath.dirname(root.uri()) if root.is_file() else root.uri()
+
+    @F.arrow_udf("binary")
+    def fetch(names: pa.Array) -> pa.Array:
+        store, folder = fs.FileSystem.from_uri(folder_uri)
+        contents = [_read(store, f"{folder}/{name}") for name in names.to_pylist()]
+        return pa.array(contents, pa.binary())
+
+    files, size = listing.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
+    cores = listing.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(files, 2 * cores + size // BYTES_PER_TASK))
+    return listing.repartition(tasks).withColumn("file_bytes", fetch("file_path"))
+
+
 def stream_drop_folder(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The rows of ``read_drop_folder`` as a stream. Files must be moved in whole."""
+    """The rows of ``read_drop_folder`` as a stream. Files must be moved in whole.
+
+    It leaves out empty files and hidden names; ``start_folder_ingest`` adds those.
+    """
+    prefix = _existing(spark, folder).qualified().rstrip("/") + "/"
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    files = _load(spark, reader, folder, f"*{WORKBOOK_SUFFIX}")
-    return files.where(is_input_file(F.col("file_path")))
-
-
-def _load(spark: SparkSession, reader, folder: str, name_pattern: str) -> DataFrame:
-    root = Location(spark, folder)
-    if not root.exists():
-        raise FileNotFoundError(f"the folder {folder} does not exist")
-    if hidden := root.names(f"_*{WORKBOOK_SUFFIX}"):
-        warnings.warn(f"rename these workbooks, which Spark takes for hidden files: {hidden}")
-    base = root.qualified().rstrip("/")
-    prefix = (posixpath.dirname(base) if root.is_file() else base) + "/"
     # Recursive lookup also stops Spark from taking a subfolder named "a=b" for a partition.
     files = reader.load(
-        folder,
+        re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder),
         format="binaryFile",
         schema=_BINARY_FILE_SCHEMA,
         recursiveFileLookup=True,
-        pathGlobFilter=name_pattern,
+        pathGlobFilter=f"*{WORKBOOK_SUFFIX}",
     )
-    return files.select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
+    file_path = F.substr("path", F.lit(len(prefix) + 1))
+    return files.where(is_input_file(file_path) & ~is_hidden_from_streams(file_path)).select(
+        file_path.alias("file_path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         F.col("content").alias("file_bytes"),
     )
+
+
+def _existing(spark: SparkSession, location: str) -> Location:
+    root = Location(spark, location)
+    if not root.exists():
+        raise FileNotFoundError(f"the folder {location} does not exist")
+    return root
+
+
+def _read(store: fs.FileSystem, path: str) -> bytes:
+    with store.open_input_stream(path, compression=None) as stream:
+        return stream.read()

@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from motortally.operators.stacking import tagged_rows
-from motortally.session import materialize
+from motortally.session import materialize, scratch_scope
 from motortally.sinks.table import Table
+from motortally.sources.drop_folder import (
+    is_hidden_from_streams,
+    list_drop_folder,
+    stream_drop_folder,
+    with_file_bytes,
+)
 from motortally.sources.workbooks import read_blocks, unreadable_files
 from motortally.streaming.upkeep import has_batch, start_upkeep
 
@@ -22,20 +31,63 @@ def unreadable_table(spark: SparkSession, output: str) -> Table:
 
 
 def start_workbook_ingest(
-    files: DataFrame, output: str, interval: str | None = None
+    files: DataFrame,
+    output: str,
+    interval: str | None = None,
+    after_batch: Callable[[], None] = lambda: None,
 ) -> StreamingQuery:
     """Append each arriving file's tagged rows once, and list the files that cannot be read."""
-    spark = files.sparkSession
-    blocks = read_blocks(files.select("file_path", "file_bytes"))
-    ingested = ingested_table(spark, output)
-    targets = {ingested: tagged_rows, unreadable_table(spark, output): unreadable_files}
-    for table, rows_of in targets.items():
-        table.create_if_absent(rows_of(blocks).schema)
+    targets = _targets(files, output)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         unpacked = materialize(read_blocks(batch.select("file_path", "file_bytes")))
         for table, rows_of in targets.items():
             if not has_batch(table, batch_id):
                 table.append(rows_of(unpacked), batch_id=batch_id)
+        after_batch()
+
+    return start_upkeep(files, ingested_table(files.sparkSession, output), apply_batch, interval)
+
+
+def start_folder_ingest(
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
+) -> StreamingQuery:
+    """Ingest a real folder, including the files that Spark's file source passes over.
 
-    return start_upkeep(files, ingested, apply_batch, interval)
+    Those are looked for at the start and after every batch, and skipped once a table names them.
+    """
+    files = stream_drop_folder(spark, folder, files_per_batch)
+    targets = _targets(files, output)
+
+    @scratch_scope()
+    def sweep() -> None:
+        passed_over = is_hidden_from_streams(F.col("file_path")) | (F.col("size") == 0)
+        waiting = list_drop_folder(spark, folder).where(passed_over)
+        for table in targets:
+            waiting = waiting.join(table.read().select("file_path").distinct(), "file_path", "anti")
+        if waiting.isEmpty():
+            return
+        content = with_file_bytes(materialize(waiting), folder).select("file_path", "file_bytes")
+        unpacked = materialize(read_blocks(content))
+        for table, rows_of in targets.items():
+            table.append(rows_of(unpacked))
+
+    sweep()
+    return start_workbook_ingest(files, output, interval, sweep)
+
+
+def _targets(files: DataFrame, output: str) -> dict[Table, Callable[[DataFrame], DataFrame]]:
+    """Both tables, created if need be, and how each one's rows come from unpacked blocks."""
+    spark = files.sparkSession
+    blocks = read_blocks(files.select("file_path", "file_bytes"))
+    targets = {
+        ingested_table(spark, output): tagged_rows,
+        unreadable_table(spark, output): unreadable_files,
+    }
+    for table, rows_of in targets.items():
+        table.create_if_absent(rows_of(blocks).schema)
+    return targets

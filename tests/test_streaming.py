@@ -1,5 +1,7 @@
 """Each stream gets odd rows in three deliveries, is stopped mid-batch, and must equal a batch."""
 
+from unittest import mock
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -12,17 +14,23 @@ from motortally.operators.selections import MONTHLY, QUARTERLY
 from motortally.operators.stacking import tagged_rows
 from motortally.operators.versions import settle_versions
 from motortally.plans.dashboard import view_growth
-from motortally.sources.drop_folder import read_drop_folder, stream_drop_folder
+from motortally.sources.drop_folder import read_drop_folder
 from motortally.sources.inputs import read_input, stream_input
 from motortally.sources.workbooks import read_blocks
+from motortally.streaming import resends
 from motortally.streaming.cleaning import live_cleaned_table, start_cleaning
 from motortally.streaming.growth import live_growth_table, start_monthly_growth
 from motortally.streaming.resends import live_quarterly_table, start_resent_files
 from motortally.streaming.shares import live_share_table, start_market_share
-from motortally.streaming.workbooks import ingested_table, start_workbook_ingest, unreadable_table
+from motortally.streaming.workbooks import (
+    ingested_table,
+    start_folder_ingest,
+    start_workbook_ingest,
+    unreadable_table,
+)
 from tests.books import workbook
 from tests.compare import assert_same_rows, rows_of
-from tests.odd_tables import count_row, day, odd_tables, write_rows
+from tests.odd_tables import count_row, day, frame, moment, odd_tables, write_rows
 from tests.stops import stop_after_commit, stop_before_commit
 
 
@@ -75,7 +83,8 @@ def test_market_share(spark, output, check_stream):
     check_stream("monthly_counts", start_market_share, live_share_table(spark, output), batch_job)
 
 
-def test_resent_files(spark, odd_dir, output, check_stream):
+def test_resent_files(spark, odd_dir, output, check_stream, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     loaded = read_input(spark, odd_dir, "monthly_counts")
     check_stream(
         "resent_counts",
@@ -92,24 +101,48 @@ def test_workbook_ingest(spark, output, check_stream):
     assert unreadable == ["bad tab.xlsx", "cut off.xlsx", "nothing.xlsx", "page.xlsx"]
 
 
-def test_workbooks_landing_in_a_real_folder(spark, landing, output):
-    stream = stream_drop_folder(spark, str(landing), files_per_batch=1)
-    for names in (["2W 2023 Jan.xlsx", "3W+EV 100% [2022].xlsx"], ["4W_2024.xlsx", "a.csv"]):
+def test_workbooks_landing_in_a_real_folder(spark, tmp_path, output):
+    landing = tmp_path / "returns [2023]"
+    landing.mkdir()
+    (landing / "empty.xlsx").touch()
+    first = ["2W 2023 Jan.xlsx", "3W+EV 100% [2022].xlsx", "_2W_2023_Feb.xlsx"]
+    for names in (first, ["4W_2024.xlsx", "a.csv"], [".4W_2022.xlsx"]):
         for name in names:
             (landing / name).write_bytes(workbook({"Data": [["Maker"], [name]]}))
-        start_workbook_ingest(stream, output).awaitTermination()
+        start_folder_ingest(spark, str(landing), output, files_per_batch=1).awaitTermination()
     table = ingested_table(spark, output)
     expected = rows_of(tagged_rows(read_blocks(read_drop_folder(spark, str(landing)))))
-    assert (rows_of(table.read()), len(expected), table.notes()) == (expected, 3, {"batch_id": 2})
+    assert (rows_of(table.read()), len(expected), table.notes()) == (expected, 5, {"batch_id": 3})
+    assert rows_of(unreadable_table(spark, output).read(), "file_path") == [("empty.xlsx",)]
 
 
-def test_a_late_count_rewrites_only_its_year_and_the_next(spark, landing, output):
+def test_a_late_count_rewrites_only_its_bucket_of_its_year_and_the_next(spark, landing, output):
     stream = stream_input(spark, str(landing), "monthly_counts")
-    for part, years in enumerate([range(2019, 2024), [], [2020]]):
-        rows = [count_row(day(year, 6), 10) for year in years]
+    deliveries = [("ABCDEFGH", range(2019, 2024)), ("", []), ("A", [2020])]
+    for part, (makers, years) in enumerate(deliveries):
+        rows = [count_row(day(year, 6), 10, maker) for year in years for maker in makers]
         write_rows(landing / f"{part}.parquet", "monthly_counts", rows)
         start_monthly_growth(stream, output).awaitTermination()
     table = live_growth_table(spark, output)
-    growth = dict(rows_of(table.read(), "year", "yoy_growth_pct"))
+    growth = dict(rows_of(table.read().where("manufacturer = 'A'"), "year", "yoy_growth_pct"))
     assert growth == {2019: None, 2020: 100.0, 2021: 50.0, 2022: 0.0, 2023: 0.0}
     assert [folder[-4:] for folder in table.unused_folders()] == ["2020", "2021"]
+    assert len(table.folders()) > 10 and table.read().count() == 40
+
+
+def test_a_batch_reads_neither_the_facts_nor_the_history_of_deliveries(spark, landing, output):
+    def sent(files, year):
+        return [count_row(day(2020, 1), year, "A", file_id, moment(year)) for file_id in files]
+
+    stream = stream_input(spark, str(landing), "resent_counts")
+    loaded = frame(spark, "monthly_counts", sent(range(40), 2020))
+    history = sent(range(40), 2021) + sent(range(40), 2022)
+    write_rows(landing / "0.parquet", "resent_counts", history)
+    start_resent_files(loaded, stream, output).awaitTermination()
+    write_rows(landing / "1.parquet", "resent_counts", sent([7], 2023))
+    with mock.patch.object(resends, "version_changes", wraps=resends.version_changes) as settle:
+        start_resent_files(loaded.limit(0), stream, output).awaitTermination()
+    originals, earlier, _ = settle.call_args.args
+    assert originals.count() == earlier.count() < 20
+    totals = rows_of(live_quarterly_table(spark, output).read(), "registrations")
+    assert totals == [(39 * 2022 + 2023,)]

@@ -103,10 +103,16 @@ def test_a_real_folder_keeps_its_file_names(spark, tmp_path):
     assert rows_of(audit, "file_path", "status") == expected
 
 
-def test_a_workbook_that_spark_would_skip_draws_a_warning(spark, tmp_path):
-    (tmp_path / "_2W_2023.xlsx").write_bytes(workbook({"Data": []}))
-    with pytest.warns(UserWarning, match="_2W_2023.xlsx"):
-        read_drop_folder(spark, str(tmp_path))
+def test_hidden_names_empty_files_and_brackets_lose_no_file(spark, tmp_path):
+    folder = tmp_path / "returns [2023]"
+    folder.mkdir()
+    (folder / "empty.xlsx").touch()
+    names = [".3W_2023.xlsx", "2W_2023_Jan.xlsx", "_2W_2023_Feb.xlsx"]
+    for name in names:
+        (folder / name).write_bytes(workbook({"Data": [["Maker"], [name]]}))
+    audit = audit_files(read_drop_folder(spark, str(folder), all_files=True))
+    expected = [*((name, "loaded") for name in names), ("empty.xlsx", "unreadable")]
+    assert rows_of(audit, "file_path", "status") == expected
 
 
 def test_a_folder_that_is_not_there_is_named(spark, tmp_path):
