@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping
 from functools import partial, reduce
 
@@ -13,7 +12,7 @@ from motortally.operators.growth import monthly_growth, quarterly_growth
 from motortally.operators.rollups import year_rows_of_wide
 from motortally.plans.growth import standard_wide
 from motortally.session import materialize, run_together
-from motortally.sinks.table import Table
+from motortally.sinks.editions import Editions
 from motortally.sinks.workbooks import write_workbooks
 from motortally.sources.drop_folder import read_drop_folder
 from motortally.sources.growth_workbooks import MONTHLY_SHEET, QUARTERLY_SHEET, load_growth_sheet
@@ -38,29 +37,29 @@ def publish_growth(
 ) -> DataFrame:
     """Write workbooks per table, vehicle type and year, and return their manifest.
 
-    The manifest is counted from the written files. Each edition gets a folder of its own, and
-    replaces the earlier one at the moment its manifest is committed, so readers never see a
-    mixture or a part.
+    The manifest is counted from the written files. They replace the earlier edition whole.
     """
     spark = next(iter(sheets.values())).sparkSession
-    edition = f"workbooks/{uuid.uuid4().hex}"
 
-    def publish(name: str) -> DataFrame:
-        folder = f"{output}/{edition}/{name}"
+    def write_sheet(edition: str, name: str) -> DataFrame:
+        folder = f"{edition}/{name}"
         write_workbooks(sheets[name], folder, name, SPLIT_BY, rows_per_workbook)
         return _manifest(load_growth_sheet(read_drop_folder(spark, folder), name), name)
 
-    entries = run_together(spark, [partial(publish, name) for name in sheets])
-    manifest = reduce(lambda left, right: left.unionByName(right), entries)
-    return _manifest_table(spark, output).replace(manifest, edition=edition).read()
+    def write(edition: str) -> DataFrame:
+        entries = run_together(spark, [partial(write_sheet, edition, name) for name in sheets])
+        return reduce(lambda left, right: left.unionByName(right), entries)
+
+    return growth_editions(spark, output).publish(write)
+
+
+def growth_editions(spark: SparkSession, output: str) -> Editions:
+    return Editions(spark, f"{output}/workbooks", f"{output}/workbook_manifest")
 
 
 def published_folder(spark: SparkSession, output: str, sheet_name: str) -> str:
     """The folder that holds the current edition's workbooks of one table."""
-    edition = _manifest_table(spark, output).notes().get("edition")
-    if edition is None:
-        raise FileNotFoundError(f"no workbooks have been published under {output}")
-    return f"{output}/{edition}/{sheet_name}"
+    return f"{growth_editions(spark, output).current_folder()}/{sheet_name}"
 
 
 def load_published(spark: SparkSession, output: str, sheet_name: str) -> DataFrame:
@@ -69,10 +68,6 @@ def load_published(spark: SparkSession, output: str, sheet_name: str) -> DataFra
     return load_growth_sheet(files, sheet_name).drop("file_path")
 
 
-def _manifest_table(spark: SparkSession, output: str) -> Table:
-    return Table(spark, f"{output}/workbook_manifest")
-
-
 def _manifest(loaded: DataFrame, sheet_name: str) -> DataFrame:
     groups = loaded.groupBy(*SPLIT_BY).agg(
         F.count("*").alias("data_rows"),

@@ -10,6 +10,7 @@ from motortally.operators.rollups import complete_facts, monthly_rollup
 from motortally.operators.selections import MONTHLY, QUARTERLY, VIEWS, match_selections, of_views
 from motortally.operators.tallies import tally
 from motortally.plans.dashboard import answer_selections, store_kpi_cube, store_view, view_growth
+from motortally.plans.reports import publish_reports
 from motortally.session import new_folder
 from motortally.sources.inputs import read_input
 
@@ -24,6 +25,13 @@ def dashboard_quarterly_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return _whole_view(spark, data_dir, QUARTERLY)
 
 
+def export_dashboard_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every selection's panels and detail rows as workbooks, and count them back."""
+    output = new_folder(spark, "reports")
+    growth = {view: store_view(_counts(spark, data_dir), output, view).read() for view in VIEWS}
+    return publish_reports(growth, _selections(spark, data_dir, *VIEWS), output)
+
+
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicle types and manufacturers that can be chosen."""
     return selections.filter_options(complete_facts(_counts(spark, data_dir)))

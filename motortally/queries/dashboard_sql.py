@@ -106,6 +106,21 @@ MONTHLY_SLICE = f"""
 
 QUARTERLY_SLICE = f"WITH {_MATCHED} SELECT * FROM in_quarterly"
 
+EXPORT_DASHBOARD_REPORTS = f"""
+    SELECT selection_id, panel, count(*) AS data_rows, sum(figure) AS figure_sum,
+        count(DISTINCT label) FILTER (panel IN ('detail', 'share', 'top_yoy', 'top_qoq'))
+            AS maker_count,
+        min(month_start) AS first_month, max(month_start) AS last_month
+    FROM (
+        SELECT *, NULL::DATE AS month_start FROM ({DASHBOARD_MONTHLY_VIEW})
+        UNION ALL SELECT *, NULL FROM ({DASHBOARD_QUARTERLY_VIEW})
+        UNION ALL SELECT selection_id, 'detail', manufacturer, registrations, month_start
+            FROM ({MONTHLY_SLICE})
+        UNION ALL SELECT selection_id, 'detail', manufacturer, registrations, NULL
+            FROM ({QUARTERLY_SLICE})
+    ) GROUP BY ALL
+"""
+
 KPIS_MONTHLY = f"WITH {_MATCHED} {_kpis('Monthly', ['yoy', 'qoq'])}"
 
 KPIS_QUARTERLY = f"WITH {_MATCHED} {_kpis('Quarterly', ['qoq'])}"

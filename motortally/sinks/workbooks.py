@@ -7,19 +7,19 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import chain, count, groupby, islice
 from operator import itemgetter
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import compute, fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, NumericType
+from pyspark.sql.types import DateType, MapType, NumericType
 
 from motortally.filesystem import Location
 from motortally.functions.numbers import numeric_column
 from motortally.functions.text import named
 from motortally.sinks.xlsx import (
+    DATE_CELL,
     EMPTY_CELL,
     NUMBER_CELL,
     SPACED_TEXT_CELL,
@@ -29,16 +29,18 @@ from motortally.sinks.xlsx import (
     pack_workbook,
     text_row,
 )
-from motortally.sources.xlsx import MAX_ROWS
+from motortally.sources.xlsx import DAY_ZERO, MAX_ROWS
 
 _SHEET_NAME = re.compile(r"[^\\/?*\[\]:]{1,31}")
 _MAX_LABEL_LENGTH = 100
+# The day numbers from 1900-03-01 to 9999-12-31, which all spreadsheets show as the same dates.
+_SHOWN_DAYS = (61, 2_958_465)
 
 
 def write_workbooks(
     rows: DataFrame,
     folder: str,
-    sheet_name: str,
+    sheet_name: str | Column,
     split_by: Sequence[str] = (),
     max_rows: int = MAX_ROWS - 1,
     null_text: Mapping[str, Column] | None = None,
@@ -49,40 +51,47 @@ def write_workbooks(
     A workbook holds at most ``max_rows`` rows of one ``split_by`` group below a header row, sorted
     by their columns from the left. Large groups are spread over several tasks. Nulls are empty
     cells unless ``null_text`` gives a text for their column. A ``cover_note`` goes on a first
-    sheet of its own.
+    sheet of its own. Dates become date cells, or text if no spreadsheet could show them. If
+    ``sheet_name`` is a column, it must have one value per group.
 
     A file gets its name only once it is complete, and a repeated task writes the same names.
     """
-    if not _SHEET_NAME.fullmatch(sheet_name):
-        raise ValueError(f"{sheet_name!r} cannot be the name of a sheet")
+    sheet = F.lit(_checked(sheet_name)) if isinstance(sheet_name, str) else sheet_name
     if not 1 <= max_rows < MAX_ROWS:
         raise ValueError(f"a sheet holds from 1 to {MAX_ROWS - 1} rows below its header")
     target = Location(rows.sparkSession, folder)
     if target.names():
         raise FileExistsError(f"{folder} already holds files")
     target.make_folder()
-    folder_uri = quote(re.sub("^s3[an]:", "s3:", target.qualified()), safe=":/@")
+    folder_uri = target.uri()
     header = text_row(rows.columns)
     cover = {"About": [text_row([cover_note])]} if cover_note else {}
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, serials = TaskContext.get().partitionId(), count(1)
-        for group, members in groupby(_rendered_rows(batches), key=itemgetter(0)):
+        for (group, title), members in groupby(_rendered_rows(batches), key=itemgetter(0)):
             remaining = map(itemgetter(1), members)
             for first in remaining:
                 body = chain([header, first], islice(remaining, max_rows - 1))
                 name = f"{_file_label(group)}_{task:05d}-{next(serials):03d}.xlsx"
-                _publish(folder_uri, name, pack_workbook({**cover, sheet_name: body}))
+                _publish(folder_uri, name, pack_workbook({**cover, _checked(title): body}))
                 yield pa.record_batch({"file_name": [name]})
 
     cells = [_cell_xml(rows, name, (null_text or {}).get(name)) for name in rows.columns]
     rendered = _sorted(rows, split_by).select(
         F.to_json(F.struct(*split_by)).alias("group"),
+        sheet.alias("sheet"),
         F.concat(F.lit("<row>"), *cells, F.lit("</row>")).alias("xml"),
     )
     return rendered.mapInArrow(pack, "file_name STRING").count()
 
 
+def _checked(sheet_name: str) -> str:
+    if not _SHEET_NAME.fullmatch(sheet_name):
+        raise ValueError(f"{sheet_name!r} cannot be the name of a sheet")
+    return sheet_name
+
+
 def _sorted(rows: DataFrame, split_by: Sequence[str]) -> DataFrame:
     order = [named(field.name) for field in rows.schema if not isinstance(field.dataType, MapType)]
     if not split_by:
@@ -95,6 +104,9 @@ def _cell_xml(rows: DataFrame, name: str, null_text: Column | None) -> Column:
         choices = [_wrapped(numeric_column(rows, name).cast("string"), NUMBER_CELL)]
     else:
         choices = [_text_cell(named(name).cast("string"))]
+    if isinstance(rows.schema[name].dataType, DateType):
+        days = F.datediff(named(name), F.lit(DAY_ZERO))
+        choices.insert(0, F.when(days.between(*_SHOWN_DAYS), _wrapped(days, DATE_CELL)))
     if null_text is not None:
         choices.append(_text_cell(null_text))
     return F.coalesce(*choices, F.lit(EMPTY_CELL))
@@ -112,13 +124,13 @@ def _wrapped(value: Column, tags: tuple[str, str]) -> Column:
     return F.concat(F.lit(tags[0]), value, F.lit(tags[1]))
 
 
-def _rendered_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str]]:
+def _rendered_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, str]]:
     for batch in batches:
         rows = batch["xml"].to_pylist()
         unusual = compute.match_substring_regex(batch["xml"], f"{UNSAFE_CHARACTERS}|_x")
         for index in compute.indices_nonzero(unusual).to_pylist():
             rows[index] = escape_unsafe(rows[index])
-        yield from zip(batch["group"].to_pylist(), rows)
+        yield from zip(zip(batch["group"].to_pylist(), batch["sheet"].to_pylist()), rows)
 
 
 def _file_label(group: str) -> str:

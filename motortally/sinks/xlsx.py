@@ -11,6 +11,8 @@ from xml.sax.saxutils import escape, quoteattr
 TEXT_CELL = ('<c t="str"><v>', "</v></c>")
 SPACED_TEXT_CELL = ('<c t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>")
 NUMBER_CELL = ("<c><v>", "</v></c>")
+# Style 1 of the style sheet below shows a number of days as a date.
+DATE_CELL = ('<c s="1"><v>', "</v></c>")
 EMPTY_CELL = "<c/>"
 
 # Characters that XML forbids or would alter. The format spells them as _xHHHH_.
@@ -23,6 +25,18 @@ _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _MEDIA_TYPE = "application/vnd.openxmlformats-officedocument.spreadsheetml"
 _LINKS_MEDIA_TYPE = "application/vnd.openxmlformats-package.relationships+xml"
+_STYLES = (
+    f'<styleSheet xmlns="{_MAIN}">'
+    '<numFmts count="1"><numFmt numFmtId="164" formatCode="yyyy-mm-dd"/></numFmts>'
+    '<fonts count="1"><font><sz val="11"/><name val="Calibri"/></font></fonts>'
+    '<fills count="1"><fill><patternFill patternType="none"/></fill></fills>'
+    '<borders count="1"><border/></borders>'
+    '<cellStyleXfs count="1"><xf/></cellStyleXfs>'
+    '<cellXfs count="2"><xf xfId="0"/><xf xfId="0" numFmtId="164" applyNumberFormat="1"/></cellXfs>'
+    "</styleSheet>"
+)
+# Wide enough for a date, which a narrower column would show as ########.
+_COLUMN_WIDTH = '<sheetFormatPr baseColWidth="12" defaultRowHeight="15"/>'
 
 
 def escape_unsafe(row_xml: str) -> str:
@@ -45,14 +59,15 @@ def pack_workbook(sheets: Mapping[str, Iterable[str]]) -> bytes:
         for name, rows in sheets.items():
             entry = archive.open(f"xl/{parts[name]}", "w")
             with io.TextIOWrapper(entry, encoding="utf-8", newline="") as part:
-                part.write(f'{_DECLARATION}<worksheet xmlns="{_MAIN}"><sheetData>')
+                part.write(f'{_DECLARATION}<worksheet xmlns="{_MAIN}">{_COLUMN_WIDTH}<sheetData>')
                 part.writelines(rows)
                 part.write("</sheetData></worksheet>")
     return content.getvalue()
 
 
 def _package_parts(parts: Mapping[str, str]) -> dict[str, str]:
-    kinds = {"workbook.xml": "sheet.main", **{part: "worksheet" for part in parts.values()}}
+    linked = {**dict.fromkeys(parts.values(), "worksheet"), "styles.xml": "styles"}
+    kinds = {"workbook.xml": "sheet.main", **linked}
     overrides = "".join(
         f'<Override PartName="/xl/{part}" ContentType="{_MEDIA_TYPE}.{kind}+xml"/>'
         for part, kind in kinds.items()
@@ -66,17 +81,18 @@ def _package_parts(parts: Mapping[str, str]) -> dict[str, str]:
             f'<Types xmlns="{_PACKAGE}/content-types">'
             f'<Default Extension="rels" ContentType="{_LINKS_MEDIA_TYPE}"/>{overrides}</Types>'
         ),
-        "_rels/.rels": _links("officeDocument", ["xl/workbook.xml"]),
+        "_rels/.rels": _links({"xl/workbook.xml": "officeDocument"}),
         "xl/workbook.xml": (
             f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><sheets>{tabs}</sheets></workbook>'
         ),
-        "xl/_rels/workbook.xml.rels": _links("worksheet", parts.values()),
+        "xl/_rels/workbook.xml.rels": _links(linked),
+        "xl/styles.xml": _STYLES,
     }
 
 
-def _links(kind: str, targets: Iterable[str]) -> str:
+def _links(kinds: Mapping[str, str]) -> str:
     links = "".join(
         f'<Relationship Id="rId{number}" Type="{_LINKS}/{kind}" Target="{target}"/>'
-        for number, target in enumerate(targets, 1)
+        for number, (target, kind) in enumerate(kinds.items(), 1)
     )
     return f'<Relationships xmlns="{_PACKAGE}/relationships">{links}</Relationships>'

@@ -2,28 +2,34 @@
 
 from __future__ import annotations
 
-import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from motortally.functions.evaluation import computed_once
 from motortally.functions.numbers import finite_or_null, parse_number
 from motortally.functions.periods import month_label
+from motortally.functions.text import trimmed
 from motortally.schemas import MONTHLY_COLUMNS, QUARTERLY_COLUMNS, SERIES_KEY
 from motortally.sources.workbooks import read_blocks, sheet_rows
+from motortally.sources.xlsx import DAY_ZERO
 
 MONTHLY_SHEET = "Monthly_with_Growth"
 QUARTERLY_SHEET = "Quarterly_Growth"
 
 # Headers that growth workbooks made by hand or with pandas commonly have instead of ours.
 OTHER_HEADERS = {
-    "Maker": "manufacturer",
+    "maker": "manufacturer",
     "date": "month_start",
-    "YoY_growth_%": "yoy_growth_pct",
-    "QoQ_growth_%": "qoq_growth_pct",
+    "yoy_growth_%": "yoy_growth_pct",
+    "qoq_growth_%": "qoq_growth_pct",
+}
+# The columns without which a sheet's rows cannot be placed or counted.
+REQUIRED_COLUMNS = {
+    MONTHLY_SHEET: ("vehicle_type", "manufacturer", "month_start", "registrations"),
+    QUARTERLY_SHEET: ("vehicle_type", "manufacturer", "year", "year_quarter", "registrations"),
 }
-# A cell formatted as a date holds the number of days since this one.
-DAY_ZERO = datetime.date(1899, 12, 30)
 
 _SHEET_COLUMNS = {MONTHLY_SHEET: MONTHLY_COLUMNS, QUARTERLY_SHEET: QUARTERLY_COLUMNS}
 
@@ -31,24 +37,51 @@ _SHEET_COLUMNS = {MONTHLY_SHEET: MONTHLY_COLUMNS, QUARTERLY_SHEET: QUARTERLY_COL
 def load_growth_sheet(files: DataFrame, sheet_name: str) -> DataFrame:
     """The typed rows of the monthly or quarterly sheet of every workbook in ``files``.
 
-    Columns are found by header. Names come back exactly as written, while a growth cell that
-    holds text such as ``N/A`` becomes null. Reading fails, naming the file, if a workbook is
-    damaged or lacks the sheet, since skipping it would silently shrink the table.
+    Names come back exactly as written, while a growth cell that holds text such as ``N/A`` becomes
+    null. See ``cells_by_header`` for how columns are found and when reading fails.
     """
     columns = [*SERIES_KEY, *_SHEET_COLUMNS[sheet_name]]
-    problem = F.coalesce("problem", F.lit(f"it has no sheet named '{sheet_name}'"))
-    complaint = F.format_string("cannot load %s: %s", "file_path", problem)
-    rows = F.when(F.col("sheet_no").isNull(), F.raise_error(complaint)).otherwise(F.col("rows"))
+    cells = cells_by_header(files, sheet_name, columns, REQUIRED_COLUMNS[sheet_name])
+    rows = cells.select("file_path", *[_typed(F.col(name), name).alias(name) for name in columns])
+    if sheet_name == MONTHLY_SHEET:
+        rows = rows.withColumn("year", F.coalesce("year", F.year("month_start")))
+    return rows
+
+
+def cells_by_header(
+    files: DataFrame, sheet: int | str, columns: Sequence[str], required: Sequence[str]
+) -> DataFrame:
+    """``file_path``, ``sheet_name`` and the texts of ``columns``, for each row of one sheet.
+
+    Headers are trimmed and lower-cased. Reading fails, naming the file, if a workbook is damaged or
+    lacks the sheet or a ``required`` column, since going on would silently shrink the table.
+    """
     renamed = F.create_map([F.lit(text) for pair in OTHER_HEADERS.items() for text in pair])
-    headers = F.transform("headers", lambda header: F.coalesce(renamed[header], header))
-    offsets = F.transform(F.lit(columns), lambda name: F.array_position(headers, name) - 1)
-    blocks = read_blocks(files.select("file_path", "file_bytes"), sheet_name).select(
-        "file_path", offsets.cast("array<int>").alias("offsets"), rows.alias("rows")
+    names = F.transform("headers", lambda header: F.lower(trimmed(header)))
+    names = F.transform(names, lambda name: F.coalesce(renamed[name], name))
+    absent = F.nullif(F.array_join(F.array_except(F.lit(list(required)), "names"), ", "), F.lit(""))
+    problem = F.coalesce(
+        "problem",
+        F.when(F.col("sheet_no").isNull(), f"it has no sheet named '{sheet}'"),
+        F.concat(F.lit("it has no column for "), absent),
     )
-    cells = [F.expr(f"get(cells, offsets[{index}])") for index in range(len(columns))]
-    return sheet_rows(blocks).select(
-        "file_path", *[_typed(cell, name).alias(name) for cell, name in zip(cells, columns)]
+    complaint = F.raise_error(F.format_string("cannot load %s: %s", "file_path", problem))
+    offsets = F.transform(F.lit(list(columns)), lambda name: F.array_position("names", name) - 1)
+    blocks = read_blocks(files.select("file_path", "file_bytes"), sheet)
+    blocks = blocks.select("*", computed_once(names=names)).select(
+        "file_path",
+        "sheet_name",
+        offsets.cast("array<int>").alias("offsets"),
+        F.when(problem.isNull(), F.col("rows")).otherwise(complaint).alias("rows"),
     )
+    cells = [F.expr(f"get(cells, offsets[{n}])").alias(name) for n, name in enumerate(columns)]
+    return sheet_rows(blocks).select("file_path", "sheet_name", *cells)
+
+
+def date_cell(cell: Column) -> Column:
+    """The date in a date cell, or in a text such as ``2023-01-01``."""
+    days = cell.try_cast("double").try_cast("int")
+    return F.when(cell.contains("-"), cell.try_cast("date")).otherwise(F.lit(DAY_ZERO) + days)
 
 
 def load_growth_periods(monthly_files: DataFrame, quarterly_files: DataFrame) -> DataFrame:
@@ -75,6 +108,5 @@ def _typed(cell: Column, name: str) -> Column:
     if name.startswith("registrations"):
         return finite_or_null(cell.try_cast("double"))
     if name == "month_start":
-        days = cell.try_cast("double").try_cast("int")
-        return F.when(cell.contains("-"), cell.try_cast("date")).otherwise(F.lit(DAY_ZERO) + days)
+        return date_cell(cell)
     return cell if name in (*SERIES_KEY, "year_quarter") else cell.try_cast("int")

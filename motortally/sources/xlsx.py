@@ -5,6 +5,7 @@ Only unpacking happens here. What the texts mean is decided by Spark expressions
 
 from __future__ import annotations
 
+import datetime
 import io
 import posixpath
 import re
@@ -17,6 +18,8 @@ from xml.parsers import expat
 
 # The largest sheet that the format allows.
 MAX_ROWS = 1_048_576
+# A cell formatted as a date holds the number of days since this one.
+DAY_ZERO = datetime.date(1899, 12, 30)
 MAX_COLUMNS = 16_384
 
 # A sheet with more XML than this is not held in memory: it is checked first, and then streamed.

@@ -1,5 +1,6 @@
 import zipfile
 from pathlib import Path
+from xml.etree import ElementTree
 
 import pytest
 from pyspark import TaskContext
@@ -43,18 +44,23 @@ def test_any_name_and_number_survives_the_trip(spark, tmp_path):
         assert rows_of(load_published(spark, output, name)) == rows_of(table)
 
 
-def test_files_have_a_header_real_numbers_and_empty_nulls(spark, tmp_path):
+def test_files_have_a_header_real_numbers_and_dates_and_empty_nulls(spark, tmp_path):
     rows = [("a", day(2023, 1), 1.5), ("a", None, float("inf"))]
     table = frame(spark, "name STRING, month DATE, total DOUBLE", rows)
     assert write_workbooks(table, str(tmp_path), "Totals", ["name"]) == 1
     (path,) = tmp_path.iterdir()
     assert open_workbook(path.read_bytes())["Totals"] == {
         **{(1, 1): "name", (1, 2): "month", (1, 3): "total"},
-        **{(2, 1): "a", (3, 1): "a", (3, 2): "2023-01-01", (3, 3): "1.5"},
+        **{(2, 1): "a", (3, 1): "a", (3, 2): "44927", (3, 3): "1.5"},
     }
     with zipfile.ZipFile(path) as archive:
         assert "[Content_Types].xml" in archive.namelist()
-        assert b"<c><v>1.5</v></c>" in archive.read("xl/worksheets/sheet1.xml")
+        sheet = archive.read("xl/worksheets/sheet1.xml")
+        assert b'<c s="1"><v>44927</v></c><c><v>1.5</v></c>' in sheet
+        assert b"styles.xml" in archive.read("xl/_rels/workbook.xml.rels")
+        styles = ElementTree.fromstring(archive.read("xl/styles.xml"))
+    number = styles.find("{*}cellXfs")[1].get("numFmtId")
+    assert styles.find(f".//{{*}}numFmt[@numFmtId='{number}']").get("formatCode") == "yyyy-mm-dd"
 
 
 def test_a_large_group_takes_several_workbooks(spark, tmp_path):
@@ -94,12 +100,16 @@ def test_an_edition_replaces_the_earlier_one_whole_or_not_at_all(spark, output):
         return {year for (year,) in rows_of(load_published(spark, output, QUARTERLY_SHEET), "year")}
 
     publish_growth(growth_sheets(worked_example(spark)), output, rows_per_workbook=2)
+    own_file = Path(output, "workbooks", "my notes.xlsx")
+    own_file.touch()
     fewer = growth_sheets(worked_example(spark).where("year = 2023"))
     with stop_before_commit("workbook_manifest"), pytest.raises(Stopped):
         publish_growth(fewer, output)
     assert published_years() == {2021, 2022, 2023}
     publish_growth(fewer, output)
     assert published_years() == {2023}
+    edition = Path(published_folder(spark, output, QUARTERLY_SHEET)).parent
+    assert set(own_file.parent.iterdir()) == {own_file, edition}
 
 
 def test_the_loader_finds_its_sheet_by_name_and_nulls_text(spark, output):
@@ -120,3 +130,15 @@ def test_the_loader_accepts_other_headers_and_date_cells(spark):
     columns = ["manufacturer", "month_start", "yoy_growth_pct", "qoq_growth_pct"]
     loaded = rows_of(load_growth_sheet(files, MONTHLY_SHEET), *columns)
     assert loaded == [("A", day(2023, 1), 50.0, None)]
+
+
+def test_the_loader_ignores_case_and_padding_but_names_a_missing_column(spark):
+    def load(*header):
+        content = workbook({MONTHLY_SHEET: [list(header), ["2W", "A", "2023-02-01", 7]]})
+        files = frame(spark, "file_path STRING, file_bytes BINARY", [("growth.xlsx", content)])
+        loaded = load_growth_sheet(files, MONTHLY_SHEET)
+        return rows_of(loaded, "manufacturer", "year", "registrations")
+
+    assert load("Vehicle_Type", " maker", "Date", "Registrations ") == [("A", 2023, 7.0)]
+    with pytest.raises(Exception, match="growth.xlsx: it has no column for month_start"):
+        load("vehicle_type", "Maker", "period", "registrations")
