@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from motortally.functions.file_tags import UNKNOWN_TYPE
 from motortally.functions.numbers import growth_pct, share_pct
 from motortally.functions.periods import month_index
-from motortally.operators.growth import monthly_growth, series_gaps, with_last_year
+from motortally.operators.growth import monthly_growth, with_last_year
 from motortally.operators.joins import join_lookup
 from motortally.operators.rollups import complete_facts, merge_year_rows, year_rows
 from motortally.schemas import finest_first, series_key
@@ -59,8 +59,31 @@ def like_for_like_growth(facts: DataFrame) -> DataFrame:
 
 
 def missing_returns(facts: DataFrame) -> DataFrame:
-    """Each run of months without a return, between two of an office's returns of that type."""
-    return series_gaps(facts.where(F.col("vehicle_type") != UNKNOWN_TYPE), RETURN_KEY)
+    """Each month for which an office's return of a type is absent, from its first return on.
+
+    ``gap_start`` and ``gap_end`` bound the run of absent months. A gap ``is_open`` if it reaches
+    the latest month that any office has reported. ``has_untyped_return`` marks a month for which
+    the office sent a return of unknown type, which may well be the one looked for.
+    """
+    returns = facts.select(*RETURN_KEY, "month_start").dropna().distinct()
+    is_typed = F.col("vehicle_type") != UNKNOWN_TYPE
+    untyped = returns.where(~is_typed).select("office_id", "month_start", F.lit(True).alias("came"))
+    latest = returns.select(F.max("month_start")).scalar()
+    following = F.lead("month_start").over(Window.partitionBy(*RETURN_KEY).orderBy("month_start"))
+    gaps = returns.where(is_typed).select(
+        *RETURN_KEY,
+        F.add_months("month_start", 1).alias("gap_start"),
+        F.coalesce(F.add_months(following, -1), latest).alias("gap_end"),
+        following.isNull().alias("is_open"),
+    )
+    months = F.sequence("gap_start", "gap_end", F.expr("INTERVAL 1 MONTH"))
+    return (
+        gaps.where("gap_start <= gap_end")
+        .withColumn("month_start", F.explode(months))
+        .join(untyped, ["office_id", "month_start"], "left")
+        .withColumn("has_untyped_return", F.col("came").isNotNull())
+        .select(*RETURN_KEY, "month_start", "gap_start", "gap_end", "is_open", "has_untyped_return")
+    )
 
 
 def arrival_completeness(facts: DataFrame) -> DataFrame:

@@ -91,7 +91,7 @@ def like_for_like_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of months for which an office's return of a vehicle type has not come in."""
+    """The months for which an office's return of a vehicle type has not come in."""
     return offices.missing_returns(_counts(spark, data_dir))
 
 

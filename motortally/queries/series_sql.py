@@ -66,9 +66,31 @@ YEAR_TO_DATE_GROWTH = f"""
 
 SERIES_GAPS = _gaps("monthly_counts", SERIES)
 
-MISSING_RETURNS = _gaps(
-    "(SELECT * FROM monthly_counts WHERE vehicle_type <> 'Unknown')", "vehicle_type, office_id"
-)
+MISSING_RETURNS = """
+    WITH returns AS (
+        SELECT DISTINCT vehicle_type, office_id, month_start AS sent FROM monthly_counts
+        WHERE month_start IS NOT NULL
+    ),
+    calendar AS (
+        SELECT unnest(generate_series(first, latest, INTERVAL 1 MONTH))::DATE AS month_start, latest
+        FROM (SELECT min(sent) AS first, max(sent) AS latest FROM returns)
+    ),
+    absent AS (
+        SELECT vehicle_type, office_id, month_start, latest,
+            max(sent) FILTER (sent < month_start) AS before,
+            min(sent) FILTER (sent > month_start) AS after
+        FROM returns, calendar WHERE vehicle_type <> 'Unknown'
+        GROUP BY ALL HAVING before IS NOT NULL AND NOT bool_or(sent = month_start)
+    )
+    SELECT vehicle_type, office_id, month_start, (before + INTERVAL 1 MONTH)::DATE AS gap_start,
+        coalesce(after - INTERVAL 1 MONTH, latest)::DATE AS gap_end, after IS NULL AS is_open,
+        EXISTS (
+            SELECT 1 FROM returns r
+            WHERE r.vehicle_type = 'Unknown' AND r.office_id = absent.office_id
+                AND sent = month_start
+        ) AS has_untyped_return
+    FROM absent
+"""
 
 MARKET_SHARE_BY_QUARTER = f"""
     WITH {COUNT_GROWTH},
