@@ -14,6 +14,7 @@ from motortally.functions.numbers import is_number, numeric_column, parse_number
 from motortally.functions.periods import calendar_month, calendar_year
 from motortally.functions.text import is_blank, named, trimmed
 from motortally.operators.columns import ColumnRoles
+from motortally.operators.joins import join_lookup
 from motortally.operators.reshape import pivot_months
 from motortally.operators.rollups import require_values
 from motortally.schemas import series_key
@@ -31,6 +32,23 @@ def can_pivot(table: DataFrame, roles: ColumnRoles) -> bool:
     return "month" in table.columns and None not in (roles.maker, roles.count)
 
 
+def with_file_serials(table: DataFrame, roles: ColumnRoles) -> DataFrame:
+    """In a table that names each row's ``file_path``, let files without any serial pass that test.
+
+    Their rows take the table's own ``s_no``, other than the total lines that a serial would expose.
+    """
+    if not {"file_path", "s_no"} <= set(table.columns) or roles.serial == "s_no":
+        return table
+    serial = named(roles.serial)
+    files = table.groupBy("file_path").agg((F.count(serial) == 0).alias("_unnumbered"))
+    passes = F.col("_unnumbered")
+    if roles.maker:
+        passes &= ~F.coalesce(F.lower(trimmed(named(roles.maker))), F.lit("")).isin(*TOTAL_LABELS)
+    filled = F.when(passes, F.col("s_no").cast("string")).otherwise(serial.cast("string"))
+    columns = [filled.alias(n) if n == roles.serial else named(n) for n in table.columns]
+    return join_lookup(table, files, "file_path", "left").select(columns)
+
+
 def clean_rows(table: DataFrame, roles: ColumnRoles, thousands: str | None = None) -> DataFrame:
     """Keep rows with a numeric serial, a maker and a positive count, testing the roles that exist.
 

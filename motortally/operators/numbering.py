@@ -16,23 +16,27 @@ _INDEX_BITS = 33
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str = "s_no") -> DataFrame:
-    """Add a serial that runs from 1 without gaps along ``order``, which must identify a row."""
-    return number_sorted_rows(rows.orderBy(*order), name)
+    """Add a serial that runs from 1 without gaps along ``order``, which must identify a row.
 
-
-def number_sorted_rows(rows: DataFrame, name: str = "s_no") -> DataFrame:
-    """Number rows that come from an ``orderBy`` and have passed through no shuffle since.
-
-    They are stored with their index in their sorted range, so a lost executor cannot renumber
+    The rows are stored with their index in their sorted range, so a lost executor cannot renumber
     them. Only one count per range is collected, to shift the indexes.
     """
-    indexed = materialize(rows.withColumn(name, F.monotonically_increasing_id()))
+    indexed = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     range_no = F.shiftright(name, _INDEX_BITS).cast("int")
-    sizes = dict(indexed.groupBy(range_no).count().collect())
-    firsts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
-    first_serials = F.expr("array(" + ", ".join(f"{first}L" for first in firsts) + ")")
     index = F.col(name).bitwiseAND(2**_INDEX_BITS - 1)
-    return indexed.withColumn(name, first_serials[range_no] + index)
+    return indexed.withColumn(name, _first_of_range(indexed, range_no, F.count("*")) + index)
+
+
+def with_first_serial(groups: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``first_serial`` to rows that each stand for ``size`` rows to be numbered from 1.
+
+    This is a running sum along ``order``, taken inside sorted ranges and shifted per range.
+    """
+    ranged = materialize(groups).orderBy(*order).withColumn("range_no", F.spark_partition_id())
+    ranged, size = materialize(ranged), F.zeroifnull("size")
+    before = F.sum(size).over(Window.partitionBy("range_no").orderBy(*order)) - size
+    first = _first_of_range(ranged, F.col("range_no"), F.sum(size))
+    return ranged.withColumn("first_serial", first + before).drop("range_no")
 
 
 def first_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
@@ -51,3 +55,9 @@ def first_rows_per_group(
     """
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)
+
+
+def _first_of_range(rows: DataFrame, range_no: Column, size: Column) -> Column:
+    sizes = dict(rows.groupBy(range_no).agg(size).collect())
+    firsts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
+    return F.expr("array(" + ", ".join(f"{first}L" for first in firsts) + ")")[range_no]

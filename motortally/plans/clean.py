@@ -12,6 +12,7 @@ from motortally.operators.cleaning import (
     clean_rows,
     pivot_key,
     rejected_rows,
+    with_file_serials,
 )
 from motortally.operators.columns import find_roles, trim_headers
 from motortally.operators.numbering import number_rows
@@ -47,6 +48,7 @@ def run_cleaning(
     if not by_month:
         combined = combined.drop("month")
     roles = find_roles(combined, count_column)
+    combined = with_file_serials(combined, roles)
     if can_pivot(combined, roles):
         pivoted = clean_and_pivot(combined, roles, thousands)
         cleaned = without_empty_months(number_rows(pivoted, pivot_key(combined)))
@@ -62,5 +64,6 @@ def run_quarantine(
 ) -> Table:
     """Store ``quarantine``: every row that cleaning drops, whole, with the ``reason``."""
     combined = trim_headers(combined)
-    rejected = rejected_rows(combined, find_roles(combined, count_column), thousands)
+    roles = find_roles(combined, count_column)
+    rejected = rejected_rows(with_file_serials(combined, roles), roles, thousands)
     return Table(combined.sparkSession, f"{output}/{QUARANTINE}").replace(rejected)

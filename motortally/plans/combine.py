@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motortally.functions.file_tags import TAG_COLUMNS
-from motortally.operators.numbering import number_sorted_rows
 from motortally.operators.stacking import (
+    block_serials,
+    numbered_rows,
     sheet_table,
     tag_blocks,
-    tagged_rows,
     union_by_name,
     widen,
     with_names,
@@ -63,20 +63,19 @@ def unpack_workbooks(
 def combine_unpacked(unpacked: Unpacked, output: str) -> CombineRun:
     """Store ``combined``: the rows of all first sheets, numbered by file path and row."""
     sheets = tag_blocks(sheet_headers(unpacked.blocks))
-    # Sorting blocks before they are taken apart moves far fewer records than sorting their rows.
-    in_order = tagged_rows(unpacked.blocks.orderBy("file_path", "block_no"))
-    rows = number_sorted_rows(in_order).select(
-        "file_path", "row_no", "s_no", *TAG_COLUMNS, "column_names", "cells"
-    )
+    serials = block_serials(unpacked.blocks)
+    rows = numbered_rows(unpacked.blocks, serials)
     table = Table(rows.sparkSession, f"{output}/combined")
-    first = rows.where(F.col("s_no") <= PREVIEW_ROWS).select("s_no", *TAG_COLUMNS)
+    first = numbered_rows(unpacked.blocks, serials.where(F.col("first_serial") <= PREVIEW_ROWS))
+    first = first.select("s_no", *TAG_COLUMNS).orderBy("s_no").limit(PREVIEW_ROWS)
     steps = [
         lambda: table.replace(widen(rows, sheets)),
-        lambda: count_rows(files=sheets, unreadable_files=unpacked.unreadable, combined_rows=rows),
-        lambda: report_rows("preview", first.orderBy("s_no").limit(PREVIEW_ROWS)),
+        lambda: count_rows(files=sheets, unreadable_files=unpacked.unreadable),
+        lambda: serials.agg(F.zeroifnull(F.sum("size"))).first()[0],
+        lambda: report_rows("preview", first),
     ]
-    _, counts, preview = run_together(rows.sparkSession, steps)
-    return CombineRun(rows, table, report("combined", counts), preview)
+    _, counts, size, preview = run_together(rows.sparkSession, steps)
+    return CombineRun(rows, table, report("combined", {**counts, "combined_rows": size}), preview)
 
 
 def run_combine(files: DataFrame, output: str) -> CombineRun:

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from motortally.operators.cleaning import clean_rows, stage_counts
 from motortally.operators.columns import ColumnRoles, find_roles
 from motortally.operators.layouts import (
+    has_category,
     has_month_columns,
     header_layouts,
+    monthly_layouts,
     monthly_return_rows,
-    with_count_column,
     yearly_return_rows,
 )
 from motortally.operators.reshape import with_all_months
@@ -39,14 +40,17 @@ class Rules:
     """How a run reads counts and states growth.
 
     ``signed`` keeps the sign of growth, and ``thousands`` names a digit separator to accept. With
-    ``by_category``, rows without a ``vehicle_category`` are dropped; turn it off for returns that
-    have none, or to add all categories up.
+    ``by_category``, rows without a ``vehicle_category`` are dropped; without it, all categories
+    are added up. Left open, it holds if any of the returns has that column.
     """
 
     signed: bool = False
-    by_category: bool = True
+    by_category: bool | None = None
     thousands: str | None = None
 
+    def uses_category(self, layouts: DataFrame) -> bool:
+        return has_category(layouts) if self.by_category is None else self.by_category
+
 
 @dataclass(frozen=True)
 class ReturnsRun:
@@ -79,6 +83,17 @@ def run_yearly_returns(
     return _run(read_drop_folder(spark, drop_folder), output, partial(_yearly, rules=rules))
 
 
+def sheets_of_kind(blocks: DataFrame, yearly: bool) -> tuple[DataFrame, DataFrame]:
+    """The tagged files of one kind, and their rows that hold anything, with the path as id."""
+
+    def of_kind(sheets: DataFrame) -> DataFrame:
+        tagged = tag_blocks(sheets).withColumnRenamed("file_path", "file_id")
+        return tagged.where(has_month_columns() == yearly)
+
+    rows = sheet_rows(of_kind(blocks)).where(has_filled_cell())
+    return of_kind(sheet_headers(blocks)), rows.select("file_id", "row_no", "cells")
+
+
 def _run(files: DataFrame, output: str, grow: Callable[[Unpacked, str], ReturnsRun]) -> ReturnsRun:
     # Cleaning needs each file's order of columns, which the combined table does not keep. Both
     # therefore start from the unpacked sheets, and can run side by side.
@@ -89,15 +104,10 @@ def _run(files: DataFrame, output: str, grow: Callable[[Unpacked, str], ReturnsR
 
 
 def _monthly(unpacked: Unpacked, output: str, rules: Rules) -> ReturnsRun:
-    files, rows = _sheets(unpacked, yearly=False)
-    lacks = F.concat_ws(
-        " and ",
-        F.when(F.col("maker_col").isNull(), "maker"),
-        F.when(F.col("count_col").isNull(), "count"),
-    )
-    layouts = materialize(with_count_column(header_layouts(files), rows).withColumn("lacks", lacks))
+    files, rows = sheets_of_kind(unpacked.blocks, yearly=False)
+    layouts = materialize(monthly_layouts(files, rows))
     usable = layouts.where("lacks = ''")
-    typed_in = materialize(monthly_return_rows(usable, rows, rules.by_category))
+    typed_in = materialize(monthly_return_rows(usable, rows, rules.uses_category(usable)))
 
     def account() -> dict[str, int]:
         unusable = layouts.where("lacks != ''").select(F.col("file_id").alias("file_path"), "lacks")
@@ -115,20 +125,10 @@ def _monthly(unpacked: Unpacked, output: str, rules: Rules) -> ReturnsRun:
 
 
 def _yearly(unpacked: Unpacked, output: str, rules: Rules) -> ReturnsRun:
-    files, rows = _sheets(unpacked, yearly=True)
+    files, rows = sheets_of_kind(unpacked.blocks, yearly=True)
+    layouts = header_layouts(files)
     roles = ColumnRoles(serial="s_no", maker="manufacturer", count=None)
-    kept = clean_rows(yearly_return_rows(header_layouts(files), rows, rules.by_category), roles)
+    kept = clean_rows(yearly_return_rows(layouts, rows, rules.uses_category(layouts)), roles)
     wide = Table(files.sparkSession, f"{output}/{CLEANED}").replace(kept).read()
     growth = run_growth(wide, output, signed=rules.signed, thousands=rules.thousands)
     return ReturnsRun(growth.tables, growth.counts, growth_reports(wide, growth.tables[MONTHLY]))
-
-
-def _sheets(unpacked: Unpacked, yearly: bool) -> tuple[DataFrame, DataFrame]:
-    """The tagged files of one kind, and their rows that hold anything, with the path as id."""
-
-    def of_kind(blocks: DataFrame) -> DataFrame:
-        tagged = tag_blocks(blocks).withColumnRenamed("file_path", "file_id")
-        return tagged.where(has_month_columns() == yearly)
-
-    rows = sheet_rows(of_kind(unpacked.blocks)).where(has_filled_cell())
-    return of_kind(sheet_headers(unpacked.blocks)), rows.select("file_id", "row_no", "cells")

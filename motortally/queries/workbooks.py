@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from motortally.operators.audit import audit_files
 from motortally.operators.selections import MONTHLY, QUARTERLY
 from motortally.operators.stacking import named_cells
 from motortally.plans.combine import run_combine, unpack_workbooks
+from motortally.plans.project import run_project
 from motortally.plans.publish import growth_sheets, publish_growth
-from motortally.plans.returns import run_monthly_returns, run_yearly_returns
+from motortally.plans.returns import Rules, run_monthly_returns, run_yearly_returns
+from motortally.schemas import CATEGORY, MONTHLY_COLUMNS, SERIES_KEY
 from motortally.session import new_folder
 from motortally.sources.inputs import input_path, read_input
 from motortally.sources.workbooks import sheet_cells
@@ -38,15 +41,25 @@ def combine_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_workbooks_to_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly growth table of a whole run over the monthly returns."""
+    """The monthly growth table of the monthly returns; the category is null if none has one."""
     drop_folder = input_path(data_dir, "workbooks")
-    return run_monthly_returns(spark, drop_folder, new_folder(spark, "monthly")).tables[MONTHLY]
+    growth = run_monthly_returns(spark, drop_folder, new_folder(spark, "monthly")).tables[MONTHLY]
+    if CATEGORY not in growth.columns:
+        growth = growth.withColumn(CATEGORY, F.lit(None).cast("string"))
+    return growth.select(*SERIES_KEY, *MONTHLY_COLUMNS)
 
 
 def yearly_workbooks_to_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarterly growth table of a whole run over the yearly returns."""
-    drop_folder = input_path(data_dir, "workbooks")
-    return run_yearly_returns(spark, drop_folder, new_folder(spark, "yearly")).tables[QUARTERLY]
+    """The quarterly growth table, by category, of a whole run over the yearly returns."""
+    drop_folder, output = input_path(data_dir, "workbooks"), new_folder(spark, "yearly")
+    return run_yearly_returns(spark, drop_folder, output, Rules(by_category=True)).tables[QUARTERLY]
+
+
+def drop_folder_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every panel of every selection, from the monthly and yearly returns added together."""
+    drop_folder, output = input_path(data_dir, "workbooks"), new_folder(spark, "project")
+    selections = read_input(spark, data_dir, "view_selections")
+    return run_project(spark, drop_folder, selections, output).panels
 
 
 def export_growth_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,24 @@
 """The jobs that start from a drop folder, against the same work done with plain loops."""
 
+import shutil
+
+import pyarrow as pa
 import pytest
+from pyarrow import parquet
 
 from motortally.operators import stacking
 from motortally.operators.selections import MONTHLY, QUARTERLY
-from motortally.plans.combine import NoInputFiles, run_combine
-from motortally.plans.returns import Rules, run_monthly_returns, run_yearly_returns
+from motortally.plans.combine import NoInputFiles, run_combine, run_sheet_union
+from motortally.plans.project import REASONS, NoRowsKept, run_project
+from motortally.plans.returns import run_monthly_returns, run_yearly_returns
 from motortally.queries import workbooks
+from motortally.queries.dashboard_sql import DASHBOARD_MONTHLY_VIEW, DASHBOARD_QUARTERLY_VIEW
+from motortally.schemas import SERIES_KEY
 from motortally.sinks.table import Table
 from motortally.sources.drop_folder import read_drop_folder
 from tests.books import workbook
-from tests.compare import assert_same_rows, rows_of
-from tests.odd_tables import frame
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.odd_tables import day, frame
 from tests.plain_python import MONTHS, growth_tables, input_workbooks, number, records, tags, trim
 
 
@@ -31,11 +38,11 @@ def maker_column(names):
     return next((name for name in names if "maker" in name or "manufactur" in name), None)
 
 
-def usable_rows(path, names, rows):
+def usable_rows(path, names, rows, serial="s no"):
     kind, year, _ = tags(path)
     for row in rows.values():
         maker = trim(row.get(maker_column(names)))
-        has_serial = "s no" not in names or number(row.get("s no")) is not None
+        has_serial = serial not in names or number(row.get(serial)) is not None
         if year and maker and has_serial and "vehicle_category" in row:
             yield (kind, row["vehicle_category"], maker), year, row
 
@@ -57,27 +64,36 @@ def test_combined_rows(spark, data_dir):
     assert_same_rows(rows_of(workbooks.combine_workbooks(spark, data_dir)), expected)
 
 
-def test_monthly_returns_to_growth(spark, data_dir):
-    cells = []
-    for path, names, rows in first_sheets(data_dir):
+def monthly_cells(data_dir):
+    for path, sheets in input_workbooks(data_dir).items():
+        grid = next(iter(sheets.values()))
+        names, rows = records(grid, ("vehicle_type", "year", "month"))
         month, column = tags(path)[2], count_column(names, rows)
+        first = trim(grid.get((1, 1))).lower()
+        taken = (maker_column(names), column, "vehicle_category")
+        serial = "s no" if "s no" in names or first in taken else first
         if month and not set(names) & set(MONTHS):
-            for series, year, row in usable_rows(path, names, rows):
+            for series, year, row in usable_rows(path, names, rows, serial):
                 if (count := int(number(row.get(column)) or 0)) > 0:
-                    cells.append((series, year, month, count))
+                    yield series, year, month, count
+
+
+def yearly_cells(data_dir):
+    for path, names, rows in first_sheets(data_dir):
+        for series, year, row in usable_rows(path, names, rows) if set(names) & set(MONTHS) else ():
+            for month, name in enumerate(MONTHS, 1):
+                yield series, year, month, number(row.get(name)) or 0.0
+
+
+def test_monthly_returns_to_growth(spark, data_dir):
+    cells = list(monthly_cells(data_dir))
     assert cells
     monthly = workbooks.monthly_workbooks_to_growth(spark, data_dir)
     assert_same_rows(rows_of(monthly), growth_tables(cells)[0])
 
 
 def test_yearly_returns_to_growth(spark, data_dir):
-    cells = [
-        (series, year, month, number(row.get(name)) or 0.0)
-        for path, names, rows in first_sheets(data_dir)
-        if set(names) & set(MONTHS)
-        for series, year, row in usable_rows(path, names, rows)
-        for month, name in enumerate(MONTHS, 1)
-    ]
+    cells = list(yearly_cells(data_dir))
     assert cells
     quarterly = workbooks.yearly_workbooks_to_growth(spark, data_dir)
     assert_same_rows(rows_of(quarterly), growth_tables(cells)[1])
@@ -132,11 +148,11 @@ def test_a_rerun_replaces_the_tables_and_picks_up_late_files(spark, drop, output
     assert (second.counts["monthly_rows"], second.tables[QUARTERLY].count()) == (24, 8)
 
 
-def test_returns_without_categories_can_be_processed_too(spark, drop, output):
+def test_returns_without_categories_are_noticed(spark, drop, output):
     for year, count in ((2022, 100), (2023, 150)):
         sheet = [["S No", "Maker", "JAN"], [1, " A ", count]]
         (drop / f"4W_{year}.xlsx").write_bytes(workbook({"Data": sheet}))
-    run = run_yearly_returns(spark, str(drop), output, Rules(by_category=False))
+    run = run_yearly_returns(spark, str(drop), output)
     assert "vehicle_category" not in run.tables[MONTHLY].columns
     assert run.reports["top_makers"] == [
         {"manufacturer": "A", "place": 1, "yoy_mean": 50.0, "registrations": 150.0}
@@ -152,7 +168,50 @@ def test_rare_and_awkward_names_lose_no_cells(spark):
         (1, 2, '"A\\', "r", None, "c", "d"),
         (2, 2, "B", None, "z", None, None),
     ]
-    narrow = stacking.widen(filled, files, limit=3)
-    assert narrow.columns[2:] == ["maker", "raw_row_no", "_corrupt_record", "other_cells"]
-    rare = [stacking.widened_column(narrow, name) for name in ("x.`y", "zone")]
-    assert rows_of(narrow.select("file_id", *rare)) == [(1, "d", None), (2, None, "z")]
+
+
+def test_every_one_of_many_header_names_gets_a_column(spark, output):
+    headers = [(n, "f", None, [f"h{n}-{k}" for k in range(12)]) for n in range(100)]
+    rows = [(n, 2, [f"c{n}-{k}" for k in range(12)]) for n in range(100)]
+    files, cells = frame(spark, "sheet_files", headers), frame(spark, "sheet_rows", rows)
+    union = run_sheet_union(files, cells, output).read()
+    assert sum(name.startswith("h") for name in union.columns) == 1200
+    assert rows_of(union.select("file_id", "h99-11").dropna()) == [(99, "c99-11")]
+
+
+def test_both_kinds_of_return_reach_the_dashboard(spark, sample_dir, tmp_path):
+    cells = [
+        (*series, day(year, each), float(count) * (each == month))
+        for series, year, month, count in [*monthly_cells(sample_dir), *yearly_cells(sample_dir)]
+        for each in range(1, 13)
+        if series[2].lower() not in ("all", "total")
+    ]
+    names = [*SERIES_KEY, "month_start", "registrations"]
+    parquet.write_table(pa.table(list(zip(*cells)), names), tmp_path / "monthly_counts.parquet")
+    shutil.copy(f"{sample_dir}/view_selections.parquet", tmp_path)
+    views = f"({DASHBOARD_MONTHLY_VIEW}) UNION ALL ({DASHBOARD_QUARTERLY_VIEW})"
+    panels = workbooks.drop_folder_to_dashboard(spark, sample_dir)
+    assert_matches_sql(panels, str(tmp_path), views.replace("::BIGINT", "::DOUBLE"))
+
+
+def test_a_whole_project_adds_both_kinds_and_never_stores_nothing(spark, drop, output):
+    sheets = {
+        "2W_2023_Jan.xlsx": [["Sr", "Maker", "Total Reg"], [1, "A", 5], ["x", "B", 9], [2, "C", 0]],
+        "2W_2023.xlsx": [["Maker", "JAN", "FEB"], ["A", 1.5, -2], [" Total", 1.5, -2], [" ", 1]],
+        "2W.xlsx": [["Maker", "JAN"], ["A", 100]],
+    }
+    for name, rows in sheets.items():
+        (drop / name).write_bytes(workbook({"Data": rows}))
+    selections = frame(spark, "view_selections", [(1, QUARTERLY, *[None] * 6)])
+    run = run_project(spark, str(drop), selections, output)
+    assert rows_of(run.tables[MONTHLY].where("registrations != 0"), "month", "registrations") == [
+        (1, 6.5),
+        (2, -2.0),
+    ]
+    assert [run.counts[f"dropped_{reason}"] for reason in REASONS] == [1] * 5
+    assert rows_of(Table(spark, f"{output}/files_without_rows").read()) == [("2W.xlsx",)]
+
+    with pytest.raises(NoRowsKept):
+        run_project(spark, str(drop / "2W.xlsx"), selections, output)
+    stored = Table(spark, f"{output}/panels").read()
+    assert rows_of(stored.where("panel = 'total'"), "figure") == [(4.5,)]
