@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from motortally.operators.audit import audit_files
+from motortally.operators.revisions import figures_as_of
+from motortally.operators.rollups import SOURCE_ROWS
 from motortally.operators.selections import (
     MONTHLY,
     QUARTERLY,
@@ -27,22 +29,25 @@ from motortally.plans.dashboard import (
     view_table,
 )
 from motortally.plans.growth import growth_reports, growth_table, run_growth
-from motortally.plans.late_files import apply_late_files, load_counts
+from motortally.plans.late_files import apply_late_files, history_table, load_counts, store_history
+from motortally.plans.project import run_project
 from motortally.plans.publish import publish_growth, published_folder
 from motortally.plans.reporting import log
+from motortally.plans.reports import publish_reports, report_editions
 from motortally.plans.resumable import run_stages
 from motortally.plans.returns import Rules, run_monthly_returns, run_yearly_returns
+from motortally.plans.sync import sync_folder
 from motortally.queries.catalog import all_queries
 from motortally.session import build_session, materialize
 from motortally.sinks.table import Table
 from motortally.sinks.workbooks import write_workbooks
-from motortally.sources.drop_folder import WORKBOOK_SUFFIX, read_drop_folder, stream_drop_folder
+from motortally.sources.drop_folder import WORKBOOK_SUFFIX, read_drop_folder
 from motortally.sources.growth_workbooks import MONTHLY_SHEET, QUARTERLY_SHEET, load_growth_sheet
 from motortally.sources.inputs import stream_input
 from motortally.streaming.cleaning import start_cleaning
 from motortally.streaming.growth import start_monthly_growth
 from motortally.streaming.shares import start_market_share
-from motortally.streaming.workbooks import start_workbook_ingest
+from motortally.streaming.workbooks import start_folder_ingest
 
 _SHEETS = {MONTHLY: MONTHLY_SHEET, QUARTERLY: QUARTERLY_SHEET}
 # What each stream starts, and the input table that its deliveries are shaped like.
@@ -63,6 +68,11 @@ def yearly(spark: SparkSession, drop_folder: str, output: str, **rules) -> None:
     run_yearly_returns(spark, drop_folder, output, Rules(**rules))
 
 
+def project(spark: SparkSession, drop_folder: str, selections: str, output: str, **rules) -> None:
+    """Compute growth from monthly and yearly returns together, and store every panel."""
+    run_project(spark, drop_folder, _read_table(spark, selections), output, Rules(**rules))
+
+
 def audit(spark: SparkSession, drop_folder: str, output: str) -> None:
     """Check which files would load, which are broken and which would count twice."""
     files = read_drop_folder(spark, drop_folder, all_files=True)
@@ -109,6 +119,14 @@ def export(spark: SparkSession, table: str, folder: str, sheet: str, split_by: l
     log.info("workbooks written to %s: %d", folder, written)
 
 
+def reports(spark: SparkSession, results: str, selections: str, output: str) -> None:
+    """Write every selection's panels and detail rows as workbooks."""
+    stored = {view: _read_growth(spark, results, view) for view in VIEWS}
+    manifest = publish_reports(stored, _read_table(spark, selections), output)
+    manifest.groupBy("panel").sum("data_rows").show()
+    log.info("the reports are in %s", report_editions(spark, output).current_folder())
+
+
 def options(spark: SparkSession, results: str, rows: int) -> None:
     """Print the periods, vehicle types and manufacturers that a selection can name."""
     stored = _read_growth(spark, results, MONTHLY)
@@ -118,7 +136,7 @@ def options(spark: SparkSession, results: str, rows: int) -> None:
     first_choices.show(2 * rows, truncate=60)
 
 
-def dashboard(spark: SparkSession, results: str, rows: int, **choices) -> None:
+def dashboard(spark: SparkSession, results: str, rows: int, save: str | None, **choices) -> None:
     """Print the dashboard's tiles, panels and detail rows for one selection."""
     selection = Selection(**choices)
     stored = _read_growth(spark, results, selection.view)
@@ -130,7 +148,11 @@ def dashboard(spark: SparkSession, results: str, rows: int, **choices) -> None:
     for name in ("top_yoy", "top_qoq", "share"):
         if name != "top_yoy" or selection.view == MONTHLY:
             figures.where(panel == name).orderBy(figure.desc(), label).show(rows, truncate=60)
-    selection_details(stored, selection).show(rows)
+    details = selection_details(stored, selection)
+    details.show(rows)
+    if save:
+        Table(spark, f"{save}/panels").replace(figures)
+        Table(spark, f"{save}/details").replace(details)
 
 
 def load(spark: SparkSession, table: str, output: str) -> None:
@@ -143,6 +165,17 @@ def resend(spark: SparkSession, table: str, output: str) -> None:
     apply_late_files(_read_table(spark, table), output).groupBy("change_kind").count().show()
 
 
+def history(spark: SparkSession, table: str, resent: str, output: str) -> None:
+    """Store how monthly totals and growth changed as late and re-sent counts came in."""
+    store_history(_read_table(spark, table), _read_table(spark, resent), output)
+
+
+def as_of(spark: SparkSession, output: str, moment: datetime.datetime, rows: int) -> None:
+    """Store and print the monthly figures as they stood at a time, from the stored history."""
+    figures = figures_as_of(history_table(spark, output).read(), moment)
+    Table(spark, f"{output}/figures_as_of").replace(figures).read().show(rows)
+
+
 def query(spark: SparkSession, name: str, data_dir: str, output: str, rows: int) -> None:
     """Run a ready-made query and store the result under its name."""
     result = all_queries()[name](spark, data_dir)
@@ -159,8 +192,12 @@ def follow(
 
 def watch(spark: SparkSession, drop_folder: str, output: str, interval: str | None) -> None:
     """Ingest the workbooks that have landed since the last time."""
-    files = stream_drop_folder(spark, drop_folder)
-    start_workbook_ingest(files, output, interval).awaitTermination()
+    start_folder_ingest(spark, drop_folder, output, interval).awaitTermination()
+
+
+def sync(spark: SparkSession, drop_folder: str, output: str) -> None:
+    """Bring the stored rows in step with the files added, changed and deleted since last time."""
+    sync_folder(spark, drop_folder, output).groupBy("change_kind", "status").count().show()
 
 
 _DAY = {"type": datetime.date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "monthly view"}
@@ -170,6 +207,9 @@ _ARGUMENTS = {
     "table": {"help": "a stored table, a Parquet table or an .xlsx workbook"},
     "output": {"type": lambda path: path.rstrip("/"), "help": "the folder for stored tables"},
     "results": {"help": "a job's output folder, a growth workbook, or a folder of such workbooks"},
+    "selections": {"help": "a table of filter settings, shaped like view_selections"},
+    "resent": {"help": "a table of late and re-sent counts"},
+    "moment": {"type": datetime.datetime.fromisoformat, "help": "such as 2024-03-01T09:00"},
     "folder": {"help": "a new folder for the workbooks"},
     "landing": {"help": "the folder in which Parquet files arrive"},
     "stream": {"choices": list(_STREAMS)},
@@ -182,7 +222,8 @@ _ARGUMENTS = {
     "--no-category": {
         "action": "store_false",
         "dest": "by_category",
-        "help": "make series of type and maker only, as for returns without a category",
+        "default": None,
+        "help": "add all categories up; returns that have none are noticed without this",
     },
     "--thousands": {"help": "a digit separator to accept in counts, such as ','"},
     "--count-column": {"help": "the count column, if it should not be found by its name"},
@@ -194,12 +235,14 @@ _ARGUMENTS = {
     "--end-date": _DAY,
     "--start-year": _YEAR,
     "--end-year": _YEAR,
+    "--save": {"help": "also store all panels and detail rows in this folder"},
     "--rows": {"type": int, "default": 50, "help": "lines to print per table"},
 }
 _FILTERS = "--view --vehicle-types --manufacturers --start-date --end-date --start-year --end-year"
 _JOBS = {
     "monthly": (monthly, "drop_folder output --signed --no-category --thousands"),
     "yearly": (yearly, "drop_folder output --signed --no-category --thousands"),
+    "project": (project, "drop_folder selections output --signed --no-category --thousands"),
     "audit": (audit, "drop_folder output"),
     "combine": (combine, "drop_folder output"),
     "clean": (clean, "table output --count-column --thousands"),
@@ -207,12 +250,16 @@ _JOBS = {
     "resume": (resume, "table output run_id"),
     "publish": (publish, "output"),
     "export": (export, "table folder --sheet --split-by"),
+    "reports": (reports, "results selections output"),
     "options": (options, "results --rows"),
-    "dashboard": (dashboard, f"results {_FILTERS} --rows"),
+    "dashboard": (dashboard, f"results {_FILTERS} --rows --save"),
     "load": (load, "table output"),
     "resend": (resend, "table output"),
+    "history": (history, "table resent output"),
+    "as-of": (as_of, "output moment --rows"),
     "query": (query, "name data_dir output --rows"),
     "watch": (watch, "drop_folder output --interval"),
+    "sync": (sync, "drop_folder output"),
     "follow": (follow, "stream landing output --interval"),
 }
 
@@ -243,7 +290,7 @@ def _read_growth(spark: SparkSession, location: str, view: str) -> DataFrame:
     if not location.endswith(WORKBOOK_SUFFIX):
         for stored in (growth_table(spark, location, view), view_table(spark, location, view)):
             if stored.exists():
-                return stored.read()
+                return stored.read().drop(SOURCE_ROWS)
     workbooks = read_drop_folder(spark, location)
     if workbooks.isEmpty():
         raise FileNotFoundError(f"{location} holds no {view.lower()} growth table and no workbook")

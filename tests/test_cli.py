@@ -26,14 +26,32 @@ def test_the_jobs_chain_from_a_folder_to_the_dashboard(spark, tmp_path, output,
     main(["growth", f"{output}/cleaned", output])
     main(["publish", output])
     main(["dashboard", output, "--manufacturers", "ALPHA", "--start-date", "2023-04-01"])
+    main(["dashboard", output, "--rows", "1", "--save", f"{output}/saved"])
 
     printed = capsys.readouterr().out.replace(" ", "")
     assert "|loaded|false|2|" in printed and "|top_yoy|ALPHA|90.62|" in printed
     assert Table(spark, f"{output}/ingested_rows").read().count() == 4
+    details = Table(spark, f"{output}/saved/details").read()
+    assert rows_of(details, "registrations") == [(3,), (32,)]
+    assert Table(spark, f"{output}/saved/panels").read().where("panel = 'trend'").count() == 2
     published = load_published(spark, output, MONTHLY_SHEET)
     assert rows_of(published, "year", "yoy_growth_pct") == [(2022, None), (2023, 90.62)]
 
 
+def test_cleaning_a_combined_table_keeps_files_without_a_serial(spark, tmp_path):
+    sheets = {
+        "2W_2023_Jan.xlsx": [["S No", "Maker", "Total Reg"], [1, "A", 5], [None, "Title", 70]],
+        "2W_2023_Feb.xlsx": [["Maker", "Total Reg"], ["A", 7], ["ALL", 7]],
+    }
+    for name, rows in sheets.items():
+        (tmp_path / name).write_bytes(workbook({"Data": rows}))
+    output = str(tmp_path / "out")
+    main(["combine", str(tmp_path), output])
+    main(["clean", f"{output}/combined", output])
+    assert rows_of(Table(spark, f"{output}/cleaned").read()) == [("A", 2023, "2W", 5, 7, 1)]
+    assert rows_of(Table(spark, f"{output}/quarantine").read(), "maker") == [("ALL",), ("Title",)]
+
+
 def test_a_stage_can_start_from_a_workbook(spark, tmp_path, output):
     header = ["Sr", "Maker", "Units", "vehicle_type", "year", "month"]
     periods = [("2023.0", 2), (2023, "2.0"), (2023, 13)]
@@ -45,13 +63,16 @@ def test_a_stage_can_start_from_a_workbook(spark, tmp_path, output):
     assert rows_of(quarantine, "month", "reason") == [("13", "null_key")]
 
 
-@pytest.mark.parametrize(("job", "column"), [("monthly", "Total Reg"), ("yearly", "JAN")])
-def test_whole_runs_take_their_rules_from_flags(spark, tmp_path, job, column):
+@pytest.mark.parametrize(
+    ("job", "columns"),
+    [(["monthly"], ["Total Reg"]), (["yearly", "--no-category"], ["JAN", "vehicle_category"])],
+)
+def test_whole_runs_take_their_rules_from_flags_and_headers(spark, tmp_path, job, columns):
     for year, count in ((2022, "2,000"), (2023, "1,500")):
-        sheet = [["Maker", column], ["A", count]]
+        sheet = [["Maker", *columns], ["A", count]]
         (tmp_path / f"2W_{year}_Jan.xlsx").write_bytes(workbook({"Data": sheet}))
     output = str(tmp_path / "out")
-    main([job, str(tmp_path), output, "--signed", "--no-category", "--thousands", ","])
+    main([*job, str(tmp_path), output, "--signed", "--thousands", ","])
     january = Table(spark, f"{output}/monthly_growth").read().where("month = 1")
     assert rows_of(january, "registrations", "yoy_growth_pct") == [(1500, -25.0), (2000, None)]
 
