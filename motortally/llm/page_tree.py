@@ -37,7 +37,7 @@ FURNITURE_WORDS = frozenset(
     newsletter notice pagination popup promo related replies reply share sidebar social sponsor
     sponsored subscribe widget""".split()
 )
-MAIN_WORDS = frozenset("article main".split())
+MAIN_WORDS = frozenset("article entry main post story".split())
 # Words that make a class describe a state, as in "has-sidebar", and not what the element is.
 STATE_WORDS = frozenset("has no with without".split())
 # The open elements that a start tag ends.
@@ -57,7 +57,8 @@ class Element:
     node: int
     parent: int
     tag: str
-    role: int
+    words: frozenset[str] = frozenset()
+    role: int = PLAIN
     children: Counter = field(default_factory=Counter)
 
 
@@ -72,7 +73,7 @@ class PageTree(HTMLParser):
 
     def __init__(self, host: str, html: str):
         super().__init__()
-        self.elements = [Element(digest(host), -1, "body", PLAIN)]
+        self.elements = [Element(digest(host), -1, "body")]
         self.blocks: list[Block] = []
         # Per open tag: its name, the element that takes its text, and whether that text is shown.
         self._open: list[tuple[str, int, bool]] = [("", 0, True)]
@@ -83,6 +84,7 @@ class PageTree(HTMLParser):
         self.feed(html.replace("<![", "<!_["))
         self.close()
         self._end_block()
+        self._settle_roles()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         is_block = tag in TEXT_TAGS or tag in LAYOUT_TAGS
@@ -132,24 +134,38 @@ class PageTree(HTMLParser):
         """Paragraphs and the like share one node per parent; other elements count their place."""
         names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).split()
         named = ({word.lower() for word in _NAME_WORD.findall(name)} for name in names)
-        words = set().union(*(parts for parts in named if not parts & STATE_WORDS))
+        words = frozenset().union(*(parts for parts in named if not parts & STATE_WORDS))
         above = self.elements[parent]
         look = " ".join([tag, *sorted(words)])
         place = 0 if tag in TEXT_TAGS else above.children[look]
         above.children[look] += 1
         node = digest(f"{above.node} {place} {look}")
-        self.elements.append(Element(node, parent, tag, _role(tag, words, above.role)))
+        self.elements.append(Element(node, parent, tag, words))
         return len(self.elements) - 1
 
+    def _settle_roles(self) -> None:
+        """Whatever it is called, what wraps the main part or a headed article is no furniture."""
+        headed, wrappers = set(), set()
+        for index, element in reversed(list(enumerate(self.elements))):
+            if element.tag == "h1" or index in headed:
+                headed.add(element.parent)
+            is_content = element.tag == "main" or (element.tag == "article" and index in headed)
+            if is_content or index in wrappers:
+                wrappers.update((index, element.parent))
+        for index, element in enumerate(self.elements[1:], 1):
+            element.role = _role(element, self.elements[element.parent].role, index in wrappers)
+
 
 def digest(text: str) -> int:
     """A hash that fits a signed 64-bit column."""
     return xxhash.xxh3_64_intdigest(text.encode()) >> 1
 
 
-def _role(tag: str, words: set[str], outer: int) -> int:
-    is_header = tag == "header" or "header" in words
-    if tag in FURNITURE_TAGS or words & FURNITURE_WORDS or (is_header and outer == PLAIN):
+def _role(element: Element, outer: int, wraps_content: bool) -> int:
+    tag, words = element.tag, element.words
+    is_masthead = (tag == "header" or "header" in words) and outer == PLAIN
+    is_masthead = is_masthead and not words & MAIN_WORDS
+    if not wraps_content and (tag in FURNITURE_TAGS or words & FURNITURE_WORDS or is_masthead):
         return FURNITURE
     if tag == "article":
         return max(outer, ARTICLE)
