@@ -39,7 +39,7 @@ PSEUDO_COUNT = 0.5
 WORD_CLASSES = 2048
 # At most this many words are symbols of their own, each seen at least this often.
 SYMBOL_WORDS, SYMBOL_COUNT = 16_384, 8
-# The most words, of the most bytes each, whose counts tasks carry. Scores do not depend on these.
+# The most words, of the most bytes each, whose counts travel with the tasks.
 CARRIED_WORDS, CARRIED_WORD_BYTES = 1 << 18, 64
 
 _END = WORD_CLASSES
