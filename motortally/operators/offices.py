@@ -68,7 +68,7 @@ def missing_returns(facts: DataFrame) -> DataFrame:
     returns = facts.select(*RETURN_KEY, "month_start").dropna().distinct()
     is_typed = F.col("vehicle_type") != UNKNOWN_TYPE
     untyped = returns.where(~is_typed).select("office_id", "month_start", F.lit(True).alias("came"))
-    latest = returns.select(F.max("month_start")).scalar()
+    latest = F.lit(facts.agg(F.max("month_start")).first()[0])
     following = F.lead("month_start").over(Window.partitionBy(*RETURN_KEY).orderBy("month_start"))
     gaps = returns.where(is_typed).select(
         *RETURN_KEY,
