@@ -29,8 +29,8 @@ class Lockstep(NamedTuple):
     """Sequences laid out so that one array operation advances all of them by an element.
 
     ``order`` lists the sequences from longest to shortest. ``flat[positions]`` has first all their
-    first elements, then all second ones, and so on; ``steps`` has one slice of it per round. The
-    sequences still running in a round are always a prefix of ``order``.
+    first elements, then all second ones, and so on; ``steps`` has one slice of it per step. The
+    sequences still running at a step are always a prefix of ``order``.
     """
 
     order: np.ndarray
@@ -105,6 +105,6 @@ def lockstep(starts: np.ndarray, lengths: np.ndarray) -> Lockstep:
     order = np.argsort(-lengths, kind="stable")
     running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
     edges = offsets_of(running)
-    rounds = owners(edges)
-    positions = starts[order][np.arange(edges[-1]) - edges[rounds]] + rounds
+    step = owners(edges)
+    positions = starts[order][np.arange(edges[-1]) - edges[step]] + step
     return Lockstep(order, positions, list(map(slice, edges[:-1].tolist(), edges[1:].tolist())))

@@ -55,7 +55,7 @@ def expected_counts(chain: Chain, symbols: np.ndarray, offsets: np.ndarray) -> t
 
 
 def _lots(symbols: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, list[slice]]]:
-    """Whole sequences in lockstep order, with the long ones together so they share their rounds."""
+    """Whole sequences in lockstep order, with the long ones together so they share their steps."""
     lengths = np.diff(offsets)
     by_length = np.argsort(-lengths, kind="stable")
     for part in portions(lengths[by_length], _SYMBOLS_PER_LOT):

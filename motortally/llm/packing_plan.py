@@ -20,8 +20,9 @@ Pattern = tuple[tuple[int, int], ...]
 
 # There are about capacity^2 / 12 patterns, which at this size take some 300 MB to fit.
 MAX_CAPACITY = 8192
-_ROUNDS = 40
-_STEPS_PER_ROUND = 150
+# Effort spent on the fit. Whatever it leaves unexplained is packed with the residual pieces.
+_PASSES = 40
+_STEPS_PER_PASS = 150
 
 
 def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[tuple[Pattern, int]]:
@@ -53,12 +54,12 @@ def exact_patterns(capacity: int) -> np.ndarray:
 def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> np.ndarray:
     """The x >= 0 that minimises the squared gap between the lengths used and ``histogram``.
 
-    An active-set method: each round admits the patterns along which the gap falls fastest,
+    An active-set method: each pass admits the patterns along which the gap falls fastest,
     solves for the active ones, and drops those at zero. That keeps the solution sparse, so that
     rounding it loses little.
     """
     active, repeats, gap = np.empty(0, np.int64), np.empty(0), histogram.copy()
-    for _ in range(_ROUNDS):
+    for _ in range(_PASSES):
         slopes = sum(gap[lengths] for lengths in patterns.T)
         if slopes.max() < 0.05:
             break
@@ -119,7 +120,7 @@ def _descend(patterns: np.ndarray, histogram: np.ndarray, start: np.ndarray) ->
     uses[0] = 0
     stride = 1 / uses[patterns].sum(axis=1)
     repeats = ahead = start
-    for step in range(_STEPS_PER_ROUND):
+    for step in range(_STEPS_PER_PASS):
         gap = _gap(patterns, histogram, ahead)
         moved = np.maximum(ahead + stride * sum(gap[lengths] for lengths in patterns.T), 0)
         repeats, ahead = moved, moved + step / (step + 3) * (moved - repeats)

@@ -45,7 +45,7 @@ ARTICLE_FLOOR = 0.5
 # Even text that never varies outweighs furniture, for hosts whose pages are all copies.
 _LEAST_CONTENT = 0.05
 _LAYOUT = "ARRAY<STRUCT<node: LONG, parent: INT, weight: DOUBLE, floor: DOUBLE>>"
-_SURVEY = f"kind STRING, key LONG, feature LONG, pages LONG, linked DOUBLE, elements {_LAYOUT}"
+_TALLY = f"kind STRING, key LONG, feature LONG, pages LONG, linked DOUBLE, elements {_LAYOUT}"
 _BLOCKS = "layout LONG, blocks ARRAY<STRUCT<element: INT, text: STRING>>"
 
 
@@ -54,7 +54,7 @@ def site_style_tree(pages: DataFrame) -> DataFrame:
 
     An importance is null where the node never has children, or never text of its own.
     """
-    return _importances(_surveyed(pages))
+    return _importances(_tallied(pages))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -63,8 +63,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Null or empty HTML, or a page that is all furniture, gives the empty text. Pages whose URL is
     null or has no host count as one site. Repeated rows get the same text.
     """
-    survey = materialize(_surveyed(pages))
-    verdicts = materialize(_kept_elements(survey, _importances(survey)))
+    tally = materialize(_tallied(pages))
+    verdicts = materialize(_kept_elements(tally, _importances(tally)))
     arrow_type = to_arrow_type(StructType.fromDDL(_BLOCKS))
 
     @F.arrow_udf(_BLOCKS)
@@ -110,22 +110,22 @@ def _layout(tree: PageTree) -> list[tuple[int, int, float, float]]:
     return layout
 
 
-def _surveyed(pages: DataFrame) -> DataFrame:
+def _tallied(pages: DataFrame) -> DataFrame:
     """Each task's counts of the pages with a style or text at a node, and its distinct layouts."""
-    arrow_type = to_arrow_type(StructType.fromDDL(_SURVEY))
+    arrow_type = to_arrow_type(StructType.fromDDL(_TALLY))
 
-    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
             for htmls in text_slices(batch["html"]):
-                rows = _survey_rows(_trees(batch["host"][done:], htmls))
+                rows = _tally_rows(_trees(batch["host"][done:], htmls))
                 yield pa.RecordBatch.from_struct_array(pa.array(rows, arrow_type))
                 done += len(htmls)
 
-    return pages.select(*_host_and_html()).mapInArrow(survey, _SURVEY)
+    return pages.select(*_host_and_html()).mapInArrow(tally, _TALLY)
 
 
-def _survey_rows(trees: Iterator[PageTree]) -> list[tuple]:
+def _tally_rows(trees: Iterator[PageTree]) -> list[tuple]:
     pages, linked, layouts = Counter(), Counter(), {}
     for tree in trees:
         layout = _layout(tree)
@@ -142,7 +142,7 @@ def _survey_rows(trees: Iterator[PageTree]) -> list[tuple]:
     return counts + [("layout", key, None, None, None, layout) for key, layout in layouts.items()]
 
 
-def _importances(survey: DataFrame) -> DataFrame:
+def _importances(tally: DataFrame) -> DataFrame:
     """Importance is 1 less the mean entropy, to base m, of a feature's spread over the m pages.
 
     For a node with one feature per page, that is the entropy of the features themselves.
@@ -160,7 +160,7 @@ def _importances(survey: DataFrame) -> DataFrame:
 
     unlinked = 1 - total("text", F.col("linked")) / total("text", pages)
     return (
-        survey.where(F.col("kind") != "layout")
+        tally.where(F.col("kind") != "layout")
         .groupBy(F.col("key").alias("node"), "kind", "feature")
         .agg(F.sum(pages).alias("pages"), F.sum("linked").alias("linked"))
         .groupBy("node")
@@ -172,7 +172,7 @@ def _importances(survey: DataFrame) -> DataFrame:
     )
 
 
-def _kept_elements(survey: DataFrame, tree: DataFrame) -> DataFrame:
+def _kept_elements(tally: DataFrame, tree: DataFrame) -> DataFrame:
     """Per ``layout``, whether each of its elements is ``kept``."""
 
     @F.arrow_udf("ARRAY<BOOLEAN>")
@@ -180,7 +180,7 @@ def _kept_elements(survey: DataFrame, tree: DataFrame) -> DataFrame:
         return pa.array((_pruned(layout.as_py()) for layout in layouts), pa.list_(pa.bool_()))
 
     elements = (
-        survey.where(F.col("kind") == "layout")
+        tally.where(F.col("kind") == "layout")
         .select(F.col("key").alias("layout"), "elements")
         .dropDuplicates(["layout"])
         .select("layout", F.posexplode("elements"))
