@@ -124,3 +124,19 @@ def test_long_counts_can_be_queried_streamed_and_corrected(spark, tmp_path, outp
     main(["dashboard", output])
     printed = capsys.readouterr().out.replace(" ", "")
     assert "|changed|1|" in printed and "|80|50.00%|NULL|" in printed
+
+    main(["history", counts, resent, output])
+    main(["as-of", output, "2030-01-01"])
+    restored = Table(spark, f"{output}/figures_as_of").read()
+    assert rows_of(restored, "registrations") == [(32,), (48,)]
+
+
+def test_a_folder_can_be_synced_and_taken_all_the_way_to_reports(spark, tmp_path, output, capsys):
+    (tmp_path / "_2W_2023.xlsx").write_bytes(workbook({"Data": [["Maker", "JAN"], ["A", 5]]}))
+    selections = str(tmp_path / "selections.parquet")
+    frame(spark, "view_selections", [(1, "Monthly", *[None] * 6)]).write.parquet(selections)
+    main(["sync", str(tmp_path), output])
+    main(["project", str(tmp_path), selections, output])
+    main(["reports", output, selections, output])
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert "|added|loaded|1|" in printed and "|detail|12|" in printed
