@@ -5,7 +5,7 @@ from motortally.operators.growth import monthly_growth
 from motortally.operators.reshape import month_columns, unpivot_months
 from motortally.operators.rollups import year_rows, year_rows_of_wide
 from motortally.operators.selections import MONTHLY, QUARTERLY
-from motortally.plans.growth import growth_reports, run_growth
+from motortally.plans.growth import growth_reports, growth_table, run_growth
 from tests.compare import rows_of
 from tests.odd_tables import count_row, day, frame
 from tests.worked_example import worked_example
@@ -67,7 +67,7 @@ def test_stored_files_are_in_order(spark, odd_dir, output, configure, view, orde
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     configure({"spark.sql.maxConcurrentOutputFileWriters": writers})
     run_growth(spark.read.parquet(f"{odd_dir}/maker_years.parquet"), output, [view])
-    stored = spark.read.parquet(f"{output}/{view.lower()}_growth")
+    stored = growth_table(spark, output, view).read()
     placed = rows_of(stored, "_metadata.file_path", "_metadata.row_index", *order)
     assert len({row[0] for row in placed}) > 1
     assert [row[2:] for row in placed] == sorted(row[2:] for row in placed)
