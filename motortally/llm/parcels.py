@@ -11,7 +11,7 @@ import pyarrow as pa
 
 from motortally.llm.batches import offsets_of, ranges, run_starts
 
-PARCELS = "sender LONG, receiver LONG, count LONG, payload BINARY"
+PARCELS = "sender INT, receiver INT, count LONG, payload BINARY"
 
 
 def send(sender: int, receivers: np.ndarray, items: np.ndarray) -> pa.Table:
@@ -25,8 +25,8 @@ def send(sender: int, receivers: np.ndarray, items: np.ndarray) -> pa.Table:
     ]
     return pa.table(
         {
-            "sender": np.full(len(firsts), sender, np.int64),
-            "receiver": receivers[firsts].astype(np.int64),
+            "sender": np.full(len(firsts), sender, np.int32),
+            "receiver": receivers[firsts].astype(np.int32),
             "count": counts,
             "payload": pa.array(payloads, pa.binary()),
         }

@@ -4,7 +4,7 @@ Documents are dealt into blocks of a few megabytes and cut into segments (see ``
 suffixes that agree in ``min_length`` bytes lie in segments with the same key, so a bucket of keys
 holds whole intervals of the suffix array. Blocks and buckets exchange compressed parcels twice:
 
-1. Survey. A block sends five bytes per segment, and learns which keys occur more than once. Most
+1. Census. A block sends five bytes per segment, and learns which keys occur more than once. Most
    do not, and that text goes no further. A key in very many different segments, as at the edge of
    a licence notice, is crowded; its segments are split into windows, each with a key of its own.
 2. Search. A block sends each remaining segment once, however often it has it. The bucket finds the
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from motortally.llm.batches import flat_bytes, offsets_of, portions, ranges, run_starts
-from motortally.llm.corpus import row_key
+from motortally.llm.corpus import row_key, shuffle_partitions
 from motortally.llm.parcels import PARCELS, Inbox, send
 from motortally.llm.segments import Segmenter, Segments
 from motortally.llm.suffix_array import PADDING, maximal_repeats
@@ -82,12 +82,18 @@ def search_repeats(
     The three passes over the blocks are in one plan, so they read the same shuffle.
     """
     layout = _Layout.of(rows, min_length, block_bytes, every_group)
+    tasks = min(layout.count, shuffle_partitions(rows))
+
+    def in_turn(frame: DataFrame, number: str = "receiver") -> GroupedData:
+        """Numbered groups dealt out in turn; hashing so few would load the tasks unevenly."""
+        return frame.repartitionById(tasks, F.col(number)).groupBy(number)
 
     def blocks() -> GroupedData:
-        return rows.withColumn("block", F.pmod(row_key(), F.lit(layout.count))).groupBy("block")
+        block = F.pmod(row_key(), F.lit(layout.count)).cast("int")
+        return in_turn(rows.withColumn("block", block), "block")
 
-    def survey(block: pa.Table) -> pa.Table:
-        return _Block(block, layout).survey()
+    def census(block: pa.Table) -> pa.Table:
+        return _Block(block, layout).census()
 
     def offer(block: pa.Table, verdicts: pa.Table) -> pa.Table:
         return _Block(block, layout).offer(verdicts)
@@ -96,16 +102,16 @@ def search_repeats(
         return _match_entries(parcels, layout)
 
     def conclude(block: pa.Table, answers: pa.Table) -> pa.Table:
-        rounds = answers["round"].to_numpy()
-        verdicts, hits = answers.filter(rounds == 1), answers.filter(rounds == 2)
+        exchange = answers["exchange"].to_numpy()
+        verdicts, hits = answers.filter(exchange == 1), answers.filter(exchange == 2)
         return finish(_Block(block, layout).repeats(verdicts, hits))
 
-    marks = blocks().applyInArrow(survey, PARCELS)
-    verdicts = marks.groupBy("receiver").applyInArrow(_judge_marks, PARCELS)
-    entries = blocks().cogroup(verdicts.groupBy("receiver")).applyInArrow(offer, PARCELS)
-    hits = entries.groupBy("receiver").applyInArrow(match, PARCELS)
-    answers = verdicts.withColumn("round", F.lit(1)).union(hits.withColumn("round", F.lit(2)))
-    return blocks().cogroup(answers.groupBy("receiver")).applyInArrow(conclude, schema)
+    marks = blocks().applyInArrow(census, PARCELS)
+    verdicts = in_turn(marks).applyInArrow(_judge_marks, PARCELS)
+    entries = blocks().cogroup(in_turn(verdicts)).applyInArrow(offer, PARCELS)
+    hits = in_turn(entries).applyInArrow(match, PARCELS)
+    answers = verdicts.selectExpr("*", "1 AS exchange").union(hits.selectExpr("*", "2"))
+    return blocks().cogroup(in_turn(answers)).applyInArrow(conclude, schema)
 
 
 @dataclass(frozen=True)
@@ -153,7 +159,7 @@ class _Block:
         segments = self.segmenter.segments()
         self.segments = segments.where(table["doc_id"].is_valid().to_numpy()[segments.row])
 
-    def survey(self) -> pa.Table:
+    def census(self) -> pa.Table:
         codes, counts = np.unique(self._mark_codes(), return_counts=True)
         marks = np.empty(len(codes), _MARK)
         marks["key"], marks["tag"] = codes >> np.uint64(8), codes | (counts > 1)

@@ -97,7 +97,8 @@ def test_a_passage_in_thousands_of_different_surroundings_is_cut_exactly(spark):
 def test_the_corpus_is_shuffled_once(spark, sample_dir):
     cut = remove_repeats(spark.read.parquet(f"{sample_dir}/documents.parquet"))
     cut.collect()
-    assert plan_of(cut, "simple").partition("== Initial Plan ==")[0].count("FileScan") == 1
+    plan = plan_of(cut, "simple").partition("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 1 and "hashpartitioning" not in plan
 
 
 def test_awkward_rows(awkward, nothing):
