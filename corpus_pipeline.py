@@ -26,9 +26,9 @@ from motortally.session import build_session, materialize
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The rows not found toxic by a model learned from ``labels``. Null and empty texts stay."""
+    """The rows that a model of the labelled ``documents`` accepts. Null and empty texts stay."""
     labels = read_table(spark, sf_dir, "labels").where(~in_fold(TOXICITY_TEST_FOLD))
-    return drop_toxic(docs, train_toxicity_model(docs, labels))
+    return drop_toxic(docs, train_toxicity_model(read_table(spark, sf_dir, "documents"), labels))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
