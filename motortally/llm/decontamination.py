@@ -10,6 +10,8 @@ Jaccard similarity can be tiny all the same, so signatures of one fixed length w
 3. k exceeds the number of shingles that an item of the partition may lack. A containing document
    must therefore hit a known number of signature values, and no true pair is lost.
 4. Pairs with that many hits are verified on the shingles' texts.
+
+The corpus is read twice and shuffled at most once, to meet its candidates.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from motortally.functions.evaluation import computed_once
 from motortally.llm.corpus import boxed, id_and_text, row_key, text_of
-from motortally.llm.shingles import SHINGLE_WORDS, shingle_hashes, shingle_texts
+from motortally.llm.shingles import SHINGLE_WORDS, let, shingle_hashes, shingle_texts
 from motortally.operators.joins import MAX_BROADCAST_ROWS, join_lookup
 from motortally.session import materialize
 
@@ -41,7 +43,8 @@ def find_leaks(
     shorter than a shingle only in a document of just those words. Repeated rows on either side
     count once; null ids are reported as null.
     """
-    return _verified(documents, benchmark, threshold, shingle_words).drop("doc_key")
+    judged = _with_leaks(id_and_text(documents), benchmark, threshold, shingle_words)
+    return judged.select("row.doc_id", F.inline("leaks")).distinct()
 
 
 def flag_contaminated(
@@ -55,19 +58,14 @@ def flag_contaminated(
     The last two describe the item contained most fully, the smallest id on a tie. They are 0 and
     null for a clean document, which a null or empty text always is.
     """
-    leaks = _verified(documents, benchmark, threshold, shingle_words)
-    worst = leaks.groupBy("doc_key").agg(
-        F.count("*").alias("n_items"),
-        F.max("containment").alias("containment"),
-        F.min_by("item_id", F.struct(-F.col("containment"), "item_id")).alias("item_id"),
-    )
-    keyed = id_and_text(documents).select("doc_id", row_key().alias("doc_key"))
-    return join_lookup(keyed, worst, "doc_key", "left").select(
-        "doc_id",
-        F.col("n_items").isNotNull().alias("contaminated"),
-        F.coalesce("n_items", F.lit(0)).alias("n_items"),
-        F.coalesce("containment", F.lit(0.0)).alias("containment"),
-        "item_id",
+    ranked = F.transform("leaks", lambda leak: F.struct(-leak["containment"], leak.alias("leak")))
+    worst = F.array_min(ranked)["leak"]
+    return _with_leaks(id_and_text(documents), benchmark, threshold, shingle_words).select(
+        "row.doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").cast("long").alias("n_items"),
+        F.coalesce(worst["containment"], F.lit(0.0)).alias("containment"),
+        worst["item_id"].alias("item_id"),
     )
 
 
@@ -78,30 +76,38 @@ def drop_contaminated(
     shingle_words: int = SHINGLE_WORDS,
 ) -> DataFrame:
     """The rows that contain no item, unchanged and with all their columns."""
-    leaks = _verified(documents, benchmark, threshold, shingle_words)
-    leaked = materialize(leaks.select("doc_key"))
-    return boxed(documents, doc_key=row_key()).join(leaked, "doc_key", "left_anti").select("row.*")
+    judged = _with_leaks(documents, benchmark, threshold, shingle_words)
+    return judged.where(F.size("leaks") == 0).select("row.*")
 
 
-def _verified(
+def _with_leaks(
     documents: DataFrame, benchmark: DataFrame, threshold: float, shingle_words: int
 ) -> DataFrame:
+    """Each input ``row`` with its ``leaks``, a list of (``item_id``, ``containment``)."""
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    texts = id_and_text(documents).withColumn("doc_key", row_key())
+    rows = boxed(documents, doc_key=row_key())
     items = materialize(_signed_items(benchmark, threshold, shingle_words))
-    candidates = materialize(_candidates(texts, items, shingle_words))
-    wanted = F.array_distinct(shingle_texts(F.col("item_text"), shingle_words))
-    found = F.array_intersect("wanted", shingle_texts(F.col("text"), shingle_words))
-    share = computed_once(containment=F.size(found) / F.size("wanted"))
-    return (
-        candidates.join(items.select("item_key", "item_id", wanted.alias("wanted")), "item_key")
-        .join(texts, "doc_key")
-        .select("doc_key", "doc_id", "item_id", share)
-        .where(F.col("containment") >= threshold)
-        .distinct()
+    suspects = materialize(
+        _candidates(rows.select("doc_key", "row.text"), items, shingle_words)
+        .join(items, "item_key")
+        .groupBy("doc_key")
+        .agg(F.collect_list(F.struct("item_id", "item_text")).alias("items"))
     )
 
+    def verified(present: Column) -> Column:
+        def measured(item: Column) -> Column:
+            wanted = F.array_distinct(shingle_texts(item["item_text"], shingle_words))
+            share = let(wanted, lambda own: F.size(F.array_intersect(present, own)) / F.size(own))
+            return F.struct(item["item_id"].alias("item_id"), share.alias("containment"))
+
+        shares = F.transform("items", measured)
+        return F.filter(shares, lambda leak: leak["containment"] >= threshold)
+
+    leaks = let(shingle_texts(F.col("row.text"), shingle_words), verified)
+    leaks = F.when(F.col("items").isNotNull(), leaks).otherwise(F.array())
+    return rows.join(suspects, "doc_key", "left").select("row", computed_once(leaks=leaks))
+
 
 def _signed_items(benchmark: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
     """Each item's ``signature``, the hits it needs, and the size a document needs to contain it."""
