@@ -7,8 +7,8 @@ and the head show no text. Unclosed and stray tags are mended much as a browser
 from __future__ import annotations
 
 import re
-from collections import Counter
-from dataclasses import dataclass, field
+from collections import defaultdict
+from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -46,10 +46,38 @@ _IMPLIED_ENDS = {
     "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"},
 }
 
+_BLOCK_TAGS = TEXT_TAGS | LAYOUT_TAGS
+_NEVER_OPEN = VOID_TAGS | {"html", "head", "body"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
 
+class Look(NamedTuple):
+    """A tag with the words of its class, id and role, and what those say about it."""
+
+    name: str
+    role: int
+    is_furniture: bool
+    is_header: bool
+
+
+class Looks(dict):
+    """Each ``Look`` by tag, class, id and role, worked out once for all pages that share this."""
+
+    def __missing__(self, key: tuple[str | None, ...]) -> Look:
+        tag, names = key[0], " ".join(filter(None, key[1:])).split()
+        named = ({word.lower() for word in _NAME_WORD.findall(name)} for name in names)
+        words = set().union(*(parts for parts in named if not parts & STATE_WORDS))
+        is_main = tag == "main" or bool(words & MAIN_WORDS)
+        self[key] = Look(
+            " ".join([tag, *sorted(words)]),
+            ARTICLE if tag == "article" else MAIN if is_main else PLAIN,
+            tag in FURNITURE_TAGS or bool(words & FURNITURE_WORDS),
+            "header" in (tag, *words) and not is_main,
+        )
+        return self[key]
+
+
 @dataclass
 class Element:
     """``node`` names the same place in every page of a host; ``parent`` is an index or -1."""
@@ -57,9 +85,9 @@ class Element:
     node: int
     parent: int
     tag: str
-    words: frozenset[str] = frozenset()
+    look: Look
+    children: dict[str, int]
     role: int = PLAIN
-    children: Counter = field(default_factory=Counter)
 
 
 class Block(NamedTuple):
@@ -71,13 +99,14 @@ class Block(NamedTuple):
 class PageTree(HTMLParser):
     """``elements`` and ``blocks`` of a page, both in page order. Element 0 is the whole page."""
 
-    def __init__(self, host: str, html: str):
+    def __init__(self, host: str, html: str, looks: Looks | None = None):
         super().__init__()
-        self.elements = [Element(digest(host), -1, "body")]
+        self._looks = Looks() if looks is None else looks
+        self.elements = [Element(digest(host), -1, "body", self._looks["body",], {})]
         self.blocks: list[Block] = []
         # Per open tag: its name, the element that takes its text, and whether that text is shown.
         self._open: list[tuple[str, int, bool]] = [("", 0, True)]
-        self._depths: Counter = Counter()
+        self._depths: dict[str, int] = defaultdict(int)
         self._words: list[str] = []
         self._linked = 0
         # Marked sections are comments to a browser, but an error to some versions of the parser.
@@ -87,22 +116,26 @@ class PageTree(HTMLParser):
         self._settle_roles()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        is_block = tag in TEXT_TAGS or tag in LAYOUT_TAGS
-        if is_block or tag in ("br", "hr"):
+        is_block = tag in _BLOCK_TAGS
+        if self._words and (is_block or tag in ("br", "hr")):
             self._end_block()
-        if tag in VOID_TAGS or tag in ("html", "head", "body"):
+        if tag in _NEVER_OPEN:
             return
-        if tag == "a":
+        if is_block:
+            ended = _IMPLIED_ENDS.get(tag, ())
+            while (outer := self.elements[self._open[-1][1]].tag) == "p" or outer in ended:
+                self.handle_endtag(outer)
+        elif tag == "a" and self._depths["a"]:
             self.handle_endtag("a")
-        while is_block and self._current().tag in ("p", *_IMPLIED_ENDS.get(tag, ())):
-            self.handle_endtag(self._current().tag)
 
-        attributes = dict(attrs)
         _, element, shown = self._open[-1]
-        hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
-        shown = shown and tag not in UNSHOWN_TAGS and not hidden
+        shown, key = shown and tag not in UNSHOWN_TAGS, (tag,)
+        if attrs and shown:
+            given = dict(attrs)
+            shown = "hidden" not in given and not _HIDING_STYLE.search(given.get("style") or "")
+            key = (tag, given.get("class"), given.get("id"), given.get("role"))
         if is_block and shown:
-            element = self._add_element(tag, attributes, element)
+            element = self._add_element(tag, self._looks[key], element)
         self._open.append((tag, element, shown))
         self._depths[tag] += 1
 
@@ -111,7 +144,7 @@ class PageTree(HTMLParser):
             return
         closed = None
         while closed != tag:
-            if self._open[-1][1] != self._open[-2][1]:
+            if self._words and self._open[-1][1] != self._open[-2][1]:
                 self._end_block()
             closed = self._open.pop()[0]
             self._depths[closed] -= 1
@@ -121,26 +154,21 @@ class PageTree(HTMLParser):
             self._words.append(data)
             self._linked += len(data.strip()) if self._depths["a"] else 0
 
-    def _current(self) -> Element:
-        return self.elements[self._open[-1][1]]
-
     def _end_block(self) -> None:
-        if self._words:
-            if text := " ".join("".join(self._words).split()):
-                self.blocks.append(Block(self._open[-1][1], text, min(self._linked, len(text))))
-            self._words, self._linked = [], 0
-
-    def _add_element(self, tag: str, attributes: dict[str, str | None], parent: int) -> int:
+        text = "".join(self._words).strip()
+        # All white space but the plain space is unprintable, so most blocks need no splitting.
+        if "  " in text or not text.isprintable():
+            text = " ".join(text.split())
+        if text:
+            self.blocks.append(Block(self._open[-1][1], text, min(self._linked, len(text))))
+        self._words, self._linked = [], 0
+
+    def _add_element(self, tag: str, look: Look, parent: int) -> int:
         """Paragraphs and the like share one node per parent; other elements count their place."""
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).split()
-        named = ({word.lower() for word in _NAME_WORD.findall(name)} for name in names)
-        words = frozenset().union(*(parts for parts in named if not parts & STATE_WORDS))
         above = self.elements[parent]
-        look = " ".join([tag, *sorted(words)])
-        place = 0 if tag in TEXT_TAGS else above.children[look]
-        above.children[look] += 1
-        node = digest(f"{above.node} {place} {look}")
-        self.elements.append(Element(node, parent, tag, words))
+        place = above.children[look.name] = above.children.get(look.name, 0) + 1
+        node = digest(f"{above.node} {0 if tag in TEXT_TAGS else place} {look.name}")
+        self.elements.append(Element(node, parent, tag, look, {}))
         return len(self.elements) - 1
 
     def _settle_roles(self) -> None:
@@ -153,20 +181,12 @@ class PageTree(HTMLParser):
             if is_content or index in wrappers:
                 wrappers.update((index, element.parent))
         for index, element in enumerate(self.elements[1:], 1):
-            element.role = _role(element, self.elements[element.parent].role, index in wrappers)
+            look, outer = element.look, self.elements[element.parent].role
+            is_extra = look.is_furniture or (look.is_header and outer == PLAIN)
+            own = FURNITURE if is_extra and index not in wrappers else look.role
+            element.role = max(outer, own)
 
 
 def digest(text: str) -> int:
     """A hash that fits a signed 64-bit column."""
     return xxhash.xxh3_64_intdigest(text.encode()) >> 1
-
-
-def _role(element: Element, outer: int, wraps_content: bool) -> int:
-    tag, words = element.tag, element.words
-    is_masthead = (tag == "header" or "header" in words) and outer == PLAIN
-    is_masthead = is_masthead and not words & MAIN_WORDS
-    if not wraps_content and (tag in FURNITURE_TAGS or words & FURNITURE_WORDS or is_masthead):
-        return FURNITURE
-    if tag == "article":
-        return max(outer, ARTICLE)
-    return max(outer, MAIN if tag == "main" or words & MAIN_WORDS else PLAIN)
