@@ -71,7 +71,8 @@ joined AS (
             FOR part IN parts],
         lambda line: line != ''), chr(10)), '') AS escaped
     FROM blocks)
-SELECT page_id, url, replace(replace(escaped, '&quot;', '"'), '&amp;', '&') AS text,
+SELECT page_id, url,
+    regexp_replace(regexp_replace(escaped, '&quot;?', '"', 'g'), '&amp;?', '&', 'g') AS text,
     length(text) AS n_chars
 FROM joined
 """
