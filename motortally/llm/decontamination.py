@@ -29,6 +29,8 @@ THRESHOLD = 0.8
 # Signature values beyond those that an item may lack. Requiring several hits keeps one stock
 # phrase from pairing its item with much of the corpus.
 SURE_HITS = 4
+# Candidates carry their items' texts. Up to this size they are broadcast, beyond it shuffled.
+MAX_BROADCAST_BYTES = 16 << 20
 
 
 def find_leaks(
@@ -92,8 +94,14 @@ def _with_leaks(
         _candidates(rows.select("doc_key", "row.text"), items, shingle_words)
         .join(items, "item_key")
         .groupBy("doc_key")
-        .agg(F.collect_list(F.struct("item_id", "item_text")).alias("items"))
+        .agg(
+            F.collect_list(F.struct("item_id", "item_text")).alias("items"),
+            F.sum(F.octet_length("item_text") + 100).alias("bytes"),
+        )
     )
+    # Repeated texts compress so well that the size of the files would mislead the planner.
+    (size,) = suspects.agg(F.zeroifnull(F.sum("bytes"))).first()
+    suspects = suspects.hint("broadcast" if size <= MAX_BROADCAST_BYTES else "merge")
 
     def verified(present: Column) -> Column:
         def measured(item: Column) -> Column:

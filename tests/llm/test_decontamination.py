@@ -20,9 +20,10 @@ def shingles(text):
     return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))}
 
 
-@pytest.mark.parametrize("broadcast_rows", [500_000, 0])
-def test_every_pair_at_the_threshold_is_found(spark, configure, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(decontamination, "MAX_BROADCAST_ROWS", broadcast_rows)
+@pytest.mark.parametrize("broadcast_limit", [500_000, 0])
+def test_every_pair_at_the_threshold_is_found(spark, configure, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_ROWS", broadcast_limit)
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_BYTES", broadcast_limit)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     draw = random.Random(0)
     items = [prose(size, size) for size in (5, 9, 12, 14, 19, 20, 21, 24, 37, 54, 69, 300)]
