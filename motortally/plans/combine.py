@@ -63,7 +63,7 @@ def unpack_workbooks(
 def combine_unpacked(unpacked: Unpacked, output: str) -> CombineRun:
     """Store ``combined``: the rows of all first sheets, numbered by file path and row."""
     sheets = tag_blocks(sheet_headers(unpacked.blocks))
-    serials = block_serials(unpacked.blocks)
+    serials = materialize(block_serials(unpacked.blocks))
     rows = numbered_rows(unpacked.blocks, serials)
     table = Table(rows.sparkSession, f"{output}/combined")
     first = numbered_rows(unpacked.blocks, serials.where(F.col("first_serial") <= PREVIEW_ROWS))
