@@ -33,6 +33,7 @@ from motortally.llm.corpus import row_key, shuffle_partitions
 from motortally.llm.parcels import PARCELS, Inbox, send
 from motortally.llm.segments import Segmenter, Segments
 from motortally.llm.suffix_array import PADDING, maximal_repeats
+from motortally.session import materialize
 
 # A task needs about thirty times a block, or the longest document if that is larger.
 BLOCK_BYTES = 4 << 20
@@ -81,15 +82,23 @@ def search_repeats(
     Unless ``every_group`` is wanted, a segment's occurrences with the same smallest id are united.
     The three passes over the blocks are in one plan, so they read the same shuffle.
     """
-    layout = _Layout.of(rows, min_length, block_bytes, every_group)
-    tasks = min(layout.count, shuffle_partitions(rows))
+    if not 2 <= min_length <= 1000:
+        raise ValueError("the least length of a repeat must be from 2 to 1000 bytes")
+    size, most_repeated = _sizes(rows)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    layout = _Layout(min_length, block_count(size, cores, block_bytes), every_group)
+    tasks, draw = min(layout.count, shuffle_partitions(rows)), row_key()
+    if most_repeated > block_bytes:
+        # No hash can part equal rows. They get serials, which are stored so that retries agree.
+        rows = materialize(rows.withColumn("serial", F.monotonically_increasing_id()))
+        draw = F.xxhash64("serial")
 
     def in_turn(frame: DataFrame, number: str = "receiver") -> GroupedData:
         """Numbered groups dealt out in turn; hashing so few would load the tasks unevenly."""
         return frame.repartitionById(tasks, F.col(number)).groupBy(number)
 
     def blocks() -> GroupedData:
-        block = F.pmod(row_key(), F.lit(layout.count)).cast("int")
+        block = F.pmod(draw, F.lit(layout.count)).cast("int")
         return in_turn(rows.withColumn("block", block), "block")
 
     def census(block: pa.Table) -> pa.Table:
@@ -114,6 +123,24 @@ def search_repeats(
     return blocks().cogroup(in_turn(answers)).applyInArrow(conclude, schema)
 
 
+def block_count(size: int, cores: int, block_bytes: int = BLOCK_BYTES) -> int:
+    """How many blocks ``size`` bytes of text are dealt into.
+
+    A bucket gets a widespread segment once from every block. From some terabytes on, blocks
+    therefore grow with the root of the size, which keeps that bucket no heavier than a block.
+    """
+    largest = max(block_bytes, 3 * math.isqrt(size))
+    return math.ceil(max(size / largest, min(size / _SMALLEST_BLOCK, 2 * cores), 1))
+
+
+def _sizes(rows: DataFrame) -> tuple[int, int]:
+    """The bytes of all rows, and the most that the repetitions of a single row add to them."""
+    size = F.octet_length("text").cast("long") + 8
+    alike = rows.groupBy(row_key()).agg(F.sum(size).alias("all"), F.max(size).alias("one"))
+    repeated = F.col("all") - F.col("one")
+    return alike.agg(F.zeroifnull(F.sum("all")), F.zeroifnull(F.max(repeated))).first()
+
+
 @dataclass(frozen=True)
 class _Layout:
     """What blocks and buckets agree on. There are ``count`` of each."""
@@ -122,15 +149,6 @@ class _Layout:
     count: int
     every_group: bool
 
-    @staticmethod
-    def of(rows: DataFrame, min_length: int, block_bytes: int, every_group: bool) -> _Layout:
-        if not 2 <= min_length <= 1000:
-            raise ValueError("the least length of a repeat must be from 2 to 1000 bytes")
-        size = rows.agg(F.sum(F.octet_length("text").cast("long") + 8)).first()[0] or 1
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        count = max(size / block_bytes, min(size / _SMALLEST_BLOCK, 2 * cores))
-        return _Layout(min_length, math.ceil(count), every_group)
-
     @property
     def entry(self) -> np.dtype:
         """A segment as sent to its bucket, with the smallest id that has it in the block."""

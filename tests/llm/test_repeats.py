@@ -11,11 +11,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from motortally.llm.batches import flat_bytes
+from motortally.llm.repeat_search import BLOCK_BYTES, block_count, search_repeats
 from motortally.llm.repeats import cut_repeats, remove_repeats, repeat_groups
 from motortally.llm.segments import Segmenter
 from motortally.llm.suffix_array import PADDING, maximal_repeats
 from tests.compare import in_order, plan_of, rows_of
-from tests.llm.texts import awkward_rows, awkward_texts, documents, prose
+from tests.llm.texts import awkward_rows, awkward_texts, documents, frame, prose
 
 
 def brute_force(rows, width):
@@ -35,8 +36,8 @@ def brute_force(rows, width):
         yield doc_id, [(start, end - start) for start, end in edges], kept
 
 
-def cuts(frame):
-    found = frame.select("doc_id", "spans", "kept").collect()
+def cuts(cut):
+    found = cut.select("doc_id", "spans", "kept").collect()
     return in_order((doc_id, list(map(tuple, spans)), bytes(kept)) for doc_id, spans, kept in found)
 
 
@@ -94,6 +95,22 @@ def test_a_passage_in_thousands_of_different_surroundings_is_cut_exactly(spark):
     assert cuts(cut) == in_order(brute_force(enumerate(texts), 50))
 
 
+def test_one_row_repeated_very_often_is_spread_over_the_blocks(spark):
+    rows = [(n, prose(n % 150, 20)) for n in range(200)]
+    rows += [(160, prose(10, 20)), (None, prose(11, 20))] * 400
+    corpus = frame(spark, rows, "doc_id LONG, text STRING")
+    blocks = search_repeats(
+        corpus, lambda block: pa.table({"size": [len(block.data)]}), "size LONG", 50, 10_000
+    )
+    assert max(rows_of(blocks)) < (20_000,)
+    assert cuts(cut_repeats(corpus, block_bytes=10_000)) == in_order(brute_force(rows, 50))
+
+
+def test_blocks_grow_only_for_corpora_of_terabytes():
+    assert block_count(0, 8) == 1 and block_count(1 << 40, 8) == (1 << 40) // BLOCK_BYTES
+    assert 10**14 / block_count(10**14, 4000) == pytest.approx(30e6)
+
+
 def test_the_corpus_is_shuffled_once(spark, sample_dir):
     cut = remove_repeats(spark.read.parquet(f"{sample_dir}/documents.parquet"))
     cut.collect()
