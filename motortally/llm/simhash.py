@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motortally.llm.batches import offsets_of, ranges, split_words, text_slices
@@ -67,19 +67,15 @@ def drop_near_duplicates(
     """Exactly one row of each group, unchanged and with all its columns.
 
     It is the row with the smallest id, null counting as largest. A hash of the row settles ties.
+    Rows with equal id and text become one inside each task, before any text is shuffled.
     """
-    precedence = F.struct(F.col("doc_id").isNull(), "doc_id", "doc_key")
     grouped = _grouped(documents, shingle_words, max_distance)
-    keepers = grouped.groupBy("root").agg(F.min_by("doc_key", precedence).alias("doc_key"))
-    copy_no = F.row_number().over(Window.partitionBy("doc_key").orderBy("rest"))
-    rows = boxed(documents, doc_key=row_key())
-    return (
-        rows.join(keepers.select("doc_key"), "doc_key", "left_semi")
-        .withColumn("rest", F.xxhash64(F.to_json(F.col("row").dropFields("text"))))
-        .withColumn("copy_no", copy_no)
-        .where(F.col("copy_no") == 1)
-        .select("row.*")
-    )
+    keepers = grouped.groupBy("root").agg(F.min(_precedence(F.col("doc_key"))).alias("precedence"))
+    rows = boxed(documents, precedence=_precedence(row_key()))
+    if not grouped.groupBy("doc_id", "doc_key").count().where("count > 1").isEmpty():
+        rest = F.xxhash64(F.to_json(F.col("row").dropFields("text")))
+        rows = rows.groupBy("precedence").agg(F.min_by("row", rest).alias("row"))
+    return rows.join(keepers.select("precedence"), "precedence", "left_semi").select("row.*")
 
 
 def near_links(
@@ -119,6 +115,13 @@ def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> Dat
     return rows.join(roots, "fingerprint", "left").withColumn("root", root)
 
 
+def _precedence(doc_key: Column) -> Column:
+    """A row's place in its group. It holds the id, since a hash alone collides among billions."""
+    doc_id = F.col("doc_id").cast("long")
+    parts = {"nameless": doc_id.isNull(), "doc_id": F.zeroifnull(doc_id), "doc_key": doc_key}
+    return F.struct(*[value.alias(name) for name, value in parts.items()])
+
+
 def _segments(fingerprints: DataFrame, count: int) -> DataFrame:
     def segment(number: int) -> Column:
         low, high = 64 * number // count, 64 * (number + 1) // count

@@ -6,10 +6,12 @@ from itertools import combinations
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
+from motortally.llm import simhash
 from motortally.llm.simhash import drop_near_duplicates, near_duplicate_groups, near_links
-from tests.compare import in_order, rows_of
-from tests.llm.texts import awkward_rows, awkward_texts, frame, plain_words, prose
+from tests.compare import in_order, plan_of, rows_of
+from tests.llm.texts import awkward_rows, awkward_texts, documents, frame, plain_words, prose
 
 
 def signed(bits):
@@ -69,5 +71,18 @@ def test_exactly_one_row_of_each_group_stays(awkward):
     assert rows_of(kept) == in_order({row for row in awkward_rows() if row[:2] not in gone})
 
 
+def test_a_row_repeated_very_often_is_reduced_before_the_shuffle(spark):
+    rows = [(None, prose(1, 30), str(n % 7)) for n in range(3000)] + [(0, prose(2, 30), "own")]
+    kept = drop_near_duplicates(frame(spark, rows, "doc_id INT, text STRING, source STRING"))
+    assert "partial_min_by" in plan_of(kept)
+    assert rows_of(kept, "doc_id", "text") == in_order([(None, prose(1, 30)), (0, prose(2, 30))])
+
+
+def test_rows_whose_hashes_collide_are_told_apart_by_id(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "row_key", lambda: F.lit(7))
+    texts = [prose(1, 30), prose(2, 30), prose(1, 30), prose(3, 30)]
+    assert rows_of(drop_near_duplicates(documents(spark, texts)), "doc_id") == [(0,), (1,), (3,)]
+
+
 def test_no_rows(nothing):
     assert near_duplicate_groups(nothing).count() == drop_near_duplicates(nothing).count() == 0
