@@ -73,18 +73,36 @@ def one_edit_links(forms: DataFrame) -> DataFrame:
     A text is cut into a head and a tail at each gap between characters and around each character.
     Two texts are one edit apart exactly if they share such a cut, so no pairs are compared: each
     is linked to the least ``node`` with that cut. Texts sharing a cut differ in one character,
-    which bounds their number by the alphabet. Cuts are shuffled as 128 bits of hash.
+    which bounds their number by the alphabet.
     """
-    cut = F.col("cut")
-    head = F.left("plain", F.shiftright(cut, 1))
-    tail = F.substr("plain", F.shiftright(cut + 1, 1) + 1)
-    cuts = forms.withColumn("cut", F.explode(F.sequence(F.lit(0), 2 * F.length("plain")))).select(
-        F.col("node").alias("high"),
-        F.xxhash64(head, tail).alias("forward"),
-        F.xxhash64(F.lit(0), tail, head).alias("backward"),
-    )
-    least = F.min("high").over(Window.partitionBy("forward", "backward"))
-    return cuts.select("high", least.alias("low")).where("high > low")
+    least = F.min("node").over(Window.partitionBy("first_half", "second_half"))
+    return _cut_hashes(forms).select("node", least).toDF("high", "low").where("high > low")
+
+
+def _cut_hashes(forms: DataFrame) -> DataFrame:
+    """Two halves of a 128-bit hash for each cut of each ``node``, at a cost linear in its length.
+
+    A character is hashed with its place, counted from the start in a head and from the end in a
+    tail. A cut's hash is the XOR of those, so it differs from the one before by one character.
+    """
+    characters = F.array_append(F.regexp_extract_all("plain", F.lit("(?s)."), 0), "")
+    sized = forms.repartition("node").withColumn("size", F.length("plain"))
+    places = sized.select("node", "size", F.posexplode(characters).alias("place", "character"))
+    along = Window.partitionBy("node").orderBy("place")
+    so_far = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before, around = [], []
+    for half in ("first_half", "second_half"):
+        in_head = F.xxhash64(F.lit(half), "place", "character")
+        in_tail = F.xxhash64(F.lit(half), F.col("place") - F.col("size") - 1, "character")
+        move = in_head.bitwiseXOR(in_tail)
+        after = F.bit_xor(in_tail).over(whole).bitwiseXOR(F.bit_xor(move).over(so_far))
+        places = places.withColumn(half, after)
+        before.append(F.col(half).bitwiseXOR(move).alias(half))
+        around.append(F.col(half).bitwiseXOR(in_head).alias(half))
+    count = F.when(F.col("place") < F.col("size"), 2).otherwise(1)
+    cuts = F.slice(F.array(F.struct(*before), F.struct(*around)), 1, count)
+    return places.select("node", F.inline(cuts))
 
 
 @F.pandas_udf(StringType())

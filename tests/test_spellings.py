@@ -55,6 +55,14 @@ def test_crowded_short_names_and_very_long_ones(spark):
     assert_same_rows(rows_of(group_spellings(facts)), expected)
 
 
+def test_names_of_a_hundred_thousand_characters(spark):
+    long = "".join(random.Random(4).choices("ABC", k=100_000))
+    names = [long, long[:60_000] + long[60_001:], f"X{long}Y", "", "Z"]
+    facts = frame(spark, "monthly_counts", [count_row(day(2023, 1), 1, name) for name in names])
+    sizes = dict(rows_of(group_spellings(facts), "manufacturer", "group_size"))
+    assert [sizes[name] for name in names] == [2, 2, 1, 2, 2]
+
+
 def test_a_long_chain_becomes_one_component(spark):
     nodes = random.Random(1).sample(range(500), 500)
     links = [(max(pair), min(pair)) for pair in zip(nodes, nodes[1:])] + [(901, 900)]
