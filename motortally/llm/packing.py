@@ -19,7 +19,7 @@ from motortally.llm.batches import binaries, offsets_of, owners, ranges, text_sl
 from motortally.llm.corpus import boxed, id_and_text
 from motortally.llm.packing_plan import Pattern, plan_sequences
 from motortally.llm.ranks import rank_within
-from motortally.llm.tokens import ChunkEncoder, load_tokenizer
+from motortally.llm.tokens import load_tokenizer, worker_encoder
 from motortally.session import materialize
 
 CAPACITY = 1024
@@ -44,9 +44,8 @@ def cut_pieces(
     definition = load_tokenizer(tokenizer_path)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in batches:
-            encoder, done = encoder or ChunkEncoder(definition), 0
+            encoder, done = worker_encoder(definition), 0
             for texts in text_slices(batch["text"]):
                 ids, offsets = encoder.encode(texts)
                 ids = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +20,7 @@ from tokenizers import Tokenizer
 from motortally.llm.batches import binaries, flat_bytes, offsets_of, portions, ranges
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-# An encoder starts afresh once it remembers this many chunks, at some 60 bytes each.
+# Beyond this many chunks, at some 60 bytes each, an encoder forgets the later half.
 MAX_REMEMBERED = 1 << 20
 
 _BYTES_PER_CALL = 1 << 12
@@ -53,7 +54,8 @@ class ChunkEncoder:
         self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         for number, token in self.tokenizer.get_added_tokens_decoder().items():
             self.token_bytes[number] = len(token.content.encode())
-        self._forget()
+        self.known = pa.array([], pa.binary())
+        self.ids, self.offsets = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and each text's offsets into them."""
@@ -67,8 +69,10 @@ class ChunkEncoder:
         return self.ids[ranges(starts, lengths)], offsets_of(lengths)[first_chunks]
 
     def _forget(self) -> None:
-        self.known = pa.array([], pa.binary())
-        self.ids, self.offsets = np.empty(0, np.uint32), np.zeros(1, np.int64)
+        """Keep the chunks that were met first, since the frequent ones are among them."""
+        kept = MAX_REMEMBERED // 2
+        self.known, self.offsets = self.known[:kept], self.offsets[: kept + 1]
+        self.ids = self.ids[: self.offsets[-1]]
 
     def _slots(self, chunks: pa.Array) -> np.ndarray:
         """Where each of the distinct chunks is remembered, after encoding those that are new."""
@@ -102,6 +106,12 @@ class ChunkEncoder:
         return ids, np.searchsorted(offsets_of(self.token_bytes[ids]), offsets[1:])
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(definition: str) -> ChunkEncoder:
+    """This process's encoder, so that a task profits from the chunks of the tasks before it."""
+    return ChunkEncoder(definition)
+
+
 def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The offsets of the chunks: every text boundary, and safe places before white space."""
     cut = np.append(np.frombuffer(data.tobytes().translate(_CUT_BEFORE), np.bool_), True)
