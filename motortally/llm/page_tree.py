@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 import xxhash
@@ -48,6 +48,21 @@ _IMPLIED_ENDS = {
 
 _BLOCK_TAGS = TEXT_TAGS | LAYOUT_TAGS
 _NEVER_OPEN = VOID_TAGS | {"html", "head", "body"}
+# Elements whose content is not markup.
+_RAW_TEXT = "|".join(
+    rf"{tag}(?=[\s/>])(?![^>]*/>).*?(?:</{tag}(?=[\s/>])[^>]*>?|\Z)"
+    for tag in ("script", "style", "textarea", "title")
+)
+# Those elements, tags (captured), comments and declarations. Each ends with the page at the latest,
+# so broken markup is never scanned twice.
+_MARKUP = re.compile(
+    rf"""<(?:{_RAW_TEXT}
+        | (/?[a-z](?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?
+        | !(?=--).*?(?:--!?>|\Z)
+        | [!?/][^>]*>?)""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
@@ -61,21 +76,41 @@ class Look(NamedTuple):
     is_header: bool
 
 
-class Looks(dict):
-    """Each ``Look`` by tag, class, id and role, worked out once for all pages that share this."""
+class Tag(NamedTuple):
+    """A tag such as ``<svg/>`` both opens and closes. Only a block's tag has a ``look``."""
 
-    def __missing__(self, key: tuple[str | None, ...]) -> Look:
-        tag, names = key[0], " ".join(filter(None, key[1:])).split()
-        named = ({word.lower() for word in _NAME_WORD.findall(name)} for name in names)
-        words = set().union(*(parts for parts in named if not parts & STATE_WORDS))
-        is_main = tag == "main" or bool(words & MAIN_WORDS)
-        self[key] = Look(
-            " ".join([tag, *sorted(words)]),
-            ARTICLE if tag == "article" else MAIN if is_main else PLAIN,
-            tag in FURNITURE_TAGS or bool(words & FURNITURE_WORDS),
-            "header" in (tag, *words) and not is_main,
-        )
-        return self[key]
+    name: str
+    opens: bool
+    closes: bool
+    is_shown: bool
+    look: Look | None
+
+
+class Tags(dict):
+    """Each ``Tag`` by the text between its brackets, read once for all pages that share this."""
+
+    def __missing__(self, text: str) -> Tag:
+        (name, _), *attributes = parts = _ATTRIBUTE.findall(text)
+        name, given = name.lower(), {key.lower(): value.strip("\"'") for key, value in attributes}
+        closes = text[0] == "/" or (text[-1] == "/" and not parts[-1][1].endswith("/"))
+        hidden = "hidden" in given or _HIDING_STYLE.search(given.get("style", ""))
+        is_shown = not hidden and name not in UNSHOWN_TAGS
+        look = _look(name, given) if name in _BLOCK_TAGS else None
+        self[text] = Tag(name, text[0] != "/", closes, is_shown, look)
+        return self[text]
+
+
+def _look(tag: str, attributes: dict[str, str]) -> Look:
+    names = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split()
+    named = ({word.lower() for word in _NAME_WORD.findall(name)} for name in names)
+    words = set().union(*(parts for parts in named if not parts & STATE_WORDS))
+    is_main = tag == "main" or bool(words & MAIN_WORDS)
+    return Look(
+        " ".join([tag, *sorted(words)]),
+        ARTICLE if tag == "article" else MAIN if is_main else PLAIN,
+        tag in FURNITURE_TAGS or bool(words & FURNITURE_WORDS),
+        "header" in (tag, *words) and not is_main,
+    )
 
 
 @dataclass
@@ -96,50 +131,55 @@ class Block(NamedTuple):
     linked_chars: int
 
 
-class PageTree(HTMLParser):
+class PageTree:
     """``elements`` and ``blocks`` of a page, both in page order. Element 0 is the whole page."""
 
-    def __init__(self, host: str, html: str, looks: Looks | None = None):
-        super().__init__()
-        self._looks = Looks() if looks is None else looks
-        self.elements = [Element(digest(host), -1, "body", self._looks["body",], {})]
+    def __init__(self, host: str, html: str, tags: Tags | None = None):
+        self.elements = [Element(digest(host), -1, "body", Look("body", PLAIN, False, False), {})]
         self.blocks: list[Block] = []
         # Per open tag: its name, the element that takes its text, and whether that text is shown.
         self._open: list[tuple[str, int, bool]] = [("", 0, True)]
         self._depths: dict[str, int] = defaultdict(int)
         self._words: list[str] = []
         self._linked = 0
-        # Marked sections are comments to a browser, but an error to some versions of the parser.
-        self.feed(html.replace("<![", "<!_["))
-        self.close()
+        self._read(html, Tags() if tags is None else tags)
         self._end_block()
         self._settle_roles()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        is_block = tag in _BLOCK_TAGS
-        if self._words and (is_block or tag in ("br", "hr")):
+    def _read(self, html: str, tags: Tags) -> None:
+        parts = _MARKUP.split(html)
+        for markup, text in zip([None, *parts[1::2]], parts[::2]):
+            if markup:
+                tag = tags[markup]
+                if tag.opens:
+                    self._start(tag)
+                if tag.closes:
+                    self._end(tag.name)
+            if text and self._open[-1][2]:
+                self._words.append(unescape(text))
+                self._linked += len(self._words[-1].strip()) if self._depths["a"] else 0
+
+    def _start(self, tag: Tag) -> None:
+        name, look = tag.name, tag.look
+        if self._words and (look or name in ("br", "hr")):
             self._end_block()
-        if tag in _NEVER_OPEN:
+        if name in _NEVER_OPEN:
             return
-        if is_block:
-            ended = _IMPLIED_ENDS.get(tag, ())
+        if look:
+            ended = _IMPLIED_ENDS.get(name, ())
             while (outer := self.elements[self._open[-1][1]].tag) == "p" or outer in ended:
-                self.handle_endtag(outer)
-        elif tag == "a" and self._depths["a"]:
-            self.handle_endtag("a")
+                self._end(outer)
+        elif name == "a":
+            self._end("a")
 
         _, element, shown = self._open[-1]
-        shown, key = shown and tag not in UNSHOWN_TAGS, (tag,)
-        if attrs and shown:
-            given = dict(attrs)
-            shown = "hidden" not in given and not _HIDING_STYLE.search(given.get("style") or "")
-            key = (tag, given.get("class"), given.get("id"), given.get("role"))
-        if is_block and shown:
-            element = self._add_element(tag, self._looks[key], element)
-        self._open.append((tag, element, shown))
-        self._depths[tag] += 1
-
-    def handle_endtag(self, tag: str) -> None:
+        shown = shown and tag.is_shown
+        if look and shown:
+            element = self._add_element(name, look, element)
+        self._open.append((name, element, shown))
+        self._depths[name] += 1
+
+    def _end(self, tag: str) -> None:
         if not self._depths[tag]:
             return
         closed = None
@@ -149,11 +189,6 @@ class PageTree(HTMLParser):
             closed = self._open.pop()[0]
             self._depths[closed] -= 1
 
-    def handle_data(self, data: str) -> None:
-        if self._open[-1][2]:
-            self._words.append(data)
-            self._linked += len(data.strip()) if self._depths["a"] else 0
-
     def _end_block(self) -> None:
         text = "".join(self._words).strip()
         # All white space but the plain space is unprintable, so most blocks need no splitting.

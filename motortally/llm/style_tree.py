@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from motortally.llm.batches import text_slices
 from motortally.llm.corpus import text_of
-from motortally.llm.page_tree import ARTICLE, FURNITURE, MAIN, PageTree, digest
+from motortally.llm.page_tree import ARTICLE, FURNITURE, MAIN, PageTree, Tags, digest
 from motortally.llm.url_filter import url_host
 from motortally.operators.joins import join_lookup
 from motortally.session import materialize
@@ -89,7 +89,8 @@ def _host_and_html() -> list[Column]:
 
 
 def _trees(hosts: pa.Array, htmls: pa.Array) -> Iterator[PageTree]:
-    return (PageTree(host.as_py(), html.as_py()) for host, html in zip(hosts, htmls))
+    tags = Tags()
+    return (PageTree(host.as_py(), html.as_py(), tags) for host, html in zip(hosts, htmls))
 
 
 def _layout(tree: PageTree) -> list[tuple[int, int, float, float]]:
