@@ -83,7 +83,7 @@ def train_language_model(
     texts = id_and_text(documents).select("text")
     counted = texts.mapInArrow(_count_words, "word BINARY, class INT, count LONG")
     vocabulary = materialize(counted.groupBy("word", "class").agg(F.sum("count").alias("count")))
-    alphabet = _alphabet(vocabulary, carried_words)
+    alphabet = frequent_words(vocabulary, carried_words)
 
     tokens, types = np.zeros((2, _END + 1), np.int64)
     for number, *sums in vocabulary.groupBy("class").agg(F.sum("count"), F.count("*")).collect():
@@ -179,7 +179,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _alphabet(vocabulary: DataFrame, carried_words: int) -> Alphabet:
+def frequent_words(vocabulary: DataFrame, carried_words: int) -> Alphabet:
     """The words above the lowest level of frequency that leaves at most ``carried_words``."""
     words = vocabulary.where(F.length("word").between(1, CARRIED_WORD_BYTES))
     level = F.floor(F.log2("count") * 8)
