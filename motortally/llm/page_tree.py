@@ -63,6 +63,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# A character reference with more digits than Python is sure to convert.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{640,};?")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
@@ -147,7 +149,7 @@ class PageTree:
         self._settle_roles()
 
     def _read(self, html: str, tags: Tags) -> None:
-        parts = _MARKUP.split(html)
+        parts = _MARKUP.split(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
         for markup, text in zip([None, *parts[1::2]], parts[::2]):
             if markup:
                 tag = tags[markup]
