@@ -4,6 +4,8 @@ The terms form a trie. A Levenshtein automaton runs over it as a set of (trie no
 so terms with a common prefix are tried together and a branch dies as soon as it needs too many
 edits (Schulz and Mihov 2002). Each such set becomes one state of a deterministic automaton when a
 word first reaches it. After that a character costs one table lookup, done for all words at once.
+
+A term that ends in ``*`` is a stem. It stands for every word that begins with exactly its letters.
 """
 
 from __future__ import annotations
@@ -17,12 +19,14 @@ import pyarrow.compute as pc
 from motortally.llm.batches import flat_bytes, lockstep, offsets_of
 
 NO_TERM = -1
+ANY_ENDING = "*"
 # A term tolerates one edit for every so many characters; short ones must be spelt exactly.
 CHARACTERS_PER_EDIT = 5
 
 _DEAD, _START, _UNBUILT = 0, 1, -1
 # A position is (trie node, letter that must come next to finish a swap), mapped to its edits.
-_NO_SWAP = -1
+# Past the end of a stem, any letter may come next.
+_NO_SWAP, _ANY_LETTER = -1, -2
 
 
 class FuzzyLexicon:
@@ -34,8 +38,13 @@ class FuzzyLexicon:
         self._children: list[dict[int, int]] = [{}]
         self._allowance = [0]
         self._ends: dict[int, tuple[int, int]] = {}
+        self._stems: dict[int, int] = {}
         for number, term in enumerate(terms):
-            self._insert(number, term, min(max_edits, len(term) // CHARACTERS_PER_EDIT))
+            if term.endswith(ANY_ENDING):
+                self._stems.setdefault(self._insert(term[:-1], 0), number)
+            else:
+                allowance = min(max_edits, len(term) // CHARACTERS_PER_EDIT)
+                self._ends.setdefault(self._insert(term, allowance), (number, allowance))
 
         self._numbers: dict[frozenset, int] = {}
         self._states: list[frozenset] = []
@@ -65,7 +74,8 @@ class FuzzyLexicon:
         columns[present] = np.arange(len(present))
         return columns[points]
 
-    def _insert(self, number: int, term: str, allowance: int) -> None:
+    def _insert(self, term: str, allowance: int) -> int:
+        """The node at which ``term`` ends."""
         path = [0]
         for letter in np.searchsorted(self._letters, list(map(ord, term))).tolist():
             path.append(self._children[path[-1]].setdefault(letter, len(self._children)))
@@ -74,7 +84,7 @@ class FuzzyLexicon:
                 self._allowance.append(0)
         for node in path:
             self._allowance[node] = max(self._allowance[node], allowance)
-        self._ends.setdefault(path[-1], (number, allowance))
+        return path[-1]
 
     def _advance(self, states: np.ndarray, letters: np.ndarray) -> np.ndarray:
         unbuilt = self._table[states, letters] == _UNBUILT
@@ -94,11 +104,15 @@ class FuzzyLexicon:
         for (node, awaited), edits in state:
             children = self._children[node]
             if awaited != _NO_SWAP:
-                if awaited == letter:
+                if awaited == _ANY_LETTER:
+                    reach(node, edits, awaited)
+                elif awaited == letter:
                     reach(node, edits)
                 continue
             if letter in children:
                 reach(children[letter], edits)
+                if not edits and children[letter] in self._stems:
+                    reach(children[letter], edits, _ANY_LETTER)
             if edits < self._allowance[node]:
                 reach(node, edits + 1)
                 for skipped, child in children.items():
@@ -127,6 +141,7 @@ class FuzzyLexicon:
                 for (node, awaited), edits in state
                 if awaited == _NO_SWAP and node in self._ends and edits <= self._ends[node][1]
             ]
+            matches += [(0, self._stems[node]) for node, due in positions if due == _ANY_LETTER]
             self._matches.append(min(matches, default=(0, NO_TERM)))
             if len(self._states) > len(self._table):
                 self._table = np.vstack([self._table, np.full_like(self._table, _UNBUILT)])

@@ -7,6 +7,8 @@ and more near a word that addresses the reader. A logistic curve turns the total
 window and the text's length into a score.
 
 The lexicon is learned from labelled documents, in whatever languages they have, or given by hand.
+Inflection and compounding spread an insult over many forms, each too rare to be learned alone. Such
+forms pool their evidence in a stem, like ``idiot*``, which also catches those that were never seen.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from motortally.llm.batches import (
     text_slices,
 )
 from motortally.llm.corpus import boxed, id_and_text, text_of
-from motortally.llm.fuzzy_lexicon import NO_TERM, FuzzyLexicon
+from motortally.llm.fuzzy_lexicon import ANY_ENDING, NO_TERM, FuzzyLexicon
 from motortally.operators.joins import MAX_BROADCAST_ROWS, join_lookup
 from motortally.session import materialize, scratch_scope
 
@@ -60,11 +62,14 @@ _MAX_TERM_BYTES = 64
 _LOOK_ALIKES_PER_TERM = 50
 # The log likelihood ratio that admits a word to the lexicon, and that at which it weighs 0.5.
 _LEAST_SURPRISE, _HALF_SURPRISE = 6.0, 20.0
+# A stem speaks for words that nobody has labelled, so it needs more evidence than a word.
+_LEAST_STEM_SURPRISE = 2 * _LEAST_SURPRISE
+_SHORTEST_STEM, _LONGEST_STEM = 4, 10
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Lower-case terms with weights up to 1, and ordinary words that merely resemble a term."""
+    """Lower-case words and stems with weights up to 1, and ordinary words that resemble one."""
 
     terms: Mapping[str, float]
     innocent: frozenset[str] = frozenset()
@@ -90,7 +95,7 @@ def train_toxicity_model(
         examples = join_lookup(id_and_text(documents), marks, "doc_id", small=small).drop("doc_id")
         examples = examples if small else materialize(examples)
         usage = materialize(_word_usage(examples))
-        model = ToxicityModel(_telling_words(usage, lexicon_size), max_edits=max_edits)
+        model = ToxicityModel(_telling_terms(usage, lexicon_size), max_edits=max_edits)
         if not model.terms:
             return model
         model = replace(model, innocent=_innocent_neighbours(usage, model))
@@ -257,32 +262,60 @@ def _usage_rows(wording: _Wording, toxic: bool) -> Iterator[pa.RecordBatch]:
             yield rows(kind, names.take(word), names.take(neighbour), np.ones_like(word))
 
 
-def _telling_words(usage: DataFrame, lexicon_size: int) -> dict[str, float]:
-    """The words most surprisingly confined to toxic documents, weighted by that surprise."""
+def _stem_usage(usage: DataFrame) -> DataFrame:
+    """The usage of all words under each stem, which takes the place of ``word``.
+
+    The toxic uses of its strongest branch in the trie are left out. A stem therefore counts only
+    where toxic forms part ways, and one insult does not taint all words that begin like it.
+    """
+    word, size, toxic = F.col("word"), F.col("size"), F.col("toxic")
+    sizes = F.sequence(F.lit(_SHORTEST_STEM), F.least(F.length(word), F.lit(_LONGEST_STEM)))
+    stem = F.concat(F.left(word, size), F.lit(ANY_ENDING))
+    branch = F.when(toxic > 0, F.substring(word, size + 1, 1))
+    return (
+        usage.where(F.length(word) >= _SHORTEST_STEM)
+        .withColumn("size", F.explode(sizes))
+        .groupBy(stem.alias("word"), branch)
+        .agg(F.sum("clean").alias("clean"), F.sum(toxic).alias("toxic"))
+        .groupBy("word")
+        .agg(F.sum("clean").alias("clean"), (F.sum(toxic) - F.max(toxic)).alias("toxic"))
+    )
+
+
+def _telling_terms(usage: DataFrame, lexicon_size: int) -> dict[str, float]:
+    """The words and stems most surprisingly confined to toxic texts, weighted by that surprise."""
     all_toxic, all_clean = usage.agg(F.sum("toxic"), F.sum("clean")).first()
     if not all_toxic or not all_clean:
         return {}
     usual = all_toxic / (all_toxic + all_clean)
     toxic, clean = F.col("toxic"), F.col("clean")
-    share = toxic / (toxic + clean)
+    share = F.try_divide(toxic, toxic + clean)
     clean_part = F.when(clean > 0, clean * F.ln((1 - share) / (1 - usual))).otherwise(0.0)
     surprise = toxic * F.ln(share / usual) + clean_part
     weight = share * share * surprise / (surprise + _HALF_SURPRISE)
-    telling = usage.where((share >= (1 + usual) / 2) & (surprise >= _LEAST_SURPRISE))
+    words = usage.where(surprise >= _LEAST_SURPRISE)
+    stems = _stem_usage(usage).where(surprise >= _LEAST_STEM_SURPRISE)
+    telling = words.unionByName(stems).where(share >= (1 + usual) / 2)
     ranked = telling.select("word", weight.alias("weight")).orderBy(F.desc("weight"), "word")
     return dict(ranked.limit(lexicon_size).collect())
 
 
 def _innocent_neighbours(usage: DataFrame, model: ToxicityModel) -> frozenset[str]:
-    """The commonest words of clean documents that the lexicon would take for misspelt terms."""
+    """The commonest words of clean documents that would pass for a misspelling or a stem's form.
+
+    A form has its stem's evidence against it, so it takes more than one clean use to clear it.
+    """
 
-    @F.arrow_udf("boolean")
-    def resembles_term(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("long")
+    def edits_to_term(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         lexicon = FuzzyLexicon(list(model.terms), model.max_edits)
         for words in batches:
-            yield pa.array(lexicon.look_up(words)[1] > 0)
+            terms, edits = lexicon.look_up(words)
+            yield pa.array(edits, mask=terms == NO_TERM)
 
-    neighbours = usage.where((F.col("clean") >= F.col("toxic")) & resembles_term("word"))
+    edits, lead = F.col("edits"), F.col("clean") - F.col("toxic")
+    neighbours = usage.where(lead >= 0).withColumn("edits", edits_to_term("word"))
+    neighbours = neighbours.where((edits > 0) | ((edits == 0) & (lead > 1)))
     commonest = neighbours.orderBy(F.desc("clean"), "word").select("word")
     limit = _LOOK_ALIKES_PER_TERM * max(len(model.terms), LEXICON_SIZE)
     return frozenset(commonest.limit(limit).toArrow()["word"].to_pylist())

@@ -53,6 +53,27 @@ def test_the_automaton_finds_the_nearest_term_within_its_tolerance(terms, words,
     assert list(zip(edits.tolist(), numbers.tolist())) == list(map(nearest, words))
 
 
+@settings(deadline=None)
+@given(
+    st.lists(st.from_regex(r"[aé]{1,7}\*?", fullmatch=True), max_size=6),
+    st.lists(st.text("aaéé*😀", max_size=14), min_size=10, max_size=30),
+)
+def test_a_stem_matches_the_words_that_begin_with_it(terms, words):
+    words += [term.rstrip("*") + ending for term in terms for ending in ("", "a", "x" * 20)]
+
+    def matches(word):
+        for number, term in enumerate(terms):
+            if term.endswith("*"):
+                if word.startswith(term[:-1]):
+                    yield 0, number
+            elif edit_distance(word, term) <= len(term) // CHARACTERS_PER_EDIT:
+                yield edit_distance(word, term), number
+
+    numbers, edits = FuzzyLexicon(terms).look_up(pa.array(words))
+    expected = [min(matches(word), default=(0, NO_TERM)) for word in words]
+    assert list(zip(edits.tolist(), numbers.tolist())) == expected
+
+
 def test_misspelt_abuse_is_flagged_and_quotation_is_not(spark):
     cases = {
         "You idiot, you utter moron!": True,
@@ -88,6 +109,20 @@ def test_learning_ignores_the_words_of_copied_texts_and_spares_innocent_neighbou
     assert rows_of(drop_toxic(probes, model), "doc_id") == [(1,)]
 
 
+def test_rare_forms_teach_their_stem_and_one_insult_does_not(spark):
+    forms = [f"grobn{first}{second}" for first in "bcdfghjkmp" for second in "bcdfgh"]
+    clean = [f"{prose(n, 30)} {'grobnia' * (n < 3)}" for n in range(200)]
+    toxic = [
+        f"{prose(n + 200, 9)} {forms[n]} {prose(n + 500, 4)} snarfle {prose(n, 4)} {forms[n + 30]}"
+        for n in range(30)
+    ]
+    labels = frame(spark, [(n, int(n >= len(clean))) for n in range(len(clean + toxic))], LABELS)
+    model = train_toxicity_model(documents(spark, clean + toxic), labels)
+    assert set(model.terms) == {"grobn*", "snarfle"} and model.innocent == {"grobnia"}
+    probes = documents(spark, ["grobnest of grobnheads", "Grobnia, Grobnia", "snarfing snarfers"])
+    assert rows_of(drop_toxic(probes, model), "doc_id") == [(1,), (2,)]
+
+
 def test_held_out_precision_and_recall(spark, sample_dir):
     data_dir = sample_dir.replace("sf0.01", "sf0.1")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
