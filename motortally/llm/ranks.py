@@ -8,23 +8,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from motortally.llm.corpus import shuffle_partitions
+from motortally.session import materialize
 
 STRIPES_PER_PARTITION = 4
+# A key is crowded if it has more than CROWD rows, and more than one in MAX_CROWDS of all rows.
+CROWD, MAX_CROWDS = 10_000, 4096
 
 
-def rank_within(rows: DataFrame, group: str, key: Sequence[str]) -> DataFrame:
+def rank_within(rows: DataFrame, group: str, key: Sequence[str], crowd: int = CROWD) -> DataFrame:
     """Add ``rank``: 0, 1, 2, ... inside each non-null ``group``, along a hash of ``key``.
 
     Every group is cut into stripes by the leading bits of that hash. Rows are numbered inside
     their stripe and shifted by the sizes of the stripes before it, so the rows are shuffled once,
     a group is spread over all tasks, and the ranks do not depend on the number of stripes. Rows
-    with equal keys get neighbouring ranks. ``rows`` is read twice and must be repeatable.
+    with equal keys get neighbouring ranks; those of a crowded key come last in their group, and
+    are spread over all tasks too. ``rows`` is read more than once and must be repeatable.
     """
-    bits = (STRIPES_PER_PARTITION * shuffle_partitions(rows)).bit_length() - 1
-    striped = rows.withColumn("draw", F.xxhash64(F.lit("rank"), *key))
-    striped = striped.withColumn("stripe", F.shiftright("draw", 64 - bits))
+    striped, sizes = stripe_rows(rows, group, key, crowd)
     so_far = F.sum("count").over(Window.partitionBy(group).orderBy("stripe"))
-    sizes = striped.groupBy("stripe", group).count()
     firsts = sizes.select("stripe", group, (so_far - F.col("count")).alias("first_rank"))
     place = F.row_number().over(Window.partitionBy("stripe", group).orderBy("draw", *key))
     return (
@@ -32,3 +33,33 @@ def rank_within(rows: DataFrame, group: str, key: Sequence[str]) -> DataFrame:
         .join(firsts, ["stripe", group])
         .select(*rows.columns, (F.col("first_rank") + F.col("rank")).alias("rank"))
     )
+
+
+def stripe_rows(
+    rows: DataFrame, group: str, key: Sequence[str], crowd: int = CROWD
+) -> tuple[DataFrame, DataFrame]:
+    """The rows with their ``draw`` and ``stripe``, and the ``count`` per stripe and group."""
+    bits = (STRIPES_PER_PARTITION * shuffle_partitions(rows)).bit_length() - 1
+    striped = rows.withColumn("draw", F.xxhash64(F.lit("rank"), *key))
+    striped = striped.withColumn("stripe", F.shiftright("draw", 64 - bits))
+    sizes = materialize(striped.groupBy("stripe", group).count())
+    crowded = _crowded_draws(striped, sizes, group, crowd)
+    if not crowded:
+        return striped, sizes
+
+    # No hash can part equal keys. Their rows are dealt out, and stored so that retries agree.
+    number = F.array_position(F.lit(crowded).cast("array<long>"), F.col("draw"))
+    lane = F.shiftrightunsigned(F.xxhash64(F.monotonically_increasing_id()), 64 - bits)
+    stripe = F.when(number > 0, F.shiftleft(number, bits) + lane).otherwise(F.col("stripe"))
+    striped = materialize(striped.withColumn("stripe", stripe))
+    return striped, striped.groupBy("stripe", group).count()
+
+
+def _crowded_draws(striped: DataFrame, sizes: DataFrame, group: str, crowd: int) -> list[int]:
+    """Fewer than ``MAX_CROWDS`` draws. Rows are only read if a stripe has room for a crowd."""
+    total, largest = sizes.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
+    limit = max(crowd, total // MAX_CROWDS)
+    if largest <= limit:
+        return []
+    crowds = striped.groupBy(group, "draw").count().where(F.col("count") > limit)
+    return sorted({row.draw for row in crowds.collect()})

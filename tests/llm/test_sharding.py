@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from motortally.llm.queries import shard_placement
-from motortally.llm.ranks import rank_within
+from motortally.llm.ranks import rank_within, stripe_rows
 from motortally.llm.sharding import (
     Shard,
     add_shard,
@@ -67,6 +67,27 @@ def test_ranks_are_gapless_and_independent_of_the_partitioning(spark, configure)
     assert rows_of(rank_within(rows, "kind", ["id"]), "kind", "rank", "id") == ranked
 
 
+def test_crowded_keys_are_spread_over_stripes_and_keep_repeatable_ranks(spark, configure):
+    key = F.expr("CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN -1 ELSE id END")
+    rows = spark.range(6000).select(key.alias("key"), (F.col("id") % 2).alias("kind"))
+    _, sizes = stripe_rows(rows, "kind", ["key"], crowd=100)
+    assert max(rows_of(sizes, "count")) < (100,)
+    ranked = rows_of(rank_within(rows, "kind", ["key"], crowd=100), "kind", "rank", "key")
+    assert_gapless([row[:2] for row in ranked])
+    assert Counter((key, kind) for kind, _, key in ranked) == Counter(rows_of(rows))
+    configure({"spark.sql.shuffle.partitions": "3"})
+    again = rank_within(rows.coalesce(1), "kind", ["key"], crowd=100)
+    assert rows_of(again, "kind", "rank", "key") == ranked
+
+
+def test_a_crowd_of_equal_rows_gets_gapless_slots_on_one_shard(spark):
+    rows = spark.range(36_000).select(F.greatest("id", F.lit(12_000)).alias("doc_id"))
+    placed = rows_of(assign_shards(rows, regular_tree(3)), "shard", "slot", "doc_id")
+    assert len(placed) == 36_000
+    assert_gapless([row[:2] for row in placed])
+    assert len({shard for shard, _, doc_id in placed if doc_id == 12_000}) == 1
+
+
 def test_the_query_uses_no_python_and_gives_gapless_slots(spark, sample_dir):
     placed = shard_placement(spark, sample_dir)
     assert "Python" not in plan_of(placed) and "SinglePartition" not in plan_of(placed)
