@@ -32,6 +32,10 @@ MIN_BUCKETS = 4
 _ARRIVAL_YEAR = "received_year"
 
 
+class UnfinishedDelivery(RuntimeError):
+    """A stopped run has left the growth table and the facts at different deliveries."""
+
+
 def file_buckets(counts: DataFrame) -> int:
     return max(MIN_BUCKETS, counts.count() // ROWS_PER_BUCKET)
 
@@ -53,13 +57,14 @@ def read_facts(table: Table) -> DataFrame:
     return table.read().drop(*table.partition_by)
 
 
-def upsert_files(table: Table, resent: DataFrame) -> Table:
+def upsert_files(table: Table, resent: DataFrame, **notes) -> Table:
     """Let each delivered file replace its older version whole, or join the table if it is new."""
     settlement = settle_versions(*_beside_stored(table, resent))
     partitions = table.partitions_of(settlement.difference)
     place = F.concat_ws("/", *table.partition_by)
     rows = settlement.merged.where(place.isin([f"{bucket}/{year}" for bucket, year in partitions]))
-    return table.replace_partitions(partitions, rows.hint("rebalance", *table.partition_by))
+    rows = rows.hint("rebalance", *table.partition_by)
+    return table.replace_partitions(partitions, rows, **notes)
 
 
 def store_growth(counts: DataFrame, output: str) -> Table:
@@ -68,18 +73,23 @@ def store_growth(counts: DataFrame, output: str) -> Table:
     return view_table(counts.sparkSession, output, MONTHLY).replace(_counted(monthly_growth(years)))
 
 
-def refresh_growth(table: Table, loaded: DataFrame, resent: DataFrame) -> DataFrame:
+def refresh_growth(
+    table: Table, loaded: DataFrame, resent: DataFrame, resuming: bool = False
+) -> DataFrame:
     """Update the table of ``store_growth`` for ``resent``, and list what changed.
 
     Only the rows that start or stop counting are summed, and added to the stored totals, so
     ``loaded`` need hold no more than the files that ``resent`` names. A year in which nothing
     differs is not rewritten. The difference is committed with a digest, and not applied twice.
+    When ``resuming``, any delivery but the one applied last is refused.
     """
     moved = materialize(settle_versions(loaded, resent).difference)
     digest = F.sum(F.xxhash64(*moved.columns).cast("decimal(38, 0)")).cast("string")
     delivery, changed = moved.agg(digest, F.collect_set(F.year("month_start"))).first()
     if table.notes().get("delivery") == delivery:
         changed = []
+    elif resuming:
+        raise UnfinishedDelivery(f"a run on {table.path} was stopped; repeat it with its own input")
     dependent, needed = years_to_revise(changed)
 
     year, sign = F.col("year"), F.col("sign")
@@ -103,12 +113,14 @@ def apply_late_files(resent: DataFrame, output: str) -> DataFrame:
     """Apply one delivery to both tables of ``load_counts``, and list the months that changed.
 
     Growth goes first, because it is worked out from the facts as they were before the delivery.
-    After a stop, run the job again with the same delivery.
+    After a stop, run the job again with the same delivery. Until both tables have it, another one
+    raises ``UnfinishedDelivery``, since its difference would be taken from outdated facts.
     """
     spark = resent.sparkSession
-    facts = facts_table(spark, output)
-    changes = refresh_growth(view_table(spark, output, MONTHLY), *_beside_stored(facts, resent))
-    upsert_files(facts, resent)
+    facts, growth = facts_table(spark, output), view_table(spark, output, MONTHLY)
+    resuming = growth.notes().get("delivery") != facts.notes().get("delivery")
+    changes = refresh_growth(growth, *_beside_stored(facts, resent), resuming)
+    upsert_files(facts, resent, delivery=growth.notes().get("delivery"))
     return changes
 
 

@@ -6,6 +6,7 @@ from motortally.operators.selections import MONTHLY
 from motortally.operators.versions import settle_versions
 from motortally.plans.dashboard import view_growth, view_table
 from motortally.plans.late_files import (
+    UnfinishedDelivery,
     apply_late_files,
     facts_table,
     load_counts,
@@ -93,6 +94,19 @@ def test_successive_deliveries_keep_facts_and_growth_in_step(spark, output):
     assert rows_of(stored) == rows_of(view_growth(facts, MONTHLY))
 
 
+def test_a_half_applied_delivery_must_be_finished_before_the_next(spark, output):
+    load_counts(frame(spark, "monthly_counts", version(1, 2020, A=1)), output)
+    first = frame(spark, "resent_counts", version(1, 2021, A=20))
+    second = frame(spark, "resent_counts", version(1, 2022, A=300))
+    with stop_before_commit("facts"), pytest.raises(Stopped):
+        apply_late_files(first, output)
+    with pytest.raises(UnfinishedDelivery):
+        apply_late_files(second, output)
+    for delivery in (first, second):
+        apply_late_files(delivery, output)
+    assert rows_of(view_table(spark, output, MONTHLY).read(), "registrations") == [(300,)]
+
+
 def test_one_resent_file_rewrites_a_small_part_of_its_year(spark, output):
     loaded = [row for file_id in range(160) for row in version(file_id, 2020, A=1)]
     table = store_facts(frame(spark, "monthly_counts", loaded), output, buckets=16)
