@@ -13,11 +13,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from motortally.llm import decontamination, fingerprints, model_files, packing, repeats, simhash
+from motortally.llm.filter_audit import audit_documents
+from motortally.llm.infilling import UNITS, Infilling, fill_in_middle
 from motortally.llm.language_model import ITERATIONS, STATES, score_documents, train_language_model
+from motortally.llm.neighbours import CONFIDENCE, NEIGHBOURS, nearest_neighbours
 from motortally.llm.sharding import regular_tree, write_shards
 from motortally.llm.style_tree import extract_main_text
 from motortally.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
 from motortally.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+from motortally.llm.vector_index import build_index, load_index, save_index
 from motortally.session import build_session
 
 # A job returns the rows to store, or nothing if it has stored its result itself.
@@ -66,6 +70,17 @@ def _parser() -> argparse.ArgumentParser:
     sequences.add_argument("--capacity", type=int, default=packing.CAPACITY)
     sequences.add_argument("--end-id", type=int, default=packing.END_OF_DOCUMENT)
     command("shard", _shard).add_argument("--shards", type=int, required=True)
+    infill = command("infill", _infill)
+    infill.add_argument("--unit", choices=list(UNITS), default=Infilling.unit)
+    infill.add_argument("--percent", type=int, default=Infilling.percent)
+    infill.add_argument("--spm-percent", type=int, default=Infilling.spm_percent)
+    infill.add_argument("--seed", type=int, default=Infilling.seed)
+    command("index-vectors", _index_vectors)
+    search = command("search-vectors", _search_vectors, "index")
+    search.add_argument("-k", type=int, default=NEIGHBOURS)
+    search.add_argument("--confidence", type=float, default=CONFIDENCE, help="inf is exact")
+    search.add_argument("--keep-own-id", action="store_true")
+    command("audit-filters", _audit_filters, "labels").add_argument("--part", default="source")
     return parser
 
 
@@ -142,3 +157,26 @@ def _pack(documents: DataFrame, options: Namespace) -> DataFrame:
 def _shard(documents: DataFrame, options: Namespace) -> None:
     """Store the documents in one folder per region, rack and shard."""
     write_shards(documents, regular_tree(options.shards), options.output)
+
+
+def _infill(documents: DataFrame, options: Namespace) -> DataFrame:
+    """Rearrange a share of the documents for fill-in-the-middle training."""
+    settings = Infilling(options.unit, options.percent, options.spm_percent, options.seed)
+    return fill_in_middle(documents, settings)
+
+
+def _index_vectors(embeddings: DataFrame, options: Namespace) -> None:
+    """Store an index of one-bit codes over the embeddings."""
+    save_index(build_index(embeddings), options.output)
+
+
+def _search_vectors(queries: DataFrame, options: Namespace) -> DataFrame:
+    """Find each embedding's nearest neighbours in a stored index."""
+    index, skip_own_id = load_index(queries.sparkSession, options.index), not options.keep_own_id
+    return nearest_neighbours(index, queries, options.k, options.confidence, skip_own_id)
+
+
+def _audit_filters(documents: DataFrame, options: Namespace) -> DataFrame:
+    """Count what each quality filter removes, in every order of the filters."""
+    labels = documents.sparkSession.read.parquet(options.labels)
+    return audit_documents(documents, labels, options.part)

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from motortally.llm.corpus import id_and_text, in_fold, read_table
 from motortally.llm.decontamination import flag_contaminated
+from motortally.llm.filter_audit import audit_documents
+from motortally.llm.infilling import fill_in_middle, restore
 from motortally.llm.language_model import score_documents, train_language_model
+from motortally.llm.neighbours import nearest_neighbours
 from motortally.llm.packing import cut_pieces, pack_pieces
 from motortally.llm.repeats import cut_repeats
 from motortally.llm.sharding import add_shard, assign_shards, locate, regular_tree
@@ -15,8 +18,11 @@ from motortally.llm.simhash import near_duplicate_groups
 from motortally.llm.style_tree import extract_main_text
 from motortally.llm.toxicity import score_toxicity, train_toxicity_model
 from motortally.llm.url_filter import ALLOW, BLOCK, host_word_rules, judge_urls, site_rules
+from motortally.llm.vector_index import build_index
 
 SHARD_COUNT = 40
+# Neighbours are looked up for the vectors whose id is a multiple of this.
+QUERY_STRIDE = 100
 # The fifth of the documents that each model does not learn from, so that it can be judged on them.
 LANGUAGE_TEST_FOLD, TOXICITY_TEST_FOLD = 1, 0
 # The crawl policy, as (verdict, host, path prefix).
@@ -121,3 +127,30 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's verdict under the site policy or, where that is silent, by its host's words."""
     urls = read_table(spark, data_dir, "pages").select("page_id", "url")
     return judge_urls(urls, [*site_rules(SITE_POLICY), *host_word_rules()]).drop("url")
+
+
+def infilled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each text is cut for fill-in-the-middle, with digests of the result and its inverse."""
+    filled = fill_in_middle(id_and_text(read_table(spark, data_dir, "documents")))
+    return filled.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restore(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all other embeddings, for every hundredth id."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    asked = embeddings.where(F.col("vec_id") % QUERY_STRIDE == 0)
+    return nearest_neighbours(build_index(embeddings), asked)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, what each of five filters removes at each step of each of their orders."""
+    documents = read_table(spark, data_dir, "documents")
+    return audit_documents(documents, read_table(spark, data_dir, "labels"))

@@ -76,3 +76,87 @@ SELECT page_id, url,
     length(text) AS n_chars
 FROM joined
 """
+
+INFILLED_TEXTS = r"""
+WITH split AS (
+    SELECT doc_id, coalesce(text, '') AS whole,
+        regexp_extract_all(whole, '[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+') AS units,
+        sha256(concat('42:', doc_id)) AS digest
+    FROM documents),
+drawn AS (
+    SELECT *, len(units) AS n,
+        [('0x' || substr(digest, place, 8))::BIGINT FOR place IN [1, 9, 17, 25]] AS h
+    FROM split),
+cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low,
+        greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+        CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 50 THEN 'plain'
+            WHEN h[4] % 100 < 80 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn),
+pieces AS (
+    SELECT *, coalesce(array_to_string(units[1:low], ''), '') AS head,
+        coalesce(array_to_string(units[low + 1:high], ''), '') AS middle,
+        coalesce(array_to_string(units[high + 1:], ''), '') AS tail
+    FROM cut)
+SELECT doc_id, n, form,
+    if(form = 'plain', NULL, length(head)) AS prefix_chars,
+    if(form = 'plain', NULL, length(middle)) AS middle_chars,
+    sha256(CASE form WHEN 'psm' THEN concat('<P>', head, '<S>', tail, '<M>', middle)
+        WHEN 'spm' THEN concat('<S>', tail, '<P>', head, '<M>', middle)
+        ELSE whole END) AS output_sha256,
+    sha256(whole) AS restored_sha256
+FROM pieces
+"""
+
+# The true neighbours, against which the recall of a search is measured.
+EXACT_NEAREST_VECTORS = """
+WITH usable AS (
+    SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+        AND len([x FOR x IN embedding IF x != 0]) > 0),
+pairs AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_distance(q.vector, c.vector) AS score
+    FROM usable q JOIN usable c ON q.vec_id != c.vec_id WHERE q.vec_id % 100 = 0)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score, vec_id))::INT AS rank,
+    vec_id, score
+FROM pairs QUALIFY rank <= 10
+"""
+
+FILTER_INTERACTIONS = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS whole,
+        regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+marks AS (
+    SELECT doc_id, bool_or(quality = 1) AS good, bool_or(toxic = 1) AS toxic
+    FROM labels GROUP BY doc_id),
+judged AS (
+    SELECT part, good, toxic, concat(
+        if(len(words) < 50, 'A', ''),
+        if(100 * list_unique(words) < 65 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(whole, '[A-Z]')) > 5 * length(whole), 'C', ''),
+        if(regexp_matches(whole, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY whole), 'E', '')) AS failed
+    FROM texts LEFT JOIN marks USING (doc_id)),
+letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter),
+steps AS (
+    SELECT concat(a.letter, b.letter, c.letter, d.letter, e.letter) AS filter_order,
+        step::INT AS step, filter_order[step] AS own, left(filter_order, step - 1) AS earlier
+    FROM letters a, letters b, letters c, letters d, letters e, range(1, 6) numbers(step)
+    WHERE list_unique([a.letter, b.letter, c.letter, d.letter, e.letter]) = 5),
+fates AS (
+    SELECT *, contains(failed, own) AS fails, translate(failed, earlier, '') = failed AS arrives
+    FROM judged, steps),
+counts AS (
+    SELECT part, filter_order, step, own,
+        count(*) FILTER (arrives AND NOT fails) AS kept,
+        count(*) FILTER (arrives AND fails) AS removed,
+        count(*) FILTER (NOT arrives AND fails) AS redundant,
+        count(*) FILTER (failed = own) AS unique_fails,
+        count(*) FILTER (arrives AND fails AND good) AS good_lost,
+        count(*) FILTER (arrives AND fails AND toxic) AS toxic_lost
+    FROM fates GROUP BY ALL)
+SELECT * EXCLUDE (own), (sum(removed) OVER (PARTITION BY part, own))::BIGINT AS shapley,
+    own AS "filter"
+FROM counts
+"""

@@ -6,6 +6,7 @@ import random
 import re
 import zlib
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 from string import ascii_lowercase, ascii_uppercase
 
 import duckdb
@@ -49,8 +50,11 @@ def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
 def corpus_sql(data_dir: str, sql: str) -> list[tuple]:
     with duckdb.connect() as connection:
         connection.create_function("crc32", lambda s: zlib.crc32(s.encode()), ["TEXT"], "BIGINT")
-        for name in ("documents", "pages", "benchmark"):
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for name in ("documents", "pages", "benchmark", "labels", "embeddings"):
+            path = Path(data_dir, f"{name}.parquet")
+            if path.exists():
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.read_parquet(str(files)).create_view(name)
         return connection.sql(sql).fetchall()
 
 
