@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
 from collections import defaultdict
@@ -11,6 +12,13 @@ from urllib.parse import quote
 from pyspark.sql import SparkSession
 
 
+def as_uri(path: str) -> str:
+    """A path as a URI for ``pyarrow.fs``. One without a scheme is taken to be local."""
+    if not re.match("[A-Za-z][A-Za-z0-9+.-]+:/", path):
+        path = f"file:{os.path.abspath(path)}"
+    return quote(re.sub("^s3[an]:", "s3:", path.rstrip("/")), safe=":/@")
+
+
 class Location:
     """A file or folder, resolved with the session's Hadoop settings and credentials."""
 
@@ -25,7 +33,7 @@ class Location:
 
     def uri(self) -> str:
         """The same as a URI for ``pyarrow.fs``, through which Python tasks reach files."""
-        return quote(re.sub("^s3[an]:", "s3:", self.qualified()), safe=":/@")
+        return as_uri(self.qualified())
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -33,6 +41,10 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.getFileStatus(self._path).isFile()
 
+    def size(self) -> int:
+        """The bytes of all files at or below this place."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def names(self, pattern: str = "*") -> list[str]:
         """Sorted names of the folder's entries that match a glob; none if it does not exist."""
         if not self.exists():

@@ -5,6 +5,8 @@ Names follow no fixed form, so tags are found anywhere: in any case, and inside
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from motortally.functions.periods import MONTH_NAMES, month_number
 # Two-, three- and four-wheelers, in the order in which they are tried.
 VEHICLE_TYPES = ("2W", "3W", "4W")
 UNKNOWN_TYPE = "Unknown"
-YEAR_PATTERN = "20[0-9]{2}"
+YEAR_PATTERN, TAGGED_YEARS = "20[0-9]{2}", range(2000, 2100)
 MONTH_PATTERN = "(?i)" + "|".join(MONTH_NAMES)
 
 TAG_COLUMNS = ("vehicle_type", "year", "month")
@@ -38,3 +40,11 @@ def month_tag(name: Column) -> Column:
 def file_tags(name: Column) -> dict[str, Column]:
     """All three tags by column name, ready for ``withColumns``."""
     return dict(zip(TAG_COLUMNS, (vehicle_type_tag(name), year_tag(name), month_tag(name))))
+
+
+def tags_of_name(name: str) -> dict[str, str | int | None]:
+    """The same tags of one name, for choosing among listed files before Spark reads any."""
+    labels = (label for label in VEHICLE_TYPES if re.search(f"(?i){label}", name, re.ASCII))
+    year, month = (re.search(pattern, name, re.ASCII) for pattern in (YEAR_PATTERN, MONTH_PATTERN))
+    number = month and MONTH_NAMES.index(month[0].lower()) + 1
+    return dict(zip(TAG_COLUMNS, (next(labels, UNKNOWN_TYPE), year and int(year[0]), number)))

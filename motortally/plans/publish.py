@@ -8,6 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motortally.formats.xlsx import ROWS_PER_WORKBOOK
 from motortally.operators.growth import monthly_growth, quarterly_growth
 from motortally.operators.rollups import year_rows_of_wide
 from motortally.plans.growth import standard_wide
@@ -19,9 +20,6 @@ from motortally.sources.growth_workbooks import MONTHLY_SHEET, QUARTERLY_SHEET,
 
 SPLIT_BY = ("vehicle_type", "year")
 
-# Well below the format's limit, so that a workbook opens quickly and unpacks in little memory.
-ROWS_PER_WORKBOOK = 100_000
-
 
 def growth_sheets(wide: DataFrame, signed: bool = False) -> dict[str, DataFrame]:
     """Both growth tables of a table with month columns, by the name of their sheet."""

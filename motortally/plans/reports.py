@@ -8,9 +8,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motortally.formats.xlsx import ROWS_PER_WORKBOOK
 from motortally.operators.selections import MONTHLY, match_selections, of_views
 from motortally.plans.dashboard import answer_views
-from motortally.plans.publish import ROWS_PER_WORKBOOK
 from motortally.session import run_together
 from motortally.sinks.editions import Editions
 from motortally.sinks.workbooks import write_workbooks

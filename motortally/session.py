@@ -33,6 +33,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
     # The JVM never compiles a longer method, so a wide stage runs faster operator by operator.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A stream's state has an entry per key of its result, too much for the heap or to save whole.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -97,6 +103,14 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out the rows of a scan with few tasks, before work that costs more than moving them."""
+    if rows.isStreaming:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() >= 2 * cores else rows.repartition(cores)
+
+
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], object]]) -> list:
     """Submit independent steps at once, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:

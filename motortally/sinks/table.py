@@ -137,13 +137,18 @@ class Table:
 
     def _write(self, rows: DataFrame, latest: dict, kept: list[str], notes: dict) -> Table:
         write = self._writes.start()
-        rows.write.parquet(f"{self.path}/{write}", mode="append", partitionBy=self.partition_by)
+        schema = self._store(rows, f"{self.path}/{write}")
         written = self._written(write, self.partition_by)
         self._writes.note_parts(write, written)
-        self._commit(latest["version"] + 1, rows.schema, kept + written, notes)
+        self._commit(latest["version"] + 1, schema, kept + written, notes)
         self._writes.retain([*latest["folders"], *written])
         return self
 
+    def _store(self, rows: DataFrame, folder: str) -> StructType:
+        """Write the Parquet files, and return the schema to read them under."""
+        rows.write.parquet(folder, mode="append", partitionBy=self.partition_by)
+        return rows.schema
+
     def _written(self, write: str, partition_by: list[str]) -> list[str]:
         folders = [write]
         for column in partition_by:

@@ -1,40 +1,50 @@
-"""Workbooks as a Spark sink: Spark renders each row as XML and executors pack the files."""
+"""Writing tables as workbooks, through the format ``xlsx``."""
 
 from __future__ import annotations
 
-import re
-import uuid
-from collections.abc import Iterator, Mapping, Sequence
-from itertools import chain, count, groupby, islice
-from operator import itemgetter
+import json
+from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
-from pyarrow import compute, fs
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, MapType, NumericType
+from pyspark.sql.types import DataType, MapType
 
 from motortally.filesystem import Location
-from motortally.functions.numbers import numeric_column
-from motortally.functions.text import named
-from motortally.sinks.xlsx import (
-    DATE_CELL,
-    EMPTY_CELL,
-    NUMBER_CELL,
-    SPACED_TEXT_CELL,
-    TEXT_CELL,
-    UNSAFE_CHARACTERS,
-    escape_unsafe,
-    pack_workbook,
-    text_row,
+from motortally.formats.cells import FALLBACK_FIELDS, can_be_written
+from motortally.formats.registry import register_formats
+from motortally.formats.xlsx import (
+    DEFAULT_SHEET,
+    ROWS_PER_WORKBOOK,
+    XlsxFormat,
+    check_sheet,
+    current_edition,
+    editions,
 )
-from motortally.sources.xlsx import DAY_ZERO, MAX_ROWS
+from motortally.functions.text import named
+from motortally.session import spread
+from motortally.sources.xlsx import MAX_ROWS
+
+
+def save_workbook_table(
+    rows: DataFrame, folder: str, sheet: str = DEFAULT_SHEET, max_rows: int = ROWS_PER_WORKBOOK
+) -> None:
+    """Make ``rows`` the table that ``read_workbook_table`` finds in ``folder``, all at once.
+
+    Any column names will do, even repeated ones. Numbers, booleans, dates and times get cells of
+    their kind, nulls empty ones, and everything else is text. Each task packs its own rows. A
+    failed write leaves the earlier table as it was.
+    """
+    check_sheet(sheet, max_rows, len(rows.columns))
+    numbered = spread(rows.toDF(*[f"column_{n}" for n in range(len(rows.columns))]))
+    cells = [_writable(F.col(field.name), field.dataType) for field in numbered.schema]
+    _save(numbered.select(cells), folder, "overwrite", rows.columns, sheet=sheet, maxRows=max_rows)
 
-_SHEET_NAME = re.compile(r"[^\\/?*\[\]:]{1,31}")
-_MAX_LABEL_LENGTH = 100
-# The day numbers from 1900-03-01 to 9999-12-31, which all spreadsheets show as the same dates.
-_SHOWN_DAYS = (61, 2_958_465)
+
+def unused_editions(spark: SparkSession, folder: str) -> list[str]:
+    """The replaced and unfinished editions of a saved table, which may go once no job runs."""
+    uri = Location(spark, folder).uri()
+    current = current_edition(uri)
+    return [f"{folder}/{name}" for name in editions(uri) if f"{uri}/{name}" != current]
 
 
 def write_workbooks(
@@ -46,7 +56,7 @@ def write_workbooks(
     null_text: Mapping[str, Column] | None = None,
     cover_note: str | None = None,
 ) -> int:
-    """Write ``rows`` into a new shared ``folder`` and return the number of workbooks.
+    """Write ``rows`` for people to read, into a new shared ``folder``; return the number of files.
 
     A workbook holds at most ``max_rows`` rows of one ``split_by`` group below a header row, sorted
     by their columns from the left. Large groups are spread over several tasks. Nulls are empty
@@ -54,42 +64,37 @@ def write_workbooks(
     sheet of its own. Dates become date cells, or text if no spreadsheet could show them. If
     ``sheet_name`` is a column, it must have one value per group.
 
-    A file gets its name only once it is complete, and a repeated task writes the same names.
+    The files appear only when all tasks have succeeded, and a repeated task adds none.
     """
-    sheet = F.lit(_checked(sheet_name)) if isinstance(sheet_name, str) else sheet_name
-    if not 1 <= max_rows < MAX_ROWS:
-        raise ValueError(f"a sheet holds from 1 to {MAX_ROWS - 1} rows below its header")
+    is_fixed = isinstance(sheet_name, str)
+    check_sheet(sheet_name if is_fixed else DEFAULT_SHEET, max_rows, len(rows.columns))
     target = Location(rows.sparkSession, folder)
     if target.names():
         raise FileExistsError(f"{folder} already holds files")
-    target.make_folder()
-    folder_uri = target.uri()
-    header = text_row(rows.columns)
-    cover = {"About": [text_row([cover_note])]} if cover_note else {}
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, serials = TaskContext.get().partitionId(), count(1)
-        for (group, title), members in groupby(_rendered_rows(batches), key=itemgetter(0)):
-            remaining = map(itemgetter(1), members)
-            for first in remaining:
-                body = chain([header, first], islice(remaining, max_rows - 1))
-                name = f"{_file_label(group)}_{task:05d}-{next(serials):03d}.xlsx"
-                _publish(folder_uri, name, pack_workbook({**cover, _checked(title): body}))
-                yield pa.record_batch({"file_name": [name]})
-
-    cells = [_cell_xml(rows, name, (null_text or {}).get(name)) for name in rows.columns]
-    rendered = _sorted(rows, split_by).select(
+
+    def cell(name: str, kind: DataType) -> Column:
+        value = _writable(named(name), kind)
+        if name not in (null_text or {}):
+            return value
+        return F.struct(*[c.alias(to) for c, to in zip((value, null_text[name]), FALLBACK_FIELDS)])
+
+    placed = _sorted(rows, split_by).select(
         F.to_json(F.struct(*split_by)).alias("group"),
-        sheet.alias("sheet"),
-        F.concat(F.lit("<row>"), *cells, F.lit("</row>")).alias("xml"),
+        (F.lit(sheet_name) if is_fixed else sheet_name).alias("sheet"),
+        *[cell(f.name, f.dataType).alias(f"column_{n}") for n, f in enumerate(rows.schema)],
     )
-    return rendered.mapInArrow(pack, "file_name STRING").count()
+    options = {"grouped": True, "maxRows": max_rows, "coverNote": cover_note or ""}
+    _save(placed, folder, "append", rows.columns, **options)
+    return len(target.names())
 
 
-def _checked(sheet_name: str) -> str:
-    if not _SHEET_NAME.fullmatch(sheet_name):
-        raise ValueError(f"{sheet_name!r} cannot be the name of a sheet")
-    return sheet_name
+def _save(cells: DataFrame, folder: str, mode: str, header: list[str], **options) -> None:
+    path = Location(register_formats(cells.sparkSession), folder).qualified()
+    cells.write.save(path, XlsxFormat.name(), mode, header=json.dumps(header), **options)
+
+
+def _writable(column: Column, kind: DataType) -> Column:
+    return column if can_be_written(kind) else F.make_valid_utf8(column.cast("string"))
 
 
 def _sorted(rows: DataFrame, split_by: Sequence[str]) -> DataFrame:
@@ -97,50 +102,3 @@ def _sorted(rows: DataFrame, split_by: Sequence[str]) -> DataFrame:
     if not split_by:
         return rows.orderBy(*order)
     return rows.hint("rebalance", *split_by).sortWithinPartitions(*split_by, *order)
-
-
-def _cell_xml(rows: DataFrame, name: str, null_text: Column | None) -> Column:
-    if isinstance(rows.schema[name].dataType, NumericType):
-        choices = [_wrapped(numeric_column(rows, name).cast("string"), NUMBER_CELL)]
-    else:
-        choices = [_text_cell(named(name).cast("string"))]
-    if isinstance(rows.schema[name].dataType, DateType):
-        days = F.datediff(named(name), F.lit(DAY_ZERO))
-        choices.insert(0, F.when(days.between(*_SHOWN_DAYS), _wrapped(days, DATE_CELL)))
-    if null_text is not None:
-        choices.append(_text_cell(null_text))
-    return F.coalesce(*choices, F.lit(EMPTY_CELL))
-
-
-def _text_cell(text: Column) -> Column:
-    """The short form of a text cell, unless a reader could lose its padding or take it as empty."""
-    is_plain = (text != "") & (F.btrim(text, F.lit(" \t\n")) == text)
-    for character, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")):
-        text = F.replace(text, F.lit(character), F.lit(entity))
-    return F.when(is_plain, _wrapped(text, TEXT_CELL)).otherwise(_wrapped(text, SPACED_TEXT_CELL))
-
-
-def _wrapped(value: Column, tags: tuple[str, str]) -> Column:
-    return F.concat(F.lit(tags[0]), value, F.lit(tags[1]))
-
-
-def _rendered_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, str]]:
-    for batch in batches:
-        rows = batch["xml"].to_pylist()
-        unusual = compute.match_substring_regex(batch["xml"], f"{UNSAFE_CHARACTERS}|_x")
-        for index in compute.indices_nonzero(unusual).to_pylist():
-            rows[index] = escape_unsafe(rows[index])
-        yield from zip(zip(batch["group"].to_pylist(), batch["sheet"].to_pylist()), rows)
-
-
-def _file_label(group: str) -> str:
-    """The group's words, reduced to what is safe in a file name."""
-    return "_".join(re.findall("[A-Za-z0-9]+", group))[:_MAX_LABEL_LENGTH] or "rows"
-
-
-def _publish(folder_uri: str, name: str, content: bytes) -> None:
-    files, folder = fs.FileSystem.from_uri(folder_uri)
-    draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-    with files.open_output_stream(draft) as stream:
-        stream.write(content)
-    files.move(draft, f"{folder}/{name}")

@@ -11,8 +11,10 @@ from xml.sax.saxutils import escape, quoteattr
 TEXT_CELL = ('<c t="str"><v>', "</v></c>")
 SPACED_TEXT_CELL = ('<c t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>")
 NUMBER_CELL = ("<c><v>", "</v></c>")
-# Style 1 of the style sheet below shows a number of days as a date.
+BOOLEAN_CELL = ('<c t="b"><v>', "</v></c>")
+# Style 1 of the style sheet below shows a number of days as a date, and style 2 a date and time.
 DATE_CELL = ('<c s="1"><v>', "</v></c>")
+TIME_CELL = ('<c s="2" t="d"><v>', "</v></c>")
 EMPTY_CELL = "<c/>"
 
 # Characters that XML forbids or would alter. The format spells them as _xHHHH_.
@@ -32,7 +34,8 @@ _STYLES = (
     '<fills count="1"><fill><patternFill patternType="none"/></fill></fills>'
     '<borders count="1"><border/></borders>'
     '<cellStyleXfs count="1"><xf/></cellStyleXfs>'
-    '<cellXfs count="2"><xf xfId="0"/><xf xfId="0" numFmtId="164" applyNumberFormat="1"/></cellXfs>'
+    '<cellXfs count="3"><xf xfId="0"/><xf xfId="0" numFmtId="164" applyNumberFormat="1"/>'
+    '<xf xfId="0" numFmtId="22" applyNumberFormat="1"/></cellXfs>'
     "</styleSheet>"
 )
 # Wide enough for a date, which a narrower column would show as ########.

@@ -8,7 +8,6 @@ is, and executors fetch the listed files.
 from __future__ import annotations
 
 import posixpath
-import re
 
 import pyarrow as pa
 from pyarrow import fs
@@ -22,16 +21,15 @@ WORKBOOK_SUFFIX = ".xlsx"
 # What one task fetches. A workbook unpacks to some ten times its size, which takes a while.
 BYTES_PER_TASK = 16 << 20
 
-_BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-
 
 def is_input_file(file_path: Column) -> Column:
     """Whether a path below the drop folder names a workbook that lies directly in it."""
     return file_path.endswith(WORKBOOK_SUFFIX) & ~file_path.contains("/")
 
 
-def is_hidden_from_streams(file_path: Column) -> Column:
-    return file_path.rlike("^[._]")
+def is_packed(location: str) -> bool:
+    """Whether the location names a Parquet table of files instead of a real folder."""
+    return location.rstrip("/").endswith(".parquet")
 
 
 def read_drop_folder(spark: SparkSession, location: str, all_files: bool = False) -> DataFrame:
@@ -41,7 +39,7 @@ def read_drop_folder(spark: SparkSession, location: str, all_files: bool = False
     which a folder was packed; millions of small files are far cheaper to scan that way.
     ``all_files`` adds the files that jobs ignore: other extensions, and those in subfolders.
     """
-    if not location.rstrip("/").endswith(".parquet"):
+    if not is_packed(location):
         return with_file_bytes(list_drop_folder(spark, location, all_files), location).drop("size")
     files = spark.read.schema(INPUT_SCHEMAS["workbooks"]).parquet(location)
     return files if all_files else files.where(is_input_file(F.col("file_path")))
@@ -49,7 +47,7 @@ def read_drop_folder(spark: SparkSession, location: str, all_files: bool = False
 
 def list_drop_folder(spark: SparkSession, location: str, all_files: bool = False) -> DataFrame:
     """``file_path``, ``modified_at`` (in UTC) and ``size`` of the files, without opening any."""
-    store, path = fs.FileSystem.from_uri(_existing(spark, location).uri())
+    store, path = fs.FileSystem.from_uri(existing(spark, location).uri())
     entries = [store.get_file_info(path)]
     folder = posixpath.dirname(path) if entries[0].is_file else path
     if not entries[0].is_file:
@@ -83,34 +81,7 @@ def with_file_bytes(listing: DataFrame, location: str) -> DataFrame:
     return listing.repartition(tasks).withColumn("file_bytes", fetch("file_path"))
 
 
-def stream_drop_folder(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The rows of ``read_drop_folder`` as a stream. Files must be moved in whole.
-
-    It leaves out empty files and hidden names; ``start_folder_ingest`` adds those.
-    """
-    prefix = _existing(spark, folder).qualified().rstrip("/") + "/"
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # Recursive lookup also stops Spark from taking a subfolder named "a=b" for a partition.
-    files = reader.load(
-        re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder),
-        format="binaryFile",
-        schema=_BINARY_FILE_SCHEMA,
-        recursiveFileLookup=True,
-        pathGlobFilter=f"*{WORKBOOK_SUFFIX}",
-    )
-    file_path = F.substr("path", F.lit(len(prefix) + 1))
-    return files.where(is_input_file(file_path) & ~is_hidden_from_streams(file_path)).select(
-        file_path.alias("file_path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        F.col("content").alias("file_bytes"),
-    )
-
-
-def _existing(spark: SparkSession, location: str) -> Location:
+def existing(spark: SparkSession, location: str) -> Location:
     root = Location(spark, location)
     if not root.exists():
         raise FileNotFoundError(f"the folder {location} does not exist")

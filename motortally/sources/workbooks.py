@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from motortally.functions.text import is_missing
+from motortally.session import spread
 from motortally.sources.drop_folder import is_input_file
 from motortally.sources.xlsx import Row, UnreadableWorkbook, read_sheets
 
@@ -23,7 +24,7 @@ ROWS_PER_BLOCK = 512
 
 _ROWS_PER_BATCH = 8192
 _TEXTS = pa.list_(pa.string())
-_BLOCK = pa.schema(
+BLOCK = pa.schema(
     {
         "problem": pa.string(),
         "sheet_count": pa.int32(),
@@ -47,11 +48,11 @@ def read_blocks(files: DataFrame, sheet: int | str | None = FIRST_SHEET) -> Data
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _unpack_batch(batch, sheet)
+            yield from unpack_batch(batch, sheet)
 
-    inputs = _spread(files.where(is_input_file(F.col("file_path"))))
+    inputs = spread(files.where(is_input_file(F.col("file_path"))))
     carried = [field for field in files.schema if field.name != "file_bytes"]
-    return inputs.mapInArrow(unpack, StructType([*carried, *from_arrow_schema(_BLOCK)]))
+    return inputs.mapInArrow(unpack, StructType([*carried, *from_arrow_schema(BLOCK)]))
 
 
 def unreadable_files(blocks: DataFrame) -> DataFrame:
@@ -82,15 +83,8 @@ def sheet_cells(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _spread(files: DataFrame) -> DataFrame:
-    """Deal out the files of a scan with few tasks: unpacking costs far more than moving bytes."""
-    if files.isStreaming:
-        return files
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files if files.rdd.getNumPartitions() >= 2 * cores else files.repartition(cores)
-
-
-def _unpack_batch(files: pa.RecordBatch, sheet: int | str | None) -> Iterator[pa.RecordBatch]:
+def unpack_batch(files: pa.RecordBatch, sheet: int | str | None) -> Iterator[pa.RecordBatch]:
+    """Inside a task, the blocks of some files, each with its file's other columns."""
     carried = files.drop_columns("file_bytes")
     owners, blocks, rows_held = [], [], 0
     for owner, content in enumerate(files["file_bytes"]):
@@ -106,13 +100,16 @@ def _unpack_batch(files: pa.RecordBatch, sheet: int | str | None) -> Iterator[pa
 
 
 def _block_batch(carried: pa.RecordBatch, blocks: list[dict]) -> pa.RecordBatch:
-    unpacked = pa.RecordBatch.from_pylist(blocks, _BLOCK)
+    unpacked = pa.RecordBatch.from_pylist(blocks, BLOCK)
     return pa.record_batch(
-        carried.columns + unpacked.columns, names=carried.schema.names + _BLOCK.names
+        carried.columns + unpacked.columns, names=carried.schema.names + BLOCK.names
     )
 
 
-def _file_blocks(content: bytes, wanted: int | str | None) -> Iterator[dict]:
+def _file_blocks(content: bytes | None, wanted: int | str | None) -> Iterator[dict]:
+    if content is None:
+        yield {"problem": "the file was gone before it could be read", "block_no": 0}
+        return
     try:
         sheets = read_sheets(content, wanted)
     except UnreadableWorkbook as problem:

@@ -25,7 +25,14 @@ MAX_COLUMNS = 16_384
 # A sheet with more XML than this is not held in memory: it is checked first, and then streamed.
 MAX_HELD_BYTES = 64 * 2**20
 
+# What a cell is stored as.
+TEXT, NUMBER, DATE, BOOLEAN = "text", "number", "date", "boolean"
+
 _CHUNK_BYTES = 8192
+# The ids of the built-in number formats that show a date.
+_DATE_FORMATS = {"14", "15", "16", "17", "22"}
+# The parts of a format code that are shown as they are, or that name a colour or a locale.
+_FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile("_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 _DAMAGE = (
     zipfile.BadZipFile, zlib.error, ElementTree.ParseError, expat.ExpatError,
@@ -46,31 +53,33 @@ class Sheet(NamedTuple):
     rows: Iterable[Row] | None
 
 
-def read_sheets(content: bytes, wanted: int | str | None) -> list[Sheet]:
+def read_sheets(content: bytes, wanted: int | str | None, with_kinds: bool = False) -> list[Sheet]:
     """All sheets in tab order, with the rows of the wanted position or name (None: of all).
 
     The other sheets are still checked, so a damaged file is refused whichever sheet is read.
+    ``with_kinds`` makes each cell a pair of its text and what it is stored as.
     """
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            return _sheets(archive, wanted)
+            return _sheets(archive, wanted, with_kinds)
     except _DAMAGE as damage:
         raise UnreadableWorkbook(f"{type(damage).__name__}: {damage}") from damage
 
 
-def _sheets(archive: zipfile.ZipFile, wanted: int | str | None) -> list[Sheet]:
+def _sheets(archive: zipfile.ZipFile, wanted: int | str | None, with_kinds: bool) -> list[Sheet]:
     book = dict(_links(archive, "").values())["officeDocument"]
     links = _links(archive, book)
     strings = []
     if strings_part := dict(links.values()).get("sharedStrings"):
         strings = [_string(item) for item in _children(archive.open(strings_part), "{*}sst")]
+    dated = _date_styles(archive, dict(links.values()).get("styles")) if with_kinds else None
     sheets = []
     tabs = ElementTree.fromstring(archive.read(book)).findall("{*}sheets/{*}sheet")
     for position, tab in enumerate(tabs, start=1):
         attributes = {key.rpartition("}")[2]: value for key, value in tab.items()}
         name, part = attributes["name"], links[attributes["id"]][1]
         if wanted in (None, position, name):
-            sheets.append(Sheet(name, _checked_rows(archive, part, strings)))
+            sheets.append(Sheet(name, _checked_rows(archive, part, strings, dated)))
         else:
             expat.ParserCreate().ParseFile(archive.open(part))
             sheets.append(Sheet(name, None))
@@ -106,16 +115,30 @@ def _children(part: IO[bytes], parent_path: str) -> Iterator[ElementTree.Element
     yield from document.findall(f"{parent_path}/*")
 
 
-def _checked_rows(archive: zipfile.ZipFile, part: str, strings: list[str]) -> Iterable[Row]:
-    rows = _rows(archive.open(part), strings)
+def _date_styles(archive: zipfile.ZipFile, part: str | None) -> set[str]:
+    """The numbers of the cell styles that show a number as a date."""
+    if not part:
+        return set()
+    styles, formats = ElementTree.fromstring(archive.read(part)), set(_DATE_FORMATS)
+    for own in styles.findall("{*}numFmts/{*}numFmt"):
+        if re.search("(?i)[dy]", _FORMAT_LITERALS.sub("", own.get("formatCode", ""))):
+            formats.add(own.get("numFmtId"))
+    used = enumerate(styles.findall("{*}cellXfs/{*}xf"))
+    return {str(number) for number, style in used if style.get("numFmtId") in formats}
+
+
+def _checked_rows(
+    archive: zipfile.ZipFile, part: str, strings: list[str], dated: set[str] | None
+) -> Iterable[Row]:
+    rows = _rows(archive.open(part), strings, dated)
     if archive.getinfo(part).file_size <= MAX_HELD_BYTES:
         return list(rows)
     for _ in rows:
         pass
-    return _rows(archive.open(part), strings)
+    return _rows(archive.open(part), strings, dated)
 
 
-def _rows(part: IO[bytes], strings: list[str]) -> Iterator[Row]:
+def _rows(part: IO[bytes], strings: list[str], dated: set[str] | None) -> Iterator[Row]:
     row_no = 0
     for row in _children(part, "*/{*}sheetData"):
         row_before, row_no = row_no, int(row.get("r") or row_no + 1)
@@ -130,9 +153,17 @@ def _rows(part: IO[bytes], strings: list[str]) -> Iterator[Row]:
             kind = cell.get("t")
             value = cell.findtext(value_tag)
             texts.append(_text(cell, kind, value, strings) if kind else value)
+            if dated is not None:
+                texts[-1] = texts[-1], _stored_as(kind, cell.get("s", "0") in dated)
         yield row_no, texts
 
 
+def _stored_as(kind: str | None, has_date_style: bool) -> str:
+    if kind in (None, "n"):
+        return DATE if has_date_style else NUMBER
+    return {"b": BOOLEAN, "d": DATE}.get(kind, TEXT)
+
+
 def _cells_skipped(address: str, cells_before: int) -> int:
     column = 0
     for letter in address.rstrip("0123456789").upper():

@@ -3,14 +3,11 @@ from pathlib import Path
 from xml.etree import ElementTree
 
 import pytest
-from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from motortally.plans.combine import read_sheet_table
 from motortally.plans.publish import growth_sheets, load_published, publish_growth, published_folder
 from motortally.queries import workbooks
 from motortally.queries.workbooks_sql import GROWTH_SHEET_TOTALS
-from motortally.sinks import workbooks as workbook_sink
 from motortally.sinks.workbooks import write_workbooks
 from motortally.sources.drop_folder import read_drop_folder
 from motortally.sources.growth_workbooks import MONTHLY_SHEET, QUARTERLY_SHEET, load_growth_sheet
@@ -72,21 +69,6 @@ def test_a_large_group_takes_several_workbooks(spark, tmp_path):
     assert ids == [str(number) for number in range(25)]
 
 
-def test_a_task_that_is_lost_and_repeated_writes_each_row_once(spark, tmp_path, monkeypatch):
-    publish = workbook_sink._publish
-
-    def lose_first_attempt(folder, name, content):
-        publish(folder, name, content)
-        if name.endswith("-002.xlsx") and TaskContext.get().attemptNumber() == 0:
-            raise ConnectionError("made-up loss of an executor")
-
-    monkeypatch.setattr(workbook_sink, "_publish", lose_first_attempt)
-    rows = spark.range(25).withColumn("group", F.lit("same"))
-    assert write_workbooks(rows, str(tmp_path), "Rows", ["group"], max_rows=10) == 3
-    written = read_sheet_table(read_drop_folder(spark, str(tmp_path)))
-    assert sorted(int(text) for (text,) in rows_of(written, "id")) == list(range(25))
-
-
 @pytest.mark.parametrize(("sheet", "max_rows"), [("a/b", 10), ("x" * 32, 10), ("Rows", MAX_ROWS)])
 def test_what_a_spreadsheet_cannot_hold_is_refused(spark, output, sheet, max_rows):
     with pytest.raises(ValueError, match="sheet"):
