@@ -1,8 +1,8 @@
 """Keeping the combined rows in step with a folder whose files are added, changed and deleted.
 
-One table holds both the rows and a ledger entry per file, in separate partitions, so that a single
-commit changes the two together. A file is fetched only if its size or time differs from the
-ledger's, and unpacked only if its bytes differ too.
+The folder's listing is compared with the ledger of the stored files. Only a file whose size or time
+differs is opened, and only its own rows and ledger entry are written, so a run costs what the
+changes cost. A file that was merely saved again, with the same bytes, keeps its rows.
 """
 
 from __future__ import annotations
@@ -10,102 +10,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motortally.operators.audit import count_data_rows, file_status
-from motortally.operators.joins import join_lookup
-from motortally.operators.stacking import TAGGED_COLUMNS, tagged_rows
 from motortally.session import materialize
-from motortally.sinks.table import BUCKET, Table, bucket_of
+from motortally.sinks.file_rows import FileRows
+from motortally.sinks.revised import RevisedTable
 from motortally.sources.drop_folder import list_drop_folder, with_file_bytes
 from motortally.sources.workbooks import read_blocks
 
-# The default number of buckets of files. A changed file has its bucket rewritten.
-FILE_BUCKETS = 8
+_LISTED = ["file_path", "modified_at", "size"]
+_CONTENT = ["file_path", "digest"]
 
-_ROWS, _LEDGER = 0, 1
-_FINDINGS = ("status", "problem", "stored_rows", "stored_cells")
-_ENTRY = ("file_path", "modified_at", "size", "digest", *_FINDINGS)
 
+def synced_table(spark: SparkSession, output: str) -> FileRows:
+    """The tagged rows of the folder's workbooks and their ledger, as of the last run."""
+    return FileRows(spark, f"{output}/synced")
 
-def synced_table(spark: SparkSession, output: str) -> Table:
-    return Table(spark, f"{output}/synced", "is_ledger", BUCKET)
 
-
-def synced_rows(table: Table) -> DataFrame:
-    """The tagged rows of the folder's workbooks, as of the last run."""
-    return table.read([(_ROWS,)]).select(*TAGGED_COLUMNS)
-
-
-def synced_files(table: Table) -> DataFrame:
-    """Every file of the last run with its ``status``; an unreadable one has a ``problem``."""
-    return table.read([(_LEDGER,)]).select(*_ENTRY)
-
-
-def sync_folder(
-    spark: SparkSession, folder: str, output: str, buckets: int = FILE_BUCKETS
-) -> DataFrame:
+def sync_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Bring ``synced`` up to date, and tell for each file of this run or the last what happened.
 
     ``change_kind`` is added, removed, replaced or unchanged. ``status``, ``stored_rows`` and
-    ``stored_cells`` describe the file now. A table keeps the ``buckets`` it was created with.
+    ``stored_cells`` describe the file now.
     """
-    listing, table = list_drop_folder(spark, folder), synced_table(spark, output)
-    if not table.exists():
-        sample = _with_digest(listing.withColumn("file_bytes", F.lit(b"")))
-        shape = _placed(*_load(sample, read_blocks(sample.select("file_path", "file_bytes"))), 1)
-        table.create_if_absent(shape.schema, buckets=buckets)
-    buckets, before = table.notes()["buckets"], synced_files(table)
-
-    touched = materialize(listing.join(before, ["file_path", "modified_at", "size"], "left_anti"))
-    removed = before.join(listing, "file_path", "left_anti").select("file_path")
-    stale = touched.select("file_path").union(removed)
-    numbers = stale.agg(F.collect_set(bucket_of(["file_path"], buckets))).first()[0]
-    if numbers:
-        fetched = materialize(_with_digest(with_file_bytes(touched, folder)))
-        known = before.select("file_path", "digest", *_FINDINGS)
-        changed = fetched.join(known, ["file_path", "digest"], "left_anti")
-        blocks = materialize(read_blocks(changed.select("file_path", "file_bytes")))
-        rows, entries = _load(changed, blocks)
-        retimed = fetched.join(known, ["file_path", "digest"]).select(*_ENTRY)
-
-        def kept(kind: int, outdated: DataFrame) -> DataFrame:
-            stored = table.read([(kind, number) for number in numbers])
-            return stored.join(outdated, "file_path", "left_anti")
-
-        contents = (
-            _placed(rows, entries.unionByName(retimed), buckets)
-            .unionByName(kept(_ROWS, changed.select("file_path").union(removed)))
-            .unionByName(kept(_LEDGER, stale))
-        )
-        partitions = [(kind, number) for kind in (_ROWS, _LEDGER) for number in numbers]
-        table.replace_partitions(partitions, contents.hint("rebalance", *table.partition_by))
-    return materialize(_changes(before, synced_files(table)))
-
-
-def _with_digest(files: DataFrame) -> DataFrame:
-    return files.withColumn("digest", F.sha2("file_bytes", 256))
-
-
-def _load(files: DataFrame, blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows and the ledger entries of ``files``, from their unpacked ``blocks``."""
-    rows = tagged_rows(blocks)
-    sizes = rows.groupBy("file_path").agg(
-        F.count("*").alias("stored_rows"), F.sum(F.size("cells")).alias("stored_cells")
-    )
-    findings = (
-        blocks.groupBy("file_path", "sheet_count", "problem")
-        .agg(count_data_rows())
-        .withColumn("status", file_status())
-        .join(sizes, "file_path", "left")
-        .fillna(0, ["stored_rows", "stored_cells"])
-    )
-    return rows, join_lookup(files.drop("file_bytes"), findings, "file_path").select(*_ENTRY)
-
-
-def _placed(rows: DataFrame, entries: DataFrame, buckets: int) -> DataFrame:
-    both = rows.withColumn("is_ledger", F.lit(_ROWS)).unionByName(
-        entries.withColumn("is_ledger", F.lit(_LEDGER)), allowMissingColumns=True
-    )
-    return both.select("*", bucket_of(["file_path"], buckets))
+    listing, table = list_drop_folder(spark, folder), synced_table(spark, output).create_if_absent()
+    # The newer times of files that were saved again unchanged, so that they are opened only once.
+    resaved = RevisedTable(spark, f"{output}/resaved_files")
+    before = table.files()
+    resaved.create_if_absent(before.select(*_LISTED, "digest").schema, ["file_path"])
+
+    still_valid = resaved.read().join(before, _CONTENT, "left_semi")
+    known = before.select(_LISTED).union(still_valid.select(_LISTED))
+    touched = materialize(listing.join(known, _LISTED, "left_anti"))
+    removed = before.join(listing, "file_path", "left_anti")
+    if not (touched.isEmpty() and removed.isEmpty()):
+        fetched = with_file_bytes(touched, folder).withColumn("digest", F.sha2("file_bytes", 256))
+        fetched = materialize(fetched)
+        same = fetched.join(before, _CONTENT, "left_semi").select(*_LISTED, "digest")
+        if not same.isEmpty():
+            resaved.revise(same)
+        changed = fetched.join(before, _CONTENT, "left_anti")
+        table.store(materialize(read_blocks(changed)), gone=removed)
+    return materialize(_changes(before, table.files()))
 
 
 def _changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -2,55 +2,26 @@
 
 from __future__ import annotations
 
-from dataclasses import astuple
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from motortally.functions.text import named
 from motortally.operators.cleaning import clean_and_pivot, pivot_key
 from motortally.operators.columns import find_roles
-from motortally.operators.reshape import PIVOT_COLUMNS
-from motortally.session import materialize
-from motortally.sinks.table import Table
-from motortally.streaming.upkeep import (
-    SERIES_BUCKETS,
-    has_batch,
-    revise_series,
-    series_table,
-    start_upkeep,
-    with_bucket,
-)
+from motortally.sinks.revised import RevisedTable
+from motortally.streaming.upkeep import start_revisions
 
 
-def live_cleaned_table(spark: SparkSession, output: str) -> Table:
-    return series_table(spark, f"{output}/live_cleaned")
+def live_cleaned_table(spark: SparkSession, output: str) -> RevisedTable:
+    return RevisedTable(spark, f"{output}/live_cleaned")
 
 
 def start_cleaning(
-    combined: DataFrame,
-    output: str,
-    thousands: str | None = None,
-    interval: str | None = None,
-    buckets: int = SERIES_BUCKETS,
+    combined: DataFrame, output: str, thousands: str | None = None, interval: str | None = None
 ) -> StreamingQuery:
-    """Clean and pivot each batch, and add it to the stored rows of the same makers."""
-    keys, roles = pivot_key(combined), find_roles(combined)
-    needed = combined.select(*map(named, astuple(roles)), *keys[1:], "month")
-    sums = [F.sum(name).alias(name) for name in PIVOT_COLUMNS]
-    table = live_cleaned_table(combined.sparkSession, output)
-    shape = with_bucket(clean_and_pivot(needed, roles), buckets)
-    table.create_if_absent(shape.schema, buckets=buckets)
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        if has_batch(table, batch_id):
-            return
-        added = materialize(clean_and_pivot(batch, roles, thousands))
+    """Run the batch job's own cleaning and pivot as a streaming aggregate.
 
-        def rebuild(stored: DataFrame) -> DataFrame:
-            return stored.unionByName(added).groupBy(*keys).agg(*sums)
-
-        revise_series(table, added, rebuild, batch_id, compares_years=False)
-
-    return start_upkeep(needed, table, apply_batch, interval)
+    A batch stores one row for each maker, year, type and category that it names.
+    """
+    cleaned = clean_and_pivot(combined, find_roles(combined), thousands)
+    table = live_cleaned_table(combined.sparkSession, output)
+    return start_revisions(cleaned, table, pivot_key(combined), interval)

@@ -1,53 +1,78 @@
-"""Keeping the monthly growth table current while counts stream in."""
+"""Keeping the monthly growth table current while counts stream in.
+
+A count changes its own quarter, the next quarter's QoQ and the YoY of the month a year later. It is
+therefore added to three entries of the state store, each of which holds everything that one
+quarter's rows need. Spark sums the counts inside each task first, so a series with a third of all
+rows sends a few entries per task, and hands on only the entries that a batch has touched.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from motortally.operators.growth import monthly_growth
-from motortally.operators.rollups import merge_year_rows, year_rows
-from motortally.schemas import series_key
-from motortally.session import materialize
-from motortally.sinks.table import Table
-from motortally.streaming.upkeep import (
-    SERIES_BUCKETS,
-    has_batch,
-    revise_series,
-    series_table,
-    start_upkeep,
-    with_bucket,
-)
+from motortally.functions.numbers import growth_pct
+from motortally.operators.reshape import with_calendar_columns
+from motortally.operators.rollups import complete_facts
+from motortally.schemas import MONTHLY_COLUMNS, finest_first, series_key
+from motortally.sinks.revised import RevisedTable
+from motortally.streaming.upkeep import start_revisions
+
+# How many quarters after a count's own the entries lie that depend on it.
+_OWN, _NEXT_QUARTER, _NEXT_YEAR = _REACH = 0, 1, 4
 
 
-def live_growth_table(spark: SparkSession, output: str) -> Table:
-    return series_table(spark, f"{output}/live_monthly_growth")
+def live_growth_table(spark: SparkSession, output: str) -> RevisedTable:
+    return RevisedTable(spark, f"{output}/live_monthly_growth")
 
 
 def start_monthly_growth(
-    counts: DataFrame, output: str, interval: str | None = None, buckets: int = SERIES_BUCKETS
+    counts: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Add each batch to the stored totals and revise every figure that compares with them.
-
-    A late count changes its own month, its quarter, the next quarter and the month a year later,
-    so it rewrites its series' bucket in its own year and the next.
-    """
-    keys = series_key(counts)
-    needed = counts.select(*keys, "month_start", "registrations")
+    """Revise every figure that depends on a batch: at most nine rows per series and month in it."""
     table = live_growth_table(counts.sparkSession, output)
-    shape = with_bucket(monthly_growth(year_rows(counts)), buckets)
-    table.create_if_absent(shape.schema, buckets=buckets)
+    keys = [*finest_first(series_key(counts)), "month_start"]
+    return start_revisions(_growth_rows(_quarter_entries(counts)), table, keys, interval)
+
+
+def _quarter_entries(counts: DataFrame) -> DataFrame:
+    """Per series and quarter: its three totals, those a year before, and the previous quarter's."""
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        if has_batch(table, batch_id):
-            return
-        added = materialize(year_rows(batch))
+    def months(reach: int) -> Column:
+        sums = (f"sum(if(reach = {reach} AND place = {place}, amount, NULL))" for place in range(3))
+        return F.expr(f"array({', '.join(sums)})")
 
-        def rebuild(stored: DataFrame) -> DataFrame:
-            # A series has at most two rows per year here, and one shuffle serves sum and window.
-            parts = year_rows(stored).unionByName(added).repartition(*keys)
-            return monthly_growth(merge_year_rows(parts, keys))
+    quarter = F.year("month_start") * 4 + F.quarter("month_start") - 1
+    earlier = F.sum(F.when(F.col("reach") == _NEXT_QUARTER, F.col("amount")))
+    parts = complete_facts(counts).select(
+        *series_key(counts),
+        quarter.alias("own_quarter"),
+        ((F.month("month_start") - 1) % 3).alias("place"),
+        F.zeroifnull("registrations").alias("amount"),
+        F.explode(F.lit(list(_REACH))).alias("reach"),
+    )
+    return parts.groupBy(*series_key(counts), F.expr("own_quarter + reach AS quarter_index")).agg(
+        months(_OWN).alias("totals"),
+        months(_NEXT_YEAR).alias("totals_last_year"),
+        earlier.alias("registrations_last_quarter"),
+    )
 
-        revise_series(table, added, rebuild, batch_id)
 
-    return start_upkeep(needed, table, apply_batch, interval)
+def _growth_rows(entries: DataFrame) -> DataFrame:
+    """One row per month present. An entry that only later quarters will need gives none yet."""
+    months = entries.select("*", F.posexplode("totals").alias("place", "registrations"))
+    months = months.where("registrations IS NOT NULL").withColumns(
+        {
+            "year": F.shiftright("quarter_index", 2),
+            "month": F.expr("pmod(quarter_index, 4) * 3 + place + 1"),
+            "registrations_last_year": F.expr("totals_last_year[place]"),
+        }
+    )
+    whole_quarter = F.expr(" + ".join(f"zeroifnull(totals[{place}])" for place in range(3)))
+    growth = {
+        "yoy_growth_pct": growth_pct(F.col("registrations"), F.col("registrations_last_year")),
+        "qoq_growth_pct": growth_pct(whole_quarter, F.col("registrations_last_quarter")),
+    }
+    rows = with_calendar_columns(months).withColumns(growth)
+    return rows.select(*series_key(entries), *MONTHLY_COLUMNS)

@@ -9,78 +9,57 @@ from pyspark.sql.streaming import StreamingQuery
 from motortally.functions.numbers import growth_pct
 from motortally.functions.periods import quarter_label
 from motortally.operators.growth import previous_period
-from motortally.operators.rollups import SOURCE_ROWS, require_values
+from motortally.operators.rollups import SOURCE_ROWS, require_values, years_in
 from motortally.operators.versions import latest_versions, version_changes
 from motortally.plans.late_files import file_buckets
 from motortally.schemas import series_key
 from motortally.session import materialize
+from motortally.sinks.revised import REMOVED, RevisedTable
 from motortally.sinks.table import BUCKET, Table, bucket_of
-from motortally.streaming.upkeep import (
-    SERIES_BUCKETS,
-    has_batch,
-    revise_series,
-    series_table,
-    start_upkeep,
-    with_bucket,
-)
+from motortally.streaming.upkeep import has_batch, start_upkeep
 
 _MEASURES = ("registrations", SOURCE_ROWS)
 
 
-def live_quarterly_table(spark: SparkSession, output: str) -> Table:
-    return series_table(spark, f"{output}/live_quarterly_growth")
+def live_quarterly_table(spark: SparkSession, output: str) -> RevisedTable:
+    return RevisedTable(spark, f"{output}/live_quarterly_growth", "year")
 
 
 def start_resent_files(
-    loaded: DataFrame,
-    resent: DataFrame,
-    output: str,
-    interval: str | None = None,
-    buckets: int = SERIES_BUCKETS,
+    loaded: DataFrame, resent: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Store the quarterly table of ``loaded``, then let each re-sent file replace what it follows.
 
-    What each file adds to its quarters is kept in buckets of files: ``loaded_files`` is written
-    once, and ``resent_files`` has only the re-sent versions that still stand. A batch reads the
-    buckets of its own files, subtracts what it retracts and adds what it brings. ``loaded`` is read
-    only at the first start.
+    A file can be too long for one entry of a state store, so what each file adds to its quarters is
+    kept in tables, by buckets of files: ``loaded_files`` is written once, and ``resent_files`` has
+    the re-sent versions that still stand. A batch reads the buckets of its own files, subtracts
+    what it retracts and adds what it brings. It stores only its own files' rows, the quarters whose
+    totals have changed, and the quarters after those. ``loaded`` is read only at the first start.
     """
     spark = loaded.sparkSession
     quarters = live_quarterly_table(spark, output)
     originals = Table(spark, f"{output}/loaded_files", BUCKET)
-    standing = Table(spark, f"{output}/resent_files", BUCKET)
-    if not quarters.exists():
+    standing = RevisedTable(spark, f"{output}/resent_files", BUCKET)
+    if not quarters.notes().get("is_loaded"):
         count = file_buckets(loaded)
         originals.replace(_by_file(_contributions(latest_versions(loaded), count)), buckets=count)
-        first = with_bucket(_with_growth(_summed(originals.read())), buckets)
-        quarters.replace(first, buckets=buckets)
+        first = _revised_rows(_summed(originals.read().withColumn("changed", F.lit(True))))
+        quarters.create_if_absent(first.drop(REMOVED).schema, _quarter_key(first))
+        quarters.revise(first, is_loaded=True)
     arriving = _contributions(resent, originals.notes()["buckets"])
-    standing.create_if_absent(arriving.schema)
-
-    def revise_quarters(moved: DataFrame, batch_id: int) -> None:
-        signed = moved.withColumns({name: F.col("sign") * F.col(name) for name in _MEASURES})
-        # Most lines of a re-sent file repeat the version that it replaces, and cancel out here.
-        changes = materialize(_summed(signed).where("registrations != 0 OR source_rows != 0"))
-
-        def rebuild(stored: DataFrame) -> DataFrame:
-            parts = stored.select(changes.columns).unionByName(changes)
-            totals = _summed(parts.repartition(*series_key(parts)))
-            return _with_growth(totals.where("source_rows > 0"))
-
-        revise_series(quarters, changes, rebuild, batch_id)
+    standing.create_if_absent(arriving.schema, [BUCKET, "file_id"])
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         if has_batch(standing, batch_id):
             return
-        touched = standing.partitions_of(batch)
-        earlier = standing.read(touched)
+        touched = originals.partitions_of(batch)
+        earlier = standing.read().where(F.col(BUCKET).isin([bucket for (bucket,) in touched]))
         moved = version_changes(originals.read(touched), earlier, batch)
         # The quarters go first: they are worked out from the versions that stood before this batch.
         if not has_batch(quarters, batch_id):
-            revise_quarters(moved, batch_id)
-        others = earlier.join(batch.select("file_id").distinct(), "file_id", "left_anti")
-        rows = moved.where("resent AND stands").select(batch.columns).unionByName(others)
-        standing.replace_partitions(touched, _by_file(rows), batch_id=batch_id)
+            quarters.revise(_revised_quarters(quarters.read(), moved), batch_id=batch_id)
+        versions = moved.where("resent AND stands").select(batch.columns)
+        standing.revise(_by_file(versions), batch_id=batch_id)
 
     return start_upkeep(arriving, quarters, apply_batch, interval)
 
@@ -103,24 +82,45 @@ def _by_file(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, "file_id")
 
 
+def _quarter_key(rows: DataFrame) -> list[str]:
+    return [*series_key(rows), "year", "quarter"]
+
+
 def _summed(rows: DataFrame) -> DataFrame:
     """Sums per series and quarter. ``source_rows`` tells an emptied quarter from a zero."""
-    keys = [*series_key(rows), "year", "quarter"]
-    sums = [F.sum(name).alias(name) for name in _MEASURES]
-    return require_values(rows, keys).groupBy(keys).agg(*sums)
+    sums = [*[F.sum(name).alias(name) for name in _MEASURES], F.max("changed").alias("changed")]
+    return require_values(rows, _quarter_key(rows)).groupBy(_quarter_key(rows)).agg(*sums)
+
+
+def _revised_quarters(stored: DataFrame, moved: DataFrame) -> DataFrame:
+    """Apply the rows that start or stop counting to their quarters and the neighbours of those."""
+    signed = {name: F.col("sign") * F.col(name) for name in _MEASURES}
+    changes = _summed(moved.withColumns({**signed, "changed": F.lit(True)}))
+    # Most lines of a re-sent file repeat the version that it replaces, and cancel out here.
+    changes = materialize(changes.where("registrations != 0 OR source_rows != 0"))
+    around = changes.withColumn("near", F.expr("explode(sequence(quarter - 2, quarter))"))
+    around = around.selectExpr(
+        *series_key(changes), "year + shiftright(near, 2) AS year", "pmod(near, 4) + 1 AS quarter"
+    )
+    stored = stored.where(F.col("year").isin(years_in(around)))
+    stored = stored.join(around, _quarter_key(around), "left_semi")
+    parts = stored.withColumn("changed", F.lit(False)).select(changes.columns).union(changes)
+    return _revised_rows(_summed(parts.repartition(*series_key(parts))))
 
 
-def _with_growth(quarters: DataFrame) -> DataFrame:
+def _revised_rows(quarters: DataFrame) -> DataFrame:
+    """The ``changed`` quarters and those that follow one, with growth. Emptied ones are removed."""
     year, quarter, total = F.col("year"), F.col("quarter"), F.col("registrations")
-    earlier = previous_period("registrations", series_key(quarters), F.col("quarter_index"))
-    return (
-        quarters.withColumn("quarter_index", year * 4 + quarter)
-        .withColumn("registrations_last_quarter", earlier)
-        .withColumns(
-            {
-                "year_quarter": quarter_label(year, quarter),
-                "qoq_growth_pct": growth_pct(total, F.col("registrations_last_quarter")),
-            }
-        )
-        .drop("quarter_index")
-    )
+    is_emptied, keys, index = F.col(SOURCE_ROWS) == 0, series_key(quarters), F.col("quarter_index")
+    before = {
+        "registrations_last_quarter": previous_period("registrations", keys, index),
+        "follows_change": previous_period("changed", keys, index),
+    }
+    figures = {
+        "year_quarter": quarter_label(year, quarter),
+        "qoq_growth_pct": growth_pct(total, F.col("registrations_last_quarter")),
+        REMOVED: is_emptied,
+    }
+    present = {"quarter_index": year * 4 + quarter, "registrations": F.when(~is_emptied, total)}
+    rows = quarters.withColumns(present).withColumns(before).where("changed OR follows_change")
+    return rows.withColumns(figures).drop("quarter_index", "changed", "follows_change")

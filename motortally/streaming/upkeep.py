@@ -1,72 +1,60 @@
 """Exactly-once upkeep of a stored table from a stream.
 
-No return is ever too late, so a watermark could never release a state store. The stored table is
-the only state instead. Each batch commits its rows together with its batch id, so a batch that
-is replayed after a stop is recognised and skipped.
+Each batch commits its rows together with its batch id, so a batch that is replayed after a stop is
+recognised and skipped. Offsets and state are kept inside the table, since batch ids mean nothing
+without them.
+
+No return is ever too late, so there is no watermark, and the state store keeps one entry per key
+of the result. ``build_session`` puts it into RocksDB, off the heap, and checkpoints only changes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from motortally.schemas import series_key
 from motortally.session import scratch_scope
-from motortally.sinks.table import BUCKET, Table, bucket_of
-
-# The default number of buckets that a year's series are spread over. A table keeps the number it
-# was created with; choose it so that one year of a bucket is quick to rewrite.
-SERIES_BUCKETS = 4
+from motortally.sinks.revised import RevisedTable
+from motortally.sinks.table import Table
 
 
-def series_table(spark: SparkSession, path: str) -> Table:
-    """A table for ``revise_series``, partitioned by a ``bucket`` of series and by year."""
-    return Table(spark, path, BUCKET, "year")
+def has_batch(table: Table | RevisedTable, batch_id: int) -> bool:
+    """Whether the table already holds the effect of this batch."""
+    return table.notes().get("batch_id", -1) >= batch_id
 
 
-def with_bucket(rows: DataFrame, buckets: int) -> DataFrame:
-    return rows.select("*", bucket_of(series_key(rows), buckets))
+def stream_folder(table: Table | RevisedTable) -> str:
+    return f"{table.path}/_stream"
 
 
-def has_batch(table: Table, batch_id: int) -> bool:
-    """Whether the table already holds the effect of this batch."""
-    return table.notes().get("batch_id", -1) >= batch_id
+def start_revisions(
+    revised: DataFrame, table: RevisedTable, keys: Sequence[str], interval: str | None
+) -> StreamingQuery:
+    """Keep ``table`` equal to a streaming aggregate, storing only the rows that a batch revises.
 
+    The sums live in Spark's keyed state store, so a batch never reads the table.
+    """
+    table.create_if_absent(revised.schema, keys)
 
-def revise_series(
-    table: Table,
-    changes: DataFrame,
-    rebuild: Callable[[DataFrame], DataFrame],
-    batch_id: int,
-    compares_years: bool = True,
-) -> None:
-    """Rebuild the partitions of a ``series_table`` that depend on the series and years changed.
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        if has_batch(table, batch_id):
+            # The rows are stored, but the state store only advances if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            table.revise(batch, batch_id=batch_id)
 
-    ``changes`` should be materialized. ``rebuild`` gets those partitions' rows, with the year
-    before if the table ``compares_years``, and returns them with the changes applied.
-    """
-    buckets, reach = table.notes()["buckets"], (0, 1) if compares_years else (0,)
-    touched = table.partitions_of(with_bucket(changes, buckets))
-    revised = {(bucket, year + later) for bucket, year in touched for later in reach}
-    needed = {(bucket, year - earlier) for bucket, year in revised for earlier in reach}
-    rows = with_bucket(rebuild(table.read(needed).drop(BUCKET)), buckets)
-    is_revised = F.concat_ws("/", BUCKET, "year").isin([f"{b}/{year}" for b, year in revised])
-    table.replace_partitions(revised, rows.where(is_revised), batch_id=batch_id)
+    return start_upkeep(revised, table, apply_batch, interval)
 
 
 def start_upkeep(
     rows: DataFrame,
-    table: Table,
+    table: Table | RevisedTable,
     apply_batch: Callable[[DataFrame, int], None],
     interval: str | None,
 ) -> StreamingQuery:
-    """Call ``apply_batch`` every ``interval``; without one, work through what is there and stop.
-
-    The stream's offsets are kept inside the table, since batch ids mean nothing without them.
-    """
+    """Call ``apply_batch`` every ``interval``; without one, work through what is there and stop."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = rows.writeStream.foreachBatch(scratch_scope()(apply_batch)).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{table.path}/_stream").start()
+    writer = rows.writeStream.outputMode("update").foreachBatch(scratch_scope()(apply_batch))
+    return writer.trigger(**trigger).option("checkpointLocation", stream_folder(table)).start()

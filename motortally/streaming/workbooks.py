@@ -1,4 +1,9 @@
-"""Ingesting workbooks as they land in the drop folder."""
+"""Ingesting workbooks as they land in the drop folder.
+
+A batch appends its own files' rows and reads nothing that is stored. If a file arrives again, as
+one does that was first seen empty or half copied, its new rows take the place of the old. So every
+file counts once, in its latest version, and stays even if it is later moved out of the folder.
+"""
 
 from __future__ import annotations
 
@@ -8,45 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from motortally.operators.stacking import tagged_rows
-from motortally.session import materialize, scratch_scope
-from motortally.sinks.table import Table
-from motortally.sources.drop_folder import (
-    is_hidden_from_streams,
-    list_drop_folder,
-    stream_drop_folder,
-    with_file_bytes,
-)
-from motortally.sources.workbooks import read_blocks, unreadable_files
-from motortally.streaming.upkeep import has_batch, start_upkeep
-
-
-def ingested_table(spark: SparkSession, output: str) -> Table:
-    """The tagged rows. Cells stay in arrays beside their names, so a new layout needs no change."""
-    return Table(spark, f"{output}/ingested_rows")
+from motortally.session import materialize
+from motortally.sinks.file_rows import FileRows
+from motortally.sources.returns import stream_returns
+from motortally.sources.workbooks import read_blocks
+from motortally.streaming.upkeep import has_batch, start_upkeep, stream_folder
 
 
-def unreadable_table(spark: SparkSession, output: str) -> Table:
-    return Table(spark, f"{output}/unreadable_arrivals")
-
-
-def start_workbook_ingest(
-    files: DataFrame,
-    output: str,
-    interval: str | None = None,
-    after_batch: Callable[[], None] = lambda: None,
-) -> StreamingQuery:
-    """Append each arriving file's tagged rows once, and list the files that cannot be read."""
-    targets = _targets(files, output)
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        unpacked = materialize(read_blocks(batch.select("file_path", "file_bytes")))
-        for table, rows_of in targets.items():
-            if not has_batch(table, batch_id):
-                table.append(rows_of(unpacked), batch_id=batch_id)
-        after_batch()
-
-    return start_upkeep(files, ingested_table(files.sparkSession, output), apply_batch, interval)
+def ingested_table(spark: SparkSession, output: str) -> FileRows:
+    """The tagged rows, the ledger of files, and the list of those that cannot be read."""
+    return FileRows(spark, f"{output}/ingested_rows")
 
 
 def start_folder_ingest(
@@ -56,38 +32,39 @@ def start_folder_ingest(
     interval: str | None = None,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Ingest a real folder, including the files that Spark's file source passes over.
+    """Look at a real folder every ``interval``.
 
-    Those are looked for at the start and after every batch, and skipped once a table names them.
+    Without one, the call works through all that is there and returns the finished query.
     """
-    files = stream_drop_folder(spark, folder, files_per_batch)
-    targets = _targets(files, output)
+    table = ingested_table(spark, output)
+    arrivals = f"{stream_folder(table.table)}/arrivals"
+    blocks = stream_returns(spark, folder, arrivals, files_per_batch)
+    query = _start(blocks, lambda batch: batch, table, interval or "100 milliseconds")
+    if not interval:
+        # For a Python source, Spark's own trigger for this would stop after a single batch.
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    return query
+
 
-    @scratch_scope()
-    def sweep() -> None:
-        passed_over = is_hidden_from_streams(F.col("file_path")) | (F.col("size") == 0)
-        waiting = list_drop_folder(spark, folder).where(passed_over)
-        for table in targets:
-            waiting = waiting.join(table.read().select("file_path").distinct(), "file_path", "anti")
-        if waiting.isEmpty():
-            return
-        content = with_file_bytes(materialize(waiting), folder).select("file_path", "file_bytes")
-        unpacked = materialize(read_blocks(content))
-        for table, rows_of in targets.items():
-            table.append(rows_of(unpacked))
+def start_workbook_ingest(
+    files: DataFrame, output: str, interval: str | None = None
+) -> StreamingQuery:
+    """Ingest a stream of packed files, in which no batch has the same ``file_path`` twice."""
+    sized = files.withColumn("size", F.length("file_bytes").cast("long"))
+    return _start(sized, read_blocks, ingested_table(files.sparkSession, output), interval)
 
-    sweep()
-    return start_workbook_ingest(files, output, interval, sweep)
 
+def _start(
+    arriving: DataFrame,
+    unpack: Callable[[DataFrame], DataFrame],
+    rows: FileRows,
+    interval: str | None,
+) -> StreamingQuery:
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        if not has_batch(rows.table, batch_id):
+            rows.store(materialize(unpack(batch)), batch_id=batch_id)
 
-def _targets(files: DataFrame, output: str) -> dict[Table, Callable[[DataFrame], DataFrame]]:
-    """Both tables, created if need be, and how each one's rows come from unpacked blocks."""
-    spark = files.sparkSession
-    blocks = read_blocks(files.select("file_path", "file_bytes"))
-    targets = {
-        ingested_table(spark, output): tagged_rows,
-        unreadable_table(spark, output): unreadable_files,
-    }
-    for table, rows_of in targets.items():
-        table.create_if_absent(rows_of(blocks).schema)
-    return targets
+    return start_upkeep(arriving, rows.create_if_absent().table, apply_batch, interval)

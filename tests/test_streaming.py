@@ -14,7 +14,7 @@ from motortally.operators.selections import MONTHLY, QUARTERLY
 from motortally.operators.stacking import tagged_rows
 from motortally.operators.versions import settle_versions
 from motortally.plans.dashboard import view_growth
-from motortally.sources.drop_folder import read_drop_folder
+from motortally.sinks.table import Table
 from motortally.sources.inputs import read_input, stream_input
 from motortally.sources.workbooks import read_blocks
 from motortally.streaming import resends
@@ -22,16 +22,11 @@ from motortally.streaming.cleaning import live_cleaned_table, start_cleaning
 from motortally.streaming.growth import live_growth_table, start_monthly_growth
 from motortally.streaming.resends import live_quarterly_table, start_resent_files
 from motortally.streaming.shares import live_share_table, start_market_share
-from motortally.streaming.workbooks import (
-    ingested_table,
-    start_folder_ingest,
-    start_workbook_ingest,
-    unreadable_table,
-)
-from tests.books import workbook
+from motortally.streaming.workbooks import ingested_table, start_workbook_ingest
 from tests.compare import assert_same_rows, rows_of
 from tests.odd_tables import count_row, day, frame, moment, odd_tables, write_rows
 from tests.stops import stop_after_commit, stop_before_commit
+from tests.writes import rows_written
 
 
 @pytest.fixture
@@ -97,37 +92,49 @@ def test_resent_files(spark, odd_dir, output, check_stream, configure):
 def test_workbook_ingest(spark, output, check_stream):
     table = ingested_table(spark, output)
     check_stream("workbooks", start_workbook_ingest, table, lambda f: tagged_rows(read_blocks(f)))
-    unreadable = [path for (path,) in rows_of(unreadable_table(spark, output).read(), "file_path")]
+    unreadable = [path for (path,) in rows_of(table.unreadable(), "file_path")]
     assert unreadable == ["bad tab.xlsx", "cut off.xlsx", "nothing.xlsx", "page.xlsx"]
 
 
-def test_workbooks_landing_in_a_real_folder(spark, tmp_path, output):
-    landing = tmp_path / "returns [2023]"
-    landing.mkdir()
-    (landing / "empty.xlsx").touch()
-    first = ["2W 2023 Jan.xlsx", "3W+EV 100% [2022].xlsx", "_2W_2023_Feb.xlsx"]
-    for names in (first, ["4W_2024.xlsx", "a.csv"], [".4W_2022.xlsx"]):
-        for name in names:
-            (landing / name).write_bytes(workbook({"Data": [["Maker"], [name]]}))
-        start_folder_ingest(spark, str(landing), output, files_per_batch=1).awaitTermination()
-    table = ingested_table(spark, output)
-    expected = rows_of(tagged_rows(read_blocks(read_drop_folder(spark, str(landing)))))
-    assert (rows_of(table.read()), len(expected), table.notes()) == (expected, 5, {"batch_id": 3})
-    assert rows_of(unreadable_table(spark, output).read(), "file_path") == [("empty.xlsx",)]
+def five_years(makers):
+    """Five years of monthly returns that each name all of the makers."""
+    months = [day(year, month) for year in range(2019, 2024) for month in range(1, 13)]
+    return [
+        count_row(month, 10 + (n + maker) % 7, f"M{maker}", n)
+        for n, month in enumerate(months)
+        for maker in range(makers)
+    ]
 
 
-def test_a_late_count_rewrites_only_its_bucket_of_its_year_and_the_next(spark, landing, output):
+def test_a_late_return_writes_only_the_rows_that_depend_on_it(spark, landing, output):
     stream = stream_input(spark, str(landing), "monthly_counts")
-    deliveries = [("ABCDEFGH", range(2019, 2024)), ("", []), ("A", [2020])]
-    for part, (makers, years) in enumerate(deliveries):
-        rows = [count_row(day(year, 6), 10, maker) for year in years for maker in makers]
-        write_rows(landing / f"{part}.parquet", "monthly_counts", rows)
-        start_monthly_growth(stream, output).awaitTermination()
     table = live_growth_table(spark, output)
-    growth = dict(rows_of(table.read().where("manufacturer = 'A'"), "year", "yoy_growth_pct"))
-    assert growth == {2019: None, 2020: 100.0, 2021: 50.0, 2022: 0.0, 2023: 0.0}
-    assert [folder[-4:] for folder in table.unused_folders()] == ["2020", "2021"]
-    assert len(table.folders()) > 10 and table.read().count() == 40
+    write_rows(landing / "0.parquet", "monthly_counts", five_years(300))
+    start_monthly_growth(stream, output).awaitTermination()
+    late = [count_row(day(2020, 6), 10, f"M{maker}") for maker in range(0, 300, 10)]
+    write_rows(landing / "1.parquet", "monthly_counts", late)
+    with rows_written(output) as written, mock.patch.object(Table, "read") as read:
+        start_monthly_growth(stream, output).awaitTermination()
+    assert (written(), read.call_count) == (30 * 9, 0)
+    expected = view_growth(spark.read.parquet(str(landing)), MONTHLY)
+    assert rows_of(table.read()) == rows_of(expected) and expected.count() == 18_000
+
+
+def test_a_resent_return_writes_only_its_rows_and_the_quarters_that_change(spark, landing, output):
+    stream = stream_input(spark, str(landing), "resent_counts")
+    omitted_later = count_row(day(2020, 6), 1, "GONE", 17)
+    loaded = frame(spark, "monthly_counts", [*five_years(100), omitted_later])
+    start_resent_files(loaded, stream, output).awaitTermination()
+    again = [(*row[:-1], moment(2025)) for row in five_years(100) if row[0] == 17]
+    again[:5] = [(*row[:-2], 99, row[-1]) for row in again[:5]]
+    write_rows(landing / "0.parquet", "resent_counts", again)
+    with rows_written(output) as written:
+        start_resent_files(loaded, stream, output).awaitTermination()
+    assert written() == 100 + 5 * 2 + 1
+    merged = settle_versions(loaded, spark.read.parquet(str(landing))).merged
+    expected = view_growth(merged, QUARTERLY)
+    stored = live_quarterly_table(spark, output).read()
+    assert rows_of(stored, *expected.columns) == rows_of(expected)
 
 
 def test_a_batch_reads_neither_the_facts_nor_the_history_of_deliveries(spark, landing, output):
