@@ -1,16 +1,19 @@
 """The figures behind the dashboard's tiles and charts, for any number of selections at once.
 
-Panels start from *matched* rows: growth rows with the ``selection_id`` they belong to.
+Tiles, rankings and shares all come from ``maker_tallies``, and the trend from the growth rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motortally.functions.numbers import count_text, percent_text
+from motortally.functions.periods import month_label
 from motortally.operators.market import with_share
 from motortally.operators.numbering import first_rows_per_group
+from motortally.operators.running import running_tallies, tallies_of_selections
+from motortally.operators.selections import MONTHLY, match_selections
 from motortally.operators.tallies import (
     mean_growth,
     merged_tallies,
@@ -22,9 +25,10 @@ from motortally.operators.tallies import (
 RANKING_SIZE = 15
 
 
-def maker_tallies(matched: DataFrame) -> DataFrame:
-    """Volume and growth tallies per selection and manufacturer."""
-    return tally(matched, "selection_id", "manufacturer")
+def maker_tallies(growth: DataFrame, selections: DataFrame) -> DataFrame:
+    """Volume and growth tallies per selection and manufacturer, from running tallies."""
+    parts = tallies_of_selections(running_tallies(growth), selections)
+    return parts.groupBy("selection_id", "manufacturer").agg(*merged_tallies(parts))
 
 
 def kpis(tallies: DataFrame, selections: DataFrame) -> DataFrame:
@@ -32,27 +36,44 @@ def kpis(tallies: DataFrame, selections: DataFrame) -> DataFrame:
 
     ``tallies`` are per selection or finer. A selection without any has total 0 and null means.
     """
-    metrics = metrics_of(tallies)
     padded = tallies.unionByName(selections.select("selection_id"), allowMissingColumns=True)
+    merged = padded.groupBy("selection_id").agg(*merged_tallies(tallies))
+    return merged.select("selection_id", *kpi_columns(metrics_of(tallies)))
+
+
+def kpi_columns(metrics: list[str]) -> list[Column]:
+    """The tiles of one merged tally."""
     total = F.coalesce("registrations", F.lit(0))
-    return (
-        padded.groupBy("selection_id")
-        .agg(*merged_tallies(tallies))
-        .select(
-            "selection_id",
-            total.alias("total_registrations"),
-            *[mean_growth(name).alias(f"{name}_mean") for name in metrics],
-            count_text(total).alias("total_text"),
-            *[percent_text(rounded_mean_growth(name)).alias(f"{name}_text") for name in metrics],
-        )
-    )
+    return [
+        total.alias("total_registrations"),
+        *[mean_growth(name).alias(f"{name}_mean") for name in metrics],
+        count_text(total).alias("total_text"),
+        *[percent_text(rounded_mean_growth(name)).alias(f"{name}_text") for name in metrics],
+    ]
 
 
-def trend(matched: DataFrame, period: str) -> DataFrame:
-    """One point per selection, vehicle type and ``period``, summed over manufacturers."""
-    return matched.groupBy("selection_id", "vehicle_type", period).agg(
-        F.sum("registrations").alias("registrations")
-    )
+def trend_axis(view: str) -> tuple[str, Column]:
+    """A view's period column, and the label of a point, such as ``2W 2023-01``."""
+    period, label = "year_quarter", F.col("year_quarter")
+    if view == MONTHLY:
+        period, label = "month_start", month_label(F.col("month_start"))
+    return period, F.concat_ws(" ", "vehicle_type", label)
+
+
+def trend(growth: DataFrame, selections: DataFrame, period: str) -> DataFrame:
+    """One point per selection, vehicle type and ``period``, summed over manufacturers.
+
+    Selections of all manufacturers share the totals of the whole market, so a row is repeated only
+    for the selections that name its manufacturer.
+    """
+    total = F.sum("registrations").alias("registrations")
+    market = growth.groupBy("vehicle_type", "year", period).agg(total)
+    # Any name will do for selections that take all, and this one spreads the join's keys.
+    market = market.withColumn("manufacturer", F.col(period).cast("string"))
+    takes_all = F.col("manufacturers").isNull()
+    named = match_selections(growth.select(market.columns), selections.where(~takes_all))
+    matched = named.union(match_selections(market, selections.where(takes_all)))
+    return matched.groupBy("selection_id", "vehicle_type", period).agg(total)
 
 
 def ranking(makers: DataFrame, metric: str, count: int = RANKING_SIZE) -> DataFrame:

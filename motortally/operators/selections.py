@@ -7,18 +7,27 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from motortally.functions.periods import month_index
 from motortally.operators.joins import join_lookup
 from motortally.operators.numbering import number_rows
-from motortally.schemas import series_key
+from motortally.schemas import INPUT_SCHEMAS, series_key
 
 MONTHLY = "Monthly"
 QUARTERLY = "Quarterly"
 VIEWS = (MONTHLY, QUARTERLY)
+# The columns of a selections table: an id, and then the fields of ``Selection`` in their order.
+SELECTION_COLUMNS = (
+    "selection_id", "view_type", "vehicle_types", "manufacturers",
+    "start_date", "end_date", "start_year", "end_year",
+)
 
 # A selection of all manufacturers is entered under this many join keys, which share out the rows.
 _ALL_MAKERS_SLOTS = 1024
@@ -46,6 +55,32 @@ class Selection:
         if self.view not in VIEWS:
             raise ValueError(f"view must be one of {VIEWS}, not {self.view!r}")
 
+    @property
+    def months(self) -> tuple[int | None, int | None]:
+        """The first and last ``month_index`` in the range of either view; None where it is open."""
+        if self.view == QUARTERLY:
+            years = (self.start_year, 0), (self.end_year, 11)
+            return tuple(None if year is None else year * 12 + month for year, month in years)
+        start, end = self.start_date, self.end_date or self.start_date
+        first = start and start.year * 12 + start.month - (start.day == 1)
+        return first, end and end.year * 12 + end.month - 1
+
+
+def selection_table(spark: SparkSession, selection: Selection) -> DataFrame:
+    """A selections table with this one row, whose id is 0."""
+    schema = to_arrow_schema(StructType.fromDDL(INPUT_SCHEMAS["view_selections"]))
+    row = dict(zip(SELECTION_COLUMNS, (0, *astuple(selection))))
+    return spark.createDataFrame(pa.Table.from_pylist([row], schema))
+
+
+def month_range() -> tuple[Column, Column]:
+    """``Selection.months`` for the rows of a selections table."""
+    is_monthly, last_day = F.col("view_type") == MONTHLY, F.coalesce("end_date", "start_date")
+    first = F.when(is_monthly, month_index(F.date_sub("start_date", 1)) + 1)
+    last = F.when(is_monthly, month_index(last_day))
+    january, december = F.expr("start_year * 12L"), F.expr("end_year * 12L + 11")
+    return first.otherwise(january), last.otherwise(december)
+
 
 def view_order(rows: DataFrame, view: str) -> list[str]:
     """The sort columns of a view's table: monthly rows go by date, quarterly rows by series."""
@@ -64,11 +99,16 @@ def apply_selection(growth: DataFrame, selection: Selection) -> DataFrame:
             growth = growth.where(F.col(name) >= low)
         if high is not None:
             growth = growth.where(F.col(name) <= high)
+    return apply_lists(growth, selection)
+
+
+def apply_lists(rows: DataFrame, selection: Selection) -> DataFrame:
+    """The rows of one selection's types and manufacturers, at any time."""
     lists = {"vehicle_type": selection.vehicle_types, "manufacturer": selection.manufacturers}
     for name, chosen in lists.items():
         if chosen is not None:
-            growth = growth.where(F.col(name).isin(list(chosen)))
-    return growth
+            rows = rows.where(_is_listed(name, chosen))
+    return rows
 
 
 def of_views(selections: DataFrame, *views: str) -> DataFrame:
@@ -81,27 +121,30 @@ def match_selections(rows: DataFrame, selections: DataFrame) -> DataFrame:
 
     ``selections`` is a table of filter settings with the meaning of ``Selection``. Rows with a
     ``month_start`` can serve both views; quarterly rows serve only their own.
-
-    This is an equi-join. A row looks up its manufacturer, for selections that list names, and
-    its manufacturer's hash slot, for selections that take all. No key is hot, so the join holds
-    up even if the selections outgrow a broadcast.
     """
     has_months = "month_start" in rows.columns
-    entries = _entries(of_views(selections, *(VIEWS if has_months else [QUARTERLY])))
-    maker = F.col("manufacturer")
-    keys = F.array(_named_key(maker), _slot_key(F.pmod(F.hash(maker), F.lit(_ALL_MAKERS_SLOTS))))
-
     in_range = _within(F.col("year"), F.col("start_year"), F.col("end_year"))
     if has_months:
         last_day = F.coalesce("end_date", "start_date")
         in_dates = _within(F.col("month_start"), F.col("start_date"), last_day)
         in_range = F.when(F.col("view_type") == MONTHLY, in_dates).otherwise(in_range)
-    types = F.col("vehicle_types")
+    matched = match_lists(rows, of_views(selections, *(VIEWS if has_months else [QUARTERLY])))
+    return matched.where(in_range).select("selection_id", *rows.columns)
+
+
+def match_lists(rows: DataFrame, selections: DataFrame) -> DataFrame:
+    """Each row beside the columns of each selection whose two lists admit it.
+
+    This is an equi-join. A row looks up its manufacturer, for selections that list names, and
+    its manufacturer's hash slot, for selections that take all. No key is hot, so the join holds
+    up even if the selections outgrow a broadcast.
+    """
+    maker, types = F.col("manufacturer"), F.col("vehicle_types")
+    keys = F.array(_named_key(maker), _slot_key(F.pmod(F.hash(maker), F.lit(_ALL_MAKERS_SLOTS))))
     return (
         rows.select("*", F.inline(keys))
-        .join(entries, ["slot", "listed_maker"])
-        .where(in_range & (types.isNull() | F.array_contains(types, F.col("vehicle_type"))))
-        .select("selection_id", *rows.columns)
+        .join(_entries(selections), ["slot", "listed_maker"])
+        .where(types.isNull() | F.array_contains(types, F.col("vehicle_type")))
     )
 
 
@@ -131,6 +174,12 @@ def period_bounds(rows: DataFrame) -> DataFrame:
     )
 
 
+def _is_listed(name: str, chosen: Sequence[str | None]) -> str:
+    """One SQL text, since ``isin`` calls the JVM for every name. Hex digits need no escaping."""
+    values = [f"string(X'{value.encode().hex()}')" for value in set(chosen) if value is not None]
+    return f"{name} IN ({', '.join(sorted(values))})" if values else "false"
+
+
 def _entries(selections: DataFrame) -> DataFrame:
     """One row per selection and join key under which rows can find it."""
     listed = F.transform(F.array_distinct("manufacturers"), _named_key)

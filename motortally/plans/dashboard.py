@@ -8,7 +8,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motortally.functions.periods import month_label
 from motortally.operators import panels
 from motortally.operators.growth import monthly_growth, quarterly_growth
 from motortally.operators.rollups import year_rows
@@ -17,27 +16,34 @@ from motortally.operators.selections import (
     QUARTERLY,
     Selection,
     apply_selection,
-    match_selections,
     of_views,
+    selection_table,
     view_order,
 )
-from motortally.operators.tallies import metrics_of, tally
+from motortally.operators.tallies import metrics_of
 from motortally.session import materialize
+from motortally.sinks.clustered import MakerTable, clustered_by_maker
 from motortally.sinks.table import Table
 
 
 def view_growth(facts: DataFrame, view: str) -> DataFrame:
-    """The growth table behind a view, from long counts."""
-    return {MONTHLY: monthly_growth, QUARTERLY: quarterly_growth}[view](year_rows(facts))
+    """The growth table behind a view, from long counts.
+
+    The yearly sums are brought together by manufacturer. That one shuffle serves the comparison of
+    years, the running tallies and the clustering of the stored table.
+    """
+    years = year_rows(facts).repartition("manufacturer")
+    return {MONTHLY: monthly_growth, QUARTERLY: quarterly_growth}[view](years)
 
 
 def view_table(spark: SparkSession, output: str, view: str) -> Table:
-    """``monthly_view`` or ``quarterly_view``, partitioned by year."""
-    return Table(spark, f"{output}/{view.lower()}_view", "year")
+    """``monthly_view`` or ``quarterly_view``, partitioned by year and clustered by manufacturer."""
+    return MakerTable(spark, f"{output}/{view.lower()}_view", "year")
 
 
 def store_view(facts: DataFrame, output: str, view: str) -> Table:
-    return view_table(facts.sparkSession, output, view).replace(view_growth(facts, view))
+    rows = clustered_by_maker(view_growth(facts, view))
+    return view_table(facts.sparkSession, output, view).replace(rows)
 
 
 def store_kpi_cube(facts: DataFrame, output: str) -> Table:
@@ -51,10 +57,21 @@ def answer_selections(growth: DataFrame, selections: DataFrame, view: str) -> Da
 
     The panels are ``total``, ``avg_yoy``, ``avg_qoq``, ``trend``, ``top_yoy``, ``top_qoq`` and
     ``share``; the quarterly view has no YoY. However many selections there are, the growth table
-    is read twice: once by manufacturer and once by period.
+    is summed once by manufacturer and once by period, and the selections meet those sums.
     """
-    selections = of_views(selections, view)
-    return _all_panels(match_selections(growth, selections), selections, view)
+    selections, (period, point) = of_views(selections, view), panels.trend_axis(view)
+    maker, whole = F.col("manufacturer"), F.lit("all")
+    makers = materialize(panels.maker_tallies(growth.repartition("manufacturer"), selections))
+    metrics = metrics_of(makers)
+    tiles = {"total": "total_registrations", **{f"avg_{name}": f"{name}_mean" for name in metrics}}
+    parts = [
+        _figures(panels.kpis(makers, selections), whole, tiles),
+        _figures(panels.trend(growth, selections, period), point, {"trend": "registrations"}),
+        _figures(panels.market_share(makers), maker, {"share": "share_pct"}),
+    ]
+    for name in metrics:
+        parts.append(_figures(panels.ranking(makers, name), maker, {f"top_{name}": f"{name}_mean"}))
+    return reduce(lambda left, right: left.union(right), parts)
 
 
 def answer_views(growth: Mapping[str, DataFrame], selections: DataFrame) -> DataFrame:
@@ -65,13 +82,13 @@ def answer_views(growth: Mapping[str, DataFrame], selections: DataFrame) -> Data
 
 def answer_selection(growth: DataFrame, selection: Selection) -> DataFrame:
     """The same panels for one interactive selection, reading only the years that it covers."""
-    return _all_panels(*_alone(growth, selection), selection.view).drop("selection_id")
+    return answer_selections(*_alone(growth, selection), selection.view).drop("selection_id")
 
 
 def selection_tiles(growth: DataFrame, selection: Selection) -> DataFrame:
     """One row: the total and mean growth of one selection, as numbers and as display text."""
-    matched, only = _alone(growth, selection)
-    return panels.kpis(tally(matched, "selection_id"), only).drop("selection_id")
+    rows, only = _alone(growth, selection)
+    return panels.kpis(panels.maker_tallies(rows, only), only).drop("selection_id")
 
 
 def selection_details(growth: DataFrame, selection: Selection) -> DataFrame:
@@ -80,29 +97,9 @@ def selection_details(growth: DataFrame, selection: Selection) -> DataFrame:
 
 
 def _alone(growth: DataFrame, selection: Selection) -> tuple[DataFrame, DataFrame]:
-    """The matched rows and the selections table for a single selection."""
-    matched = apply_selection(growth, selection).withColumn("selection_id", F.lit(0).cast("bigint"))
-    return matched, growth.sparkSession.range(1).toDF("selection_id")
-
-
-def _all_panels(matched: DataFrame, selections: DataFrame, view: str) -> DataFrame:
-    period, period_label = "year_quarter", F.col("year_quarter")
-    if view == MONTHLY:
-        period, period_label = "month_start", month_label(F.col("month_start"))
-    point = F.concat_ws(" ", "vehicle_type", period_label)
-    maker, whole = F.col("manufacturer"), F.lit("all")
-
-    makers = materialize(panels.maker_tallies(matched))
-    metrics = metrics_of(makers)
-    tiles = {"total": "total_registrations", **{f"avg_{name}": f"{name}_mean" for name in metrics}}
-    parts = [
-        _figures(panels.kpis(makers, selections), whole, tiles),
-        _figures(panels.trend(matched, period), point, {"trend": "registrations"}),
-        _figures(panels.market_share(makers), maker, {"share": "share_pct"}),
-    ]
-    for name in metrics:
-        parts.append(_figures(panels.ranking(makers, name), maker, {f"top_{name}": f"{name}_mean"}))
-    return reduce(lambda left, right: left.union(right), parts)
+    """A single selection's rows, and a selections table that takes them all."""
+    everything = selection_table(growth.sparkSession, Selection(selection.view))
+    return apply_selection(growth, selection), everything
 
 
 def _figures(rows: DataFrame, label: Column, columns_by_panel: dict[str, str]) -> DataFrame:

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from motortally.operators import panels, selections
 from motortally.operators.market import MAKER_IN_MARKET
-from motortally.operators.rollups import complete_facts, monthly_rollup
+from motortally.operators.rollups import complete_facts, month_rows, year_rows
+from motortally.operators.running import running_tallies, tallies_of_selections
 from motortally.operators.selections import MONTHLY, QUARTERLY, VIEWS, match_selections, of_views
-from motortally.operators.tallies import tally
 from motortally.plans.dashboard import answer_selections, store_kpi_cube, store_view, view_growth
+from motortally.plans.live_dashboard import LiveDashboard
 from motortally.plans.reports import publish_reports
-from motortally.session import new_folder
+from motortally.session import new_folder, run_together
 from motortally.sources.inputs import read_input
 
 
@@ -25,6 +28,14 @@ def dashboard_quarterly_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return _whole_view(spark, data_dir, QUARTERLY)
 
 
+def dashboard_session(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load both growth tables once, answer one selection after another, and log each answer."""
+    store = partial(store_view, _counts(spark, data_dir), new_folder(spark, "session"))
+    tables = run_together(spark, [partial(store, view) for view in VIEWS])
+    with LiveDashboard({view: table.read() for view, table in zip(VIEWS, tables)}) as session:
+        return session.replay(_selections(spark, data_dir, *VIEWS))
+
+
 def export_dashboard_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every selection's panels and detail rows as workbooks, and count them back."""
     output = new_folder(spark, "reports")
@@ -64,29 +75,30 @@ def kpis_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registrations per month and vehicle type, for each monthly selection."""
-    return panels.trend(_matched_totals(spark, data_dir, MONTHLY), "month_start")
+    chosen = _selections(spark, data_dir, MONTHLY)
+    return panels.trend(_maker_totals(spark, data_dir), chosen, "month_start")
 
 
 def trend_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registrations per quarter and vehicle type, for each quarterly selection."""
-    return panels.trend(_matched(spark, data_dir, QUARTERLY), "year_quarter")
+    return panels.trend(*_view(spark, data_dir, QUARTERLY), "year_quarter")
 
 
 def top_makers_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top 15 manufacturers by mean YoY growth, for each monthly selection."""
-    return panels.ranking(panels.maker_tallies(_matched(spark, data_dir, MONTHLY)), "yoy")
+    return panels.ranking(panels.maker_tallies(*_view(spark, data_dir, MONTHLY)), "yoy")
 
 
 def top_makers_qoq(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top 15 manufacturers by mean QoQ growth, for each selection in its own view."""
-    monthly, quarterly = (_matched(spark, data_dir, view) for view in VIEWS)
-    matched = monthly.select(quarterly.columns).unionByName(quarterly)
-    return panels.ranking(panels.maker_tallies(matched), "qoq")
+    monthly, quarterly = (panels.maker_tallies(*_view(spark, data_dir, view)) for view in VIEWS)
+    return panels.ranking(monthly.select(quarterly.columns).union(quarterly), "qoq")
 
 
 def market_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each manufacturer's share of the filtered registrations, for each selection."""
-    return panels.market_share(panels.maker_tallies(_matched_totals(spark, data_dir, *VIEWS)))
+    chosen = _selections(spark, data_dir, *VIEWS)
+    return panels.market_share(panels.maker_tallies(_maker_totals(spark, data_dir), chosen))
 
 
 def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,20 +114,24 @@ def _selections(spark: SparkSession, data_dir: str, *views: str) -> DataFrame:
     return of_views(read_input(spark, data_dir, "view_selections"), *views)
 
 
+def _view(spark: SparkSession, data_dir: str, view: str) -> tuple[DataFrame, DataFrame]:
+    """A view's growth table and its selections."""
+    return view_growth(_counts(spark, data_dir), view), _selections(spark, data_dir, view)
+
+
 def _matched(spark: SparkSession, data_dir: str, view: str) -> DataFrame:
-    growth = view_growth(_counts(spark, data_dir), view)
-    return match_selections(growth, _selections(spark, data_dir, view))
+    return match_selections(*_view(spark, data_dir, view))
 
 
-def _matched_totals(spark: SparkSession, data_dir: str, *views: str) -> DataFrame:
-    """Matched rows for panels without growth, where categories can be added up beforehand."""
-    totals = monthly_rollup(complete_facts(_counts(spark, data_dir)), MAKER_IN_MARKET)
-    return match_selections(totals, _selections(spark, data_dir, *views))
+def _maker_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly rows for panels without growth, where categories can be added up beforehand."""
+    years = year_rows(complete_facts(_counts(spark, data_dir)), MAKER_IN_MARKET)
+    return month_rows(years.repartition("manufacturer")).drop("totals")
 
 
 def _kpis(spark: SparkSession, data_dir: str, view: str) -> DataFrame:
-    tallies = tally(_matched(spark, data_dir, view), "selection_id")
-    return panels.kpis(tallies, _selections(spark, data_dir, view))
+    growth, chosen = _view(spark, data_dir, view)
+    return panels.kpis(tallies_of_selections(running_tallies(growth), chosen), chosen)
 
 
 def _whole_view(spark: SparkSession, data_dir: str, view: str) -> DataFrame:

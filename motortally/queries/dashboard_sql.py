@@ -50,6 +50,12 @@ def _ranking(matched: str, metric: str) -> str:
         GROUP BY selection_id, manufacturer QUALIFY place <= 15"""
 
 
+def _leaders(metric: str) -> str:
+    return f"""
+        SELECT selection_id, list(manufacturer ORDER BY place) AS makers
+        FROM ({_ranking("in_either", metric)}) GROUP BY ALL"""
+
+
 def _shares(matched: str) -> str:
     return f"""
         SELECT *, 100 * registrations
@@ -135,6 +141,36 @@ TOP_MAKERS_QOQ = f"WITH {_MATCHED} {_ranking('in_either', 'qoq')}"
 
 MARKET_SHARE = f"WITH {_MATCHED} {_shares('in_either')}"
 
+# The log of a session, other than the measured times.
+SESSION_ANSWERS = f"""
+    WITH {_MATCHED},
+    tiles AS (
+        SELECT selection_id, count(registrations) AS detail_rows,
+            coalesce(sum(registrations), 0)::BIGINT AS total_registrations,
+            {mean("yoy_growth_pct")} AS yoy_mean, {mean("qoq_growth_pct")} AS qoq_mean
+        FROM view_selections LEFT JOIN in_either USING (selection_id)
+        WHERE view_type IN ('Monthly', 'Quarterly') GROUP BY selection_id
+    ),
+    points AS (
+        SELECT selection_id, sum(registrations)::BIGINT AS total,
+            vehicle_type || ' ' || coalesce(strftime(month_start, '%Y-%m'), year_quarter) AS label
+        FROM in_either GROUP BY ALL
+    ),
+    trends AS (SELECT selection_id, list(total ORDER BY label) AS totals FROM points GROUP BY ALL),
+    by_yoy AS ({_leaders("yoy")}),
+    by_qoq AS ({_leaders("qoq")}),
+    largest AS (
+        SELECT * FROM ({_shares("in_either")}) QUALIFY 1 = row_number() OVER (
+            PARTITION BY selection_id ORDER BY registrations DESC, manufacturer)
+    )
+    SELECT selection_id, (row_number() OVER (ORDER BY selection_id))::INT AS request_no,
+        tiles.* EXCLUDE (selection_id), coalesce(totals, []) AS trend_totals,
+        coalesce(by_yoy.makers, []) AS top_yoy, coalesce(by_qoq.makers, []) AS top_qoq,
+        manufacturer AS leader, share_pct AS leader_share_pct
+    FROM tiles LEFT JOIN trends USING (selection_id) LEFT JOIN by_yoy USING (selection_id)
+        LEFT JOIN by_qoq USING (selection_id) LEFT JOIN largest USING (selection_id)
+"""
+
 KPI_CUBE = f"""
     WITH {COUNT_GROWTH}
     SELECT vehicle_type, manufacturer, year, count(*) AS monthly_rows,

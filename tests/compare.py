@@ -42,6 +42,13 @@ def plan_of(frame: DataFrame, mode: str = "formatted") -> str:
     return printed.getvalue()
 
 
+def rows_scanned(frame: DataFrame) -> int:
+    """Run a plan without a shuffle, and tell how many rows its scan could not skip."""
+    frame.collect()
+    scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def sql_rows(data_dir: str, sql: str) -> list[tuple]:
     with _connect(data_dir) as connection:
         return connection.sql(sql).fetchall()

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from motortally.operators import panels
+from motortally.operators.running import running_tallies, tallies_of_selections
 from motortally.operators.selections import (
     MONTHLY,
     QUARTERLY,
@@ -10,11 +11,13 @@ from motortally.operators.selections import (
     apply_selection,
     match_selections,
     of_views,
+    selection_table,
 )
+from motortally.operators.tallies import tally
 from motortally.plans.dashboard import answer_selection, store_view
 from motortally.plans.growth import run_growth
 from motortally.sources.inputs import read_input
-from tests.compare import plan_of, rows_of
+from tests.compare import plan_of, rows_of, rows_scanned
 from tests.odd_tables import day, frame
 from tests.worked_example import worked_example
 
@@ -87,10 +90,40 @@ def test_one_selection_and_many_selections_agree(spark, odd_dir, output, view):
 def test_text_in_a_growth_column_counts_as_undefined(spark):
     rows = [("A", 1, text) for text in ("10", "N/A", None, "20", "inf")] + [("B", 1, "N/A")]
     matched = frame(spark, "manufacturer STRING, registrations INT, yoy_growth_pct STRING", rows)
-    tallies = panels.maker_tallies(matched.withColumn("selection_id", F.lit(7)))
-    assert rows_of(panels.ranking(tallies, "yoy")) == [(7, "A", 1, 15.0)]
+    growth = matched.withColumns({"vehicle_type": F.lit("2W"), "year": F.lit(2023)})
+    tallies = panels.maker_tallies(growth, selection_table(spark, Selection(QUARTERLY)))
+    assert rows_of(panels.ranking(tallies, "yoy")) == [(0, "A", 1, 15.0)]
 
 
 def test_an_unknown_view_is_refused():
     with pytest.raises(ValueError, match="view must be"):
         Selection("Weekly")
+
+
+def test_a_range_takes_one_row_per_maker_and_is_not_disturbed_by_what_lies_outside(spark):
+    schema = "manufacturer STRING, month_start DATE, registrations DOUBLE, yoy_growth_pct DOUBLE"
+    rows = [("A", day(2015 + n // 5, 1 + n % 5 * 2), float(n), n % 3 or None) for n in range(40)]
+    rows += [("B", day(2020, 1), 0.1, 1e30), ("B", day(2020, 2), 7.0, 0.01)]
+    rows += [("B", day(2020, 3), 1e17, None), ("B", day(2021, 9), -7.0, 0.02)]
+    growth = frame(spark, schema, rows)
+    growth = growth.withColumns({"vehicle_type": F.lit("2W"), "year": F.year("month_start")})
+    days = [None, day(1, 1), day(2020, 1, 2), day(2020, 2), day(2020, 4), day(9999, 12, 31)]
+    ranges = [(MONTHLY, None, None, start, end, None, None) for start in days for end in days]
+    years = [None, -(2**31), 2020, 2021, 2**31 - 1]
+    ranges += [(QUARTERLY, *[None] * 4, start, end) for start in years for end in years]
+    selections = frame(spark, "view_selections", [(n, *row) for n, row in enumerate(ranges)])
+
+    running = running_tallies(growth)
+    assert rows_of(running.groupBy("manufacturer").count()) == [("A", 1), ("B", 3)]
+    of_a = tallies_of_selections(running, selections).where("manufacturer = 'A'")
+    assert set(rows_of(of_a.groupBy("selection_id").count(), "count")) == {(1,)}
+    row_by_row = tally(match_selections(growth, selections), "selection_id", "manufacturer")
+    assert rows_of(panels.maker_tallies(growth, selections)) == rows_of(row_by_row.fillna(0))
+
+
+def test_a_slice_of_one_maker_skips_most_row_groups(spark, sample_dir, output, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    growth = store_view(read_input(spark, sample_dir, "monthly_counts"), output, MONTHLY).read()
+    makers = rows_of(growth.select("manufacturer").distinct())
+    one_maker = apply_selection(growth, Selection(manufacturers=makers[len(makers) // 2]))
+    assert 0 < rows_scanned(one_maker) < growth.count() / 5
