@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import argparse
 import datetime
+import json
 import logging
+import shlex
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +32,9 @@ from motortally.plans.dashboard import (
     view_table,
 )
 from motortally.plans.growth import growth_reports, growth_table, run_growth
+from motortally.plans.guards import RefusedRun
 from motortally.plans.late_files import apply_late_files, history_table, load_counts, store_history
+from motortally.plans.live_dashboard import LiveDashboard
 from motortally.plans.project import run_project
 from motortally.plans.publish import publish_growth, published_folder
 from motortally.plans.reporting import log
@@ -37,13 +42,16 @@ from motortally.plans.reports import publish_reports, report_editions
 from motortally.plans.resumable import run_stages
 from motortally.plans.returns import Rules, run_monthly_returns, run_yearly_returns
 from motortally.plans.sync import sync_folder
+from motortally.plans.trace import trace_selection
 from motortally.queries.catalog import all_queries
 from motortally.session import build_session, materialize
+from motortally.sinks.revised import RevisedTable
 from motortally.sinks.table import Table
-from motortally.sinks.workbooks import write_workbooks
+from motortally.sinks.workbooks import save_workbook_table, write_workbooks
 from motortally.sources.drop_folder import WORKBOOK_SUFFIX, read_drop_folder
 from motortally.sources.growth_workbooks import MONTHLY_SHEET, QUARTERLY_SHEET, load_growth_sheet
 from motortally.sources.inputs import stream_input
+from motortally.sources.workbook_tables import read_workbook_table
 from motortally.streaming.cleaning import start_cleaning
 from motortally.streaming.growth import start_monthly_growth
 from motortally.streaming.shares import start_market_share
@@ -80,9 +88,9 @@ def audit(spark: SparkSession, drop_folder: str, output: str) -> None:
     findings.groupBy("status", findings.copy_of.isNotNull().alias("is_copy")).count().show()
 
 
-def combine(spark: SparkSession, drop_folder: str, output: str) -> None:
+def combine(spark: SparkSession, drop_folder: str, output: str, strict: bool) -> None:
     """Stack the workbooks of a folder into one table."""
-    run_combine(read_drop_folder(spark, drop_folder), output)
+    run_combine(read_drop_folder(spark, drop_folder), output, strict)
 
 
 def clean(
@@ -119,6 +127,16 @@ def export(spark: SparkSession, table: str, folder: str, sheet: str, split_by: l
     log.info("workbooks written to %s: %d", folder, written)
 
 
+def to_xlsx(spark: SparkSession, table: str, workbooks: str, sheet: str) -> None:
+    """Save a table as workbooks, replacing the table that the folder held."""
+    save_workbook_table(_read_table(spark, table), workbooks, sheet)
+
+
+def from_xlsx(spark: SparkSession, workbooks: str, output: str, sheet: str) -> None:
+    """Store a table that is kept as workbooks, with the column types that its cells have."""
+    Table(spark, output).replace(read_workbook_table(spark, workbooks, sheet)).read().printSchema()
+
+
 def reports(spark: SparkSession, results: str, selections: str, output: str) -> None:
     """Write every selection's panels and detail rows as workbooks."""
     stored = {view: _read_growth(spark, results, view) for view in VIEWS}
@@ -155,6 +173,33 @@ def dashboard(spark: SparkSession, results: str, rows: int, save: str | None, **
         Table(spark, f"{save}/details").replace(details)
 
 
+def explore(spark: SparkSession, results: str, rows: int) -> None:
+    """Load the growth tables once, and answer each input line of filters with a line of JSON."""
+    parser = argparse.ArgumentParser(prog="request", add_help=False)
+    for argument in _FILTERS.split():
+        parser.add_argument(argument, **_ARGUMENTS[argument])
+    with LiveDashboard({view: _read_growth(spark, results, view) for view in VIEWS}) as session:
+        for line in sys.stdin:
+            try:
+                selection = Selection(**vars(parser.parse_args(shlex.split(line))))
+            except (SystemExit, ValueError):
+                print(json.dumps({"not_understood": line.strip()}), flush=True)
+                continue
+            answer = session.answer(selection)
+            page = {**answer.tiles.asDict(), "trend": answer.trend, "rankings": answer.rankings}
+            for name, table in (("shares", answer.shares), ("details", answer.details)):
+                page[name] = [row.asDict() for row in table.take(rows)]
+            print(json.dumps(page, default=str), flush=True)
+
+
+def trace(spark: SparkSession, drop_folder: str, output: str, rows: int, **choices) -> None:
+    """Store and print the workbook cells behind one selection's total."""
+    found = trace_selection(spark, Selection(**choices), drop_folder)
+    Table(spark, f"{output}/trace_unreadable").replace(found.unreadable)
+    cells = Table(spark, f"{output}/traced_cells").replace(found.cells).read()
+    cells.orderBy(cells.registrations.desc()).show(rows, truncate=60)
+
+
 def load(spark: SparkSession, table: str, output: str) -> None:
     """Store long counts and their monthly growth, ready for late and re-sent returns."""
     load_counts(_read_table(spark, table), output)
@@ -211,6 +256,7 @@ _ARGUMENTS = {
     "resent": {"help": "a table of late and re-sent counts"},
     "moment": {"type": datetime.datetime.fromisoformat, "help": "such as 2024-03-01T09:00"},
     "folder": {"help": "a new folder for the workbooks"},
+    "workbooks": {"help": "a folder that holds one table as workbooks"},
     "landing": {"help": "the folder in which Parquet files arrive"},
     "stream": {"choices": list(_STREAMS)},
     "name": {"choices": list(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
@@ -219,6 +265,7 @@ _ARGUMENTS = {
     "--sheet": {"default": "Sheet1", "help": "the name of the sheet"},
     "--split-by": {"nargs": "*", "default": [], "help": "columns whose values get own workbooks"},
     "--signed": {"action": "store_true", "help": "keep the sign of growth"},
+    "--strict": {"action": "store_true", "help": "refuse the run if any file is unreadable"},
     "--no-category": {
         "action": "store_false",
         "dest": "by_category",
@@ -239,20 +286,25 @@ _ARGUMENTS = {
     "--rows": {"type": int, "default": 50, "help": "lines to print per table"},
 }
 _FILTERS = "--view --vehicle-types --manufacturers --start-date --end-date --start-year --end-year"
+_RULES = "--signed --no-category --thousands --strict"
 _JOBS = {
-    "monthly": (monthly, "drop_folder output --signed --no-category --thousands"),
-    "yearly": (yearly, "drop_folder output --signed --no-category --thousands"),
-    "project": (project, "drop_folder selections output --signed --no-category --thousands"),
+    "monthly": (monthly, f"drop_folder output {_RULES}"),
+    "yearly": (yearly, f"drop_folder output {_RULES}"),
+    "project": (project, f"drop_folder selections output {_RULES}"),
     "audit": (audit, "drop_folder output"),
-    "combine": (combine, "drop_folder output"),
+    "combine": (combine, "drop_folder output --strict"),
     "clean": (clean, "table output --count-column --thousands"),
     "growth": (growth, "table output --signed --thousands"),
     "resume": (resume, "table output run_id"),
     "publish": (publish, "output"),
     "export": (export, "table folder --sheet --split-by"),
+    "to-xlsx": (to_xlsx, "table workbooks --sheet"),
+    "from-xlsx": (from_xlsx, "workbooks output --sheet"),
     "reports": (reports, "results selections output"),
     "options": (options, "results --rows"),
     "dashboard": (dashboard, f"results {_FILTERS} --rows --save"),
+    "explore": (explore, "results --rows"),
+    "trace": (trace, f"drop_folder output {_FILTERS} --rows"),
     "load": (load, "table output"),
     "resend": (resend, "table output"),
     "history": (history, "table resent output"),
@@ -276,13 +328,18 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(message)s")
     log.setLevel(logging.INFO)
-    given.pop("job")(SparkSession.getActiveSession() or build_session(), **given)
+    try:
+        given.pop("job")(SparkSession.getActiveSession() or build_session(), **given)
+    except RefusedRun as refusal:
+        raise SystemExit(str(refusal)) from refusal
 
 
 def _read_table(spark: SparkSession, location: str) -> DataFrame:
     if location.endswith(WORKBOOK_SUFFIX):
         return read_sheet_table(read_drop_folder(spark, location))
-    stored = Table(spark, location)
+    stored = RevisedTable(spark, location)
+    if not stored.exists():
+        stored = Table(spark, location)
     return stored.read() if stored.exists() else spark.read.parquet(location)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from motortally.operators.cleaning import (
     can_pivot,
@@ -17,7 +18,7 @@ from motortally.operators.cleaning import (
 from motortally.operators.columns import find_roles, trim_headers
 from motortally.operators.numbering import number_rows
 from motortally.operators.reshape import without_empty_months
-from motortally.plans.reporting import report
+from motortally.plans.reporting import observed, report
 from motortally.sinks.table import Table
 
 CLEANED = "cleaned"
@@ -54,8 +55,9 @@ def run_cleaning(
         cleaned = without_empty_months(number_rows(pivoted, pivot_key(combined)))
     else:
         cleaned = clean_rows(combined, roles, thousands)
+    cleaned, written = observed(cleaned, cleaned_rows=F.count("*"))
     table = Table(combined.sparkSession, f"{output}/{CLEANED}").replace(cleaned, run_id=run_id)
-    size = {"cleaned_rows": table.read().count(), "cleaned_columns": len(cleaned.columns)}
+    size = {**written(), "cleaned_columns": len(cleaned.columns)}
     return CleaningRun(table, report("cleaned", size))
 
 

@@ -14,29 +14,18 @@ from motortally.operators.stacking import (
     sheet_table,
     tag_blocks,
     union_by_name,
-    widen,
     with_names,
 )
-from motortally.plans.reporting import count_rows, log, report, report_rows
+from motortally.plans.guards import Delivery, NoInputFiles
+from motortally.plans.reporting import observed, report, report_rows
 from motortally.session import materialize, run_together
+from motortally.sinks.sparse import store_by_name
 from motortally.sinks.table import Table
-from motortally.sources.workbooks import FIRST_SHEET, read_blocks, sheet_headers, unreadable_files
+from motortally.sources.workbooks import FIRST_SHEET, sheet_headers
 
 PREVIEW_ROWS = 15
 
 
-class NoInputFiles(FileNotFoundError):
-    """The drop folder holds no workbook, so a run would replace its tables with nothing."""
-
-
-@dataclass(frozen=True)
-class Unpacked:
-    """The blocks of a drop folder's workbooks, and the files that could not be read."""
-
-    blocks: DataFrame
-    unreadable: DataFrame
-
-
 @dataclass(frozen=True)
 class CombineRun:
     """``rows`` keeps each row's cells in arrays; the stored ``table`` has a column per name."""
@@ -47,54 +36,53 @@ class CombineRun:
     preview: list[dict]
 
 
-def unpack_workbooks(
-    files: DataFrame, output: str, sheet: int | str | None = FIRST_SHEET, required: bool = False
-) -> Unpacked:
-    """Unpack the workbooks once for all later steps, and store ``unreadable_files``."""
-    blocks = materialize(read_blocks(files.select("file_path", "file_bytes"), sheet))
-    if required and blocks.isEmpty():
-        raise NoInputFiles("no .xlsx file lies directly in the drop folder")
-    listing = Table(files.sparkSession, f"{output}/unreadable_files")
-    listing.replace(unreadable_files(blocks))
-    log.info("unreadable files, if any, are listed in %s", listing.path)
-    return Unpacked(blocks, listing.read())
-
-
-def combine_unpacked(unpacked: Unpacked, output: str) -> CombineRun:
-    """Store ``combined``: the rows of all first sheets, numbered by file path and row."""
-    sheets = tag_blocks(sheet_headers(unpacked.blocks))
-    serials = materialize(block_serials(unpacked.blocks))
-    rows = numbered_rows(unpacked.blocks, serials)
-    table = Table(rows.sparkSession, f"{output}/combined")
-    first = numbered_rows(unpacked.blocks, serials.where(F.col("first_serial") <= PREVIEW_ROWS))
+def unpack_workbooks(files: DataFrame, output: str, sheet: int | str | None) -> DataFrame:
+    """The blocks of one sheet, or of all for None. Stores ``unreadable_files`` under ``output``."""
+    delivery = Delivery.of_files(files, sheet)
+    delivery.store_unreadable(output)
+    return delivery.blocks
+
+
+def combine_delivery(delivery: Delivery, output: str) -> CombineRun:
+    """Store ``unreadable_files``, and as ``combined`` all rows numbered by file path and row."""
+    sheets = tag_blocks(sheet_headers(delivery.blocks))
+    size = F.zeroifnull(F.sum("size"))
+    serials, counted = observed(block_serials(delivery.blocks), combined_rows=size)
+    serials = materialize(serials)
+    rows = numbered_rows(delivery.blocks, serials)
+    first = numbered_rows(delivery.blocks, serials.where(F.col("first_serial") <= PREVIEW_ROWS))
     first = first.select("s_no", *TAG_COLUMNS).orderBy("s_no").limit(PREVIEW_ROWS)
     steps = [
-        lambda: table.replace(widen(rows, sheets)),
-        lambda: count_rows(files=sheets, unreadable_files=unpacked.unreadable),
-        lambda: serials.agg(F.zeroifnull(F.sum("size"))).first()[0],
+        lambda: store_by_name(rows, sheets, f"{output}/combined"),
         lambda: report_rows("preview", first),
+        lambda: delivery.store_unreadable(output),
     ]
-    _, counts, size, preview = run_together(rows.sparkSession, steps)
-    return CombineRun(rows, table, report("combined", {**counts, "combined_rows": size}), preview)
+    table, preview, _ = run_together(rows.sparkSession, steps)
+    unreadable = delivery.unreadable_count
+    counts = {"files": delivery.file_count - unreadable, "unreadable_files": unreadable}
+    return CombineRun(rows, table, report("combined", counts | counted()), preview)
+
 
+def run_combine(files: DataFrame, output: str, strict: bool = False) -> CombineRun:
+    """Combine the workbooks among ``files`` (see ``read_drop_folder``) under ``output``.
 
-def run_combine(files: DataFrame, output: str) -> CombineRun:
-    """Combine the workbooks among ``files`` (see ``read_drop_folder``) under ``output``."""
-    return combine_unpacked(unpack_workbooks(files, output, required=True), output)
+    Nothing is stored if there is no workbook or, in a ``strict`` run, if one cannot be read.
+    """
+    return combine_delivery(Delivery.of_files(files).require_files(strict), output)
 
 
 def read_sheet_table(files: DataFrame, sheet: int | str = FIRST_SHEET) -> DataFrame:
-    """Load a table that is kept in workbooks, such as a combined or cleaned one. All must open."""
-    blocks = materialize(read_blocks(files.select("file_path", "file_bytes"), sheet))
-    if broken := unreadable_files(blocks).first():
-        raise ValueError(f"cannot load {broken.file_path}: {broken.problem}")
-    if sheet_headers(blocks).isEmpty():
+    """Load a table that is kept in workbooks, as text under lower-case names. All must open."""
+    delivery = Delivery.of_files(files, sheet)
+    if delivery.unreadable_count:
+        raise ValueError("cannot load {}: {}".format(*delivery.unreadable.first()))
+    if sheet_headers(delivery.blocks).isEmpty():
         raise NoInputFiles(f"no workbook has the sheet {sheet!r}")
-    return sheet_table(blocks)
+    return sheet_table(delivery.blocks)
 
 
 def run_sheet_union(sheet_files: DataFrame, sheet_rows: DataFrame, output: str) -> Table:
     """Store ``sheet_union``: sheets that arrived already split into cells, aligned by name."""
     files = with_names(sheet_files)
     rows = union_by_name(files, sheet_rows).selectExpr("*", "size(cells) AS filled_cells")
-    return Table(files.sparkSession, f"{output}/sheet_union").replace(widen(rows, files))
+    return store_by_name(rows, files, f"{output}/sheet_union")

@@ -21,8 +21,9 @@ from motortally.operators.summaries import (
     type_summary,
     yoy_sample,
 )
-from motortally.plans.reporting import count_rows, report
+from motortally.plans.reporting import observed, report
 from motortally.session import materialize, run_together
+from motortally.sinks.clustered import MakerTable
 from motortally.sinks.table import Table
 
 
@@ -41,7 +42,7 @@ def growth_table(spark: SparkSession, output: str, view: str) -> Table:
     sorted by series, and its row groups are skipped by type and name instead.
     """
     partition_by = ["year"] if view == MONTHLY else []
-    return Table(spark, f"{output}/{view.lower()}_growth", *partition_by)
+    return MakerTable(spark, f"{output}/{view.lower()}_growth", *partition_by)
 
 
 def run_growth(
@@ -58,25 +59,24 @@ def run_growth(
     ``month_1``…``month_12``. ``vehicle_category`` is part of the series if it is there.
     ``thousands`` names a digit separator to accept.
     """
-    wide = standard_wide(wide)
-    spark = wide.sparkSession
+    wide, spark = standard_wide(wide), wide.sparkSession
+    wide, inputs = observed(with_calendar_year(wide), loaded=F.count("*"), dated=F.count("year"))
     years = year_rows_of_wide(wide, thousands=thousands)
     if len(views) > 1:
         years = materialize(years)
 
-    def store(view: str) -> DataFrame:
+    def store(view: str) -> tuple[DataFrame, int]:
         build = {MONTHLY: monthly_growth, QUARTERLY: quarterly_growth}[view]
         rows = build(years, signed=signed).orderBy(*view_order(years, view))
-        return growth_table(spark, output, view).replace(rows, run_id=run_id).read()
-
-    def count_inputs() -> dict[str, int]:
-        loaded, dated = with_calendar_year(wide).agg(F.count("*"), F.count("year")).first()
-        return {"wide_rows": loaded, "long_rows": dated * len(month_columns(wide))}
-
-    counts, *stored = run_together(spark, [count_inputs, *[partial(store, view) for view in views]])
-    tables = dict(zip(views, stored))
-    counts |= count_rows(**{f"{view.lower()}_rows": rows for view, rows in tables.items()})
-    return GrowthRun(tables, report("growth", counts))
+        rows, written = observed(rows, size=F.count("*"))
+        table = growth_table(spark, output, view).replace(rows, run_id=run_id)
+        return table.read(), written()["size"]
+
+    tables, sizes = zip(*run_together(spark, [partial(store, view) for view in views]))
+    read = inputs()
+    counts = {"wide_rows": read["loaded"], "long_rows": read["dated"] * len(month_columns(wide))}
+    counts |= {f"{view.lower()}_rows": size for view, size in zip(views, sizes)}
+    return GrowthRun(dict(zip(views, tables)), report("growth", counts))
 
 
 def growth_reports(wide: DataFrame, monthly: DataFrame) -> dict[str, list[dict]]:

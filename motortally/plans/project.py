@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motortally.functions.evaluation import computed_once
@@ -17,16 +17,16 @@ from motortally.operators.layouts import (
     monthly_return_rows,
     yearly_return_rows,
 )
-from motortally.plans.combine import NoInputFiles
 from motortally.plans.dashboard import answer_views
 from motortally.plans.growth import run_growth
-from motortally.plans.reporting import report
+from motortally.plans.guards import Delivery, NoRowsKept
+from motortally.plans.reporting import observed, report
 from motortally.plans.returns import Rules, sheets_of_kind
 from motortally.schemas import series_key
 from motortally.session import materialize, run_together
 from motortally.sinks.table import Table
 from motortally.sources.drop_folder import read_drop_folder
-from motortally.sources.workbooks import read_blocks, sheet_headers, unreadable_files
+from motortally.sources.workbooks import sheet_headers
 
 # The makers that mark a sheet's own total line, in any ASCII case.
 TOTAL_LINE_PATTERN = r"(?i)\A(all|total)\z"
@@ -34,10 +34,6 @@ TOTAL_LINE_PATTERN = r"(?i)\A(all|total)\z"
 REASONS = ("bad_serial", "blank_maker", "total_line", "not_positive", "null_key")
 
 
-class NoRowsKept(ValueError):
-    """No return has a usable row, so a run would replace its tables with nothing."""
-
-
 @dataclass(frozen=True)
 class ProjectRun:
     """The stored panels and growth tables, and the rows kept and dropped at each stage."""
@@ -59,23 +55,24 @@ def run_project(
     Stores ``unreadable_files``, ``files_without_rows``, ``monthly_growth``, ``quarterly_growth``
     and ``panels`` under ``output``. Nothing is stored unless at least one row is kept.
     """
-    files = read_drop_folder(spark, drop_folder)
-    blocks = materialize(read_blocks(files.select("file_path", "file_bytes")))
-    if blocks.isEmpty():
-        raise NoInputFiles("no .xlsx file lies directly in the drop folder")
-    rows = materialize(_judged_rows(blocks, rules))
-    outcomes = dict(rows.groupBy("reason").count().collect())
-    stages = {f"dropped_{reason}": outcomes.get(reason, 0) for reason in REASONS}
-    stages = {"loaded_rows": sum(outcomes.values()), **stages, "kept_rows": outcomes.get(None, 0)}
-    if not report("cleaning", stages)["kept_rows"]:
-        raise NoRowsKept(f"no row of the returns in {drop_folder} can be used: {stages}")
+    delivery = Delivery.of_files(read_drop_folder(spark, drop_folder)).require_files(rules.strict)
+    reason, blocks = F.col("reason"), delivery.blocks
+    rows, counted = observed(
+        _judged_rows(blocks, rules),
+        loaded_rows=F.count("*"),
+        **{f"dropped_{name}": F.count_if(reason == name) for name in REASONS},
+        kept_rows=F.count_if(reason.isNull()),
+    )
+    rows, stages = materialize(rows), report("cleaning", counted())
+    if not (stages["kept_rows"] or rules.allow_empty):
+        raise NoRowsKept(f"no row of the returns in {drop_folder} can be used: {stages}", delivery)
 
     kept = rows.where("reason IS NULL").withColumnRenamed("file_id", "file_path")
     useful = kept.select("file_path").distinct()
     useless = sheet_headers(blocks).select("file_path").join(useful, "file_path", "left_anti")
     steps = [
         lambda: run_growth(kept, output, signed=rules.signed),
-        lambda: Table(spark, f"{output}/unreadable_files").replace(unreadable_files(blocks)),
+        lambda: delivery.store_unreadable(output),
         lambda: Table(spark, f"{output}/files_without_rows").replace(useless),
     ]
     growth = run_together(spark, steps)[0]
@@ -83,6 +80,12 @@ def run_project(
     return ProjectRun(panels.read(), growth.tables, {**stages, **growth.counts})
 
 
+def line_failures() -> list[Column]:
+    """Whether a return's row has a bad serial, has a blank maker, and is a total line."""
+    maker = trimmed(F.col("manufacturer"))
+    return [~is_number(F.col("s_no")), is_blank(maker), maker.rlike(TOTAL_LINE_PATTERN)]
+
+
 def _judged_rows(blocks: DataFrame, rules: Rules) -> DataFrame:
     """The rows of both kinds with a number per month, and the ``reason`` if a row is dropped."""
     monthly_files, monthly_rows = sheets_of_kind(blocks, yearly=False)
@@ -104,15 +107,8 @@ def _judged_rows(blocks: DataFrame, rules: Rules) -> DataFrame:
         .withColumns({"not_positive": F.lit(False), "undated": F.lit(False)})
     )
     rows = yearly.union(monthly.select(yearly.columns))
-    maker = trimmed(F.col("manufacturer"))
     keys = [F.col(name).isNull() for name in (*series_key(rows), "year")]
-    failures = (
-        ~is_number(F.col("s_no")),
-        is_blank(maker),
-        maker.rlike(TOTAL_LINE_PATTERN),
-        F.col("not_positive"),
-        F.greatest(F.col("undated"), *keys),
-    )
+    failures = (*line_failures(), F.col("not_positive"), F.greatest(F.col("undated"), *keys))
     reason = F.coalesce(*map(F.when, failures, REASONS)).alias("reason")
     judged = rows.select("file_id", *series_key(rows), "year", *MONTH_NAMES, reason)
-    return judged.withColumn("manufacturer", maker)
+    return judged.withColumn("manufacturer", trimmed(F.col("manufacturer")))

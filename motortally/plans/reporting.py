@@ -3,20 +3,28 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Observation
 
 log = logging.getLogger("motortally")
 
 
-def count_rows(**tables: DataFrame) -> dict[str, int]:
-    """The size of each table, found in one Spark action."""
-    sizes = [rows.select(F.lit(name), F.count("*")) for name, rows in tables.items()]
-    found = dict(reduce(lambda left, right: left.union(right), sizes).collect())
-    return {name: found[name] for name in tables}
+def observed(rows: DataFrame, **counts: Column) -> tuple[DataFrame, Callable[[], dict[str, int]]]:
+    """``rows``, and a function that gives these counts over them once they have been written.
+
+    The tasks of the write count as the rows pass, so it takes no job and no scan of its own.
+    Observe after a sort, which reads its input twice. Counts taken before a shuffle are for
+    reports only, since a stage that is run again after the loss of an executor adds to them.
+    """
+    observation = Observation()
+    watched = rows.observe(observation, *[count.alias(name) for name, count in counts.items()])
+
+    def found() -> dict[str, int]:
+        # Spark reports an empty row if it has found the input empty and left the step out.
+        return observation.get if observation._jo.getRow().size() else dict.fromkeys(counts, 0)
+
+    return watched, found
 
 
 def report(stage: str, figures: Mapping[str, object]) -> dict:

@@ -1,6 +1,8 @@
 """End to end: from a drop folder of monthly or yearly returns to both growth tables.
 
-A run reads the whole folder and replaces every table, so running again picks up late files.
+A run reads the whole folder and replaces every table, so running again picks up late files. It
+first unpacks and cleans into scratch space, and raises a ``RefusedRun`` if the delivery is unfit.
+Only then does it touch its output.
 """
 
 from __future__ import annotations
@@ -8,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +29,11 @@ from motortally.operators.reshape import with_all_months
 from motortally.operators.selections import MONTHLY
 from motortally.operators.stacking import has_filled_cell, tag_blocks
 from motortally.plans.clean import CLEANED, run_cleaning
-from motortally.plans.combine import Unpacked, combine_unpacked, unpack_workbooks
+from motortally.plans.combine import combine_delivery
 from motortally.plans.growth import GrowthRun, growth_reports, run_growth
-from motortally.plans.reporting import report
+from motortally.plans.guards import Delivery, NoRowsKept
+from motortally.plans.reporting import observed, report
+from motortally.schemas import series_key
 from motortally.session import materialize, run_together
 from motortally.sinks.table import Table
 from motortally.sources.drop_folder import read_drop_folder
@@ -42,11 +47,16 @@ class Rules:
     ``signed`` keeps the sign of growth, and ``thousands`` names a digit separator to accept. With
     ``by_category``, rows without a ``vehicle_category`` are dropped; without it, all categories
     are added up. Left open, it holds if any of the returns has that column.
+
+    A ``strict`` run is refused if any file cannot be read. Every run is refused if it would give no
+    growth row, unless it may ``allow_empty`` tables.
     """
 
     signed: bool = False
     by_category: bool | None = None
     thousands: str | None = None
+    strict: bool = False
+    allow_empty: bool = False
 
     def uses_category(self, layouts: DataFrame) -> bool:
         return has_category(layouts) if self.by_category is None else self.by_category
@@ -61,26 +71,34 @@ class ReturnsRun:
     reports: dict[str, list[dict]] = field(default_factory=dict)
 
 
+class _Prepared(NamedTuple):
+    """How many rows would reach the growth tables, and how to store those under an output."""
+
+    kept_rows: int
+    publish: Callable[[str], ReturnsRun]
+
+
 def run_monthly_returns(
-    spark: SparkSession, drop_folder: str, output: str, rules: Rules = Rules()
+    spark: SparkSession, drop_folder: str | DataFrame, output: str, rules: Rules = Rules()
 ) -> ReturnsRun:
     """Process the returns that have one count column and their month in the file name.
 
     Stores ``unreadable_files``, ``combined``, ``unusable_files`` (those without a maker or a
     count column), ``cleaned``, ``monthly_growth`` and ``quarterly_growth`` under ``output``.
+    In place of a location, ``drop_folder`` may be rows as ``read_drop_folder`` gives them.
     """
-    return _run(read_drop_folder(spark, drop_folder), output, partial(_monthly, rules=rules))
+    return _run(spark, drop_folder, output, rules, _prepare_monthly)
 
 
 def run_yearly_returns(
-    spark: SparkSession, drop_folder: str, output: str, rules: Rules = Rules()
+    spark: SparkSession, drop_folder: str | DataFrame, output: str, rules: Rules = Rules()
 ) -> ReturnsRun:
     """Process the returns that have a column per month.
 
     Stores ``unreadable_files``, ``combined``, ``cleaned`` (the rows with a maker and a proper
     serial), ``monthly_growth`` and ``quarterly_growth`` under ``output``.
     """
-    return _run(read_drop_folder(spark, drop_folder), output, partial(_yearly, rules=rules))
+    return _run(spark, drop_folder, output, rules, _prepare_yearly)
 
 
 def sheets_of_kind(blocks: DataFrame, yearly: bool) -> tuple[DataFrame, DataFrame]:
@@ -94,41 +112,61 @@ def sheets_of_kind(blocks: DataFrame, yearly: bool) -> tuple[DataFrame, DataFram
     return of_kind(sheet_headers(blocks)), rows.select("file_id", "row_no", "cells")
 
 
-def _run(files: DataFrame, output: str, grow: Callable[[Unpacked, str], ReturnsRun]) -> ReturnsRun:
+def _run(
+    spark: SparkSession,
+    drop_folder: str | DataFrame,
+    output: str,
+    rules: Rules,
+    prepare: Callable[[Delivery, Rules], _Prepared],
+) -> ReturnsRun:
+    files = read_drop_folder(spark, drop_folder) if isinstance(drop_folder, str) else drop_folder
+    delivery = Delivery.of_files(files).require_files(rules.strict)
+    kept_rows, publish = prepare(delivery, rules)
+    if not (kept_rows or rules.allow_empty):
+        raise NoRowsKept("no row of these returns can be used", delivery)
     # Cleaning needs each file's order of columns, which the combined table does not keep. Both
     # therefore start from the unpacked sheets, and can run side by side.
-    unpacked = unpack_workbooks(files, output, required=True)
-    steps = [partial(step, unpacked, output) for step in (combine_unpacked, grow)]
-    combined, grown = run_together(files.sparkSession, steps)
+    steps = [partial(combine_delivery, delivery, output), partial(publish, output)]
+    combined, grown = run_together(spark, steps)
     return replace(grown, counts={**combined.counts, **grown.counts})
 
 
-def _monthly(unpacked: Unpacked, output: str, rules: Rules) -> ReturnsRun:
-    files, rows = sheets_of_kind(unpacked.blocks, yearly=False)
+def _prepare_monthly(delivery: Delivery, rules: Rules) -> _Prepared:
+    files, rows = sheets_of_kind(delivery.blocks, yearly=False)
     layouts = materialize(monthly_layouts(files, rows))
     usable = layouts.where("lacks = ''")
+    unusable = layouts.where("lacks != ''").select(F.col("file_id").alias("file_path"), "lacks")
     typed_in = materialize(monthly_return_rows(usable, rows, rules.uses_category(usable)))
+    stages = stage_counts(typed_in, find_roles(typed_in), rules.thousands).first()
+    dropped = stages.loaded_rows - stages.after_keys
+    counts = report("cleaning", {**stages.asDict(), "dropped_rows": dropped})
 
-    def account() -> dict[str, int]:
-        unusable = layouts.where("lacks != ''").select(F.col("file_id").alias("file_path"), "lacks")
-        Table(files.sparkSession, f"{output}/unusable_files").replace(unusable)
-        stages = stage_counts(typed_in, find_roles(typed_in), rules.thousands).first()
-        dropped = stages.loaded_rows - stages.after_keys
-        return report("cleaning", {**stages.asDict(), "dropped_rows": dropped})
-
-    def grow() -> GrowthRun:
+    def grow(output: str) -> GrowthRun:
         cleaned = run_cleaning(typed_in, output, thousands=rules.thousands).table.read()
         return run_growth(with_all_months(cleaned), output, signed=rules.signed)
 
-    stages, growth = run_together(files.sparkSession, [account, grow])
-    return ReturnsRun(growth.tables, {**stages, **growth.counts})
+    def publish(output: str) -> ReturnsRun:
+        listing = Table(files.sparkSession, f"{output}/unusable_files")
+        steps = [partial(grow, output), partial(listing.replace, unusable)]
+        growth, _ = run_together(files.sparkSession, steps)
+        return ReturnsRun(growth.tables, {**counts, **growth.counts})
+
+    return _Prepared(stages.after_keys, publish)
 
 
-def _yearly(unpacked: Unpacked, output: str, rules: Rules) -> ReturnsRun:
-    files, rows = sheets_of_kind(unpacked.blocks, yearly=True)
+def _prepare_yearly(delivery: Delivery, rules: Rules) -> _Prepared:
+    files, rows = sheets_of_kind(delivery.blocks, yearly=True)
     layouts = header_layouts(files)
     roles = ColumnRoles(serial="s_no", maker="manufacturer", count=None)
     kept = clean_rows(yearly_return_rows(layouts, rows, rules.uses_category(layouts)), roles)
-    wide = Table(files.sparkSession, f"{output}/{CLEANED}").replace(kept).read()
-    growth = run_growth(wide, output, signed=rules.signed, thousands=rules.thousands)
-    return ReturnsRun(growth.tables, growth.counts, growth_reports(wide, growth.tables[MONTHLY]))
+    keyed = F.expr(f"count({', '.join(series_key(kept))}, year)")
+    kept, counted = observed(kept, keyed_rows=keyed)
+    kept = materialize(kept)
+
+    def publish(output: str) -> ReturnsRun:
+        wide = Table(files.sparkSession, f"{output}/{CLEANED}").replace(kept).read()
+        growth = run_growth(wide, output, signed=rules.signed, thousands=rules.thousands)
+        reports = growth_reports(wide, growth.tables[MONTHLY])
+        return ReturnsRun(growth.tables, growth.counts, reports)
+
+    return _Prepared(counted()["keyed_rows"], publish)

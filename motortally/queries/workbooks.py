@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motortally.formats.xlsx import DEFAULT_SHEET
 from motortally.operators.audit import audit_files
 from motortally.operators.selections import MONTHLY, QUARTERLY
 from motortally.operators.stacking import named_cells
@@ -12,22 +13,25 @@ from motortally.plans.combine import run_combine, unpack_workbooks
 from motortally.plans.project import run_project
 from motortally.plans.publish import growth_sheets, publish_growth
 from motortally.plans.returns import Rules, run_monthly_returns, run_yearly_returns
-from motortally.schemas import CATEGORY, MONTHLY_COLUMNS, SERIES_KEY
+from motortally.plans.trace import trace_selections
+from motortally.schemas import CATEGORY, MONTHLY_COLUMNS, QUARTERLY_COLUMNS, SERIES_KEY
 from motortally.session import new_folder
+from motortally.sinks.workbooks import save_workbook_table
 from motortally.sources.inputs import input_path, read_input
+from motortally.sources.workbook_tables import read_workbook_table
 from motortally.sources.workbooks import sheet_cells
 
 
 def read_workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every filled cell of every sheet, with its position."""
     files = read_input(spark, data_dir, "workbooks")
-    return sheet_cells(unpack_workbooks(files, new_folder(spark, "cells"), sheet=None).blocks)
+    return sheet_cells(unpack_workbooks(files, new_folder(spark, "cells"), sheet=None))
 
 
 def read_named_sheet(spark: SparkSession, data_dir: str, sheet_name: str = "Revised") -> DataFrame:
     """The cells of one named sheet, under their column names, from each workbook that has it."""
     files = read_input(spark, data_dir, "workbooks")
-    return named_cells(unpack_workbooks(files, new_folder(spark, "sheet"), sheet_name).blocks)
+    return named_cells(unpack_workbooks(files, new_folder(spark, "sheet"), sheet_name))
 
 
 def audit_drop_folder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,17 +46,16 @@ def combine_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_workbooks_to_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly growth table of the monthly returns; the category is null if none has one."""
-    drop_folder = input_path(data_dir, "workbooks")
-    growth = run_monthly_returns(spark, drop_folder, new_folder(spark, "monthly")).tables[MONTHLY]
-    if CATEGORY not in growth.columns:
-        growth = growth.withColumn(CATEGORY, F.lit(None).cast("string"))
-    return growth.select(*SERIES_KEY, *MONTHLY_COLUMNS)
+    drop_folder, output = input_path(data_dir, "workbooks"), new_folder(spark, "monthly")
+    run = run_monthly_returns(spark, drop_folder, output, Rules(allow_empty=True))
+    return _with_category(run.tables[MONTHLY]).select(*SERIES_KEY, *MONTHLY_COLUMNS)
 
 
 def yearly_workbooks_to_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarterly growth table, by category, of a whole run over the yearly returns."""
+    """The quarterly growth table of the yearly returns; the category is null if none has one."""
     drop_folder, output = input_path(data_dir, "workbooks"), new_folder(spark, "yearly")
-    return run_yearly_returns(spark, drop_folder, output, Rules(by_category=True)).tables[QUARTERLY]
+    run = run_yearly_returns(spark, drop_folder, output, Rules(allow_empty=True))
+    return _with_category(run.tables[QUARTERLY]).select(*SERIES_KEY, *QUARTERLY_COLUMNS)
 
 
 def drop_folder_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +69,21 @@ def export_growth_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the growth of ``maker_years`` as workbooks; the manifest is read back from them."""
     sheets = growth_sheets(read_input(spark, data_dir, "maker_years"))
     return publish_growth(sheets, new_folder(spark, "export"))
+
+
+def trace_figures_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every workbook cell behind each selection's total, straight from the drop folder."""
+    selections = read_input(spark, data_dir, "view_selections")
+    return trace_selections(selections, input_path(data_dir, "workbooks")).cells
+
+
+def workbook_table_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save ``combined_rows`` as workbooks and load them again, with the table's column types."""
+    rows, folder = read_input(spark, data_dir, "combined_rows"), new_folder(spark, "sheets")
+    save_workbook_table(rows, folder)
+    return read_workbook_table(spark, folder, DEFAULT_SHEET, rows.schema)
+
+
+def _with_category(growth: DataFrame) -> DataFrame:
+    absent = {} if CATEGORY in growth.columns else {CATEGORY: F.lit(None).cast("string")}
+    return growth.withColumns(absent)

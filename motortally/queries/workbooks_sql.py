@@ -1,7 +1,11 @@
 """What the published workbooks must add up to, in DuckDB SQL."""
 
+from motortally.functions.text import MISSING_MARKERS
 from motortally.queries.yearly_sql import YEARLY_GROWTH
 
+_TEXTS = "s_no maker_name region_name vehicle_category total_reg remarks vehicle_type".split()
+_UNMARKED = [f"if({name} IN {MISSING_MARKERS}, NULL, {name}) AS {name}" for name in _TEXTS]
+
 GROWTH_SHEET_TOTALS = f"""
     WITH {YEARLY_GROWTH}
     SELECT sheet_name, vehicle_type, year, count(*) AS data_rows,
@@ -12,3 +16,8 @@ GROWTH_SHEET_TOTALS = f"""
     )
     GROUP BY ALL
 """
+
+# What a trip through workbooks makes of a table: only the missing-value markers change, to null.
+COMBINED_ROWS_WITHOUT_MARKERS = f"""
+    SELECT * REPLACE ({", ".join(_UNMARKED)}) FROM combined_rows
+"""

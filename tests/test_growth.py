@@ -1,3 +1,5 @@
+from unittest import mock
+
 import pytest
 
 from motortally.operators import summaries
@@ -120,3 +122,15 @@ def test_a_minute_base_overflows_nothing(spark):
     schema = "manufacturer STRING, vehicle_type STRING, year INT, jan STRING, feb STRING"
     monthly = monthly_growth(year_rows_of_wide(frame(spark, schema, rows)))
     assert summaries.top_makers(monthly).first().yoy_mean == pytest.approx(5e32)
+
+
+def test_the_jobs_counts_come_from_its_writes(spark, output):
+    wide = worked_example(spark)
+    no_action = dict.fromkeys(("collect", "count"), mock.Mock(side_effect=AssertionError))
+    with mock.patch.multiple(type(wide), **no_action):
+        run = run_growth(wide, output)
+    assert run.counts == {
+        "wide_rows": wide.count(),
+        "long_rows": unpivot_months(wide).count(),
+        **{f"{view.lower()}_rows": rows.count() for view, rows in run.tables.items()},
+    }

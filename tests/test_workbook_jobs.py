@@ -8,9 +8,10 @@ from pyarrow import parquet
 
 from motortally.operators import stacking
 from motortally.operators.selections import MONTHLY, QUARTERLY
-from motortally.plans.combine import NoInputFiles, run_combine, run_sheet_union
-from motortally.plans.project import REASONS, NoRowsKept, run_project
-from motortally.plans.returns import run_monthly_returns, run_yearly_returns
+from motortally.plans.combine import run_combine, run_sheet_union
+from motortally.plans.guards import NoInputFiles, NoRowsKept, RefusedRun
+from motortally.plans.project import REASONS, run_project
+from motortally.plans.returns import Rules, run_monthly_returns, run_yearly_returns
 from motortally.queries import workbooks
 from motortally.queries.dashboard_sql import DASHBOARD_MONTHLY_VIEW, DASHBOARD_QUARTERLY_VIEW
 from motortally.schemas import SERIES_KEY
@@ -20,6 +21,7 @@ from tests.books import workbook
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.odd_tables import day, frame
 from tests.plain_python import MONTHS, growth_tables, input_workbooks, number, records, tags, trim
+from tests.writes import files_below
 
 
 @pytest.fixture
@@ -122,12 +124,32 @@ def test_a_folder_without_workbooks_fails_clearly(spark, drop, output):
         run_combine(read_drop_folder(spark, str(drop)), output)
 
 
-def test_a_folder_of_only_broken_files_gives_empty_tables(spark, drop, output):
+def test_a_folder_of_only_broken_files_gives_empty_tables_if_allowed(spark, drop, output):
     (drop / "lock.xlsx").write_bytes(b"not a workbook")
-    run = run_monthly_returns(spark, str(drop), output)
+    run = run_monthly_returns(spark, str(drop), output, Rules(allow_empty=True))
     assert (run.counts["unreadable_files"], run.tables[MONTHLY].count()) == (1, 0)
 
 
+@pytest.mark.parametrize(
+    ("job", "column"), [(run_monthly_returns, "Total"), (run_yearly_returns, "JAN")]
+)
+def test_an_unfit_delivery_is_refused_before_anything_is_stored(spark, output, job, column):
+    sound = workbook({"Data": [["S No", "Maker", column], [1, "A", 5]]})
+    deliveries = {
+        "no_input": [("sub/2W_2023_Jan.xlsx", sound)],
+        "unreadable": [("2W_2023_Jan.xlsx", sound), ("cut off.xlsx", sound[:-9])],
+        "no_rows": [("2W without a year.xlsx", sound), ("cut off.xlsx", sound[:-9])],
+    }
+    Table(spark, f"{output}/combined").replace(spark.range(1))
+    before = files_below(output)
+    for reason, files in deliveries.items():
+        delivery = frame(spark, "file_path STRING, file_bytes BINARY", files)
+        with pytest.raises(RefusedRun, match=reason) as refusal:
+            job(spark, delivery, output, Rules(strict=reason == "unreadable"))
+        assert ("cut off.xlsx: BadZipFile" in str(refusal.value)) == (reason != "no_input")
+        assert refusal.value.reason == reason and files_below(output) == before
+
+
 def test_a_rerun_replaces_the_tables_and_picks_up_late_files(spark, drop, output):
     header = ["S No", "Maker", "vehicle_category", "Total"]
     early = [header, [1, "A", "GOODS", 32], ["Total", "ALL", "GOODS", 32]]
@@ -179,6 +201,24 @@ def test_every_one_of_many_header_names_gets_a_column(spark, output):
     assert rows_of(union.select("file_id", "h99-11").dropna()) == [(99, "c99-11")]
 
 
+def test_rare_names_add_nothing_to_the_cost_of_the_other_rows(spark, output):
+    def union_with(rare_names):
+        offices = range(1, rare_names // 4 + 1)
+        headers = [(n, "f", None, ["Maker", *(f"h{n}.{k}" for k in range(4))]) for n in offices]
+        files = frame(spark, "sheet_files", [(0, "f", None, ["Maker", "row_no"]), *headers])
+        rows = spark.range(-200_000, len(offices) + 1).selectExpr(
+            "greatest(id, 0) AS file_id", "int(id) AS row_no", "array_repeat(string(id), 5) cells"
+        )
+        table = run_sheet_union(files, rows, f"{output}/{rare_names}")
+        footers = list(map(parquet.read_metadata, files_below(table.path, "*.parquet")))
+        return table.read(), sum(f.num_rows * f.num_columns for f in footers if f.num_rows > 2000)
+
+    (_, alone), (union, among_many) = union_with(0), union_with(20_000)
+    assert len(union.columns) == 20_007 and among_many < 2 * alone
+    rare = union.select("maker", "raw_row_no", "`h4321.3`").where("maker IN ('-7', '4321')")
+    assert rows_of(rare) == [("-7", "-7", None), ("4321", None, "4321")]
+
+
 def test_both_kinds_of_return_reach_the_dashboard(spark, sample_dir, tmp_path):
     cells = [
         (*series, day(year, each), float(count) * (each == month))
