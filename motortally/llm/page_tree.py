@@ -14,8 +14,8 @@ from typing import NamedTuple
 
 import xxhash
 
-# What markup says about an element. An element also takes on the role of the one around it.
-PLAIN, MAIN, ARTICLE, FURNITURE = range(4)
+# What markup says about an element. A doubtful name has a word of furniture among others.
+PLAIN, MAIN, ARTICLE, DOUBTFUL, FURNITURE = range(5)
 
 # HTML elements that hold running text, that arrange other blocks, that are not shown as text, that
 # have no end tag, and that are a page's furniture.
@@ -30,6 +30,8 @@ UNSHOWN_TAGS = frozenset(
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
+# The elements of running text, together with the lists and figures that stand in it.
+FLOW_TAGS = TEXT_TAGS - {"tr"} | {"ul", "ol", "dl", "figure"}
 # Words of a class, id or role that name furniture, and that name the main content.
 FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary
@@ -39,7 +41,12 @@ FURNITURE_WORDS = frozenset(
 )
 MAIN_WORDS = frozenset("article entry main post story".split())
 # Words that make a class describe a state, as in "has-sidebar", and not what the element is.
-STATE_WORDS = frozenset("has no with without".split())
+STATE_WORDS = frozenset("category closed has no open tag with without".split())
+# Words that only say where or how furniture stands, as in "comment-list" or "left-sidebar".
+ARRANGING_WORDS = frozenset(
+    """area articles bar block body bottom box buttons container content item left links list main
+    page panel post posts reader right section site slot top user wrap wrapper""".split()
+)
 # The open elements that a start tag ends.
 _IMPLIED_ENDS = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
@@ -74,7 +81,6 @@ class Look(NamedTuple):
 
     name: str
     role: int
-    is_furniture: bool
     is_header: bool
 
 
@@ -105,14 +111,14 @@ class Tags(dict):
 def _look(tag: str, attributes: dict[str, str]) -> Look:
     names = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split()
     named = ({word.lower() for word in _NAME_WORD.findall(name)} for name in names)
-    words = set().union(*(parts for parts in named if not parts & STATE_WORDS))
-    is_main = tag == "main" or bool(words & MAIN_WORDS)
-    return Look(
-        " ".join([tag, *sorted(words)]),
-        ARTICLE if tag == "article" else MAIN if is_main else PLAIN,
-        tag in FURNITURE_TAGS or bool(words & FURNITURE_WORDS),
-        "header" in (tag, *words) and not is_main,
-    )
+    named = [parts for parts in named if not parts & STATE_WORDS]
+    words = set().union(*named)
+    suspects = [parts - ARRANGING_WORDS for parts in named if parts & FURNITURE_WORDS]
+    role = ARTICLE if tag == "article" else MAIN if tag == "main" or words & MAIN_WORDS else PLAIN
+    is_header = "header" in (tag, *words) and role == PLAIN
+    if tag in FURNITURE_TAGS or any(parts <= FURNITURE_WORDS for parts in suspects):
+        role = FURNITURE
+    return Look(" ".join([tag, *sorted(words)]), role or DOUBTFUL * bool(suspects), is_header)
 
 
 @dataclass
@@ -137,7 +143,7 @@ class PageTree:
     """``elements`` and ``blocks`` of a page, both in page order. Element 0 is the whole page."""
 
     def __init__(self, host: str, html: str, tags: Tags | None = None):
-        self.elements = [Element(digest(host), -1, "body", Look("body", PLAIN, False, False), {})]
+        self.elements = [Element(digest(host), -1, "body", Look("body", PLAIN, False), {})]
         self.blocks: list[Block] = []
         # Per open tag: its name, the element that takes its text, and whether that text is shown.
         self._open: list[tuple[str, int, bool]] = [("", 0, True)]
@@ -197,7 +203,10 @@ class PageTree:
         if "  " in text or not text.isprintable():
             text = " ".join(text.split())
         if text:
-            self.blocks.append(Block(self._open[-1][1], text, min(self._linked, len(text))))
+            # A page's title often links to the page itself, which makes it no menu.
+            element = self._open[-1][1]
+            linked = 0 if self.elements[element].tag == "h1" else min(self._linked, len(text))
+            self.blocks.append(Block(element, text, linked))
         self._words, self._linked = [], 0
 
     def _add_element(self, tag: str, look: Look, parent: int) -> int:
@@ -217,11 +226,14 @@ class PageTree:
             is_content = element.tag == "main" or (element.tag == "article" and index in headed)
             if is_content or index in wrappers:
                 wrappers.update((index, element.parent))
+        marked = set()
         for index, element in enumerate(self.elements[1:], 1):
-            look, outer = element.look, self.elements[element.parent].role
-            is_extra = look.is_furniture or (look.is_header and outer == PLAIN)
-            own = FURNITURE if is_extra and index not in wrappers else look.role
-            element.role = max(outer, own)
+            heads_page = element.look.is_header and element.parent not in marked
+            element.role = FURNITURE if heads_page else element.look.role
+            if index in wrappers and element.role >= DOUBTFUL:
+                element.role = {"article": ARTICLE, "main": MAIN}.get(element.tag, PLAIN)
+            if element.role in (MAIN, ARTICLE) or element.parent in marked:
+                marked.add(index)
 
 
 def digest(text: str) -> int:

@@ -1,14 +1,10 @@
 """Extracting the main text of web pages with a site style tree (Yi, Liu and Li 2003).
 
 The pages of a host are merged into one tree, whose nodes are the places that their elements take.
-A template repeats itself and an article does not, so a node is as important as it is varied: its
-presentation importance is the entropy of the ways its children are laid out, and its content
-importance the entropy of its blocks of text, both from 0 to 1. These are combined from the leaves
-up, and a page loses the branches that are far less important than its best one.
-
-Entropy says little about a host with few pages, and nothing about rotating adverts or reader
-comments, which vary like articles. Importance is therefore weighted by what the markup calls an
-element and by how much of its text is links.
+A template repeats itself and an article does not, so a node is as important as it is varied. Its
+presentation importance is the entropy of the ways its children are laid out. Its content importance
+is the entropy of its blocks of text and of their first and last words, times the share of its words
+that are no links. ``pruning`` combines them and cuts the unimportant branches off each page.
 
 The tree is a table of counts, summed inside the tasks first, so no task holds a whole host.
 """
@@ -26,57 +22,51 @@ from pyspark.sql.types import StructType
 
 from motortally.llm.batches import text_slices
 from motortally.llm.corpus import text_of
-from motortally.llm.page_tree import ARTICLE, FURNITURE, MAIN, PageTree, Tags, digest
+from motortally.llm.page_tree import FLOW_TAGS, PageTree, Tags, digest
+from motortally.llm.pruning import Node, kept_nodes
 from motortally.llm.url_filter import url_host
 from motortally.operators.joins import join_lookup
 from motortally.session import materialize
 
-# A branch goes if its importance is below this share of the page's highest.
-NOISE_SHARE = 0.3
-# How much of an element's composite importance comes from what is below it.
-ATTENUATION = 0.9
 # A node starts as if it had been fully varied on this many pages.
 PRIOR_PAGES = 0.4
-# Weights of furniture, and of text outside the article or main part that a page marks.
-FURNITURE_WEIGHT, OUTSIDE_WEIGHT = 0.01, 0.1
-# Text inside a marked article keeps this importance even if it is copied all over its host.
-ARTICLE_FLOOR = 0.5
+# The words at either end of a block that are a feature, as in "Posted on ..." or "... Read more".
+EDGE_WORDS = 3
 
-# Even text that never varies outweighs furniture, for hosts whose pages are all copies.
-_LEAST_CONTENT = 0.05
-_LAYOUT = "ARRAY<STRUCT<node: LONG, parent: INT, weight: DOUBLE, floor: DOUBLE>>"
-_TALLY = f"kind STRING, key LONG, feature LONG, pages LONG, linked DOUBLE, elements {_LAYOUT}"
-_BLOCKS = "layout LONG, blocks ARRAY<STRUCT<element: INT, text: STRING>>"
+_LAYOUT = "ARRAY<STRUCT<node: LONG, parent: INT, role: INT, is_flow: BOOLEAN>>"
+_TALLY = f"""
+    kind STRING, key LONG, feature LONG, pages LONG, words LONG, unlinked LONG, nodes {_LAYOUT}
+"""
+_BLOCKS = "layout LONG, blocks ARRAY<STRUCT<place: INT, text: STRING>>"
 
 
 def site_style_tree(pages: DataFrame) -> DataFrame:
     """Per ``node`` of all hosts: its ``pages`` and its ``presentation`` and ``content`` importance.
 
-    An importance is null where the node never has children, or never text of its own.
+    An importance is null where the node never has children, or never text of its own. ``words``
+    are its own per page, and ``branch_words`` those outside links in all of its branch.
     """
     return _importances(_tallied(pages))
 
 
-def extract_main_text(pages: DataFrame) -> DataFrame:
+def extract_main_text(pages: DataFrame, tree: DataFrame | None = None) -> DataFrame:
     """Per row: ``page_id``, ``url`` and ``text``, the kept blocks in page order, one per line.
 
+    ``tree`` is a ``site_style_tree`` of these pages and perhaps others; by default, of these alone.
     Null or empty HTML, or a page that is all furniture, gives the empty text. Pages whose URL is
-    null or has no host count as one site. Repeated rows get the same text.
+    null or has no host count as one site. Repeated rows get the same text, other columns are
+    ignored, and no rows give no rows. One task parses a page, in linear time and memory.
     """
     tally = materialize(_tallied(pages))
-    verdicts = materialize(_kept_elements(tally, _importances(tally)))
+    verdicts = materialize(_kept_places(tally, _importances(tally) if tree is None else tree))
     arrow_type = to_arrow_type(StructType.fromDDL(_BLOCKS))
 
     @F.arrow_udf(_BLOCKS)
     def parse(hosts: pa.Array, htmls: pa.Array) -> pa.Array:
-        parsed = (
-            (digest(repr(_layout(tree))), [block[:2] for block in tree.blocks])
-            for tree in _trees(hosts, htmls)
-        )
-        return pa.array(parsed, arrow_type)
+        return pa.array(map(_placed_blocks, _trees(hosts, htmls)), arrow_type)
 
     blocks = pages.select("page_id", "url", parse(*_host_and_html()).alias("parsed"))
-    kept = F.filter("blocks", lambda block: F.get("kept", block["element"]))
+    kept = F.filter("blocks", lambda block: F.get("kept", block["place"]))
     return (
         blocks.select("page_id", "url", "parsed.*")
         .join(verdicts, "layout", "left")
@@ -93,22 +83,24 @@ def _trees(hosts: pa.Array, htmls: pa.Array) -> Iterator[PageTree]:
     return (PageTree(host.as_py(), html.as_py(), tags) for host, html in zip(hosts, htmls))
 
 
-def _layout(tree: PageTree) -> list[tuple[int, int, float, float]]:
-    """Each element's node and parent, and the weight and floor that markup gives its own text.
+def _layout(tree: PageTree) -> tuple[list[tuple[int, int, int, bool]], dict[int, int]]:
+    """The nodes that a page has, with their parents and markup, and each one's place in that list.
 
     Pages with equal layouts lose the same branches, so each layout is judged once.
     """
-    with_text = {block.element for block in tree.blocks}
-    roles = {tree.elements[index].role for index in with_text}
-    marked = max(roles & {MAIN, ARTICLE}, default=0)
-    layout = []
-    for index, element in enumerate(tree.elements):
-        weight = OUTSIDE_WEIGHT if element.role < marked else 1.0
-        weight = FURNITURE_WEIGHT if element.role == FURNITURE else weight
-        is_prose = element.role == ARTICLE and element.tag not in ("div", "li", "section")
-        floor = ARTICLE_FLOOR if is_prose else 0.0
-        layout.append((element.node, element.parent, weight * (index in with_text), floor))
-    return layout
+    layout, places = [], {}
+    for element in tree.elements:
+        if element.node not in places:
+            parent = places[tree.elements[element.parent].node] if layout else -1
+            places[element.node] = len(layout)
+            layout.append((element.node, parent, element.role, element.tag in FLOW_TAGS))
+    return layout, places
+
+
+def _placed_blocks(tree: PageTree) -> tuple[int, list[tuple[int, str]]]:
+    layout, places = _layout(tree)
+    blocks = [(places[tree.elements[element].node], text) for element, text, _ in tree.blocks]
+    return digest(repr(layout)), blocks
 
 
 def _tallied(pages: DataFrame) -> DataFrame:
@@ -127,20 +119,35 @@ def _tallied(pages: DataFrame) -> DataFrame:
 
 
 def _tally_rows(trees: Iterator[PageTree]) -> list[tuple]:
-    pages, linked, layouts = Counter(), Counter(), {}
+    pages, features, words, unlinked, layouts = Counter(), Counter(), Counter(), Counter(), {}
     for tree in trees:
-        layout = _layout(tree)
+        layout, places = _layout(tree)
         layouts[digest(repr(layout))] = layout
         parents = (element for element in tree.elements if element.children)
-        styles = {("style", parent.node, digest("|".join(parent.children))) for parent in parents}
-        texts = {
-            ("text", tree.elements[element].node, digest(text)): linked_chars / len(text)
-            for element, text, linked_chars in tree.blocks
-        }
-        pages.update([*styles, *texts, *{("node", element.node, 0) for element in tree.elements}])
-        linked.update(texts)
-    counts = [(*feature, count, linked[feature], None) for feature, count in pages.items()]
-    return counts + [("layout", key, None, None, None, layout) for key, layout in layouts.items()]
+        found = {("style", parent.node, digest("|".join(parent.children))) for parent in parents}
+        below = [0] * len(tree.elements)
+        for element, text, linked_chars in tree.blocks:
+            node, count = tree.elements[element].node, text.count(" ") + 1
+            words[node] += count
+            below[element] += round(count * (1 - linked_chars / len(text)))
+            found.update(("text", node, digest(part)) for part in _text_features(text))
+        for element, own in zip(tree.elements, below):
+            unlinked["node", element.node] += own
+        for index, element in reversed(list(enumerate(tree.elements))):
+            unlinked["branch", element.node] += below[index]
+            below[element.parent] += below[index]
+        pages.update(places.keys())
+        features.update(found)
+    return [
+        *((*feature, count, None, None, None) for feature, count in features.items()),
+        *((*at, 0, pages[at[1]], words[at[1]], count, None) for at, count in unlinked.items()),
+        *(("layout", key, None, None, None, None, layout) for key, layout in layouts.items()),
+    ]
+
+
+def _text_features(text: str) -> tuple[str, str, str]:
+    first, last = text.split(" ", EDGE_WORDS), text.rsplit(" ", EDGE_WORDS)
+    return text, " ".join([*first[:EDGE_WORDS], ""]), " ".join(["", *last[-EDGE_WORDS:]])
 
 
 def _importances(tally: DataFrame) -> DataFrame:
@@ -148,69 +155,53 @@ def _importances(tally: DataFrame) -> DataFrame:
 
     For a node with one feature per page, that is the entropy of the features themselves.
     """
-    pages = F.col("pages")
+    pages, words, unlinked = sums = [F.col(name) for name in ("pages", "words", "unlinked")]
 
     def total(kind: str, value: Column) -> Column:
         return F.sum(F.when(F.col("kind") == kind, value))
 
     def importance(kind: str) -> Column:
-        size = total("node", pages)
         spread = total(kind, pages * F.ln(pages)) / total(kind, pages)
         entropy = 1 - spread / F.ln(F.greatest(size, F.lit(2)))
         return (entropy * (size - 1) + PRIOR_PAGES) / (size - 1 + PRIOR_PAGES)
 
-    unlinked = 1 - total("text", F.col("linked")) / total("text", pages)
+    size = total("node", pages)
+    plain_share = F.try_divide(total("node", unlinked), total("node", words))
     return (
         tally.where(F.col("kind") != "layout")
         .groupBy(F.col("key").alias("node"), "kind", "feature")
-        .agg(F.sum(pages).alias("pages"), F.sum("linked").alias("linked"))
+        .agg(*map(F.sum, sums))
+        .toDF("node", "kind", "feature", "pages", "words", "unlinked")
         .groupBy("node")
         .agg(
-            total("node", pages).alias("pages"),
+            size.alias("pages"),
+            (total("node", words) / size).alias("words"),
+            (total("branch", unlinked) / size).alias("branch_words"),
             F.round(importance("style"), 6).alias("presentation"),
-            F.round(importance("text") * unlinked, 6).alias("content"),
+            F.round(importance("text") * plain_share, 6).alias("content"),
         )
     )
 
 
-def _kept_elements(tally: DataFrame, tree: DataFrame) -> DataFrame:
-    """Per ``layout``, whether each of its elements is ``kept``."""
+def _kept_places(tally: DataFrame, tree: DataFrame) -> DataFrame:
+    """Per ``layout``, whether the text of each of its nodes is ``kept``."""
 
     @F.arrow_udf("ARRAY<BOOLEAN>")
     def prune(layouts: pa.Array) -> pa.Array:
-        return pa.array((_pruned(layout.as_py()) for layout in layouts), pa.list_(pa.bool_()))
+        kept = (kept_nodes([Node(**node) for node in layout.as_py()]) for layout in layouts)
+        return pa.array(kept, pa.list_(pa.bool_()))
 
-    elements = (
+    nodes = (
         tally.where(F.col("kind") == "layout")
-        .select(F.col("key").alias("layout"), "elements")
+        .select(F.col("key").alias("layout"), "nodes")
         .dropDuplicates(["layout"])
-        .select("layout", F.posexplode("elements"))
+        .select("layout", F.posexplode("nodes"))
         .select("layout", "pos", "col.*")
     )
-    facts = F.struct("pos", "parent", "weight", "floor", "presentation", "content")
+    placed = F.struct("pos", F.struct(*Node._fields).alias("facts"))
     return (
-        join_lookup(elements, tree, "node")
+        join_lookup(nodes, tree.fillna(0.0), "node")
         .groupBy("layout")
-        .agg(F.sort_array(F.collect_list(facts)).alias("elements"))
-        .select("layout", prune("elements").alias("kept"))
+        .agg(F.sort_array(F.collect_list(placed))["facts"].alias("nodes"))
+        .select("layout", prune("nodes").alias("kept"))
     )
-
-
-def _pruned(elements: list[dict]) -> list[bool]:
-    """Whether each element of a layout keeps its own text.
-
-    Text that lies between child elements takes on their composite importance if that is higher.
-    """
-    composite, below = [0.0] * len(elements), [[] for _ in elements]
-    for index, element in reversed(list(enumerate(elements))):
-        if element["weight"]:
-            content = max(element["content"], element["floor"], _LEAST_CONTENT)
-            composite[index] = element["weight"] * content
-        if below[index]:
-            mean = sum(below[index]) / len(below[index])
-            blend = ATTENUATION + (1 - ATTENUATION) * element["presentation"]
-            composite[index] = max(composite[index], min(element["weight"] or 1.0, mean * blend))
-        if composite[index] and index:
-            below[element["parent"]].append(composite[index])
-    threshold = NOISE_SHARE * max(*composite, _LEAST_CONTENT)
-    return [importance >= threshold for importance in composite]
