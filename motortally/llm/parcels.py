@@ -1,55 +1,107 @@
-"""Shuffling many small NumPy records as one compressed row per sender and receiver.
+"""Shuffling many small NumPy records as compressed rows, between numbered senders and receivers.
 
-A Spark row costs more than a five-byte record does. A parcel never holds fewer than one record, so
-there are at most as many rows as there would be without it.
+A Spark row costs more than a five-byte record does, so records travel in parcels. Among n parties
+that all write to each other there would be n^2 of them. Beyond ``DIRECT_PARTIES``, the parties
+therefore form about sqrt(n) districts, with a relay for each pair of districts. A sender addresses
+one parcel to each of its district's relays, and a relay one to each receiver of the other district.
 """
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 
 from motortally.llm.batches import offsets_of, ranges, run_starts
 
 PARCELS = "sender INT, receiver INT, count LONG, payload BINARY"
+DIRECT_PARTIES = 8192
+
+_NUMBER = np.dtype("<u4")
+
+
+@dataclass(frozen=True)
+class Post:
+    """How parcels travel among ``parties``. A ``district`` of 1 means that they go directly."""
+
+    parties: int
+    district: int
+
+    @classmethod
+    def among(cls, parties: int) -> Post:
+        return cls(parties, 1 if parties <= DIRECT_PARTIES else math.isqrt(parties - 1) + 1)
+
+    @property
+    def has_relays(self) -> bool:
+        return self.district > 1
+
+    def send(self, sender: int, receivers: np.ndarray, items: np.ndarray) -> pa.Table:
+        """The parcels that start each item towards its receiver; ``receivers`` must be sorted."""
+        if not self.has_relays:
+            return _packed(sender, receivers, items)
+        districts = -(-self.parties // self.district)
+        relays = sender // self.district * districts + receivers.astype(np.int64) // self.district
+        return _packed(sender, relays, items, receivers.astype(_NUMBER))
+
+    def relay(self, parcels: pa.Table, item_bytes: int) -> pa.Table:
+        """One relay's parcels, sorted anew by receiver. Each item now names its sender."""
+        senders, items, receivers = _unpacked(parcels, np.dtype(f"V{item_bytes}"), _NUMBER)
+        order = np.argsort(receivers, kind="stable")
+        return _packed(senders[0], receivers[order], items[order], senders[order].astype(_NUMBER))
+
+    def open(self, parcels: pa.Table, dtype: np.dtype) -> Inbox:
+        receiver = parcels["receiver"][0].as_py() if len(parcels) else None
+        if self.has_relays:
+            _, items, senders = _unpacked(parcels, dtype, _NUMBER)
+            return Inbox(receiver, senders, items)
+        return Inbox(receiver, *_unpacked(parcels, dtype))
 
 
-def send(sender: int, receivers: np.ndarray, items: np.ndarray) -> pa.Table:
-    """The parcels that bring each item to its receiver; ``receivers`` must be sorted."""
+@dataclass(frozen=True)
+class Inbox:
+    """The ``items`` of one receiver, by sender and then in the order in which they were sent."""
+
+    receiver: int | None
+    senders: np.ndarray
+    items: np.ndarray
+
+    def places(self) -> np.ndarray:
+        """Each item's index among those of its sender."""
+        firsts = run_starts(self.senders)
+        return ranges(np.zeros_like(firsts), np.diff(np.append(firsts, len(self.senders))))
+
+
+def _packed(sender: int, receivers: np.ndarray, *columns: np.ndarray) -> pa.Table:
     codec = pa.Codec("zstd", compression_level=3)
     firsts = run_starts(receivers)
-    counts = np.diff(np.append(firsts, len(items)))
+    ends = np.append(firsts[1:], len(receivers))[: len(firsts)]
     payloads = [
-        codec.compress(items[first : first + count].tobytes(), asbytes=True)
-        for first, count in zip(firsts.tolist(), counts.tolist())
+        codec.compress(b"".join(column[first:end].tobytes() for column in columns), asbytes=True)
+        for first, end in zip(firsts.tolist(), ends.tolist())
     ]
     return pa.table(
         {
             "sender": np.full(len(firsts), sender, np.int32),
             "receiver": receivers[firsts].astype(np.int32),
-            "count": counts,
+            "count": ends - firsts,
             "payload": pa.array(payloads, pa.binary()),
         }
     )
 
 
-class Inbox:
-    """The ``items`` of one receiver's parcels, by sender and then in the order they were sent."""
-
-    def __init__(self, parcels: pa.Table, dtype: np.dtype):
-        parcels = parcels.sort_by("sender")
-        self.receiver = parcels["receiver"][0].as_py() if len(parcels) else None
-        self._senders, self._counts = parcels["sender"].to_numpy(), parcels["count"].to_numpy()
-        edges = (offsets_of(self._counts) * dtype.itemsize).tolist()
-        codec, content = pa.Codec("zstd"), np.empty(edges[-1], np.uint8)
-        for payload, start, end in zip(parcels["payload"], edges, edges[1:]):
-            unpacked = codec.decompress(payload.as_buffer(), end - start)
-            content[start:end] = np.frombuffer(unpacked, np.uint8)
-        self.items = content.view(dtype)
-
-    def senders(self) -> np.ndarray:
-        return np.repeat(self._senders, self._counts)
-
-    def places(self) -> np.ndarray:
-        """Each item's index in its parcel."""
-        return ranges(np.zeros_like(self._counts), self._counts)
+def _unpacked(parcels: pa.Table, *dtypes: np.dtype) -> list[np.ndarray]:
+    """Per item its parcel's sender, and then each column of the payloads."""
+    parcels, codec = parcels.sort_by("sender"), pa.Codec("zstd")
+    counts, sizes = parcels["count"].to_numpy(), [dtype.itemsize for dtype in dtypes]
+    edges = offsets_of(counts).tolist()
+    columns = [np.empty(edges[-1] * size, np.uint8) for size in sizes]
+    for payload, first, end in zip(parcels["payload"], edges, edges[1:]):
+        count = end - first
+        content = np.frombuffer(codec.decompress(payload.as_buffer(), count * sum(sizes)), np.uint8)
+        for column, size in zip(columns, sizes):
+            column[first * size : end * size] = content[: count * size]
+            content = content[count * size :]
+    senders = np.repeat(parcels["sender"].to_numpy(), counts)
+    return [senders, *(column.view(dtype) for column, dtype in zip(columns, dtypes))]

@@ -30,7 +30,7 @@ from pyspark.sql.types import StructType
 
 from motortally.llm.batches import flat_bytes, offsets_of, portions, ranges, run_starts
 from motortally.llm.corpus import row_key, shuffle_partitions
-from motortally.llm.parcels import PARCELS, Inbox, send
+from motortally.llm.parcels import PARCELS, Post
 from motortally.llm.segments import Segmenter, Segments
 from motortally.llm.suffix_array import PADDING, maximal_repeats
 from motortally.session import materialize
@@ -46,6 +46,7 @@ _UNIQUE, _SHARED, _CROWDED = range(3)
 # is crowded once all those hash values have shown up, which takes about 700 different segments.
 _MARK = np.dtype([("key", "<u4"), ("tag", "u1")])
 _TAG_VALUES = 128
+_VERDICT = np.dtype("u1")
 _HIT = np.dtype([("entry", "<u4"), ("start", "<u2"), ("length", "<u2"), ("first_doc", "<i8")])
 
 
@@ -86,8 +87,9 @@ def search_repeats(
         raise ValueError("the least length of a repeat must be from 2 to 1000 bytes")
     size, most_repeated = _sizes(rows)
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    layout = _Layout(min_length, block_count(size, cores, block_bytes), every_group)
-    tasks, draw = min(layout.count, shuffle_partitions(rows)), row_key()
+    post = Post.among(block_count(size, cores, block_bytes))
+    layout = _Layout(min_length, post, every_group)
+    tasks, draw = min(post.parties, shuffle_partitions(rows)), row_key()
     if most_repeated > block_bytes:
         # No hash can part equal rows. They get serials, which are stored so that retries agree.
         rows = materialize(rows.withColumn("serial", F.monotonically_increasing_id()))
@@ -97,8 +99,13 @@ def search_repeats(
         """Numbered groups dealt out in turn; hashing so few would load the tasks unevenly."""
         return frame.repartitionById(tasks, F.col(number)).groupBy(number)
 
+    def delivered(parcels: DataFrame, item: np.dtype) -> DataFrame:
+        if not post.has_relays:
+            return parcels
+        return in_turn(parcels).applyInArrow(lambda held: post.relay(held, item.itemsize), PARCELS)
+
     def blocks() -> GroupedData:
-        block = F.pmod(draw, F.lit(layout.count)).cast("int")
+        block = F.pmod(draw, F.lit(post.parties)).cast("int")
         return in_turn(rows.withColumn("block", block), "block")
 
     def census(block: pa.Table) -> pa.Table:
@@ -107,6 +114,9 @@ def search_repeats(
     def offer(block: pa.Table, verdicts: pa.Table) -> pa.Table:
         return _Block(block, layout).offer(verdicts)
 
+    def judge(parcels: pa.Table) -> pa.Table:
+        return _judge_marks(parcels, post)
+
     def match(parcels: pa.Table) -> pa.Table:
         return _match_entries(parcels, layout)
 
@@ -115,10 +125,10 @@ def search_repeats(
         verdicts, hits = answers.filter(exchange == 1), answers.filter(exchange == 2)
         return finish(_Block(block, layout).repeats(verdicts, hits))
 
-    marks = blocks().applyInArrow(census, PARCELS)
-    verdicts = in_turn(marks).applyInArrow(_judge_marks, PARCELS)
+    marks = delivered(blocks().applyInArrow(census, PARCELS), _MARK)
+    verdicts = delivered(in_turn(marks).applyInArrow(judge, PARCELS), _VERDICT)
     entries = blocks().cogroup(in_turn(verdicts)).applyInArrow(offer, PARCELS)
-    hits = in_turn(entries).applyInArrow(match, PARCELS)
+    hits = delivered(in_turn(delivered(entries, layout.entry)).applyInArrow(match, PARCELS), _HIT)
     answers = verdicts.selectExpr("*", "1 AS exchange").union(hits.selectExpr("*", "2"))
     return blocks().cogroup(in_turn(answers)).applyInArrow(conclude, schema)
 
@@ -143,10 +153,10 @@ def _sizes(rows: DataFrame) -> tuple[int, int]:
 
 @dataclass(frozen=True)
 class _Layout:
-    """What blocks and buckets agree on. There are ``count`` of each."""
+    """What blocks and buckets agree on. There are ``post.parties`` of each."""
 
     min_length: int
-    count: int
+    post: Post
     every_group: bool
 
     @property
@@ -158,7 +168,7 @@ class _Layout:
 
     def bucket(self, key: np.ndarray) -> np.ndarray:
         """From the top 24 bits of a key; only its low 32 bits are sent along."""
-        return (key >> np.uint64(40)) * np.uint64(min(self.count, 1 << 24)) >> np.uint64(24)
+        return (key >> np.uint64(40)) * np.uint64(min(self.post.parties, 1 << 24)) >> np.uint64(24)
 
 
 class _Block:
@@ -169,7 +179,7 @@ class _Block:
     """
 
     def __init__(self, table: pa.Table, layout: _Layout):
-        self.table, self.layout = table, layout
+        self.table, self.layout, self.post = table, layout, layout.post
         self.number = table["block"][0].as_py()
         self.ids = table["doc_id"].fill_null(0).to_numpy()
         self.data, self.offsets = flat_bytes(table["text"])
@@ -181,17 +191,17 @@ class _Block:
         codes, counts = np.unique(self._mark_codes(), return_counts=True)
         marks = np.empty(len(codes), _MARK)
         marks["key"], marks["tag"] = codes >> np.uint64(8), codes | (counts > 1)
-        return send(self.number, codes >> np.uint64(40), marks)
+        return self.post.send(self.number, codes >> np.uint64(40), marks)
 
     def offer(self, verdicts: pa.Table) -> pa.Table:
         buckets, entries, _ = self._entries(self._candidates(verdicts))
-        return send(self.number, buckets, entries)
+        return self.post.send(self.number, buckets, entries)
 
     def repeats(self, verdicts: pa.Table, answers: pa.Table) -> BlockRepeats:
         candidates = self._candidates(verdicts)
         buckets, _, entry_of = self._entries(candidates)
-        inbox = Inbox(answers, _HIT)
-        hit_entries = np.searchsorted(buckets, inbox.senders()) + inbox.items["entry"]
+        inbox = self.post.open(answers, _HIT)
+        hit_entries = np.searchsorted(buckets, inbox.senders) + inbox.items["entry"]
         candidate, hit = _pairs(entry_of, hit_entries)
         hits = inbox.items[hit]
         start = candidates.start[candidate] + hits["start"]
@@ -206,7 +216,7 @@ class _Block:
 
     def _candidates(self, verdicts: pa.Table) -> Segments:
         _, mark_of = np.unique(self._mark_codes(), return_inverse=True)
-        verdict = Inbox(verdicts, np.dtype("u1")).items[mark_of]
+        verdict = self.post.open(verdicts, _VERDICT).items[mark_of]
         whole = self.segments.where(verdict == _SHARED)
         split = self.segmenter.single_windows(self.segments.where(verdict == _CROWDED))
         return Segments(*map(np.concatenate, zip(whole, split)))
@@ -233,21 +243,21 @@ class _Block:
         return distinct["bucket"].astype(np.int64), entries, entry_of
 
 
-def _judge_marks(parcels: pa.Table) -> pa.Table:
+def _judge_marks(parcels: pa.Table, post: Post) -> pa.Table:
     """Tell each block, mark by mark, whether the key is unique, shared or crowded."""
-    inbox = Inbox(parcels, _MARK)
+    inbox = post.open(parcels, _MARK)
     tags = inbox.items["tag"]
     keys, key_of = np.unique(inbox.items["key"], return_inverse=True)
     shared = np.bincount(key_of, 1 + (tags & 1)) > 1
     variants = np.sort(key_of * _TAG_VALUES + (tags >> 1))
     variety = np.bincount(variants[run_starts(variants)] // _TAG_VALUES, minlength=len(keys))
     verdict = np.select([variety == _TAG_VALUES, shared], [_CROWDED, _SHARED], _UNIQUE)
-    return send(inbox.receiver, inbox.senders(), verdict.astype(np.uint8)[key_of])
+    return post.send(inbox.receiver, inbox.senders, verdict.astype(_VERDICT)[key_of])
 
 
 def _match_entries(parcels: pa.Table, layout: _Layout) -> pa.Table:
     """Tell each block the repeats in each of its entries, and the smallest id in their groups."""
-    inbox = Inbox(parcels, layout.entry)
+    inbox = layout.post.open(parcels, layout.entry)
     segments, segment_of = _distinct(inbox.items["segment"])
     first_doc = _least(segment_of, inbox.items["first_doc"], len(segments))
 
@@ -272,7 +282,7 @@ def _match_entries(parcels: pa.Table, layout: _Layout) -> pa.Table:
     entry, hit = _pairs(segment_of, hits["entry"])
     answers = hits[hit]
     answers["entry"] = inbox.places()[entry]
-    return send(inbox.receiver, inbox.senders()[entry], answers)
+    return layout.post.send(inbox.receiver, inbox.senders[entry], answers)
 
 
 def _outline(hits: np.ndarray) -> np.ndarray:

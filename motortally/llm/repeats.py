@@ -1,9 +1,10 @@
-"""Removing and listing the passages that repeat across documents.
+"""Removing the passages that repeat across documents.
 
 Texts are UTF-8 bytes. A byte goes if a string of ``min_length`` bytes that covers it also occurs in
 a document with a smaller id, so the first occurrence stays (Lee et al. 2022). ``repeat_search``
-finds every occurrence of each maximal repeat, together with the smallest id in its group; the
-occurrences in other documents cover exactly those bytes.
+finds every occurrence of each repeat that is maximal within its segments, together with the
+smallest id in its group; the occurrences in other documents cover exactly those bytes.
+``long_repeats`` lists the same repeats at their full length.
 """
 
 from __future__ import annotations
@@ -12,15 +13,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from motortally.llm.batches import binaries, offsets_of
-from motortally.llm.corpus import boxed, id_and_text, text_of
+from motortally.llm.corpus import boxed, text_of
 from motortally.llm.repeat_search import BLOCK_BYTES, BlockRepeats, search_repeats
-from motortally.operators.joins import join_lookup
-from motortally.session import materialize
 
 MIN_LENGTH = 50
 
@@ -38,7 +37,8 @@ def cut_repeats(
     With ``whole_characters``, a character that loses a byte goes altogether, so ``kept`` is valid
     UTF-8. A repeat inside one document, or between rows with the same id, stays. A row with a null
     id has no place in the order: it loses nothing and takes nothing from others. ``text`` itself is
-    not returned.
+    not returned. A null text counts as empty, and no rows give no rows. A text longer than a block
+    makes its block that large, and needs some thirty times its size in memory.
     """
     ids = F.col("doc_id").cast("long")
     rows = boxed(documents, "n_bytes", "spans", "kept", doc_id=ids, text=text_of())
@@ -67,53 +67,6 @@ def remove_repeats(documents: DataFrame, min_length: int = MIN_LENGTH) -> DataFr
     return cut.where(~changed | kept.rlike(r"\S")).select(row.alias("row")).select("row.*")
 
 
-def repeat_groups(
-    documents: DataFrame, min_length: int = MIN_LENGTH, block_bytes: int = BLOCK_BYTES
-) -> DataFrame:
-    """Every occurrence of the repeats that span documents, for inspecting what a corpus shares.
-
-    Columns: ``group_id``, ``length``, ``occurrences``, ``first_doc_id``, ``doc_id`` and ``start``,
-    in bytes. Repeats are maximal within their segments; overlapping ones with the same occurrences
-    are joined into one. A repeat around a more widespread one is listed as its two sides. Rows
-    with a null id are left out, and rows with the same id are taken to hold the same text.
-    """
-    rows, schema = id_and_text(documents), "repeat BINARY, doc_id LONG, start LONG"
-    found = search_repeats(rows, _list, schema, min_length, block_bytes, every_group=True)
-    found = materialize(found.distinct())
-    firsts = found.groupBy("repeat").agg(F.min(F.struct("doc_id", "start")).alias("first"))
-    shift = F.col("start") - F.col("first.start")
-    pieces = (
-        join_lookup(found, firsts, "repeat")
-        .groupBy("repeat", "first")
-        .agg(
-            F.bit_xor(F.xxhash64("doc_id", shift)).alias("shape"),
-            F.count("*").alias("occurrences"),
-            F.max("doc_id").alias("last_doc_id"),
-        )
-        .where(F.col("last_doc_id") > F.col("first.doc_id"))
-    )
-    return join_lookup(found, _joined(pieces), "repeat").select(
-        "group_id", "length", "occurrences", "first_doc_id", "doc_id", "start"
-    )
-
-
-def _joined(pieces: DataFrame) -> DataFrame:
-    """One row per chain of overlapping repeats whose occurrences lie the same distances apart."""
-    end = F.col("first.start") + F.length("repeat")
-    along = Window.partitionBy("first.doc_id", "shape").orderBy("first.start", "repeat")
-    reach = F.max(end).over(along.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        pieces.withColumn("detached", F.coalesce(F.col("first.start") > reach, F.lit(True)))
-        .withColumn("chain", F.count_if("detached").over(along))
-        .groupBy(F.col("first.doc_id").alias("first_doc_id"), "shape", "chain", "occurrences")
-        .agg(
-            F.min_by("repeat", "first.start").alias("repeat"),
-            (F.max(end) - F.min("first.start")).alias("length"),
-        )
-        .withColumn("group_id", F.xxhash64("first_doc_id", "shape", "chain"))
-    )
-
-
 def _later_spans(block: BlockRepeats, whole_characters: bool) -> tuple[np.ndarray, ...]:
     """Row, start and end of the maximal runs of bytes that repeat a document with a smaller id."""
     later = block.first_doc < block.doc_id
@@ -123,7 +76,11 @@ def _later_spans(block: BlockRepeats, whole_characters: bool) -> tuple[np.ndarra
         for _ in range(3):
             start = start - (continues[start] & (start > block.offsets[row]))
             end = end + (continues[end] & (end < block.offsets[row + 1]))
+    return united(row, start, end)
 
+
+def united(row: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Spans of a block in order, with those of one row that overlap or touch made one."""
     order = np.argsort(start)
     row, start, reach = row[order], start[order], np.maximum.accumulate(end[order])
     opens = np.ones(len(row), np.bool_)
@@ -147,10 +104,3 @@ def _cut(block: BlockRepeats, whole_characters: bool) -> pa.Table:
             "kept": binaries(block.data[stays], kept_offsets),
         }
     )
-
-
-def _list(block: BlockRepeats) -> pa.Table:
-    data, ends = block.data.tobytes(), (block.start + block.length).tolist()
-    repeats = (data[start:end] for start, end in zip(block.start.tolist(), ends))
-    columns = [pa.array(repeats, pa.binary()), block.doc_id, block.start - block.offsets[block.row]]
-    return pa.table(columns, names=["repeat", "doc_id", "start"])

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import hashlib
 import random
 from collections import defaultdict
 from itertools import groupby
@@ -10,13 +11,16 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from motortally.llm import parcels
 from motortally.llm.batches import flat_bytes
+from motortally.llm.long_repeats import repeat_groups
+from motortally.llm.queries import repeated_bytes
 from motortally.llm.repeat_search import BLOCK_BYTES, block_count, search_repeats
-from motortally.llm.repeats import cut_repeats, remove_repeats, repeat_groups
+from motortally.llm.repeats import cut_repeats, remove_repeats
 from motortally.llm.segments import Segmenter
 from motortally.llm.suffix_array import PADDING, maximal_repeats
 from tests.compare import in_order, plan_of, rows_of
-from tests.llm.texts import awkward_rows, awkward_texts, documents, frame, prose
+from tests.llm.texts import awkward_rows, awkward_texts, corpus_sql, documents, frame, prose
 
 
 def brute_force(rows, width):
@@ -148,3 +152,58 @@ def test_groups_list_all_occurrences_at_full_length(spark):
         (size, 4, 0): [(0, 1), (1, 2), (2, 3), (2, size + 4)],
         (len(other.encode()), 2, 1): [(1, size + 3), (3, 1)],
     }
+
+
+def maximal_repeats_by_hand(texts, least):
+    """Grow each window's occurrences byte by byte, and note where they part ways."""
+    pending = defaultdict(list)
+    for doc_id, text in enumerate(texts):
+        for at in range(len(text) - least + 1):
+            pending[text[at : at + least]].append((doc_id, at))
+    while pending:
+        repeat, places = pending.popitem()
+        before = {texts[doc_id][at - 1 : at] or doc_id for doc_id, at in places}
+        if len(before) > 1 and len({doc_id for doc_id, _ in places}) > 1:
+            after = [texts[doc_id][at + len(repeat) :][:1] for doc_id, at in places]
+            if len(set(after)) > 1 or b"" in after:
+                yield len(repeat), places
+            for place, byte in zip(places, after):
+                if byte:
+                    pending[repeat + byte].append(place)
+
+
+def test_nested_and_overlapping_groups_equal_brute_force_and_cover_what_is_cut(spark):
+    draw, source = random.Random(1), prose(9, 200)
+    starts = [[draw.randrange(len(source)) for _ in range(3)] for _ in range(12)]
+    texts = ["".join(source[at : at + draw.randint(40, 500)] for at in row) for row in starts]
+    texts += [source, source, source[:411], source[150:260], "ab" * 60, "ba" * 40, "", "x" * 55]
+    found = rows_of(repeat_groups(documents(spark, texts), block_bytes=5000))
+    groups = [(key, [row[4:] for row in rows]) for key, rows in groupby(found, lambda r: r[:4])]
+    expected = sorted(maximal_repeats_by_hand([text.encode() for text in texts], 50))
+    assert sorted((key[1], places) for key, places in groups) == expected
+    assert all(key[2:] == (len(places), places[0][0]) for key, places in groups)
+
+    covered = {(d, at + n) for _, size, _, first, d, at in found if d > first for n in range(size)}
+    spans = [(d, *span) for d, cut, _ in brute_force(enumerate(texts), 50) for span in cut]
+    assert covered == {(d, at + n) for d, at, size in spans for n in range(size)}
+
+
+def test_relays_keep_the_parcels_of_a_block_few_and_change_no_result(spark, monkeypatch):
+    terabyte = parcels.Post.among(block_count(1 << 40, 8))
+    everyone = np.arange(terabyte.parties)
+    assert len(terabyte.send(7, everyone, everyone)) == 512
+
+    monkeypatch.setattr(parcels, "DIRECT_PARTIES", 2)
+    texts = [f"{prose(n, 30)} {prose(n % 7, 25)} {prose(n + 500, 5)}" for n in range(7, 200)]
+    cut = cut_repeats(documents(spark, texts), block_bytes=7000)
+    assert cuts(cut) == in_order(brute_force(enumerate(texts), 50))
+
+
+def test_the_query_equals_brute_force(spark, sample_dir):
+    small = sample_dir.replace("sf0.01", "sf0.001")
+    texts, expected = corpus_sql(small, "SELECT doc_id, text FROM documents"), []
+    for doc_id, spans, kept in brute_force(texts, 50):
+        removed = sum(length for _, length in spans)
+        digest = hashlib.sha256(kept).hexdigest()
+        expected.append((doc_id, len(kept) + removed, removed, len(spans), digest))
+    assert rows_of(repeated_bytes(spark, small)) == sorted(expected)
