@@ -4,9 +4,11 @@ A document contains an item if it has at least ``threshold`` of the item's disti
 Jaccard similarity can be tiny all the same, so signatures of one fixed length would miss the pair.
 
 1. Items are partitioned by size, in powers of two. Each partition has its own MinHash signature
-   length k, set by its upper size; an item's signature is its k smallest shingle hashes.
-2. A document's sketch is all its hashes up to the largest in any signature. It is looked up in the
-   signatures of the partitions whose items the document is large enough to contain.
+   length k, set by its upper size; an item's signature is its k smallest shingle hashes. An item
+   with fewer words than a shingle is one shorter shingle, in a partition for that number of words.
+2. A document's sketch is all its hashes, at every shingle length in use, up to the largest in any
+   signature. It is looked up in the partitions whose items the document is large enough to contain.
+   If the signatures are too many to broadcast, a Bloom filter of them goes ahead of the shuffle.
 3. k exceeds the number of shingles that an item of the partition may lack. A containing document
    must therefore hit a known number of signature values, and no true pair is lost.
 4. Pairs with that many hits are verified on the shingles' texts.
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 
 from motortally.functions.evaluation import computed_once
 from motortally.llm.corpus import boxed, id_and_text, row_key, text_of
-from motortally.llm.shingles import SHINGLE_WORDS, let, shingle_hashes, shingle_texts
+from motortally.llm.shingles import SHINGLE_WORDS, joined_shingles, let, shingle_hashes, words_of
 from motortally.operators.joins import MAX_BROADCAST_ROWS, join_lookup
 from motortally.session import materialize
 
@@ -31,6 +33,9 @@ THRESHOLD = 0.8
 SURE_HITS = 4
 # Candidates carry their items' texts. Up to this size they are broadcast, beyond it shuffled.
 MAX_BROADCAST_BYTES = 16 << 20
+# The Bloom filter is a table of at most this many 64-bit words, whatever the benchmark's size. It
+# passes some 0.2% of other hashes at a million signature values, and 10% at six million.
+FILTER_WORDS, _BITS_PER_VALUE = 499_979, 4
 
 
 def find_leaks(
@@ -42,8 +47,9 @@ def find_leaks(
     """Each (``doc_id``, ``item_id``, ``containment``) at or above ``threshold``.
 
     ``benchmark`` has ``item_id`` and ``text``. An item without words is never found, and one
-    shorter than a shingle only in a document of just those words. Repeated rows on either side
-    count once; null ids are reported as null.
+    shorter than a shingle wherever its words stand in a row. Repeated rows on either side count
+    once, null ids are reported as null, other columns are ignored, and an empty table on either
+    side gives no leak. One task holds all the shingles of a text.
     """
     judged = _with_leaks(id_and_text(documents), benchmark, threshold, shingle_words)
     return judged.select("row.doc_id", F.inline("leaks")).distinct()
@@ -91,7 +97,7 @@ def _with_leaks(
     rows = boxed(documents, doc_key=row_key())
     items = materialize(_signed_items(benchmark, threshold, shingle_words))
     suspects = materialize(
-        _candidates(rows.select("doc_key", "row.text"), items, shingle_words)
+        _candidates(rows.select("doc_key", "row.text"), items)
         .join(items, "item_key")
         .groupBy("doc_key")
         .agg(
@@ -103,20 +109,32 @@ def _with_leaks(
     (size,) = suspects.agg(F.zeroifnull(F.sum("bytes"))).first()
     suspects = suspects.hint("broadcast" if size <= MAX_BROADCAST_BYTES else "merge")
 
-    def verified(present: Column) -> Column:
+    def verified(words: Column, present: Column) -> Column:
+        def share(own: Column) -> Column:
+            wanted = F.array_distinct(joined_shingles(own, shingle_words))
+            found = let(wanted, lambda its: F.size(F.array_intersect(present, its)) / F.size(its))
+            in_a_row = _spaced(words).contains(_spaced(own)).cast("double")
+            return F.when(F.size(own) < shingle_words, in_a_row).otherwise(found)
+
         def measured(item: Column) -> Column:
-            wanted = F.array_distinct(shingle_texts(item["item_text"], shingle_words))
-            share = let(wanted, lambda own: F.size(F.array_intersect(present, own)) / F.size(own))
-            return F.struct(item["item_id"].alias("item_id"), share.alias("containment"))
+            containment = let(words_of(item["item_text"]), share).alias("containment")
+            return F.struct(item["item_id"].alias("item_id"), containment)
 
         shares = F.transform("items", measured)
         return F.filter(shares, lambda leak: leak["containment"] >= threshold)
 
-    leaks = let(shingle_texts(F.col("row.text"), shingle_words), verified)
+    def of_words(words: Column) -> Column:
+        return let(joined_shingles(words, shingle_words), lambda present: verified(words, present))
+
+    leaks = let(words_of(F.col("row.text")), of_words)
     leaks = F.when(F.col("items").isNotNull(), leaks).otherwise(F.array())
     return rows.join(suspects, "doc_key", "left").select("row", computed_once(leaks=leaks))
 
 
+def _spaced(words: Column) -> Column:
+    return F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+
+
 def _signed_items(benchmark: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
     """Each item's ``signature``, the hits it needs, and the size a document needs to contain it."""
 
@@ -137,6 +155,7 @@ def _signed_items(benchmark: DataFrame, threshold: float, shingle_words: int) ->
             F.xxhash64("item_id", "item_text").alias("item_key"),
             "item_id",
             "item_text",
+            F.least(F.size(words_of(F.col("item_text"))), F.lit(shingle_words)).alias("width"),
             signature.alias("signature"),
             (F.size(signature) - may_lack(size)).alias("hits_needed"),
             (lower_size - may_lack(lower_size)).alias("size_needed"),
@@ -144,22 +163,34 @@ def _signed_items(benchmark: DataFrame, threshold: float, shingle_words: int) ->
     )
 
 
-def _candidates(texts: DataFrame, items: DataFrame, shingle_words: int) -> DataFrame:
+def _candidates(texts: DataFrame, items: DataFrame) -> DataFrame:
     """Pairs with enough signature hits. An index of few rows is broadcast, a larger shuffled."""
     values = F.col("signature")
-    entries, ceiling = items.agg(F.sum(F.size(values)), F.max(F.array_max(values))).first()
+    figures = F.sum(F.size(values)), F.max(F.array_max(values)), F.collect_set("width")
+    entries, ceiling, widths = items.agg(*figures).first()
     index = items.select("item_key", "hits_needed", "size_needed", F.explode(values).alias("hash"))
     sketches = (
-        texts.select("doc_key", computed_once(hashes=shingle_hashes(F.col("text"), shingle_words)))
+        texts.select("doc_key", computed_once(hashes=shingle_hashes(F.col("text"), *widths)))
         .select("doc_key", F.size("hashes").alias("size"), "hashes")
         .select("doc_key", "size", F.explode("hashes").alias("hash"))
         .where(F.col("hash") <= F.lit(ceiling))
     )
+    small = (entries or 0) <= MAX_BROADCAST_ROWS
     return (
-        join_lookup(sketches, index, "hash", small=(entries or 0) <= MAX_BROADCAST_ROWS)
+        join_lookup(sketches if small else _possible(sketches, index), index, "hash", small=small)
         .where(F.col("size") >= F.col("size_needed"))
         .groupBy("doc_key", "item_key", "hits_needed")
         .agg(F.count_distinct("hash").alias("hits"))
         .where(F.col("hits") >= F.col("hits_needed"))
         .select("doc_key", "item_key")
     )
+
+
+def _possible(sketches: DataFrame, index: DataFrame) -> DataFrame:
+    """The rows whose ``hash`` may be in ``index``, which includes all whose hash is."""
+    word = F.pmod("hash", F.lit(FILTER_WORDS)).alias("word")
+    places = (f"int(shiftright(hash, {6 * n}) & 63)" for n in range(_BITS_PER_VALUE))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    words = index.groupBy(word).agg(F.bit_or(bits).alias("bits"))
+    probed = sketches.select("*", word).join(F.broadcast(words), "word")
+    return probed.where(F.col("bits").bitwiseAND(bits) == bits).select(sketches.columns)

@@ -1,5 +1,7 @@
 """DuckDB SQL for the parts of the corpus queries that SQL can state, by exhaustive means."""
 
+from motortally.llm.shingles import UNSPACED
+
 # ``crc32`` is not built into DuckDB and must be registered.
 WORD_FREQUENCY_SCORES = r"""
 WITH tokens AS (
@@ -17,17 +19,24 @@ FROM tokens LEFT JOIN counts USING (token), totals
 GROUP BY doc_id, held_out, n
 """
 
-BENCHMARK_CONTAMINATION = r"""
+BENCHMARK_CONTAMINATION = rf"""
 WITH texts AS (
     SELECT 'document' AS side, doc_id AS id, text FROM documents
     UNION ALL SELECT 'item', item_id, text FROM benchmark),
+split AS (
+    SELECT side, id, regexp_extract_all(
+        regexp_replace(lower(text), '[{UNSPACED}]', ' \0 ', 'g'), '[\pL\pM\pN]+') AS list
+    FROM texts),
+widths AS (SELECT DISTINCT least(len(list), 5) AS width FROM split WHERE side = 'item'),
 words AS (
     SELECT side, id, unnest(list) AS word, generate_subscripts(list, 1) AS place, len(list) AS n
-    FROM (SELECT *, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS list FROM texts)),
+    FROM split),
+runs AS (
+    SELECT side, id, n, list(word) OVER five AS run FROM words
+    WINDOW five AS (PARTITION BY side, id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)),
 shingles AS (
-    SELECT DISTINCT side, id, string_agg(word, ' ') OVER five AS shingle FROM words
-    WINDOW five AS (PARTITION BY side, id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
-    QUALIFY place <= greatest(n - 4, 1)),
+    SELECT DISTINCT side, id, run[:width] AS shingle FROM runs, widths
+    WHERE width BETWEEN 1 AND len(run) AND (side = 'document' OR width = least(n, 5))),
 items AS (
     SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS size
     FROM shingles WHERE side = 'item'),

@@ -1,7 +1,8 @@
 """Word shingles as Spark expressions.
 
 A word is a run of letters, marks and digits, in lower case, so punctuation and spacing do not
-matter. A text with fewer words than a shingle has one shingle of them all; without words, none.
+matter. In scripts that are written without spaces, each character counts as a word. A text with
+fewer words than a shingle has one shingle of them all; without words, none.
 """
 
 from __future__ import annotations
@@ -12,7 +13,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
-_WORD = r"[a-z\p{L}\p{M}\p{N}]+"
+# The Unicode blocks of Thai and Lao, Myanmar, Khmer, kana, and the CJK ideographs.
+UNSPACED = (
+    r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{FF66}-\x{FF9F}"
+    r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+)
+_WORD = rf"(?! )(?:[a-z[\pL\pM\pN&&[^{UNSPACED}]]]+|[\pL\pM\pN])"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -20,26 +26,37 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def shingle_hashes(text: Column, size: int = SHINGLE_WORDS) -> Column:
-    """A hash in [0, 2^63) of every shingle, in text order and with repeats."""
-    return _each_shingle(text, size, lambda words: F.shiftrightunsigned(F.xxhash64(*words), 1))
+def words_of(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
+
+
+def shingle_hashes(text: Column, *sizes: int) -> Column:
+    """A hash in [0, 2^63) of every shingle of each size, in text order and with repeats."""
+
+    def hashed(words: list[Column]) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(*words), 1)
+
+    def of_all_sizes(words: Column) -> Column:
+        return F.concat(*[_each_shingle(words, size, hashed) for size in sizes or [SHINGLE_WORDS]])
+
+    return let(words_of(text), of_all_sizes)
 
 
 def shingle_texts(text: Column, size: int = SHINGLE_WORDS) -> Column:
     """Every shingle as its words joined by spaces, in text order and with repeats."""
-    return _each_shingle(text, size, lambda words: F.concat_ws(" ", *words))
+    return let(words_of(text), lambda words: joined_shingles(words, size))
+
 
+def joined_shingles(words: Column, size: int) -> Column:
+    return _each_shingle(words, size, lambda some: F.concat_ws(" ", *some))
 
-def _each_shingle(text: Column, size: int, combine: Callable[[list[Column]], Column]) -> Column:
+
+def _each_shingle(words: Column, size: int, combine: Callable[[list[Column]], Column]) -> Column:
     if size < 1:
         raise ValueError("a shingle needs at least one word")
 
-    def shingles(words: Column) -> Column:
-        def shingle(first: Column, at: Column) -> Column:
-            return combine([first, *[F.get(words, at + n) for n in range(1, size)]])
-
-        count = F.greatest(F.size(words) - (size - 1), F.lit(1))
-        return F.transform(F.slice(words, 1, count), shingle)
+    def shingle(first: Column, at: Column) -> Column:
+        return combine([first, *[F.get(words, at + n) for n in range(1, size)]])
 
-    lowered = F.lower(F.coalesce(text, F.lit("")))
-    return let(F.regexp_extract_all(lowered, F.lit(_WORD), 0), shingles)
+    count = F.greatest(F.size(words) - (size - 1), F.lit(1))
+    return F.transform(F.slice(words, 1, count), shingle)

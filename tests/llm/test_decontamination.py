@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import product
 
 import pytest
 
@@ -44,6 +45,23 @@ def test_every_pair_at_the_threshold_is_found(spark, configure, monkeypatch, bro
     assert_same_rows(rows_of(leaks), [row for row in shares if row[2] >= 0.8])
 
 
+@pytest.mark.parametrize("broadcast_limit", [500_000, 0])
+def test_short_and_unspaced_items_equal_a_substring_search(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_ROWS", broadcast_limit)
+    items = [prose(seed, 1 + seed % 4) for seed in range(12)]
+    items += ["太阳系中最大的行星是哪一颗请回答", "行星", "สวัสดี"]
+    texts = [f"{prose(seed, 300)} {item} {prose(-seed, 40)}" for seed, item in enumerate(items, 50)]
+    texts += ["今天的问题是太阳系中最大的行星是哪一颗请回答谢谢", prose(3, 3), items[2]]
+
+    def holds(text, item):
+        return f" {item} " in f" {text} " if item in items[:12] else item in text
+
+    pairs = product(enumerate(texts), enumerate(items))
+    expected = [(d, i, 1.0) for (d, text), (i, item) in pairs if holds(text, item)]
+    leaks = find_leaks(documents(spark, texts), frame(spark, enumerate(items), ITEMS))
+    assert rows_of(leaks) == expected
+
+
 def test_the_query_matches_an_exhaustive_join(spark, sample_dir):
     found = rows_of(benchmark_contamination(spark, sample_dir))
     assert any(row[1] for row in found)
