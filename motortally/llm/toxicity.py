@@ -19,7 +19,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motortally.llm.batches import (
@@ -35,7 +35,8 @@ from motortally.llm.fuzzy_lexicon import ANY_ENDING, NO_TERM, FuzzyLexicon
 from motortally.operators.joins import MAX_BROADCAST_ROWS, join_lookup
 from motortally.session import materialize, scratch_scope
 
-LEXICON_SIZE = 2000
+# The labelled documents that are learned from. This alone bounds the size of a model.
+MAX_EXAMPLES = 500_000
 MAX_EDITS = 1
 # Words on either side of a hit that are its context, and words in the window of densest abuse.
 CONTEXT_WORDS, PEAK_WORDS = 4, 100
@@ -58,13 +59,11 @@ _MEASURES = """
 """
 _WORD_BYTES = bytes(byte >= 0x80 or chr(byte).isalnum() or byte in b"*@$" for byte in range(256))
 _UNMASK = bytes.maketrans(*("".join(side).encode() for side in zip(*LOOK_ALIKES.items())))
-_MAX_TERM_BYTES = 64
-_LOOK_ALIKES_PER_TERM = 50
 # The log likelihood ratio that admits a word to the lexicon, and that at which it weighs 0.5.
 _LEAST_SURPRISE, _HALF_SURPRISE = 6.0, 20.0
 # A stem speaks for words that nobody has labelled, so it needs more evidence than a word.
 _LEAST_STEM_SURPRISE = 2 * _LEAST_SURPRISE
-_SHORTEST_STEM, _LONGEST_STEM = 4, 10
+_SHORTEST_STEM = 4
 
 
 @dataclass(frozen=True)
@@ -80,10 +79,13 @@ class ToxicityModel:
 def train_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
-    lexicon_size: int = LEXICON_SIZE,
+    max_examples: int = MAX_EXAMPLES,
     max_edits: int = MAX_EDITS,
 ) -> ToxicityModel:
-    """Learn the terms, their innocent neighbours and the curve from every labelled document.
+    """Learn the terms, their innocent neighbours and the curve from the labelled documents.
+
+    If more than ``max_examples`` ids have a label, about that many are drawn by a hash. Of those
+    texts every word counts, whatever its length, and every telling word and stem is kept.
 
     ``labels`` has ``doc_id`` and ``toxic``. Null ids and labels are ignored, and an id with both
     labels is toxic. Without examples of both kinds the lexicon is empty and nothing is flagged.
@@ -91,11 +93,15 @@ def train_toxicity_model(
     with scratch_scope():
         marks = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean")).dropna()
         marks = materialize(marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-        small = marks.count() <= MAX_BROADCAST_ROWS
+        labelled = marks.count()
+        if labelled > max_examples:
+            marks = materialize(marks.where(F.pmod(F.xxhash64("doc_id"), labelled) < max_examples))
+            labelled = marks.count()
+        small = labelled <= MAX_BROADCAST_ROWS
         examples = join_lookup(id_and_text(documents), marks, "doc_id", small=small).drop("doc_id")
         examples = examples if small else materialize(examples)
         usage = materialize(_word_usage(examples))
-        model = ToxicityModel(_telling_terms(usage, lexicon_size), max_edits=max_edits)
+        model = ToxicityModel(_telling_terms(usage), max_edits=max_edits)
         if not model.terms:
             return model
         model = replace(model, innocent=_innocent_neighbours(usage, model))
@@ -106,6 +112,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per row: ``doc_id``, ``score`` from 0 to 1, ``n_hits``, ``n_misspelt`` and ``n_quoted``.
 
     Only the text decides, so equal texts tie. A null or empty one has no hits and a low score.
+    Repeated rows are scored each, other columns are ignored, and no rows give no rows. A long text
+    is scored whole by one task, in some twenty times its size.
     """
     measured = id_and_text(documents).select("doc_id", _measures(model).alias("measures"))
     counts = [f"measures.{name}" for name in ("n_hits", "n_misspelt", "n_quoted")]
@@ -227,7 +235,7 @@ def _word_usage(examples: DataFrame) -> DataFrame:
     uses, one = F.col("count"), F.lit(1)
     return (
         examples.mapInArrow(count, "word STRING, kind STRING, neighbour STRING, count LONG")
-        .where(F.octet_length("word").between(1, _MAX_TERM_BYTES))
+        .where(F.col("word") != "")
         .groupBy("word", "kind", F.hash("neighbour").alias("neighbour"))
         .agg(F.sum(uses).alias("count"))
         .groupBy("word")
@@ -267,14 +275,21 @@ def _stem_usage(usage: DataFrame) -> DataFrame:
 
     The toxic uses of its strongest branch in the trie are left out. A stem therefore counts only
     where toxic forms part ways, and one insult does not taint all words that begin like it.
+    Those forks lie where neighbours among the sorted toxic words differ, at any depth.
     """
     word, size, toxic = F.col("word"), F.col("size"), F.col("toxic")
-    sizes = F.sequence(F.lit(_SHORTEST_STEM), F.least(F.length(word), F.lit(_LONGEST_STEM)))
+    words = usage.where(F.length(word) >= _SHORTEST_STEM)
+    words = words.withColumn("root", F.left(word, F.lit(_SHORTEST_STEM)))
+    previous = F.lag(word).over(Window.partitionBy("root").orderBy(word))
+    agreed = F.zip_with(F.split(word, ""), F.split("previous", ""), lambda a, b: a.eqNullSafe(b))
+    pairs = words.where(toxic > 0).withColumn("previous", previous).dropna(subset=["previous"])
+    depth = (F.array_position(agreed, False) - 1).cast("int").alias("size")
+    forks = pairs.select("root", depth).distinct()
     stem = F.concat(F.left(word, size), F.lit(ANY_ENDING))
     branch = F.when(toxic > 0, F.substring(word, size + 1, 1))
     return (
-        usage.where(F.length(word) >= _SHORTEST_STEM)
-        .withColumn("size", F.explode(sizes))
+        words.join(forks, "root")
+        .where(F.length(word) >= size)
         .groupBy(stem.alias("word"), branch)
         .agg(F.sum("clean").alias("clean"), F.sum(toxic).alias("toxic"))
         .groupBy("word")
@@ -282,8 +297,8 @@ def _stem_usage(usage: DataFrame) -> DataFrame:
     )
 
 
-def _telling_terms(usage: DataFrame, lexicon_size: int) -> dict[str, float]:
-    """The words and stems most surprisingly confined to toxic texts, weighted by that surprise."""
+def _telling_terms(usage: DataFrame) -> dict[str, float]:
+    """The words and stems that are surprisingly confined to toxic texts, the weightiest first."""
     all_toxic, all_clean = usage.agg(F.sum("toxic"), F.sum("clean")).first()
     if not all_toxic or not all_clean:
         return {}
@@ -296,12 +311,12 @@ def _telling_terms(usage: DataFrame, lexicon_size: int) -> dict[str, float]:
     words = usage.where(surprise >= _LEAST_SURPRISE)
     stems = _stem_usage(usage).where(surprise >= _LEAST_STEM_SURPRISE)
     telling = words.unionByName(stems).where(share >= (1 + usual) / 2)
-    ranked = telling.select("word", weight.alias("weight")).orderBy(F.desc("weight"), "word")
-    return dict(ranked.limit(lexicon_size).collect())
+    terms = telling.select("word", weight).collect()
+    return dict(sorted(terms, key=lambda term: (-term[1], term[0])))
 
 
 def _innocent_neighbours(usage: DataFrame, model: ToxicityModel) -> frozenset[str]:
-    """The commonest words of clean documents that would pass for a misspelling or a stem's form.
+    """The words of clean documents that would pass for a misspelling or a stem's form.
 
     A form has its stem's evidence against it, so it takes more than one clean use to clear it.
     """
@@ -316,9 +331,7 @@ def _innocent_neighbours(usage: DataFrame, model: ToxicityModel) -> frozenset[st
     edits, lead = F.col("edits"), F.col("clean") - F.col("toxic")
     neighbours = usage.where(lead >= 0).withColumn("edits", edits_to_term("word"))
     neighbours = neighbours.where((edits > 0) | ((edits == 0) & (lead > 1)))
-    commonest = neighbours.orderBy(F.desc("clean"), "word").select("word")
-    limit = _LOOK_ALIKES_PER_TERM * max(len(model.terms), LEXICON_SIZE)
-    return frozenset(commonest.limit(limit).toArrow()["word"].to_pylist())
+    return frozenset(neighbours.select("word").toArrow()["word"].to_pylist())
 
 
 def _fitted_curve(examples: DataFrame, model: ToxicityModel) -> tuple[float, ...]:

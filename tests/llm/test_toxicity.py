@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+import random
+import re
 from functools import cache
 
 import pyarrow as pa
@@ -17,7 +20,7 @@ from motortally.llm.toxicity import (
     score_toxicity,
     train_toxicity_model,
 )
-from tests.compare import in_order, rows_of
+from tests.compare import assert_same_rows, in_order, rows_of
 from tests.llm.texts import awkward_rows, documents, frame, prose
 
 LABELS = "doc_id LONG, toxic INT"
@@ -91,6 +94,41 @@ def test_misspelt_abuse_is_flagged_and_quotation_is_not(spark):
     assert [scores[n][2:] for n in (0, 2, 5)] == [(2, 0, 0), (2, 2, 0), (2, 0, 2)]
 
 
+def test_scores_equal_a_plain_walk_over_the_words(spark):
+    def by_hand(text):
+        words = [
+            (word[0], line[: word.start()].count('"') % 2 == 1 and '"' in line[word.end() :])
+            for line in text.split("\n")
+            for word in re.finditer("[a-z]+", line)
+        ]
+        values = [0.0] * len(words)
+        for at, (word, quoted) in enumerate(words):
+            edits = min(edit_distance(word, term) for term in BY_HAND.terms)
+            around = {other for other, _ in words[max(at - 4, 0) : at + 5]}
+            aim = 0.15 if quoted else 2.0 if "you" in around else 1.0
+            values[at] = (edits <= 1) * 0.75**edits * aim * (0.4 if "said" in around else 1.0)
+        peak = max((sum(values[at : at + 100]) for at in range(len(values))), default=0)
+        features = [1, *map(math.log1p, (sum(values), peak, len(words)))]
+        logit = sum(weight * value for weight, value in zip(BY_HAND.curve, features))
+        return 1 / (1 + math.exp(-logit))
+
+    draw = random.Random(2)
+    pool = ["idiot", "idoit", "morn", "you", "said", '"', "\n", *["plain", "talk"] * 6]
+    texts = [" ".join(draw.choices(pool, k=size)) for size in range(0, 300, 3)]
+    scores = rows_of(score_toxicity(documents(spark, texts), BY_HAND), "doc_id", "score")
+    assert_same_rows(scores, enumerate(map(by_hand, texts)))
+
+
+def test_words_and_stems_of_any_length_are_learned_from_a_bounded_sample(spark):
+    word, stem = "blarg" * 20, "grobn" * 5
+    forms = [f"{stem}{first}{second}" for first in "bcdfghjkmp" for second in "bcdfgh"]
+    texts = [prose(n, 30) for n in range(400)]
+    texts += [f"{prose(n, 9)} {word} {prose(n + 99, 3)} {form} {n}" for n, form in enumerate(forms)]
+    labels = frame(spark, [(n, int(n >= 400)) for n in range(len(texts))], LABELS)
+    model = train_toxicity_model(documents(spark, texts), labels, max_examples=230)
+    assert set(model.terms) == {word, f"{stem}*"}
+
+
 def test_context_does_not_reach_into_the_next_document(spark):
     texts = ['you said "', "idiot", '" you', "idiot"]
     scores = rows_of(score_toxicity(documents(spark, [*texts[:3], ""]).coalesce(1), BY_HAND))
