@@ -5,8 +5,9 @@ hash range (Broder 1997; "FracMinHash" in Irber et al. 2022). All texts sample t
 and a sketch grows with its text. So the sketch of a union is the union of the sketches, and the
 share of a short text that lies inside a very long one can still be estimated.
 
-A text too short to have any hash below the threshold keeps its smallest hash instead, so that
-short texts are not all alike. A null text, or one without words, has the empty sketch.
+A text may be too short to have any hash below the threshold. With ``never_empty`` it keeps its
+smallest hash instead, so that short texts are not all alike. A null text, or one without words,
+always has the empty sketch.
 """
 
 from __future__ import annotations
@@ -26,29 +27,45 @@ def fingerprint_documents(
     into: str = "sketch",
     fraction: float = FRACTION,
     shingle_words: int = SHINGLE_WORDS,
+    never_empty: bool = True,
 ) -> DataFrame:
     """Add the sketch of column ``text`` as column ``into``, replacing a column of that name.
 
-    Every row stays, whatever else it holds, and nothing is shuffled.
+    Every row stays, whatever else it holds, and nothing is shuffled. Equal texts get equal
+    sketches. One task holds all the hashes of a text, at eight bytes a word.
     """
     hashes = shingle_hashes(text_of(text), shingle_words)
-    return documents.withColumn(into, downscale(hashes, fraction))
+    return documents.withColumn(into, downscale(hashes, fraction, never_empty))
 
 
-def downscale(hashes: Column, fraction: float) -> Column:
+def compare_sketches(rows: DataFrame, sketch: str, **others: str) -> DataFrame:
+    """For each of the ``others`` columns, add ``near_<name>`` and ``contained_in_<name>``."""
+    measures = {"near": similarity, "contained_in": containment}
+    return rows.withColumns(
+        {
+            f"{prefix}_{name}": measure(F.col(sketch), F.col(other))
+            for name, other in others.items()
+            for prefix, measure in measures.items()
+        }
+    )
+
+
+def downscale(hashes: Column, fraction: float, never_empty: bool = True) -> Column:
     """The sketch at ``fraction``, from all hashes of a text or from a sketch at a larger one."""
     highest = F.lit(_threshold(fraction) - 1)
 
     def retained(values: Column) -> Column:
-        ceiling = F.greatest(F.array_min(values), highest)
+        ceiling = F.greatest(F.array_min(values), highest) if never_empty else highest
         return let(ceiling, lambda top: F.filter(values, lambda value: value <= top))
 
     return F.sort_array(F.array_distinct(let(hashes, retained)))
 
 
-def merge(first: Column, second: Column, fraction: float = FRACTION) -> Column:
+def merge(
+    first: Column, second: Column, fraction: float = FRACTION, never_empty: bool = True
+) -> Column:
     """The sketch of the shingles of two texts together."""
-    return downscale(F.concat(first, second), fraction)
+    return downscale(F.concat(first, second), fraction, never_empty)
 
 
 def similarity(first: Column, second: Column) -> Column:

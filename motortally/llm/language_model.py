@@ -37,7 +37,7 @@ STATES = 8
 ITERATIONS = 5
 PSEUDO_COUNT = 0.5
 WORD_CLASSES = 2048
-# At most this many words are symbols of their own, each seen at least this often.
+# By default at most this many words are symbols of their own, each seen at least this often.
 SYMBOL_WORDS, SYMBOL_COUNT = 16_384, 8
 # The most words, of the most bytes each, whose counts travel with the tasks.
 CARRIED_WORDS, CARRIED_WORD_BYTES = 1 << 18, 64
@@ -74,16 +74,21 @@ def train_language_model(
     iterations: int = ITERATIONS,
     seed: int = 0,
     carried_words: int = CARRIED_WORDS,
+    symbol_words: int | None = SYMBOL_WORDS,
 ) -> LanguageModel:
     """Learn from every token of every row. A null or empty text is just an end token.
 
     Each iteration sums the expected counts inside the tasks and then across them, and only those
     sums are collected. Without any rows, the model is its smoothing alone.
+
+    Up to ``symbol_words`` frequent words are symbols of their own, and the states see the others
+    through their classes. With None every training word is one, which fails if there are more than
+    ``carried_words``: the emission matrix, which every task gets, has a row per symbol.
     """
     texts = id_and_text(documents).select("text")
     counted = texts.mapInArrow(_count_words, "word BINARY, class INT, count LONG")
     vocabulary = materialize(counted.groupBy("word", "class").agg(F.sum("count").alias("count")))
-    alphabet = frequent_words(vocabulary, carried_words)
+    alphabet = frequent_words(vocabulary, carried_words, symbol_words)
 
     tokens, types = np.zeros((2, _END + 1), np.int64)
     for number, *sums in vocabulary.groupBy("class").agg(F.sum("count"), F.count("*")).collect():
@@ -112,7 +117,8 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``score`` is the exact log10 probability of the whole text under the model, and ``base_score``
     that under add-0.5 word frequencies. ``n_known`` counts the tokens seen in training. A null or
-    empty text is scored as the end token alone.
+    empty text is scored as the end token alone. Repeated rows are scored each, other columns are
+    ignored, and no rows give no rows. A long text takes one task one step per token.
     """
     partly = _partial_scores(id_and_text(documents), model)
     partly = materialize(partly.withColumn("row_id", F.monotonically_increasing_id()))
@@ -142,7 +148,7 @@ class _Tokens:
         words = split_words(pc.ascii_lower(texts))
         coded = words.values.dictionary_encode()
         self.distinct, self.codes = coded.dictionary, coded.indices.to_numpy()
-        self.offsets = words.offsets
+        self.offsets, self.symbol_type = words.offsets, _symbol_type(_END + 1 + alphabet.own)
         rank = np.full(len(self.distinct) + 1, len(alphabet.words))
         places = pc.index_in(alphabet.words, self.distinct).fill_null(-1).to_numpy()
         rank[places] = np.arange(len(alphabet.words))
@@ -151,8 +157,12 @@ class _Tokens:
         self.symbols = np.where(rank < alphabet.own, _END + 1 + rank, _classes(self.distinct))
 
     def sequences(self) -> tuple[np.ndarray, np.ndarray]:
-        symbols = np.insert(self.symbols.astype(np.uint16)[self.codes], self.offsets[1:], _END)
-        return symbols, self.offsets + np.arange(len(self.offsets))
+        words = self.symbols.astype(self.symbol_type)[self.codes]
+        return np.insert(words, self.offsets[1:], _END), self.offsets + np.arange(len(self.offsets))
+
+
+def _symbol_type(symbols: int) -> np.dtype:
+    return np.min_scalar_type(symbols - 1)
 
 
 def _classes(words: pa.Array) -> np.ndarray:
@@ -179,25 +189,30 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def frequent_words(vocabulary: DataFrame, carried_words: int) -> Alphabet:
+def frequent_words(vocabulary: DataFrame, carried_words: int, symbol_words: int | None) -> Alphabet:
     """The words above the lowest level of frequency that leaves at most ``carried_words``."""
-    words = vocabulary.where(F.length("word").between(1, CARRIED_WORD_BYTES))
+    words = vocabulary.where(F.length("word") > 0)
+    if symbol_words is not None:
+        words = words.where(F.length("word") <= CARRIED_WORD_BYTES)
     level = F.floor(F.log2("count") * 8)
     room, too_rare = carried_words, -1
     for value, size in sorted(words.groupBy(level).count().collect(), reverse=True):
         room -= size
+        if room < 0 and symbol_words is None:
+            raise ValueError(f"more than {carried_words} words would be symbols")
         if room < 0:
             too_rare = value
             break
     table = words.where(level > too_rare).select("word", "count").toArrow()
     table = table.sort_by([("count", "descending"), ("word", "ascending")])
     counts = table["count"].to_numpy()
-    own = min(SYMBOL_WORDS, int((counts >= SYMBOL_COUNT).sum()))
+    frequent = int((counts >= SYMBOL_COUNT).sum())
+    own = len(counts) if symbol_words is None else min(symbol_words, frequent)
     return Alphabet(table["word"].cast(pa.binary()).combine_chunks(), counts, own)
 
 
 def _sequences(texts: DataFrame, alphabet: Alphabet) -> DataFrame:
-    """Each text as 16-bit symbols, so that the iterations need not split it again."""
+    """Each text as its symbols, so that the iterations need not split it again."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -234,7 +249,8 @@ def _summed_counts(sequences: DataFrame, chain: Chain) -> tuple[Chain, float]:
         stacked = np.zeros(shape)
         for batch in batches:
             data, offsets = flat_bytes(batch["symbols"])
-            counts, likelihood = expected_counts(chain, data.view(np.uint16), offsets // 2)
+            symbols = data.view(_symbol_type(len(chain.emissions)))
+            counts, likelihood = expected_counts(chain, symbols, offsets // symbols.itemsize)
             stacked[0, 0] += likelihood
             stacked[1:] += np.vstack(counts)
         lines = np.flatnonzero(stacked.any(axis=1))

@@ -18,8 +18,8 @@ _TOXICITY = """
 """
 _LANGUAGE = """
     start ARRAY<DOUBLE>, transitions ARRAY<ARRAY<DOUBLE>>, emissions ARRAY<ARRAY<DOUBLE>>,
-    class_weights ARRAY<DOUBLE>, carried_words INT, documents LONG, tokens LONG, types LONG,
-    history ARRAY<DOUBLE>
+    class_weights ARRAY<DOUBLE>, carried_words INT, symbol_words INT, documents LONG, tokens LONG,
+    types LONG, history ARRAY<DOUBLE>
 """
 
 
@@ -38,7 +38,8 @@ def save_language_model(spark: SparkSession, model: LanguageModel, path: str) ->
     """The parameters are written last, so a model whose saving was stopped cannot be loaded."""
     model.vocabulary.write.parquet(f"{path}/vocabulary")
     arrays = [array.tolist() for array in (*model.chain, model.class_weights)]
-    sizes = len(model.alphabet.words), model.documents, model.tokens, model.types
+    own = None if model.alphabet.own == model.types - 1 else model.alphabet.own
+    sizes = len(model.alphabet.words), own, model.documents, model.tokens, model.types
     _write_row(spark, (*arrays, *sizes, list(model.history)), _LANGUAGE, f"{path}/parameters")
 
 
@@ -48,7 +49,7 @@ def load_language_model(spark: SparkSession, path: str) -> LanguageModel:
     vocabulary = spark.read.parquet(f"{path}/vocabulary")
     return LanguageModel(
         Chain(np.array(row.start), np.array(row.transitions), np.array(row.emissions)),
-        frequent_words(vocabulary, row.carried_words),
+        frequent_words(vocabulary, row.carried_words, row.symbol_words),
         np.array(row.class_weights),
         vocabulary,
         row.documents,

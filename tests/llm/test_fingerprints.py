@@ -1,10 +1,12 @@
 from __future__ import annotations
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from motortally.llm.fingerprints import (
     as_hex,
+    compare_sketches,
     containment,
     downscale,
     fingerprint_documents,
@@ -67,3 +69,25 @@ def test_texts_without_words_are_alike_and_contain_nothing(spark):
     rows = sketched(spark, a=None, b="...", c="some words")
     measures = similarity(rows.a, rows.b), similarity(rows.a, rows.c), containment(rows.a, rows.c)
     assert tuple(rows.select(*measures).first()) == (1.0, 0.0, None)
+
+
+def test_pure_sketches_and_their_likeness_equal_plain_sets(spark):
+    def by_hand(text):
+        words, kept = text.split(), set()
+        for at in range(max(len(words) - 4, 1) if words else 0):
+            value = 42
+            for word in words[at : at + 5]:
+                value = xxhash.xxh64_intdigest(word.encode(), value)
+            kept |= {value >> 1} if value < 2**61 else set()
+        return kept
+
+    pairs = [(prose(n, n * n), f"{prose(n, n * n // 2)} {prose(n + 50, n)}") for n in range(25)]
+    rows = frame(spark, [(n, *pair) for n, pair in enumerate(pairs)], "n INT, a STRING, b STRING")
+    for name in "ab":
+        rows = fingerprint_documents(rows, text=name, into=name, never_empty=False)
+    expected = [
+        (n, sorted(a), sorted(b), len(a & b) / len(a | b) if a | b else 1.0)
+        + (len(a & b) / len(a) if a else None,)
+        for n, (a, b) in enumerate(map(by_hand, pair) for pair in pairs)
+    ]
+    assert rows_of(compare_sketches(rows, "a", other="b")) == expected

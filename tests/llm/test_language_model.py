@@ -83,3 +83,26 @@ def test_no_rows(spark, nothing):
     assert score_documents(nothing, model).count() == 0
     (row,) = score_documents(documents(spark, ["new words"]), model).collect()
     assert (row.n_tokens, row.n_known) == (3, 0) and -math.inf < row.score < 0
+
+
+def test_with_every_word_a_symbol_the_score_is_the_sum_over_all_state_paths(spark):
+    texts = documents(spark, ["a b A", "b " + "x" * 100, "c", None])
+    model = train_language_model(texts, states=2, iterations=1, symbol_words=None)
+    words = [word.decode() for word in model.alphabet.words.to_pylist()]
+    emissions = dict(zip([None, *words], model.chain.emissions[-len(words) - 1 :]))
+
+    def by_hand(text):
+        tokens = [*plain_words(text), None]
+        return math.log10(
+            sum(
+                model.chain.start[path[0]]
+                * math.prod(model.chain.transitions[step] for step in pairwise(path))
+                * math.prod(emissions[token][state] for token, state in zip(tokens, path))
+                for path in product(range(2), repeat=len(tokens))
+            )
+        )
+
+    expected = [(doc_id, by_hand(text)) for doc_id, text in rows_of(texts)]
+    assert_same_rows(rows_of(score_documents(texts, model), "doc_id", "score"), expected)
+    with pytest.raises(ValueError, match="more than 3 words"):
+        train_language_model(texts, carried_words=3, symbol_words=None)
