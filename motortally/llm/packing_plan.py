@@ -23,6 +23,9 @@ MAX_CAPACITY = 8192
 # Effort spent on the fit. Whatever it leaves unexplained is packed with the residual pieces.
 _PASSES = 40
 _STEPS_PER_PASS = 150
+# The roundings that are tried: to the nearest count, down, and down after holding some copies of
+# each pattern back. Long residual pieces pack well only if enough short ones are left for them.
+_HELD_BACK = (-0.5, -0.25, 0, 1, 4)
 
 
 def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[tuple[Pattern, int]]:
@@ -31,14 +34,25 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[tuple[Pa
         raise ValueError(f"the capacity must be from 1 to {MAX_CAPACITY}")
     if not all(length is not None and 1 <= length <= capacity for length in histogram):
         raise ValueError(f"every piece needs a length from 1 to {capacity}")
-    left = Counter(histogram)
-    patterns = exact_patterns(capacity)
-    repeats = fit_repeats(patterns, np.array([left[n] for n in range(capacity + 1)], np.float64))
-    plan = []
-    for index in sorted(np.flatnonzero(repeats >= 0.5), key=lambda index: -repeats[index]):
-        needs = Counter(int(length) for length in patterns[index] if length)
-        count = min(round(repeats[index]), *(left[n] // copies for n, copies in needs.items()))
-        if count:
+    patterns, sizes = exact_patterns(capacity), Counter(histogram)
+    repeats = fit_repeats(patterns, np.array([sizes[n] for n in range(capacity + 1)], np.float64))
+    fitted = sorted(np.flatnonzero(repeats >= 0.5), key=lambda index: -repeats[index])
+    plans = (
+        _rounded(histogram, patterns[fitted], np.floor(repeats[fitted] - held_back), capacity)
+        for held_back in _HELD_BACK
+    )
+    return min(plans, key=lambda plan: sum(count for _, count in plan))
+
+
+def _rounded(
+    histogram: Mapping[int, int], patterns: np.ndarray, repeats: np.ndarray, capacity: int
+) -> list[tuple[Pattern, int]]:
+    """The patterns as often as the pieces last, and the residual pieces packed best-fit."""
+    plan, left = [], Counter(histogram)
+    for lengths, wanted in zip(patterns.tolist(), repeats.tolist()):
+        needs = Counter(filter(None, lengths))
+        count = min(int(wanted), *(left[length] // copies for length, copies in needs.items()))
+        if count > 0:
             plan.append((tuple(needs.items()), count))
             left.subtract({length: copies * count for length, copies in needs.items()})
     return plan + best_fit(+left, capacity)

@@ -126,7 +126,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's verdict under the site policy or, where that is silent, by its host's words."""
     urls = read_table(spark, data_dir, "pages").select("page_id", "url")
-    return judge_urls(urls, [*site_rules(SITE_POLICY), *host_word_rules()]).drop("url")
+    judged = judge_urls(urls, [*site_rules(SITE_POLICY), *host_word_rules()]).drop("url")
+    # ``rule`` speaks of the host and path as spelled; ``glob`` shows what a disguised URL met.
+    return judged.withColumn("rule", F.when(~F.col("disguised"), F.col("rule")))
 
 
 def infilled_texts(spark: SparkSession, data_dir: str) -> DataFrame:

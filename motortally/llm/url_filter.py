@@ -5,20 +5,26 @@ fragment. The dot lets ``*.example.org`` fit that host as well as its subdomains
 the whole canonical URL. In it, ``*`` stands for any characters but ``/``, ``**`` for any at all and
 ``?`` for one that is not ``/``; a backslash makes the next character literal.
 
+A URL is judged as it is spelled. If no rule fits, it is judged again without the disguises that
+lead to the same page: a user name, a port, a closing dot, percent escapes, and ``.`` and ``..``.
+
 Every position of every glob is one bit in a row of 64-bit words (Shift-And: Baeza-Yates and Gonnet
 1992). A byte of the URL advances all rules by one shift and two masks, without backtracking.
 """
 
 from __future__ import annotations
 
+import posixpath
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
 from string import ascii_lowercase, ascii_uppercase
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +39,7 @@ UNWANTED_HOST_WORDS = (
 )
 
 _URL = r"://([^/?#]*)([^?#]*)"
+_DISGUISE = r"^[^/]*([@:]|\.(/|$))|%|/\.\.?(/|$)|//"
 _GLOB_PART = re.compile(rb"\\.|\*\*|.", re.DOTALL)
 _BYTES = np.arange(256)
 _NOT_SLASH = _BYTES != ord("/")
@@ -62,8 +69,9 @@ def site_rules(sites: Sequence[tuple[str, str, str]]) -> list[Rule]:
 
 
 def host_word_rules(words: Sequence[str] = UNWANTED_HOST_WORDS) -> list[Rule]:
-    """Unnamed rules that block a host with one of the words between dots or hyphens."""
-    return [Rule("*{}{}{}**".format(*parts), BLOCK) for parts in product(".-", words, ".-")]
+    """Unnamed rules that block a host with such a word between dots, hyphens or its ends."""
+    endings = (".**", "-**", "/**", "")
+    return [Rule("*" + "".join(parts), BLOCK) for parts in product(".-", words, endings)]
 
 
 def url_host(url: Column) -> Column:
@@ -72,31 +80,45 @@ def url_host(url: Column) -> Column:
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: str = ALLOW) -> DataFrame:
-    """Add ``host``, ``path``, ``rule``, ``verdict`` and ``glob``, replacing columns of those names.
+    """Add ``host``, ``path``, ``rule``, ``verdict``, ``glob`` and ``disguised``, replacing such.
 
     Of the rules that fit ``url``, the first in the list decides. If none fits, ``rule`` and
-    ``glob`` are null and the verdict is ``default``. A URL that is null or lacks ``://`` has an
-    empty host and path. Every row stays, and nothing is shuffled.
+    ``glob`` are null and the verdict is ``default``. ``disguised`` tells that the rule fits only
+    the undisguised URL. A URL that is null or lacks ``://`` has an empty host and path. Every row
+    stays, repeated ones too, a URL of any length takes one step a byte, and nothing is shuffled.
     """
     if not {default, *(rule.verdict for rule in rules)} <= {ALLOW, BLOCK}:
         raise ValueError(f"a verdict is either {ALLOW} or {BLOCK}")
+    added = ("host", "path", "rule", "verdict", "glob", "disguised")
     automaton = GlobAutomaton([rule.glob for rule in rules])
     outcomes = pa.array(
         [*((rule.name, rule.verdict, rule.glob) for rule in rules), (None, default, None)],
         pa.struct([(name, pa.string()) for name in ("rule", "verdict", "glob")]),
     )
 
-    @F.arrow_udf("rule STRING, verdict STRING, glob STRING")
+    @F.arrow_udf("rule STRING, verdict STRING, glob STRING, disguised BOOLEAN")
     def decide(canonical: pa.Array) -> pa.Array:
-        return outcomes.take(automaton.first_match(canonical))
+        found = automaton.first_match(canonical)
+        again = (found == len(rules)) & np.asarray(pc.match_substring_regex(canonical, _DISGUISE))
+        plain = map(_undisguised, canonical.filter(again).to_pylist())
+        found[again] = automaton.first_match(pa.array(plain, pa.string()))
+        columns = [*outcomes.take(found).flatten(), again & (found < len(rules))]
+        return pa.StructArray.from_arrays(columns, added[2:])
 
     url = text_of("url")
-    added = ("host", "path", "rule", "verdict", "glob")
     parts = boxed(pages, *added, host=url_host(url), path=F.regexp_extract(url, _URL, 2))
     judged = parts.withColumn("outcome", decide(F.concat(F.lit("."), "host", "path")))
     return judged.select("row.*", "host", "path", "outcome.*")
 
 
+def _undisguised(canonical: str) -> str:
+    authority, slash, path = canonical[1:].partition("/")
+    host = unquote(re.sub(":[0-9]*$", "", authority.rpartition("@")[2])).lower().rstrip(".")
+    path = slash + unquote(path).lstrip("/")
+    closing = "/" if re.search(r"/\.{0,2}\Z", path) else ""
+    return f".{host}{slash and posixpath.normpath(path).rstrip('/')}{closing}"
+
+
 class GlobAutomaton:
     """Globs packed side by side into Shift-And masks, at 64 bytes per glob character.
 

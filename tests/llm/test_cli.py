@@ -15,7 +15,8 @@ def run(spark, output):
 
     def command(name, *tables, options=""):
         main([name, *(f"{output}/{table}" for table in (*tables, name)), *options.split()])
-        return None if name.startswith("train") else spark.read.parquet(f"{output}/{name}")
+        is_model = name.startswith(("train", "index"))
+        return None if is_model else spark.read.parquet(f"{output}/{name}")
 
     return command
 
@@ -57,3 +58,17 @@ def test_models_trained_on_one_corpus_judge_another(spark, output, run):
     known = sum(word in seen for word in prose(900, 20).split())
     scores = run("score-language", "new", "train-language")
     assert rows_of(scores, "doc_id", "n_tokens", "n_known") == [(0, 21, known + 1), (1, 6, 3)]
+
+
+def test_infilling_vector_search_and_the_filter_audit(spark, output, run):
+    documents(spark, ["one\ntwo\n"]).write.parquet(f"{output}/texts")
+    frame(spark, [], "doc_id LONG, quality INT, toxic INT").write.parquet(f"{output}/labels")
+    vectors = [(1, [1.0, 0.0]), (2, [4.0, 4.0])]
+    frame(spark, vectors, "vec_id LONG, embedding ARRAY<FLOAT>").write.parquet(f"{output}/vectors")
+
+    filled = run("infill", "texts", options="--unit line --percent 100 --spm-percent 0")
+    assert rows_of(filled, "n_units", "form") == [(2, "psm")]
+    assert run("audit-filters", "texts", "labels", options="--part doc_id").count() == 600
+    run("index-vectors", "vectors")
+    found = run("search-vectors", "vectors", "index-vectors")
+    assert rows_of(found) == [(1, 1, 2, 5.0), (2, 1, 1, 5.0)]

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+import zlib
 from collections import Counter
 from itertools import accumulate, groupby
 
@@ -14,8 +15,9 @@ from tokenizers import Tokenizer
 from motortally.llm import tokens
 from motortally.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from motortally.llm.packing_plan import best_fit, exact_patterns, fit_repeats, plan_sequences
+from motortally.llm.queries import packed_pieces
 from tests.compare import in_order, rows_of
-from tests.llm.texts import awkward_texts, prose
+from tests.llm.texts import awkward_texts, corpus_sql, prose
 
 FRAGMENTS = [
     " ", "  ", "\n", "\t", "\r", "\x1c", "\x00", "\x85", "\xa0", "\u1680", "\u2003", "\u2028",
@@ -103,3 +105,31 @@ def test_awkward_rows_come_back_out_of_gapless_sequences(awkward, tokenizer, cap
 
 def test_no_rows(nothing):
     assert assemble_sequences(pack_pieces(cut_pieces(nothing))).count() == 0
+
+
+def test_the_query_has_every_piece_and_is_no_worse_than_best_fit(spark, sample_dir, tokenizer):
+    expected = []
+    for doc_id, text in corpus_sql(sample_dir, "SELECT doc_id, text FROM documents"):
+        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 2], "<u4")
+        ends = range(len(ids), 0, -1024)[::-1]
+        for piece, (start, end) in enumerate(zip([0, *ends], ends)):
+            expected.append((doc_id, piece, end - start, zlib.crc32(ids[start:end])))
+    columns = ("doc_id", "piece", "length", "ids_crc32", "sequence_id")
+    found = rows_of(packed_pieces(spark, sample_dir), *columns)
+    assert [row[:4] for row in found] == sorted(expected)
+    plain = best_fit(Counter(row[2] for row in found), 1024)
+    assert len({row[4] for row in found}) <= sum(count for _, count in plain)
+
+
+@settings(deadline=None, max_examples=20)
+@given(st.lists(st.integers(1, 12), min_size=1, max_size=8))
+def test_a_plan_is_at_most_one_sequence_from_an_exhaustive_search(lengths):
+    def fewest(left, rooms):
+        if not left:
+            return len(rooms)
+        fitting = [n for n, room in enumerate(rooms) if room >= left[0]]
+        choices = [[*rooms[:n], rooms[n] - left[0], *rooms[n + 1 :]] for n in fitting]
+        return min(fewest(left[1:], then) for then in [*choices, [*rooms, 12 - left[0]]])
+
+    planned = sum(count for _, count in plan_sequences(Counter(lengths), 12))
+    assert 0 <= planned - fewest(lengths, []) <= 1

@@ -1,9 +1,11 @@
 from __future__ import annotations
 
+import math
 from collections import Counter
 from dataclasses import replace
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from motortally.llm.queries import shard_placement
@@ -109,3 +111,22 @@ def test_awkward_rows_are_written_and_read_back(spark, awkward, nothing, output)
 def test_impossible_trees_are_refused(spark, tree):
     with pytest.raises(ValueError):
         locate(F.lit(1), tree)
+
+
+def test_placement_equals_a_plain_descent_of_the_tree(spark):
+    tree = [replace(shard, weight=1.0 + shard.number % 3) for shard in regular_tree(45)]
+    levels = [lambda s: f"{s.region}#0", lambda s: f"{s.region}/{s.rack}", lambda s: str(s.number)]
+
+    def by_hand(key):
+        seed, below = xxhash.xxh64_intdigest(key.to_bytes(8, "little"), 42), tree
+        for name_of in levels:
+            straws = {}
+            for name in set(map(name_of, below)):
+                uniform = ((xxhash.xxh64_intdigest(name.encode(), seed) >> 11) + 1) / 2**53
+                weight = sum(shard.weight for shard in below if name_of(shard) == name)
+                straws[name] = -math.log(uniform) / weight
+            below = [shard for shard in below if name_of(shard) == min(straws, key=straws.get)]
+        return key, below[0].number
+
+    placed = spark.range(500).select("id", locate(F.col("id"), tree)["shard"])
+    assert rows_of(placed) == list(map(by_hand, range(500)))

@@ -9,6 +9,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from motortally.llm import simhash
+from motortally.llm.queries import simhash_groups
 from motortally.llm.simhash import drop_near_duplicates, near_duplicate_groups, near_links
 from tests.compare import in_order, plan_of, rows_of
 from tests.llm.texts import awkward_rows, awkward_texts, documents, frame, plain_words, prose
@@ -86,3 +87,10 @@ def test_rows_whose_hashes_collide_are_told_apart_by_id(spark, monkeypatch):
 
 def test_no_rows(nothing):
     assert near_duplicate_groups(nothing).count() == drop_near_duplicates(nothing).count() == 0
+
+
+def test_the_query_equals_a_comparison_of_all_pairs(spark, sample_dir):
+    texts = rows_of(spark.read.parquet(f"{sample_dir}/documents.parquet"), "doc_id", "text")
+    expected = [(n, f"{bits % 2**64:016x}", first) for n, bits, first in plain_groups(texts)]
+    columns = ("doc_id", "fingerprint", "component_id")
+    assert rows_of(simhash_groups(spark, sample_dir), *columns) == expected
