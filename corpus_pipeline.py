@@ -5,6 +5,9 @@ earlier document are cut out, documents that contain a benchmark item go, and th
 and packed. Each stage is stored as Parquet in the shared folder and read back by the next, so a
 lost executor costs at most the stage that is running.
 
+Every stage takes an empty table, null and very long texts, and repeated rows. All but the last hand
+on the columns that they were given, whatever those are called.
+
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT
 """
 
@@ -37,7 +40,10 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The rows without the passages that an earlier one has; a row that loses everything goes."""
+    """The rows without the passages that an earlier one has.
+
+    A row that loses everything goes. Null and empty texts stay as they are.
+    """
     return remove_repeats(docs)
 
 

@@ -45,6 +45,7 @@ from motortally.plans.sync import sync_folder
 from motortally.plans.trace import trace_selection
 from motortally.queries.catalog import all_queries
 from motortally.session import build_session, materialize
+from motortally.sinks.file_rows import FileRows
 from motortally.sinks.revised import RevisedTable
 from motortally.sinks.table import Table
 from motortally.sinks.workbooks import save_workbook_table, write_workbooks
@@ -337,10 +338,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _read_table(spark: SparkSession, location: str) -> DataFrame:
     if location.endswith(WORKBOOK_SUFFIX):
         return read_sheet_table(read_drop_folder(spark, location))
-    stored = RevisedTable(spark, location)
-    if not stored.exists():
-        stored = Table(spark, location)
-    return stored.read() if stored.exists() else spark.read.parquet(location)
+    for stored in (kind(spark, location) for kind in (FileRows, RevisedTable, Table)):
+        if stored.exists():
+            return stored.read()
+    return spark.read.parquet(location)
 
 
 def _read_growth(spark: SparkSession, location: str, view: str) -> DataFrame:

@@ -33,6 +33,9 @@ class FileRows:
         self.table = RevisedTable(spark, path, "is_ledger")
         self.path = self.table.path
 
+    def exists(self) -> bool:
+        return self.table.notes().get("keys") == ["file_path"]
+
     def create_if_absent(self) -> FileRows:
         self.table.create_if_absent(StructType.fromDDL(_SCHEMA), ["file_path"])
         return self

@@ -13,7 +13,13 @@ from pyspark.sql import DataFrame
 
 from motortally.schemas import INPUT_SCHEMAS
 
-_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
+_SPARK_TYPES = {
+    "VARCHAR": "string",
+    "INTEGER": "int",
+    "TIMESTAMP": "timestamp_ntz",
+    "VARCHAR[]": "array<string>",
+    "BIGINT[]": "array<bigint>",
+}
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:

@@ -1,14 +1,20 @@
+import io
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
 from motortally.cli import main
 from motortally.functions.text import is_missing
+from motortally.plans.growth import run_growth
 from motortally.plans.publish import load_published
 from motortally.sinks.table import Table
 from motortally.sources.growth_workbooks import MONTHLY_SHEET
+from motortally.streaming.workbooks import ingested_table
 from tests.books import workbook
 from tests.compare import rows_of
 from tests.odd_tables import count_row, day, frame
+from tests.worked_example import worked_example
 
 
 def test_the_jobs_chain_from_a_folder_to_the_dashboard(spark, tmp_path, output, capsys):
@@ -30,7 +36,7 @@ def test_the_jobs_chain_from_a_folder_to_the_dashboard(spark, tmp_path, output,
 
     printed = capsys.readouterr().out.replace(" ", "")
     assert "|loaded|false|2|" in printed and "|top_yoy|ALPHA|90.62|" in printed
-    assert Table(spark, f"{output}/ingested_rows").read().count() == 4
+    assert ingested_table(spark, output).read().count() == 4
     details = Table(spark, f"{output}/saved/details").read()
     assert rows_of(details, "registrations") == [(3,), (32,)]
     assert Table(spark, f"{output}/saved/panels").read().where("panel = 'trend'").count() == 2
@@ -140,3 +146,26 @@ def test_a_folder_can_be_synced_and_taken_all_the_way_to_reports(spark, tmp_path
     main(["reports", output, selections, output])
     printed = capsys.readouterr().out.replace(" ", "")
     assert "|added|loaded|1|" in printed and "|detail|12|" in printed
+
+
+def test_a_refusal_a_drill_through_and_a_trip_through_workbooks(spark, tmp_path):
+    (tmp_path / "2W_2023.xlsx").write_bytes(workbook({"Data": [["Maker", "JAN"], ["A", 5]]}))
+    (tmp_path / "4W_2023.xlsx").touch()
+    output = str(tmp_path / "out")
+    with pytest.raises(SystemExit, match=r"(?s)refused \(unreadable\).*4W_2023.xlsx"):
+        main(["yearly", str(tmp_path), output, "--strict"])
+    main(["trace", str(tmp_path), output, "--vehicle-types", "2W"])
+    main(["to-xlsx", f"{output}/traced_cells", f"{output}/sheets"])
+    main(["from-xlsx", f"{output}/sheets", f"{output}/loaded"])
+    assert rows_of(Table(spark, f"{output}/loaded").read()) == [
+        ("2W_2023.xlsx", 2, 2, "2W", None, "A", day(2023, 1), "5", 5.0)
+    ]
+
+
+def test_a_session_answers_line_after_line(spark, output, capsys, monkeypatch):
+    run_growth(worked_example(spark), output)
+    monkeypatch.setattr("sys.stdin", io.StringIO("--view Weekly\n--manufacturers BETA\n"))
+    main(["explore", output, "--rows", "2"])
+    refused, answer = map(json.loads, capsys.readouterr().out.splitlines())
+    assert refused == {"not_understood": "--view Weekly"}
+    assert (answer["total_text"], answer["leader"], len(answer["details"])) == ("195", "BETA", 2)
