@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from threading import Lock
 from weakref import WeakSet
 
 from pyspark.sql import SparkSession
@@ -11,15 +12,17 @@ from motortally.formats.sparse import SparseParquetFormat
 from motortally.formats.xlsx import XlsxFormat
 
 _prepared: WeakSet[SparkSession] = WeakSet()
+_preparing = Lock()
 
 
 def register_formats(spark: SparkSession) -> SparkSession:
     """Register the formats and let Spark push filters into them. Calling it again is free."""
     # Spark looks a format up in the calling thread's session, which a new thread does not have.
     spark._jvm.org.apache.spark.sql.classic.SparkSession.setActiveSession(spark._jsparkSession)
-    if spark not in _prepared:
-        spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
-        for source in (DropFolderFormat, SparseParquetFormat, XlsxFormat):
-            spark.dataSource.register(source)
-        _prepared.add(spark)
+    with _preparing:
+        if spark not in _prepared:
+            spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+            for source in (DropFolderFormat, SparseParquetFormat, XlsxFormat):
+                spark.dataSource.register(source)
+            _prepared.add(spark)
     return spark
