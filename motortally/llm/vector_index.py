@@ -23,6 +23,7 @@ from motortally.session import materialize
 
 CELL_ROWS = 16_384
 # The centres are fitted on this many rows each, and on no more than SAMPLE_VALUES numbers in all.
+# A vector counts as at least 64 numbers, so there are at most 2,048 centres.
 SAMPLE_ROWS_PER_CELL, SAMPLE_VALUES = 64, 1 << 23
 # This bounds the rotation, which every task gets, to 128 MB.
 MAX_DIMENSION = 4096
@@ -76,8 +77,9 @@ def build_index(embeddings: DataFrame, cell_rows: int = CELL_ROWS, seed: int = 0
     if dimension > MAX_DIMENSION:
         raise ValueError(f"vectors may have {MAX_DIMENSION} dimensions, not {dimension}")
     vectors = usable_vectors(embeddings, dimension)
-    cells = min(math.ceil(count / cell_rows), SAMPLE_VALUES // dimension // SAMPLE_ROWS_PER_CELL)
     rotation, centres = random_rotation(dimension, seed), np.zeros((1, dimension))
+    most_cells = SAMPLE_VALUES // rotation.shape[1] // SAMPLE_ROWS_PER_CELL
+    cells = min(math.ceil(count / cell_rows), most_cells)
     if count:
         sample = _sample(vectors, count, cells * SAMPLE_ROWS_PER_CELL, seed)
         centres = _fit_centres(as_matrix(sample, dimension), cells, rotation)
