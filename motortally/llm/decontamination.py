@@ -193,4 +193,6 @@ def _possible(sketches: DataFrame, index: DataFrame) -> DataFrame:
     bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
     words = index.groupBy(word).agg(F.bit_or(bits).alias("bits"))
     probed = sketches.select("*", word).join(F.broadcast(words), "word")
-    return probed.where(F.col("bits").bitwiseAND(bits) == bits).select(sketches.columns)
+    passed = probed.where(F.col("bits").bitwiseAND(bits) == bits).select(sketches.columns)
+    # The planner cannot see how many hashes a text has, and might broadcast them.
+    return passed.hint("merge")

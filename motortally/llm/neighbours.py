@@ -9,7 +9,7 @@ only those whose lower bound could still beat the query's k-th best.
 2. It visits the other shards of the cells that its reach touches. That test is exact geometry, so
    skipping the rest costs no recall. The better the data cluster, the more is skipped.
 
-Neither queries nor vectors pass through the driver.
+Neither queries nor vectors are ever collected.
 """
 
 from __future__ import annotations
