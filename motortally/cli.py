@@ -180,6 +180,7 @@ def explore(spark: SparkSession, results: str, rows: int) -> None:
     for argument in _FILTERS.split():
         parser.add_argument(argument, **_ARGUMENTS[argument])
     with LiveDashboard({view: _read_growth(spark, results, view) for view in VIEWS}) as session:
+        session.overview()
         for line in sys.stdin:
             try:
                 selection = Selection(**vars(parser.parse_args(shlex.split(line))))

@@ -86,10 +86,17 @@ class LiveDashboard:
 
     def default_selection(self, view: str) -> Selection:
         """Everything, from the first to the last month or year that has data."""
-        first_month, last_month, *years = period_bounds(self._growth[MONTHLY]).first()
+        first_month, last_month, *years = self._bounds()
         ranges = (first_month, last_month) if view == MONTHLY else (None, None, *years)
         return Selection(view, None, None, *ranges)
 
+    def overview(self) -> dict:
+        """Log and return what a session opens with: how many choices there are, and the ranges."""
+        lists = ("vehicle_type", "manufacturer")
+        steps = [self.choices(name).count for name in lists]
+        *sizes, bounds = run_together(self._spark, [*steps, self._bounds])
+        return report("dashboard", dict(zip(lists, sizes)) | bounds.asDict())
+
     def answer(self, selection: Selection) -> Answer:
         """The panels are worked out side by side. Nothing is kept from one answer to the next."""
         started = time.perf_counter()
@@ -125,6 +132,9 @@ class LiveDashboard:
         schema = to_arrow_schema(StructType.fromDDL(_LOG.format(measure)))
         return self._spark.createDataFrame(pa.Table.from_pylist(log, schema))
 
+    def _bounds(self) -> Row:
+        return period_bounds(self._growth[MONTHLY]).first()
+
 
 def _tiles(makers: DataFrame) -> Row:
     largest = F.expr("min(struct(-registrations AS less, manufacturer AS name)) AS largest")

@@ -33,6 +33,7 @@ def dashboard_session(spark: SparkSession, data_dir: str) -> DataFrame:
     store = partial(store_view, _counts(spark, data_dir), new_folder(spark, "session"))
     tables = run_together(spark, [partial(store, view) for view in VIEWS])
     with LiveDashboard({view: table.read() for view, table in zip(VIEWS, tables)}) as session:
+        session.overview()
         return session.replay(_selections(spark, data_dir, *VIEWS))
 
 

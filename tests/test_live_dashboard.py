@@ -34,6 +34,7 @@ def test_answers_are_whole_and_need_no_stored_table(spark, output):
         for stored in files_below(output, "*.parquet"):
             stored.write_bytes(b"deliberately corrupted for the test")
         assert rows_of(session.choices("manufacturer")) == [("ALPHA",), ("BETA",)]
+        assert session.overview()["manufacturer"] == 2
         everything = session.default_selection(QUARTERLY)
         assert (everything.start_year, everything.end_year) == (2021, 2023)
         assert session.answer(everything).tiles.total_text == "540"
