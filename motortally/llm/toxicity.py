@@ -275,20 +275,15 @@ def _stem_usage(usage: DataFrame) -> DataFrame:
 
     The toxic uses of its strongest branch in the trie are left out. A stem therefore counts only
     where toxic forms part ways, and one insult does not taint all words that begin like it.
-    Those forks lie where neighbours among the sorted toxic words differ, at any depth.
     """
     word, size, toxic = F.col("word"), F.col("size"), F.col("toxic")
     words = usage.where(F.length(word) >= _SHORTEST_STEM)
     words = words.withColumn("root", F.left(word, F.lit(_SHORTEST_STEM)))
-    previous = F.lag(word).over(Window.partitionBy("root").orderBy(word))
-    agreed = F.zip_with(F.split(word, ""), F.split("previous", ""), lambda a, b: a.eqNullSafe(b))
-    pairs = words.where(toxic > 0).withColumn("previous", previous).dropna(subset=["previous"])
-    depth = (F.array_position(agreed, False) - 1).cast("int").alias("size")
-    forks = pairs.select("root", depth).distinct()
+    forks = materialize(_forks(words.where(toxic > 0).select("root", "word")))
     stem = F.concat(F.left(word, size), F.lit(ANY_ENDING))
     branch = F.when(toxic > 0, F.substring(word, size + 1, 1))
     return (
-        words.join(forks, "root")
+        join_lookup(words, forks, "root", small=forks.count() <= MAX_BROADCAST_ROWS)
         .where(F.length(word) >= size)
         .groupBy(stem.alias("word"), branch)
         .agg(F.sum("clean").alias("clean"), F.sum(toxic).alias("toxic"))
@@ -297,6 +292,24 @@ def _stem_usage(usage: DataFrame) -> DataFrame:
     )
 
 
+def _forks(words: DataFrame) -> DataFrame:
+    """Per ``root``, each ``size`` of a prefix after which some of the distinct words part ways.
+
+    These are the common prefixes of neighbours in sorted order. The words are sorted in ranges of
+    equal size, however many share a root, and then the ranges' first and last among themselves.
+    """
+    ranged = words.repartitionByRange("word").withColumn("range", F.spark_partition_id())
+    ranged = materialize(ranged)
+    ends = F.array(*[pick(F.struct("root", "word")) for pick in (F.min, F.max)]).alias("ends")
+    seams = ranged.groupBy("range").agg(ends).select(F.inline("ends"), F.lit(-1))
+    previous = F.lag("word").over(Window.partitionBy("range").orderBy("word"))
+    agreed = F.zip_with(F.split("word", ""), F.split("previous", ""), lambda a, b: a.eqNullSafe(b))
+    size = (F.array_position(agreed, False) - 1).cast("int").alias("size")
+    pairs = ranged.union(seams).withColumn("previous", previous)
+    pairs = pairs.where("startswith(previous, root) AND previous != word")
+    return pairs.select("root", size).distinct()
+
+
 def _telling_terms(usage: DataFrame) -> dict[str, float]:
     """The words and stems that are surprisingly confined to toxic texts, the weightiest first."""
     all_toxic, all_clean = usage.agg(F.sum("toxic"), F.sum("clean")).first()
