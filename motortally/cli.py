@@ -33,7 +33,13 @@ from motortally.plans.dashboard import (
 )
 from motortally.plans.growth import growth_reports, growth_table, run_growth
 from motortally.plans.guards import RefusedRun
-from motortally.plans.late_files import apply_late_files, history_table, load_counts, store_history
+from motortally.plans.late_files import (
+    apply_late_files,
+    current_growth_table,
+    history_table,
+    load_counts,
+    store_history,
+)
 from motortally.plans.live_dashboard import LiveDashboard
 from motortally.plans.project import run_project
 from motortally.plans.publish import publish_growth, published_folder
@@ -54,7 +60,7 @@ from motortally.sources.growth_workbooks import MONTHLY_SHEET, QUARTERLY_SHEET,
 from motortally.sources.inputs import stream_input
 from motortally.sources.workbook_tables import read_workbook_table
 from motortally.streaming.cleaning import start_cleaning
-from motortally.streaming.growth import start_monthly_growth
+from motortally.streaming.growth import live_growth_table, start_monthly_growth
 from motortally.streaming.shares import start_market_share
 from motortally.streaming.workbooks import start_folder_ingest
 
@@ -347,7 +353,10 @@ def _read_table(spark: SparkSession, location: str) -> DataFrame:
 
 def _read_growth(spark: SparkSession, location: str, view: str) -> DataFrame:
     if not location.endswith(WORKBOOK_SUFFIX):
-        for stored in (growth_table(spark, location, view), view_table(spark, location, view)):
+        tables = [growth_table(spark, location, view), view_table(spark, location, view)]
+        if view == MONTHLY:
+            tables += [current_growth_table(spark, location), live_growth_table(spark, location)]
+        for stored in tables:
             if stored.exists():
                 return stored.read().drop(SOURCE_ROWS)
     workbooks = read_drop_folder(spark, location)

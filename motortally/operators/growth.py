@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from motortally.functions.evaluation import computed_once
 from motortally.functions.numbers import growth_pct
 from motortally.functions.periods import month_index, month_start, quarter_of
+from motortally.operators.reshape import with_calendar_columns
 from motortally.operators.rollups import (
     SOURCE_ROWS,
     month_rows,
@@ -99,30 +100,49 @@ def beside_old_totals(old_years: DataFrame, difference: DataFrame) -> DataFrame:
         .groupBy(*finest_first(keys), "year")
         .agg(added("totals"), added(SOURCE_ROWS), *[F.first(n, True).alias(n) for n in old])
         .withColumns(last_years)
-        .withColumns({**_quarter_sums("old_"), "revised": ~same})
+        .withColumn("revised", ~same)
     )
 
 
-def growth_changes(editions: DataFrame) -> DataFrame:
-    """From ``beside_old_totals``, the months added, removed or changed, with their new figures."""
+def month_revisions(editions: DataFrame) -> DataFrame:
+    """From ``beside_old_totals``, each month whose figures differ, as structs ``old`` and ``new``.
 
-    def figures(edition: str) -> Column:
+    A struct is null in the edition that lacks the month.
+    """
+
+    def figures(edition: str, source_rows: str) -> Column:
         total = F.expr(f"{edition}totals[month - 1]")
-        growth = {**_yoy(False, edition), **_qoq(False, edition)}
-        rates = [growth[name].alias(name) for name in ("yoy_growth_pct", "qoq_growth_pct")]
-        return F.when(total.isNotNull(), F.struct(total.alias("registrations"), *rates))
+        values = {"registrations": total, SOURCE_ROWS: F.expr(f"{source_rows}[month - 1]")}
+        values |= _yoy(False, edition) | _qoq(False, edition)
+        return F.when(total.isNotNull(), F.struct(*[values[name].alias(name) for name in values]))
 
-    old, new, day = F.col("old"), F.col("new"), month_start(F.col("year"), F.col("month"))
-    kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
-    # The old edition comes with its quarters: summing both in one stage would outgrow the JIT.
+    both = computed_once(old=figures("old_", "old_rows"), new=figures("", SOURCE_ROWS))
     return (
         editions.where("revised")
-        .withColumns(_quarter_sums())
+        .withColumns(_quarter_sums() | _quarter_sums("old_"))
         .withColumn("month", F.expr("explode(sequence(1, 12))"))
         .withColumn("quarter", quarter_of(F.col("month")))
-        .select("*", computed_once(old=figures("old_"), new=figures("")))
-        .where(~old.eqNullSafe(new))
-        .select(*series_key(editions), day.alias("month_start"), kind.alias("change_kind"), "new.*")
+        .select(*series_key(editions), "year", "month", both)
+        .where("NOT old <=> new")
+    )
+
+
+def revised_months(revisions: DataFrame) -> DataFrame:
+    """The monthly table's new rows for ``month_revisions``. A month that has gone has no figures."""
+    rows = with_calendar_columns(revisions).select("*", "new.*")
+    return rows.select(*series_key(revisions), SOURCE_ROWS, *MONTHLY_COLUMNS)
+
+
+def growth_changes(revisions: DataFrame) -> DataFrame:
+    """The ``month_revisions`` that add or remove a month, or change its total or its growth."""
+    shown = ("registrations", "yoy_growth_pct", "qoq_growth_pct")
+    old, new, day = F.col("old"), F.col("new"), month_start(F.col("year"), F.col("month"))
+    kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
+    return revisions.where(" OR ".join(f"NOT old.{name} <=> new.{name}" for name in shown)).select(
+        *series_key(revisions),
+        day.alias("month_start"),
+        kind.alias("change_kind"),
+        *[f"new.{name}" for name in shown],
     )
 
 

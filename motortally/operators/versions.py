@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from motortally.operators.joins import join_lookup
 from motortally.session import materialize
 
+# The ids of at most this many files are spelled out in a filter.
+MAX_NAMED_FILES = 1000
+
 
 @dataclass(frozen=True)
 class Settlement:
@@ -66,6 +69,19 @@ def settle_versions(loaded: DataFrame, resent: DataFrame) -> Settlement:
     )
 
 
+def of_delivered_files(stored: DataFrame, delivery: DataFrame) -> DataFrame:
+    """The stored rows of the files that a delivery names.
+
+    A small delivery's ids become a filter that reaches the scan, where files sorted by ``file_id``
+    skip all other row groups and pages. A large delivery is joined.
+    """
+    files = delivery.select("file_id").distinct()
+    named = [file_id for (file_id,) in files.take(MAX_NAMED_FILES + 1)]
+    if len(named) <= MAX_NAMED_FILES:
+        return stored.where(F.col("file_id").isin(named))
+    return stored.join(files, "file_id", "left_semi").select(stored.columns)
+
+
 def latest_versions(loaded: DataFrame) -> DataFrame:
     """The rows of each file's latest version."""
     return settle_versions(loaded, loaded.limit(0)).kept

@@ -1,7 +1,8 @@
 """Applying late and re-sent returns to the stored facts and the stored growth table.
 
-The jobs read and rewrite only the partitions that a delivery concerns, commit in one step, and can
-be run again safely.
+A delivery costs what it holds, however large the tables are. The jobs look up only the files and
+series that it names, and write only the versions that it brings and the months that it revises.
+Each table is committed in one step, and a job can be run again safely.
 """
 
 from __future__ import annotations
@@ -11,26 +12,24 @@ from pyspark.sql import functions as F
 
 from motortally.operators.growth import (
     beside_old_totals,
-    compare_months,
     growth_changes,
+    month_revisions,
     monthly_growth,
+    revised_months,
     years_to_revise,
 )
 from motortally.operators.revisions import revision_history
-from motortally.operators.rollups import SOURCE_ROWS, counted_year_rows, years_in
-from motortally.operators.selections import MONTHLY
-from motortally.operators.versions import latest_versions, settle_versions
-from motortally.plans.dashboard import view_table
-from motortally.schemas import series_key
+from motortally.operators.rollups import SOURCE_ROWS, counted_year_rows
+from motortally.operators.versions import latest_versions, of_delivered_files, settle_versions
+from motortally.schemas import finest_first, series_key
 from motortally.session import materialize
+from motortally.sinks.revised import REMOVED, RevisedTable
 from motortally.sinks.table import BUCKET, Table, bucket_of
 
 # Files are spread over so many buckets that one holds about this many rows, and at least these.
 ROWS_PER_BUCKET = 50_000_000
 MIN_BUCKETS = 4
 
-_ARRIVAL_YEAR = "received_year"
-
 
 class UnfinishedDelivery(RuntimeError):
     """A stopped run has left the growth table and the facts at different deliveries."""
@@ -40,47 +39,57 @@ def file_buckets(counts: DataFrame) -> int:
     return max(MIN_BUCKETS, counts.count() // ROWS_PER_BUCKET)
 
 
-def facts_table(spark: SparkSession, output: str) -> Table:
-    """The stored counts. A file has one bucket, and a version of it one year of arrival."""
-    return Table(spark, f"{output}/facts", BUCKET, _ARRIVAL_YEAR)
+def facts_table(spark: SparkSession, output: str) -> RevisedTable:
+    """The stored counts, which are revised file by file. A file has one bucket."""
+    return RevisedTable(spark, f"{output}/facts", BUCKET)
+
+
+def current_growth_table(spark: SparkSession, output: str) -> RevisedTable:
+    """The monthly growth of the stored counts, with each month's ``source_rows``."""
+    return RevisedTable(spark, f"{output}/current_growth", "year")
 
 
-def store_facts(counts: DataFrame, output: str, buckets: int | None = None) -> Table:
+def store_facts(counts: DataFrame, output: str, buckets: int | None = None) -> RevisedTable:
     """Store each file's latest version, so that a delivery concerns only the files it names."""
-    buckets = buckets or file_buckets(counts)
-    table = facts_table(counts.sparkSession, output)
-    rows = _placed(latest_versions(counts), buckets)
-    return table.replace(rows.hint("rebalance", *table.partition_by), buckets=buckets)
+    buckets, table = buckets or file_buckets(counts), facts_table(counts.sparkSession, output)
+    rows = _placed(latest_versions(counts), buckets).hint("rebalance", BUCKET)
+    return table.replace(rows, [BUCKET, "file_id"], buckets=buckets)
 
 
-def read_facts(table: Table) -> DataFrame:
-    return table.read().drop(*table.partition_by)
+def read_facts(table: RevisedTable) -> DataFrame:
+    return table.read().drop(BUCKET)
 
 
-def upsert_files(table: Table, resent: DataFrame, **notes) -> Table:
+def upsert_files(table: RevisedTable, resent: DataFrame, **notes) -> RevisedTable:
     """Let each delivered file replace its older version whole, or join the table if it is new."""
-    settlement = settle_versions(*_beside_stored(table, resent))
-    partitions = table.partitions_of(settlement.difference)
-    place = F.concat_ws("/", *table.partition_by)
-    rows = settlement.merged.where(place.isin([f"{bucket}/{year}" for bucket, year in partitions]))
-    rows = rows.hint("rebalance", *table.partition_by)
-    return table.replace_partitions(partitions, rows, **notes)
+    accepted = settle_versions(*beside_stored(table, resent)).accepted.hint("rebalance", BUCKET)
+    table.revise(accepted.sortWithinPartitions(BUCKET, "file_id"), **notes)
+    return table
+
+
+def beside_stored(table: RevisedTable, resent: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored versions of a delivery's files, and the delivery in the same shape."""
+    resent = _placed(resent, table.notes()["buckets"])
+    buckets = [bucket for (bucket,) in table.layers.partitions_of(resent.select(BUCKET))]
+    return of_delivered_files(table.read().where(F.col(BUCKET).isin(buckets)), resent), resent
 
 
-def store_growth(counts: DataFrame, output: str) -> Table:
-    """Store ``monthly_view`` with each month's ``source_rows``, as ``refresh_growth`` needs it."""
-    years = counted_year_rows(counts.withColumn(SOURCE_ROWS, F.lit(1)))
-    return view_table(counts.sparkSession, output, MONTHLY).replace(_counted(monthly_growth(years)))
+def store_growth(counts: DataFrame, output: str) -> RevisedTable:
+    """Store ``current_growth``, the table that ``refresh_growth`` revises."""
+    months = monthly_growth(counted_year_rows(counts.withColumn(SOURCE_ROWS, F.lit(1))))
+    months = months.withColumn(SOURCE_ROWS, F.expr(f"{SOURCE_ROWS}[month - 1]"))
+    keys = ["year", *finest_first(series_key(counts)), "month"]
+    return current_growth_table(counts.sparkSession, output).replace(months, keys)
 
 
 def refresh_growth(
-    table: Table, loaded: DataFrame, resent: DataFrame, resuming: bool = False
+    table: RevisedTable, loaded: DataFrame, resent: DataFrame, resuming: bool = False
 ) -> DataFrame:
     """Update the table of ``store_growth`` for ``resent``, and list what changed.
 
     Only the rows that start or stop counting are summed, and added to the stored totals, so
-    ``loaded`` need hold no more than the files that ``resent`` names. A year in which nothing
-    differs is not rewritten. The difference is committed with a digest, and not applied twice.
+    ``loaded`` need hold no more than the files that ``resent`` names. A count that differs writes
+    at most seven rows. The difference is committed with a digest, and not applied twice.
     When ``resuming``, any delivery but the one applied last is refused.
     """
     moved = materialize(settle_versions(loaded, resent).difference)
@@ -92,20 +101,20 @@ def refresh_growth(
         raise UnfinishedDelivery(f"a run on {table.path} was stopped; repeat it with its own input")
     dependent, needed = years_to_revise(changed)
 
-    year, sign = F.col("year"), F.col("sign")
+    year, sign, series = F.col("year"), F.col("sign"), list(series_key(loaded))
     signed = moved.withColumns({"registrations": sign * F.col("registrations"), SOURCE_ROWS: sign})
-    stored = counted_year_rows(table.read(zip(needed)))
-    editions = beside_old_totals(stored, counted_year_rows(signed))
-    editions = materialize(editions.where(year.isin(dependent)))
-    if revised := years_in(editions.where("revised")):
-        columns = [*series_key(loaded), SOURCE_ROWS, "year", "totals", "totals_last_year"]
-        months = compare_months(editions.select(columns).where(year.isin(revised)))
-        table.replace_partitions(zip(revised), _counted(months), delivery=delivery)
-    return growth_changes(editions)
+    stored = table.read().where(year.isin(needed))
+    stored = stored.join(moved.select(series).distinct(), series, "left_semi")
+    editions = beside_old_totals(counted_year_rows(stored), counted_year_rows(signed))
+    revisions = materialize(month_revisions(editions.where(year.isin(dependent))))
+    if not revisions.isEmpty():
+        rows = revised_months(revisions).withColumn(REMOVED, F.isnull("registrations"))
+        table.revise(rows.hint("rebalance", "year"), delivery=delivery)
+    return growth_changes(revisions)
 
 
 def load_counts(counts: DataFrame, output: str) -> None:
-    """Store ``facts`` and ``monthly_view``, the tables that ``apply_late_files`` keeps current."""
+    """Store ``facts`` and ``current_growth``, which ``apply_late_files`` keeps up to date."""
     store_growth(read_facts(store_facts(counts, output)), output)
 
 
@@ -117,9 +126,9 @@ def apply_late_files(resent: DataFrame, output: str) -> DataFrame:
     raises ``UnfinishedDelivery``, since its difference would be taken from outdated facts.
     """
     spark = resent.sparkSession
-    facts, growth = facts_table(spark, output), view_table(spark, output, MONTHLY)
+    facts, growth = facts_table(spark, output), current_growth_table(spark, output)
     resuming = growth.notes().get("delivery") != facts.notes().get("delivery")
-    changes = refresh_growth(growth, *_beside_stored(facts, resent), resuming)
+    changes = refresh_growth(growth, *beside_stored(facts, resent), resuming)
     upsert_files(facts, resent, delivery=growth.notes().get("delivery"))
     return changes
 
@@ -133,16 +142,5 @@ def store_history(loaded: DataFrame, resent: DataFrame, output: str) -> Table:
     return history_table(loaded.sparkSession, output).replace(revision_history(loaded, resent))
 
 
-def _beside_stored(table: Table, resent: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The stored buckets that hold the delivery's files, and the delivery in the same shape."""
-    resent = _placed(resent, table.notes()["buckets"])
-    return table.read(table.partitions_of(resent.select(BUCKET))), resent
-
-
 def _placed(counts: DataFrame, buckets: int) -> DataFrame:
-    arrival_year = F.year("received_at").alias(_ARRIVAL_YEAR)
-    return counts.select("*", bucket_of(["file_id"], buckets), arrival_year)
-
-
-def _counted(months: DataFrame) -> DataFrame:
-    return months.withColumn(SOURCE_ROWS, F.expr(f"{SOURCE_ROWS}[month - 1]"))
+    return counts.select("*", bucket_of(["file_id"], buckets))

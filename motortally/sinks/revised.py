@@ -51,6 +51,13 @@ class RevisedTable:
         rows = self._newest(sorted(self._folders()), heads)
         return rows.where(~F.col(REMOVED)).drop(REMOVED, _LAYER)
 
+    def replace(self, rows: DataFrame, keys: Sequence[str], **notes) -> RevisedTable:
+        """Make ``rows`` the whole table, as one layer whose files are sorted by ``keys``."""
+        layer = rows.withColumns({REMOVED: F.lit(False), _LAYER: F.lit(1)})
+        layer = layer.sortWithinPartitions(*self.layers.partition_by, *keys)
+        self.layers.replace(layer, keys=list(keys), layer=1, **notes)
+        return self
+
     def revise(self, rows: DataFrame, **notes) -> None:
         """Replace all rows of the keys that ``rows`` has, and commit ``notes`` with them."""
         number = self.notes()["layer"] + 1

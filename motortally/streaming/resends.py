@@ -10,7 +10,7 @@ from motortally.functions.numbers import growth_pct
 from motortally.functions.periods import quarter_label
 from motortally.operators.growth import previous_period
 from motortally.operators.rollups import SOURCE_ROWS, require_values, years_in
-from motortally.operators.versions import latest_versions, version_changes
+from motortally.operators.versions import latest_versions, of_delivered_files, version_changes
 from motortally.plans.late_files import file_buckets
 from motortally.schemas import series_key
 from motortally.session import materialize
@@ -32,7 +32,7 @@ def start_resent_files(
 
     A file can be too long for one entry of a state store, so what each file adds to its quarters is
     kept in tables, by buckets of files: ``loaded_files`` is written once, and ``resent_files`` has
-    the re-sent versions that still stand. A batch reads the buckets of its own files, subtracts
+    the re-sent versions that still stand. A batch looks up its own files there, subtracts
     what it retracts and adds what it brings. It stores only its own files' rows, the quarters whose
     totals have changed, and the quarters after those. ``loaded`` is read only at the first start.
     """
@@ -54,7 +54,8 @@ def start_resent_files(
             return
         touched = originals.partitions_of(batch)
         earlier = standing.read().where(F.col(BUCKET).isin([bucket for (bucket,) in touched]))
-        moved = version_changes(originals.read(touched), earlier, batch)
+        known = (of_delivered_files(rows, batch) for rows in (originals.read(touched), earlier))
+        moved = version_changes(*known, batch)
         # The quarters go first: they are worked out from the versions that stood before this batch.
         if not has_batch(quarters, batch_id):
             quarters.revise(_revised_quarters(quarters.read(), moved), batch_id=batch_id)

@@ -1,13 +1,18 @@
+from unittest import mock
+
 import pytest
 
+from motortally.operators import versions
 from motortally.operators.revisions import figures_as_of
 from motortally.operators.rollups import SOURCE_ROWS
 from motortally.operators.selections import MONTHLY
 from motortally.operators.versions import settle_versions
-from motortally.plans.dashboard import view_growth, view_table
+from motortally.plans.dashboard import view_growth
 from motortally.plans.late_files import (
     UnfinishedDelivery,
     apply_late_files,
+    beside_stored,
+    current_growth_table,
     facts_table,
     load_counts,
     read_facts,
@@ -18,9 +23,10 @@ from motortally.plans.late_files import (
     upsert_files,
 )
 from motortally.sources.inputs import read_input
-from tests.compare import in_order, rows_of
+from tests.compare import in_order, plan_of, rows_of
 from tests.odd_tables import count_row, day, frame, moment
 from tests.stops import Stopped, stop_before_commit
+from tests.writes import rows_written
 
 
 def version(file_id, year, **counts):
@@ -34,14 +40,14 @@ def test_a_stopped_merge_loses_nothing_and_can_be_repeated(spark, output):
     resent = frame(spark, "resent_counts", winners + version(2, 2022, A=0) + version(3, 2024, B=0))
 
     table = store_facts(frame(spark, "monthly_counts", loaded), output)
-    (oldest_folder,) = [folder for folder in table.folders() if folder.endswith("=2020")]
+    first_folders = set(table.layers.folders())
     with stop_before_commit("facts"), pytest.raises(Stopped):
         upsert_files(table, resent)
     assert rows_of(read_facts(table)) == in_order(loaded)
     for _ in range(2):
         upsert_files(table, resent)
         assert rows_of(read_facts(table)) == in_order(untouched + newer_than_resent + winners)
-    assert oldest_folder in table.folders()
+    assert first_folders < set(table.layers.folders())
 
 
 def test_a_refreshed_table_equals_a_full_recomputation(spark, data_dir, output):
@@ -54,27 +60,29 @@ def test_a_refreshed_table_equals_a_full_recomputation(spark, data_dir, output):
     assert refresh_growth(table, loaded, resent).isEmpty()
 
 
-def test_a_change_reaches_later_comparisons_but_rewrites_no_other_year(spark, output):
+def test_a_change_reaches_later_comparisons_but_writes_no_other_month(spark, output):
     months = [day(2019, 12), day(2020, 12), day(2021, 1), day(2021, 12), day(2022, 12)]
     rows = [count_row(month, 10, file_id=number) for number, month in enumerate(months)]
     loaded = frame(spark, "monthly_counts", rows)
     table = store_growth(loaded, output)
     resent = frame(spark, "resent_counts", [count_row(day(2020, 12), 20, file_id=1)])
-    changes = refresh_growth(table, loaded, resent)
+    with rows_written(output) as written:
+        changes = refresh_growth(table, loaded, resent)
     assert rows_of(changes, "month_start", "change_kind", "yoy_growth_pct", "qoq_growth_pct") == [
         (day(2020, 12), "changed", 100.0, None),
         (day(2021, 1), "changed", None, 50.0),
         (day(2021, 12), "changed", 50.0, None),
     ]
-    assert [folder[-4:] for folder in table.unused_folders()] == ["2020", "2021"]
+    assert written() == 3
 
 
 def test_a_delivery_that_changes_nothing_rewrites_nothing(spark, output):
     loaded = frame(spark, "monthly_counts", version(1, 2020, A=1, B=2))
     table = store_growth(loaded, output)
     resent = frame(spark, "resent_counts", version(1, 2021, B=2, A=1))
-    assert refresh_growth(table, loaded, resent).isEmpty()
-    assert table.unused_folders() == []
+    with rows_written(output) as written:
+        assert refresh_growth(table, loaded, resent).isEmpty()
+    assert written() == 0
 
 
 def test_successive_deliveries_keep_facts_and_growth_in_step(spark, output):
@@ -90,7 +98,7 @@ def test_successive_deliveries_keep_facts_and_growth_in_step(spark, output):
     assert rows_of(changes, "manufacturer", "change_kind") == [("A", "removed"), ("D", "added")]
     facts = read_facts(facts_table(spark, output))
     assert rows_of(facts) == in_order(version(1, 2022, B=2) + version(2, 2023, D=5))
-    stored = view_table(spark, output, MONTHLY).read().drop(SOURCE_ROWS)
+    stored = current_growth_table(spark, output).read().drop(SOURCE_ROWS)
     assert rows_of(stored) == rows_of(view_growth(facts, MONTHLY))
 
 
@@ -104,16 +112,51 @@ def test_a_half_applied_delivery_must_be_finished_before_the_next(spark, output)
         apply_late_files(second, output)
     for delivery in (first, second):
         apply_late_files(delivery, output)
-    assert rows_of(view_table(spark, output, MONTHLY).read(), "registrations") == [(300,)]
+    assert rows_of(current_growth_table(spark, output).read(), "registrations") == [(300,)]
+
+
+def test_a_resent_return_writes_only_itself_and_the_months_it_revises(spark, output):
+    months = [day(year, month) for year in range(2019, 2024) for month in range(1, 13)]
+    loaded = [
+        count_row(month, 10 + (n + maker) % 7, f"M{maker}", n, moment(2024))
+        for n, month in enumerate(months)
+        for maker in range(100)
+    ]
+    load_counts(frame(spark, "monthly_counts", loaded), output)
+    _, *again = [(*row[:-1], moment(2025)) for row in loaded if row[0] == 17]
+    again[:5] = [(*row[:-2], 99, row[-1]) for row in again[:5]]
+    with rows_written(output) as written:
+        apply_late_files(frame(spark, "resent_counts", again), output)
 
+    # Five corrected counts and an omitted one each revise two quarters and a month a year later.
+    assert written() == 99 + 6 * 7
+    facts = read_facts(facts_table(spark, output))
+    assert rows_of(facts) == in_order([row for row in loaded if row[0] != 17] + again)
+    stored = current_growth_table(spark, output).read().drop(SOURCE_ROWS)
+    assert rows_of(stored) == rows_of(view_growth(facts, MONTHLY))
 
-def test_one_resent_file_rewrites_a_small_part_of_its_year(spark, output):
+
+def test_small_deliveries_are_looked_up_in_the_scan_and_large_ones_joined(spark, output):
     loaded = [row for file_id in range(160) for row in version(file_id, 2020, A=1)]
-    table = store_facts(frame(spark, "monthly_counts", loaded), output, buckets=16)
-    upsert_files(table, frame(spark, "resent_counts", version(7, 2020, A=2)))
-    (replaced,) = table.unused_folders()
-    assert spark.read.parquet(replaced).count() < 20
-    assert rows_of(read_facts(table)) == in_order(loaded[:7] + version(7, 2020, A=2) + loaded[8:])
+    table = store_facts(frame(spark, "monthly_counts", loaded), output)
+    resent = frame(spark, "resent_counts", version(7, 2021, A=2) + version(9, 2021, A=2))
+    looked_up, _ = beside_stored(table, resent)
+    with mock.patch.object(versions, "MAX_NAMED_FILES", 1):
+        joined, _ = beside_stored(table, resent)
+    assert rows_of(looked_up.drop("bucket")) == [loaded[7], loaded[9]]
+    assert rows_of(joined) == rows_of(looked_up)
+    assert "In(file_id" in plan_of(looked_up, "formatted")
+
+
+def test_a_month_can_go_and_come_back_while_layers_merge(spark, output):
+    others = version(1, 2020, A=5) + [count_row(day(2021, 1), 8, "B", 3, moment(2021))]
+    load_counts(frame(spark, "monthly_counts", others), output)
+    for year, counts in enumerate([{"B": 2}, {"A": 0}, {"B": 4}, {"C": 1}], 2021):
+        apply_late_files(frame(spark, "resent_counts", version(2, year, **counts)), output)
+        standing = frame(spark, "monthly_counts", others + version(2, year, **counts))
+        assert rows_of(read_facts(facts_table(spark, output))) == rows_of(standing)
+        stored = current_growth_table(spark, output).read().drop(SOURCE_ROWS)
+        assert rows_of(stored) == rows_of(view_growth(standing, MONTHLY))
 
 
 def test_a_refresh_needs_none_of_the_unchanged_facts(spark, output):
