@@ -1,13 +1,15 @@
 """The folder into which offices drop their returns, as a table with one row per file.
 
 Spark's file sources pass over empty files and names that begin with ``_`` or ``.``, and take
-brackets in a path for a pattern. An office may send any of these, so the folder is listed as it
-is, and executors fetch the listed files.
+brackets in a path for a pattern. An office may send any of these, so executors list the folder as
+it is, and then fetch the listed files.
 """
 
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Iterator
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyarrow import fs
@@ -16,11 +18,15 @@ from pyspark.sql import functions as F
 
 from motortally.filesystem import Location
 from motortally.schemas import INPUT_SCHEMAS
+from motortally.session import materialize
 
 WORKBOOK_SUFFIX = ".xlsx"
 # What one task fetches. A workbook unpacks to some ten times its size, which takes a while.
 BYTES_PER_TASK = 16 << 20
 
+_ENTRY = "file_path STRING, modified_at TIMESTAMP_NTZ, size LONG, is_folder BOOLEAN"
+_ENTRIES_PER_BATCH = 10_000
+
 
 def is_input_file(file_path: Column) -> Column:
     """Whether a path below the drop folder names a workbook that lies directly in it."""
@@ -46,21 +52,20 @@ def read_drop_folder(spark: SparkSession, location: str, all_files: bool = False
 
 
 def list_drop_folder(spark: SparkSession, location: str, all_files: bool = False) -> DataFrame:
-    """``file_path``, ``modified_at`` (in UTC) and ``size`` of the files, without opening any."""
-    store, path = fs.FileSystem.from_uri(existing(spark, location).uri())
-    entries = [store.get_file_info(path)]
-    folder = posixpath.dirname(path) if entries[0].is_file else path
-    if not entries[0].is_file:
-        entries = store.get_file_info(fs.FileSelector(path, recursive=all_files))
-    files, skipped = [entry for entry in entries if entry.is_file], len(folder.rstrip("/")) + 1
-    listing = pa.table(
-        {
-            "file_path": pa.array([file.path[skipped:] for file in files], pa.string()),
-            "modified_at": pa.array([file.mtime_ns // 1000 for file in files], pa.timestamp("us")),
-            "size": pa.array([file.size for file in files], pa.int64()),
-        }
-    )
-    rows = spark.createDataFrame(listing, "file_path STRING, modified_at TIMESTAMP_NTZ, size LONG")
+    """``file_path``, ``modified_at`` (in UTC) and ``size`` of the files, without opening any.
+
+    The listing is stored, so all steps of a job and their retries see the folder at one moment.
+    With ``all_files``, the subfolders of each depth are shared among the tasks.
+    """
+    entries = partial(_entries, uri=existing(spark, location).uri())
+    top = spark.range(1, numPartitions=1).select(F.lit("").alias("prefix"))
+    levels = [materialize(top.mapInArrow(entries, _ENTRY))]
+    while all_files and (count := (folders := levels[-1].where("is_folder")).count()):
+        prefixes = folders.select(F.concat("file_path", F.lit("/")).alias("prefix"))
+        prefixes = prefixes.repartition(min(count, 2 * spark.sparkContext.defaultParallelism))
+        levels.append(materialize(prefixes.mapInArrow(entries, _ENTRY)))
+    rows = reduce(lambda above, below: above.union(below), levels)
+    rows = rows.where("NOT is_folder").drop("is_folder")
     return rows if all_files else rows.where(is_input_file(F.col("file_path")))
 
 
@@ -88,6 +93,27 @@ def existing(spark: SparkSession, location: str) -> Location:
     return root
 
 
+def _entries(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+    """What lies directly in each folder ``prefix`` below ``uri``, or the file that ``uri`` is."""
+    store, root = fs.FileSystem.from_uri(uri)
+    itself = store.get_file_info(root)
+    for prefix in (prefix for batch in batches for prefix in batch["prefix"].to_pylist()):
+        selector = fs.FileSelector(f"{root}/{prefix}")
+        found = [itself] if itself.is_file else store.get_file_info(selector)
+        found = [entry for entry in found if entry.is_file or entry.type == fs.FileType.Directory]
+        for first in range(0, len(found), _ENTRIES_PER_BATCH):
+            some = found[first : first + _ENTRIES_PER_BATCH]
+            times = [entry.mtime_ns // 1000 if entry.is_file else None for entry in some]
+            yield pa.record_batch(
+                {
+                    "file_path": [prefix + entry.base_name for entry in some],
+                    "modified_at": pa.array(times, pa.timestamp("us")),
+                    "size": pa.array([entry.size for entry in some], pa.int64()),
+                    "is_folder": [not entry.is_file for entry in some],
+                }
+            )
+
+
 def _read(store: fs.FileSystem, path: str) -> bytes:
     with store.open_input_stream(path, compression=None) as stream:
         return stream.read()
