@@ -243,9 +243,9 @@ def follow(
     start(stream_input(spark, landing, shape), output, interval=interval).awaitTermination()
 
 
-def watch(spark: SparkSession, drop_folder: str, output: str, interval: str | None) -> None:
+def watch(spark: SparkSession, drop_folder: str, output: str, **options) -> None:
     """Ingest the workbooks that have landed since the last time."""
-    start_folder_ingest(spark, drop_folder, output, interval).awaitTermination()
+    start_folder_ingest(spark, drop_folder, output, **options).awaitTermination()
 
 
 def sync(spark: SparkSession, drop_folder: str, output: str) -> None:
@@ -283,6 +283,10 @@ _ARGUMENTS = {
     "--thousands": {"help": "a digit separator to accept in counts, such as ','"},
     "--count-column": {"help": "the count column, if it should not be found by its name"},
     "--interval": {"help": "keep watching, with a batch every so often, such as '5 minutes'"},
+    "--files-per-batch": {"type": int, "help": "the most files in one batch"},
+    "--bytes-per-batch": {"type": int, "help": "the most bytes in one batch of several files"},
+    "--settle-seconds": {"type": float, "default": 0, "help": "let files lie this long first"},
+    "--follow-deletions": {"action": "store_true", "help": "drop the rows of files that leave"},
     "--view": {"choices": VIEWS, "default": MONTHLY},
     "--vehicle-types": {"nargs": "*", "help": "default: all"},
     "--manufacturers": {"nargs": "*", "help": "default: all"},
@@ -295,6 +299,7 @@ _ARGUMENTS = {
 }
 _FILTERS = "--view --vehicle-types --manufacturers --start-date --end-date --start-year --end-year"
 _RULES = "--signed --no-category --thousands --strict"
+_INTAKE = "--files-per-batch --bytes-per-batch --settle-seconds --follow-deletions"
 _JOBS = {
     "monthly": (monthly, f"drop_folder output {_RULES}"),
     "yearly": (yearly, f"drop_folder output {_RULES}"),
@@ -318,7 +323,7 @@ _JOBS = {
     "history": (history, "table resent output"),
     "as-of": (as_of, "output moment --rows"),
     "query": (query, "name data_dir output --rows"),
-    "watch": (watch, "drop_folder output --interval"),
+    "watch": (watch, f"drop_folder output --interval {_INTAKE}"),
     "sync": (sync, "drop_folder output"),
     "follow": (follow, "stream landing output --interval"),
 }

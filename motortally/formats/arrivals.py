@@ -3,19 +3,57 @@
 A file's own time cannot serve as an offset, since a file that is moved in keeps an old one. Each
 look at the folder that finds something is therefore written down as a numbered entry, and the
 offset is the number of entries. A batch that is replayed after a stop gets the same files.
+
+Now and then the known files are written down as a snapshot. A restart reads that and the few
+entries after it, however long the stream has been running.
 """
 
 from __future__ import annotations
 
 import json
+import time
 import uuid
-from collections.abc import Sequence
-from itertools import count
+from bisect import bisect_right
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from itertools import accumulate
 
 from pyarrow import fs
 
 from motortally.formats.listing import Listed
 
+ENTRIES_PER_SNAPSHOT = 50
+
+
+@dataclass(frozen=True)
+class Intake:
+    """What a stream takes from its folder.
+
+    A batch has at most ``files_per_batch`` new files and ``bytes_per_batch`` bytes, though a larger
+    file still gets a batch to itself. A file waits while its time is within ``settle_seconds`` of
+    now, so a copy in progress does not displace the version before it. With ``follow_deletions``,
+    a file that leaves the folder is reported too.
+    """
+
+    files_per_batch: int | None = None
+    bytes_per_batch: int | None = None
+    settle_seconds: float = 0
+    follow_deletions: bool = False
+
+    def __post_init__(self):
+        if min(self.files_per_batch or 0, self.bytes_per_batch or 0, self.settle_seconds) < 0:
+            raise ValueError("a batch's limits and the time to settle must not be negative")
+
+    def admitted(self, waiting: Iterable[Listed]) -> list[Listed]:
+        """The files for the next batch, oldest first."""
+        now = time.time()
+        ready = [f for f in waiting if abs(now - f.modified_at / 1e6) >= self.settle_seconds]
+        ready = sorted(ready, key=lambda file: file.modified_at)[: self.files_per_batch or None]
+        if not self.bytes_per_batch:
+            return ready
+        totals = list(accumulate(file.size for file in ready))
+        return ready[: max(bisect_right(totals, self.bytes_per_batch), 1)]
+
 
 class ArrivalLog:
     """The entries in the folder ``uri``, which belongs to one stream."""
@@ -23,32 +61,76 @@ class ArrivalLog:
     def __init__(self, uri: str):
         self._store, self._folder = fs.FileSystem.from_uri(uri)
         self._store.create_dir(self._folder)
-        names = {info.path for info in self._store.get_file_info(fs.FileSelector(self._folder))}
-        self.length = next(number for number in count() if self._path(number) not in names)
-        self._known = set(self.between(0, self.length))
+        self.length = self._count_entries()
+        self._known: dict[str, Listed] = {}
+        self._own_snapshot: str | None = None
+        start = self.length - self.length % ENTRIES_PER_SNAPSHOT
+        while start and not self._exists(self._snapshot(start)):
+            start -= ENTRIES_PER_SNAPSHOT
+        self._learn(self._read(self._snapshot(start)) if start else [])
+        self._learn(self.between(start, self.length))
 
-    def note(self, present: Sequence[Listed], limit: int | None = None) -> None:
-        """Add an entry for the oldest ``limit`` of the files that are new or have changed.
+    def note(self, present: Sequence[Listed], intake: Intake = Intake()) -> None:
+        """Add an entry for the files that are new or have changed, as far as ``intake`` admits.
 
         Files that have left the folder are forgotten, so memory follows the folder, not its past.
         """
-        self._known.intersection_update(present)
-        waiting = [file for file in present if file not in self._known]
-        if arrived := sorted(waiting, key=lambda file: file.modified_at)[:limit]:
-            draft = f"{self._folder}/{uuid.uuid4().hex}.draft"
-            with self._store.open_output_stream(draft) as stream:
-                stream.write(json.dumps(arrived).encode())
-            self._store.move(draft, self._path(self.length))
-            self._known.update(arrived)
+        left = self._known.keys() - {file.file_path for file in present}
+        departed = [Listed(file_path, None, None) for file_path in sorted(left)]
+        arrived = intake.admitted(f for f in present if self._known.get(f.file_path) != f)
+        if entry := arrived + departed if intake.follow_deletions else arrived:
+            self._write(self._entry(self.length), entry)
             self.length += 1
+        self._learn(arrived + departed)
+        if entry and self.length % ENTRIES_PER_SNAPSHOT == 0:
+            self._take_snapshot()
 
     def between(self, start: int, end: int) -> list[Listed]:
         """The last version of each file in the entries from ``start`` up to ``end``."""
         latest = {}
         for number in range(start, end):
-            with self._store.open_input_stream(self._path(number)) as stream:
-                latest.update((file[0], Listed(*file)) for file in json.loads(stream.read()))
+            latest.update((file.file_path, file) for file in self._read(self._entry(number)))
         return sorted(latest.values())
 
-    def _path(self, number: int) -> str:
+    def _learn(self, files: Iterable[Listed]) -> None:
+        for file in files:
+            if file.has_left:
+                self._known.pop(file.file_path, None)
+            else:
+                self._known[file.file_path] = file
+
+    def _take_snapshot(self) -> None:
+        """The snapshot before it goes if this log wrote it. Those of earlier runs stay."""
+        self._write(self._snapshot(self.length), list(self._known.values()))
+        if self._own_snapshot:
+            self._store.delete_file(self._own_snapshot)
+        self._own_snapshot = self._snapshot(self.length)
+
+    def _count_entries(self) -> int:
+        """Entries have no gaps, so a few probes find the last without listing them."""
+        length, stride = 0, 1
+        while stride:
+            if self._exists(self._entry(length + stride - 1)):
+                length, stride = length + stride, stride * 2
+            else:
+                stride //= 2
+        return length
+
+    def _exists(self, path: str) -> bool:
+        return self._store.get_file_info(path).is_file
+
+    def _read(self, path: str) -> list[Listed]:
+        with self._store.open_input_stream(path) as stream:
+            return [Listed(*file) for file in json.loads(stream.read())]
+
+    def _write(self, path: str, files: Sequence[Listed]) -> None:
+        draft = f"{self._folder}/{uuid.uuid4().hex}.draft"
+        with self._store.open_output_stream(draft) as stream:
+            stream.write(json.dumps(files).encode())
+        self._store.move(draft, path)
+
+    def _entry(self, number: int) -> str:
         return f"{self._folder}/{number:012d}.json"
+
+    def _snapshot(self, entries: int) -> str:
+        return f"{self._folder}/{entries:012d}.snapshot"

@@ -12,7 +12,9 @@ Options:
   does.
 - ``minPartitions``: the least number of tasks, if there are enough files.
 - ``arrivalLog`` (streams): a folder of the stream's own, best beside its checkpoint.
-- ``maxFilesPerTrigger`` (streams): the most files in a batch.
+- ``maxFilesPerTrigger``, ``maxBytesPerTrigger`` (streams): the most files and bytes in a batch.
+- ``settleSeconds`` (streams): how long a file must have been left alone before it is read.
+- ``followDeletions`` (streams): give a row with a null ``size`` for a file that has left.
 
 A stream gives a file again whenever its size or time has changed, so one that is first seen empty
 or half copied arrives a second time, whole.
@@ -31,7 +33,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from motortally.filesystem import as_uri
-from motortally.formats.arrivals import ArrivalLog
+from motortally.formats.arrivals import ArrivalLog, Intake
 from motortally.formats.listing import MIN_PARTITIONS, Listed, Portion, list_workbooks, portions
 from motortally.functions.file_tags import TAG_COLUMNS, tags_of_name
 from motortally.sources.workbooks import BLOCK, FIRST_SHEET, unpack_batch
@@ -86,7 +88,7 @@ class _Unpacker:
     def read(self, partition: Portion) -> Iterator[pa.RecordBatch]:
         def content(file: Listed) -> bytes | None:
             try:
-                return partition.content(file)
+                return None if file.has_left else partition.content(file)
             except FileNotFoundError:
                 return None
 
@@ -117,7 +119,12 @@ class _ArrivalReader(_Unpacker, DataSourceStreamReader):
     def __init__(self, options: Mapping[str, str]):
         super().__init__(options)
         self.log_uri = as_uri(options["arrivalLog"])
-        self.files_per_batch = int(options.get("maxFilesPerTrigger", 0)) or None
+        self.intake = Intake(
+            int(options.get("maxFilesPerTrigger", 0)),
+            int(options.get("maxBytesPerTrigger", 0)),
+            float(options.get("settleSeconds", 0)),
+            options.get("followDeletions") == "true",
+        )
 
     @cached_property
     def log(self) -> ArrivalLog:
@@ -127,7 +134,7 @@ class _ArrivalReader(_Unpacker, DataSourceStreamReader):
         return {"entries": 0}
 
     def latestOffset(self) -> dict:
-        self.log.note(list_workbooks(self.uri)[1], self.files_per_batch)
+        self.log.note(list_workbooks(self.uri)[1], self.intake)
         return {"entries": self.log.length}
 
     def partitions(self, start: dict, end: dict) -> list[Portion]:

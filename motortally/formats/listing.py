@@ -19,11 +19,18 @@ _OPENING_BYTES = 4096
 
 
 class Listed(NamedTuple):
-    """One version of a file. ``modified_at`` counts microseconds since 1970, in UTC."""
+    """One version of a file. ``modified_at`` counts microseconds since 1970, in UTC.
+
+    A file that has left the folder has neither a time nor a size.
+    """
 
     file_path: str
-    modified_at: int
-    size: int
+    modified_at: int | None
+    size: int | None
+
+    @property
+    def has_left(self) -> bool:
+        return self.size is None
 
 
 @dataclass
@@ -59,7 +66,7 @@ def list_workbooks(uri: str) -> tuple[str, list[Listed]]:
 
 def portions(folder_uri: str, files: Sequence[Listed], least: int) -> list[Portion]:
     """Runs of files of about equal cost; one empty run if there are no files."""
-    costs = [file.size + _OPENING_BYTES for file in files]
+    costs = [(file.size or 0) + _OPENING_BYTES for file in files]
     limit = min(BYTES_PER_TASK, sum(costs) / least)
     runs, held = [[]], 0
     for file, cost in zip(files, costs):

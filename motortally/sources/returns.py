@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motortally.filesystem import Location
+from motortally.formats.arrivals import Intake
 from motortally.formats.drop_folder import DropFolderFormat
 from motortally.formats.registry import register_formats
 from motortally.functions.file_tags import file_tags
@@ -45,11 +46,18 @@ def scan_returns(
 
 
 def stream_returns(
-    spark: SparkSession, folder: str, arrival_log: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, arrival_log: str, intake: Intake = Intake()
 ) -> DataFrame:
     """The same rows as a stream, each time that a file appears in ``folder`` or changes there."""
-    log = Location(spark, arrival_log).qualified()
-    options = _options(spark, folder, arrivalLog=log, maxFilesPerTrigger=files_per_batch)
+    options = _options(
+        spark,
+        folder,
+        arrivalLog=Location(spark, arrival_log).qualified(),
+        maxFilesPerTrigger=intake.files_per_batch,
+        maxBytesPerTrigger=intake.bytes_per_batch,
+        settleSeconds=intake.settle_seconds,
+        followDeletions=intake.follow_deletions,
+    )
     return spark.readStream.load(**options)
 
 

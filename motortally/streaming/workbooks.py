@@ -2,7 +2,8 @@
 
 A batch appends its own files' rows and reads nothing that is stored. If a file arrives again, as
 one does that was first seen empty or half copied, its new rows take the place of the old. So every
-file counts once, in its latest version, and stays even if it is later moved out of the folder.
+file counts once, in its latest version. It stays if it is later moved out of the folder, unless the
+stream follows deletions.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from motortally.formats.arrivals import Intake
 from motortally.session import materialize
 from motortally.sinks.file_rows import FileRows
 from motortally.sources.returns import stream_returns
@@ -26,20 +28,16 @@ def ingested_table(spark: SparkSession, output: str) -> FileRows:
 
 
 def start_folder_ingest(
-    spark: SparkSession,
-    folder: str,
-    output: str,
-    interval: str | None = None,
-    files_per_batch: int | None = None,
+    spark: SparkSession, folder: str, output: str, interval: str | None = None, **rules
 ) -> StreamingQuery:
-    """Look at a real folder every ``interval``.
+    """Look at a real folder every ``interval``, under ``rules`` that are the fields of ``Intake``.
 
-    Without one, the call works through all that is there and returns the finished query.
+    Without an interval, the call works through all that has settled and returns the finished query.
     """
-    table = ingested_table(spark, output)
-    arrivals = f"{stream_folder(table.table)}/arrivals"
-    blocks = stream_returns(spark, folder, arrivals, files_per_batch)
-    query = _start(blocks, lambda batch: batch, table, interval or "100 milliseconds")
+    table, intake = ingested_table(spark, output), Intake(**rules)
+    blocks = stream_returns(spark, folder, f"{stream_folder(table.table)}/arrivals", intake)
+    pause = interval or "100 milliseconds"
+    query = _start(blocks, lambda batch: batch, table, pause, intake.follow_deletions)
     if not interval:
         # For a Python source, Spark's own trigger for this would stop after a single batch.
         try:
@@ -62,9 +60,14 @@ def _start(
     unpack: Callable[[DataFrame], DataFrame],
     rows: FileRows,
     interval: str | None,
+    follow_deletions: bool = False,
 ) -> StreamingQuery:
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        if not has_batch(rows.table, batch_id):
-            rows.store(materialize(unpack(batch)), batch_id=batch_id)
+        if has_batch(rows.table, batch_id):
+            return
+        blocks, gone = materialize(unpack(batch)), None
+        if follow_deletions:
+            blocks, gone = blocks.where("size IS NOT NULL"), blocks.where("size IS NULL")
+        rows.store(blocks, gone, batch_id=batch_id)
 
     return start_upkeep(arriving, rows.create_if_absent().table, apply_batch, interval)

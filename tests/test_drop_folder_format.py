@@ -1,19 +1,23 @@
 """The drop folder as a table and as a stream. All files are made up for the tests."""
 
 import os
+import time
 from unittest import mock
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from motortally.formats.arrivals import ArrivalLog
+from motortally.formats import arrivals
+from motortally.formats.arrivals import ENTRIES_PER_SNAPSHOT, ArrivalLog, Intake
 from motortally.formats.listing import Listed
 from motortally.formats.registry import register_formats
 from motortally.functions.file_tags import file_tags, tags_of_name
 from motortally.operators.stacking import tagged_rows
 from motortally.sinks.table import Table
-from motortally.sources.drop_folder import read_drop_folder
+from motortally.sources.drop_folder import list_drop_folder, read_drop_folder
 from motortally.sources.returns import read_returns, scan_returns
 from motortally.sources.workbooks import read_blocks
 from motortally.streaming.workbooks import ingested_table, start_folder_ingest
@@ -22,6 +26,8 @@ from tests.compare import plan_of, rows_of
 from tests.odd_tables import FILE_NAMES, frame
 from tests.stops import stop_after_commit, stop_before_commit
 
+FILE_SIZES = st.dictionaries(st.sampled_from("abcd"), st.integers(0, 2))
+
 
 @pytest.fixture
 def folder(tmp_path):
@@ -72,13 +78,77 @@ def test_the_arrival_log_replays_a_batch_and_notices_old_and_changed_files(tmp_p
     new, old, changed = Listed("a", 9, 0), Listed("b", 1, 5), Listed("a", 9, 7)
     log = ArrivalLog(tmp_path.as_uri())
     for present in ([new], [new], [changed, old]):
-        log.note(present, limit=1)
+        log.note(present, Intake(files_per_batch=1))
     restarted = ArrivalLog(tmp_path.as_uri())
     restarted.note([changed, old])
     assert [restarted.between(n, n + 1) for n in range(3)] == [[new], [old], [changed]]
     assert (restarted.length, restarted.between(0, 3)) == (3, [changed, old])
 
 
+def test_a_restart_reads_a_snapshot_in_place_of_the_history(tmp_path):
+    log, looks = ArrivalLog(tmp_path.as_uri()), 4 * ENTRIES_PER_SNAPSHOT + 3
+    for look in range(looks):
+        present = [Listed(f"{n}.xlsx", n, 1) for n in range(max(look - 9, 0), look + 1)]
+        log.note(present)
+    with mock.patch.object(ArrivalLog, "_read", side_effect=log._read) as read:
+        restarted = ArrivalLog(tmp_path.as_uri())
+    restarted.note(present)
+    assert (restarted.length, read.call_count) == (looks, 1 + 3)
+    assert len(list(tmp_path.glob("*.snapshot"))) == 1
+
+
+@settings(deadline=None, max_examples=60)
+@given(st.lists(st.tuples(FILE_SIZES, st.booleans())))
+def test_the_entries_add_up_to_the_folder_across_any_changes_and_restarts(tmp_path_factory, looks):
+    uri, present = tmp_path_factory.mktemp("log").as_uri(), []
+    with mock.patch.object(arrivals, "ENTRIES_PER_SNAPSHOT", 3):
+        log = ArrivalLog(uri)
+        for sizes, restarts in looks:
+            log = ArrivalLog(uri) if restarts else log
+            present = sorted(Listed(name, 1, size) for name, size in sizes.items())
+            log.note(present, Intake(files_per_batch=1, follow_deletions=True))
+        log.note(present, Intake(follow_deletions=True))
+    assert [file for file in log.between(0, log.length) if not file.has_left] == present
+
+
+def test_a_batch_is_bounded_in_bytes_and_leaves_fresh_files_for_later():
+    small, other, large = Listed("a", 1, 4), Listed("b", 2, 6), Listed("c", 3, 99)
+    assert Intake(bytes_per_batch=10).admitted([large, other, small]) == [small, other]
+    assert Intake(bytes_per_batch=10).admitted([large]) == [large]
+    fresh, misdated = (Listed("d", int((time.time() + ahead) * 1e6), 1) for ahead in (0, 86_400))
+    assert Intake(settle_seconds=60).admitted([fresh, misdated, small]) == [small, misdated]
+    with pytest.raises(ValueError, match="negative"):
+        Intake(files_per_batch=-1)
+
+
+def test_a_stream_follows_deletions_and_keeps_a_file_that_is_being_replaced(spark, folder, output):
+    rules = {"follow_deletions": True, "settle_seconds": 3600}
+    save(folder, "kept.xlsx", "replaced.xlsx", "withdrawn.xlsx")
+    for path in folder.iterdir():
+        os.utime(path, (0, 0))
+    start_folder_ingest(spark, str(folder), output, **rules)
+    (folder / "withdrawn.xlsx").unlink()
+    (folder / "replaced.xlsx").write_bytes(b"PK")
+    with stop_before_commit("ingested_rows"), pytest.raises(StreamingQueryException):
+        start_folder_ingest(spark, str(folder), output, **rules)
+    start_folder_ingest(spark, str(folder), output, **rules)
+    table, standing = ingested_table(spark, output), [("kept.xlsx",), ("replaced.xlsx",)]
+    assert rows_of(table.read(), "file_path") == rows_of(table.files(), "file_path") == standing
+
+
+def test_tasks_list_a_tree_of_folders_once(spark, folder):
+    names = ["_top.xlsx", "north/2023/deep.xlsx", "north/a.csv", "south.xlsx/b.xlsx"]
+    for subfolder in ("north/2023", "south.xlsx", "empty"):
+        (folder / subfolder).mkdir(parents=True)
+    save(folder, *names)
+    tree, top = (list_drop_folder(spark, str(folder), whole) for whole in (True, False))
+    assert "LocalTableScan" not in plan_of(tree)
+    save(folder, "later.xlsx")
+    assert rows_of(tree, "file_path", "size") == [(n, (folder / n).stat().st_size) for n in names]
+    assert rows_of(top, "file_path") == [("_top.xlsx",)]
+    assert rows_of(list_drop_folder(spark, str(folder / "empty"))) == []
+
+
 def test_hidden_and_slowly_copied_files_load_once_in_a_running_stream(spark, folder, output):
     table = ingested_table(spark, output)
     query = start_folder_ingest(spark, str(folder), output, "200 milliseconds")
