@@ -3,7 +3,8 @@
 A text is cut at two unit boundaries into a prefix, a middle and a suffix, and the middle moves to
 the end, so that a left-to-right model learns to fill gaps. A batch is worked on as a whole: texts
 are split into lists of units, the lists are flattened, each unit's ordinal in its text gives its
-role, and the units of each role are made into lists again and joined.
+role, and the units of each role are made into lists again and joined. Indices and ordinals weigh
+far more than the units, so they are worked out for a bounded window of units at a time.
 
 Cuts and forms come from a hash of the seed and the id, so they depend neither on partitioning nor
 on retries, and a new seed gives a new epoch. Nothing is shuffled.
@@ -11,6 +12,7 @@ on retries, and a new seed gives a new epoch. Nothing is shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import product
 
@@ -33,6 +35,7 @@ UNITS = {
 # Ends a unit while a text is being split. UTF-8 never uses this byte.
 _UNIT_END = b"\xff"
 _SLICE_BYTES = 1 << 20
+_WINDOW_UNITS = 1 << 18
 _RESULT = {
     "n_units": "LONG", "form": "STRING", "prefix_chars": "LONG", "middle_chars": "LONG",
     "text": "STRING",
@@ -72,7 +75,7 @@ def fill_in_middle(documents: DataFrame, settings: Infilling = Infilling()) -> D
     so could not be restored. A null text counts as empty, a null id as an id without digits, and
     bytes that are not UTF-8 as U+FFFD. Rows with the same id get the same draws. Every row stays
     with its other columns, of which namesakes of the new ones are replaced; no rows give no rows.
-    A long text is never split over tasks, and needs some twenty times its size in memory.
+    A long text is never split over tasks, and needs five to ten times its size in memory.
     """
 
     @F.arrow_udf(", ".join(map(" ".join, _RESULT.items())))
@@ -115,35 +118,53 @@ def _draws(settings: Infilling) -> Column:
 def _rearranged(texts: pa.Array, draws: pa.StructArray, settings: Infilling) -> pa.StructArray:
     texts = texts.cast(pa.string())
     first, second, drawn_form = draws.flatten()
-    # Every unit is followed by the end mark, so each list closes with an empty piece.
-    marked = pc.replace_substring_regex(
-        texts.cast(pa.binary()), UNITS[settings.unit], rb"\0" + _UNIT_END
-    )
-    lists = pc.split_pattern(marked, _UNIT_END)
-    boundaries = pc.list_value_length(lists).cast(pa.int64())
-    cuts = [_remainder(draw, boundaries) for draw in (first, second)]
-    low, high = pc.min_element_wise(*cuts), pc.max_element_wise(*cuts)
-    prefix, middle, suffix = _pieces(lists, low, high)
+    n_units, (prefix, middle, suffix) = _cut(texts, first, second, settings.unit)
 
-    unfit = pc.equal(boundaries, 1)
+    unfit = pc.equal(n_units, 0)
     for sentinel in settings.sentinels:
         unfit = pc.or_(unfit, pc.match_substring(texts, sentinel))
     form = pc.if_else(unfit, PLAIN, drawn_form.cast(pa.string()))
     is_plain, is_spm = pc.equal(form, PLAIN), pc.equal(form, SPM)
-    before, after, last = (
-        pc.binary_join_element_wise(sentinel, piece, "")
-        for sentinel, piece in zip(settings.sentinels, (prefix, suffix, middle))
-    )
-    leading, following = pc.if_else(is_spm, after, before), pc.if_else(is_spm, before, after)
-    output = pc.if_else(is_plain, texts, pc.binary_join_element_wise(leading, following, last, ""))
+    prefix_mark, suffix_mark, middle_mark = settings.sentinels
+    psm = prefix_mark, prefix, suffix_mark, suffix
+    context = (pc.if_else(is_spm, *either) for either in zip(psm[2:] + psm[:2], psm))
+    moved = pc.binary_join_element_wise(*context, middle_mark, middle, "")
     lengths = [
         pc.if_else(is_plain, None, pc.utf8_length(piece).cast(pa.int64()))
         for piece in (prefix, middle)
     ]
-    columns = [pc.subtract(boundaries, 1), form, *lengths, output]
+    columns = [n_units, form, *lengths, pc.if_else(is_plain, texts, moved)]
     return pa.StructArray.from_arrays(columns, list(_RESULT))
 
 
+def _cut(
+    texts: pa.Array, first: pa.Array, second: pa.Array, unit: str
+) -> tuple[pa.Array, list[pa.Array]]:
+    """Each text's number of units, and its prefix, middle and suffix for these two draws."""
+    # Every unit is followed by the end mark, so each list closes with an empty piece.
+    lists = pc.split_pattern(
+        pc.replace_substring_regex(texts.cast(pa.binary()), UNITS[unit], rb"\0" + _UNIT_END),
+        _UNIT_END,
+    )
+    boundaries = pc.list_value_length(lists).cast(pa.int64())
+    cuts = [_remainder(draw, boundaries) for draw in (first, second)]
+    low, high = pc.min_element_wise(*cuts), pc.max_element_wise(*cuts)
+    parts = [_pieces(*window) for window in _windows(lists, low, high)]
+    pieces = [pc.binary_join_element_wise(*of_role, "") for of_role in zip(*parts)]
+    return pc.subtract(boundaries, 1), pieces
+
+
+def _windows(lists: pa.ListArray, *cuts: pa.Array) -> Iterator[tuple[pa.Array, ...]]:
+    """For each window of units: what every list has in it, and where its cuts fall in that."""
+    starts = lists.offsets[:-1].cast(pa.int64())
+    for first in range(0, max(len(lists.values), 1), _WINDOW_UNITS):
+        units = lists.values[first : first + _WINDOW_UNITS]
+        offsets = _clipped(pc.subtract(lists.offsets, first), len(units))
+        window = pa.ListArray.from_arrays(offsets.cast(pa.int32()), units)
+        passed, sizes = pc.subtract(pc.add(offsets[:-1], first), starts), window.value_lengths()
+        yield window, *(_clipped(pc.subtract(cut, passed), sizes) for cut in cuts)
+
+
 def _pieces(lists: pa.ListArray, low: pa.Array, high: pa.Array) -> list[pa.Array]:
     """Each list's units before ``low``, from there up to ``high``, and after, as three texts."""
     units, parents = pc.list_flatten(lists), pc.list_parent_indices(lists)
@@ -162,3 +183,7 @@ def _pieces(lists: pa.ListArray, low: pa.Array, high: pa.Array) -> list[pa.Array
 
 def _remainder(values: pa.Array, divisors: pa.Array) -> pa.Array:
     return pc.subtract(values, pc.multiply(pc.divide(values, divisors), divisors))
+
+
+def _clipped(values: pa.Array, most: pa.Array | int) -> pa.Array:
+    return pc.min_element_wise(pc.max_element_wise(values, 0), most)

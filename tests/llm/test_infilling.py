@@ -2,10 +2,16 @@ from __future__ import annotations
 
 import hashlib
 import re
+from unittest import mock
 
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import settings as examples
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from motortally.llm import infilling
 from motortally.llm.infilling import Infilling, fill_in_middle, restore
 from motortally.llm.queries import infilled_texts
 from motortally.llm.queries_sql import INFILLED_TEXTS
@@ -57,6 +63,28 @@ def test_texts_are_cut_as_by_hand_and_can_be_restored(spark, settings):
     assert found == [(*row, text) for row, text in zip(expected, texts)]
 
 
+@examples(deadline=None)
+@given(
+    st.lists(st.tuples(st.text("ab \né😀", max_size=30), st.integers(0, 99), st.integers(0, 99))),
+    st.sampled_from(list(PATTERNS)),
+    st.integers(1, 9),
+)
+def test_a_text_may_span_any_number_of_windows(rows, unit, window_units):
+    texts = pa.array([text for text, *_ in rows], pa.string())
+    draws = (pa.array([row[at] for row in rows], pa.int64()) for at in (1, 2))
+    with (
+        mock.patch.object(infilling, "_WINDOW_UNITS", window_units),
+        mock.patch.object(infilling, "_pieces", wraps=infilling._pieces) as flattened,
+    ):
+        counts, pieces = infilling._cut(texts, *draws, unit)
+    assert all(len(call.args[0].flatten()) <= window_units for call in flattened.call_args_list)
+    for at, (text, *own_draws) in enumerate(rows):
+        units = re.findall(PATTERNS[unit], text)
+        low, high = sorted(draw % (len(units) + 1) for draw in own_draws)
+        expected = [len(units), *map("".join, (units[:low], units[low:high], units[high:]))]
+        assert [column[at].as_py() for column in (counts, *pieces)] == expected
+
+
 def test_awkward_rows(spark, awkward, nothing):
     always = Infilling(percent=100)
     filled = fill_in_middle(awkward.withColumns({"Form": F.lit(1), "result": F.lit(2)}), always)
