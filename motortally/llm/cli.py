@@ -13,10 +13,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from motortally.llm import decontamination, fingerprints, model_files, packing, repeats, simhash
-from motortally.llm.filter_audit import audit_documents
+from motortally.llm.filter_audit import audit_documents, cheapest_orders
 from motortally.llm.infilling import UNITS, Infilling, fill_in_middle
 from motortally.llm.language_model import ITERATIONS, STATES, score_documents, train_language_model
-from motortally.llm.neighbours import CONFIDENCE, NEIGHBOURS, nearest_neighbours
+from motortally.llm.neighbours import CONFIDENCE, NEIGHBOURS, fit_depth, nearest_neighbours
 from motortally.llm.sharding import regular_tree, write_shards
 from motortally.llm.style_tree import extract_main_text
 from motortally.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
@@ -80,7 +80,10 @@ def _parser() -> argparse.ArgumentParser:
     search.add_argument("-k", type=int, default=NEIGHBOURS)
     search.add_argument("--confidence", type=float, default=CONFIDENCE, help="inf is exact")
     search.add_argument("--keep-own-id", action="store_true")
+    search.add_argument("--recall", type=float, help="skip the cells that this recall can spare")
     command("audit-filters", _audit_filters, "labels").add_argument("--part", default="source")
+    orders = command("order-filters", _order_filters)
+    orders.add_argument("--cost", nargs=2, action="append", default=[], metavar=("FILTER", "COST"))
     return parser
 
 
@@ -173,10 +176,17 @@ def _index_vectors(embeddings: DataFrame, options: Namespace) -> None:
 def _search_vectors(queries: DataFrame, options: Namespace) -> DataFrame:
     """Find each embedding's nearest neighbours in a stored index."""
     index, skip_own_id = load_index(queries.sparkSession, options.index), not options.keep_own_id
-    return nearest_neighbours(index, queries, options.k, options.confidence, skip_own_id)
+    search = {"k": options.k, "skip_own_id": skip_own_id}
+    depth = 1.0 if options.recall is None else fit_depth(index, queries, options.recall, **search)
+    return nearest_neighbours(index, queries, confidence=options.confidence, depth=depth, **search)
 
 
 def _audit_filters(documents: DataFrame, options: Namespace) -> DataFrame:
     """Count what each quality filter removes, in every order of the filters."""
     labels = documents.sparkSession.read.parquet(options.labels)
     return audit_documents(documents, labels, options.part)
+
+
+def _order_filters(audit: DataFrame, options: Namespace) -> DataFrame:
+    """Choose from a stored audit the order in which each part's filters cost least."""
+    return cheapest_orders(audit, {name: float(cost) for name, cost in options.cost})

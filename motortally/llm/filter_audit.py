@@ -135,6 +135,26 @@ def audit_filters(
     )
 
 
+def cheapest_orders(audit: DataFrame, costs: Mapping[str, float] | None = None) -> DataFrame:
+    """Per ``part`` of an audit, the ``filter_order`` to run: all keep the same rows in the end.
+
+    A filter costs its entry in ``costs``, or else 1, for every row that reaches it. ``cost`` is the
+    order's total and ``worst_cost`` that of the dearest. Ties go to the order that sorts first.
+    """
+    price = F.lit(1.0)
+    for name, cost in (costs or {}).items():
+        price = F.when(F.col("filter") == name, float(cost)).otherwise(price)
+    # Decimals add up alike in any order, so a tie stays a tie.
+    spent = F.sum(price.cast("decimal(18, 9)") * (F.col("kept") + F.col("removed")))
+    orders = audit.groupBy("part", "filter_order").agg(spent.cast("double").alias("cost"))
+    best = F.min(F.struct("cost", "filter_order"))
+    return orders.groupBy("part").agg(
+        best["filter_order"].alias("filter_order"),
+        best["cost"].alias("cost"),
+        F.max("cost").alias("worst_cost"),
+    )
+
+
 def mask_cells(
     rows: DataFrame, failures: Mapping[str, Column], part: Column, losses: Mapping[str, Column]
 ) -> DataFrame:

@@ -9,7 +9,11 @@ only those whose lower bound could still beat the query's k-th best.
 2. It visits the other shards of the cells that its reach touches. That test is exact geometry, so
    skipping the rest costs no recall. The better the data cluster, the more is skipped.
 
-Neither queries nor vectors are ever collected.
+In many dimensions a reach touches nearly every cell, though a neighbour seldom lies straight across
+a border. A search can therefore skip the cells whose border is further than a share of the reach,
+its *depth*, and ``fit_depth`` measures the depth that a wanted recall needs.
+
+A search collects neither queries nor vectors.
 """
 
 from __future__ import annotations
@@ -35,6 +39,8 @@ NEIGHBOURS = 10
 CONFIDENCE = 2.5
 # A shard's vectors as doubles. A task needs about four times this.
 SHARD_BYTES = 32 << 20
+# A depth is fitted on at most this many queries.
+DEPTH_SAMPLE = 500
 
 _PAIRS_AT_A_TIME = 1 << 18
 # The best estimates are measured first, this many per neighbour wanted, to have a distance to beat.
@@ -59,6 +65,7 @@ def nearest_neighbours(
     confidence: float = CONFIDENCE,
     skip_own_id: bool = True,
     shard_bytes: int = SHARD_BYTES,
+    depth: float = 1.0,
 ) -> DataFrame:
     """Per query its ``k`` nearest found: ``query_id``, ``rank``, ``vec_id`` and exact ``score``.
 
@@ -66,7 +73,10 @@ def nearest_neighbours(
     id, and with fewer than ``k`` candidates all are returned. A query gives no row if its id is
     null, or its vector is null, zero, not finite or of another length than the index's. Of queries
     with one id, that with the smallest vector counts. Repeated rows of the index are each listed.
+    At a ``depth`` of 1, no cell that could hold a neighbour is skipped.
     """
+    if not 0 < depth <= 1:
+        raise ValueError("the depth must be above 0 and at most 1")
     if k < 1 or not confidence >= 0:
         raise ValueError("k must be at least 1, and the confidence must not be negative")
     quantizer, cells = index.quantizer, _cells_of(index, shard_bytes)
@@ -74,7 +84,7 @@ def nearest_neighbours(
     search = partial(_Shard, quantizer=quantizer, k=k, confidence=confidence, skip=skip_own_id)
 
     def visit(asked: DataFrame, at_home: bool) -> DataFrame:
-        route = partial(_routed, quantizer=quantizer, cells=cells, at_home=at_home)
+        route = partial(_routed, quantizer=quantizer, cells=cells, at_home=at_home, depth=depth)
         visits = asked.mapInArrow(route, StructType([*asked.schema]).add("shard", "integer"))
         both = _in_shards(index, cells).unionByName(visits, allowMissingColumns=True)
         # A shard's own rows have no reach, and so come before its queries.
@@ -94,6 +104,42 @@ def nearest_neighbours(
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def fit_depth(
+    index: VectorIndex,
+    queries: DataFrame,
+    wanted_recall: float,
+    k: int = NEIGHBOURS,
+    skip_own_id: bool = True,
+    sample: int = DEPTH_SAMPLE,
+) -> float:
+    """A depth at which a search visits the cells of this share of all true neighbours.
+
+    It is measured by an exact search for the ``sample`` usable queries with the smallest hashes.
+    Without queries or neighbours it is 1.
+    """
+    if not 0 < wanted_recall <= 1:
+        raise ValueError("the recall must be above 0 and at most 1")
+    quantizer = index.quantizer
+    asked = usable_vectors(queries, quantizer.dimension).orderBy(F.xxhash64("vec_id")).limit(sample)
+    asked = materialize(asked.groupBy("vec_id").agg(F.min("vector").alias("embedding")))
+    exact = materialize(nearest_neighbours(index, asked, k, np.inf, skip_own_id))
+    placed = exact.join(index.rows.select("vec_id", "cell"), "vec_id")
+    placed = placed.groupBy("query_id", "rank", "score").agg(F.min("cell").alias("cell"))
+    pairs, points = placed.toArrow(), asked.toArrow().sort_by("vec_id")
+    if not len(pairs):
+        return 1.0
+
+    query = np.searchsorted(points["vec_id"].to_numpy(), pairs["query_id"].to_numpy())
+    cell, reach = pairs["cell"].to_numpy(), np.zeros(len(points))
+    np.maximum.at(reach, query, pairs["score"].to_numpy())
+    squares = quantizer.squared_distances(as_matrix(points["embedding"], quantizer.dimension))
+    home, gaps = squares.argmin(axis=1)[query], quantizer.gaps()
+    excess = squares[query, cell] - squares[query, home]
+    at_reach = 2 * reach[query] * gaps[home, cell]
+    needed = np.divide(excess, at_reach, out=np.zeros(len(pairs)), where=at_reach > 0)
+    return float(np.quantile(needed, wanted_recall, method="higher").clip(1e-9, 1))
+
+
 def recall(found: DataFrame, exact: DataFrame) -> float:
     """The share of the ``exact`` neighbours that were ``found``; 1 if there are none.
 
@@ -119,11 +165,15 @@ def _in_shards(index: VectorIndex, cells: _Cells) -> DataFrame:
 
 
 def _routed(
-    batches: Iterator[pa.RecordBatch], quantizer: Quantizer, cells: _Cells, at_home: bool
+    batches: Iterator[pa.RecordBatch],
+    quantizer: Quantizer,
+    cells: _Cells,
+    at_home: bool,
+    depth: float,
 ) -> Iterator[pa.RecordBatch]:
     """Each query once per shard that it visits, either at home or everywhere else."""
     step = max(_PAIRS_AT_A_TIME // quantizer.dimension // max(int(cells.shards.sum()), 1), 1)
-    gaps = np.sqrt(quantizer.squared_distances(quantizer.centres))
+    gaps = quantizer.gaps()
     for batch in batches:
         for first in range(0, len(batch) if cells.shards.any() else 0, step):
             asked = batch.slice(first, step)
@@ -133,7 +183,7 @@ def _routed(
             query, shard = np.arange(len(asked)), home
             if not at_home:
                 reach = asked["reach"].to_numpy()[:, None]
-                query, cell = np.nonzero(_touched(squares, gaps, cells.radius, reach))
+                query, cell = np.nonzero(_touched(squares, gaps, cells.radius, reach, depth))
                 shard = ranges(cells.first_shard[cell], cells.shards[cell])
                 query = np.repeat(query, cells.shards[cell])
                 query, shard = (column[shard != home[query]] for column in (query, shard))
@@ -141,7 +191,7 @@ def _routed(
 
 
 def _touched(
-    squares: np.ndarray, gaps: np.ndarray, radius: np.ndarray, reach: np.ndarray
+    squares: np.ndarray, gaps: np.ndarray, radius: np.ndarray, reach: np.ndarray, depth: float = 1.0
 ) -> np.ndarray:
     """Whether a query's reach enters both a cell's ball and the cell's side of a bisector.
 
@@ -149,7 +199,7 @@ def _touched(
     """
     misses_ball = np.sqrt(squares) > (reach + radius) * _SLACK
     nearest, gap = squares.min(axis=1, keepdims=True), gaps[squares.argmin(axis=1)].clip(1e-300)
-    misses_side = squares > (nearest + 2 * reach * gap) * _SLACK
+    misses_side = squares > (nearest + 2 * depth * reach * gap) * _SLACK
     return ~(misses_ball | misses_side)
 
 

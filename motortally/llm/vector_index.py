@@ -48,6 +48,10 @@ class Quantizer(NamedTuple):
         lengths = np.square(vectors).sum(axis=1)[:, None] + np.square(centres).sum(axis=1)
         return np.maximum(lengths - 2 * vectors @ centres.T, 0)
 
+    def gaps(self) -> np.ndarray:
+        """The distance from every centre to every other."""
+        return np.sqrt(self.squared_distances(self.centres))
+
     def cells_of(self, vectors: np.ndarray) -> np.ndarray:
         parts = np.array_split(vectors, len(vectors) // _ROWS_AT_A_TIME + 1)
         return np.concatenate([self.squared_distances(part).argmin(axis=1) for part in parts])

@@ -69,6 +69,8 @@ def test_infilling_vector_search_and_the_filter_audit(spark, output, run):
     filled = run("infill", "texts", options="--unit line --percent 100 --spm-percent 0")
     assert rows_of(filled, "n_units", "form") == [(2, "psm")]
     assert run("audit-filters", "texts", "labels", options="--part doc_id").count() == 600
+    cheapest = run("order-filters", "audit-filters", options="--cost A 2")
+    assert rows_of(cheapest) == [("0", "ABCDE", 2.0, 6.0)]
     run("index-vectors", "vectors")
-    found = run("search-vectors", "vectors", "index-vectors")
+    found = run("search-vectors", "vectors", "index-vectors", options="--recall 0.95")
     assert rows_of(found) == [(1, 1, 2, 5.0), (2, 1, 1, 5.0)]

@@ -7,7 +7,7 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
-from motortally.llm.filter_audit import audit_documents, audit_filters
+from motortally.llm.filter_audit import audit_documents, audit_filters, cheapest_orders
 from motortally.llm.queries import filter_interactions
 from motortally.llm.queries_sql import FILTER_INTERACTIONS
 from tests.compare import assert_same_rows, in_order, plan_of, rows_of
@@ -79,6 +79,15 @@ def test_any_filters_can_be_audited_and_their_shapley_values_add_up(spark):
         audit_filters(spark.range(1), {"long": number > 0}, F.lit("all"))
 
 
+def test_the_cheapest_order_weighs_what_a_filter_costs_against_what_it_removes(spark):
+    number = F.col("id")
+    failures = {"x": number % 2 == 0, "y": number % 3 == 0, "z": number < 0}
+    audit = audit_filters(spark.range(60), failures, F.lit("all"))
+    assert rows_of(cheapest_orders(audit)) == [("all", "xyz", 60 + 30 + 20, 60 + 60 + 40)]
+    dear = cheapest_orders(audit, {"x": 10, "z": 0})
+    assert rows_of(dear) == [("all", "yxz", 60 + 10 * 40, 10 * 60 + 30)]
+
+
 def test_the_query_matches_its_sql_without_a_cross_join(spark, sample_dir):
     result = filter_interactions(spark, sample_dir)
     assert not re.search("Cartesian|NestedLoop|Python", plan_of(result))

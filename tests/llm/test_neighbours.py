@@ -7,7 +7,7 @@ import pytest
 
 from motortally.llm import neighbours
 from motortally.llm.bit_codes import encode, estimate_distances, random_rotation
-from motortally.llm.neighbours import CONFIDENCE, nearest_neighbours, recall
+from motortally.llm.neighbours import CONFIDENCE, fit_depth, nearest_neighbours, recall
 from motortally.llm.queries import nearest_vectors
 from motortally.llm.queries_sql import EXACT_NEAREST_VECTORS
 from motortally.llm.vector_index import build_index, load_index, save_index
@@ -76,6 +76,28 @@ def test_the_bounds_decide_what_is_reranked_and_where_a_query_goes(spark):
     assert touched.tolist() == [[True, False, False], [True, True, False]]
 
 
+def test_a_fitted_depth_skips_most_cells_and_keeps_its_recall_on_other_queries(spark):
+    draw = np.random.default_rng(1)
+    # One cloud without clusters that varies in ten of its 48 dimensions.
+    matrix = draw.standard_normal((4000, 10)) @ draw.standard_normal((10, 48))
+    matrix = matrix.astype(np.float32).astype(float)
+    table = embeddings(spark, matrix)
+    index = build_index(table, cell_rows=170)
+    depth = fit_depth(index, table.where("vec_id % 20 = 1"), 0.93)
+    found = nearest_neighbours(index, table.where("vec_id % 20 = 0"), depth=depth)
+    true = list(brute_force(matrix, range(0, 4000, 20)))
+    hits = set(rows_of(found, "query_id", "vec_id")) & {(row[0], row[2]) for row in true}
+    assert len(hits) >= 0.92 * len(true)
+
+    squares, radius = index.quantizer.squared_distances(matrix[::20]), np.inf
+    reach = np.array([[score] for _, rank, _, score in true if rank == 10])
+    some, every = (
+        neighbours._touched(squares, index.quantizer.gaps(), radius, reach, share).sum()
+        for share in (depth, 1.0)
+    )
+    assert some < every / 2
+
+
 def test_a_vector_with_a_third_of_the_rows_is_split_and_its_ties_go_by_id(spark):
     matrix = clustered(1500, 16, 3)
     matrix[::3] = matrix[0]
@@ -100,6 +122,7 @@ def test_awkward_rows(spark):
         (1, 1, 1.0), (2, 2, 1.0), (3, 2, 1.0), (4, -1, float(np.float32(3e38))),
     ]
     assert rows_of(nearest_neighbours(index, nothing)) == []
+    assert fit_depth(index, nothing, 0.9) == 1.0
     one_dimension = frame(spark, [(1, [1.0])], VECTORS)
     assert rows_of(nearest_neighbours(build_index(nothing), one_dimension)) == []
 
