@@ -100,49 +100,57 @@ def beside_old_totals(old_years: DataFrame, difference: DataFrame) -> DataFrame:
         .groupBy(*finest_first(keys), "year")
         .agg(added("totals"), added(SOURCE_ROWS), *[F.first(n, True).alias(n) for n in old])
         .withColumns(last_years)
-        .withColumn("revised", ~same)
+        .withColumns({**_quarter_sums("old_"), "revised": ~same})
     )
 
 
-def month_revisions(editions: DataFrame) -> DataFrame:
-    """From ``beside_old_totals``, each month whose figures differ, as structs ``old`` and ``new``.
+def growth_changes(editions: DataFrame) -> DataFrame:
+    """From ``beside_old_totals``, the months added, removed or changed, with their new figures."""
 
-    A struct is null in the edition that lacks the month.
-    """
-
-    def figures(edition: str, source_rows: str) -> Column:
+    def figures(edition: str) -> Column:
         total = F.expr(f"{edition}totals[month - 1]")
-        values = {"registrations": total, SOURCE_ROWS: F.expr(f"{source_rows}[month - 1]")}
-        values |= _yoy(False, edition) | _qoq(False, edition)
-        return F.when(total.isNotNull(), F.struct(*[values[name].alias(name) for name in values]))
+        growth = {**_yoy(False, edition), **_qoq(False, edition)}
+        rates = [growth[name].alias(name) for name in ("yoy_growth_pct", "qoq_growth_pct")]
+        return F.when(total.isNotNull(), F.struct(total.alias("registrations"), *rates))
 
-    both = computed_once(old=figures("old_", "old_rows"), new=figures("", SOURCE_ROWS))
+    old, new, day = F.col("old"), F.col("new"), month_start(F.col("year"), F.col("month"))
+    kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
+    # The old edition comes with its quarters: summing both in one stage would outgrow the JIT.
     return (
         editions.where("revised")
-        .withColumns(_quarter_sums() | _quarter_sums("old_"))
+        .withColumns(_quarter_sums())
         .withColumn("month", F.expr("explode(sequence(1, 12))"))
         .withColumn("quarter", quarter_of(F.col("month")))
-        .select(*series_key(editions), "year", "month", both)
-        .where("NOT old <=> new")
+        .select("*", computed_once(old=figures("old_"), new=figures("")))
+        .where(~old.eqNullSafe(new))
+        .select(*series_key(editions), day.alias("month_start"), kind.alias("change_kind"), "new.*")
     )
 
 
-def revised_months(revisions: DataFrame) -> DataFrame:
-    """The monthly table's new rows for ``month_revisions``. A month that has gone has no figures."""
-    rows = with_calendar_columns(revisions).select("*", "new.*")
-    return rows.select(*series_key(revisions), SOURCE_ROWS, *MONTHLY_COLUMNS)
+def revised_months(editions: DataFrame) -> DataFrame:
+    """From ``beside_old_totals``, the monthly table's rows that rest on a total that differs.
+
+    A month that has gone has null ``registrations``.
+    """
 
+    def basis(edition: str, source_rows: str) -> Column:
+        arrays = f"{edition}totals", f"{edition}totals_last_year", source_rows
+        return F.array(
+            *[F.expr(f"{name}[month - 1]") for name in arrays],
+            F.expr(f"{edition}quarters[quarter - 1]"),
+            _qoq(False, edition)["registrations_last_quarter"],
+        )
 
-def growth_changes(revisions: DataFrame) -> DataFrame:
-    """The ``month_revisions`` that add or remove a month, or change its total or its growth."""
-    shown = ("registrations", "yoy_growth_pct", "qoq_growth_pct")
-    old, new, day = F.col("old"), F.col("new"), month_start(F.col("year"), F.col("month"))
-    kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
-    return revisions.where(" OR ".join(f"NOT old.{name} <=> new.{name}" for name in shown)).select(
-        *series_key(revisions),
-        day.alias("month_start"),
-        kind.alias("change_kind"),
-        *[f"new.{name}" for name in shown],
+    years = editions.where("revised").withColumns(_quarter_sums())
+    own = {"registrations": "totals", SOURCE_ROWS: SOURCE_ROWS}
+    return (
+        with_calendar_columns(years.withColumn("month", F.expr("explode(sequence(1, 12))")))
+        .where("coalesce(totals[month - 1], old_totals[month - 1]) IS NOT NULL")
+        .where(~basis("", SOURCE_ROWS).eqNullSafe(basis("old_", "old_rows")))
+        .hint("rebalance", "year")
+        .withColumns({name: F.expr(f"{array}[month - 1]") for name, array in own.items()})
+        .withColumns(_yoy(False) | _qoq(False))
+        .select(*series_key(editions), SOURCE_ROWS, *MONTHLY_COLUMNS)
     )
 
 

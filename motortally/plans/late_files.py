@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from motortally.operators.growth import (
     beside_old_totals,
     growth_changes,
-    month_revisions,
     monthly_growth,
     revised_months,
     years_to_revise,
@@ -106,11 +105,11 @@ def refresh_growth(
     stored = table.read().where(year.isin(needed))
     stored = stored.join(moved.select(series).distinct(), series, "left_semi")
     editions = beside_old_totals(counted_year_rows(stored), counted_year_rows(signed))
-    revisions = materialize(month_revisions(editions.where(year.isin(dependent))))
-    if not revisions.isEmpty():
-        rows = revised_months(revisions).withColumn(REMOVED, F.isnull("registrations"))
-        table.revise(rows.hint("rebalance", "year"), delivery=delivery)
-    return growth_changes(revisions)
+    editions = materialize(editions.where(year.isin(dependent) & F.col("revised")))
+    if not editions.isEmpty():
+        rows = revised_months(editions).withColumn(REMOVED, F.isnull("registrations"))
+        table.revise(rows, delivery=delivery)
+    return growth_changes(editions)
 
 
 def load_counts(counts: DataFrame, output: str) -> None:

@@ -1,6 +1,7 @@
 """Properties of the plans that decide whether a query still works on a thousand times the data."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from motortally.operators import joins
 from motortally.operators.cleaning import rejected_rows
 from motortally.operators.columns import find_roles
+from motortally.operators.growth import revised_months
 from motortally.operators.layouts import clean_sheets
 from motortally.operators.numbering import number_rows
 from motortally.operators.versions import settle_versions
@@ -132,10 +134,14 @@ def test_files_get_the_same_types_through_a_shuffle(spark, odd_dir, configure):
 def test_wide_stages_stay_small_enough_for_the_jit_compiler(spark, odd_dir, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
     combined = read_input(spark, odd_dir, "combined_rows")
+    with mock.patch("motortally.plans.late_files.materialize", wraps=materialize) as stored:
+        changes = late_files.refresh_growth_after_late_files(spark, odd_dir)
     for rows in (
         rejected_rows(combined, find_roles(combined)),
         yearly.top_makers(spark, odd_dir),
-        late_files.refresh_growth_after_late_files(spark, odd_dir),
+        *[call.args[0] for call in stored.call_args_list],
+        changes,
+        revised_months(materialize(stored.call_args.args[0])),
     ):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen"))
         assert max(map(int, sizes)) < 8000
