@@ -58,8 +58,10 @@ from motortally.sinks.workbooks import save_workbook_table, write_workbooks
 from motortally.sources.drop_folder import WORKBOOK_SUFFIX, read_drop_folder
 from motortally.sources.growth_workbooks import MONTHLY_SHEET, QUARTERLY_SHEET, load_growth_sheet
 from motortally.sources.inputs import stream_input
+from motortally.sources.sparse import stored_cells
 from motortally.sources.workbook_tables import read_workbook_table
 from motortally.streaming.cleaning import start_cleaning
+from motortally.streaming.corrections import start_corrections
 from motortally.streaming.growth import live_growth_table, start_monthly_growth
 from motortally.streaming.shares import start_market_share
 from motortally.streaming.workbooks import start_folder_ingest
@@ -68,6 +70,7 @@ _SHEETS = {MONTHLY: MONTHLY_SHEET, QUARTERLY: QUARTERLY_SHEET}
 # What each stream starts, and the input table that its deliveries are shaped like.
 _STREAMS = {
     "cleaned": (start_cleaning, "combined_rows"),
+    "corrections": (start_corrections, "combined_rows"),
     "growth": (start_monthly_growth, "monthly_counts"),
     "shares": (start_market_share, "monthly_counts"),
 }
@@ -100,6 +103,12 @@ def combine(spark: SparkSession, drop_folder: str, output: str, strict: bool) ->
     run_combine(read_drop_folder(spark, drop_folder), output, strict)
 
 
+def cells(spark: SparkSession, output: str, names: list[str] | None, rows: int) -> None:
+    """Store and print the filled cells of the combined table, or those under some headers."""
+    found = stored_cells(Table(spark, f"{output}/combined"), names)
+    Table(spark, f"{output}/combined_cells").replace(found).read().show(rows, truncate=60)
+
+
 def clean(
     spark: SparkSession, table: str, output: str, count_column: str | None, thousands: str | None
 ) -> None:
@@ -238,7 +247,7 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str, rows: int)
 def follow(
     spark: SparkSession, stream: str, landing: str, output: str, interval: str | None
 ) -> None:
-    """Keep the cleaned table, monthly growth or market shares current as Parquet files land."""
+    """Keep the cleaned table, its corrections, growth or shares current as Parquet files land."""
     start, shape = _STREAMS[stream]
     start(stream_input(spark, landing, shape), output, interval=interval).awaitTermination()
 
@@ -272,6 +281,7 @@ _ARGUMENTS = {
     "run_id": {"help": "the same id resumes a stopped run; a new one starts over"},
     "--sheet": {"default": "Sheet1", "help": "the name of the sheet"},
     "--split-by": {"nargs": "*", "default": [], "help": "columns whose values get own workbooks"},
+    "--names": {"nargs": "+", "type": str.lower, "help": "column headers; default: all"},
     "--signed": {"action": "store_true", "help": "keep the sign of growth"},
     "--strict": {"action": "store_true", "help": "refuse the run if any file is unreadable"},
     "--no-category": {
@@ -306,6 +316,7 @@ _JOBS = {
     "project": (project, f"drop_folder selections output {_RULES}"),
     "audit": (audit, "drop_folder output"),
     "combine": (combine, "drop_folder output --strict"),
+    "cells": (cells, "output --names --rows"),
     "clean": (clean, "table output --count-column --thousands"),
     "growth": (growth, "table output --signed --thousands"),
     "resume": (resume, "table output run_id"),

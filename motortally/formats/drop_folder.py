@@ -34,7 +34,7 @@ from pyspark.sql.types import StructType
 
 from motortally.filesystem import as_uri
 from motortally.formats.arrivals import ArrivalLog, Intake
-from motortally.formats.listing import MIN_PARTITIONS, Listed, Portion, list_workbooks, portions
+from motortally.formats.listing import MIN_PARTITIONS, Listed, Portion, list_files, portions
 from motortally.functions.file_tags import TAG_COLUMNS, tags_of_name
 from motortally.sources.workbooks import BLOCK, FIRST_SHEET, unpack_batch
 
@@ -105,7 +105,7 @@ class _FolderReader(_Unpacker, DataSourceReader):
             columns = _file_columns(file)
             return all(_holds(condition, columns) for condition in self.filters)
 
-        folder_uri, files = list_workbooks(self.uri)
+        folder_uri, files = list_files(self.uri)
         return portions(folder_uri, list(filter(is_wanted, files)), self.least_tasks)
 
 
@@ -134,7 +134,7 @@ class _ArrivalReader(_Unpacker, DataSourceStreamReader):
         return {"entries": 0}
 
     def latestOffset(self) -> dict:
-        self.log.note(list_workbooks(self.uri)[1], self.intake)
+        self.log.note(list_files(self.uri)[1], self.intake)
         return {"entries": self.log.length}
 
     def partitions(self, start: dict, end: dict) -> list[Portion]:

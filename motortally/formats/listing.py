@@ -1,4 +1,4 @@
-"""The workbooks of a folder, and their division among tasks."""
+"""The files of a folder, and their division among tasks."""
 
 from __future__ import annotations
 
@@ -46,8 +46,8 @@ class Portion(InputPartition):
             return stream.read()
 
 
-def list_workbooks(uri: str) -> tuple[str, list[Listed]]:
-    """The folder's URI and, by name, the workbooks directly in it. ``uri`` may also name one file.
+def list_files(uri: str, suffix: str = WORKBOOK_SUFFIX) -> tuple[str, list[Listed]]:
+    """The folder's URI and, by name, its own files with this suffix. ``uri`` may also name one.
 
     Empty files and names that begin with ``_`` or ``.`` are listed like any other.
     """
@@ -60,7 +60,7 @@ def list_workbooks(uri: str) -> tuple[str, list[Listed]]:
     return uri, sorted(
         Listed(entry.base_name, entry.mtime_ns // 1000, entry.size)
         for entry in entries
-        if entry.is_file and entry.base_name.endswith(WORKBOOK_SUFFIX)
+        if entry.is_file and entry.base_name.endswith(suffix)
     )
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from threading import Lock
-from weakref import WeakSet
 
 from pyspark.sql import SparkSession
 
@@ -11,7 +10,8 @@ from motortally.formats.drop_folder import DropFolderFormat
 from motortally.formats.sparse import SparseParquetFormat
 from motortally.formats.xlsx import XlsxFormat
 
-_prepared: WeakSet[SparkSession] = WeakSet()
+# A setting, so that the copy of a session in which a stream runs inherits it with the formats.
+_PREPARED = "motortally.formats.registered"
 _preparing = Lock()
 
 
@@ -20,9 +20,9 @@ def register_formats(spark: SparkSession) -> SparkSession:
     # Spark looks a format up in the calling thread's session, which a new thread does not have.
     spark._jvm.org.apache.spark.sql.classic.SparkSession.setActiveSession(spark._jsparkSession)
     with _preparing:
-        if spark not in _prepared:
+        if not spark.conf.get(_PREPARED, None):
             spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
             for source in (DropFolderFormat, SparseParquetFormat, XlsxFormat):
                 spark.dataSource.register(source)
-            _prepared.add(spark)
+            spark.conf.set(_PREPARED, "true")
     return spark

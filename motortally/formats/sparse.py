@@ -1,11 +1,16 @@
-"""The format ``sparse_parquet``, which writes rows of named cells with one column per name.
+"""The format ``sparse_parquet``, which stores rows of named cells with one column per name.
 
 Rows come with the arrays ``column_names`` and ``cells``. A file gets only the names that its own
 rows use, and is cut before it would be mostly empty. So a row costs what its cells cost, however
 many names the table has. The files are plain Parquet: Spark reads them under the merged schema,
 with nulls for the columns that a file lacks.
 
-The option ``renamed`` is a JSON object of the names that are to be stored as others.
+That suits a query of a few columns. One that needs every cell would pay for rows times names, so
+the format itself reads the files back into the two arrays, under the schema that was written.
+
+Options: ``renamed``, a JSON object of the names that are stored as others, and for reading
+``minPartitions`` and ``names``. That is a JSON list: only the cells under these names are read, and
+only the rows that have one. Of a file without them, only the footer is read.
 """
 
 from __future__ import annotations
@@ -15,11 +20,13 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import parquet
-from pyspark.sql.datasource import DataSource
+from pyarrow import fs, parquet
+from pyspark.sql.datasource import DataSource, DataSourceReader
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from motortally.filesystem import as_uri
+from motortally.formats.listing import MIN_PARTITIONS, Portion, list_files, portions
 from motortally.formats.staging import StagedWriter
 
 # A file's rows times its columns stay below SPREAD times its cells, plus FREE_CELLS. The free
@@ -29,6 +36,8 @@ SPREAD, FREE_CELLS = 3, 1 << 18
 FILE_BYTES = 128 << 20
 
 _FIRST_LOOK = 1024
+_ROWS_PER_BATCH = 8192
+_SUFFIX = ".parquet"
 
 
 class SparseParquetFormat(DataSource):
@@ -36,6 +45,9 @@ class SparseParquetFormat(DataSource):
     def name(cls) -> str:
         return "sparse_parquet"
 
+    def reader(self, schema: StructType) -> DataSourceReader:
+        return _SparseReader(self.options, schema)
+
     def writer(self, schema: StructType, overwrite: bool) -> StagedWriter:
         if overwrite:
             raise ValueError("sparse Parquet files can only be appended")
@@ -44,7 +56,7 @@ class SparseParquetFormat(DataSource):
 
 class _SparseWriter(StagedWriter):
     def __init__(self, options: Mapping[str, str]):
-        super().__init__(as_uri(options["path"]), ".parquet")
+        super().__init__(as_uri(options["path"]), _SUFFIX)
         self.renamed = json.loads(options.get("renamed", "{}"))
 
     def files(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
@@ -67,6 +79,51 @@ class _SparseWriter(StagedWriter):
         return pa.table(columns)
 
 
+class _SparseReader(DataSourceReader):
+    def __init__(self, options: Mapping[str, str], schema: StructType):
+        self.uri, self.schema = as_uri(options["path"]), to_arrow_schema(schema)
+        self.own = [name for name in schema.names if name not in ("column_names", "cells")]
+        self.original = {to: name for name, to in json.loads(options.get("renamed", "{}")).items()}
+        self.wanted = set(json.loads(options["names"])) if "names" in options else None
+        self.least_tasks = int(options.get("minPartitions", MIN_PARTITIONS))
+
+    def partitions(self) -> list[Portion]:
+        return portions(*list_files(self.uri, _SUFFIX), self.least_tasks)
+
+    def read(self, partition: Portion) -> Iterator[pa.RecordBatch]:
+        store, folder = fs.FileSystem.from_uri(partition.folder_uri)
+        for file in partition.files:
+            with store.open_input_file(f"{folder}/{file.file_path}") as content:
+                yield from self._rows(parquet.ParquetFile(content))
+
+    def _rows(self, file: parquet.ParquetFile) -> Iterator[pa.RecordBatch]:
+        stored = (column for column in file.schema_arrow.names if column not in self.own)
+        columns = dict(sorted((self.original.get(column, column), column) for column in stored))
+        if self.wanted is not None:
+            columns = {name: column for name, column in columns.items() if name in self.wanted}
+            if not columns:
+                return
+        for wide in file.iter_batches(_ROWS_PER_BATCH, columns=[*self.own, *columns.values()]):
+            arrays = {name: wide[name] for name in self.own} | _narrowed(wide, columns)
+            rows = pa.RecordBatch.from_pydict(arrays, self.schema)
+            has_cells = rows["cells"].value_lengths().cast(pa.bool_())
+            yield rows if self.wanted is None else rows.filter(has_cells)
+
+
+def _narrowed(wide: pa.RecordBatch, columns: Mapping[str, str]) -> dict[str, pa.ListArray]:
+    """Each row's ``cells`` that are not null, and the ``column_names`` that they stand under."""
+    parts = [wide[column] for column in columns.values()]
+    cells = pa.chunked_array(parts, pa.string()).combine_chunks()
+    filled = cells.is_valid().to_numpy(zero_copy_only=False).reshape(len(columns), len(wide)).T
+    row, column = np.nonzero(filled)
+    offsets = pa.array(np.append(0, np.cumsum(filled.sum(axis=1))), pa.int32())
+    names = pa.array(list(columns), pa.string())
+    return {
+        "column_names": pa.ListArray.from_arrays(offsets, names.take(column)),
+        "cells": pa.ListArray.from_arrays(offsets, cells.take(column * len(wide) + row)),
+    }
+
+
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, size = [], 0
     for batch in batches:

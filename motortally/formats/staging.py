@@ -3,21 +3,33 @@
 Every attempt writes into a folder of its own below one staging folder, and reports what it wrote.
 The job's commit moves the reported files into place. Commit and abort both end by removing the
 staging folder, with whatever failed, killed and speculative attempts have left in it.
+
+A write with a *key* takes effect once, however often it is run. Before its commit moves anything,
+it leaves a receipt that lists its files. A later write with that key drops its own files, and moves
+those of the receipt that are still waiting. A stream's batches are such writes.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
+import posixpath
 import uuid
 from abc import abstractmethod
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql.datasource import DataSourceArrowWriter, WriterCommitMessage
+from pyspark.sql.datasource import (
+    DataSourceArrowWriter,
+    DataSourceStreamArrowWriter,
+    WriterCommitMessage,
+)
 
 
 @dataclass
@@ -26,11 +38,20 @@ class Drafts(WriterCommitMessage):
     names: list[str]
 
 
+class _Receipt(NamedTuple):
+    write_id: str
+    drafts: list[str]
+
+    def paths(self, folder: str) -> list[str]:
+        return [f"{_staging(folder, self.write_id)}/{draft}" for draft in self.drafts]
+
+
 class StagedWriter(DataSourceArrowWriter):
     """Adds files to the folder ``uri``. Their names hold the write's id, so none is replaced."""
 
-    def __init__(self, uri: str, suffix: str):
-        self.uri, self._suffix, self._write_id = uri, suffix, uuid.uuid4().hex[:12]
+    def __init__(self, uri: str, suffix: str, key: str | None = None):
+        self.uri, self.key = uri, key
+        self._suffix, self._write_id = suffix, uuid.uuid4().hex[:12]
 
     @abstractmethod
     def files(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
@@ -39,7 +60,7 @@ class StagedWriter(DataSourceArrowWriter):
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Drafts:
         store, folder = fs.FileSystem.from_uri(self.uri)
         drafts, task = Drafts(uuid.uuid4().hex, []), TaskContext.get().partitionId()
-        own = f"{self._staging(folder)}/{drafts.attempt}"
+        own = f"{_staging(folder, self._write_id)}/{drafts.attempt}"
         for serial, (label, content) in enumerate(self.files(iterator), 1):
             drafts.names.append(f"{label}_{self._write_id}_{task:05d}-{serial:03d}{self._suffix}")
             store.create_dir(own)
@@ -49,24 +70,88 @@ class StagedWriter(DataSourceArrowWriter):
 
     def commit(self, messages: list[Drafts]) -> None:
         store, folder = fs.FileSystem.from_uri(self.uri)
-
-        def publish(drafts: Drafts) -> None:
-            for name in drafts.names:
-                store.move(f"{self._staging(folder)}/{drafts.attempt}/{name}", f"{folder}/{name}")
-
-        store.create_dir(self._staging(folder))
-        with ThreadPoolExecutor() as pool:
-            list(pool.map(publish, messages))
-        store.delete_dir(self._staging(folder))
+        staging = _staging(folder, self._write_id)
+        store.create_dir(staging)
+        if earlier := self._receipt(store, folder):
+            left = store.get_file_info(earlier.paths(folder))
+            _publish(store, folder, [draft.path for draft in left if draft.is_file])
+        else:
+            names = [f"{drafts.attempt}/{name}" for drafts in messages for name in drafts.names]
+            receipt = _Receipt(self._write_id, names)
+            if self.key is not None:
+                self._leave(receipt, store, folder)
+            _publish(store, folder, receipt.paths(folder))
+        store.delete_dir(staging)
 
     def abort(self, messages: list[Drafts | None]) -> None:
-        """Also takes back this write's files, if its commit had begun to move them."""
+        """Also takes back this write's files, if its commit had begun to move them.
+
+        Once it has left a receipt, everything stays for the next write with its key to finish.
+        """
         store, folder = fs.FileSystem.from_uri(self.uri)
+        receipt = self._receipt(store, folder)
+        if receipt and receipt.write_id == self._write_id:
+            return
         for name in (name for drafts in messages if drafts for name in drafts.names):
             with suppress(FileNotFoundError):
                 store.delete_file(f"{folder}/{name}")
         with suppress(FileNotFoundError):
-            store.delete_dir(self._staging(folder))
+            store.delete_dir(_staging(folder, self._write_id))
+
+    def _receipt(self, store: fs.FileSystem, folder: str) -> _Receipt | None:
+        if self.key is None or not store.get_file_info(self._receipt_path(folder)).is_file:
+            return None
+        with store.open_input_stream(self._receipt_path(folder)) as stream:
+            return _Receipt(*json.loads(stream.read()))
+
+    def _leave(self, receipt: _Receipt, store: fs.FileSystem, folder: str) -> None:
+        draft = f"{_staging(folder, self._write_id)}/receipt"
+        with store.open_output_stream(draft) as stream:
+            stream.write(json.dumps(receipt).encode())
+        store.create_dir(posixpath.dirname(self._receipt_path(folder)))
+        store.move(draft, self._receipt_path(folder))
+
+    def _receipt_path(self, folder: str) -> str:
+        return f"{folder}/_receipts/{hashlib.sha256(self.key.encode()).hexdigest()}.json"
+
+
+@dataclass
+class BatchDrafts(WriterCommitMessage):
+    writer: StagedWriter
+    drafts: Drafts
+
+
+class StagedStreamWriter(DataSourceStreamArrowWriter):
+    """Writes one batch through ``writer``, with the ``stream`` and the batch id as its key.
+
+    Spark commits a batch through another instance than the one that its tasks got, so their
+    messages bring the writer along.
+    """
+
+    def __init__(self, writer: StagedWriter, stream: str):
+        self.writer, self.stream = writer, stream
+
+    def write(self, iterator: Iterator[pa.RecordBatch]) -> BatchDrafts:
+        return BatchDrafts(self.writer, self.writer.write(iterator))
+
+    def commit(self, messages: list[BatchDrafts], batchId: int) -> None:
+        self._writer_of(messages, batchId).commit([message.drafts for message in messages])
+
+    def abort(self, messages: list[BatchDrafts | None], batchId: int) -> None:
+        sent = [message for message in messages if message]
+        self._writer_of(sent, batchId).abort([message.drafts for message in sent])
+
+    def _writer_of(self, messages: list[BatchDrafts], batch_id: int) -> StagedWriter:
+        writer = messages[0].writer if messages else self.writer
+        writer.key = f"batch {batch_id} of {self.stream}"
+        return writer
+
+
+def _staging(folder: str, write_id: str) -> str:
+    return f"{folder}/_staging-{write_id}"
+
 
-    def _staging(self, folder: str) -> str:
-        return f"{folder}/_staging-{self._write_id}"
+def _publish(store: fs.FileSystem, folder: str, drafts: list[str]) -> None:
+    places = [f"{folder}/{posixpath.basename(draft)}" for draft in drafts]
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(store.move, drafts, places))

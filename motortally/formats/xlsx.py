@@ -2,9 +2,13 @@
 
     rows.write.format("xlsx").option("sheet", "Totals").mode("overwrite").save(folder)
     spark.read.format("xlsx").option("sheet", "Totals").schema(rows.schema).load(folder)
+    arriving.writeStream.format("xlsx").option("checkpointLocation", state).start(folder)
 
 Mode ``append`` adds workbooks. Mode ``overwrite`` fills a new subfolder, an *edition*, which takes
 effect when it is marked complete. Nothing is deleted, and a reader sees only the newest edition.
+Of several appends with the same ``writeKey``, only the first takes effect. A stream appends each
+batch once, also across stops, or in output mode ``complete`` makes it an edition. Batches are told
+apart by their id and ``checkpointLocation``, so a stream that starts over needs a new one.
 
 Reading finds columns by their headers; one that a workbook lacks is null. It fails, naming the
 file, on a damaged workbook, an absent sheet or a cell that does not fit its type. Without a schema
@@ -34,8 +38,8 @@ from pyspark.sql.types import StructField, StructType
 
 from motortally.filesystem import as_uri
 from motortally.formats.cells import can_be_written, column_type, kind_of, row_xml, typed_column
-from motortally.formats.listing import MIN_PARTITIONS, Portion, list_workbooks, portions
-from motortally.formats.staging import Drafts, StagedWriter
+from motortally.formats.listing import MIN_PARTITIONS, Portion, list_files, portions
+from motortally.formats.staging import Drafts, StagedStreamWriter, StagedWriter
 from motortally.functions.text import WHITE_SPACE
 from motortally.sinks.xlsx import pack_workbook, text_row
 from motortally.sources.drop_folder import WORKBOOK_SUFFIX
@@ -69,7 +73,7 @@ class XlsxFormat(DataSource):
         return "xlsx"
 
     def schema(self) -> StructType:
-        folder_uri, files = list_workbooks(current_edition(as_uri(self.options["path"])))
+        folder_uri, files = list_files(current_edition(as_uri(self.options["path"])))
         if not files:
             raise FileNotFoundError(f"{self.options['path']} holds no workbook")
         largest = max(files, key=lambda file: file.size)
@@ -83,11 +87,18 @@ class XlsxFormat(DataSource):
     def writer(self, schema: StructType, overwrite: bool) -> StagedWriter:
         return WorkbookWriter(self.options, schema, overwrite)
 
+    def streamWriter(self, schema: StructType, overwrite: bool) -> StagedStreamWriter:
+        if "checkpointLocation" not in self.options:
+            raise ValueError("a stream into workbooks needs the option checkpointLocation")
+        stream = self.options["checkpointLocation"].rstrip("/")
+        return StagedStreamWriter(self.writer(schema, overwrite), stream)
+
 
 class WorkbookWriter(StagedWriter):
     def __init__(self, options: Mapping[str, str], schema: StructType, overwrite: bool):
         uri = as_uri(options["path"])
-        super().__init__(_next_edition(uri) if overwrite else current_edition(uri), WORKBOOK_SUFFIX)
+        edition = _next_edition(uri) if overwrite else current_edition(uri)
+        super().__init__(edition, WORKBOOK_SUFFIX, options.get("writeKey"))
         self.is_edition, self.grouped = overwrite, options.get("grouped") == "true"
         self.sheet = options.get("sheet", DEFAULT_SHEET)
         self.max_rows = int(options.get("maxRows", ROWS_PER_WORKBOOK))
@@ -135,7 +146,7 @@ class _TableReader(DataSourceReader):
         self.least_tasks = int(options.get("minPartitions", MIN_PARTITIONS))
 
     def partitions(self) -> list[Portion]:
-        return portions(*list_workbooks(current_edition(self.uri)), self.least_tasks)
+        return portions(*list_files(current_edition(self.uri)), self.least_tasks)
 
     def read(self, partition: Portion) -> Iterator[pa.RecordBatch]:
         for file in partition.files:

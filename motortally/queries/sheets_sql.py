@@ -93,6 +93,16 @@ UNION_SHEETS_BY_NAME = f"""
     FROM aligned
 """
 
+SHEET_UNION_CELLS = f"""
+    WITH {_CELLS},
+    numbered AS (
+        SELECT file_id, row_no, row_number() OVER (ORDER BY file_name, file_id, row_no) AS s_no
+        FROM sheet_rows JOIN sheet_files USING (file_id)
+    )
+    SELECT file_id, row_no, s_no, name AS column_name, cell
+    FROM numbered JOIN named_cells USING (file_id, row_no)
+"""
+
 INFER_MERGED_SCHEMA = f"""
     WITH {_CELLS}
     SELECT name AS column_name, count(DISTINCT file_id) AS file_count,

@@ -21,9 +21,11 @@ def store_by_name(rows: DataFrame, files: DataFrame, path: str) -> Table:
 
     The table reads like any other. Each of its Parquet files holds only the columns of its own
     rows' layouts, so rare names add nothing to the cost of the other rows. Nothing is shuffled.
+    ``sources.sparse`` reads all its cells at the same cost.
     """
     spark = register_formats(rows.sparkSession)
-    _SparseTable(spark, path, merged_columns(rows, files)).replace(rows)
+    table = _SparseTable(spark, path, merged_columns(rows, files))
+    table.replace(rows, row_schema=rows.schema.toNullable().jsonValue(), renamed=table.renamed)
     return Table(spark, path)
 
 
@@ -31,11 +33,11 @@ class _SparseTable(Table):
     def __init__(self, spark: SparkSession, path: str, columns: Mapping[str, str]):
         super().__init__(spark, path)
         self._columns = columns
+        self.renamed = json.dumps({name: to for name, to in columns.items() if name != to})
 
     def _store(self, rows: DataFrame, folder: str) -> StructType:
-        renamed = json.dumps({name: to for name, to in self._columns.items() if name != to})
         by_layout = rows.sortWithinPartitions(F.xxhash64("column_names"))
         path = Location(self.spark, folder).qualified()
-        by_layout.write.save(path, SparseParquetFormat.name(), "append", renamed=renamed)
+        by_layout.write.save(path, SparseParquetFormat.name(), "append", renamed=self.renamed)
         cells = [StructField(name, StringType()) for name in self._columns.values()]
         return StructType([*rows.drop("column_names", "cells").schema, *cells])

@@ -71,21 +71,41 @@ def write_workbooks(
     target = Location(rows.sparkSession, folder)
     if target.names():
         raise FileExistsError(f"{folder} already holds files")
+    placed = _placed(rows, F.lit(sheet_name) if is_fixed else sheet_name, split_by, null_text or {})
+    options = {"grouped": True, "maxRows": max_rows, "coverNote": cover_note or ""}
+    _save(placed, folder, "append", rows.columns, **options)
+    return len(target.names())
+
+
+def append_workbooks(
+    rows: DataFrame, folder: str, sheet: str, key: str, split_by: Sequence[str] = ()
+) -> None:
+    """Add sorted workbooks for each ``split_by`` group to ``folder``, once per ``key``.
+
+    A second call with the same key only finishes the first, if that was stopped in its commit.
+    Workbooks that have been taken out of the folder in the meantime do not come back.
+    """
+    check_sheet(sheet, columns=len(rows.columns))
+    placed = _placed(rows, F.lit(sheet), split_by, {})
+    _save(placed, folder, "append", rows.columns, grouped=True, writeKey=key)
+
+
+def _placed(
+    rows: DataFrame, sheet: Column, split_by: Sequence[str], null_text: Mapping[str, Column]
+) -> DataFrame:
+    """The sorted cells behind each row's group and sheet, as the option ``grouped`` takes them."""
 
     def cell(name: str, kind: DataType) -> Column:
         value = _writable(named(name), kind)
-        if name not in (null_text or {}):
+        if name not in null_text:
             return value
         return F.struct(*[c.alias(to) for c, to in zip((value, null_text[name]), FALLBACK_FIELDS)])
 
-    placed = _sorted(rows, split_by).select(
+    return _sorted(rows, split_by).select(
         F.to_json(F.struct(*split_by)).alias("group"),
-        (F.lit(sheet_name) if is_fixed else sheet_name).alias("sheet"),
+        sheet.alias("sheet"),
         *[cell(f.name, f.dataType).alias(f"column_{n}") for n, f in enumerate(rows.schema)],
     )
-    options = {"grouped": True, "maxRows": max_rows, "coverNote": cover_note or ""}
-    _save(placed, folder, "append", rows.columns, **options)
-    return len(target.names())
 
 
 def _save(cells: DataFrame, folder: str, mode: str, header: list[str], **options) -> None:

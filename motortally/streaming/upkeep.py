@@ -53,8 +53,18 @@ def start_upkeep(
     table: Table | RevisedTable,
     apply_batch: Callable[[DataFrame, int], None],
     interval: str | None,
+) -> StreamingQuery:
+    """``start_batches`` with the offsets and the state inside ``table``."""
+    return start_batches(rows, stream_folder(table), apply_batch, interval)
+
+
+def start_batches(
+    rows: DataFrame,
+    checkpoint: str,
+    apply_batch: Callable[[DataFrame, int], None],
+    interval: str | None,
 ) -> StreamingQuery:
     """Call ``apply_batch`` every ``interval``; without one, work through what is there and stop."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(scratch_scope()(apply_batch))
-    return writer.trigger(**trigger).option("checkpointLocation", stream_folder(table)).start()
+    return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
