@@ -9,26 +9,32 @@ from pyspark.sql.streaming import StreamingQuery
 from motortally.operators.market import with_share
 from motortally.operators.rollups import complete_facts
 from motortally.session import materialize
-from motortally.sinks.table import Table
+from motortally.sinks.table import BUCKET, Table, bucket_of
 from motortally.streaming.upkeep import has_batch, start_upkeep
 
 MARKET = ("vehicle_type", "year")
+# Far more buckets than there are types, so that a market has its partition to itself.
+_TYPE_BUCKETS = 1024
 
 
 def live_share_table(spark: SparkSession, output: str) -> Table:
-    return Table(spark, f"{output}/live_market_share", "year")
+    return Table(spark, f"{output}/live_market_share", "year", BUCKET)
 
 
 def start_market_share(
     counts: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Add each batch to the makers' volumes and recompute all shares of the years it touches."""
+    """Add each batch to the makers' volumes, and recompute the shares of the markets it touches.
+
+    A new count moves every share of its type and year. No other market is read or written.
+    """
     volumes = complete_facts(counts).select(
         "vehicle_type",
         F.year("month_start").alias("year"),
         "manufacturer",
         F.coalesce("registrations", F.lit(0)).alias("registrations"),
         F.col("received_at").alias("last_received_at"),
+        bucket_of(["vehicle_type"], _TYPE_BUCKETS),
     )
     totals = [
         F.sum("registrations").alias("registrations"),
@@ -40,9 +46,10 @@ def start_market_share(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         if has_batch(table, batch_id):
             return
-        years = table.partitions_of(batch)
-        stored = table.read(years).drop("share_pct")
-        makers = stored.unionByName(batch).groupBy(*MARKET, "manufacturer").agg(*totals)
-        table.replace_partitions(years, with_share(materialize(makers), MARKET), batch_id=batch_id)
+        markets = table.partitions_of(batch)
+        stored = table.read(markets).drop("share_pct")
+        makers = stored.unionByName(batch).groupBy(*MARKET, BUCKET, "manufacturer").agg(*totals)
+        shares = with_share(materialize(makers), MARKET)
+        table.replace_partitions(markets, shares, batch_id=batch_id)
 
     return start_upkeep(volumes, table, apply_batch, interval)

@@ -120,6 +120,23 @@ def test_a_late_return_writes_only_the_rows_that_depend_on_it(spark, landing, ou
     assert rows_of(table.read()) == rows_of(expected) and expected.count() == 18_000
 
 
+def test_a_late_count_rewrites_the_shares_of_its_own_market_only(spark, landing, output):
+    def of_type(kind, rows):
+        return [(*row[:2], kind, *row[3:]) for row in rows]
+
+    stream, kinds = stream_input(spark, str(landing), "monthly_counts"), "2W 3W 4W Unknown".split()
+    loaded = [row for kind in kinds for row in of_type(kind, five_years(20))]
+    write_rows(landing / "0.parquet", "monthly_counts", loaded)
+    start_market_share(stream, output).awaitTermination()
+    before = set(rows_of(live_share_table(spark, output).read()))
+    late = of_type("3W", [count_row(day(2020, 6), 10, "M3")])
+    write_rows(landing / "1.parquet", "monthly_counts", late)
+    with rows_written(output) as written:
+        start_market_share(stream, output).awaitTermination()
+    after = set(rows_of(live_share_table(spark, output).read()))
+    assert (written(), len(after - before), len(after)) == (20, 20, 400)
+
+
 def test_a_resent_return_writes_only_its_rows_and_the_quarters_that_change(spark, landing, output):
     stream = stream_input(spark, str(landing), "resent_counts")
     omitted_later = count_row(day(2020, 6), 1, "GONE", 17)
