@@ -82,12 +82,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     its true size when a join strategy is chosen. It is removed when the application ends, or the
     enclosing ``scratch_scope``.
     """
-    spark = rows.sparkSession
-    scratch = _scratch_folder(spark, "scratch")
+    scratch = _scratch_folder(rows.sparkSession, "scratch")
     _scoped_scratch.get([]).append(scratch)
-    folder = scratch.qualified()
-    rows.write.parquet(folder, mode="append")
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _written(rows, scratch)
+
+
+def through_stages(
+    rows: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]]
+) -> DataFrame:
+    """Apply the stages in turn, and materialize the result of each for the next.
+
+    Once a result is written, its stage's own scratch and the result before it are freed. So the
+    shared folder holds at most two results, however many stages there are.
+    """
+    earlier = None
+    for stage in stages:
+        scratch = _scratch_folder(rows.sparkSession, "stage")
+        _scoped_scratch.get([]).append(scratch)
+        with scratch_scope():
+            rows = _written(stage(rows), scratch)
+        if earlier:
+            earlier.remove()
+        earlier = scratch
+    return rows
 
 
 @contextmanager
@@ -118,6 +135,12 @@ def run_together(spark: SparkSession, steps: Iterable[Callable[[], object]]) ->
         return [step.result() for step in running]
 
 
+def _written(rows: DataFrame, scratch: ScratchFolder) -> DataFrame:
+    folder = scratch.qualified()
+    rows.write.parquet(folder, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _scratch_folder(spark: SparkSession, purpose: str) -> ScratchFolder:
     parent = f"{shared_folder(spark).rstrip('/')}/motortally"
     return ScratchFolder(spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")

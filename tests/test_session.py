@@ -9,6 +9,7 @@ from motortally.session import (
     run_together,
     scratch_scope,
     shared_folder,
+    through_stages,
 )
 
 
@@ -52,6 +53,17 @@ def test_a_scope_frees_only_its_own_scratch(spark):
     assert not inside.exists() and outside.count() == 5
 
 
+def test_stages_free_all_that_they_wrote_but_the_last_result(spark):
+    def doubled(rows):
+        scratch = materialize(rows.union(rows))
+        used.extend(Location(spark, some.inputFiles()[0]) for some in (rows, scratch))
+        return scratch
+
+    used = []
+    result = through_stages(materialize(spark.range(5)), [doubled] * 3)
+    assert result.count() == 40 and [file.exists() for file in used] == [True] + [False] * 5
+
+
 def test_an_existing_folder_is_never_taken_as_scratch(spark, tmp_path):
     with pytest.raises(FileExistsError):
         ScratchFolder(spark, str(tmp_path))
