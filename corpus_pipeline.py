@@ -3,7 +3,7 @@
 Toxic documents go, one document of each group of near duplicates stays, passages that repeat an
 earlier document are cut out, documents that contain a benchmark item go, and the rest is tokenized
 and packed. Each stage is stored as Parquet in the shared folder and read back by the next, so a
-lost executor costs at most the stage that is running.
+lost executor costs at most the stage that is running. A copy is freed once the next is complete.
 
 Every stage takes an empty table, null and very long texts, and repeated rows. All but the last hand
 on the columns that they were given, whatever those are called.
@@ -14,6 +14,7 @@ on the columns that they were given, whatever those are called.
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from motortally.llm.queries import TOXICITY_TEST_FOLD
 from motortally.llm.repeats import remove_repeats
 from motortally.llm.simhash import drop_near_duplicates
 from motortally.llm.toxicity import drop_toxic, train_toxicity_model
-from motortally.session import build_session, materialize
+from motortally.session import build_session, through_stages
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,11 +69,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The packed pieces of ``documents`` in ``sf_dir``, after all the stages."""
-    docs = read_table(spark, sf_dir, "documents")
-    *earlier, (_, last) = STAGES
-    for _, stage in earlier:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return last(spark, docs, sf_dir)
+    *earlier, last = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
+    return last(through_stages(read_table(spark, sf_dir, "documents"), earlier))
 
 
 def main() -> None:
