@@ -19,18 +19,24 @@ A search collects neither queries nor vectors.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from motortally.llm.batches import flat_bytes, offsets_of, ranges, run_starts
 from motortally.llm.bit_codes import Codes, estimate_distances
-from motortally.llm.vector_index import Quantizer, VectorIndex, as_matrix, usable_vectors
+from motortally.llm.vector_index import (
+    Quantizer,
+    VectorIndex,
+    as_matrix,
+    index_of_length,
+    usable_vectors,
+)
 from motortally.session import materialize
 
 NEIGHBOURS = 10
@@ -104,6 +110,20 @@ def nearest_neighbours(
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def neighbours_within(embeddings: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> DataFrame:
+    """Index a table, and give the ``nearest_neighbours`` of the rows whose id meets ``is_query``.
+
+    Vectors of different lengths have no distance, so each length that a query has is indexed and
+    searched on its own. A query that is alone with its length, or an empty table, gives no rows.
+    """
+    lengths = usable_vectors(embeddings).groupBy(F.size("vector").alias("dimension"))
+    lengths = lengths.agg(F.count("*").alias("size"), F.bool_or(is_query).alias("is_asked"))
+    searched = lengths.where("is_asked AND size > 1").select("dimension", "size").collect()
+    indexes = (index_of_length(embeddings, *length) for length in searched or [(1, 0)])
+    found = (nearest_neighbours(index, embeddings.where(is_query), k) for index in indexes)
+    return reduce(lambda rows, more: rows.union(more), found)
+
+
 def fit_depth(
     index: VectorIndex,
     queries: DataFrame,

@@ -10,7 +10,7 @@ from motortally.llm.decontamination import flag_contaminated
 from motortally.llm.filter_audit import audit_documents
 from motortally.llm.infilling import fill_in_middle, restore
 from motortally.llm.language_model import score_documents, train_language_model
-from motortally.llm.neighbours import nearest_neighbours
+from motortally.llm.neighbours import neighbours_within
 from motortally.llm.packing import cut_pieces, pack_pieces
 from motortally.llm.repeats import cut_repeats
 from motortally.llm.sharding import add_shard, assign_shards, locate, regular_tree
@@ -18,7 +18,6 @@ from motortally.llm.simhash import near_duplicate_groups
 from motortally.llm.style_tree import extract_main_text
 from motortally.llm.toxicity import score_toxicity, train_toxicity_model
 from motortally.llm.url_filter import ALLOW, BLOCK, host_word_rules, judge_urls, site_rules
-from motortally.llm.vector_index import build_index
 
 SHARD_COUNT = 40
 # Neighbours are looked up for the vectors whose id is a multiple of this.
@@ -148,8 +147,7 @@ def infilled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest of all other embeddings, for every hundredth id."""
     embeddings = read_table(spark, data_dir, "embeddings")
-    asked = embeddings.where(F.col("vec_id") % QUERY_STRIDE == 0)
-    return nearest_neighbours(build_index(embeddings), asked)
+    return neighbours_within(embeddings, F.col("vec_id") % QUERY_STRIDE == 0)
 
 
 def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,8 @@ MAX_DIMENSION = 4096
 
 _LLOYD_STEPS = 10
 _ROWS_AT_A_TIME = 2048
+# A difference below this share of its terms has lost too many digits to be relied on.
+_CANCELLED = 1e-6
 _CODED = "cell INT, code BINARY, radius DOUBLE, alignment FLOAT"
 
 
@@ -42,11 +44,19 @@ class Quantizer(NamedTuple):
         return len(self.rotation)
 
     def squared_distances(self, vectors: np.ndarray) -> np.ndarray:
-        """To every centre. Both sides are moved to the centres' mean, which keeps the digits."""
-        origin = self.centres.mean(axis=0)
-        vectors, centres = vectors - origin, self.centres - origin
-        lengths = np.square(vectors).sum(axis=1)[:, None] + np.square(centres).sum(axis=1)
-        return np.maximum(lengths - 2 * vectors @ centres.T, 0)
+        """To every centre, by one matrix product around the centres' median.
+
+        Points that lie close together but far from there cancel out, and are measured directly.
+        """
+        origin = np.median(self.centres, axis=0)
+        moved, centres = vectors - origin, self.centres - origin
+        lengths = np.square(moved).sum(axis=1)[:, None] + np.square(centres).sum(axis=1)
+        squares = lengths - 2 * moved @ centres.T
+        cancelled = squares < _CANCELLED * lengths
+        for cell in np.flatnonzero(cancelled.any(axis=0)):
+            near = cancelled[:, cell]
+            squares[near, cell] = np.square(vectors[near] - self.centres[cell]).sum(axis=1)
+        return squares
 
     def gaps(self) -> np.ndarray:
         """The distance from every centre to every other."""
@@ -78,6 +88,13 @@ def build_index(embeddings: DataFrame, cell_rows: int = CELL_ROWS, seed: int = 0
     """
     lengths = usable_vectors(embeddings).groupBy(F.size("vector").alias("dimension")).count()
     dimension, count = lengths.orderBy(F.desc("count"), F.desc("dimension")).first() or (1, 0)
+    return index_of_length(embeddings, dimension, count, cell_rows, seed)
+
+
+def index_of_length(
+    embeddings: DataFrame, dimension: int, count: int, cell_rows: int = CELL_ROWS, seed: int = 0
+) -> VectorIndex:
+    """The same for the vectors of one length, of which there are ``count``."""
     if dimension > MAX_DIMENSION:
         raise ValueError(f"vectors may have {MAX_DIMENSION} dimensions, not {dimension}")
     vectors = usable_vectors(embeddings, dimension)

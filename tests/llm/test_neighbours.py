@@ -4,13 +4,20 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from motortally.llm import neighbours
 from motortally.llm.bit_codes import encode, estimate_distances, random_rotation
-from motortally.llm.neighbours import CONFIDENCE, fit_depth, nearest_neighbours, recall
+from motortally.llm.neighbours import (
+    CONFIDENCE,
+    fit_depth,
+    nearest_neighbours,
+    neighbours_within,
+    recall,
+)
 from motortally.llm.queries import nearest_vectors
 from motortally.llm.queries_sql import EXACT_NEAREST_VECTORS
-from motortally.llm.vector_index import build_index, load_index, save_index
+from motortally.llm.vector_index import Quantizer, build_index, load_index, save_index
 from tests.compare import assert_same_rows, plan_of, rows_of
 from tests.llm.texts import corpus_sql, frame
 
@@ -146,3 +153,31 @@ def test_the_query_reaches_the_true_neighbours(spark, sample_dir):
     both = found.keys() & true.keys()
     assert len(found) == len(true) and len(both) >= 0.98 * len(true)
     assert all(found[pair] == pytest.approx(true[pair], rel=1e-12) for pair in both)
+
+
+@pytest.mark.parametrize("far", [1e10, 1e30])
+def test_far_off_vectors_cost_the_others_no_neighbour(spark, far):
+    matrix = clustered(1200, 8, 1) - 100
+    matrix[7::40] *= far
+    matrix = matrix.astype(np.float32).astype(float)
+    table = embeddings(spark, matrix)
+    index, asked = build_index(table, cell_rows=100), table.where("vec_id % 20 = 0")
+    found = nearest_neighbours(index, asked, confidence=math.inf, shard_bytes=150_000)
+    assert_same_rows(rows_of(found), brute_force(matrix, range(0, 1200, 20)))
+
+
+def test_distances_to_centres_keep_their_digits_in_groups_that_lie_far_apart():
+    points = np.random.default_rng(0).standard_normal((40, 5))
+    points[::2] += 1e9
+    squares = Quantizer(points[:10], random_rotation(5, 0)).squared_distances(points)
+    assert squares == pytest.approx(np.square(points[:, None] - points[:10]).sum(axis=2), rel=1e-9)
+
+
+def test_every_query_is_answered_among_the_vectors_of_its_own_length(spark):
+    common, rare, is_query = clustered(40, 4, 1), clustered(5, 70, 1), F.col("vec_id") % 20 == 0
+    strays = frame(spark, [(200, [1.0] * 5000), (220, None), (301, [1.0]), (302, [2.0])], VECTORS)
+    table = embeddings(spark, common).union(embeddings(spark, rare, 100)).union(strays)
+    of_rare = [(100, rank, 100 + n, score) for _, rank, n, score in brute_force(rare, [0])]
+    found = neighbours_within(table.withColumn("size", F.lit(0)), is_query)
+    assert_same_rows(rows_of(found), [*brute_force(common, [0, 20]), *of_rare])
+    assert rows_of(neighbours_within(strays.limit(0), is_query)) == []
