@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from motortally.llm import decontamination, fingerprints, model_files, packing, repeats, simhash
-from motortally.llm.filter_audit import audit_documents, cheapest_orders
+from motortally.llm.filter_audit import audit_documents, cheapest_orders, filter_overlaps
 from motortally.llm.infilling import UNITS, Infilling, fill_in_middle
 from motortally.llm.language_model import ITERATIONS, STATES, score_documents, train_language_model
 from motortally.llm.neighbours import CONFIDENCE, NEIGHBOURS, fit_depth, nearest_neighbours
@@ -84,6 +84,7 @@ def _parser() -> argparse.ArgumentParser:
     command("audit-filters", _audit_filters, "labels").add_argument("--part", default="source")
     orders = command("order-filters", _order_filters)
     orders.add_argument("--cost", nargs=2, action="append", default=[], metavar=("FILTER", "COST"))
+    command("compare-filters", _compare_filters)
     return parser
 
 
@@ -190,3 +191,8 @@ def _audit_filters(documents: DataFrame, options: Namespace) -> DataFrame:
 def _order_filters(audit: DataFrame, options: Namespace) -> DataFrame:
     """Choose from a stored audit the order in which each part's filters cost least."""
     return cheapest_orders(audit, {name: float(cost) for name, cost in options.cost})
+
+
+def _compare_filters(audit: DataFrame, options: Namespace) -> DataFrame:
+    """Show from a stored audit how much of each filter's work each other one does too."""
+    return filter_overlaps(audit)

@@ -4,7 +4,8 @@ Which filter gets the blame for a document depends on their order, but only thro
 filters that the document fails. One pass therefore reduces the corpus to *cells*: counts per part
 and failure mask. Each cell is then folded over the array of all orders with ``transform`` and
 ``aggregate``, which gives one struct of counts per order and step, 600 for five filters. A part's
-arrays are added up element by element.
+arrays are added up element by element. Its few cells are brought together before they are folded,
+so no such array is shuffled, and a task holds two at a time.
 
 The order array is a constant of the plan, which Spark broadcasts with the stage. Everything is a
 SQL expression, and after the first pass the work depends on the parts, not on the documents.
@@ -21,11 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motortally.functions.evaluation import computed_once
-from motortally.llm.corpus import text_of
+from motortally.llm.corpus import shuffle_partitions, text_of
 from motortally.operators.joins import join_lookup
 from motortally.session import materialize
 
-# Six filters have 720 orders, and a part's 64 cells then take some 20 MB while they are added up.
+# Six filters have 720 orders, which give 4,320 rows for every part.
 MAX_FILTERS = 6
 # The name of the filter that the later copies of a text fail.
 COPY_FILTER = "E"
@@ -101,23 +102,27 @@ def audit_filters(
     counts = [*_STEP_COUNTS, *losses]
     orders = _constant(list(permutations(range(len(names)))))
 
-    def merged(total: Column, more: Column) -> Column:
+    def steps_of(cell: Column) -> Column:
+        steps = F.transform(orders, lambda order: _steps_of(cell, order, list(losses)))
+        # The cast gives every field the nullable type that a fold over these arrays returns.
+        return F.flatten(steps).cast(_steps_type(counts))
+
+    def merged(total: Column, cell: Column) -> Column:
         def sums(one: Column, other: Column) -> Column:
             added = [(one[name] + other[name]).alias(name) for name in counts]
             return F.struct(one["order"].alias("order"), one["bit"].alias("bit"), *added)
 
-        return F.zip_with(total, more, sums)
+        return F.zip_with(total, steps_of(cell), sums)
 
     def removed_by(bit: Column) -> Column:
         own = F.filter("steps", lambda step: step["bit"] == bit)
         return F.aggregate(own, F.lit(0).cast("long"), lambda total, step: total + step["removed"])
 
-    # The cast gives every field the nullable type that a fold over these arrays returns.
-    cells = mask_cells(rows, failures, part, losses)
-    steps = F.flatten(F.transform(orders, lambda order: _steps_of(order, list(losses))))
-    cells = cells.select("part", steps.cast(_steps_type(counts)).alias("steps"))
-    parts = cells.groupBy("part").agg(F.collect_list("steps").alias("cells"))
-    summed = F.aggregate(F.slice("cells", 2, 2 ** len(names)), F.col("cells")[0], merged)
+    # Cells are few bytes but much work, so adaptive execution must not pool them in one task.
+    cells = mask_cells(rows, failures, part, losses).repartition(shuffle_partitions(rows), "part")
+    gathered = F.collect_list(F.struct("mask", "size", *losses))
+    parts = cells.groupBy("part").agg(gathered.alias("cells"))
+    summed = F.aggregate(F.slice("cells", 2, 2 ** len(names)), steps_of(F.col("cells")[0]), merged)
     shapleys = F.transform(_constant(range(len(names))), removed_by)
     parts = parts.select("part", computed_once(steps=summed))
     letters = F.lit(names)
@@ -155,6 +160,29 @@ def cheapest_orders(audit: DataFrame, costs: Mapping[str, float] | None = None)
     )
 
 
+def filter_overlaps(audit: DataFrame) -> DataFrame:
+    """Per ``part`` of an audit, ``filter`` and ``other`` filter: how far they do the same job.
+
+    Of the rows that fail the filter, ``fails``, ``both`` fail the other too. ``covered`` is their
+    share, so at 1 the other makes the filter needless. ``lift`` is how many times more they are
+    than if the two were independent. A ratio with nothing to divide by is null.
+    """
+    pair = F.substring("filter_order", 1, 2).alias("pair")
+    opening = audit.where("step <= 2").groupBy("part", pair)
+
+    def at(step: int, count: str) -> Column:
+        return F.max(F.when(F.col("step") == step, F.expr(count)))
+
+    fails, both = at(2, "removed + redundant"), at(2, "redundant")
+    covered = F.try_divide(both, fails)
+    lift = F.try_divide(covered, at(1, "removed / (kept + removed)"))
+    figures = {"fails": fails, "both": both, "covered": covered, "lift": lift}
+    pairs = opening.agg(*[figure.alias(name) for name, figure in figures.items()])
+    other, own = (F.substring("pair", place, 1) for place in (1, 2))
+    pairs = pairs.where(F.length("pair") == 2)
+    return pairs.select("part", own.alias("filter"), other.alias("other"), *figures)
+
+
 def mask_cells(
     rows: DataFrame, failures: Mapping[str, Column], part: Column, losses: Mapping[str, Column]
 ) -> DataFrame:
@@ -165,20 +193,20 @@ def mask_cells(
     )
 
 
-def _steps_of(order: Column, losses: Sequence[str]) -> Column:
+def _steps_of(cell: Column, order: Column, losses: Sequence[str]) -> Column:
     """A cell's counts at each step of one order. The fold carries whether the cell is still in."""
 
     def advance(state: Column, bit: Column) -> Column:
         flag = F.call_function("shiftleft", F.lit(1), bit)
-        fails, alive = F.col("mask").bitwiseAND(flag) != 0, state["alive"]
+        fails, alive = cell["mask"].bitwiseAND(flag) != 0, state["alive"]
         stays, goes = alive & ~fails, alive & fails
-        outcomes = zip(_STEP_COUNTS, (stays, goes, fails & ~alive, F.col("mask") == flag))
+        outcomes = zip(_STEP_COUNTS, (stays, goes, fails & ~alive, cell["mask"] == flag))
         weighted = [(name, holds, "size") for name, holds in outcomes]
         weighted += [(name, goes, name) for name in losses]
         step = F.struct(
             order.alias("order"),
             bit.alias("bit"),
-            *[(holds.cast("long") * F.col(weight)).alias(name) for name, holds, weight in weighted],
+            *[(holds.cast("long") * cell[weight]).alias(name) for name, holds, weight in weighted],
         )
         steps = F.concat(state["steps"], F.array(step))
         return F.struct(stays.alias("alive"), steps.alias("steps"))

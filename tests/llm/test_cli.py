@@ -71,6 +71,7 @@ def test_infilling_vector_search_and_the_filter_audit(spark, output, run):
     assert run("audit-filters", "texts", "labels", options="--part doc_id").count() == 600
     cheapest = run("order-filters", "audit-filters", options="--cost A 2")
     assert rows_of(cheapest) == [("0", "ABCDE", 2.0, 6.0)]
+    assert run("compare-filters", "audit-filters").count() == 20
     run("index-vectors", "vectors")
     found = run("search-vectors", "vectors", "index-vectors", options="--recall 0.95")
     assert rows_of(found) == [(1, 1, 2, 5.0), (2, 1, 1, 5.0)]

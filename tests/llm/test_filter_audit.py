@@ -7,7 +7,12 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
-from motortally.llm.filter_audit import audit_documents, audit_filters, cheapest_orders
+from motortally.llm.filter_audit import (
+    audit_documents,
+    audit_filters,
+    cheapest_orders,
+    filter_overlaps,
+)
 from motortally.llm.queries import filter_interactions
 from motortally.llm.queries_sql import FILTER_INTERACTIONS
 from tests.compare import assert_same_rows, in_order, plan_of, rows_of
@@ -88,6 +93,18 @@ def test_the_cheapest_order_weighs_what_a_filter_costs_against_what_it_removes(s
     assert rows_of(dear) == [("all", "yxz", 60 + 10 * 40, 10 * 60 + 30)]
 
 
+def test_overlaps_tell_independent_filters_from_one_that_another_covers(spark):
+    number = F.col("id")
+    failures = {"w": number < 0, "x": number % 2 == 0, "y": number % 3 == 0, "z": number % 4 == 0}
+    overlaps = filter_overlaps(audit_filters(spark.range(48), failures, F.lit("all")))
+    found = {own + other: tuple(figures) for _, own, other, *figures in rows_of(overlaps)}
+    assert len(found) == 12 and found["yx"] == (16, 8, 0.5, 1.0)
+    assert (found["zx"], found["xz"]) == ((12, 12, 1.0, 2.0), (24, 12, 0.5, 2.0))
+    assert (found["wx"], found["xw"]) == ((0, 0, None, None), (24, 0, 0.0, None))
+    alone = audit_filters(spark.range(3), {"x": number > 0}, F.lit("all"))
+    assert rows_of(filter_overlaps(alone)) == []
+
+
 def test_the_query_matches_its_sql_without_a_cross_join(spark, sample_dir):
     result = filter_interactions(spark, sample_dir)
     assert not re.search("Cartesian|NestedLoop|Python", plan_of(result))
