@@ -148,7 +148,7 @@ def _matching_variants(ones: DataFrame, others: DataFrame) -> DataFrame:
             .toDF("variant", name)
         )
 
-    return variants(ones, 1, "one").join(variants(others, 0, "other"), "variant").drop("variant")
+    return _meet(variants(ones, 1, "one"), variants(others, 0, "other"), "variant")
 
 
 def _common_neighbours(crowded: DataFrame, max_distance: int) -> DataFrame:
@@ -166,6 +166,15 @@ def _common_neighbours(crowded: DataFrame, max_distance: int) -> DataFrame:
     return pairs.where(F.col("one") < F.col("other")).drop("middle")
 
 
+def _meet(ones: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """Join two exploded tables through a shuffle, and drop the key.
+
+    Spark sizes each side by the file that it was exploded from, and would broadcast a table that
+    takes a hundred times as much.
+    """
+    return ones.join(others.hint("merge"), key).drop(key)
+
+
 def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     words = split_words(pc.ascii_lower(texts))
     sizes = np.diff(words.offsets)

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -94,3 +95,10 @@ def test_the_query_equals_a_comparison_of_all_pairs(spark, sample_dir):
     expected = [(n, f"{bits % 2**64:016x}", first) for n, bits, first in plain_groups(texts)]
     columns = ("doc_id", "fingerprint", "component_id")
     assert rows_of(simhash_groups(spark, sample_dir), *columns) == expected
+
+
+def test_variants_are_not_broadcast_when_duplicates_are_dropped(spark):
+    texts, components = [prose(1, 30), prose(2, 30), prose(1, 30)], simhash.connected_components
+    with mock.patch.object(simhash, "connected_components", wraps=components) as linked:
+        assert rows_of(drop_near_duplicates(documents(spark, texts)), "doc_id") == [(0,), (1,)]
+    assert "Broadcast" not in plan_of(linked.call_args.args[0])
