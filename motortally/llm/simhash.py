@@ -162,8 +162,8 @@ def _common_neighbours(crowded: DataFrame, max_distance: int) -> DataFrame:
         return spread.select(F.col(name).bitwiseXOR(F.col("mask")).alias("middle"), name)
 
     near = max_distance // 2
-    pairs = neighbours(near, "one").join(neighbours(max_distance - near, "other"), "middle")
-    return pairs.where(F.col("one") < F.col("other")).drop("middle")
+    pairs = _meet(neighbours(near, "one"), neighbours(max_distance - near, "other"), "middle")
+    return pairs.where(F.col("one") < F.col("other"))
 
 
 def _meet(ones: DataFrame, others: DataFrame, key: str) -> DataFrame:

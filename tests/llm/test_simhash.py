@@ -102,3 +102,10 @@ def test_variants_are_not_broadcast_when_duplicates_are_dropped(spark):
     with mock.patch.object(simhash, "connected_components", wraps=components) as linked:
         assert rows_of(drop_near_duplicates(documents(spark, texts)), "doc_id") == [(0,), (1,)]
     assert "Broadcast" not in plan_of(linked.call_args.args[0])
+
+
+def test_the_neighbours_of_a_crowd_are_not_broadcast(spark):
+    links = near_links(spark.range(16).toDF("fingerprint"), crowd=3)
+    assert "middle" in plan_of(links) and "Broadcast" not in plan_of(links)
+    expected = {(b, a) for a, b in combinations(range(16), 2) if distance(a, b) <= 2}
+    assert set(rows_of(links)) == expected
