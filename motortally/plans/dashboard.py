@@ -21,7 +21,7 @@ from motortally.operators.selections import (
     view_order,
 )
 from motortally.operators.tallies import metrics_of
-from motortally.session import materialize
+from motortally.session import gather_by, materialize
 from motortally.sinks.clustered import MakerTable, clustered_by_maker
 from motortally.sinks.table import Table
 
@@ -30,9 +30,10 @@ def view_growth(facts: DataFrame, view: str) -> DataFrame:
     """The growth table behind a view, from long counts.
 
     The yearly sums are brought together by manufacturer. That one shuffle serves the comparison of
-    years, the running tallies and the clustering of the stored table.
+    years, the running tallies and the clustering of the stored table. They unfold into at most one
+    row per count, so the number of counts sets the number of tasks.
     """
-    years = year_rows(facts).repartition("manufacturer")
+    years = gather_by(year_rows(facts), ["manufacturer"], facts.count())
     return {MONTHLY: monthly_growth, QUARTERLY: quarterly_growth}[view](years)
 
 
