@@ -29,10 +29,12 @@ from motortally.filesystem import as_uri
 from motortally.formats.listing import MIN_PARTITIONS, Portion, list_files, portions
 from motortally.formats.staging import StagedWriter
 
-# A file's rows times its columns stay below SPREAD times its cells, plus FREE_CELLS. The free
+# A row group's rows times its columns stay below SPREAD times its cells, plus FREE_CELLS. The free
 # cells let some hundreds of rare layouts share a file.
 SPREAD, FREE_CELLS = 3, 1 << 18
-# The rows that a task holds at once, and so the largest file before compression.
+# The rows that a task holds at once, and so the largest row group before compression.
+ROW_GROUP_BYTES = 8 << 20
+# A file takes further row groups with the same columns up to this size before compression.
 FILE_BYTES = 128 << 20
 
 _FIRST_LOOK = 1024
@@ -60,11 +62,22 @@ class _SparseWriter(StagedWriter):
         self.renamed = json.loads(options.get("renamed", "{}"))
 
     def files(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+        groups = self._row_groups(batches)
+        group = next(groups, None)
+        while group is not None:
+            content, schema, size = pa.BufferOutputStream(), group.schema, 0
+            with parquet.ParquetWriter(content, schema, store_schema=False) as file:
+                while group is not None and group.schema == schema and size < FILE_BYTES:
+                    file.write_table(group)
+                    size += group.nbytes
+                    group = next(groups, None)
+            yield "part", content.getvalue()
+
+    def _row_groups(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for rows in _gathered(batches):
             while len(rows):
-                size, content = _dense_prefix(rows["column_names"]), pa.BufferOutputStream()
-                parquet.write_table(self._widened(rows[:size]), content, store_schema=False)
-                yield "part", content.getvalue()
+                size = _dense_prefix(rows["column_names"])
+                yield self._widened(rows[:size])
                 rows = rows[size:]
 
     def _widened(self, rows: pa.RecordBatch) -> pa.Table:
@@ -129,7 +142,7 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         held.append(batch)
         size += batch.nbytes
-        if size >= FILE_BYTES:
+        if size >= ROW_GROUP_BYTES:
             yield pa.concat_batches(held)
             held, size = [], 0
     if held:
@@ -137,7 +150,7 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _dense_prefix(names: pa.ListArray) -> int:
-    """How many of the first rows fit into one file. One row always does."""
+    """How many of the first rows fit into one row group. One row always does."""
     looked_at = _FIRST_LOOK
     while True:
         first = names[:looked_at]

@@ -2,6 +2,7 @@
 
 from unittest import mock
 
+import pyarrow as pa
 import pytest
 from pyarrow import parquet
 
@@ -62,3 +63,21 @@ def test_the_cells_under_a_header_can_be_listed_from_the_command_line(spark, tmp
     main(["cells", output, "--names", "Totl"])
     cells = Table(spark, f"{output}/combined_cells").read()
     assert rows_of(cells, "file_path", "column_name", "cell") == [("3W_2023.xlsx", "totl", "5")]
+
+
+def test_a_task_holds_few_of_its_rows_at_once_and_still_writes_one_file(output):
+    row = {"column_names": ["maker", "note"], "row_no": 2, "cells": ["ALPHA", "x" * 1000]}
+    batch, held = pa.RecordBatch.from_pylist([row] * 1000), []
+
+    def batches():
+        for _ in range(100):
+            held.append(pa.total_allocated_bytes())
+            yield batch.take(list(range(len(batch))))
+
+    writer = SparseParquetFormat({"path": output}).writer(None, overwrite=False)
+    [(_, content)] = writer.files(batches())
+    assert max(held) - held[0] < 50 * batch.nbytes
+    rows = parquet.read_table(pa.BufferReader(content))
+    assert rows.group_by(rows.column_names).aggregate([([], "count_all")]).to_pylist() == [
+        {"row_no": 2, "maker": "ALPHA", "note": "x" * 1000, "count_all": 100_000}
+    ]
