@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motortally.functions.numbers import growth_pct
-from motortally.operators.joins import join_lookup
-from motortally.operators.rollups import complete_facts
+from motortally.operators.joins import sift
+from motortally.operators.rollups import complete_facts, require_values
 from motortally.schemas import finest_first, series_key
+from motortally.session import gather_by, materialize
 
 _VERSION = ["file_id", "received_at", "resent"]
 
@@ -24,9 +25,10 @@ def revision_history(loaded: DataFrame, resent: DataFrame) -> DataFrame:
     row per moment at which one month of one series, or that month a year before, changed.
     """
     keys = series_key(loaded)
-    cell = ["month_start", *finest_first(keys)]
+    cell = ["month_start", *finest_first(keys), "month"]
     steps = _steps(loaded, resent).selectExpr(
         *keys,
+        "month",
         "valid_from",
         """stack(2, month_start, amount, sources, 0L, 0L,
             add_months(month_start, 12), 0L, 0L, amount, sources)
@@ -69,21 +71,39 @@ def figures_as_of(history: DataFrame, moment: datetime.datetime) -> DataFrame:
 
 
 def _steps(loaded: DataFrame, resent: DataFrame) -> DataFrame:
-    """Per series, month and moment, the net change in its total and in its number of rows."""
+    """Per series, month and moment, the net change in its total and in its number of rows.
+
+    Only the rows of replaced versions are joined. The one shuffle of all rows goes by series and
+    ``month`` of the year, so it also brings each month beside that month a year later.
+    """
+    keys = series_key(loaded)
     rows = loaded.withColumn("resent", F.lit(False))
     rows = rows.unionByName(resent.withColumn("resent", F.lit(True)))
-    replaced_at = F.lead("received_at").over(Window.partitionBy("file_id").orderBy("received_at"))
-    versions = (
-        rows.groupBy("file_id", "received_at")
-        .agg(F.max("resent").alias("resent"))
-        .withColumn("replaced_at", replaced_at)
+    # A loaded version that is as old as a re-sent one is replaced the moment it arrives.
+    in_turn = Window.partitionBy("file_id").orderBy("received_at", "resent")
+    replaced = materialize(
+        rows.select(_VERSION)
+        .distinct()
+        .withColumn("replaced_at", F.lead("received_at").over(in_turn))
+        .dropna()
     )
-    amount = F.col("sign") * F.zeroifnull("registrations")
+
+    def signed(facts: DataFrame, moment: str, sign: int) -> DataFrame:
+        return facts.select(
+            *keys,
+            "month_start",
+            F.month("month_start").alias("month"),
+            F.col(moment).alias("valid_from"),
+            (sign * F.zeroifnull("registrations")).alias("amount"),
+            F.lit(sign).alias("sources"),
+        )
+
+    coming = require_values(complete_facts(rows), _VERSION)
+    going = sift(coming, replaced, _VERSION).join(replaced, _VERSION)
+    moves = signed(coming, "received_at", 1).union(signed(going, "replaced_at", -1))
     return (
-        join_lookup(complete_facts(rows), versions, _VERSION)
-        .selectExpr("*", "stack(2, received_at, 1, replaced_at, -1) AS (valid_from, sign)")
-        .where("valid_from IS NOT NULL")
-        .groupBy(*series_key(loaded), "month_start", "valid_from")
-        .agg(F.sum(amount).alias("amount"), F.sum("sign").alias("sources"))
+        gather_by(moves, [*keys, "month"], rows.count())
+        .groupBy(*keys, "month", "month_start", "valid_from")
+        .agg(F.sum("amount").alias("amount"), F.sum("sources").alias("sources"))
         .where("amount != 0 OR sources != 0")
     )

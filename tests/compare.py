@@ -55,6 +55,22 @@ def rows_scanned(frame: DataFrame) -> int:
     return scan.metrics().apply("numOutputRows").value()
 
 
+def shuffles_of(frame: DataFrame) -> list[tuple[list[str], int]]:
+    """Run a plan, and tell the column names and the number of rows of each of its shuffles."""
+    frame.collect()
+    nodes, found = [frame._jdf.queryExecution().executedPlan()], []
+    for node in nodes:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif node.nodeName() == "Exchange":
+            rows = node.metrics().apply("shuffleRecordsWritten").value()
+            found.append((list(node.schema().fieldNames()), rows))
+        nodes += [node.children().apply(n) for n in range(node.children().size())]
+    return found
+
+
 def sql_rows(data_dir: str, sql: str) -> list[tuple]:
     with _connect(data_dir) as connection:
         return connection.sql(sql).fetchall()
