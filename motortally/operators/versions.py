@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motortally.operators.joins import join_lookup
+from motortally.operators.joins import join_lookup, sift
 from motortally.session import materialize
 
 # The ids of at most this many files are spelled out in a filter.
@@ -73,13 +73,15 @@ def of_delivered_files(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     """The stored rows of the files that a delivery names.
 
     A small delivery's ids become a filter that reaches the scan, where files sorted by ``file_id``
-    skip all other row groups and pages. A large delivery is joined.
+    skip all other row groups and pages. A large delivery is joined, after the rows of other files
+    have been sifted out where they lie.
     """
     files = delivery.select("file_id").distinct()
     named = [file_id for (file_id,) in files.take(MAX_NAMED_FILES + 1)]
     if len(named) <= MAX_NAMED_FILES:
         return stored.where(F.col("file_id").isin(named))
-    return stored.join(files, "file_id", "left_semi").select(stored.columns)
+    likely = sift(stored, delivery, "file_id")
+    return likely.join(files, "file_id", "left_semi").select(stored.columns)
 
 
 def latest_versions(loaded: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from motortally.filesystem import Location
-from motortally.operators.joins import join_lookup
+from motortally.operators.joins import join_lookup, sift
 from motortally.sinks.table import MERGE_FAN_IN, Table
 
 # In a revision, true on a row that only says that its key has gone.
@@ -51,6 +51,12 @@ class RevisedTable:
         rows = self._newest(sorted(self._folders()), heads)
         return rows.where(~F.col(REMOVED)).drop(REMOVED, _LAYER)
 
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of the keys in ``wanted``. Those of other keys are not shuffled."""
+        rows = self._newest(sorted(self._folders()), wanted=wanted)
+        rows = rows.where(~F.col(REMOVED)).drop(REMOVED, _LAYER)
+        return rows.join(wanted, self.notes()["keys"], "left_semi").select(rows.columns)
+
     def replace(self, rows: DataFrame, keys: Sequence[str], **notes) -> RevisedTable:
         """Make ``rows`` the whole table, as one layer whose files are sorted by ``keys``."""
         layer = rows.withColumns({REMOVED: F.lit(False), _LAYER: F.lit(1)})
@@ -82,12 +88,20 @@ class RevisedTable:
         rows = rows.sortWithinPartitions(*self.layers.partition_by, *keys)
         self.layers.replace_partitions([(number,) for number in numbers], rows)
 
-    def _newest(self, numbers: list[int], heads: Column | None = None) -> DataFrame:
-        """Of these layers' rows, those that none of the others replaces."""
-        rows, keys = self.layers.read((number,) for number in numbers), self.notes()["keys"]
+    def _newest(
+        self, numbers: list[int], heads: Column | None = None, wanted: DataFrame | None = None
+    ) -> DataFrame:
+        """Of these layers' rows, sifted for ``wanted``, those that none of the others replaces."""
+        keys = self.notes()["keys"]
+
+        def scan(layers: list[int]) -> DataFrame:
+            stored = self.layers.read((number,) for number in layers)
+            return stored if wanted is None else sift(stored, wanted, keys)
+
+        rows = scan(numbers)
         if len(numbers) < 2:
             return rows
-        later = self.layers.read((number,) for number in numbers[1:])
+        later = scan(numbers[1:])
         later = later if heads is None else later.where(heads)
         newest = later.groupBy(keys).agg(F.max(_LAYER).alias("newest_layer"))
         is_current = F.coalesce(F.col(_LAYER) == F.col("newest_layer"), F.lit(True))

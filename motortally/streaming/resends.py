@@ -18,6 +18,9 @@ from motortally.sinks.revised import REMOVED, RevisedTable
 from motortally.sinks.table import BUCKET, Table, bucket_of
 from motortally.streaming.upkeep import has_batch, start_upkeep
 
+# Up to this many buckets, every task of the first load writes its own file into each.
+MAX_UNSHUFFLED_BUCKETS = 16
+
 _MEASURES = ("registrations", SOURCE_ROWS)
 
 
@@ -42,7 +45,8 @@ def start_resent_files(
     standing = RevisedTable(spark, f"{output}/resent_files", BUCKET)
     if not quarters.notes().get("is_loaded"):
         count = file_buckets(loaded)
-        originals.replace(_by_file(_contributions(latest_versions(loaded), count)), buckets=count)
+        rows = _contributions(latest_versions(loaded), count)
+        originals.replace(_by_file(rows, shuffle=count > MAX_UNSHUFFLED_BUCKETS), buckets=count)
         first = _revised_rows(_summed(originals.read().withColumn("changed", F.lit(True))))
         quarters.create_if_absent(first.drop(REMOVED).schema, _quarter_key(first))
         quarters.revise(first, is_loaded=True)
@@ -58,7 +62,7 @@ def start_resent_files(
         moved = version_changes(*known, batch)
         # The quarters go first: they are worked out from the versions that stood before this batch.
         if not has_batch(quarters, batch_id):
-            quarters.revise(_revised_quarters(quarters.read(), moved), batch_id=batch_id)
+            quarters.revise(_revised_quarters(quarters, moved), batch_id=batch_id)
         versions = moved.where("resent AND stands").select(batch.columns)
         standing.revise(_by_file(versions), batch_id=batch_id)
 
@@ -79,8 +83,9 @@ def _contributions(counts: DataFrame, buckets: int) -> DataFrame:
     )
 
 
-def _by_file(rows: DataFrame) -> DataFrame:
-    return rows.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, "file_id")
+def _by_file(rows: DataFrame, shuffle: bool = True) -> DataFrame:
+    placed = rows.hint("rebalance", BUCKET) if shuffle else rows
+    return placed.sortWithinPartitions(BUCKET, "file_id")
 
 
 def _quarter_key(rows: DataFrame) -> list[str]:
@@ -93,7 +98,7 @@ def _summed(rows: DataFrame) -> DataFrame:
     return require_values(rows, _quarter_key(rows)).groupBy(_quarter_key(rows)).agg(*sums)
 
 
-def _revised_quarters(stored: DataFrame, moved: DataFrame) -> DataFrame:
+def _revised_quarters(quarters: RevisedTable, moved: DataFrame) -> DataFrame:
     """Apply the rows that start or stop counting to their quarters and the neighbours of those."""
     signed = {name: F.col("sign") * F.col(name) for name in _MEASURES}
     changes = _summed(moved.withColumns({**signed, "changed": F.lit(True)}))
@@ -103,8 +108,7 @@ def _revised_quarters(stored: DataFrame, moved: DataFrame) -> DataFrame:
     around = around.selectExpr(
         *series_key(changes), "year + shiftright(near, 2) AS year", "pmod(near, 4) + 1 AS quarter"
     )
-    stored = stored.where(F.col("year").isin(years_in(around)))
-    stored = stored.join(around, _quarter_key(around), "left_semi")
+    stored = quarters.look_up(around).where(F.col("year").isin(years_in(around)))
     parts = stored.withColumn("changed", F.lit(False)).select(changes.columns).union(changes)
     return _revised_rows(_summed(parts.repartition(*series_key(parts))))
 
