@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from motortally.operators.joins import join_lookup
+from motortally.operators.joins import join_lookup, sift
 from motortally.operators.rollups import complete_facts, monthly_sums
 from motortally.plans.reporting import report
 from motortally.schemas import finest_first, series_key
@@ -30,7 +30,9 @@ PRIOR_OFFICES = 5
 # Movements take about 300 bytes per series and year, and are broadcast up to this many.
 MAX_BROADCAST_MOVEMENTS = 100_000
 
+# A series goes by its hash, so that names are shuffled only with the counts of suspect offices.
 _SERIES_YEAR = ["series_hash", "year"]
+_OFFICE_SERIES = ["series_hash", "office_id"]
 
 
 def flag_mistyped_counts(
@@ -43,7 +45,6 @@ def flag_mistyped_counts(
     An office's only count of a series has nothing to be compared with; their number is logged.
     """
     keys = finest_first(series_key(facts))
-    office_series = ["office_id", *keys]
     counts = complete_facts(facts).where("registrations > 0").withColumns(
         {
             "series_hash": F.xxhash64(*keys),
@@ -58,8 +59,8 @@ def flag_mistyped_counts(
     movement = others_excess / (F.expr("reports[month - 1]") - 1 + PRIOR_OFFICES)
     adjusted = F.col("adjusted")
 
-    def with_adjusted(rows: DataFrame) -> DataFrame:
-        joined = join_lookup(rows, movements, _SERIES_YEAR, "left", small)
+    def with_adjusted(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+        joined = join_lookup(rows, lookup, _SERIES_YEAR, "left", small)
         return joined.withColumn("adjusted", F.log("registrations") - movement)
 
     def is_suspect(value: Column) -> Column:
@@ -68,8 +69,8 @@ def flag_mistyped_counts(
 
     is_lone = F.col("other_counts") == 0
     habits = materialize(
-        with_adjusted(counts)
-        .groupBy(*office_series)
+        with_adjusted(counts, movements)
+        .groupBy(*_OFFICE_SERIES)
         .agg(
             (F.count("*") - 1).alias("other_counts"),
             F.avg(adjusted).alias("level"),
@@ -81,8 +82,10 @@ def flag_mistyped_counts(
     )
     report("typing errors", {"counts_without_history": habits.where(is_lone).count()})
     gap, score = _gap_and_score(adjusted)
+    suspects = habits.where(~is_lone)
+    looked_up = sift(counts, suspects, _OFFICE_SERIES).join(suspects, _OFFICE_SERIES)
     return (
-        with_adjusted(counts.join(habits.where(~is_lone), office_series))
+        with_adjusted(looked_up, sift(movements, suspects, "series_hash"))
         .where(is_suspect(adjusted))
         .select(
             "file_id",

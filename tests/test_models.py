@@ -11,7 +11,14 @@ from motortally.queries import models
 from motortally.queries.common_sql import COUNT_GROWTH, SERIES
 from motortally.queries.models_sql import ESTIMATE_UNREPORTED_MONTHS
 from motortally.sources.inputs import read_input
-from tests.compare import assert_matches_sql, assert_same_rows, in_order, rows_of, sql_rows
+from tests.compare import (
+    assert_matches_sql,
+    assert_same_rows,
+    in_order,
+    rows_of,
+    shuffles_of,
+    sql_rows,
+)
 from tests.odd_tables import count_row, day, frame, moment
 
 LEARNERS = [
@@ -214,3 +221,16 @@ def test_the_same_counts_are_flagged_without_a_broadcast(spark, sample_dir, conf
     monkeypatch.setattr(typos, "MAX_BROADCAST_MOVEMENTS", 0)
     assert expected
     assert_same_rows(rows_of(models.flag_mistyped_counts(spark, sample_dir)), expected)
+
+
+def test_only_the_counts_of_suspect_offices_are_shuffled_again(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(typos, "MAX_BROADCAST_MOVEMENTS", 0)
+    # One made-up typing error among steady counts.
+    rows = [
+        count_row(day(2023, month), 5000 if (office, month) == (3, 2) else 500, office_id=office)
+        for office, month in product(range(60), range(1, 13))
+    ]
+    flagged = typos.flag_mistyped_counts(frame(spark, "monthly_counts", rows))
+    assert max(count for names, count in shuffles_of(flagged) if "manufacturer" in names) == 12
+    assert rows_of(flagged, "office_id", "registrations") == [(3, 5000)]
