@@ -14,7 +14,7 @@ from motortally.operators.selections import MONTHLY, QUARTERLY, VIEWS, match_sel
 from motortally.plans.dashboard import answer_selections, store_kpi_cube, store_view, view_growth
 from motortally.plans.live_dashboard import LiveDashboard
 from motortally.plans.reports import publish_reports
-from motortally.session import new_folder, run_together
+from motortally.session import gather_by, new_folder, run_together
 from motortally.sources.inputs import read_input
 
 
@@ -126,8 +126,9 @@ def _matched(spark: SparkSession, data_dir: str, view: str) -> DataFrame:
 
 def _maker_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly rows for panels without growth, where categories can be added up beforehand."""
-    years = year_rows(complete_facts(_counts(spark, data_dir)), MAKER_IN_MARKET)
-    return month_rows(years.repartition("manufacturer")).drop("totals")
+    counts = _counts(spark, data_dir)
+    years = year_rows(complete_facts(counts), MAKER_IN_MARKET)
+    return month_rows(gather_by(years, ["manufacturer"], counts.count())).drop("totals")
 
 
 def _kpis(spark: SparkSession, data_dir: str, view: str) -> DataFrame:

@@ -27,3 +27,8 @@ def check_tasks(spark, odd_dir, monkeypatch):
 
 def test_rankings_take_a_task_per_share_of_the_counts(check_tasks):
     check_tasks("top_makers_qoq")
+
+
+@pytest.mark.parametrize("name", ["kpis_monthly", "market_share"])
+def test_tiles_and_shares_take_a_task_per_share_of_the_counts(check_tasks, name):
+    check_tasks(name)
