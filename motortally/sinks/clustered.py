Stop stream_resent_files sorting its whole first load

Symptom: stream_resent_files spilled to disk while it stored the loaded counts.
Evidence: Each scan task sorted all its rows by bucket and file. In the event log of the first load at 66 million counts, that sort spilled 1,786 of 2,071 MB.
Fix: The rows are written as they are read, in small row groups whose dictionaries or Bloom filters find a file by id. Very large tables are still shuffled into sorted buckets.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1640 -> 1610 s, shuffle 4.97 -> 4.37 GB, spill 1.61 -> 0.00 GB, read 6.22 -> 6.16 GB, longest task 25 -> 14 s, peak JVM execution memory of a task 906 -> 480 MB; at 6 GB of input CPU 6792 -> 6663 s, shuffle 38.83 -> 34.71 GB, spill 8.04 -> 0.00 GB, read 37.43 -> 37.10 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 940 -> 805 MB; with hot keys, at 1 GB of input CPU 1534 -> 1681 s, shuffle 4.53 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 5.64 -> 5.59 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 805 -> 442 MB.

@@ -1,4 +1,4 @@
-"""Growth tables whose Parquet files let a slice of a few manufacturers skip nearly everything."""
+"""Tables whose Parquet files let a slice of a few makers or returns skip nearly everything."""
 
 from __future__ import annotations
 
@@ -30,6 +30,21 @@ class MakerTable(Table):
         return rows.schema
 
 
+class ReturnsTable(Table):
+    """Small row groups, each of which tells by a dictionary or a Bloom filter which files it has.
+
+    A filter on ``file_id`` reads only the row groups with those files, so the rows need no sort.
+    """
+
+    def _store(self, rows: DataFrame, folder: str) -> StructType:
+        options = {
+            "parquet.block.size": ROW_GROUP_BYTES,
+            "parquet.bloom.filter.enabled#file_id": True,
+        }
+        rows.write.options(**options).parquet(folder, "append", self.partition_by)
+        return rows.schema
+
+
 def clustered_by_maker(rows: DataFrame) -> DataFrame:
     """Order each task's rows by year and name. This takes no shuffle."""
     return rows.sortWithinPartitions("year", "manufacturer")

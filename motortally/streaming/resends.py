@@ -14,11 +14,12 @@ from motortally.operators.versions import latest_versions, of_delivered_files, v
 from motortally.plans.late_files import file_buckets
 from motortally.schemas import series_key
 from motortally.session import materialize
+from motortally.sinks.clustered import ReturnsTable
 from motortally.sinks.revised import REMOVED, RevisedTable
 from motortally.sinks.table import BUCKET, Table, bucket_of
 from motortally.streaming.upkeep import has_batch, start_upkeep
 
-# Up to this many buckets, every task of the first load writes its own file into each.
+# Up to this many buckets, the first load is written as it is read, with no shuffle and no sort.
 MAX_UNSHUFFLED_BUCKETS = 16
 
 _MEASURES = ("registrations", SOURCE_ROWS)
@@ -34,7 +35,7 @@ def start_resent_files(
     """Store the quarterly table of ``loaded``, then let each re-sent file replace what it follows.
 
     A file can be too long for one entry of a state store, so what each file adds to its quarters is
-    kept in tables, by buckets of files: ``loaded_files`` is written once, and ``resent_files`` has
+    kept in tables that find it by id: ``loaded_files`` is written once, and ``resent_files`` has
     the re-sent versions that still stand. A batch looks up its own files there, subtracts
     what it retracts and adds what it brings. It stores only its own files' rows, the quarters whose
     totals have changed, and the quarters after those. ``loaded`` is read only at the first start.
@@ -44,9 +45,7 @@ def start_resent_files(
     originals = Table(spark, f"{output}/loaded_files", BUCKET)
     standing = RevisedTable(spark, f"{output}/resent_files", BUCKET)
     if not quarters.notes().get("is_loaded"):
-        count = file_buckets(loaded)
-        rows = _contributions(latest_versions(loaded), count)
-        originals.replace(_by_file(rows, shuffle=count > MAX_UNSHUFFLED_BUCKETS), buckets=count)
+        _store_originals(loaded, originals.path)
         first = _revised_rows(_summed(originals.read().withColumn("changed", F.lit(True))))
         quarters.create_if_absent(first.drop(REMOVED).schema, _quarter_key(first))
         quarters.revise(first, is_loaded=True)
@@ -58,7 +57,8 @@ def start_resent_files(
             return
         touched = originals.partitions_of(batch)
         earlier = standing.read().where(F.col(BUCKET).isin([bucket for (bucket,) in touched]))
-        known = (of_delivered_files(rows, batch) for rows in (originals.read(touched), earlier))
+        stored = originals.read(None if originals.notes().get("is_flat") else touched)
+        known = (of_delivered_files(rows, batch) for rows in (stored, earlier))
         moved = version_changes(*known, batch)
         # The quarters go first: they are worked out from the versions that stood before this batch.
         if not has_batch(quarters, batch_id):
@@ -69,6 +69,20 @@ def start_resent_files(
     return start_upkeep(arriving, quarters, apply_batch, interval)
 
 
+def _store_originals(loaded: DataFrame, path: str) -> None:
+    """Store what the latest version of each loaded file adds to its quarters.
+
+    Counts compress so well that a task which sorted all it reads would spill. So they are sorted
+    into buckets only after a shuffle, once there are too many row groups for a lookup to test.
+    """
+    spark, buckets = loaded.sparkSession, file_buckets(loaded)
+    rows = _contributions(latest_versions(loaded), buckets)
+    if buckets > MAX_UNSHUFFLED_BUCKETS:
+        Table(spark, path, BUCKET).replace(_by_file(rows), buckets=buckets)
+    else:
+        ReturnsTable(spark, path).replace(rows, buckets=buckets, is_flat=True)
+
+
 def _contributions(counts: DataFrame, buckets: int) -> DataFrame:
     """What each row adds to its quarter. Rows without a series stay, as they mark a version."""
     return counts.select(
@@ -83,9 +97,8 @@ def _contributions(counts: DataFrame, buckets: int) -> DataFrame:
     )
 
 
-def _by_file(rows: DataFrame, shuffle: bool = True) -> DataFrame:
-    placed = rows.hint("rebalance", BUCKET) if shuffle else rows
-    return placed.sortWithinPartitions(BUCKET, "file_id")
+def _by_file(rows: DataFrame) -> DataFrame:
+    return rows.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, "file_id")
 
 
 def _quarter_key(rows: DataFrame) -> list[str]:
