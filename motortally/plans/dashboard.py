@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from motortally.operators.rollups import year_rows
 from motortally.operators.selections import (
     MONTHLY,
     QUARTERLY,
+    VIEWS,
     Selection,
     apply_selection,
     of_views,
@@ -21,19 +22,22 @@ from motortally.operators.selections import (
     view_order,
 )
 from motortally.operators.tallies import metrics_of
-from motortally.session import gather_by, materialize
+from motortally.plans.reporting import observed
+from motortally.session import gather_by, materialize, run_together, scratch_scope
 from motortally.sinks.clustered import MakerTable, clustered_by_maker
 from motortally.sinks.table import Table
 
 
-def view_growth(facts: DataFrame, view: str) -> DataFrame:
+def view_growth(facts: DataFrame, view: str, years: DataFrame | None = None) -> DataFrame:
     """The growth table behind a view, from long counts.
 
     The yearly sums are brought together by manufacturer. That one shuffle serves the comparison of
     years, the running tallies and the clustering of the stored table. They unfold into at most one
-    row per count, so the number of counts sets the number of tasks.
+    row per count, so the number of counts sets the number of tasks. A caller that has already
+    gathered these sums gives them as ``years``, and the counts are not read again.
     """
-    years = gather_by(year_rows(facts), ["manufacturer"], facts.count())
+    if years is None:
+        years = gather_by(year_rows(facts), ["manufacturer"], facts.count())
     return {MONTHLY: monthly_growth, QUARTERLY: quarterly_growth}[view](years)
 
 
@@ -42,11 +46,22 @@ def view_table(spark: SparkSession, output: str, view: str) -> Table:
     return MakerTable(spark, f"{output}/{view.lower()}_view", "year")
 
 
-def store_view(facts: DataFrame, output: str, view: str) -> Table:
-    rows = clustered_by_maker(view_growth(facts, view))
+def store_view(facts: DataFrame, output: str, view: str, years: DataFrame | None = None) -> Table:
+    rows = clustered_by_maker(view_growth(facts, view, years))
     return view_table(facts.sparkSession, output, view).replace(rows)
 
 
+def store_views(facts: DataFrame, output: str) -> dict[str, Table]:
+    """Store the tables of both views from one pass over the counts, and return them by view."""
+    # This count only sizes tasks, so it does no harm if a repeated stage adds to it.
+    counted, read = observed(facts, size=F.count("*"))
+    with scratch_scope():
+        sums = materialize(year_rows(counted))
+        years = gather_by(sums, ["manufacturer"], read()["size"])
+        steps = [partial(store_view, facts, output, view, years) for view in VIEWS]
+        return dict(zip(VIEWS, run_together(facts.sparkSession, steps)))
+
+
 def store_kpi_cube(facts: DataFrame, output: str) -> Table:
     """Store ``kpi_cube``, from which the commonest tiles can be looked up without a job."""
     cube = panels.kpi_cube(view_growth(facts, MONTHLY))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from motortally.operators import panels, selections
@@ -11,10 +9,16 @@ from motortally.operators.market import MAKER_IN_MARKET
 from motortally.operators.rollups import complete_facts, month_rows, year_rows
 from motortally.operators.running import running_tallies, tallies_of_selections
 from motortally.operators.selections import MONTHLY, QUARTERLY, VIEWS, match_selections, of_views
-from motortally.plans.dashboard import answer_selections, store_kpi_cube, store_view, view_growth
+from motortally.plans.dashboard import (
+    answer_selections,
+    store_kpi_cube,
+    store_view,
+    store_views,
+    view_growth,
+)
 from motortally.plans.live_dashboard import LiveDashboard
 from motortally.plans.reports import publish_reports
-from motortally.session import gather_by, new_folder, run_together
+from motortally.session import gather_by, new_folder
 from motortally.sources.inputs import read_input
 
 
@@ -30,9 +34,8 @@ def dashboard_quarterly_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_session(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both growth tables once, answer one selection after another, and log each answer."""
-    store = partial(store_view, _counts(spark, data_dir), new_folder(spark, "session"))
-    tables = run_together(spark, [partial(store, view) for view in VIEWS])
-    with LiveDashboard({view: table.read() for view, table in zip(VIEWS, tables)}) as session:
+    tables = store_views(_counts(spark, data_dir), new_folder(spark, "session"))
+    with LiveDashboard({view: table.read() for view, table in tables.items()}) as session:
         session.overview()
         return session.replay(_selections(spark, data_dir, *VIEWS))
 

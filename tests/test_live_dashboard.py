@@ -3,14 +3,15 @@ from unittest import mock
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from motortally.operators.selections import MONTHLY, QUARTERLY, Selection, apply_selection
-from motortally.plans.dashboard import answer_selection
+from motortally.operators.selections import MONTHLY, QUARTERLY, VIEWS, Selection, apply_selection
+from motortally.plans.dashboard import answer_selection, store_views, view_growth
 from motortally.plans.growth import run_growth
 from motortally.plans.live_dashboard import LiveDashboard
 from motortally.queries.dashboard import dashboard_session
 from motortally.queries.dashboard_sql import SESSION_ANSWERS
+from motortally.sources.inputs import read_input
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.odd_tables import day, odd_tables, write_tables
+from tests.odd_tables import count_row, day, frame, odd_tables, write_tables
 from tests.worked_example import worked_example
 from tests.writes import files_below
 
@@ -24,6 +25,39 @@ def test_the_log_of_a_session_matches_its_sql(spark, tmp_path, counts, requests)
     assert min(rows_of(log, "answer_seconds")) > (0,)
 
 
+def test_a_session_reads_each_count_once(spark, tmp_path):
+    rows = [count_row(day(2023, month), month) for month in range(1, 13)]
+    folder = write_tables(tmp_path, {"monthly_counts": rows})
+    counts, seen = read_input(spark, folder, "monthly_counts"), spark.sparkContext.accumulator(0)
+
+    def watch(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    watched = counts.mapInArrow(watch, counts.schema)
+    with mock.patch("motortally.queries.dashboard._counts", return_value=watched):
+        dashboard_session(spark, folder)
+    assert seen.value == len(rows)
+
+
+@pytest.mark.parametrize("size", [0, 2, None], ids=["empty", "null keys", "odd"])
+def test_views_stored_together_equal_those_made_alone(spark, output, size):
+    rows = [
+        count_row(None, 1),
+        count_row(day(2023, 1), 1, None),
+        count_row(day(2023, 1), None, ""),
+        *[count_row(day(2022, 12), 4)] * 2,
+        count_row(day(2023, 1), 6),
+        count_row(day(2023, 12), 10),
+    ]
+    counts = frame(spark, "monthly_counts", rows[:size])
+    tables = store_views(counts, output)
+    for view in VIEWS:
+        stored, alone = tables[view].read(), view_growth(counts, view)
+        assert stored.dtypes == alone.dtypes and rows_of(stored) == rows_of(alone)
+
+
 def test_answers_are_whole_and_need_no_stored_table(spark, output):
     tables = run_growth(worked_example(spark), output).tables
     selection = Selection(MONTHLY, ["2W", "4W"], None, day(2022, 1, 15), day(2023, 12))
