@@ -13,8 +13,9 @@ from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -104,16 +105,14 @@ class LiveDashboard:
         details = apply_selection(self._growth[selection.view], selection)
         tallies = tallies_of_selection(self._running[selection.view], selection)
         makers = tallies.groupBy("manufacturer").agg(*merged_tallies(tallies))
-        metrics = metrics_of(makers)
-        steps = [partial(_tiles, makers), partial(_trend, details, selection.view)]
-        steps += [partial(_ranking, makers, metric) for metric in metrics]
-        tiles, trend, *rankings = run_together(self._spark, steps)
+        steps = [partial(_tiles_and_rankings, makers), partial(_trend, details, selection.view)]
+        (tiles, rankings), trend = run_together(self._spark, steps)
         share = share_pct(F.col("registrations"), F.lit(tiles.total_registrations))
         shares = makers.select("manufacturer", "registrations", share.alias("share_pct"))
         return Answer(
             tiles,
             trend,
-            dict(zip(metrics, rankings)),
+            rankings,
             shares.orderBy(F.desc("registrations"), "manufacturer"),
             details.orderBy(*view_order(details, selection.view)),
             time.perf_counter() - started,
@@ -137,15 +136,20 @@ class LiveDashboard:
         return period_bounds(self._growth[MONTHLY]).first()
 
 
-def _tiles(makers: DataFrame) -> Row:
+def _tiles_and_rankings(makers: DataFrame) -> tuple[Row, dict[str, list[tuple[str, float]]]]:
+    """One aggregate gives them all, so the running tallies are read once per answer."""
+    metrics = metrics_of(makers)
     largest = F.expr("min(struct(-registrations AS less, manufacturer AS name)) AS largest")
-    whole = makers.agg(*merged_tallies(makers), largest)
-    return whole.select(
-        *panels.kpi_columns(metrics_of(makers)),
+    whole = makers.agg(*merged_tallies(makers), largest, *map(_ranking, metrics))
+    shown = F.struct(
+        *panels.kpi_columns(metrics),
         F.zeroifnull("row_count").alias("detail_rows"),
         F.col("largest.name").alias("leader"),
         share_pct(-F.col("largest.less"), F.col("registrations")).alias("leader_share_pct"),
-    ).collect()[0]
+    )
+    tiles, *ranked = whole.select(shown, *metrics).collect()[0]
+    rankings = [[(name, -less) for less, name in leaders] for leaders in ranked]
+    return tiles, dict(zip(metrics, rankings))
 
 
 def _trend(details: DataFrame, view: str) -> dict[str, float]:
@@ -155,7 +159,11 @@ def _trend(details: DataFrame, view: str) -> dict[str, float]:
     return dict(sorted(points.select(label, "total").collect()))
 
 
-def _ranking(makers: DataFrame, metric: str) -> list[tuple[str, float]]:
-    means = makers.select("manufacturer", mean_growth(metric).alias("mean")).dropna()
-    leaders = means.orderBy(F.desc("mean"), "manufacturer").limit(panels.RANKING_SIZE)
-    return list(map(tuple, leaders.collect()))
+def _ranking(metric: str) -> Column:
+    """An aggregate: the leaders by mean growth, as (-mean, name) so that ties go by name.
+
+    A task holds only the leaders so far. Spark 4.1 has no public name for this aggregate.
+    """
+    mean = mean_growth(metric)
+    entry = F.when(mean.isNotNull(), F.struct((-mean).alias("less"), "manufacturer"))
+    return InternalFunction.collect_top_k(entry, panels.RANKING_SIZE, reverse=True).alias(metric)

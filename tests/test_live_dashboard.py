@@ -3,6 +3,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from motortally.operators.panels import RANKING_SIZE
 from motortally.operators.selections import MONTHLY, QUARTERLY, VIEWS, Selection, apply_selection
 from motortally.plans.dashboard import answer_selection, store_views, view_growth
 from motortally.plans.growth import run_growth
@@ -10,7 +11,7 @@ from motortally.plans.live_dashboard import LiveDashboard
 from motortally.queries.dashboard import dashboard_session
 from motortally.queries.dashboard_sql import SESSION_ANSWERS
 from motortally.sources.inputs import read_input
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, plan_of, rows_of
 from tests.odd_tables import count_row, day, frame, odd_tables, write_tables
 from tests.worked_example import worked_example
 from tests.writes import files_below
@@ -82,3 +83,29 @@ def test_answers_are_whole_and_need_no_stored_table(spark, output):
             shown += [(f"top_{metric}", *leader) for leader in leaders]
         assert_same_rows(shown, figures)
         assert rows_of(answer.details) == details and tiles.detail_rows == len(details)
+
+
+@pytest.mark.parametrize("view", VIEWS)
+def test_an_answer_sums_the_running_tallies_once(spark, view):
+    counts = frame(spark, "monthly_counts", [count_row(day(2023, 1), 1)])
+    kind = type(counts)
+    with LiveDashboard({view: view_growth(counts, view)}) as session:
+        with mock.patch.object(kind, "collect", autospec=True, side_effect=kind.collect) as collect:
+            session.answer(Selection(view))
+        plans = [plan_of(call.args[0], "simple") for call in collect.call_args_list]
+    assert len(plans) == 2 and sum("qoq_hundredths" in plan for plan in plans) == 1
+
+
+def test_rankings_break_ties_by_name_and_skip_makers_without_growth(spark):
+    tied = [f"M{number:02}" for number in range(2 * RANKING_SIZE)]
+    rows = [count_row(day(2022, 10), 10, name) for name in ("Z", "", None, *tied)]
+    rows += [count_row(day(2023, 1), 10, name) for name in ("NEW", None, *tied)]
+    rows += [*[count_row(day(2023, 1), 15, "Z")] * 2, count_row(day(2023, 1), None, "")]
+    growth = view_growth(frame(spark, "monthly_counts", [*rows, count_row(None, 1)]), MONTHLY)
+    with LiveDashboard({MONTHLY: growth}) as session:
+        everything = session.answer(Selection())
+        nothing = session.answer(Selection(manufacturers=[]))
+    level = [(name, 0.0) for name in tied[: RANKING_SIZE - 2]]
+    assert everything.rankings == {"yoy": [], "qoq": [("Z", 200.0), ("", 100.0), *level]}
+    assert (everything.tiles.leader, nothing.tiles.leader) == ("Z", None)
+    assert nothing.rankings == {"yoy": [], "qoq": []} and nothing.tiles.total_registrations == 0
