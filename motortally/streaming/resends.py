Hold less per task in the first load of stream_resent_files

Symptom: The first load spilled on large tables, while summing per quarter and while sorting for growth and the write.
Evidence: On 6.6 million counts the partial sum held 42 MB in a task and the sorts 80 MB; tasks were sized by compressed bytes.
Fix: A year's quarters share one row while they are summed and shuffled, and unfold in tasks whose number grows with the counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1640 -> 1610 s, shuffle 4.97 -> 4.37 GB, spill 1.61 -> 0.00 GB, read 6.22 -> 6.16 GB, longest task 25 -> 14 s, peak JVM execution memory of a task 906 -> 480 MB; at 6 GB of input CPU 6792 -> 6663 s, shuffle 38.83 -> 34.71 GB, spill 8.04 -> 0.00 GB, read 37.43 -> 37.10 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 940 -> 805 MB; with hot keys, at 1 GB of input CPU 1534 -> 1681 s, shuffle 4.53 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 5.64 -> 5.59 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 805 -> 442 MB.

@@ -12,8 +12,9 @@ from motortally.operators.growth import previous_period
 from motortally.operators.rollups import SOURCE_ROWS, require_values, years_in
 from motortally.operators.versions import latest_versions, of_delivered_files, version_changes
 from motortally.plans.late_files import file_buckets
+from motortally.plans.reporting import observed
 from motortally.schemas import series_key
-from motortally.session import materialize
+from motortally.session import gather_by, materialize
 from motortally.sinks.clustered import ReturnsTable
 from motortally.sinks.revised import REMOVED, RevisedTable
 from motortally.sinks.table import BUCKET, Table, bucket_of
@@ -23,6 +24,7 @@ from motortally.streaming.upkeep import has_batch, start_upkeep
 MAX_UNSHUFFLED_BUCKETS = 16
 
 _MEASURES = ("registrations", SOURCE_ROWS)
+_QUARTERS = range(1, 5)
 
 
 def live_quarterly_table(spark: SparkSession, output: str) -> RevisedTable:
@@ -45,8 +47,8 @@ def start_resent_files(
     originals = Table(spark, f"{output}/loaded_files", BUCKET)
     standing = RevisedTable(spark, f"{output}/resent_files", BUCKET)
     if not quarters.notes().get("is_loaded"):
-        _store_originals(loaded, originals.path)
-        first = _revised_rows(_summed(originals.read().withColumn("changed", F.lit(True))))
+        size = _store_originals(loaded, originals.path)
+        first = _revised_rows(_first_sums(originals.read(), size))
         quarters.create_if_absent(first.drop(REMOVED).schema, _quarter_key(first))
         quarters.revise(first, is_loaded=True)
     arriving = _contributions(resent, originals.notes()["buckets"])
@@ -69,18 +71,20 @@ def start_resent_files(
     return start_upkeep(arriving, quarters, apply_batch, interval)
 
 
-def _store_originals(loaded: DataFrame, path: str) -> None:
-    """Store what the latest version of each loaded file adds to its quarters.
+def _store_originals(loaded: DataFrame, path: str) -> int:
+    """Store what the latest version of each loaded file adds to its quarters, and count the rows.
 
     Counts compress so well that a task which sorted all it reads would spill. So they are sorted
     into buckets only after a shuffle, once there are too many row groups for a lookup to test.
     """
     spark, buckets = loaded.sparkSession, file_buckets(loaded)
-    rows = _contributions(latest_versions(loaded), buckets)
+    # This count only sizes tasks, so it does no harm if a repeated stage adds to it.
+    rows, written = observed(_contributions(latest_versions(loaded), buckets), size=F.count("*"))
     if buckets > MAX_UNSHUFFLED_BUCKETS:
         Table(spark, path, BUCKET).replace(_by_file(rows), buckets=buckets)
     else:
         ReturnsTable(spark, path).replace(rows, buckets=buckets, is_flat=True)
+    return written()["size"]
 
 
 def _contributions(counts: DataFrame, buckets: int) -> DataFrame:
@@ -111,6 +115,24 @@ def _summed(rows: DataFrame) -> DataFrame:
     return require_values(rows, _quarter_key(rows)).groupBy(_quarter_key(rows)).agg(*sums)
 
 
+def _first_sums(rows: DataFrame, size: int) -> DataFrame:
+    """``_summed`` for a whole table of ``size`` rows, with every quarter ``changed``.
+
+    A year's quarters share one row while they are summed and shuffled, so a task holds up to four
+    times fewer keys. They unfold in tasks whose number grows with ``size``, to be sorted there.
+    """
+    keys, sums, cells = series_key(rows), [], []
+    for quarter in _QUARTERS:
+        is_own = F.col("quarter") == quarter
+        own = {f"{name}_{quarter}": F.when(is_own, F.col(name)) for name in _MEASURES}
+        sums += [F.sum(amount).alias(name) for name, amount in own.items()]
+        cells += [F.lit(quarter), *own]
+    years = require_values(rows, _quarter_key(rows)).groupBy(*keys, "year").agg(*sums)
+    unfolded = F.stack(F.lit(len(_QUARTERS)), *cells).alias("quarter", *_MEASURES)
+    quarters = gather_by(years, keys, size).select(*keys, "year", unfolded)
+    return require_values(quarters, [SOURCE_ROWS]).withColumn("changed", F.lit(True))
+
+
 def _revised_quarters(quarters: RevisedTable, moved: DataFrame) -> DataFrame:
     """Apply the rows that start or stop counting to their quarters and the neighbours of those."""
     signed = {name: F.col("sign") * F.col(name) for name in _MEASURES}

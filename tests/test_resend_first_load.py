@@ -1,14 +1,16 @@
 """The first load of the stream of re-sent files holds no rows back, and its files can be found."""
 
+import re
 from unittest import mock
 
 import pytest
 
+from motortally.sinks.revised import RevisedTable
 from motortally.sinks.table import Table
 from motortally.sources.inputs import read_input, stream_input
 from motortally.streaming import resends
 from motortally.streaming.resends import live_quarterly_table, start_resent_files
-from tests.compare import plan_of, rows_of, rows_scanned
+from tests.compare import plan_of, rows_of, rows_scanned, shuffles_of
 from tests.odd_tables import count_row, day, moment, write_rows, write_tables
 
 
@@ -58,3 +60,41 @@ def test_either_layout_retracts_odd_rows(spark, tmp_path, output, monkeypatch, l
         ("A", "2020-Q1", 10, None),
         ("A", "2020-Q2", 15, 50.0),
     ]
+
+
+def test_the_first_quarters_move_as_years_to_more_tasks(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr("motortally.session.ROWS_PER_TASK", 12)
+    makers = spark.sparkContext.defaultParallelism + 3
+    loaded = [count_row(day(2020, n), n, f"M{m}") for m in range(makers) for n in range(1, 13)]
+    with mock.patch.object(RevisedTable, "revise", autospec=True) as revise:
+        run_stream(spark, tmp_path, output, loaded)
+    _, first = revise.call_args.args
+    tasks = re.findall(r"manufacturer#\d+, (\d+)\), REPARTITION_BY_NUM", plan_of(first, "simple"))
+    assert tasks == [str(makers)]
+    assert [count for _, count in shuffles_of(first)] == [makers, makers]
+
+
+@pytest.mark.parametrize("limit", [0, resends.MAX_UNSHUFFLED_BUCKETS], ids=["bucketed", "flat"])
+@pytest.mark.parametrize("size", [0, 2, None], ids=["empty", "null keys", "odd"])
+def test_the_first_load_has_only_quarters_with_rows(
+    spark, tmp_path, output, monkeypatch, limit, size
+):
+    monkeypatch.setattr(resends, "MAX_UNSHUFFLED_BUCKETS", limit)
+    loaded = [
+        count_row(None, 1, "A"),
+        count_row(day(2020, 1), 1, None),
+        *[count_row(day(2019, 12), 4, "A")] * 2,
+        count_row(day(2020, 3), 12, "A"),
+        count_row(day(2020, 7), 5, "A"),
+        count_row(day(2020, 10), None, "A"),
+    ]
+    run_stream(spark, tmp_path, output, loaded[:size])
+    columns = "year_quarter", "registrations", "source_rows", "qoq_growth_pct"
+    expected = [
+        ("2019-Q4", 8, 2, None),
+        ("2020-Q1", 12, 1, 50.0),
+        ("2020-Q3", 5, 1, None),
+        ("2020-Q4", 0, 1, 100.0),
+    ]
+    stored = live_quarterly_table(spark, output).read()
+    assert rows_of(stored, *columns) == (expected if size is None else [])
